@@ -1,0 +1,74 @@
+"""A Parquet table that a stream can update by key."""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from carelens.operators.rows import latest_per_key
+from carelens.sources.storage import folder_values, is_complete
+
+_BEFORE_FIRST_BATCH = -1
+
+
+@dataclass(frozen=True)
+class KeyedTable:
+    """A snapshot of the table, and a folder of changed rows for each batch since.
+
+    A batch writes only what it changed, under its own id, so that writing it again after a failure does no harm.
+    Every `snapshot_every` batches the changes are folded into a new snapshot. Folders older than the newest
+    snapshot are never read again, and are left to the storage's retention rules.
+    """
+
+    spark: SparkSession
+    path: str
+    keys: Sequence[str]
+    schema: str
+    snapshot_every: int = 20
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The current rows, or the rows as they were before a batch."""
+        snapshot_ids = self._batches("snapshot", before)[-1:]
+        change_ids = self._batches("changes", before, after=max(snapshot_ids, default=_BEFORE_FIRST_BATCH))
+        snapshot = self._load("snapshot", snapshot_ids, self.schema)
+        changes = self._load("changes", change_ids, f"{self.schema}, _batch bigint, _removed boolean")
+        if len(change_ids) > 1:
+            changes = latest_per_key(changes, self.keys, ["_batch"])
+        untouched = snapshot.join(changes, list(self.keys), "left_anti")
+        return changes.where("NOT _removed").select(snapshot.columns).unionByName(untouched)
+
+    def rows_for(self, rows: DataFrame, before: int) -> DataFrame:
+        """The stored rows, as they were before a batch, that have the key of any of `rows`."""
+        return self.read(before).join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
+
+    def seed(self, rows: DataFrame) -> None:
+        """Give the table its first contents, unless it has them."""
+        if not self._batches("snapshot"):
+            self._write(rows, "snapshot", _BEFORE_FIRST_BATCH)
+
+    def upsert(self, rows: DataFrame, batch_id: int, remove: Column | None = None) -> None:
+        """Insert or replace rows, one per key; a row that meets `remove` deletes its key instead."""
+        removed = F.lit(False) if remove is None else remove
+        self._write(rows, "changes", batch_id, F.lit(batch_id).cast("bigint").alias("_batch"), removed.alias("_removed"))
+        if (batch_id + 1) % self.snapshot_every == 0 and not self._batches("snapshot", after=batch_id - 1):
+            self._write(self.read(before=batch_id + 1), "snapshot", batch_id)
+
+    def accumulate(self, rows: DataFrame, batch_id: int, **totals: Column) -> None:
+        """Combine rows with the stored ones of the same key, by an aggregate for each other column."""
+        both = self.rows_for(rows, before=batch_id).unionByName(rows)
+        self.upsert(both.groupBy(*self.keys).agg(*[total.alias(name) for name, total in totals.items()]), batch_id)
+
+    def _batches(self, name: str, before: int | None = None, after: int | None = None) -> list[int]:
+        batch_ids = sorted(map(int, folder_values(self.spark, self.path, name)))
+        wanted = [each for each in batch_ids if (after is None or each > after) and (before is None or each < before)]
+        return [each for each in wanted if is_complete(self.spark, f"{self.path}/{name}={each}")]
+
+    def _load(self, name: str, batch_ids: Sequence[int], schema: str) -> DataFrame:
+        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}={batch_id}" for batch_id in batch_ids])
+        return rows if batch_ids else rows.limit(0)
+
+    def _write(self, rows: DataFrame, name: str, batch_id: int, *extra: Column) -> None:
+        typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
+        rows.select(*typed, *extra).write.mode("overwrite").parquet(f"{self.path}/{name}={batch_id}")
