@@ -136,16 +136,16 @@ def link_adverse_events(documents: DataFrame) -> DataFrame:
 
 def immunisation_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build each child's immunisation card: the date of each of the 19 doses, in one row."""
-    return build_cards(read_documents(spark, data_dir))
+    return build_cards(read_documents(spark, data_dir, "Client", "vaccination"))
 
 
 def overdue_children(
     spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE, due_ages: Mapping[str, int] = DUE_AGE_DAYS
 ) -> DataFrame:
     """List the doses that living, active children have missed, for tracing by health workers."""
-    return find_overdue(read_documents(spark, data_dir), run_date, due_ages)
+    return find_overdue(read_documents(spark, data_dir, "Client", "vaccination", "death"), run_date, due_ages)
 
 
 def adverse_events_after_doses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Link every adverse event to the child's most recent vaccination in the 30 days before."""
-    return link_adverse_events(read_documents(spark, data_dir))
+    return link_adverse_events(read_documents(spark, data_dir, "aefi", "vaccination"))

@@ -136,14 +136,12 @@ def count_missed_opportunities(obs: DataFrame, encounters: DataFrame) -> DataFra
         for dose in ("penta_1", *PENTA_SERIES)
     }
 
-    def is_due(dose: str, previous: str) -> Column:
+    def opportunity(dose: str, previous: str) -> Column:
         is_still_open = F.col(dose).isNull() | (F.col(dose) >= F.col("day"))
-        return (F.datediff("day", previous) >= MINIMUM_INTERVAL_DAYS) & is_still_open
+        is_due = is_still_open & (F.datediff("day", previous) >= MINIMUM_INTERVAL_DAYS)
+        return F.when(is_due, F.struct(F.lit(dose).alias("dose"), has_dose(F.col("doses"), dose).alias("taken")))
 
-    opportunities = [
-        F.when(is_due(dose, previous), F.struct(F.lit(dose).alias("dose"), has_dose(F.col("doses"), dose).alias("taken")))
-        for dose, previous in PENTA_SERIES.items()
-    ]
+    opportunities = [opportunity(dose, previous) for dose, previous in PENTA_SERIES.items()]
     is_missed = ~F.col("taken")
     return (
         days.withColumns(first_given)

@@ -17,11 +17,10 @@ REPORTING_GRACE_DAYS = 7
 
 
 def trace_flows(encounters: DataFrame, locations: DataFrame) -> DataFrame:
-    """The visits that children registered at one facility paid to each other facility. A zone counts as its facility."""
+    """The visits that children registered at one facility paid to each other one. A zone counts as its facility."""
     facility = F.coalesce(F.when(FACILITY_FIRST.is_zone(), F.col("parent_location")), "location_id")
-    placed = join_dimension(
-        active_encounters(encounters), locations.select("location_id", facility.alias("facility")), "location_id", "inner"
-    )
+    facilities = locations.select("location_id", facility.alias("facility"))
+    placed = join_dimension(active_encounters(encounters), facilities, "location_id", "inner")
     homes = (
         placed.where(F.col("encounter_type") == EncounterType.BIRTH)
         .groupBy("patient_id")

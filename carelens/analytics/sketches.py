@@ -60,14 +60,9 @@ def find_frequent_answers(documents: DataFrame) -> DataFrame:
 
     Only one sketch per task is shuffled. The store is read a second time only if a long text turns out frequent.
     """
-    text = F.to_json(F.array("field", "value"))
-    items = (
-        documents.where(F.col("type") == "Event")
-        .select(F.inline("answers"))
-        .dropna()
-        .select(text.alias("text"))
-        .withColumn("item", F.when(F.octet_length("text") > _MAX_ITEM_BYTES, F.sha2("text", 256)).otherwise(F.col("text")))
-    )
+    answers = documents.where(F.col("type") == "Event").select(F.inline("answers")).dropna()
+    item = F.when(F.octet_length("text") > _MAX_ITEM_BYTES, F.sha2("text", 256)).otherwise(F.col("text"))
+    items = answers.select(F.to_json(F.array("field", "value")).alias("text")).withColumn("item", item)
     cut = FREQUENT_SHARE - FREQUENCY_TOLERANCE
     most_possible = math.ceil(1 / (cut - FREQUENCY_TOLERANCE))
     top = F.expr(f"approx_top_k(item, {most_possible}, {_COUNTERS})")

@@ -1,5 +1,7 @@
 """Picking named answers out of forms."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,30 +35,42 @@ def last_answer(field: str) -> Column:
     return last_entry("answers", lambda answer: answer["field"] == field)
 
 
-def newest_value(field: str) -> Column:
-    """Aggregate over forms: the value of the newest answer to a field, even if that value is null."""
-    answer = last_answer(field)
-    return latest_where(F.array_contains("answers.field", field), answer["value"], recency("event_id"))
+def newest_answers(form_rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+    """One row per person with their number of `forms`, and a text column for each `{column: field}`.
+
+    Each value comes from the newest form that answers the field, even if that answer is null.
+    """
+    picked = form_rows.where(F.col("base_entity_id").isNotNull()).select(
+        "base_entity_id",
+        recency("event_id").alias("recency"),
+        *[last_answer(field).alias(name) for name, field in fields.items()],
+    )
+    return picked.groupBy("base_entity_id").agg(
+        F.count("*").alias("forms"),
+        *[latest_where(F.col(name).isNotNull(), f"{name}.value", "recency").alias(name) for name in fields],
+    )
 
 
 def birth_answers(form_rows: DataFrame) -> DataFrame:
     """One typed row per child from all of their birth forms; each field comes from the newest form that has it."""
-    hiv_status = newest_value(Field.HIV_STATUS)
-    is_exposed = hiv_status == padded_code(Concept.HIV_POSITIVE)
-    return (
-        form_rows.where((F.col("kind") == "birth") & F.col("base_entity_id").isNotNull())
-        .groupBy("base_entity_id")
-        .agg(
-            F.count("*").alias("birth_events"),
-            wall_date(newest_value(Field.FIRST_CONTACT)).alias("first_contact"),
-            to_number(newest_value(Field.BIRTH_WEIGHT)).alias("birth_weight"),
-            concept_of_code(newest_value(Field.PLACE_OF_BIRTH)).alias("place_concept"),
-            newest_value(Field.BIRTH_FACILITY).alias("birth_facility"),
-            newest_value(Field.OTHER_BIRTH_FACILITY).alias("other_birth_facility"),
-            newest_value(Field.HOME_FACILITY).alias("home_facility"),
-            F.when(is_exposed, "YES").when(~is_exposed, "NO").alias("hiv_exposed"),
-        )
-    )
+    fields = {
+        "first_contact": Field.FIRST_CONTACT,
+        "birth_weight": Field.BIRTH_WEIGHT,
+        "place_concept": Field.PLACE_OF_BIRTH,
+        "birth_facility": Field.BIRTH_FACILITY,
+        "other_birth_facility": Field.OTHER_BIRTH_FACILITY,
+        "home_facility": Field.HOME_FACILITY,
+        "hiv_exposed": Field.HIV_STATUS,
+    }
+    is_exposed = F.col("hiv_exposed") == padded_code(Concept.HIV_POSITIVE)
+    typed = {
+        "first_contact": wall_date("first_contact"),
+        "birth_weight": to_number(F.col("birth_weight")),
+        "place_concept": concept_of_code(F.col("place_concept")),
+        "hiv_exposed": F.when(is_exposed, "YES").when(~is_exposed, "NO"),
+    }
+    texts = newest_answers(form_rows.where(F.col("kind") == "birth"), fields)
+    return texts.withColumns(typed).withColumnRenamed("forms", "birth_events")
 
 
 def with_doses(documents: DataFrame) -> DataFrame:
@@ -77,6 +91,6 @@ def vaccination_forms(documents: DataFrame) -> DataFrame:
 
 def birth_form_answers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the answers of birth registration forms into one typed row per child."""
-    answers = birth_answers(forms(read_documents(spark, data_dir), "birth"))
+    answers = birth_answers(forms(read_documents(spark, data_dir, "birth")))
     facility = resolve_other(F.col("birth_facility"), F.col("other_birth_facility"))
     return answers.withColumn("birth_facility", facility).drop("other_birth_facility")

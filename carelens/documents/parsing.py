@@ -2,11 +2,13 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.json import parse_leniently
+from carelens.functions.json import parse_leniently, quote_first_number
 from carelens.functions.lists import first_entry
 from carelens.operators.rows import spread, with_column_once
 from carelens.sources.tables import read_table
@@ -35,18 +37,17 @@ FORM_KINDS = {
 CARE_KINDS = ("vaccination", "growth", "service")
 
 # The fields of clients and events that the jobs use. All are read as text, so one odd value spoils nothing else.
-DOCUMENT_SCHEMA = """struct<
-    _id: string, id: string, _rev: string, revision: string, type: string, serverVersion: string,
-    baseEntityId: string, dateCreated: string,
+_HEADER_SCHEMA = """
+    type: string, serverVersion: string, baseEntityId: string, dateCreated: string,
     identifiers: struct<
         MRS_UUID: string, ZEIR_ID: string, M_ZEIR_ID: string, `EPI ID`: string, `Program Client ID`: string>,
     firstName: string, middleName: string, lastName: string, gender: string, birthdate: string, deathdate: string,
     attributes: struct<Home_Facility: string, inactive: string, lost_to_follow_up: string>,
     relationships: struct<mother: array<string>>,
     addresses: array<struct<addressFields: struct<address2: string, address3: string>>>,
-    eventType: string, eventDate: string, formSubmissionId: string, providerId: string, locationId: string,
-    obs: array<struct<formSubmissionField: string, values: array<string>>>
->"""
+    eventType: string, eventDate: string, formSubmissionId: string, providerId: string, locationId: string
+"""
+_ANSWERS_SCHEMA = "obs: array<struct<formSubmissionField: string, values: array<string>>>"
 
 _PLAIN_FIELDS = {
     "type": "type",
@@ -75,31 +76,42 @@ _PLAIN_FIELDS = {
 }
 
 
-def parse_documents(raw: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
+def parse_documents(
+    raw: DataFrame, only: Sequence[str] = (), with_answers: bool = True, keep: Sequence[str] = ("doc_id",)
+) -> DataFrame:
     """Flatten the JSON in the `doc` column, row for row, beside the `keep` columns. Works on streams too.
 
     A document that is no strict JSON object has `is_malformed` set and no fields. `kind` is a key of
     `FORM_KINDS` or null, and `answers` lists the `(field, value)` of every `obs` element in form order.
+
+    Parsing is most of the cost of a job on documents, and the optimizer cannot push anything into it. So a job
+    names `only` the types and kinds that it needs, and goes without answers if it can.
     """
-    doc = F.col("_doc")
+    text, doc = F.col("doc"), F.col("_doc")
+    if only:
+        raw = raw.where(_may_be_any_of(text, only))
+    if with_answers:
+        parsed = parse_leniently(quote_first_number(text, "values"), f"struct<{_HEADER_SCHEMA}, {_ANSWERS_SCHEMA}>")
+    else:
+        parsed = parse_leniently(text, f"struct<{_HEADER_SCHEMA}>")
     address = first_entry(doc["addresses"])["addressFields"]
-    return with_column_once(raw, "_doc", parse_leniently(F.col("doc"), DOCUMENT_SCHEMA)).select(
+    documents = with_column_once(raw, "_doc", parsed).select(
         *keep,
         doc.isNull().alias("is_malformed"),
         *[F.col(f"_doc.{path}").alias(name) for name, path in _PLAIN_FIELDS.items()],
-        F.coalesce(doc["_id"], doc["id"]).alias("own_id"),
-        F.coalesce(doc["_rev"], doc["revision"]).alias("revision"),
         address["address3"].alias("health_facility"),
         address["address2"].alias("residential_address"),
         first_entry(doc["relationships"]["mother"]).alias("mother"),
         _kind(doc).alias("kind"),
-        F.transform(doc["obs"], _answer).alias("answers"),
+        *([F.transform(doc["obs"], _answer).alias("answers")] if with_answers else []),
     )
+    kinds, types = [sort for sort in only if sort in FORM_KINDS], [sort for sort in only if sort not in FORM_KINDS]
+    return documents.where(F.col("kind").isin(kinds) | F.col("type").isin(types)) if only else documents
 
 
-def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The parsed document store."""
-    return parse_documents(spread(read_table(spark, data_dir, "doc_store"), "doc_id"))
+def read_documents(spark: SparkSession, data_dir: str, *only: str, with_answers: bool = True) -> DataFrame:
+    """The parsed document store, or its documents of the given types and kinds."""
+    return parse_documents(spread(read_table(spark, data_dir, "doc_store"), "doc_id"), only, with_answers)
 
 
 def version_number() -> Column:
@@ -112,6 +124,13 @@ def recency(id_column: str) -> Column:
     return F.struct(version_number().alias("version"), F.col(id_column).alias("id"))
 
 
+def _may_be_any_of(text: Column, sorts: Sequence[str]) -> Column:
+    """A test on raw JSON that no document of these types and kinds fails, even one that escapes its letters."""
+    names = {name for sort in sorts for name in (FORM_KINDS[sort].event_types if sort in FORM_KINDS else [sort])}
+    shortest = [name for name in sorted(names) if not any(name.endswith(other) for other in names - {name})]
+    return reduce(or_, [text.contains(f'{name}"') for name in shortest]) | text.contains("\\u00")
+
+
 def _kind(doc: Column) -> Column:
     def test(kind: FormKind) -> Column:
         is_named = doc["eventType"].isin(*kind.event_types)

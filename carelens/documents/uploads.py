@@ -140,7 +140,8 @@ def _rejected_envelopes(items: DataFrame) -> DataFrame:
 
 
 def _typed_items(items: DataFrame, kind: str) -> DataFrame:
-    typed = with_column_once(items.where(F.col("kind") == kind), "_typed", parse_leniently(F.col("doc"), ITEM_SCHEMAS[kind]))
+    of_kind = items.where(F.col("kind") == kind)
+    typed = with_column_once(of_kind, "_typed", parse_leniently(F.col("doc"), ITEM_SCHEMAS[kind]))
     return typed.select("*", "_typed.*").drop("_typed", "doc", "kind", "reason")
 
 

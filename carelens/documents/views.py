@@ -134,17 +134,18 @@ def store_views(documents: DataFrame, views_dir: str) -> dict[str, DataFrame]:
 
 def event_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every event document into one row of text columns."""
-    return events(read_documents(spark, data_dir))
+    return events(read_documents(spark, data_dir, "Event", with_answers=False))
 
 
 def client_view(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten every client document into one row of text columns."""
-    return clients(read_documents(spark, data_dir))
+    return clients(read_documents(spark, data_dir, "Client", with_answers=False))
 
 
 def event_header_views(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the headers of all birth, vaccination, growth, service, death and adverse-event forms."""
-    return forms(read_documents(spark, data_dir)).select("event_id", *HEADER_FIELDS)
+    documents = read_documents(spark, data_dir, with_answers=False)
+    return documents.where(F.col("kind").isNotNull()).select(F.col("doc_id").alias("event_id"), *HEADER_FIELDS)
 
 
 def event_obs_views(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,6 @@
 """Strict JSON parsing, and edits that keep everything they do not name."""
 
+import re
 from collections import defaultdict
 from collections.abc import Callable, Mapping
 
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 JsonPath = tuple[str | int, ...]
 Replacement = Column | Callable[[Column], Column]
 
+_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
@@ -35,11 +37,12 @@ def parse_variant(text: Column) -> Column:
 
 def parse_exactly(text: Column, schema: str) -> Column:
     """Strict JSON under a schema; null if the text is malformed or any declared field has another shape."""
-    sealed = F.from_json(_sealed(text), f"value array<{schema}>, complete boolean, misfit string", _STRICT)
-    return bind(
-        sealed,
-        lambda read: F.when(read["complete"] & read["misfit"].isNull() & (F.size(read["value"]) == 1), read["value"][0]),
-    )
+
+    def unseal(sealed: Column) -> Column:
+        fits = sealed["complete"] & sealed["misfit"].isNull() & (F.size(sealed["value"]) == 1)
+        return F.when(fits, sealed["value"][0])
+
+    return bind(F.from_json(_sealed(text), f"value array<{schema}>, complete boolean, misfit string", _STRICT), unseal)
 
 
 def parse_leniently(text: Column, schema: str) -> Column:
@@ -50,6 +53,13 @@ def parse_leniently(text: Column, schema: str) -> Column:
     return F.coalesce(parse_exactly(text, schema), parse_variant(text).try_cast(schema))
 
 
+def quote_first_number(text: Column, key: str) -> Column:
+    """Quote the number that opens an array under `key`, so that it reads as written. Spark would make 7.5 of 7.50."""
+    opening = rf'("{re.escape(key)}"\s*:\s*\[\s*)'
+    quoted = F.regexp_replace(text, rf"{opening}({_NUMBER})(?=\s*[,\]])", '$1"$2"')
+    return F.when(text.rlike(rf"{opening}-?\d+[.eE]"), quoted).otherwise(text)
+
+
 def as_object(value: Column) -> Column:
     """A variant object as a map of variants; null for any other value."""
     return value.try_cast("map<string,variant>")

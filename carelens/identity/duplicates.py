@@ -57,7 +57,9 @@ def cluster_registrations(persons: DataFrame) -> DataFrame:
     )
     edges = edges_by_shared_key(keyed, "person_id", ["birthdate", "sort", "value"])
     members = materialize(connected_components(children.select("person_id"), edges, "person_id"))
-    clusters = members.groupBy("component").agg(F.min("person_id").alias("master_id"), F.count("*").alias("cluster_size"))
+    clusters = members.groupBy("component").agg(
+        F.min("person_id").alias("master_id"), F.count("*").alias("cluster_size")
+    )
     return skew_join(members, clusters, "component", "inner").drop("component")
 
 

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.clinical.people import is_registered_child, relative_ids
-from carelens.documents.parsing import read_documents
-from carelens.documents.views import clients, current_clients
+from carelens.documents.views import client_view, current_clients
 from carelens.operators.graph import chain_roots, connected_components
 from carelens.operators.joins import skew_join
 from carelens.sources.storage import materialize
@@ -43,7 +42,7 @@ def group_families(persons: DataFrame) -> DataFrame:
 
 def maternal_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow mother links to each client's earliest known foremother, and expose broken or circular links."""
-    return trace_lineage(clients(read_documents(spark, data_dir)))
+    return trace_lineage(client_view(spark, data_dir))
 
 
 def family_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -43,6 +43,7 @@ def demand_rates(demand: DataFrame, first_month: Column, settings: Sequence[Smoo
     options = [F.struct(*[F.lit(value).alias(name) for name, value in asdict(each).items()]) for each in settings]
     months_ago = F.months_between(first_month, "month")
     decay = F.pow(0.5, 1 / F.col("half_life_months"))
+    weight = F.pow(decay, months_ago - 1)
     provider = Window.partitionBy("provider", *_SETTING)
     # A provider is observed from their first issue of any vaccine; the months since count as zero demand.
     total_weight = (1 - F.pow(decay, F.max("months_known").over(provider))) / (1 - decay)
@@ -50,7 +51,7 @@ def demand_rates(demand: DataFrame, first_month: Column, settings: Sequence[Smoo
         demand.where(F.col("month") < first_month)
         .select("*", F.inline(F.array(*options)))
         .groupBy(*ACCOUNT, *_SETTING)
-        .agg(F.sum(F.col("demand") * F.pow(decay, months_ago - 1)).alias("weighted"), F.max(months_ago).alias("months_known"))
+        .agg(F.sum(F.col("demand") * weight).alias("weighted"), F.max(months_ago).alias("months_known"))
         .withColumn("own_rate", F.greatest(F.col("weighted") / total_weight, F.lit(0.0)))
         .withColumn("provider_rate", F.sum("own_rate").over(provider))
     )

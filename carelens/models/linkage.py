@@ -40,6 +40,8 @@ RIVALS = ((2.0, ("given_name", "sex", "birthdate")), (0.03, ("given_name", "sex"
 
 PERSONS, DOCUMENTS = "persons", "doc_store"
 
+_KEY = ["key_high", "key_low"]
+
 
 @dataclass(frozen=True)
 class FieldRates:
@@ -64,24 +66,24 @@ class LinkageModel:
     def weight(self, agreeing: Collection[str], among: Collection[str] = FIELDS) -> float:
         return sum(rates.weight(rates.field in agreeing) for rates in self.rates if rates.field in among)
 
-    def probability(self, agreeing: Collection[str]) -> float:
-        """The probability that two records which agree on exactly these fields describe one child."""
-        rivals = ((self.records, FIELDS), *RIVALS)
-        return 1 / (1 + sum(number * 2 ** -self.weight(agreeing, among) for number, among in rivals))
+    def rivals(self) -> tuple[tuple[float, Collection[str]], ...]:
+        return ((self.records, FIELDS), *RIVALS)
+
+    def probability(self, agreeing: Collection[str], unknown: Collection[str] = ()) -> float:
+        """The probability that two records describe one child, if they differ in all fields not named."""
+        odds = [number * 2 ** -self.weight(agreeing, {*among} - {*unknown}) for number, among in self.rivals()]
+        return 1 / (1 + sum(odds))
 
-    def sufficient_sets(self, threshold: float) -> list[tuple[str, ...]]:
+    def sufficient_sets(self, threshold: float, unknown: Collection[str] = ()) -> list[tuple[str, ...]]:
         """The smallest sets of fields whose agreement reaches the threshold. Further agreement never lowers it."""
-        found = []
-        for agreeing in _field_sets():
-            if agreeing and self.probability(agreeing) >= threshold and not any({*each} < {*agreeing} for each in found):
-                found.append(agreeing)
+        known, found = [field for field in FIELDS if field not in unknown], []
+        for size in range(1, len(known) + 1):
+            for agreeing in combinations(known, size):
+                if self.probability(agreeing, unknown) >= threshold and not any({*s} < {*agreeing} for s in found):
+                    found.append(agreeing)
         return found
 
 
-def _field_sets() -> list[tuple[str, ...]]:
-    return [fields for size in range(len(FIELDS) + 1) for fields in combinations(FIELDS, size)]
-
-
 def child_records(persons: DataFrame, documents: DataFrame) -> DataFrame:
     """The children of both stores in one shape: `record` (store and id), `uuid`, and the `FIELDS` in lower case."""
 
@@ -145,7 +147,8 @@ def fit_linkage_model(records: DataFrame) -> LinkageModel:
     def record_of(store: str) -> Column:
         return F.max(F.when(F.col("record").startswith(store), F.struct("record", *FIELDS)))
 
-    known = records.dropna(subset=["uuid"]).groupBy("uuid").agg(record_of(PERSONS).alias("a"), record_of(DOCUMENTS).alias("b"))
+    by_uuid = records.dropna(subset=["uuid"]).groupBy("uuid")
+    known = by_uuid.agg(record_of(PERSONS).alias("a"), record_of(DOCUMENTS).alias("b"))
     matches, *agreements = known.dropna().agg(F.count("*"), *[F.count_if(_agrees(field)) for field in FIELDS]).first()
 
     total = records.count()
@@ -179,21 +182,12 @@ def _agreeing_pairs(records: DataFrame) -> DataFrame:
 def link_records(records: DataFrame, model: LinkageModel, threshold: float = DEFAULT_THRESHOLD) -> DataFrame:
     """One row per record with the `child_id` of its cluster, and the evidence for its strongest direct link.
 
-    Any two records that match with at least the threshold's probability end up in one cluster.
+    Any two dated records that match with at least the threshold's probability end up in one cluster. A record without
+    a birthdate is judged on its other fields, and joins a match only if all its matches share one birthdate.
     """
-
-    def keys_of(fields: tuple[str, ...]) -> Column:
-        lead, *others = fields
-        is_complete = F.concat(*fields).isNotNull()
-        keys = F.transform(
-            _spellings(lead, F.col(lead)),
-            lambda spelling: F.md5(F.to_json(F.array(F.lit(" ".join(fields)), spelling, *others))),
-        )
-        return F.when(is_complete, keys).otherwise(F.array())
-
-    keys = F.concat(F.array().cast("array<string>"), *map(keys_of, model.sufficient_sets(threshold)))
-    keyed = records.select("record", F.explode(keys).alias("key"))
-    edges = materialize(edges_by_shared_key(keyed, "record", ["key"]).where(F.col("a") != F.col("b")).distinct())
+    among_all = edges_by_shared_key(_keyed(records, model.sufficient_sets(threshold)), "record", _KEY)
+    undated = _undated_edges(_keyed(records, model.sufficient_sets(threshold, unknown=["birthdate"])))
+    edges = materialize(among_all.unionByName(undated).where(F.col("a") != F.col("b")).distinct())
 
     members = materialize(connected_components(records.select("record"), edges, "record"))
     clusters = members.groupBy("component").agg(F.min("record").alias("child_id"), F.count("*").alias("records"))
@@ -204,21 +198,56 @@ def link_records(records: DataFrame, model: LinkageModel, threshold: float = DEF
     )
 
 
+def _keyed(records: DataFrame, field_sets: list[tuple[str, ...]]) -> DataFrame:
+    """One row per record and 128-bit key, which it shares with the records that agree with it on one of the sets."""
+
+    def keys_of(fields: tuple[str, ...]) -> Column:
+        # The given name, the only field with several spellings, comes first in any set that has it.
+        lead, *others = fields
+
+        def key(spelling: Column) -> Column:
+            return F.struct(*[F.xxhash64(F.lit(f"{half} {fields}"), spelling, *others).alias(half) for half in _KEY])
+
+        return F.when(F.concat(*fields).isNotNull(), F.transform(_spellings(lead, F.col(lead)), key))
+
+    key_lists = F.array(*map(keys_of, field_sets)).cast("array<array<struct<key_high: bigint, key_low: bigint>>>")
+    return records.select("record", "birthdate", F.inline(F.flatten(F.array_compact(key_lists))))
+
+
+def _undated_edges(keyed: DataFrame) -> DataFrame:
+    bounds = [F.min("b").alias("b"), F.min("earliest").alias("earliest"), F.max("latest").alias("latest")]
+    dated = keyed.where(F.col("birthdate").isNotNull()).withColumns(
+        {"b": F.col("record"), "earliest": F.col("birthdate"), "latest": F.col("birthdate")}
+    )
+    matches = skew_join(keyed.where(F.col("birthdate").isNull()), dated.groupBy(*_KEY).agg(*bounds), _KEY, "inner")
+    return matches.groupBy(F.col("record").alias("a")).agg(*bounds).where("earliest = latest").select("a", "b")
+
+
 def _strongest_links(edges: DataFrame, records: DataFrame, model: LinkageModel) -> DataFrame:
     for end in ("a", "b"):
         described = records.select(F.col("record").alias(end), F.struct("record", *FIELDS).alias("described"))
         edges = skew_join(edges, described, end, "inner").drop(end).withColumnRenamed("described", end)
-    agreeing = F.concat_ws(",", *[F.when(_agrees(field), field) for field in FIELDS])
-    # One row for each of the 128 sets of fields.
-    scores = records.sparkSession.createDataFrame(
-        [(",".join(fields), model.weight(fields), model.probability(fields)) for fields in _field_sets()],
-        "agreeing_fields string, match_weight double, probability double",
+    is_undated = F.col("a.birthdate").isNull() | F.col("b.birthdate").isNull()
+
+    def weight(among: Collection[str]) -> Column:
+        return sum(
+            F.when(F.col(rates.field), rates.weight(True))
+            .when(is_undated & F.lit(rates.field == "birthdate"), 0.0)
+            .otherwise(rates.weight(False))
+            for rates in model.rates
+            if rates.field in among
+        )
+
+    odds = sum(number * F.pow(2.0, -weight(among)) for number, among in model.rivals())
+    link = F.struct(
+        (1 / (1 + odds)).alias("probability"),
+        weight(FIELDS).alias("match_weight"),
+        F.concat_ws(",", *[F.when(F.col(field), field) for field in FIELDS]).alias("agreeing_fields"),
+        F.coalesce(F.nullif("a.record", "record"), "b.record").alias("linked_to"),
     )
-    directions = [F.struct(F.col(f"{x}.record").alias("record"), F.col(f"{y}.record").alias("linked_to")) for x, y in ("ab", "ba")]
-    link = F.struct("probability", "match_weight", "agreeing_fields", "linked_to")
     return (
-        edges.select(agreeing.alias("agreeing_fields"), F.inline(F.array(*directions)))
-        .join(F.broadcast(scores), "agreeing_fields")
+        edges.withColumns({field: _agrees(field) for field in FIELDS})
+        .withColumn("record", F.explode(F.array("a.record", "b.record")))
         .groupBy("record")
         .agg(F.max(link).alias("link"))
         .select("record", "link.*")
@@ -230,7 +259,8 @@ def record_linkage_model(
 ) -> DataFrame:
     """Learn match weights for names, birth dates, addresses and mothers, and link each child's records by them."""
     output_dir = output_folder(spark, output_dir)
-    records = materialize(child_records(read_table(spark, data_dir, "persons"), read_documents(spark, data_dir)))
+    documents = read_documents(spark, data_dir, "Client", with_answers=False)
+    records = materialize(child_records(read_table(spark, data_dir, "persons"), documents))
     model = fit_linkage_model(records)
     weights = [
         asdict(rates) | {"agreement_weight": rates.weight(True), "disagreement_weight": rates.weight(False)}

@@ -47,14 +47,14 @@ def describe_weighings(obs: DataFrame, encounters: DataFrame, persons: DataFrame
 
 
 def _with_features(weighings: DataFrame) -> DataFrame:
-    """A score is close to linear in log weight, about a median that is a smooth curve in log age for each sex.
+    """A score is a gentle curve in log weight, about a median that is a smooth curve in log age for each sex.
 
     An unknown sex lies halfway between the two curves.
     """
     size = F.log("weight")
     age = F.log1p(F.least(F.greatest("age_days", F.lit(0)), F.lit(_MAX_AGE_DAYS)) / 30)
     sex = recode(F.col("sex"), {"male": 1.0, "female": -1.0}, default=0.0)
-    terms = [size, size * age, age, age**2, age**3, age**4, sex, sex * age]
+    terms = [size, size**2, size * age, age, age**2, age**3, age**4, sex, sex * age]
     return weighings.withColumn("features", array_to_vector(F.array(*terms)))
 
 

@@ -37,7 +37,7 @@ def skew_join(
     keys = {key: f"_other_{key}" for key in ([on] if isinstance(on, str) else on)}
 
     def matches(left: str, right: str) -> Column:
-        left_key, right_key = F.coalesce(left, left), F.coalesce(right, right)
+        left_key, right_key = F.greatest(left, left), F.greatest(right, right)
         return left_key.eqNullSafe(right_key) if null_safe else left_key == right_key
 
     conditions = [matches(left, right) for left, right in keys.items()]

@@ -85,7 +85,9 @@ def similar_pairs(
     spelling = [*block, text]
     rows = materialize(rows.select(*spelling, F.struct(*[c for c in rows.columns if c not in spelling]).alias("row")))
     spellings = rows.groupBy(*spelling).agg(F.ceil(F.count("*") / tile_rows).alias("tiles"))
-    same = spellings.select(*block, F.col(text).alias("text_a"), F.col(text).alias("text_b"), F.lit(0).alias("distance"))
+    same = spellings.select(
+        *block, F.col(text).alias("text_a"), F.col(text).alias("text_b"), F.lit(0).alias("distance")
+    )
     matches = same.unionByName(similar_texts(spellings, block, text, max_edits))
 
     partners = spellings.withColumnRenamed(text, "text_b")

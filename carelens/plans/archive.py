@@ -1,7 +1,7 @@
 """Dated, compressed copies of the report tables, so that any day's published figures can be restored."""
 
-from collections.abc import Mapping, Sequence
-from datetime import date, timedelta
+from collections.abc import Mapping
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +11,11 @@ from carelens.documents.parsing import read_documents
 from carelens.documents.views import Register
 from carelens.operators.rows import literal_rows, union_all
 from carelens.reports import births, visits
-from carelens.sources.storage import folder_values, is_complete, materialize, output_folder
+from carelens.sources.storage import folder_values, is_complete, output_folder
 from carelens.sources.tables import read_tables
 
 ARCHIVED_TABLES = (visits.TABLE, births.TABLE)
 
-# The last two nights of the extract, the second of them run twice.
-DEFAULT_RUN_DATES = (DEFAULT_RUN_DATE - timedelta(days=1), DEFAULT_RUN_DATE, DEFAULT_RUN_DATE)
-
 
 def _copy_path(archive_dir: str, table: str, run_date: date) -> str:
     return f"{archive_dir}/{table}/run_date={run_date.isoformat()}"
@@ -61,17 +58,19 @@ def archive_inventory(spark: SparkSession, archive_dir: str) -> DataFrame:
     )
 
 
-def archive_reports(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_dates: Sequence[date] = DEFAULT_RUN_DATES
-) -> DataFrame:
-    """Archive the visit report and the birth register under each run date in turn, and list the archive's copies."""
-    archive_dir = output_folder(spark, output_dir)
+def build_archived_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     register = Register.from_documents(read_documents(spark, data_dir))
     locations, staff, concept_names = read_tables(spark, data_dir, "locations", "staff", "concept_names")
-    reports = {
-        visits.TABLE: materialize(visits.build_visit_report(register, locations, staff)),
-        births.TABLE: materialize(births.build_birth_register(register, locations, staff, concept_names)),
+    return {
+        visits.TABLE: visits.build_visit_report(register, locations, staff),
+        births.TABLE: births.build_birth_register(register, locations, staff, concept_names),
     }
-    for run_date in run_dates:
-        archive_tables(reports, archive_dir, run_date)
+
+
+def archive_reports(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
+) -> DataFrame:
+    """Archive the visit report and the birth register under the run date, and list all copies in the archive."""
+    archive_dir = output_folder(spark, output_dir)
+    archive_tables(build_archived_reports(spark, data_dir), archive_dir, run_date)
     return archive_inventory(spark, archive_dir)

@@ -115,16 +115,3 @@ def nightly_run(
     output_dir = output_folder(spark, output_dir)
     run_steps(spark, data_dir, output_dir, run_date)
     return export_inventory(spark, output_dir, run_date)
-
-
-def nightly_run_with_restart(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    run_date: date = DEFAULT_RUN_DATE,
-    stop_after: str = "visit_report",
-) -> DataFrame:
-    """Rehearse recovery: stop the nightly run after one step, start it again, and list the exports it leaves."""
-    output_dir = output_folder(spark, output_dir)
-    run_steps(spark, data_dir, output_dir, run_date, stop_after)
-    return nightly_run(spark, data_dir, output_dir, run_date)

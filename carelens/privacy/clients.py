@@ -83,17 +83,18 @@ def mask_identities(
     edits = {path: F.col(column) for path, column in IDENTITY_PATHS.items()}
     if with_attributes:
         edits |= attribute_masks(draws)
-    return clients.withColumns(identities).withColumn("body", rewrite_json(F.col("body"), edits)).select(records.columns)
+    masked = clients.withColumns(identities).withColumn("body", rewrite_json(F.col("body"), edits))
+    return masked.select(records.columns)
 
 
 def _with_pool_names(clients: DataFrame, name_pool: DataFrame, draws: KeyedRandom) -> DataFrame:
     """Add a first, middle and last name, each drawn uniformly from the pool's lines."""
     pool = number_rows(name_pool.select("name").dropna(), order=["name"], row_number="line")
     size = name_pool.dropna(subset=["name"]).count()
-    if size == 0:
+    if size == 0 and not clients.isEmpty():
         raise ValueError("The name pool is empty.")
     for column in ("first_name", "middle_name", "last_name"):
-        drawn = clients.withColumn("line", draws.between(column, 1, size))
+        drawn = clients.withColumn("line", draws.between(column, 1, max(size, 1)))
         clients = join_dimension(drawn, pool.withColumnRenamed("name", column), "line").drop("line")
     return clients
 

@@ -22,7 +22,8 @@ def backfill_locations(encounters: DataFrame, persons: DataFrame, locations: Dat
     A filled location never serves as a source, and encounters that have a location are not shuffled.
     """
     homes = persons.select(F.col("person_id").alias("patient_id"), home_facility_name().alias("home"))
-    homes = join_dimension(homes, location_lookup(locations, by="name", key="home", address="location_id"), "home", "inner")
+    places = location_lookup(locations, by="name", key="home", address="location_id")
+    homes = join_dimension(homes, places, "home", "inner")
     of_patient = last_locations(encounters, "patient_id", "patient").join(homes.drop("home"), "patient_id", "full")
 
     missing = encounters.where(F.col("location_id").isNull())

@@ -18,18 +18,23 @@ def find_violations(documents: DataFrame, persons: DataFrame, stock_moves: DataF
     """`(rule, key_1, key_2, row_count)` for each broken rule and key."""
     lacks_date = F.col("kind").isin(*CARE_KINDS) & wall_time("event_date").isNull()
     lacks_gender = (F.col("type") == "Client") & F.col("zeir_id").isNotNull() & F.col("gender").isNull()
-    tests = {"malformed_document": F.col("is_malformed"), "missing_event_date": lacks_date, "missing_gender": lacks_gender}
+    tests = {
+        "malformed_document": F.col("is_malformed"),
+        "missing_event_date": lacks_date,
+        "missing_gender": lacks_gender,
+    }
     broken_rules = F.array_compact(F.array(*[F.when(is_broken, rule) for rule, is_broken in tests.items()]))
     # The few offending documents are set aside, so that the store is parsed once for all four of their rules.
     offenders = materialize(
         documents.withColumn("broken_rules", broken_rules).where((F.size("broken_rules") > 0) | has_repeated_field())
     )
 
+    repeats = repeated_fields(forms(offenders))
     id_counts = persons.withColumn("row_count", F.size(register_ids()))
     return union_all(
         [
             _violations(offenders.withColumn("row_count", F.lit(1)), F.explode("broken_rules"), "doc_id"),
-            _violations(repeated_fields(forms(offenders)), F.lit("repeated_field"), "event_id", "form_submission_field"),
+            _violations(repeats, F.lit("repeated_field"), "event_id", "form_submission_field"),
             _violations(repeated_keys(stock_moves, ["stock_id"]), F.lit("repeated_stock_id"), "stock_id"),
             _violations(id_counts.where(F.col("row_count") > 1), F.lit("several_register_ids"), "person_id"),
         ]

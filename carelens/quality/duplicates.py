@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.codes import DEFAULT_RUN_TIME, SYSTEM_USER_ID, EncounterType
-from carelens.documents.parsing import read_documents
-from carelens.documents.views import events
+from carelens.documents.views import event_view
 from carelens.functions.dates import time_literal
 from carelens.operators.joins import mark_matches, skew_join
 from carelens.operators.rows import update_where
@@ -39,7 +38,8 @@ def group_members(encounters: DataFrame, obs: DataFrame, min_group_size: int = 2
 
     growth = encounters.where(F.col("encounter_type") == EncounterType.GROWTH).select("encounter_id", "uuid", *_VISIT)
     # Few encounters share a visit at all, so the encounters alone rule out nearly every obs.
-    recorded = skew_join(obs.select("encounter_id", "concept_id"), in_large_groups(growth, _VISIT), "encounter_id", "inner")
+    suspects = in_large_groups(growth, _VISIT)
+    recorded = skew_join(obs.select("encounter_id", "concept_id"), suspects, "encounter_id", "inner")
     return in_large_groups(recorded.distinct(), _GROUP)
 
 
@@ -93,10 +93,11 @@ def void_duplicate_encounters(
     """Write a copy of the encounters in which repeated weighings that no source event accounts for are voided."""
     output_dir = output_folder(spark, output_dir)
     encounters, obs = read_tables(spark, data_dir, "encounters", "obs")
-    updated = void_duplicates(encounters, obs, events(read_documents(spark, data_dir)), run_time, min_group_size)
+    updated = void_duplicates(encounters, obs, event_view(spark, data_dir), run_time, min_group_size)
     stored = replace_table(updated, output_dir, "encounters")
 
     is_voided_now = (F.col("void_reason") == VOID_REASON) & (F.col("date_voided") == time_literal(run_time))
     summary = stored.agg(F.count("*").alias("encounters"), F.count_if(is_voided_now).alias("voided"))
-    log.info("Voided %(voided)d of %(encounters)d encounters", replace_table(summary, output_dir, "void_summary").first().asDict())
+    counts = replace_table(summary, output_dir, "void_summary").first()
+    log.info("Voided %d of %d encounters", counts.voided, counts.encounters)
     return stored

@@ -105,4 +105,4 @@ def _ends(table: DataFrame, points: Ends, offers: Ends) -> DataFrame:
 def dangling_references(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the references that point nowhere, in both stores."""
     tables = read_tables(spark, data_dir, "encounters", "obs", "persons", "locations", "staff")
-    return count_dangling(read_documents(spark, data_dir), *tables)
+    return count_dangling(read_documents(spark, data_dir, with_answers=False), *tables)

@@ -28,7 +28,10 @@ class NewColumn:
 
 
 DATE_CREATED = NewColumn("date_created", "timestamp_ntz", stamped=True)
-AUDIT_COLUMNS = (NewColumn("changed_by", "int", SYSTEM_USER_ID), NewColumn("date_changed", "timestamp_ntz", stamped=True))
+AUDIT_COLUMNS = (
+    NewColumn("changed_by", "int", SYSTEM_USER_ID),
+    NewColumn("date_changed", "timestamp_ntz", stamped=True),
+)
 
 # What the newer schema adds to each table of the dictionary.
 DICTIONARY_COLUMNS = {

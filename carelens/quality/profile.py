@@ -1,7 +1,7 @@
 """A census of the JSON paths in the document store, to catch schema drift and fields that masking misses."""
 
 import json
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,8 +11,17 @@ from pyspark.sql import functions as F
 from carelens.operators.rows import spread
 from carelens.sources.tables import read_table
 
-_COUNTS_SCHEMA = "doc_type string, path string, json_type string, occurrences bigint, documents bigint"
-_JSON_TYPES = {dict: "object", list: "array", str: "string", int: "number", float: "number", bool: "boolean"}
+_KEYS = ["doc_type", "path", "json_type"]
+_COUNTS = ["occurrences", "documents"]
+_JSON_TYPES = {
+    dict: "object",
+    list: "array",
+    str: "string",
+    int: "number",
+    float: "number",
+    bool: "boolean",
+    type(None): "null",
+}
 
 
 def profile_paths(doc_store: DataFrame) -> DataFrame:
@@ -25,11 +34,21 @@ def profile_paths(doc_store: DataFrame) -> DataFrame:
     def refuse(constant: str):
         raise ValueError(f"{constant} is not JSON")
 
-    def paths_in(document: dict) -> list[tuple[str, type]]:
+    def objects_in(batch: pa.RecordBatch) -> Iterator[dict]:
+        decode = json.JSONDecoder(parse_constant=refuse).decode
+        for text in batch.column(0).to_pylist():
+            try:
+                document = decode(text)
+            except (ValueError, RecursionError):
+                continue
+            if isinstance(document, dict):
+                yield document
+
+    def typed_paths(document: dict) -> list[tuple[str, str]]:
         found, pending = [], list(document.items())
         while pending:
             path, value = pending.pop()
-            found.append((path, type(value)))
+            found.append((path, _JSON_TYPES[type(value)]))
             if isinstance(value, dict):
                 pending += [(f"{path}.{key}", child) for key, child in value.items()]
             elif isinstance(value, list):
@@ -37,39 +56,28 @@ def profile_paths(doc_store: DataFrame) -> DataFrame:
         return found
 
     def as_text(value: object) -> str:
+        """Null as empty text, and no lone surrogates, which JSON can spell but Arrow cannot hold."""
         text = value if isinstance(value, str) else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
         return "" if value is None else text.encode(errors="replace").decode()
 
     def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        decode = json.JSONDecoder(parse_constant=refuse).decode
         for batch in batches:
-            counts: dict[str, tuple[Counter, Counter]] = {}
-            for text in batch.column(0).to_pylist():
-                try:
-                    document = decode(text)
-                except (ValueError, RecursionError):
-                    continue
-                if isinstance(document, dict):
-                    doc_type, paths = as_text(document.get("type")), paths_in(document)
-                    occurrences, documents = counts.get(doc_type) or counts.setdefault(doc_type, (Counter(), Counter()))
-                    occurrences.update(paths)
-                    documents.update(set(paths))
+            occurrences, documents = defaultdict(Counter), defaultdict(Counter)
+            for document in objects_in(batch):
+                doc_type, paths = as_text(document.get("type")), typed_paths(document)
+                occurrences[doc_type].update(paths)
+                documents[doc_type].update(set(paths))
             rows = [
-                (doc_type, as_text(path), _JSON_TYPES.get(kind, "null"), count, documents[path, kind])
-                for doc_type, (occurrences, documents) in counts.items()
-                for (path, kind), count in occurrences.items()
+                (doc_type, as_text(path), json_type, count, documents[doc_type][path, json_type])
+                for doc_type, counts in occurrences.items()
+                for (path, json_type), count in counts.items()
             ]
             if rows:
-                yield pa.record_batch(list(map(list, zip(*rows))), names=[*keys, "occurrences", "documents"])
+                yield pa.record_batch([list(column) for column in zip(*rows)], names=_KEYS + _COUNTS)
 
-    keys = ["doc_type", "path", "json_type"]
-    return (
-        doc_store.select("doc")
-        .dropna()
-        .mapInArrow(count_paths, _COUNTS_SCHEMA)
-        .groupBy(*keys)
-        .agg(F.sum("occurrences").alias("occurrences"), F.sum("documents").alias("documents"))
-    )
+    schema = ", ".join([f"{key} string" for key in _KEYS] + [f"{count} bigint" for count in _COUNTS])
+    counted = doc_store.select("doc").dropna().mapInArrow(count_paths, schema)
+    return counted.groupBy(*_KEYS).agg(*[F.sum(count).alias(count) for count in _COUNTS])
 
 
 def document_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:

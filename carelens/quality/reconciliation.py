@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.documents.parsing import read_documents, recency
-from carelens.documents.views import events
+from carelens.documents.parsing import recency
+from carelens.documents.views import event_view
 from carelens.functions.dates import wall_date
 from carelens.sources.tables import read_table
 
@@ -44,4 +44,4 @@ def reconcile(event_rows: DataFrame, encounters: DataFrame) -> DataFrame:
 
 def store_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reconcile event documents with encounters: which are missing, voided or dated differently."""
-    return reconcile(events(read_documents(spark, data_dir)), read_table(spark, data_dir, "encounters"))
+    return reconcile(event_view(spark, data_dir), read_table(spark, data_dir, "encounters"))

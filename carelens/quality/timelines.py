@@ -82,7 +82,8 @@ def find_care_after_death(documents: DataFrame) -> DataFrame:
             died_on.alias("died_on"),
         )
     )
-    deaths = dated.where(F.col("died_on").isNotNull()).groupBy("base_entity_id").agg(F.min("died_on").alias("death_date"))
+    dead = dated.where(F.col("died_on").isNotNull())
+    deaths = dead.groupBy("base_entity_id").agg(F.min("died_on").alias("death_date"))
     return (
         skew_join(dated.drop("died_on"), deaths, "base_entity_id", "inner")
         .withColumn("days_after", F.datediff("event_date", "death_date"))
@@ -102,4 +103,4 @@ def dose_date_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def services_after_death(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find services recorded for children after their death, a sign of mixed-up records."""
-    return find_care_after_death(read_documents(spark, data_dir))
+    return find_care_after_death(read_documents(spark, data_dir, with_answers=False))

@@ -113,7 +113,7 @@ def birth_register(
     keep_unknown: bool = False,
 ) -> DataFrame:
     """Publish the register of births: one row per child id, with facility, provider and birthplace."""
-    register = Register.from_documents(read_documents(spark, data_dir))
+    register = Register.from_documents(read_documents(spark, data_dir, "Client", "birth"))
     lookups = read_tables(spark, data_dir, "locations", "staff", "concept_names")
     report = build_birth_register(register, *lookups, keep_unknown=keep_unknown)
     return publish_birth_register(report, output_folder(spark, output_dir), run_date)

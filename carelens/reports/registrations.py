@@ -63,7 +63,7 @@ def build_registration_report(
         .groupBy("person_id")
         .agg(*[latest_obs(*source).alias(answer) for answer, source in _ANSWERS.items()])
     )
-    last_seen = last_locations(encounters, "patient_id", "visited_location").withColumnRenamed("patient_id", "person_id")
+    last_seen = last_locations(encounters.withColumnRenamed("patient_id", "person_id"), "person_id", "visited_location")
     rows = children.join(answers, "person_id", "left").join(last_seen, "person_id", "left")
     rows = without_demo(skew_join(rows, encounters.select("encounter_id", "provider_id"), "encounter_id"))
 

@@ -113,7 +113,8 @@ def build_visit_report(register: Register, locations: DataFrame, staff: DataFram
 
 def _care_given(form_rows: DataFrame, locations: DataFrame, staff: DataFrame) -> DataFrame:
     """One row per answer that records a weighing, a dose or a service, outside the demo account."""
-    care_forms = attribute_events(form_rows.where(F.col("kind").isin(*CARE_KINDS)), staff, locations).where("NOT is_demo")
+    care_forms = form_rows.where(F.col("kind").isin(*CARE_KINDS))
+    care_forms = attribute_events(care_forms, staff, locations).where(~F.col("is_demo"))
     is_growth = F.col("kind") == "growth"
     header = ["base_entity_id", "encounter_date", "provider_id", "provider_name", "facility_id", "z_score"]
     answers = care_forms.withColumns(
@@ -161,8 +162,9 @@ def publish_visit_report(report: DataFrame, output_dir: str, run_date: date) ->
     """Replace the table and the day's export. Rows without a date or gender stay, and are listed for correction."""
     stored = replace_table(report, output_dir, TABLE)
     export_csv(relabel(stored, HEADERS), output_dir, dated_name(EXPORT, run_date))
-    incomplete = stored.where(F.col("encounter_date").isNull() | F.col("gender").isNull())
-    replace_table(incomplete.select("encounter_id", "zeir_id", "encounter_date", "gender"), output_dir, INCOMPLETE_TABLE)
+    is_incomplete = F.col("encounter_date").isNull() | F.col("gender").isNull()
+    incomplete = stored.where(is_incomplete).select("encounter_id", "zeir_id", "encounter_date", "gender")
+    replace_table(incomplete, output_dir, INCOMPLETE_TABLE)
     return stored
 
 

@@ -9,8 +9,11 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    # Recording the Python call site of every expression triples the time it takes to build a wide plan.
+    # Recording the Python call site of every expression slows the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Passes of a graph walk and batches of a stream repeat their plans; these let them share the compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # No record is ever too late, so streaming state grows with the register and has to live off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -1,10 +1,16 @@
 """Inputs that come as loose files: upload envelopes, patient photos and the list of substitute names."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.dates import local_time
 
+_FILES_PER_BATCH = 10_000
+
 
 def read_envelope_files(spark: SparkSession, folder: str) -> DataFrame:
     """`(message_id, file_path, body)` with one envelope per file. The id is a hash of the file's name."""
@@ -14,16 +20,27 @@ def read_envelope_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def list_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files directly in a folder, shaped like the `photo_files` table. Their contents are not read."""
-    return (
-        spark.read.format("binaryFile")
-        .load(str(folder))
-        .select(
-            F.substring_index("path", "/", -1).alias("file_path"),
-            F.col("length").alias("size_bytes"),
-            local_time(F.unix_millis("modificationTime")).alias("modified_at"),
-        )
-    )
+    """The files directly in a folder, shaped like the `photo_files` table. Their contents are not read.
+
+    Spark's file sources leave out empty files, so an executor lists the folder through Arrow, which takes an
+    absolute path or an `hdfs`, `s3` or `gs` address. Listing one folder is serial on any storage; for a very large
+    one, give the job the storage's own inventory as the `photo_files` table instead.
+    """
+
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_system, path = FileSystem.from_uri(str(folder))
+        files = [entry for entry in file_system.get_file_info(FileSelector(path)) if entry.is_file]
+        for start in range(0, len(files), _FILES_PER_BATCH):
+            yield pa.RecordBatch.from_pylist(
+                [
+                    {"file_path": file.base_name, "size_bytes": file.size, "modified_at": file.mtime_ns // 1_000_000}
+                    for file in files[start : start + _FILES_PER_BATCH]
+                ]
+            )
+
+    schema = "file_path string, size_bytes bigint, modified_at bigint"
+    listing = spark.range(1, numPartitions=1).mapInArrow(list_files, schema)
+    return listing.withColumn("modified_at", local_time(F.col("modified_at")))
 
 
 def read_name_file(spark: SparkSession, path: str) -> DataFrame:

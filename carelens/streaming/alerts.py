@@ -106,16 +106,18 @@ def stream_unpushed_events(
             received, batch_id, first_received=F.min("first_received"), last_received=F.max("last_received")
         )
         listed = skew_join(unpushed.read(before=batch_id), received.select("uuid").distinct(), "uuid", "left_semi")
-        open_events = union_all([rows.where(F.col("event_id").isNotNull()), listed.withColumn("is_listed", F.lit(True))])
+        new_events = rows.where(F.col("event_id").isNotNull())
+        open_events = union_all([new_events, listed.withColumn("is_listed", F.lit(True))])
         pushed = _pushed_in_time(open_events, receipts.read(before=batch_id + 1))
         judged = mark_matches(open_events, pushed, ["event_id"], "is_pushed")
         unpushed.upsert(judged.where(F.col("is_listed") | ~F.col("is_pushed")), batch_id, remove=F.col("is_pushed"))
 
     stored = (
-        events(parse_documents(stream_table(spark, data_dir, "doc_store", pace)))
+        events(parse_documents(stream_table(spark, data_dir, "doc_store", pace), ["Event"], with_answers=False))
         .where(F.col("uuid").isNotNull() & version_number().isNotNull())
         .select("event_id", "uuid", "event_type", local_time(version_number()).alias("stored_at"))
     )
-    entered = stream_table(spark, data_dir, "encounters", pace).select("uuid", F.col("date_created").alias("received_at"))
+    encounters = stream_table(spark, data_dir, "encounters", pace)
+    entered = encounters.select("uuid", F.col("date_created").alias("received_at"))
     run_stream(union_all([stored, entered]), judge_batch, output_dir, pace)
     return unpushed.read()

@@ -37,7 +37,9 @@ def client_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def _answer_entries(documents: DataFrame, arrival: Column) -> DataFrame:
     """Rows for `answer_table`. Among equal versions a stored document stands highest, and then the latest upload."""
-    standing = F.struct(version_number().alias("version"), arrival.isNull().alias("was_stored"), arrival.alias("arrival"))
+    standing = F.struct(
+        version_number().alias("version"), arrival.isNull().alias("was_stored"), arrival.alias("arrival")
+    )
     return documents.select(
         F.col("doc_id").alias("event_id"),
         standing.alias("standing"),
@@ -92,7 +94,7 @@ def stream_current_clients(
         "mother",
     )
     changed = (
-        clients(parse_documents(stream_table(spark, data_dir, "doc_store", pace)))
+        clients(parse_documents(stream_table(spark, data_dir, "doc_store", pace), ["Client"], with_answers=False))
         .where(F.col("base_entity_id").isNotNull())
         .groupBy("base_entity_id")
         .agg(F.max_by(record, recency("client_id")).alias("newest"), F.count("*").alias("versions"))

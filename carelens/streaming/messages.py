@@ -29,7 +29,7 @@ def contact_status(body: Column) -> Column:
 
 
 def child_names(body: Column) -> Column:
-    """The full name of every child in order, made up of their names if missing; null unless the body is a JSON array."""
+    """Every child's full name in order, joined from its parts if missing; null unless the body is a JSON array."""
     children = F.array_compact(parse_leniently(body, _CHILDREN_SCHEMA)["child"])
     return F.transform(
         children, lambda child: F.coalesce(child["fullName"], full_name(child["firstName"], child["lastName"]))
@@ -59,7 +59,8 @@ def route_messages(messages: DataFrame, payload: Column, key: str, output_dir: s
         # Ids rise with time, so their range lets Parquet statistics skip nearly all earlier batches.
         earlier = routed.read(before=batch_id)
         if batch_id > 0:
-            earlier = earlier.where(F.col("message_id").between(*rows.agg(F.min("message_id"), F.max("message_id")).first()))
+            lowest, highest = rows.agg(F.min("message_id"), F.max("message_id")).first()
+            earlier = earlier.where(F.col("message_id").between(lowest, highest))
         new = rows.dropDuplicates(["message_id"]).join(earlier, "message_id", "left_anti")
         for route, written in routes(new).items():
             written.write.mode("overwrite").json(f"{output_dir}/{route}/batch={batch_id}", ignoreNullFields=False)

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,10 +10,12 @@ from pyspark.sql import functions as F
 from carelens.sources.schemas import SCHEMAS
 from carelens.sources.storage import materialized
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 
 @dataclass(frozen=True)
 class Pace:
-    """How many files a batch takes, and how often to look for more. Without `poll_seconds` a job catches up and ends."""
+    """The files per batch, and how often to look for more. Without `poll_seconds` a job catches up and ends."""
 
     files_per_batch: int = 1000
     poll_seconds: int | None = None
@@ -44,22 +47,20 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
-def run_stream(
-    stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], output_dir: str, pace: Pace = CATCH_UP
-) -> None:
-    """Pass each micro-batch's new or changed rows to `handle_batch`, resuming from the checkpoint in `output_dir`.
+def handle_stored(spark: SparkSession, handle_batch: BatchHandler, batch: DataFrame, batch_id: int) -> None:
+    """Store a batch before handling it, so that the handler can go through it any number of times."""
+    with materialized(batch, spark) as rows:
+        handle_batch(rows, batch_id)
 
-    After a failure the last batch comes again under the same id, so a handler must replace what it wrote for that
-    id. The batch is stored first, so that the handler can go through it any number of times.
-    """
 
-    def handle_stored(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch, stream.sparkSession) as rows:
-            handle_batch(rows, batch_id)
+def run_stream(stream: DataFrame, handle_batch: BatchHandler, output_dir: str, pace: Pace = CATCH_UP) -> None:
+    """Pass each micro-batch's new or changed rows to `handle_batch`, resuming from the checkpoint in `output_dir`.
 
+    After a failure the last batch comes again under the same id, so a handler must replace what it wrote then.
+    """
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/_checkpoint")
-    query = writer.foreachBatch(handle_stored).trigger(**trigger).start()
+    query = writer.foreachBatch(partial(handle_stored, stream.sparkSession, handle_batch)).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

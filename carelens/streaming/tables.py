@@ -51,7 +51,8 @@ class KeyedTable:
     def upsert(self, rows: DataFrame, batch_id: int, remove: Column | None = None) -> None:
         """Insert or replace rows, one per key; a row that meets `remove` deletes its key instead."""
         removed = F.lit(False) if remove is None else remove
-        self._write(rows, "changes", batch_id, F.lit(batch_id).cast("bigint").alias("_batch"), removed.alias("_removed"))
+        batch = F.lit(batch_id).cast("bigint")
+        self._write(rows, "changes", batch_id, batch.alias("_batch"), removed.alias("_removed"))
         if (batch_id + 1) % self.snapshot_every == 0 and not self._batches("snapshot", after=batch_id - 1):
             self._write(self.read(before=batch_id + 1), "snapshot", batch_id)
 

@@ -33,7 +33,7 @@ def stream_daily_doses(
 ) -> DataFrame:
     """Keep the daily counts of each dose current as vaccination forms arrive."""
     output_dir = output_folder(spark, output_dir)
-    documents = parse_documents(stream_table(spark, data_dir, "doc_store", pace))
+    documents = parse_documents(stream_table(spark, data_dir, "doc_store", pace), ["vaccination"])
     counted = (
         vaccination_forms(documents.where(~F.lower("provider_id").eqNullSafe(DEMO_USERNAME)))
         .select(
@@ -70,7 +70,9 @@ def stream_stock_balances(
             local_time(F.max("date_created")).alias("last_moved_at"),
         )
         table.accumulate(
-            changes, batch_id, balance=F.sum("balance"), movements=F.sum("movements"), last_moved_at=F.max("last_moved_at")
+            changes, batch_id, balance=F.sum("balance"), movements=F.sum("movements"), last_moved_at=F.max(
+                "last_moved_at"
+            )
         )
 
     movements = usable_movements(stream_table(spark, data_dir, "stock_moves", pace))
