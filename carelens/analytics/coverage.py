@@ -5,6 +5,8 @@ with any number of records therefore fills a task with a few thousand rows at mo
 """
 
 from datetime import date, timedelta
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,13 +18,14 @@ from carelens.codes import CARE_ENCOUNTERS, DEFAULT_RUN_DATE
 from carelens.dimensions.places import UNKNOWN_PLACE, known_areas
 from carelens.functions.dates import month_of, quarter_of
 from carelens.functions.doses import dose_set, has_dose
-from carelens.operators.joins import join_dimension
+from carelens.operators.joins import join_dimension, skew_join
 from carelens.operators.rows import union_all
-from carelens.schedule import DOSES, MINIMUM_INTERVAL_DAYS
+from carelens.schedule import DOSES, DUE_AGE_DAYS, MINIMUM_INTERVAL_DAYS, SUBSTITUTES
 from carelens.sources.tables import read_tables
 
 # A child counts for an outcome only once they have been followed for this long.
 FOLLOW_UP_DAYS = 365
+FIRST_YEAR_DAYS = (0, 364)
 
 WHOLE_COUNTRY = 0
 
@@ -55,13 +58,14 @@ def roll_up_doses(obs: DataFrame, encounters: DataFrame, locations: DataFrame) -
     )
 
 
+def _followed_children(persons: DataFrame, run_date: date) -> DataFrame:
+    old_enough = active_children(persons).where(F.col("birthdate") <= run_date - timedelta(days=FOLLOW_UP_DAYS))
+    return old_enough.select(F.col("person_id").alias("patient_id"), "birthdate")
+
+
 def measure_coverage(persons: DataFrame, obs: DataFrame, encounters: DataFrame, run_date: date) -> DataFrame:
     """Coverage and age at each dose, per birth quarter, among the children who were a year old by the run date."""
-    children = (
-        active_children(persons)
-        .where(F.col("birthdate") <= run_date - timedelta(days=FOLLOW_UP_DAYS))
-        .select(F.col("person_id").alias("patient_id"), "birthdate", quarter_of("birthdate").alias("cohort"))
-    )
+    children = _followed_children(persons, run_date).withColumn("cohort", quarter_of("birthdate"))
     first_doses = given_doses(obs, encounters).groupBy("patient_id", "dose").agg(F.min("day").alias("day"))
     age = F.datediff("day", "birthdate")
     # The exact median keeps one counter per distinct age in days, not the ages themselves.
@@ -70,7 +74,7 @@ def measure_coverage(persons: DataFrame, obs: DataFrame, encounters: DataFrame,
         .groupBy("cohort", "dose")
         .agg(
             F.count("*").alias("vaccinated"),
-            F.count_if(age.between(0, 364)).alias("in_first_year"),
+            F.count_if(age.between(*FIRST_YEAR_DAYS)).alias("in_first_year"),
             F.median(age).alias("median_age_days"),
         )
     )
@@ -84,6 +88,43 @@ def measure_coverage(persons: DataFrame, obs: DataFrame, encounters: DataFrame,
     )
 
 
+def measure_full_immunisation(
+    persons: DataFrame, obs: DataFrame, encounters: DataFrame, locations: DataFrame, run_date: date
+) -> DataFrame:
+    """Per district and birth year, the children who had all first-year doses in time, and those who had no pentavalent.
+
+    A child counts in the district of their earliest active encounter that has a location.
+    """
+    children = _followed_children(persons, run_date)
+    first_year = (
+        skew_join(given_doses(obs, encounters), children, "patient_id", "inner")
+        .where(F.datediff("day", "birthdate").between(*FIRST_YEAR_DAYS))
+        .groupBy("patient_id")
+        .agg(F.bit_or(dose_set(F.col("dose"))).alias("doses"))
+    )
+    first_seen = (
+        active_encounters(encounters)
+        .where(F.col("location_id").isNotNull())
+        .groupBy("patient_id")
+        .agg(F.min_by("location_id", F.struct("encounter_datetime", "encounter_id")).alias("location_id"))
+    )
+    rows = children.join(first_year, "patient_id", "left").join(first_seen, "patient_id", "left")
+    doses = F.zeroifnull("doses")
+    needed = [name for name, due_age in DUE_AGE_DAYS.items() if due_age <= FIRST_YEAR_DAYS[1]]
+    is_complete = reduce(and_, [has_dose(doses, name, *SUBSTITUTES.get(name, ())) for name in needed])
+    return (
+        join_dimension(rows, known_areas(locations), "location_id")
+        .fillna(UNKNOWN_PLACE, ["district_id"])
+        .groupBy("district_id", F.year("birthdate").alias("birth_year"))
+        .agg(
+            F.count("*").alias("children"),
+            F.count_if(is_complete).alias("fully_immunised"),
+            F.count_if(~has_dose(doses, "penta_1", *PENTA_SERIES)).alias("zero_dose"),
+        )
+        .withColumn("full_coverage", F.col("fully_immunised") / F.col("children"))
+    )
+
+
 def series_outcomes(obs: DataFrame, encounters: DataFrame, run_date: date) -> DataFrame:
     """One row per child who began the pentavalent series a year or more ago: where, when, and how far they got."""
     is_first = F.col("dose") == "penta_1"
@@ -165,6 +206,12 @@ def cohort_coverage(spark: SparkSession, data_dir: str, run_date: date = DEFAULT
     return measure_coverage(*read_tables(spark, data_dir, "persons", "obs", "encounters"), run_date)
 
 
+def full_immunisation_by_district(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
+    """Count the children fully immunised by their first birthday, and those never reached, per district."""
+    tables = read_tables(spark, data_dir, "persons", "obs", "encounters", "locations")
+    return measure_full_immunisation(*tables, run_date)
+
+
 def dose_dropout_by_location(spark: SparkSession, data_dir: str, run_date: date = DEFAULT_RUN_DATE) -> DataFrame:
     """Show where children who start the pentavalent series fail to finish it or to reach measles vaccination."""
     return measure_dropout(*read_tables(spark, data_dir, "obs", "encounters"), run_date)

@@ -28,6 +28,8 @@ FREQUENCY_TOLERANCE = 0.00025
 _COUNTERS = 12_000
 # Longer answers enter the sketch as a digest, which bounds its size in bytes as well as in counters.
 _MAX_ITEM_BYTES = 256
+# The tasks' sketches are merged in this many groups first, so that the last task gets no more than that.
+_MERGERS = 256
 
 
 def sketch_children(encounters: DataFrame) -> DataFrame:
@@ -65,9 +67,15 @@ def find_frequent_answers(documents: DataFrame) -> DataFrame:
     items = answers.select(F.to_json(F.array("field", "value")).alias("text")).withColumn("item", item)
     cut = FREQUENT_SHARE - FREQUENCY_TOLERANCE
     most_possible = math.ceil(1 / (cut - FREQUENCY_TOLERANCE))
-    top = F.expr(f"approx_top_k(item, {most_possible}, {_COUNTERS})")
+    sketches = (
+        items.withColumn("merger", F.spark_partition_id() % _MERGERS)
+        .groupBy("merger")
+        .agg(F.expr(f"approx_top_k_accumulate(item, {_COUNTERS})").alias("sketch"), F.count("*").alias("answers"))
+    )
+    top = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {_COUNTERS}), {most_possible})")
     frequent = materialize(
-        items.agg(top.alias("top"), F.count("*").alias("total_answers"))
+        sketches.groupBy(F.lit("all"))
+        .agg(top.alias("top"), F.sum("answers").alias("total_answers"))
         .select(F.inline("top"), "total_answers")
         .where(F.col("count") >= cut * F.col("total_answers"))
     )

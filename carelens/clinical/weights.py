@@ -23,30 +23,30 @@ def plausible_weights(obs: DataFrame) -> DataFrame:
     return weights.select("obs_id", "encounter_id", "person_id", "obs_datetime", F.col("value_numeric").alias("weight"))
 
 
-def weight_changes(encounters: DataFrame, obs: DataFrame) -> DataFrame:
-    """Each active growth encounter's weight beside the child's previous one, with a `no_gain` flag.
+def compare_with_previous(weighings: DataFrame, obs: DataFrame) -> DataFrame:
+    """Add `previous_weight` and a `no_gain` flag to rows with a `patient_id`, `encounter_datetime` and `weight`.
 
     Time decides which weights count as earlier, but among those the one entered last wins, so a back-dated entry
     can beat one that is nearer in time. Weights of voided encounters count as history.
     """
-    weights = obs.where(is_concept(Concept.WEIGHT))
-    weighings = active_encounters(encounters, EncounterType.GROWTH).join(
-        weights.groupBy("encounter_id").agg(F.max_by("value_numeric", "obs_id").alias("weight")), "encounter_id"
-    )
-    history = weights.select(
+    history = obs.where(is_concept(Concept.WEIGHT)).select(
         F.col("person_id").alias("patient_id"),
         F.col("obs_datetime").alias("encounter_datetime"),
         F.struct("encounter_id", "obs_id", "value_numeric").alias("previous"),
     )
     previous = F.col("previous.value_numeric")
     return greatest_before(weighings, history, "patient_id", "encounter_datetime", "previous").select(
-        "encounter_id",
-        "patient_id",
-        "encounter_datetime",
-        "weight",
-        previous.alias("previous_weight"),
-        flag(F.col("weight") <= previous).alias("no_gain"),
+        *weighings.columns, previous.alias("previous_weight"), flag(F.col("weight") <= previous).alias("no_gain")
+    )
+
+
+def weight_changes(encounters: DataFrame, obs: DataFrame) -> DataFrame:
+    """The last-entered weight of each active growth encounter, beside the child's previous one."""
+    weights = obs.where(is_concept(Concept.WEIGHT)).groupBy("encounter_id")
+    weighings = active_encounters(encounters, EncounterType.GROWTH).join(
+        weights.agg(F.max_by("value_numeric", "obs_id").alias("weight")), "encounter_id"
     )
+    return compare_with_previous(weighings.select("encounter_id", "patient_id", "encounter_datetime", "weight"), obs)
 
 
 def previous_weight(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,6 @@ class EncounterType:
 class Concept:
     WEIGHT = 5089
     Z_SCORE = 162584
-    BIRTH_WEIGHT = 5916
     DATE_GIVEN = 1410
     DOSE_NUMBER = 1418
     VITAMIN_A = 161534

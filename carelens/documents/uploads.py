@@ -7,7 +7,7 @@ from carelens.functions.json import as_object, parse_exactly, parse_leniently, p
 from carelens.operators.rows import latest_per_key, spread, with_column_once
 from carelens.sources.files import read_envelope_files
 from carelens.sources.sinks import publish_version, replace_tables
-from carelens.sources.storage import materialize, output_folder
+from carelens.sources.storage import materialize, output_folder, stage_scope
 from carelens.sources.tables import read_table
 
 UPLOAD_CHANNEL = "sync"
@@ -162,6 +162,7 @@ def ingest_upload_batches(
     return items.select("message_id", "kind", "item_index", "doc_id", "revision", "base_entity_id", "server_version")
 
 
+@stage_scope()
 def upsert_uploaded_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge uploaded clients and events into the document store, keeping the newest version of each.
 

@@ -9,7 +9,7 @@ from carelens.documents.parsing import FORM_KINDS, read_documents, recency
 from carelens.operators.checks import repeated_keys
 from carelens.operators.rows import latest_per_key, union_all
 from carelens.sources.sinks import replace_tables
-from carelens.sources.storage import materialize, output_folder
+from carelens.sources.storage import materialize, output_folder, stage_scope
 
 EVENT_FIELDS = (
     "server_version",
@@ -114,6 +114,7 @@ def repeated_fields(form_rows: DataFrame) -> DataFrame:
     return repeated_keys(answers, ["kind", "event_id", "form_submission_field"])
 
 
+@stage_scope()
 def store_views(documents: DataFrame, views_dir: str) -> dict[str, DataFrame]:
     """Replace the fourteen views in a folder and return them as stored.
 

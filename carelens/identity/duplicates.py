@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.clinical.people import active_children, card_numbers, register_ids, relative_ids
+from carelens.documents.views import client_view, current_clients
+from carelens.functions.dates import wall_date
 from carelens.functions.lists import is_active, last_entry
 from carelens.functions.text import folded
 from carelens.operators.graph import connected_components, edges_by_shared_key
@@ -63,6 +65,36 @@ def cluster_registrations(persons: DataFrame) -> DataFrame:
     return skew_join(members, clusters, "component", "inner").drop("component")
 
 
+def find_shared_register_ids(client_rows: DataFrame) -> DataFrame:
+    """The register ids that several people hold, with a `verdict` on whether they are one child.
+
+    Holders who all have one readable birth date were probably `registered_twice`; several dates mean a `reused_id`.
+    """
+    born_on = wall_date("birth_date")
+    verdict = (
+        F.when(F.min(born_on) < F.max(born_on), "reused_id")
+        .when(F.count(born_on) == F.count("*"), "registered_twice")
+        .otherwise("unclear")
+    )
+    return (
+        current_clients(client_rows, "zeir_id", "birth_date")
+        .where(F.col("zeir_id").isNotNull())
+        .groupBy("zeir_id")
+        .agg(
+            F.count("*").alias("holders"),
+            F.min(born_on).alias("earliest_birth"),
+            F.max(born_on).alias("latest_birth"),
+            verdict.alias("verdict"),
+        )
+        .where(F.col("holders") > 1)
+    )
+
+
+def shared_register_ids(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the register ids that several people hold, whom the birth register shows as one child."""
+    return find_shared_register_ids(client_view(spark, data_dir))
+
+
 def duplicate_child_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find pairs of records that probably describe the same child, despite misspelt names."""
     return find_candidates(read_table(spark, data_dir, "persons"))

@@ -4,6 +4,7 @@ from carelens.analytics.cards import adverse_events_after_doses, immunisation_ca
 from carelens.analytics.coverage import (
     cohort_coverage,
     dose_dropout_by_location,
+    full_immunisation_by_district,
     missed_opportunities,
     monthly_dose_rollup,
 )
@@ -26,7 +27,7 @@ from carelens.documents.views import (
     event_view,
     refresh_document_views,
 )
-from carelens.identity.duplicates import duplicate_child_candidates, duplicate_child_clusters
+from carelens.identity.duplicates import duplicate_child_candidates, duplicate_child_clusters, shared_register_ids
 from carelens.identity.families import family_groups, maternal_lineage
 from carelens.models.demand import vaccine_demand_forecast
 from carelens.models.dropout import dropout_risk_model
@@ -58,7 +59,7 @@ from carelens.reports.births import birth_register
 from carelens.reports.encounters import encounter_report, unique_encounter_report
 from carelens.reports.registrations import civil_register, registration_report
 from carelens.reports.stock import stock_activity_report, stock_report
-from carelens.reports.visits import visit_report
+from carelens.reports.visits import visit_report, visit_report_exclusions
 from carelens.streaming.alerts import stream_unpushed_events, stream_weight_alerts
 from carelens.streaming.documents import incremental_view_refresh, stream_current_clients
 from carelens.streaming.messages import stream_child_names, stream_contact_status
@@ -73,108 +74,111 @@ JOBS_BY_AREA = {
         archive_drill,
     ),
     "reports": (
-        activity_report,
-        monthly_activity_summary,
+        visit_report,
         birth_register,
+        stock_report,
+        stock_activity_report,
+        activity_report,
         encounter_report,
         unique_encounter_report,
-        civil_register,
         registration_report,
-        stock_activity_report,
-        stock_report,
-        visit_report,
+        civil_register,
+        monthly_activity_summary,
+        visit_report_exclusions,
     ),
     "documents": (
-        birth_form_answers,
-        event_facility_provider,
+        refresh_document_views,
         ingest_upload_batches,
-        upsert_uploaded_documents,
+        event_view,
         client_view,
         event_header_views,
         event_obs_views,
-        event_view,
-        refresh_document_views,
+        birth_form_answers,
+        event_facility_provider,
+        upsert_uploaded_documents,
     ),
     "dimensions": (
         load_dimension_tables,
+        worker_roster,
+        location_export,
         admin_areas,
         location_ancestors,
-        location_export,
-        worker_roster,
     ),
     "clinical": (
-        vaccine_doses,
         previous_weight,
+        vaccine_doses,
     ),
     "privacy": (
-        masking_leak_audit,
-        mask_client_attributes,
-        mask_clients,
         pseudonymise_database,
-        hash_document_ids,
         client_id_mapping,
+        mask_clients,
+        mask_client_attributes,
         remap_client_references,
+        hash_document_ids,
+        masking_leak_audit,
     ),
     "quality": (
         backfill_encounter_locations,
-        constraint_violations,
-        duplicate_encounter_groups,
         void_duplicate_encounters,
-        dangling_references,
-        migrate_concept_names,
+        duplicate_encounter_groups,
+        upsert_photo_attributes,
         count_invalid_org_units,
         repair_org_unit_ids,
-        upsert_photo_attributes,
+        migrate_concept_names,
+        constraint_violations,
+        unreadable_values,
+        dangling_references,
         document_path_profile,
-        store_reconciliation,
-        dose_date_mismatches,
         dose_schedule_errors,
+        dose_date_mismatches,
+        store_reconciliation,
         services_after_death,
-        unreadable_values,
     ),
     "analytics": (
-        adverse_events_after_doses,
         immunisation_cards,
-        overdue_children,
+        monthly_dose_rollup,
         cohort_coverage,
         dose_dropout_by_location,
+        overdue_children,
         missed_opportunities,
-        monthly_dose_rollup,
-        location_subtree_totals,
-        out_of_area_flows,
-        reporting_timeliness,
-        approx_weight_percentiles,
-        growth_faltering_runs,
+        adverse_events_after_doses,
         underweight_prevalence,
-        approx_children_reached,
-        approx_frequent_answers,
+        growth_faltering_runs,
         stock_monthly_ledger,
         stockout_periods,
         vaccine_wastage,
+        out_of_area_flows,
+        reporting_timeliness,
+        location_subtree_totals,
+        approx_children_reached,
+        approx_weight_percentiles,
+        approx_frequent_answers,
+        full_immunisation_by_district,
     ),
     "identity": (
         duplicate_child_candidates,
-        duplicate_child_clusters,
-        family_groups,
         maternal_lineage,
+        family_groups,
+        duplicate_child_clusters,
+        shared_register_ids,
     ),
     "streaming": (
-        stream_unpushed_events,
-        stream_weight_alerts,
+        stream_contact_status,
+        stream_child_names,
         incremental_view_refresh,
         stream_current_clients,
-        stream_child_names,
-        stream_contact_status,
-        stream_provider_sessions,
         stream_daily_doses,
         stream_stock_balances,
+        stream_weight_alerts,
+        stream_provider_sessions,
+        stream_unpushed_events,
     ),
     "models": (
-        vaccine_demand_forecast,
         dropout_risk_model,
+        z_score_imputation,
+        vaccine_demand_forecast,
         record_linkage_model,
         facility_segments,
-        z_score_imputation,
     ),
 }
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from carelens.clinical.doses import given_doses
 from carelens.clinical.encounters import is_concept, latest_obs
 from carelens.codes import DEFAULT_RUN_DATE, Concept
+from carelens.functions.doses import dose_set, has_dose
 from carelens.functions.text import sex_of
 from carelens.operators.joins import skew_join
 from carelens.operators.rows import literal_rows, union_all
@@ -27,30 +28,27 @@ DEFAULT_TRAIN_BEFORE = date(2017, 7, 1)
 DEFAULT_SCORE_FROM = date(2018, 1, 1)
 
 NUMERIC_FEATURES = ["lateness"]
-CATEGORICAL_FEATURES = ["birthplace", "outside_catchment", "hiv_exposure", "sex", "location_id"]
+CATEGORICAL_FEATURES = ["birthplace", "outside_catchment", "hiv_exposure", "sex"]
 
 # The precision of the normal prior on each coefficient. Its pull is the same for every category, so the effect of a
-# small clinic stays near zero until its own children show otherwise.
+# rare answer stays near zero until enough children show otherwise.
 _PRIOR_PRECISION = 10.0
-_HASH_BUCKETS = 1 << 14
+_HASH_BUCKETS = 1 << 12
 
 
 def describe_starters(obs: DataFrame, encounters: DataFrame, persons: DataFrame) -> DataFrame:
     """One row per child who began the series: `start_date`, `dropped_out`, and what was known on the start date."""
-    is_first = F.col("dose") == "penta_1"
+    first_day = F.min(F.when(has_dose(F.col("doses"), "penta_1"), F.col("day")))
     days = (
         given_doses(obs, encounters, "penta")
         .groupBy(F.col("patient_id").alias("person_id"), "day")
-        .agg(
-            F.min(F.when(is_first, F.struct("day", "encounter_id", "location_id"))).alias("start"),
-            F.bool_or(F.col("dose") == "penta_3").alias("has_third"),
-        )
-        .withColumn("start", F.min("start").over(Window.partitionBy("person_id")))
+        .agg(F.bit_or(dose_set(F.col("dose"))).alias("doses"))
+        .withColumn("start_date", first_day.over(Window.partitionBy("person_id")))
     )
-    completes = F.col("has_third") & F.datediff("day", "start.day").between(0, COMPLETION_DAYS)
+    completes = has_dose(F.col("doses"), "penta_3") & F.datediff("day", "start_date").between(0, COMPLETION_DAYS)
     starters = materialize(
-        days.where(F.col("start").isNotNull())
-        .groupBy("person_id", F.col("start.day").alias("start_date"), F.col("start.location_id").alias("location_id"))
+        days.where(F.col("start_date").isNotNull())
+        .groupBy("person_id", "start_date")
         .agg((~F.bool_or(completes)).alias("dropped_out"))
     )
 

@@ -27,7 +27,7 @@ from carelens.operators.joins import skew_join
 from carelens.operators.rows import literal_rows
 from carelens.operators.similarity import deletion_variants
 from carelens.sources.sinks import replace_table
-from carelens.sources.storage import materialize, output_folder
+from carelens.sources.storage import materialize, output_folder, stage_scope
 from carelens.sources.tables import read_table
 
 FIELDS = ("given_name", "sex", "birthdate", "family_name", "plot", "area", "mother_name")
@@ -254,6 +254,7 @@ def _strongest_links(edges: DataFrame, records: DataFrame, model: LinkageModel)
     )
 
 
+@stage_scope()
 def record_linkage_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, threshold: float = DEFAULT_THRESHOLD
 ) -> DataFrame:

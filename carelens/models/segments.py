@@ -18,7 +18,7 @@ from carelens.functions.text import recode
 from carelens.operators.joins import join_dimension
 from carelens.operators.rows import union_all
 from carelens.sources.sinks import replace_table
-from carelens.sources.storage import materialize, output_folder
+from carelens.sources.storage import materialize, output_folder, stage_scope
 from carelens.sources.tables import read_tables
 
 INPUTS = ("encounters", "obs", "stock_moves", "staff", "locations")
@@ -37,7 +37,12 @@ _CONCERN_FROM = 0.5
 
 
 def profile_facilities(
-    encounters: DataFrame, obs: DataFrame, stock_moves: DataFrame, staff: DataFrame, locations: DataFrame, run_date: date
+    encounters: DataFrame,
+    obs: DataFrame,
+    stock_moves: DataFrame,
+    staff: DataFrame,
+    locations: DataFrame,
+    run_date: date,
 ) -> DataFrame:
     """One row per facility with the cases and occasions of each of `RATES`. Zones count towards their facility."""
     facilities = reporting_facilities(locations)
@@ -109,6 +114,7 @@ def segment_facilities(profiles: DataFrame, segments: int = DEFAULT_SEGMENTS) ->
     )
 
 
+@stage_scope()
 def facility_segments(
     spark: SparkSession,
     data_dir: str,

@@ -15,7 +15,7 @@ from carelens.functions.text import recode, sex_of
 from carelens.operators.joins import skew_join
 from carelens.operators.rows import literal_rows, union_all
 from carelens.sources.sinks import replace_table
-from carelens.sources.storage import materialize, output_folder
+from carelens.sources.storage import materialize, output_folder, stage_scope
 from carelens.sources.tables import read_tables
 
 DEFAULT_TRAIN_BEFORE = date(2018, 7, 1)
@@ -70,6 +70,7 @@ def predict_z_scores(model: LinearRegressionModel, weighings: DataFrame) -> Data
     return model.transform(_with_features(weighings)).select("encounter_id", "weight", "recorded_z", "predicted_z")
 
 
+@stage_scope()
 def z_score_imputation(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, train_before: date = DEFAULT_TRAIN_BEFORE
 ) -> DataFrame:

@@ -11,7 +11,7 @@ from carelens.documents.parsing import read_documents
 from carelens.documents.views import Register
 from carelens.operators.rows import literal_rows, union_all
 from carelens.reports import births, visits
-from carelens.sources.storage import folder_values, is_complete, output_folder
+from carelens.sources.storage import folder_values, is_complete, output_folder, stage_scope
 from carelens.sources.tables import read_tables
 
 ARCHIVED_TABLES = (visits.TABLE, births.TABLE)
@@ -67,6 +67,7 @@ def build_archived_reports(spark: SparkSession, data_dir: str) -> dict[str, Data
     }
 
 
+@stage_scope()
 def archive_reports(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:

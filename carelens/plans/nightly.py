@@ -15,7 +15,7 @@ from carelens.operators.rows import union_all
 from carelens.plans.archive import ARCHIVED_TABLES, archive_tables
 from carelens.reports import births, stock, visits
 from carelens.sources.sinks import dated_name, read_export
-from carelens.sources.storage import exists, folder_values, output_folder, touch
+from carelens.sources.storage import exists, folder_values, output_folder, stage_scope, touch
 from carelens.sources.tables import read_checked
 
 log = logging.getLogger(__name__)
@@ -40,7 +40,8 @@ def run_steps(
     for step in STEPS:
         if not exists(spark, f"{progress}/{step}"):
             log.info("Nightly run for %s: %s", run_date, step)
-            actions[step]()
+            with stage_scope():
+                actions[step]()
             touch(spark, f"{progress}/{step}")
             done.append(step)
         if step == stop_after:

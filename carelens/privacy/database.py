@@ -13,7 +13,7 @@ from carelens.privacy.mapping import REGISTER_NUMBER_DIGITS, build_id_mapping
 from carelens.privacy.remapping import DEPENDENT_KINDS, remap_records
 from carelens.privacy.secret import resolve_secret
 from carelens.sources.sinks import replace_tables
-from carelens.sources.storage import materialize, output_folder
+from carelens.sources.storage import materialize, output_folder, stage_scope
 from carelens.sources.tables import read_table
 
 KNOWN_KINDS = ("client", *DEPENDENT_KINDS)
@@ -63,6 +63,7 @@ def require_same_links(source: DataFrame, copy: DataFrame) -> None:
         raise BrokenLinks(f"The source has {before.asDict()}, but the copy has {after.asDict()}")
 
 
+@stage_scope()
 def pseudonymise_database(
     spark: SparkSession,
     data_dir: str,

@@ -10,7 +10,7 @@ from carelens.functions.dates import wall_time
 from carelens.operators.checks import repeated_keys
 from carelens.operators.rows import union_all
 from carelens.sources.sinks import replace_table
-from carelens.sources.storage import materialize, output_folder
+from carelens.sources.storage import materialize, output_folder, stage_scope
 from carelens.sources.tables import read_tables
 
 
@@ -50,6 +50,7 @@ def _violations(offenders: DataFrame, rule: Column, key_1: str, key_2: str | Non
     )
 
 
+@stage_scope()
 def constraint_violations(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store a list of the rows that break the unique and not-null rules of the views and report tables."""
     found = find_violations(read_documents(spark, data_dir), *read_tables(spark, data_dir, "persons", "stock_moves"))

@@ -2,13 +2,13 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.clinical.doses import vaccinations
-from carelens.clinical.encounters import active_encounters, is_concept
+from carelens.clinical.encounters import active_encounters, is_concept, latest_obs
 from carelens.clinical.people import card_numbers, is_registered_child, register_id
-from carelens.clinical.weights import weight_changes
+from carelens.clinical.weights import compare_with_previous
 from carelens.codes import DEFAULT_RUN_DATE, Concept, EncounterType
 from carelens.dimensions.staff import provider_names
 from carelens.functions.dates import age_months, month_of
@@ -18,7 +18,7 @@ from carelens.functions.text import flag, sex_of
 from carelens.operators.joins import join_dimension, skew_join
 from carelens.operators.rows import union_all
 from carelens.sources.sinks import dated_name, export_csv, replace_keyed_table
-from carelens.sources.storage import materialize, output_folder
+from carelens.sources.storage import materialize, output_folder, stage_scope
 from carelens.sources.tables import read_tables
 
 TABLE = "facility_activity_report"
@@ -77,64 +77,81 @@ def build_activity_report(
     A row shows all care given to the child at its time, on whichever form that was recorded. A dose belongs to a
     visit if its date given equals the visit's time exactly, or with `match_on_date` lies on the same day.
     """
+    observed = materialize(_observed_encounters(encounters, obs, locations))
+    moments = _moments(observed, encounters, obs)
+    if match_on_date:
+        same_day = Window.partitionBy("patient_id", F.to_date("encounter_datetime"))
+        moments = moments.withColumn("doses", F.bit_or("doses").over(same_day))
 
-    def dose_time(moment: str) -> Column:
-        return F.to_date(moment) if match_on_date else F.col(moment)
-
-    visits = _one_row_per_visit(_eligible_encounters(encounters, obs, locations))
-    rows = skew_join(visits, _carded_children(persons), "patient_id", "inner")
-    rows = skew_join(rows, _growth_by_moment(encounters, obs), _MOMENT)
-
-    dose = F.when(F.col("vaccine") == "bcg", "bcg_1").otherwise(dose_of_number(F.col("vaccine"), F.col("dose_number")))
-    doses = (
-        vaccinations(obs, encounters)
-        .groupBy(F.col("person_id").alias("patient_id"), dose_time("date_given").alias("dose_time"))
-        .agg(F.bit_or(dose_set(dose)).alias("doses"))
+    registered = (
+        observed.where(_is_reportable(EncounterType.BIRTH))
+        .groupBy("patient_id")
+        .agg(
+            F.min("encounter_datetime").alias("first_birth_form"), F.max("encounter_datetime").alias("last_birth_form")
+        )
     )
-    rows = skew_join(rows.withColumn("dose_time", dose_time("encounter_datetime")), doses, ["patient_id", "dose_time"])
+    rows = observed.where(_is_reportable(EncounterType.BIRTH, EncounterType.VACCINATION, EncounterType.GROWTH))
+    rows = skew_join(rows, moments, _MOMENT, "inner")
+    rows = skew_join(rows, _carded_children(persons).join(registered, "patient_id", "left"), "patient_id", "inner")
 
     providers = provider_names(staff).withColumn("known_provider_id", F.col("provider_id"))
     places = locations.select("location_id", F.col("name").alias("location_name"))
-    return _lay_out(join_dimension(join_dimension(rows, providers, "provider_id"), places, "location_id"), run_date)
+    visits = join_dimension(rows.where(_stands_for_visit()), providers, "provider_id")
+    return _lay_out(join_dimension(visits, places, "location_id"), run_date)
+
+
+def _observed_encounters(encounters: DataFrame, obs: DataFrame, locations: DataFrame) -> DataFrame:
+    """The active encounters that have any obs, with what those say about catchment and weight."""
+    is_weight, is_catchment = is_concept(Concept.WEIGHT), is_concept(Concept.OUTSIDE_CATCHMENT)
+    findings = obs.groupBy("encounter_id").agg(
+        F.max(F.when(is_catchment, F.col("value_boolean"))).alias("from_outside_catchment_area"),
+        F.bool_or(is_weight & F.col("value_numeric").isNotNull()).alias("has_weight"),
+        latest_obs(Concept.WEIGHT, "value_numeric").alias("weight"),
+    )
+    active = active_encounters(encounters).select(
+        "encounter_id", "encounter_type", *_MOMENT, "location_id", "provider_id"
+    )
+    known_places = locations.select("location_id", F.lit(True).alias("is_placed"))
+    return join_dimension(active.join(findings, "encounter_id"), known_places, "location_id")
 
 
-def _eligible_encounters(encounters: DataFrame, obs: DataFrame, locations: DataFrame) -> DataFrame:
-    """Active registrations, vaccinations and weighings that have a known location and at least one obs."""
-    outside = F.max(F.when(is_concept(Concept.OUTSIDE_CATCHMENT), F.col("value_boolean")))
-    observed = obs.groupBy("encounter_id").agg(outside.alias("from_outside_catchment_area"))
-    active = active_encounters(encounters, EncounterType.BIRTH, EncounterType.VACCINATION, EncounterType.GROWTH)
-    located = join_dimension(active, locations.select("location_id"), "location_id", "left_semi")
-    columns = ["encounter_id", "encounter_type", *_MOMENT, "location_id", "provider_id"]
-    return materialize(located.select(*columns).join(observed, "encounter_id"))
+def _is_reportable(*types: int) -> Column:
+    return F.col("is_placed") & F.col("encounter_type").isin(*types)
 
 
-def _one_row_per_visit(eligible: DataFrame) -> DataFrame:
-    """The encounters that stand for a visit.
+def _moments(observed: DataFrame, encounters: DataFrame, obs: DataFrame) -> DataFrame:
+    """Everything that happened to a child at one time, gathered by a single aggregate."""
+    weighings = observed.where(F.col("encounter_type") == EncounterType.GROWTH).select(*_MOMENT, "weight")
+    stalls = compare_with_previous(weighings, obs).where(F.col("no_gain") == 1).select(*_MOMENT, "no_gain")
+    # BCG counts under any dose number.
+    dose = F.when(F.col("vaccine") == "bcg", "bcg_1").otherwise(dose_of_number(F.col("vaccine"), F.col("dose_number")))
+    doses = vaccinations(obs, encounters).select("person_id", "date_given", dose_set(dose)).toDF(*_MOMENT, "doses")
+    return (
+        union_all([observed, stalls, doses])
+        .groupBy(*_MOMENT)
+        .agg(
+            F.count_if(_is_reportable(EncounterType.BIRTH, EncounterType.VACCINATION)).alias("main_forms"),
+            F.max(F.when(_is_reportable(EncounterType.VACCINATION), F.col("encounter_id"))).alias("vaccination_id"),
+            F.bool_or("has_weight").alias("weighed"),
+            F.max("no_gain").alias("no_gain"),
+            F.bit_or("doses").alias("doses"),
+        )
+    )
+
+
+def _stands_for_visit() -> Column:
+    """Whether an encounter gets a row.
 
     Every registration does. So does one vaccination per child and time, if the child was registered at another
-    time. A weighing does if neither covers its child and time.
+    time. A weighing does if neither has a row for its child and time.
     """
     kind, time = F.col("encounter_type"), F.col("encounter_datetime")
-    is_registration, is_vaccination = kind == EncounterType.BIRTH, kind == EncounterType.VACCINATION
-    registered = (
-        eligible.where(is_registration)
-        .groupBy("patient_id")
-        .agg(F.min(time).alias("first_registered"), F.max(time).alias("last_registered"))
-    )
-    moments = (
-        eligible.where(is_registration | is_vaccination)
-        .groupBy(*_MOMENT)
-        .agg(F.max(F.when(is_vaccination, F.col("encounter_id"))).alias("vaccination_id"))
-    )
-    has_other_registration = (F.col("first_registered") != time) | (F.col("last_registered") != time)
-    covered = skew_join(moments, registered, "patient_id", "inner").select(
-        *_MOMENT,
-        F.when(has_other_registration, F.col("vaccination_id")).alias("vaccination_id"),
-        F.lit(True).alias("is_covered"),
-    )
-    is_lone_weighing = (kind == EncounterType.GROWTH) & F.col("is_covered").isNull()
-    return skew_join(eligible, covered, _MOMENT).where(
-        is_registration | (F.col("encounter_id") == F.col("vaccination_id")) | is_lone_weighing
+    registered_at_other_time = (F.col("first_birth_form") != time) | (F.col("last_birth_form") != time)
+    is_covered = F.col("first_birth_form").isNotNull() & (F.col("main_forms") > 0)
+    return (
+        (kind == EncounterType.BIRTH)
+        | ((F.col("encounter_id") == F.col("vaccination_id")) & registered_at_other_time)
+        | ((kind == EncounterType.GROWTH) & ~is_covered)
     )
 
 
@@ -148,24 +165,11 @@ def _carded_children(persons: DataFrame) -> DataFrame:
     )
 
 
-def _growth_by_moment(encounters: DataFrame, obs: DataFrame) -> DataFrame:
-    """Per child and time, whether any active encounter `weighed` them and whether any weighing showed `no_gain`."""
-    with_weight = obs.where(is_concept(Concept.WEIGHT) & F.col("value_numeric").isNotNull()).select("encounter_id")
-    weighed = active_encounters(encounters).join(with_weight.distinct(), "encounter_id")
-    signs = union_all(
-        [
-            weighed.select(*_MOMENT, F.lit(1).alias("weighed")),
-            weight_changes(encounters, obs).where(F.col("no_gain") == 1).select(*_MOMENT, "no_gain"),
-        ]
-    )
-    return signs.groupBy(*_MOMENT).agg(F.max("weighed").alias("weighed"), F.max("no_gain").alias("no_gain"))
-
-
 def _lay_out(rows: DataFrame, run_date: date) -> DataFrame:
     age, sex = F.col("age"), F.col("sex")
     visit_bands = {"lt_12_months": age < 12, "btwn_12_59_months": age.between(12, 59)}
     growth_bands = {"0_23_months": age < 24, "24_59_months": age.between(24, 59)}
-    growth_signs = {"weighed": F.col("weighed") == 1, "no_weight_gain": F.col("no_gain") == 1}
+    growth_signs = {"weighed": F.col("weighed"), "no_weight_gain": F.col("no_gain") == 1}
     return rows.withColumns({"age": age_months("birthdate", F.lit(run_date)), "sex": sex_of("gender")}).select(
         "encounter_id",
         "zeir_id",
@@ -205,6 +209,7 @@ def summarise_by_month(report: DataFrame) -> DataFrame:
     )
 
 
+@stage_scope()
 def activity_report(
     spark: SparkSession,
     data_dir: str,

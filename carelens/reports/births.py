@@ -18,7 +18,7 @@ from carelens.functions.text import OTHER
 from carelens.operators.joins import join_dimension, skew_join
 from carelens.operators.rows import latest_per_key
 from carelens.sources.sinks import dated_name, export_csv, relabel, replace_table
-from carelens.sources.storage import output_folder
+from carelens.sources.storage import output_folder, stage_scope
 from carelens.sources.tables import read_tables
 
 TABLE = "birth_registration"
@@ -105,6 +105,7 @@ def publish_birth_register(report: DataFrame, output_dir: str, run_date: date) -
     return stored
 
 
+@stage_scope()
 def birth_register(
     spark: SparkSession,
     data_dir: str,

@@ -1,26 +1,9 @@
--- uses: document_answers, readable_texts, documented_doses, attributed_documents
--- uses: newest_clients, newest_birth_answers, admin_areas
-WITH z_scores AS (
-    SELECT doc_id, t.number FROM document_answers a LEFT JOIN readable_texts t ON t.text = a.value
-    WHERE field = 'Z_Score_Weight_Age'
-    QUALIFY row_number() OVER (PARTITION BY doc_id ORDER BY answer_index DESC) = 1
-),
-given AS (
-    SELECT doc_id, 'child_weighed' AS care, t.number AS child_weight, z.number AS z_score
-    FROM document_answers a LEFT JOIN readable_texts t ON t.text = a.value LEFT JOIN z_scores z USING (doc_id)
-    WHERE kind = 'growth' AND field = 'Weight_Kgs' AND coalesce(t.number, z.number) IS NOT NULL
-    UNION ALL SELECT doc_id, dose, NULL, NULL FROM documented_doses
-    UNION ALL
-    SELECT doc_id, service, NULL, NULL FROM document_answers
-    JOIN (VALUES ('vit_a', 'vitamin_a'), ('deworming_', 'mebendezol'), ('itn_', 'itn')) AS services (prefix, service)
-        ON starts_with(field, prefix)
-    WHERE kind = 'service' AND starts_with(value, '1065') AND NOT ends_with(field, 'dose')
-),
-lines AS (
+-- uses: care_given, readable_texts, attributed_documents, newest_clients, newest_birth_answers, admin_areas
+WITH lines AS (
     SELECT DISTINCT t.day AS encounter_date, child.zeir_id, child.gender, child.born_on AS date_of_birth,
         mother.m_zeir_id AS mother_id, birth.hiv AS child_hiv_expo, facility_name, district_name, province_name,
         provider, coalesce(worker_name, provider) AS provider_name, care, child_weight, z_score
-    FROM given
+    FROM care_given
     JOIN attributed_documents d USING (doc_id)
     JOIN newest_clients child ON child.base_entity_id = d.base_entity_id
     LEFT JOIN newest_clients mother ON mother.base_entity_id = child.mother

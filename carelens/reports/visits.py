@@ -14,11 +14,11 @@ from carelens.documents.views import Register, current_clients
 from carelens.functions.dates import wall_date
 from carelens.functions.doses import dose_of_field
 from carelens.functions.text import flag, to_number
-from carelens.operators.joins import join_dimension, skew_join
+from carelens.operators.joins import join_dimension, mark_matches, skew_join
 from carelens.operators.numbering import number_rows
 from carelens.schedule import DOSES_BY_VISIT
 from carelens.sources.sinks import dated_name, export_csv, relabel, replace_table
-from carelens.sources.storage import output_folder
+from carelens.sources.storage import output_folder, stage_scope
 from carelens.sources.tables import read_tables
 
 TABLE = "facility_encounters"
@@ -97,7 +97,7 @@ def build_visit_report(register: Register, locations: DataFrame, staff: DataFram
     Forms that were sent twice collapse. A row's care travels through the shuffles as one name, and becomes the 23
     flag columns only at the end.
     """
-    care = _care_given(register.forms, locations, staff)
+    care = _care_given(_care_forms(register.forms, locations, staff).where(~F.col("is_demo")))
     places = areas(locations, FACILITY_FIRST).withColumnRenamed("location_id", "facility_id")
     rows = join_dimension(skew_join(care, _children(register), "base_entity_id", "inner"), places, "facility_id")
     numbered = number_rows(
@@ -111,12 +111,14 @@ def build_visit_report(register: Register, locations: DataFrame, staff: DataFram
     return numbered.withColumns(flags).select(*HEADERS)
 
 
-def _care_given(form_rows: DataFrame, locations: DataFrame, staff: DataFrame) -> DataFrame:
-    """One row per answer that records a weighing, a dose or a service, outside the demo account."""
-    care_forms = form_rows.where(F.col("kind").isin(*CARE_KINDS))
-    care_forms = attribute_events(care_forms, staff, locations).where(~F.col("is_demo"))
+def _care_forms(form_rows: DataFrame, locations: DataFrame, staff: DataFrame) -> DataFrame:
+    return attribute_events(form_rows.where(F.col("kind").isin(*CARE_KINDS)), staff, locations)
+
+
+def _care_given(care_forms: DataFrame) -> DataFrame:
+    """One row per answer that records a weighing, a dose or a service."""
     is_growth = F.col("kind") == "growth"
-    header = ["base_entity_id", "encounter_date", "provider_id", "provider_name", "facility_id", "z_score"]
+    header = ["event_id", "base_entity_id", "encounter_date", "provider_id", "provider_name", "facility_id", "z_score"]
     answers = care_forms.withColumns(
         {
             "encounter_date": wall_date("event_date"),
@@ -158,6 +160,24 @@ def _children(register: Register) -> DataFrame:
     )
 
 
+def find_excluded_forms(register: Register, locations: DataFrame, staff: DataFrame) -> DataFrame:
+    """The care forms that leave no trace in the report, each with the first `reason` that applies."""
+    care_forms = _care_forms(register.forms, locations, staff)
+    people = current_clients(register.clients, "zeir_id").withColumn("is_client", F.lit(True))
+    reason = (
+        F.when(F.col("is_demo"), "demo_account")
+        .when(F.col("is_client").isNull(), "no_client")
+        .when(F.col("zeir_id").isNull(), "no_register_id")
+        .when(~F.col("records_care"), "no_care_recorded")
+    )
+    judged = mark_matches(care_forms, _care_given(care_forms), ["event_id"], "records_care")
+    return (
+        skew_join(judged, people, "base_entity_id")
+        .select("event_id", "kind", "base_entity_id", "provider_id", "facility_id", reason.alias("reason"))
+        .where(F.col("reason").isNotNull())
+    )
+
+
 def publish_visit_report(report: DataFrame, output_dir: str, run_date: date) -> DataFrame:
     """Replace the table and the day's export. Rows without a date or gender stay, and are listed for correction."""
     stored = replace_table(report, output_dir, TABLE)
@@ -168,6 +188,7 @@ def publish_visit_report(report: DataFrame, output_dir: str, run_date: date) ->
     return stored
 
 
+@stage_scope()
 def visit_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -175,3 +196,9 @@ def visit_report(
     register = Register.from_documents(read_documents(spark, data_dir))
     report = build_visit_report(register, *read_tables(spark, data_dir, "locations", "staff"))
     return publish_visit_report(report, output_folder(spark, output_dir), run_date)
+
+
+def visit_report_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the vaccination, growth and service forms that the visit report leaves out, and say why."""
+    register = Register.from_documents(read_documents(spark, data_dir))
+    return find_excluded_forms(register, *read_tables(spark, data_dir, "locations", "staff"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators.checks import require_key
-from carelens.sources.storage import folder_values, is_complete, materialize
+from carelens.sources.storage import folder_values, is_complete, materialize, stage_scope
 
 _CONCURRENT_WRITES = 8
 
@@ -40,6 +40,7 @@ def replace_tables(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str
     return {name: write.result() for name, write in writes.items()}
 
 
+@stage_scope()
 def replace_keyed_table(df: DataFrame, output_dir: str, name: str, key: str) -> DataFrame:
     """`replace_table`, unless the key is null or repeated somewhere: then the earlier contents stay."""
     candidate = materialize(df)

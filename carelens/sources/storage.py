@@ -3,12 +3,15 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_current_scope: ContextVar[ExitStack | None] = ContextVar("stage_scope", default=None)
+
 
 def _locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
@@ -72,31 +75,30 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else new_folder(spark, "output")
 
 
-def _write_stage(df: DataFrame, spark: SparkSession, folder: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    df.write.partitionBy(*partition_by).parquet(folder)
-    return spark.read.schema(df.schema).parquet(folder)
-
-
-def materialize(df: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Compute a DataFrame once, into the shared folder, for several readers or to cut a growing lineage.
+def materialize(df: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None) -> DataFrame:
+    """Compute a DataFrame once, into a new shared folder, for several readers or to cut a growing lineage.
 
     Unlike a cache, the copy outlives lost executors; unlike `checkpoint()`, it is columnar and tells the
-    optimizer its true size. It is removed when the application ends.
+    optimizer its true size. It lasts until the end of the enclosing `stage_scope`, or else of the application.
     """
-    spark = df.sparkSession
+    spark = reader or df.sparkSession
     folder = new_folder(spark, "stage")
-    stored = _write_stage(df, spark, folder, partition_by)
     file_system, hadoop_path = _locate(spark, folder)
-    file_system.deleteOnExit(hadoop_path)
-    return stored
+    scope = _current_scope.get()
+    if scope:
+        scope.callback(file_system.delete, hadoop_path, True)
+    df.write.partitionBy(*partition_by).parquet(folder)
+    if not scope:
+        file_system.deleteOnExit(hadoop_path)
+    return spark.read.schema(df.schema).parquet(folder)
 
 
 @contextmanager
-def materialized(df: DataFrame, spark: SparkSession) -> Iterator[DataFrame]:
-    """`materialize` for applications that never end: the copy is read by `spark` and removed after the block."""
-    folder = new_folder(spark, "stage")
-    try:
-        yield _write_stage(df, spark, folder)
-    finally:
-        file_system, hadoop_path = _locate(spark, folder)
-        file_system.delete(hadoop_path, True)
+def stage_scope() -> Iterator[None]:
+    """Remove, on leaving a block or function, the copies that `materialize` made within it.
+
+    Whatever the block hands on must be read from a stored table, not from those copies.
+    """
+    with ExitStack() as scope:
+        scope.callback(_current_scope.reset, _current_scope.set(scope))
+        yield

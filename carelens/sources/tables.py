@@ -20,7 +20,14 @@ def extract_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def _is_database(source: str) -> bool:
+    return str(source).startswith("jdbc:")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table from a folder of extracts, or from a database if `data_dir` is a `jdbc:` address."""
+    if _is_database(data_dir):
+        return read_checked(spark, data_dir, name)
     return spark.read.schema(SCHEMAS[name]).parquet(extract_path(data_dir, name))
 
 
@@ -36,7 +43,7 @@ def read_checked(
     `source` is a folder of extracts or a `jdbc:` address. A database holds list columns as JSON text.
     """
     declared = StructType.fromDDL(SCHEMAS[name])
-    if str(source).startswith("jdbc:"):
+    if _is_database(source):
         return _read_database(spark, source, name, declared, jdbc_options or {})
     _require_columns(name, spark.read.parquet(extract_path(source, name)).schema, declared)
     return read_table(spark, source, name)
@@ -84,6 +91,5 @@ def _differences(found: DataType | None, declared: DataType, path: str) -> list[
     if isinstance(found, ArrayType) and isinstance(declared, ArrayType):
         return _differences(found.elementType, declared.elementType, f"{path}[]")
     has, needs = found.simpleString(), declared.simpleString()
-    if has == needs or needs in _INTEGER_WIDTHS and has in _INTEGER_WIDTHS[: _INTEGER_WIDTHS.index(needs)]:
-        return []
-    return [f"{path} is {has}, not {needs}"]
+    is_narrower = needs in _INTEGER_WIDTHS and has in _INTEGER_WIDTHS[: _INTEGER_WIDTHS.index(needs)]
+    return [] if has == needs or is_narrower else [f"{path} is {has}, not {needs}"]

@@ -9,7 +9,7 @@ from carelens.documents.views import events
 from carelens.functions.dates import local_time
 from carelens.operators.joins import mark_matches, skew_join
 from carelens.operators.rows import union_all
-from carelens.sources.storage import materialized, output_folder
+from carelens.sources.storage import materialize, output_folder
 from carelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 from carelens.streaming.tables import KeyedTable
 
@@ -51,18 +51,18 @@ def stream_weight_alerts(
     latest, previous = F.col("recent")[0], F.col("recent")[1]
 
     def judge_batch(weighings: DataFrame, batch_id: int) -> None:
-        known = state.rows_for(weighings, before=batch_id).select("person_id", F.inline(F.array_compact("recent")))
-        with materialized(_last_two_days(known.unionByName(weighings)), spark) as changed:
-            state.upsert(changed, batch_id)
-            compared = changed.select(
-                "person_id",
-                latest["day"].alias("weighed_on"),
-                latest["weight"].alias("weight"),
-                previous["day"].alias("previous_on"),
-                previous["weight"].alias("previous_weight"),
-            )
-            is_fine = F.col("previous_weight").isNull() | (F.col("weight") > F.col("previous_weight"))
-            alerts.upsert(compared, batch_id, remove=is_fine)
+        known = state.read(before=batch_id, matching=weighings).select("person_id", F.inline(F.array_compact("recent")))
+        changed = materialize(_last_two_days(known.unionByName(weighings)))
+        state.upsert(changed, batch_id)
+        compared = changed.select(
+            "person_id",
+            latest["day"].alias("weighed_on"),
+            latest["weight"].alias("weight"),
+            previous["day"].alias("previous_on"),
+            previous["weight"].alias("previous_weight"),
+        )
+        is_fine = F.col("previous_weight").isNull() | (F.col("weight") > F.col("previous_weight"))
+        alerts.upsert(compared, batch_id, remove=is_fine)
 
     weights = plausible_weights(stream_table(spark, data_dir, "obs", pace))
     weighings = weights.select("person_id", F.to_date("obs_datetime").alias("day"), "obs_id", "weight")
@@ -70,7 +70,7 @@ def stream_weight_alerts(
     return alerts.read()
 
 
-def _pushed_in_time(event_rows: DataFrame, receipts: DataFrame) -> DataFrame:
+def _pushed_in_time(event_rows: DataFrame, receipts: KeyedTable, batch_id: int) -> DataFrame:
     """The ids of the events whose uuid was received within 24 hours of `stored_at`.
 
     That span covers the event's own day and reaches into the two next to it, so the first and last receipt of each
@@ -80,7 +80,8 @@ def _pushed_in_time(event_rows: DataFrame, receipts: DataFrame) -> DataFrame:
     days = F.sequence(F.to_date(stored_at - a_day), F.to_date(stored_at + a_day))
     probes = event_rows.select("event_id", "uuid", "stored_at", F.explode(days).alias("day"))
     is_near = (F.col("last_received") >= stored_at - a_day) & (F.col("first_received") <= stored_at + a_day)
-    return skew_join(probes, receipts, ["uuid", "day"], "inner").where(is_near).select("event_id")
+    nearby = receipts.read(before=batch_id + 1, matching=probes)
+    return skew_join(probes, nearby, receipts.keys, "inner").where(is_near).select("event_id")
 
 
 def stream_unpushed_events(
@@ -108,7 +109,7 @@ def stream_unpushed_events(
         listed = skew_join(unpushed.read(before=batch_id), received.select("uuid").distinct(), "uuid", "left_semi")
         new_events = rows.where(F.col("event_id").isNotNull())
         open_events = union_all([new_events, listed.withColumn("is_listed", F.lit(True))])
-        pushed = _pushed_in_time(open_events, receipts.read(before=batch_id + 1))
+        pushed = _pushed_in_time(open_events, receipts, batch_id)
         judged = mark_matches(open_events, pushed, ["event_id"], "is_pushed")
         unpushed.upsert(judged.where(F.col("is_listed") | ~F.col("is_pushed")), batch_id, remove=F.col("is_pushed"))
 

@@ -8,7 +8,7 @@ from carelens.documents.uploads import UPLOAD_CHANNEL, document_versions, open_e
 from carelens.documents.views import answer_rows, clients
 from carelens.functions.dates import wall_date
 from carelens.operators.rows import latest_per_key
-from carelens.sources.storage import materialized, output_folder
+from carelens.sources.storage import materialize, output_folder
 from carelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 from carelens.streaming.tables import KeyedTable
 
@@ -54,17 +54,16 @@ def apply_uploads(documents: DataFrame, inbox: DataFrame, output_dir: str, pace:
 
     The version of a document with the highest standing wins, so the order of arrival does not matter.
     """
-    spark = documents.sparkSession
-    table = answer_table(spark, output_dir)
+    table = answer_table(documents.sparkSession, output_dir)
     table.seed(_answer_entries(documents, F.lit(None).cast(_ARRIVAL)))
 
     def apply_batch(messages: DataFrame, batch_id: int) -> None:
         versions = document_versions(open_envelopes(upload_messages(messages)))
         entries = _answer_entries(parse_documents(versions, keep=["doc_id", "arrival"]), F.col("arrival"))
-        with materialized(latest_per_key(entries, ["event_id"], ["standing"]), spark) as uploaded:
-            held = table.rows_for(uploaded, before=batch_id).select("event_id", F.col("standing").alias("held"))
-            is_better = F.col("held").isNull() | (F.col("standing") > F.col("held"))
-            table.upsert(uploaded.join(held, "event_id", "left").where(is_better), batch_id)
+        uploaded = materialize(latest_per_key(entries, ["event_id"], ["standing"]))
+        held = table.read(before=batch_id, matching=uploaded).select("event_id", F.col("standing").alias("held"))
+        is_better = F.col("held").isNull() | (F.col("standing") > F.col("held"))
+        table.upsert(uploaded.join(held, "event_id", "left").where(is_better), batch_id)
 
     run_stream(inbox.where(F.col("channel") == UPLOAD_CHANNEL), apply_batch, output_dir, pace)
     return answer_rows(table.read())

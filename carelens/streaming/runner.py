@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.sources.schemas import SCHEMAS
-from carelens.sources.storage import materialized
+from carelens.sources.storage import exists, materialize, stage_scope
+from carelens.sources.tables import extract_path
 
 BatchHandler = Callable[[DataFrame, int], None]
 
@@ -26,6 +27,8 @@ CATCH_UP = Pace()
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
     """A table's rows as they arrive in new files."""
+    if not exists(spark, extract_path(data_dir, name)):
+        raise FileNotFoundError(extract_path(data_dir, name))
     # As a pattern, the path may name a single file as well as a folder.
     pattern = f"{data_dir}/{{{name}}}.parquet"
     return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
@@ -47,10 +50,10 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
     )
 
 
+@stage_scope()
 def handle_stored(spark: SparkSession, handle_batch: BatchHandler, batch: DataFrame, batch_id: int) -> None:
     """Store a batch before handling it, so that the handler can go through it any number of times."""
-    with materialized(batch, spark) as rows:
-        handle_batch(rows, batch_id)
+    handle_batch(materialize(batch, reader=spark), batch_id)
 
 
 def run_stream(stream: DataFrame, handle_batch: BatchHandler, output_dir: str, pace: Pace = CATCH_UP) -> None:

@@ -28,21 +28,20 @@ class KeyedTable:
     schema: str
     snapshot_every: int = 20
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or the rows as they were before a batch."""
+    def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The rows as they are now or were `before` a batch: all, or those with the key of a `matching` row."""
         snapshot_ids = self._batches("snapshot", before)[-1:]
         change_ids = self._batches("changes", before, after=max(snapshot_ids, default=_BEFORE_FIRST_BATCH))
         snapshot = self._load("snapshot", snapshot_ids, self.schema)
         changes = self._load("changes", change_ids, f"{self.schema}, _batch bigint, _removed boolean")
+        if matching is not None:
+            wanted = matching.select(*self.keys).distinct()
+            snapshot, changes = (rows.join(wanted, list(self.keys), "left_semi") for rows in (snapshot, changes))
         if len(change_ids) > 1:
             changes = latest_per_key(changes, self.keys, ["_batch"])
         untouched = snapshot.join(changes, list(self.keys), "left_anti")
         return changes.where("NOT _removed").select(snapshot.columns).unionByName(untouched)
 
-    def rows_for(self, rows: DataFrame, before: int) -> DataFrame:
-        """The stored rows, as they were before a batch, that have the key of any of `rows`."""
-        return self.read(before).join(rows.select(*self.keys).distinct(), list(self.keys), "left_semi")
-
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first contents, unless it has them."""
         if not self._batches("snapshot"):
@@ -58,7 +57,7 @@ class KeyedTable:
 
     def accumulate(self, rows: DataFrame, batch_id: int, **totals: Column) -> None:
         """Combine rows with the stored ones of the same key, by an aggregate for each other column."""
-        both = self.rows_for(rows, before=batch_id).unionByName(rows)
+        both = self.read(before=batch_id, matching=rows).unionByName(rows)
         self.upsert(both.groupBy(*self.keys).agg(*[total.alias(name) for name, total in totals.items()]), batch_id)
 
     def _batches(self, name: str, before: int | None = None, after: int | None = None) -> list[int]:

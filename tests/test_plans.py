@@ -6,7 +6,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from carelens.plans import archive, nightly
+from carelens.plans import archive, drills, nightly
 from carelens.reports import births
 from carelens.sources.tables import SchemaMismatch
 from tests.support import assert_matches_sql, frame, rows, write_tables
@@ -62,3 +62,9 @@ def test_repeating_a_date_replaces_only_its_copy_even_with_an_empty_one(spark, t
         (table, *copy) for table in sorted(archive.ARCHIVED_TABLES) for copy in ((NIGHT, 3, 1), (NEXT_NIGHT, 0, 0))
     ]
     assert all(path.name.endswith(".gz.parquet") for path in tmp_path.rglob("part-*"))
+
+
+def test_the_drill_refuses_to_touch_a_real_archive(spark, empty_dir, tmp_path):
+    assert rows(archive.archive_reports(spark, empty_dir, tmp_path, NIGHT), "run_date", "row_count") == [(NIGHT, 0)] * 2
+    with pytest.raises(FileExistsError):
+        drills.archive_drill(spark, empty_dir, tmp_path, NEXT_NIGHT)

@@ -56,10 +56,18 @@ def test_a_failed_version_leaves_the_earlier_one_readable(spark, tmp_path):
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     root = storage.shared_root(spark).removeprefix("file:")
     assert all(root in file for file in storage.materialize(spark.range(3)).inputFiles())
-    with storage.materialized(spark.range(3), spark) as copy:
-        file = Path(copy.inputFiles()[0].removeprefix("file://"))
-        assert file.exists()
-    assert not file.parent.exists()
+
+
+def test_a_scope_removes_the_copies_made_within_it_and_no_others(spark):
+    def new_copy() -> Path:
+        return Path(storage.materialize(spark.range(3)).inputFiles()[0].removeprefix("file://")).parent
+
+    with storage.stage_scope():
+        outer = new_copy()
+        with storage.stage_scope():
+            inner = new_copy()
+        assert outer.exists() and not inner.exists()
+    assert new_copy().exists() and not outer.exists()
 
 
 def test_a_cluster_never_falls_back_on_a_local_folder():

@@ -115,3 +115,8 @@ def test_a_keyed_table_equals_a_dictionary_across_snapshots_and_repeated_batches
             table.upsert(frame(spark, list(changes.items()), table.schema), batch_id, remove=F.col("v").isNull())
         assert rows(table.read()) == sorted(expected.items())
         assert rows(table.read(before=batch_id)) == earlier
+
+
+def test_a_mistyped_input_folder_is_an_error_and_not_a_quiet_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        runner.stream_table(spark, tmp_path / "nowhere", "obs")
