@@ -1,7 +1,6 @@
 -- Every element of an accepted upload envelope, and one row for each rejected envelope.
-WITH envelopes AS (
-    SELECT DISTINCT message_id, CASE WHEN json_valid(body) THEN body::JSON END AS json FROM inbox WHERE channel = 'sync'
-),
+-- uses: inbox_messages
+WITH envelopes AS (SELECT * FROM inbox_messages WHERE channel = 'sync'),
 arrays AS (
     SELECT * FROM (
         SELECT message_id, unnest(['client', 'event', 'stock']) AS kind,

@@ -1,6 +1,12 @@
--- Every stored document with its header fields; `json` is null unless the document is a JSON object.
+-- Every stored document with its header fields; `json` is null unless the document is a strict JSON object.
 -- uses: form_kinds
-WITH checked AS (SELECT doc_id, CASE WHEN json_valid(doc) THEN doc::JSON END AS json FROM doc_store),
+WITH checked AS (
+    SELECT doc_id,
+        CASE WHEN json_valid(doc)
+            AND NOT regexp_matches(regexp_replace(doc, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf')
+        THEN doc::JSON END AS json
+    FROM doc_store
+),
 objects AS (SELECT doc_id, CASE WHEN json_type(json) = 'OBJECT' THEN json END AS json FROM checked)
 SELECT doc_id, json,
     json ->> 'type' AS type,

@@ -3,7 +3,13 @@ WITH secrets AS (
         lower(trim(unnest([first_name, last_name, unique_id]), ' ')) AS value
     FROM core_records WHERE kind = 'client'
 ),
-bodies AS (SELECT *, CASE WHEN json_valid(body) THEN body::JSON END AS json FROM core_records),
+bodies AS (
+    SELECT *,
+        CASE WHEN json_valid(body)
+            AND NOT regexp_matches(regexp_replace(body, '"([^"\\]|\\.)*"', '""', 'g'), '(?i),\s*[\]}]|nan|inf')
+        THEN body::JSON END AS json
+    FROM core_records
+),
 texts AS (
     SELECT record_id, base_entity_id, coalesce(answer ->> 'formSubmissionField', '') AS field,
         unnest(answer ->> '$.values[*]') AS text

@@ -1,7 +1,5 @@
-WITH messages AS (
-    SELECT DISTINCT message_id, CASE WHEN json_valid(body) THEN body::JSON END AS json
-    FROM inbox WHERE channel = 'children'
-),
+-- uses: inbox_messages
+WITH messages AS (SELECT * FROM inbox_messages WHERE channel = 'children'),
 opened AS (
     SELECT message_id, if(json_type(json) = 'ARRAY', json_extract(json, '$[*].child'), NULL) AS entries FROM messages
 )

@@ -1,7 +1,5 @@
-WITH messages AS (
-    SELECT DISTINCT message_id, CASE WHEN json_valid(body) THEN body::JSON END AS json
-    FROM inbox WHERE channel = 'contacts'
-),
+-- uses: inbox_messages
+WITH messages AS (SELECT * FROM inbox_messages WHERE channel = 'contacts'),
 opened AS (
     SELECT message_id, if(json_type(json) = 'OBJECT', json_extract(json, '$.results[*]'), NULL) AS results FROM messages
 )

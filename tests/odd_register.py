@@ -86,7 +86,8 @@ class _Builder:
     def text(self, value):
         text = json.dumps(value, ensure_ascii=self.one(True, False), indent=self.one(None, None, 1))
         if self.random.random() < 0.05:
-            return self.one(None, "", text[:-2], text + "}", text + ",", "[]", "null", "Bad gateway", f"[{text}]")
+            broken = [text[:-2], text + "}", text + ",", f"{text[:-1]},{text[-1]}", text.replace("null", "NaN")]
+            return self.one(*broken, None, "", "[]", "null", "Bad gateway", f"[{text}]")
         return text
 
     def version(self):

@@ -70,7 +70,7 @@ def bag(found: list[dict]) -> Counter:
 def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in SCHEMAS:
-            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM '{data_dir}/{name}.parquet'")
+            connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{data_dir}/{name}.parquet')")
         return pa.table(connection.sql(sql))
 
 
