@@ -70,12 +70,12 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
 
     # Read as text, an object cannot be told from a string, so shapes and texts take a pass each.
     shaped = with_column_once(messages, "_shapes", arrays_of("struct<id: string>"))
-    judged = with_column_once(shaped, "_texts", arrays_of("string")).withColumn(
+    checked = with_column_once(shaped, "_texts", arrays_of("string")).withColumn(
         "reason", _rejection_reason(body, F.col("_shapes"))
     )
     is_accepted = F.col("reason").isNull()
     items = F.when(is_accepted, F.concat(*map(items_of, _ARRAYS))).otherwise(F.array(item("rejected", F.lit(0), body)))
-    opened = judged.select(*carried, "reason", F.inline(items))
+    opened = checked.select(*carried, "reason", F.inline(items))
     return _with_head(opened, F.when(is_accepted, F.col("doc")))
 
 

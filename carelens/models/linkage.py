@@ -183,7 +183,7 @@ def link_records(records: DataFrame, model: LinkageModel, threshold: float = DEF
     """One row per record with the `child_id` of its cluster, and the evidence for its strongest direct link.
 
     Any two dated records that match with at least the threshold's probability end up in one cluster. A record without
-    a birthdate is judged on its other fields, and joins a match only if all its matches share one birthdate.
+    a birthdate is matched on its other fields, and joins a match only if all its matches share one birthdate.
     """
     among_all = edges_by_shared_key(_keyed(records, model.sufficient_sets(threshold)), "record", _KEY)
     undated = _undated_edges(_keyed(records, model.sufficient_sets(threshold, unknown=["birthdate"])))

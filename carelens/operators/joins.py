@@ -40,6 +40,9 @@ def skew_join(
         left_key, right_key = F.greatest(left, left), F.greatest(right, right)
         return left_key.eqNullSafe(right_key) if null_safe else left_key == right_key
 
+    if not null_safe:
+        # The inner side of an outer join is never split, so its null keys must not pile up in one task.
+        other = other.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
     conditions = [matches(left, right) for left, right in keys.items()]
     return facts.join(other.withColumnsRenamed(keys), conditions, how).drop(*keys.values())
 

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from carelens.operators.rows import shuffle_partitions
 from carelens.sources.storage import materialize
 
 
@@ -31,6 +32,8 @@ def number_rows(
     ranged = materialize(
         df.repartitionByRange(*sorting)
         .withColumn("_range", F.spark_partition_id())
+        # Left to itself the window would hash the ranges, and give some tasks several and others none.
+        .repartitionById(shuffle_partitions(df), "_range")
         .withColumns({"_row": F.row_number().over(within_range), "_opens": opens_rank})
         .withColumn("_rank", F.count_if("_opens").over(within_range.rowsBetween(Window.unboundedPreceding, 0)))
     )

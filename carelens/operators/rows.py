@@ -44,6 +44,10 @@ def with_column_once(df: DataFrame, name: str, value: Column) -> DataFrame:
     return df.withColumn(name, F.explode(F.array(value)))
 
 
+def shuffle_partitions(df: DataFrame) -> int:
+    return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, key: str) -> DataFrame:
     """Share out an input of a few small files before costly work on each row. A large input is not shuffled."""
     if df.isStreaming:

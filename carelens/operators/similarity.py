@@ -6,10 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from carelens.operators.joins import skew_join
+from carelens.operators.rows import shuffle_partitions
 from carelens.sources.storage import materialize
 
 # Up to this length a text is indexed by its deletion variants, whose number grows with length to the power of edits.
-SHORT_TEXT = 20
+SHORT_TEXT = 32
 
 TILE_ROWS = 256
 
@@ -58,7 +59,8 @@ def similar_texts(texts: DataFrame, block: Sequence[str], text: str, max_edits:
     are compared, and no close pair is missed, so a crowded block is spread over the cluster by signature and
     costs about as much as its result.
     """
-    texts = texts.select(*block, text)
+    shared_blocks = texts.groupBy(*block).count().where(F.col("count") > 1).drop("count")
+    texts = skew_join(texts.select(*block, text), shared_blocks, block, "left_semi")
 
     def signed(name: str, slack: int) -> DataFrame:
         signature = F.explode(_signatures(F.col(text), max_edits, slack))
@@ -98,13 +100,12 @@ def similar_pairs(
     seconds = skew_join(rows.withColumnsRenamed({text: "text_b", "row": "b"}), partners, [*block, "text_b"], "inner")
     seconds = seconds.withColumn("tile", F.pmod(F.xxhash64(f"b.{row_id}"), "tiles"))
 
+    probes = skew_join(firsts, tiled_matches, [*block, "text_a"], "inner")
     meeting = [*block, "text_b", "tile"]
     # Without a shuffle of its own, a broadcast join would form all of a text's pairs in the task that read it.
-    probes = skew_join(firsts, tiled_matches, [*block, "text_a"], "inner").repartition(
-        int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *meeting
-    )
     return (
-        probes.join(seconds, meeting)
+        probes.repartition(shuffle_partitions(probes), *meeting)
+        .join(seconds, meeting)
         .where((F.col("distance") > 0) | (F.col(f"a.{row_id}") < F.col(f"b.{row_id}")))
         .select("a", "b", "distance")
     )

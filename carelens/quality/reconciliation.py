@@ -10,7 +10,7 @@ from carelens.sources.tables import read_table
 
 
 def reconcile(event_rows: DataFrame, encounters: DataFrame) -> DataFrame:
-    """One row per uuid in either store, judged by its newest event and its last-entered encounter."""
+    """One row per uuid in either store, going by its newest event and its last-entered encounter."""
     documented = (
         event_rows.dropna(subset=["uuid"])
         .groupBy("uuid")

@@ -170,9 +170,9 @@ def find_excluded_forms(register: Register, locations: DataFrame, staff: DataFra
         .when(F.col("zeir_id").isNull(), "no_register_id")
         .when(~F.col("records_care"), "no_care_recorded")
     )
-    judged = mark_matches(care_forms, _care_given(care_forms), ["event_id"], "records_care")
+    marked = mark_matches(care_forms, _care_given(care_forms), ["event_id"], "records_care")
     return (
-        skew_join(judged, people, "base_entity_id")
+        skew_join(marked, people, "base_entity_id")
         .select("event_id", "kind", "base_entity_id", "provider_id", "facility_id", reason.alias("reason"))
         .where(F.col("reason").isNotNull())
     )

@@ -50,7 +50,7 @@ def stream_weight_alerts(
     alerts = weight_alert_table(spark, output_dir)
     latest, previous = F.col("recent")[0], F.col("recent")[1]
 
-    def judge_batch(weighings: DataFrame, batch_id: int) -> None:
+    def apply_batch(weighings: DataFrame, batch_id: int) -> None:
         known = state.read(before=batch_id, matching=weighings).select("person_id", F.inline(F.array_compact("recent")))
         changed = materialize(_last_two_days(known.unionByName(weighings)))
         state.upsert(changed, batch_id)
@@ -66,7 +66,7 @@ def stream_weight_alerts(
 
     weights = plausible_weights(stream_table(spark, data_dir, "obs", pace))
     weighings = weights.select("person_id", F.to_date("obs_datetime").alias("day"), "obs_id", "weight")
-    run_stream(weighings, judge_batch, output_dir, pace)
+    run_stream(weighings, apply_batch, output_dir, pace)
     return alerts.read()
 
 
@@ -97,7 +97,7 @@ def stream_unpushed_events(
     receipts = KeyedTable(spark, f"{output_dir}/receipts", ["uuid", "day"], receipt_schema)
     unpushed = unpushed_table(spark, output_dir)
 
-    def judge_batch(rows: DataFrame, batch_id: int) -> None:
+    def apply_batch(rows: DataFrame, batch_id: int) -> None:
         received = (
             rows.where(F.col("event_id").isNull())
             .groupBy("uuid", F.to_date("received_at").alias("day"))
@@ -110,8 +110,8 @@ def stream_unpushed_events(
         new_events = rows.where(F.col("event_id").isNotNull())
         open_events = union_all([new_events, listed.withColumn("is_listed", F.lit(True))])
         pushed = _pushed_in_time(open_events, receipts, batch_id)
-        judged = mark_matches(open_events, pushed, ["event_id"], "is_pushed")
-        unpushed.upsert(judged.where(F.col("is_listed") | ~F.col("is_pushed")), batch_id, remove=F.col("is_pushed"))
+        checked = mark_matches(open_events, pushed, ["event_id"], "is_pushed")
+        unpushed.upsert(checked.where(F.col("is_listed") | ~F.col("is_pushed")), batch_id, remove=F.col("is_pushed"))
 
     stored = (
         events(parse_documents(stream_table(spark, data_dir, "doc_store", pace), ["Event"], with_answers=False))
@@ -120,5 +120,5 @@ def stream_unpushed_events(
     )
     encounters = stream_table(spark, data_dir, "encounters", pace)
     entered = encounters.select("uuid", F.col("date_created").alias("received_at"))
-    run_stream(union_all([stored, entered]), judge_batch, output_dir, pace)
+    run_stream(union_all([stored, entered]), apply_batch, output_dir, pace)
     return unpushed.read()

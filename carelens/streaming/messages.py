@@ -2,6 +2,7 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelens.functions.json import bind, parse_leniently
 from carelens.functions.text import full_name
@@ -44,36 +45,40 @@ def route_messages(messages: DataFrame, payload: Column, key: str, output_dir: s
     """
     spark = messages.sparkSession
     routed = KeyedTable(spark, f"{output_dir}/routed", ["message_id"], "message_id bigint")
-    has_failed = F.col("payload").isNull()
-    reshaped = messages.withColumn("payload", payload).select(
-        "message_id", "payload", F.when(has_failed, F.col("body")).alias("body")
-    )
-
-    def routes(rows: DataFrame) -> dict[str, DataFrame]:
-        return {
-            "success": rows.where(~has_failed).select("message_id", F.col("payload").alias(key)),
-            "failure": rows.where(has_failed).select("message_id", "body"),
-        }
+    failed_body = F.when(F.col("payload").isNull(), F.col("body"))
+    reshaped = messages.withColumn("payload", payload).select("message_id", "payload", failed_body.alias("body"))
 
     def route_batch(rows: DataFrame, batch_id: int) -> None:
-        # Ids rise with time, so their range lets Parquet statistics skip nearly all earlier batches.
-        earlier = routed.read(before=batch_id)
-        if batch_id > 0:
-            lowest, highest = rows.agg(F.min("message_id"), F.max("message_id")).first()
-            earlier = earlier.where(F.col("message_id").between(lowest, highest))
-        new = rows.dropDuplicates(["message_id"]).join(earlier, "message_id", "left_anti")
-        for route, written in routes(new).items():
-            written.write.mode("overwrite").json(f"{output_dir}/{route}/batch={batch_id}", ignoreNullFields=False)
+        new = _first_deliveries(rows, routed.read(before=batch_id))
+        for route, lines in _by_route(new, key).items():
+            lines.write.mode("overwrite").json(f"{output_dir}/{route}/batch={batch_id}", ignoreNullFields=False)
         routed.upsert(new, batch_id)
 
-    def read_back(route: str, like: DataFrame) -> DataFrame:
-        paths = [path for path in [f"{output_dir}/{route}"] if exists(spark, path)]
-        written = spark.read.schema(like.schema).json(paths, recursiveFileLookup=True)
-        return written.toDF("message_id", "payload" if route == "success" else "body").withColumn("route", F.lit(route))
-
     run_stream(reshaped, route_batch, output_dir, pace)
-    outputs = [read_back(route, like) for route, like in routes(reshaped).items()]
-    return union_all(outputs).select("message_id", "route", "payload")
+    written = [
+        _read_lines(spark, f"{output_dir}/{route}", lines.schema).withColumn("route", F.lit(route))
+        for route, lines in _by_route(reshaped, key).items()
+    ]
+    return union_all(written).select("message_id", "route", F.col(f"`{key}`").alias("payload"))
+
+
+def _first_deliveries(rows: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Each message once, unless its id came earlier. The range of ids lets Parquet statistics skip old batches."""
+    lowest, highest = rows.agg(F.min("message_id"), F.max("message_id")).first()
+    in_range = earlier.where(F.col("message_id").between(lowest, highest))
+    return rows.dropDuplicates(["message_id"]).join(in_range, "message_id", "left_anti")
+
+
+def _by_route(rows: DataFrame, key: str) -> dict[str, DataFrame]:
+    has_failed = F.col("payload").isNull()
+    return {
+        "success": rows.where(~has_failed).select("message_id", F.col("payload").alias(key)),
+        "failure": rows.where(has_failed).select("message_id", "body"),
+    }
+
+
+def _read_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
+    return spark.read.schema(schema).json([folder] if exists(spark, folder) else [], recursiveFileLookup=True)
 
 
 def _channel(spark: SparkSession, data_dir: str, channel: str, pace: Pace) -> DataFrame:

@@ -18,8 +18,8 @@ class KeyedTable:
     """A snapshot of the table, and a folder of changed rows for each batch since.
 
     A batch writes only what it changed, under its own id, so that writing it again after a failure does no harm.
-    Every `snapshot_every` batches the changes are folded into a new snapshot. Folders older than the newest
-    snapshot are never read again, and are left to the storage's retention rules.
+    Every `snapshot_every` batches the changes are folded into a new snapshot. Folders older than the last two
+    snapshots are never read again, and an operator may delete them.
     """
 
     spark: SparkSession
