@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.operators.rows import shuffle_partitions
@@ -22,6 +22,7 @@ def number_rows(
     itself, and the totals of the earlier ranges are added. A cut may fall inside a run of equal `order` values,
     so one value can hold any share of the rows as long as `tie_break` tells them apart.
     """
+    ranges = shuffle_partitions(df)
     ranking = [F.asc_nulls_last(column) for column in order]
     sorting = ranking + [F.asc_nulls_last(column) for column in tie_break]
     within_range = Window.partitionBy("_range").orderBy(*sorting)
@@ -33,29 +34,30 @@ def number_rows(
         df.repartitionByRange(*sorting)
         .withColumn("_range", F.spark_partition_id())
         # Left to itself the window would hash the ranges, and give some tasks several and others none.
-        .repartitionById(shuffle_partitions(df), "_range")
+        .repartitionById(ranges, "_range")
         .withColumns({"_row": F.row_number().over(within_range), "_opens": opens_rank})
         .withColumn("_rank", F.count_if("_opens").over(within_range.rowsBetween(Window.unboundedPreceding, 0)))
     )
-    numbers = {row_number: F.col("_row") + F.col("_rows_before")}
+    rows_before, ranks_before = _range_offsets(ranged, order, ranges)
+    numbers = {row_number: F.col("_row") + _per_range(rows_before)}
     if dense_rank:
-        numbers[dense_rank] = F.col("_rank") + F.col("_ranks_before")
-    numbered = ranged.join(F.broadcast(_range_offsets(ranged, order)), "_range")
-    return numbered.select(*df.columns, *[number.alias(name) for name, number in numbers.items()])
+        numbers[dense_rank] = F.col("_rank") + _per_range(ranks_before)
+    return ranged.select(*df.columns, *[number.alias(name) for name, number in numbers.items()])
 
 
-def _range_offsets(ranged: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The rows and ranks before each range. There is one row per shuffle partition, whatever the table's size."""
+def _range_offsets(ranged: DataFrame, order: Sequence[str], ranges: int) -> tuple[list[int], list[int]]:
+    """The rows and the ranks before each range. One summary row per range is collected, whatever the table's size."""
     totals = ranged.groupBy("_range").agg(
-        F.max("_row").alias("rows"),
-        F.max("_rank").alias("ranks"),
-        F.min_by(F.struct(*order), "_row").alias("first_key"),
-        F.max_by(F.struct(*order), "_row").alias("last_key"),
-    )
-    in_order = Window.orderBy("_range")
-    continues_rank = F.col("first_key").eqNullSafe(F.lag("last_key").over(in_order))
-    return totals.withColumn("new_ranks", F.col("ranks") - continues_rank.cast("int")).select(
-        "_range",
-        (F.sum("rows").over(in_order) - F.col("rows")).alias("_rows_before"),
-        (F.sum("new_ranks").over(in_order) - F.col("ranks")).alias("_ranks_before"),
+        F.max("_row"), F.max("_rank"), F.min_by(F.struct(*order), "_row"), F.max_by(F.struct(*order), "_row")
     )
+    rows_before, ranks_before = [0] * ranges, [0] * ranges
+    rows_so_far, ranks_so_far, previous_key = 0, 0, None
+    for index, rows, ranks, first_key, last_key in sorted(totals.collect(), key=lambda total: total[0]):
+        continues_rank = first_key == previous_key
+        rows_before[index], ranks_before[index] = rows_so_far, ranks_so_far - continues_rank
+        rows_so_far, ranks_so_far, previous_key = rows_so_far + rows, ranks_before[index] + ranks, last_key
+    return rows_before, ranks_before
+
+
+def _per_range(offsets: Sequence[int]) -> Column:
+    return F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")[F.col("_range")]

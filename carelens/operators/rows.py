@@ -5,6 +5,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelens.sources.storage import reads_at_most
 
@@ -60,3 +61,8 @@ def literal_rows(spark: SparkSession, rows: Sequence[Mapping[str, object]]) -> D
     """A handful of constant rows, built without starting a Python worker."""
     structs = [F.struct(*[F.lit(value).alias(name) for name, value in row.items()]) for row in rows]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))
+
+
+def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    """An empty DataFrame that the optimizer knows to be empty."""
+    return spark.range(0).limit(0).select(*[F.lit(None).cast(field.dataType).alias(field.name) for field in schema])

@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from carelens.functions.json import bind, parse_leniently
 from carelens.functions.text import full_name
-from carelens.operators.rows import union_all
+from carelens.operators.rows import no_rows, union_all
 from carelens.sources.storage import exists, output_folder
 from carelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 from carelens.streaming.tables import KeyedTable
@@ -78,7 +78,9 @@ def _by_route(rows: DataFrame, key: str) -> dict[str, DataFrame]:
 
 
 def _read_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    return spark.read.schema(schema).json([folder] if exists(spark, folder) else [], recursiveFileLookup=True)
+    if not exists(spark, folder):
+        return no_rows(spark, schema)
+    return spark.read.schema(schema).json(folder, recursiveFileLookup=True)
 
 
 def _channel(spark: SparkSession, data_dir: str, channel: str, pace: Pace) -> DataFrame:

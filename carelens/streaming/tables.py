@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carelens.operators.rows import latest_per_key
+from carelens.operators.rows import latest_per_key, no_rows
 from carelens.sources.storage import folder_values, is_complete
 
 _BEFORE_FIRST_BATCH = -1
@@ -66,8 +66,9 @@ class KeyedTable:
         return [each for each in wanted if is_complete(self.spark, f"{self.path}/{name}={each}")]
 
     def _load(self, name: str, batch_ids: Sequence[int], schema: str) -> DataFrame:
-        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}={batch_id}" for batch_id in batch_ids])
-        return rows if batch_ids else rows.limit(0)
+        if not batch_ids:
+            return no_rows(self.spark, StructType.fromDDL(schema))
+        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}={batch_id}" for batch_id in batch_ids])
 
     def _write(self, rows: DataFrame, name: str, batch_id: int, *extra: Column) -> None:
         typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]

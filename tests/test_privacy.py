@@ -33,8 +33,11 @@ ATTRIBUTE_FORMS = {
 
 
 def parse(body: str | None):
+    def refuse(constant: str):
+        raise ValueError(f"{constant} is not JSON")
+
     try:
-        return json.loads(body)
+        return json.loads(body, parse_constant=refuse)
     except (TypeError, ValueError):
         return MALFORMED
 
