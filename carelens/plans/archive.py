@@ -11,7 +11,7 @@ from carelens.documents.parsing import read_documents
 from carelens.documents.views import Register
 from carelens.operators.rows import literal_rows, union_all
 from carelens.reports import births, visits
-from carelens.sources.storage import folder_values, is_complete, output_folder, stage_scope
+from carelens.sources.storage import folder_values, is_complete, marked_writer, output_folder, stage_scope
 from carelens.sources.tables import read_tables
 
 ARCHIVED_TABLES = (visits.TABLE, births.TABLE)
@@ -24,7 +24,7 @@ def _copy_path(archive_dir: str, table: str, run_date: date) -> str:
 def archive_tables(tables: Mapping[str, DataFrame], archive_dir: str, run_date: date) -> None:
     """Store each table under the run date, replacing that date's copy and no other, even with an empty one."""
     for name, table in tables.items():
-        table.write.mode("overwrite").parquet(_copy_path(archive_dir, name, run_date), compression="gzip")
+        marked_writer(table).mode("overwrite").parquet(_copy_path(archive_dir, name, run_date), compression="gzip")
 
 
 def archived_dates(spark: SparkSession, archive_dir: str, table: str) -> list[date]:

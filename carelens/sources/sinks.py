@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators.checks import require_key
-from carelens.sources.storage import folder_values, is_complete, materialize, stage_scope
+from carelens.sources.storage import folder_values, is_complete, marked_writer, materialize, stage_scope
 
 _CONCURRENT_WRITES = 8
 
@@ -52,7 +52,7 @@ def publish_version(df: DataFrame, output_dir: str, name: str) -> DataFrame:
     """Store a table as its next version. Readers see the earlier one until the write is complete."""
     spark, table = df.sparkSession, f"{output_dir}/{name}"
     version = max(map(int, folder_values(spark, table, "version")), default=0) + 1
-    df.write.parquet(f"{table}/version={version}")
+    marked_writer(df).parquet(f"{table}/version={version}")
     return spark.read.schema(df.schema).parquet(f"{table}/version={version}")
 
 

@@ -6,7 +6,7 @@ from collections.abc import Iterator, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -23,8 +23,13 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(hadoop_path)
 
 
+def marked_writer(df: DataFrame) -> DataFrameWriter:
+    """A writer that marks its folder when it commits, even on a cluster that has turned such markers off."""
+    return df.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+
+
 def is_complete(spark: SparkSession, folder: str) -> bool:
-    """Whether the write into a folder was committed."""
+    """Whether a `marked_writer` has committed its write into a folder."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
@@ -45,7 +50,8 @@ def folder_values(spark: SparkSession, folder: str, name: str) -> list[str]:
 
 def reads_at_most(df: DataFrame, max_bytes: int, max_files: int) -> bool:
     """Whether a DataFrame comes from a few small files. False for any source whose size cannot be seen."""
-    spark, files = df.sparkSession, df.inputFiles()
+    # The list stays in the JVM: `df.inputFiles()` would fetch a large table's million paths one by one.
+    spark, files = df.sparkSession, df._jdf.inputFiles()
     if not 0 < len(files) <= max_files:
         return False
     paths = [spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(file)) for file in files]

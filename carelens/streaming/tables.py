@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelens.operators.rows import latest_per_key, no_rows
-from carelens.sources.storage import folder_values, is_complete
+from carelens.sources.storage import folder_values, is_complete, marked_writer
 
 _BEFORE_FIRST_BATCH = -1
 
@@ -72,4 +72,4 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame, name: str, batch_id: int, *extra: Column) -> None:
         typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        rows.select(*typed, *extra).write.mode("overwrite").parquet(f"{self.path}/{name}={batch_id}")
+        marked_writer(rows.select(*typed, *extra)).mode("overwrite").parquet(f"{self.path}/{name}={batch_id}")

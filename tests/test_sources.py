@@ -16,7 +16,7 @@ from carelens.operators.checks import KeyViolation
 from carelens.sources import sinks, storage
 from carelens.sources.files import list_photo_folder, read_envelope_files, read_name_file
 from carelens.sources.tables import SchemaMismatch, read_checked, read_table
-from tests.support import assert_matches_sql, at, frame, rows, write_tables
+from tests.support import assert_matches_sql, at, frame, rows, settings, write_tables
 
 AWKWARD_TEXTS = [None, "", " padded ", 'a, "b"', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", "#hash", "é"]
 
@@ -53,6 +53,12 @@ def test_a_failed_version_leaves_the_earlier_one_readable(spark, tmp_path):
     assert sinks.read_latest_version(spark, tmp_path, "t").count() == 3
 
 
+def test_versions_are_found_on_a_cluster_without_success_markers(spark, tmp_path):
+    with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
+        sinks.publish_version(spark.range(2), tmp_path, "t")
+    assert sinks.read_latest_version(spark, tmp_path, "t").count() == 2
+
+
 def test_intermediate_results_lie_in_the_shared_folder(spark):
     root = storage.shared_root(spark).removeprefix("file:")
     assert all(root in file for file in storage.materialize(spark.range(3)).inputFiles())
