@@ -1,14 +1,17 @@
 """Folders on whatever file system Spark is configured for, and intermediate results kept there."""
 
+import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _current_scope: ContextVar[ExitStack | None] = ContextVar("stage_scope", default=None)
 
@@ -65,7 +68,7 @@ def shared_root(spark: SparkSession) -> str:
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if root:
         return root
-    if not context.master.startswith("local"):
+    if not re.fullmatch(r"local(\[.*])?", context.master):
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="carelens-"))
     return context.getCheckpointDir()
@@ -81,11 +84,26 @@ def output_folder(spark: SparkSession, output_dir: str | None) -> str:
     return str(output_dir) if output_dir else new_folder(spark, "output")
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of a session for the length of a block."""
+    with ExitStack() as undo:
+        for key, value in settings.items():
+            earlier = spark.conf.get(key, None)
+            if earlier is None:
+                undo.callback(spark.conf.unset, key)
+            else:
+                undo.callback(spark.conf.set, key, earlier)
+            spark.conf.set(key, value)
+        yield
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None) -> DataFrame:
     """Compute a DataFrame once, into a new shared folder, for several readers or to cut a growing lineage.
 
     Unlike a cache, the copy outlives lost executors; unlike `checkpoint()`, it is columnar and tells the
     optimizer its true size. It lasts until the end of the enclosing `stage_scope`, or else of the application.
+    Spark is told to release the shuffle files behind it at once, since nothing will read them again.
     """
     spark = reader or df.sparkSession
     folder = new_folder(spark, "stage")
@@ -93,7 +111,8 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = (), reader: SparkSe
     scope = _current_scope.get()
     if scope:
         scope.callback(file_system.delete, hadoop_path, True)
-    df.write.partitionBy(*partition_by).parquet(folder)
+    with session_settings(df.sparkSession, {_SHUFFLE_CLEANUP_SETTING: "true"}):
+        df.write.partitionBy(*partition_by).parquet(folder)
     if not scope:
         file_system.deleteOnExit(hadoop_path)
     return spark.read.schema(df.schema).parquet(folder)
@@ -108,3 +127,19 @@ def stage_scope() -> Iterator[None]:
     with ExitStack() as scope:
         scope.callback(_current_scope.reset, _current_scope.set(scope))
         yield
+
+
+def staged(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Decorator: materialize a function's result, and remove the copies that it made on the way there."""
+
+    @wraps(build)
+    def build_and_store(*args, **kwargs) -> DataFrame:
+        with ExitStack() as own_copies:
+            outer_scope = _current_scope.set(own_copies)
+            try:
+                result = build(*args, **kwargs)
+            finally:
+                _current_scope.reset(outer_scope)
+            return materialize(result)
+
+    return build_and_store
