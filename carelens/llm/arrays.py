@@ -122,7 +122,7 @@ def name_ranges(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np
     return names
 
 
-def make_records(dtype: np.dtype, count: int, **fields) -> np.ndarray:
+def make_records(dtype: np.dtype, count: int, /, **fields) -> np.ndarray:
     """A structured array with the given fields filled in and the others zero."""
     records = np.zeros(count, dtype)
     for name, values in fields.items():

@@ -4,13 +4,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.corpus import read_corpus_table, text_or_empty
+from carelens.llm.decontamination import flag_contamination
+from carelens.llm.extraction import extract_main_text
 from carelens.llm.language import fit_languages, identify_language
+from carelens.llm.near_dedup import classify_near_duplicates
 from carelens.llm.packing import pack_documents
 from carelens.llm.repeats import span_bytes
+from carelens.llm.secret_scan import PATTERN_KINDS, find_secrets
 from carelens.llm.substring_dedup import remove_repeated_words
 from carelens.llm.suffix_dedup import remove_repeated_bytes
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show for every document which benchmark items it holds, as they are or with other numbers, names and units."""
+    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    return flag_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).drop("text")
+
+
 def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every document's language, learning nothing from the quarter that is held out to measure accuracy."""
     docs = read_corpus_table(spark, data_dir, "documents")
@@ -58,3 +68,32 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show where every document holds secrets, without showing them."""
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def of_kind(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    return find_secrets(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS],
+        F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        F.size(F.filter("secrets", lambda secret: secret["confirmed"])).cast("bigint").alias("n_confirmed"),
+    )
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the article of every web page."""
+    articles = extract_main_text(read_corpus_table(spark, data_dir, "pages"))
+    return articles.withColumn("n_chars", F.length("text").cast("bigint"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give every document the smallest id among its exact and near copies."""
+    return classify_near_duplicates(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
