@@ -82,7 +82,7 @@ class KeyedDocuments:
 
     def joined(self, results: DataFrame) -> DataFrame:
         """Every input row beside the result stored under its key, if there is one."""
-        return skew_join(self.rows, broadcast_if_small(results), "row_key")
+        return skew_join(self.rows, results, "row_key")
 
 
 def in_fixed_order(df: DataFrame, *keys: str) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from carelens.llm.arrays import group_ids, group_minimum, make_records, mix, opens_run, small_batches
 from carelens.llm.corpus import in_fixed_order, text_or_empty
 from carelens.llm.packets import PACKET_SCHEMA, Channel, Sharding
-from carelens.operators.joins import broadcast_if_small
+from carelens.operators.rows import with_column_once
 from carelens.sources.storage import materialize
 
 # A range of bytes in a document. A record is settled once a task has seen its like in an earlier document.
@@ -101,14 +101,11 @@ def shared_regions(
     reach = materialize(marked_spans(packets, channel, _shared))
     size = reach.agg(F.sum(span_bytes(F.col("spans")))).first()[0] or 0
 
-    reached = in_fixed_order(texts.join(broadcast_if_small(reach), "row_key"), "row_key")
-    regions = reached.select("row_key", "doc_id", _as_bytes("text").alias("text"), F.inline("spans")).select(
-        "row_key",
-        "doc_id",
-        F.col("start").alias("offset"),
-        F.substring("text", F.col("start") + 1, F.col("end") - F.col("start")).alias("text"),
+    reached = in_fixed_order(texts.join(reach, "row_key"), "row_key")
+    regions = F.transform(
+        "spans", lambda span: F.struct(span["start"].alias("offset"), _between(span["start"], span["end"]).alias("text"))
     )
-    return regions, size
+    return with_column_once(reached, "data", _as_bytes("text")).select("row_key", "doc_id", F.inline(regions)), size
 
 
 def span_bytes(spans: Column) -> Column:
@@ -119,6 +116,10 @@ def _as_bytes(text: str) -> Column:
     return text_or_empty(text).cast("binary")
 
 
+def _between(start: Column, end: Column) -> Column:
+    return F.substring("data", start + 1, end - start)
+
+
 def cut_spans(marked: DataFrame) -> DataFrame:
     """From `row` and `spans`, which may be null, to `row`, `spans` and the `kept` bytes outside them."""
     spans = F.coalesce("spans", F.array().cast(_SPANS_TYPE))
@@ -126,5 +127,5 @@ def cut_spans(marked: DataFrame) -> DataFrame:
     gap_starts = F.array_prepend("spans.end", 0)
     gap_ends = F.array_append("spans.start", F.length("data"))
     # Bytes pass through the string type unchecked, which lets `array_join` put them together in one go.
-    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: F.substring("data", start + 1, end - start).cast("string"))
+    gaps = F.zip_with(gap_starts, gap_ends, lambda start, end: _between(start, end).cast("string"))
     return ready.select("row", "spans", F.array_join(gaps, "").cast("binary").alias("kept"))
