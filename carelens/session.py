@@ -14,13 +14,16 @@ SETTINGS = {
     # Passes of a graph walk and batches of a stream repeat their plans; these let them share the compiled code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
-    # No record is ever too late, so streaming state grows with the register and has to live off the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# The one setting on which results do depend: of a key that a JSON object repeats, the last value counts.
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
+
+def require_settings(spark: SparkSession) -> None:
+    """Prepare a session, which may be the caller's own, for reading the register."""
+    spark.conf.set(_REPEATED_KEYS, "true")
+
 
 def build_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """Get or create a session. Without a `master`, the one given to `spark-submit` is used."""

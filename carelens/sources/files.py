@@ -1,9 +1,11 @@
 """Inputs that come as loose files: upload envelopes, patient photos and the list of substitute names."""
 
+import os
 from collections.abc import Iterator
+from itertools import islice
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem
+from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,25 +24,28 @@ def read_envelope_files(spark: SparkSession, folder: str) -> DataFrame:
 def list_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files directly in a folder, shaped like the `photo_files` table. Their contents are not read.
 
-    Spark's file sources leave out empty files, so an executor lists the folder through Arrow, which takes an
-    absolute path or an `hdfs`, `s3` or `gs` address. Listing one folder is serial on any storage; for a very large
-    one, give the job the storage's own inventory as the `photo_files` table instead.
+    Spark's file sources leave out empty files, so an executor goes through the folder and hands the entries on, a page
+    at a time, to be shared out. A mounted folder is never held whole. Arrow lists an `hdfs`, `s3` or `gs` address in
+    one go; for a very large one, give the job the storage's own inventory as the `photo_files` table instead.
     """
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def entries() -> Iterator[tuple[str, int, int]]:
         file_system, path = FileSystem.from_uri(str(folder))
-        files = [entry for entry in file_system.get_file_info(FileSelector(path)) if entry.is_file]
-        for start in range(0, len(files), _FILES_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(
-                [
-                    {"file_path": file.base_name, "size_bytes": file.size, "modified_at": file.mtime_ns // 1_000_000}
-                    for file in files[start : start + _FILES_PER_BATCH]
-                ]
-            )
+        if not isinstance(file_system, LocalFileSystem):
+            listing = file_system.get_file_info(FileSelector(path))
+            yield from ((file.base_name, file.size, file.mtime_ns) for file in listing if file.is_file)
+            return
+        with os.scandir(path) as listing:
+            yield from ((file.name, file.stat().st_size, file.stat().st_mtime_ns) for file in listing if file.is_file())
+
+    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remaining = entries()
+        while page := list(islice(remaining, _FILES_PER_BATCH)):
+            yield pa.record_batch(list(map(list, zip(*page))), names=["file_path", "size_bytes", "modified_at"])
 
     schema = "file_path string, size_bytes bigint, modified_at bigint"
-    listing = spark.range(1, numPartitions=1).mapInArrow(list_files, schema)
-    return listing.withColumn("modified_at", local_time(F.col("modified_at")))
+    listing = spark.range(1, numPartitions=1).mapInArrow(list_files, schema).repartition("file_path")
+    return listing.withColumn("modified_at", local_time(F.expr("modified_at div 1000000")))
 
 
 def read_name_file(spark: SparkSession, path: str) -> DataFrame:

@@ -48,3 +48,17 @@ SCHEMAS = {
     """,
     "name_pool": "name_id bigint, name string",
 }
+
+# The record system's own tables, from which `locations`, `staff` and `concept_names` can be assembled.
+FLAT_SCHEMAS = {
+    "location": "location_id bigint, name string, parent_location bigint, uuid string",
+    "location_tag_map": "location_id bigint, location_tag_id int",
+    "users": "person_id bigint, username string",
+    "provider": "provider_id bigint, person_id bigint, name string",
+    "person_name": "person_name_id bigint, person_id bigint, given_name string, middle_name string, family_name string",
+    "team_member": "team_member_id bigint, person_id bigint, uuid string, identifier string, voided int",
+    "member_location": "team_member_id bigint, location_id bigint",
+    "concept_name": """
+        concept_name_id bigint, concept_id bigint, name string, locale string, concept_name_type string
+    """,
+}

@@ -1,6 +1,6 @@
 """Stored tables and CSV exports. Each is a folder that the executors write in parallel."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators.checks import require_key
-from carelens.sources.storage import folder_values, is_complete, marked_writer, materialize, stage_scope
+from carelens.sources.publishing import publishing
+from carelens.sources.storage import marked_writer
 
 _CONCURRENT_WRITES = 8
 
@@ -23,46 +24,44 @@ _CSV_FORMAT = {
 }
 
 
-def replace_table(df: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Store a DataFrame as the whole contents of a typed table, and return the table as stored."""
-    path = f"{output_dir}/{name}"
-    df.write.mode("overwrite").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+def replace_tables(
+    tables: Mapping[str, DataFrame],
+    output_dir: str,
+    check: Callable[[dict[str, DataFrame]], None] | None = None,
+    **options: str,
+) -> dict[str, DataFrame]:
+    """Store DataFrames as the whole contents of typed tables, and return the tables as stored.
 
+    Each is written once, and several at a time, so that small ones do not leave the cluster idle. They replace the
+    earlier tables together, unless a write fails or `check` raises on what was written.
+    """
+    spark = next(iter(tables.values())).sparkSession
 
-def replace_tables(tables: Mapping[str, DataFrame], output_dir: str) -> dict[str, DataFrame]:
-    """`replace_table` for several independent tables at once, so that small ones do not leave the cluster idle."""
-    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-        writes = {
-            name: pool.submit(inheritable_thread_target(df.sparkSession)(replace_table), df, output_dir, name)
-            for name, df in tables.items()
-        }
-    return {name: write.result() for name, write in writes.items()}
+    def read(paths: Mapping[str, str]) -> dict[str, DataFrame]:
+        return {name: spark.read.schema(tables[name].schema).parquet(path) for name, path in paths.items()}
 
+    def write(name: str, path: str) -> None:
+        marked_writer(tables[name]).options(**options).parquet(path)
 
-@stage_scope()
-def replace_keyed_table(df: DataFrame, output_dir: str, name: str, key: str) -> DataFrame:
-    """`replace_table`, unless the key is null or repeated somewhere: then the earlier contents stay."""
-    candidate = materialize(df)
-    require_key(candidate, key)
-    return replace_table(candidate, output_dir, name)
+    with publishing(spark, output_dir) as draft:
+        drafts = {name: draft(name) for name in tables}
+        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+            writes = [pool.submit(inheritable_thread_target(spark)(write), *each) for each in drafts.items()]
+        for each in writes:
+            each.result()
+        if check:
+            check(read(drafts))
+    return read({name: f"{output_dir}/{name}" for name in tables})
 
 
-def publish_version(df: DataFrame, output_dir: str, name: str) -> DataFrame:
-    """Store a table as its next version. Readers see the earlier one until the write is complete."""
-    spark, table = df.sparkSession, f"{output_dir}/{name}"
-    version = max(map(int, folder_values(spark, table, "version")), default=0) + 1
-    marked_writer(df).parquet(f"{table}/version={version}")
-    return spark.read.schema(df.schema).parquet(f"{table}/version={version}")
+def replace_table(df: DataFrame, output_dir: str, name: str) -> DataFrame:
+    """`replace_tables` for one table."""
+    return replace_tables({name: df}, output_dir)[name]
 
 
-def read_latest_version(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
-    """The newest complete version of a table written by `publish_version`."""
-    table = f"{output_dir}/{name}"
-    for version in sorted(map(int, folder_values(spark, table, "version")), reverse=True):
-        if is_complete(spark, f"{table}/version={version}"):
-            return spark.read.parquet(f"{table}/version={version}")
-    raise FileNotFoundError(f"{table} has no complete version")
+def replace_keyed_table(df: DataFrame, output_dir: str, name: str, key: str) -> DataFrame:
+    """`replace_table`, unless the key is null or repeated somewhere: then the earlier contents stay."""
+    return replace_tables({name: df}, output_dir, lambda written: require_key(written[name], key))[name]
 
 
 def dated_name(name: str, run_date: date) -> str:
@@ -76,7 +75,8 @@ def relabel(df: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 def export_csv(df: DataFrame, output_dir: str, name: str) -> None:
     """Replace a CSV export. Every part file has the header; the parts of a sorted table are in name order."""
-    df.write.mode("overwrite").options(**_CSV_FORMAT).csv(f"{output_dir}/{name}")
+    with publishing(df.sparkSession, output_dir) as draft:
+        df.write.options(**_CSV_FORMAT).csv(draft(name))
 
 
 def read_export(spark: SparkSession, output_dir: str, name: str) -> DataFrame:

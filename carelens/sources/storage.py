@@ -16,13 +16,13 @@ _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enab
 _current_scope: ContextVar[ExitStack | None] = ContextVar("stage_scope", default=None)
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
     hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     return file_system.exists(hadoop_path)
 
 
@@ -38,13 +38,13 @@ def is_complete(spark: SparkSession, folder: str) -> bool:
 
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
-    file_system, hadoop_path = _locate(spark, path)
+    file_system, hadoop_path = locate(spark, path)
     file_system.createNewFile(hadoop_path)
 
 
 def folder_values(spark: SparkSession, folder: str, name: str) -> list[str]:
     """The values of a folder's subfolders called `name=value`."""
-    file_system, hadoop_path = _locate(spark, folder)
+    file_system, hadoop_path = locate(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
     children = (status.getPath().getName() for status in file_system.listStatus(hadoop_path))
@@ -107,7 +107,7 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = (), reader: SparkSe
     """
     spark = reader or df.sparkSession
     folder = new_folder(spark, "stage")
-    file_system, hadoop_path = _locate(spark, folder)
+    file_system, hadoop_path = locate(spark, folder)
     scope = _current_scope.get()
     if scope:
         scope.callback(file_system.delete, hadoop_path, True)

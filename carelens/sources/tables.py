@@ -1,14 +1,23 @@
-"""Reading the input tables from Parquet extracts or a database, under their declared schemas."""
+"""Reading the input tables from Parquet or a database, under their declared schemas.
 
+A source is a folder or a `jdbc:` address. Several can be layered with commas between them, an address last: each table
+then comes from the first that has it. So a job can read what another has repaired, and the rest from the original.
+"""
+
+import re
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, IntegralType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
-from carelens.sources.schemas import SCHEMAS
+from carelens.session import require_settings
+from carelens.sources.database import open_table, read_in_parallel
+from carelens.sources.schemas import FLAT_SCHEMAS, SCHEMAS
+from carelens.sources.storage import exists
 
-_INTEGER_WIDTHS = ("tinyint", "smallint", "int", "bigint")
+# Databases often hold a 0 or 1 flag as a boolean.
+_INTEGER_WIDTHS = ("boolean", "tinyint", "smallint", "int", "bigint")
 
 
 class SchemaMismatch(ValueError):
@@ -20,15 +29,31 @@ def extract_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
+def layered(*sources: str) -> str:
+    return ",".join(map(str, sources))
+
+
 def _is_database(source: str) -> bool:
-    return str(source).startswith("jdbc:")
+    return source.startswith("jdbc:")
+
+
+def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The path or address of a table. Within one folder, a table that a job has published goes before an extract."""
+    for source in re.findall(r"jdbc:.*|[^,]+", str(data_dir)):
+        if _is_database(source):
+            return source
+        for path in (f"{source}/{name}", extract_path(source, name)):
+            if exists(spark, path):
+                return path
+    raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """A table from a folder of extracts, or from a database if `data_dir` is a `jdbc:` address."""
-    if _is_database(data_dir):
-        return read_checked(spark, data_dir, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(extract_path(data_dir, name))
+    require_settings(spark)
+    source = find_table(spark, data_dir, name)
+    if _is_database(source):
+        return read_checked(spark, source, name)
+    return spark.read.schema(SCHEMAS[name]).parquet(source)
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -36,39 +61,28 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def read_checked(
-    spark: SparkSession, source: str, name: str, jdbc_options: Mapping[str, str] | None = None
+    spark: SparkSession, data_dir: str, name: str, jdbc_options: Mapping[str, str] | None = None
 ) -> DataFrame:
     """Read a table after comparing the source's own schema with the declared one.
 
-    `source` is a folder of extracts or a `jdbc:` address. A database holds list columns as JSON text.
+    A database holds list columns as JSON text.
     """
-    declared = StructType.fromDDL(SCHEMAS[name])
-    if _is_database(source):
-        return _read_database(spark, source, name, declared, jdbc_options or {})
-    _require_columns(name, spark.read.parquet(extract_path(source, name)).schema, declared)
-    return read_table(spark, source, name)
-
-
-def _read_database(
-    spark: SparkSession, url: str, name: str, declared: StructType, options: Mapping[str, str]
-) -> DataFrame:
-    """Read over several connections, each taking a range of the table's first column."""
-    defaults = {"preferTimestampNTZ": "true", "fetchsize": "10000", "numPartitions": "8"}
-    reader = spark.read.format("jdbc").options(**{**defaults, **options, "url": url, "dbtable": name})
-    table = reader.load()
+    require_settings(spark)
+    declared, source = StructType.fromDDL((SCHEMAS | FLAT_SCHEMAS)[name]), find_table(spark, data_dir, name)
 
     def decoded(table: DataFrame) -> DataFrame:
         text_columns = {field.name.lower() for field in table.schema if isinstance(field.dataType, StringType)}
         lists = [field for field in declared if isinstance(field.dataType, ArrayType) and field.name in text_columns]
         return table.withColumns({f.name: F.from_json(f.name, f.dataType, {"mode": "FAILFAST"}) for f in lists})
 
-    _require_columns(name, decoded(table).schema, declared)
-    key = declared[0]
-    if isinstance(key.dataType, IntegralType):
-        low, high = table.agg(F.min(key.name), F.max(key.name)).first()
-        if low is not None:
-            table = reader.options(partitionColumn=key.name, lowerBound=low, upperBound=high).load()
-    return decoded(table).select(*[F.col(field.name).cast(field.dataType).alias(field.name) for field in declared])
+    if _is_database(source):
+        _require_columns(name, decoded(open_table(spark, source, name, jdbc_options or {})).schema, declared)
+        table = decoded(read_in_parallel(spark, source, name, declared[0].name, jdbc_options or {}))
+    else:
+        table = spark.read.parquet(source)
+        _require_columns(name, table.schema, declared)
+    flat = {f.name: F.col(f.name).cast(f.dataType) for f in declared if not isinstance(f.dataType, ArrayType)}
+    return table.withColumns(flat).to(declared)
 
 
 def _require_columns(name: str, found: StructType, declared: StructType) -> None:

@@ -2,10 +2,11 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from carelens.session import build_session
 from tests.odd_register import odd_tables
-from tests.support import write_tables
+from tests.support import plan_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -13,7 +14,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
     session = build_session("local[*]", settings)
@@ -24,6 +25,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def extracts() -> Path:
     """The folder that holds the sample extracts sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1.", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,3 +48,16 @@ def odd_dir(spark, tmp_path_factory) -> str:
 @pytest.fixture(scope="session")
 def empty_dir(spark, tmp_path_factory) -> str:
     return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def written_plans(monkeypatch) -> list[str]:
+    """The plans of all the tables that are written during a test."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *args, **kwargs):
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans
