@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.json import parse_leniently, quote_first_number
+from carelens.functions.json import parse_leniently, unparsed_reason
 from carelens.functions.lists import first_entry
 from carelens.operators.rows import spread, with_column_once
 from carelens.sources.tables import read_table
@@ -81,7 +81,7 @@ def parse_documents(
 ) -> DataFrame:
     """Flatten the JSON in the `doc` column, row for row, beside the `keep` columns. Works on streams too.
 
-    A document that is no strict JSON object has `is_malformed` set and no fields. `kind` is a key of
+    A document that cannot be read as a JSON object has no fields, and the reason as `unparsed`. `kind` is a key of
     `FORM_KINDS` or null, and `answers` lists the `(field, value)` of every `obs` element in form order.
 
     Parsing is most of the cost of a job on documents, and the optimizer cannot push anything into it. So a job
@@ -90,14 +90,11 @@ def parse_documents(
     text, doc = F.col("doc"), F.col("_doc")
     if only:
         raw = raw.where(_may_be_any_of(text, only))
-    if with_answers:
-        parsed = parse_leniently(quote_first_number(text, "values"), f"struct<{_HEADER_SCHEMA}, {_ANSWERS_SCHEMA}>")
-    else:
-        parsed = parse_leniently(text, f"struct<{_HEADER_SCHEMA}>")
+    parsed = parse_leniently(text, f"struct<{_HEADER_SCHEMA}{f', {_ANSWERS_SCHEMA}' if with_answers else ''}>")
     address = first_entry(doc["addresses"])["addressFields"]
     documents = with_column_once(raw, "_doc", parsed).select(
         *keep,
-        doc.isNull().alias("is_malformed"),
+        F.when(doc.isNull(), unparsed_reason(text)).alias("unparsed"),
         *[F.col(f"_doc.{path}").alias(name) for name, path in _PLAIN_FIELDS.items()],
         address["address3"].alias("health_facility"),
         address["address2"].alias("residential_address"),
@@ -114,9 +111,14 @@ def read_documents(spark: SparkSession, data_dir: str, *only: str, with_answers:
     return parse_documents(spread(read_table(spark, data_dir, "doc_store"), "doc_id"), only, with_answers)
 
 
+def to_version(text: Column) -> Column:
+    """A whole number, also if it was written with a point or an exponent."""
+    return F.coalesce(text.try_cast("bigint"), text.try_cast("decimal(19,0)").try_cast("bigint"))
+
+
 def version_number() -> Column:
     """A document's `serverVersion`, the epoch milliseconds of its arrival, as a number."""
-    return F.col("server_version").try_cast("bigint")
+    return to_version(F.col("server_version"))
 
 
 def recency(id_column: str) -> Column:

@@ -3,12 +3,21 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.json import as_object, parse_exactly, parse_leniently, parse_variant
+from carelens.documents.parsing import to_version
+from carelens.functions.json import (
+    BEYOND_LIMITS,
+    as_object,
+    parse_exactly,
+    parse_leniently,
+    parse_variant,
+    restore_numbers,
+    unparsed_reason,
+)
 from carelens.operators.rows import latest_per_key, spread, with_column_once
 from carelens.sources.files import read_envelope_files
-from carelens.sources.sinks import publish_version, replace_tables
+from carelens.sources.sinks import replace_tables
 from carelens.sources.storage import materialize, output_folder, stage_scope
-from carelens.sources.tables import read_table
+from carelens.sources.tables import layered, read_table
 
 UPLOAD_CHANNEL = "sync"
 
@@ -59,14 +68,15 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
     body, carried = F.col("body"), [column for column in messages.columns if column != "body"]
 
     def arrays_of(element_type: str) -> Column:
-        return parse_exactly(body, "struct<" + ", ".join(f"{name}: array<{element_type}>" for name in _ARRAYS) + ">")
+        fields = ", ".join(f"{name}: array<{element_type}>" for name in _ARRAYS)
+        return parse_exactly(body, f"struct<{fields}>", mark_numbers=True)
 
     def item(kind: str, index: Column, doc: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), index.alias("item_index"), doc.alias("doc"))
 
     def items_of(name: str) -> Column:
         texts = F.coalesce(F.col("_texts")[name], F.array())
-        return F.transform(texts, lambda doc, index: item(_ARRAYS[name], index, doc))
+        return F.transform(texts, lambda doc, index: item(_ARRAYS[name], index, restore_numbers(doc)))
 
     # Read as text, an object cannot be told from a string, so shapes and texts take a pass each.
     shaped = with_column_once(messages, "_shapes", arrays_of("struct<id: string>"))
@@ -83,7 +93,8 @@ def _rejection_reason(body: Column, shapes: Column) -> Column:
     arrays = F.array_compact(F.array(*[shapes[name] for name in _ARRAYS]))
     has_null_element = F.exists(F.flatten(arrays), lambda element: element.isNull())
     return (
-        F.when(shapes.isNull() & as_object(parse_variant(body)).isNull(), "not a JSON object")
+        F.when(shapes.isNull() & (unparsed_reason(body) == BEYOND_LIMITS), "beyond the parser's limits")
+        .when(shapes.isNull() & as_object(parse_variant(body)).isNull(), "not a JSON object")
         .when(shapes.isNull() | has_null_element, "clients, events and stocks must be arrays of objects")
         .when(F.size(arrays) == 0, "no clients, events or stocks")
     )
@@ -97,7 +108,7 @@ def _with_head(rows: DataFrame, doc: Column) -> DataFrame:
         "revision": F.coalesce(head["_rev"], head["revision"]),
         "doc_type": head["type"],
         "base_entity_id": head["baseEntityId"],
-        "server_version": head["serverVersion"].try_cast("bigint"),
+        "server_version": to_version(head["serverVersion"]),
     }
     added = {name: value for name, value in fields.items() if name not in rows.columns}
     return with_column_once(rows, "_head", parse_leniently(doc, _HEAD_SCHEMA)).withColumns(added).drop("_head")
@@ -166,7 +177,8 @@ def ingest_upload_batches(
 def upsert_uploaded_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Merge uploaded clients and events into the document store, keeping the newest version of each.
 
-    The merged store is published as a new version of `doc_store`, so a stopped run leaves the earlier one readable.
+    The first run starts from the input's store. Each later one goes on from the `doc_store` in the output folder, so
+    that the nights' uploads accumulate. A stopped run leaves that store as it was.
     """
     output_dir = output_folder(spark, output_dir)
     items = materialize(open_envelopes(upload_messages(read_table(spark, data_dir, "inbox"))))
@@ -175,6 +187,5 @@ def upsert_uploaded_documents(spark: SparkSession, data_dir: str, output_dir: st
         "rejected_envelopes": _rejected_envelopes(items),
         "documents_without_id": nameless.select("message_id", "kind", "item_index", "doc"),
     }
-    replace_tables(quarantine, output_dir)
-    merged = merge_uploads(spread(read_table(spark, data_dir, "doc_store"), "doc_id"), items)
-    return publish_version(merged, output_dir, "doc_store").drop("doc")
+    merged = merge_uploads(spread(read_table(spark, layered(output_dir, data_dir), "doc_store"), "doc_id"), items)
+    return replace_tables({"doc_store": merged, **quarantine}, output_dir)["doc_store"].drop("doc")

@@ -53,9 +53,9 @@ class Register:
 
     @classmethod
     def from_documents(cls, documents: DataFrame) -> "Register":
-        """Parse the store once, however often the reports then go through it."""
+        """Parse the store once, and let each pass of a report read only the kinds that it needs."""
         fields = dict.fromkeys(("doc_id", "type", *CLIENT_FIELDS, *HEADER_FIELDS, "answers"))
-        parsed = materialize(documents.select(*fields))
+        parsed = materialize(documents.select(*fields), partition_by=["kind"])
         return cls(clients(parsed), forms(parsed))
 
     @classmethod
@@ -126,7 +126,7 @@ def store_views(documents: DataFrame, views_dir: str) -> dict[str, DataFrame]:
         views[kind.view] = forms(parsed, name)
         views[f"{kind.view}_obs"] = answer_rows(views[kind.view])
     findings = {
-        "malformed_documents": parsed.where("is_malformed").select("doc_id"),
+        "malformed_documents": parsed.select("doc_id", F.col("unparsed").alias("reason")).dropna(),
         "repeated_fields": repeated_fields(forms(parsed)),
     }
     stored = replace_tables(findings | views, views_dir)

@@ -1,63 +1,155 @@
-"""Strict JSON parsing, and edits that keep everything they do not name."""
+"""Strict JSON parsing that keeps numbers as written, and edits that keep everything they do not name.
 
-import re
+All jobs share one definition: a text is JSON if it is exactly one value by the standard, and of a repeated key the last
+value counts. Spark's parsers need help with three things. They stop after the first value, so the text is sealed in.
+They respell numbers, so those travel as strings. And they refuse extreme nesting, which `unparsed_reason` reports.
+"""
+
+import secrets
 from collections import defaultdict
 from collections.abc import Callable, Mapping
+from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, StructField, StructType, VariantType
 
-JsonPath = tuple[str | int, ...]
-Replacement = Column | Callable[[Column], Column]
+from carelens.session import require_settings
+
+# The most levels and the longest key that Spark's parser takes, less the levels that sealing adds.
+MAX_DEPTH = 999
+MAX_KEY_LENGTH = 50_000
+MALFORMED, BEYOND_LIMITS = "malformed", "beyond_parser_limits"
 
-_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][-+]?\d+)?"
+# Drawn anew in every process and never stored, so that no input can contain it.
+_MARK = secrets.token_hex(12)
+
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
+_NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
+_PLAIN_INTEGER = r"(?:0|-?+[1-9]\d{0,18}+)(?![\d.eE])"
+_RESPELT_NUMBER = rf"(?!{_PLAIN_INTEGER})({_NUMBER})(?=\s*+(?:[,\]}}]|\z))"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
+@dataclass(frozen=True)
+class EachElement:
+    """A step of a path to all elements of an array, or only to the objects whose `key` holds one of some `texts`."""
+
+    key: str | None = None
+    texts: tuple[str, ...] = ()
+
+
+@dataclass(frozen=True)
+class EachValue:
+    """A step of a path to all values of an object."""
+
+
+Step = str | int | EachElement | EachValue
+JsonPath = tuple[Step, ...]
+Replacement = Column | Callable[[Column], Column]
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """`body(value)` with `value` evaluated once, however often the body uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _sealed(text: Column) -> Column:
-    """Put a marker behind the text. Spark's parsers stop after the first value and would accept any tail."""
-    return F.concat(F.lit('{"value":['), text, F.lit('],"complete":true}'))
+def _quote_numbers(text: Column, prefix: str) -> Column:
+    """Turn the numbers that Spark would respell into strings. A quick test spares most texts the careful pass."""
+    up_to_number = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)'
+    quoted = F.regexp_replace(text, up_to_number + _RESPELT_NUMBER, f'$1"{prefix}$2"')
+    may_have_any = text.rlike(rf"[:,\[]\s*+(?=[-\d]){_RESPELT_NUMBER}") | ~text.startswith("{")
+    return F.when(may_have_any, quoted).otherwise(text)
 
 
-def parse_variant(text: Column) -> Column:
-    """Strict JSON of any shape as a variant; null if the text is malformed."""
+def restore_numbers(text: Column) -> Column:
+    """Give back their own spelling to the marked numbers in a text or a piece of JSON."""
+    return F.regexp_replace(text, f'"{_MARK}([^"]*+)"|{_MARK}', "$1")
+
 
+def _variant(text: Column, number_prefix: str) -> Column:
     def unseal(sealed: Column) -> Column:
-        is_single = F.try_variant_get(sealed, "$.value[1]", "variant").isNull()
-        is_complete = F.try_variant_get(sealed, "$.complete", "boolean")
-        return F.when(is_complete & is_single, F.try_variant_get(sealed, "$.value[0]", "variant"))
+        is_single = F.try_variant_get(sealed, "$[1]", "string") == _MARK
+        return F.when(is_single, F.try_variant_get(sealed, "$[0]", "variant"))
+
+    require_settings(SparkSession.active())
+    return bind(
+        F.try_parse_json(F.concat(F.lit("["), _quote_numbers(text, number_prefix), F.lit(f',"{_MARK}"]'))), unseal
+    )
+
+
+def parse_variant(text: Column) -> Column:
+    """Strict JSON of any shape as a variant; null if the text is not.
+
+    Some numbers are marked strings in it, so read it with `json_text` and `json_type`, and write it with `to_text`.
+    """
+    return _variant(text, _MARK)
 
-    return bind(F.try_parse_json(_sealed(text)), unseal)
 
+def parse_exactly(text: Column, schema: str, mark_numbers: bool = False) -> Column:
+    """A strict JSON object as a struct; null if the text is none or any declared field has another shape.
 
-def parse_exactly(text: Column, schema: str) -> Column:
-    """Strict JSON under a schema; null if the text is malformed or any declared field has another shape."""
+    A field that is read as a piece of JSON needs `mark_numbers`, and `restore_numbers` afterwards.
+    """
 
     def unseal(sealed: Column) -> Column:
-        fits = sealed["complete"] & sealed["misfit"].isNull() & (F.size(sealed["value"]) == 1)
-        return F.when(fits, sealed["value"][0])
+        is_single = sealed["value"]["_seal"][0].eqNullSafe(_MARK) & sealed["value"]["_seal"][2].eqNullSafe(_MARK)
+        fits = sealed["misfit"].isNull() & (F.size(sealed["value"]) == 3)
+        return F.when(fits, F.when(is_single, sealed["value"][1].dropFields("_seal")))
 
-    return bind(F.from_json(_sealed(text), f"value array<{schema}>, complete boolean, misfit string", _STRICT), unseal)
+    seal = f'{{"_seal":"{_MARK}"}}'
+    sealed = F.concat(F.lit(f'{{"value":[{seal},'), _quote_numbers(text, _MARK * mark_numbers), F.lit(f",{seal}]}}"))
+    element = schema.replace("struct<", "struct<_seal: string, ", 1)
+    return bind(F.from_json(sealed, f"value array<{element}>, misfit string", _STRICT), unseal)
 
 
 def parse_leniently(text: Column, schema: str) -> Column:
     """Strict JSON under a schema, where a field of the wrong shape is null and its neighbours survive.
 
-    Only texts that fail the schema take the second, slower way through a variant.
+    Any value can be read as text, but only a boolean as a boolean and an integer as an integer. Objects take the slower
+    way through a variant only if they do not fit the schema.
     """
-    return F.coalesce(parse_exactly(text, schema), parse_variant(text).try_cast(schema))
+    declared = DataType.fromDDL(schema)
+    by_variant = _typed_strictly(_variant(text, "").try_cast(_untyped(declared)), declared)
+    return F.coalesce(parse_exactly(text, schema), by_variant) if isinstance(declared, StructType) else by_variant
+
+
+def _untyped(declared: DataType) -> DataType:
+    """The type with variants for its booleans and integers, since a cast would make false of "no" and true of 7."""
+    if isinstance(declared, StructType):
+        return StructType([StructField(field.name, _untyped(field.dataType)) for field in declared])
+    if isinstance(declared, ArrayType):
+        return ArrayType(_untyped(declared.elementType))
+    return VariantType() if isinstance(declared, BooleanType | IntegralType) else declared
+
+
+def _typed_strictly(value: Column, declared: DataType) -> Column:
+    def of_struct(struct: Column) -> Column:
+        fields = [_typed_strictly(struct[field.name], field.dataType).alias(field.name) for field in declared]
+        return F.when(struct.isNotNull(), F.struct(*fields))
+
+    if _untyped(declared) == declared:
+        return value
+    if isinstance(declared, StructType):
+        return bind(value, of_struct)
+    if isinstance(declared, ArrayType):
+        return F.transform(value, lambda element: _typed_strictly(element, declared.elementType))
+    return F.when(json_type(value) == ("boolean" if declared == BooleanType() else "number"), value.try_cast(declared))
 
 
-def quote_first_number(text: Column, key: str) -> Column:
-    """Quote the number that opens an array under `key`, so that it reads as written. Spark would make 7.5 of 7.50."""
-    opening = rf'("{re.escape(key)}"\s*:\s*\[\s*)'
-    quoted = F.regexp_replace(text, rf"{opening}({_NUMBER})(?=\s*[,\]])", '$1"$2"')
-    return F.when(text.rlike(rf"{opening}-?\d+[.eE]"), quoted).otherwise(text)
+def unparsed_reason(text: Column) -> Column:
+    """Why a text could not be parsed: `BEYOND_LIMITS`, in which case it may well be JSON, or else `MALFORMED`."""
+
+    def follow(state: Column, bracket: Column) -> Column:
+        depth = state["depth"] + F.when(bracket.isin("[", "{"), 1).otherwise(-1)
+        return F.struct(depth.alias("depth"), F.greatest(depth, state["deepest"]).alias("deepest"))
+
+    brackets = F.split(F.regexp_replace(text, rf'(?s){_STRING}?+|[^"\[\]{{}}]++', ""), "")
+    start = F.struct(F.lit(0).alias("depth"), F.lit(0).alias("deepest"))
+    is_too_deep = F.aggregate(brackets, start, follow, lambda end: (end["depth"] == 0) & (end["deepest"] > MAX_DEPTH))
+    strings = F.regexp_extract_all(text, F.lit(rf"(?s){_STRING}?+\s*+:?"), 0)
+    has_long_key = F.exists(strings, lambda string: string.endswith(":") & (F.length(string) > MAX_KEY_LENGTH))
+    return F.when(is_too_deep | has_long_key, BEYOND_LIMITS).otherwise(MALFORMED)
 
 
 def as_object(value: Column) -> Column:
@@ -70,9 +162,14 @@ def as_array(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def json_text(value: Column, path: Column | str) -> Column:
+def json_text(value: Column, path: Column | str = "$") -> Column:
     """The text at a path such as `$.a[0].b`; null if a step is absent, JSON null or of the wrong shape."""
-    return F.try_variant_get(value, path, "string")
+    return restore_numbers(F.try_variant_get(value, path, "string"))
+
+
+def to_text(value: Column) -> Column:
+    """A variant as JSON, with sorted keys and its numbers as they were written."""
+    return restore_numbers(F.to_json(value))
 
 
 def json_type(value: Column) -> Column:
@@ -80,47 +177,78 @@ def json_type(value: Column) -> Column:
     sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
     return bind(
         F.lower(F.coalesce(sql_type, F.lit("void"))),
-        lambda name: F.when(name.isin("object", "array", "string", "boolean"), name)
+        lambda name: F.when((name == "string") & value.try_cast("string").startswith(_MARK), "number")
+        .when(name.isin("object", "array", "string", "boolean"), name)
         .when(name == "void", "null")
         .otherwise("number"),
     )
 
 
+def has_value(value: Column) -> Column:
+    """Whether a variant is there and is not JSON null."""
+    return value.isNotNull() & ~F.is_variant_null(value)
+
+
 def key_count(value: Column) -> Column:
     """The number of keys of a variant object; null for any other value."""
     return F.array_size(F.map_keys(as_object(value)))
 
 
+def _is_in_array(step: Step) -> bool:
+    return isinstance(step, int | EachElement)
+
+
+def _leads_to(step: Step, place: Column, child: Column) -> Column:
+    if isinstance(step, EachElement) and step.key:
+        return json_text(F.try_element_at(as_object(child), F.lit(step.key))).isin(*step.texts)
+    return F.lit(True) if isinstance(step, EachElement | EachValue) else place == step
+
+
+def values_at(value: Column, path: JsonPath) -> Column:
+    """The list of variants that a path leads to. A step of the wrong shape leads to none."""
+    if not path:
+        return F.array(value)
+    step, *rest = path
+    if _is_in_array(step):
+        children = F.filter(as_array(value), lambda child, position: _leads_to(step, position, child))
+    else:
+        children = F.map_values(F.map_filter(as_object(value), lambda key, child: _leads_to(step, key, child)))
+    return F.coalesce(F.flatten(F.transform(children, lambda child: values_at(child, tuple(rest)))), F.array())
+
+
 def replace_paths(value: Column, replacements: Mapping[JsonPath, Replacement]) -> Column:
     """Set the paths of a variant that exist, and add none.
 
-    A path is a tuple of keys and array positions. Its replacement is a column, or a function from the old
-    variant to the new value. All other values keep their JSON type, and each container is rebuilt once
-    however many paths go through it.
+    A path is a tuple of steps. Its replacement is a column, or a function from the old variant to the new value. All
+    other values keep their JSON type, and a container is rebuilt once for all the named keys or positions in it.
     """
     if () in replacements:
         new = replacements[()]
         return (new if isinstance(new, Column) else new(value)).cast("variant")
 
-    below = defaultdict(dict)
+    # Steps that may lead to the same child must not share a pass, or only the first would reach it.
+    passes = defaultdict(lambda: defaultdict(dict))
     for (step, *rest), new in replacements.items():
-        below[step][tuple(rest)] = new
+        passes[type(step) if isinstance(step, str | int) else step][step][tuple(rest)] = new
+    for number, below in enumerate(passes.values()):
+        value = bind(value, lambda edited: _edit_children(edited, below)) if number else _edit_children(value, below)
+    return value
+
 
-    def edit(step: Column, child: Column) -> Column:
+def _edit_children(value: Column, below: Mapping[Step, Mapping[JsonPath, Replacement]]) -> Column:
+    def edit(place: Column, child: Column) -> Column:
         edited = F.when(F.lit(False), child)
-        for name, rest in below.items():
-            edited = edited.when(step == name, replace_paths(child, rest))
+        for step, rest in below.items():
+            edited = edited.when(_leads_to(step, place, child), replace_paths(child, rest))
         return edited.otherwise(child)
 
-    if all(isinstance(step, int) for step in below):
+    if _is_in_array(next(iter(below))):
         rebuilt = F.transform(as_array(value), lambda child, position: edit(position, child))
-    elif all(isinstance(step, str) for step in below):
-        rebuilt = F.transform_values(as_object(value), edit)
     else:
-        raise ValueError(f"One container cannot have both keys and positions: {list(below)}")
+        rebuilt = F.transform_values(as_object(value), edit)
     return F.coalesce(F.to_variant_object(rebuilt), value)
 
 
 def rewrite_json(text: Column, replacements: Mapping[JsonPath, Replacement]) -> Column:
-    """`replace_paths` from text to text. Keys come out sorted, and malformed text becomes null."""
-    return bind(parse_variant(text), lambda value: F.to_json(replace_paths(value, replacements)))
+    """`replace_paths` from text to text. Keys come out sorted, and a text that cannot be parsed becomes null."""
+    return bind(parse_variant(text), lambda value: to_text(replace_paths(value, replacements)))

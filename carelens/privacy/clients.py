@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.dates import iso_text
-from carelens.functions.json import JsonPath, as_object, json_type, parse_variant, rewrite_json
+from carelens.functions.json import JsonPath, as_object, json_text, json_type, parse_variant, rewrite_json
 from carelens.functions.keyed import KeyedRandom
 from carelens.operators.joins import join_dimension, skew_join
 from carelens.operators.numbering import number_rows
@@ -14,7 +14,7 @@ from carelens.privacy.mapping import REGISTER_NUMBER_DIGITS, build_id_mapping, c
 from carelens.privacy.secret import resolve_secret
 from carelens.sources.files import read_name_file
 from carelens.sources.sinks import replace_table
-from carelens.sources.storage import output_folder
+from carelens.sources.storage import output_folder, stage_scope
 from carelens.sources.tables import read_table
 
 # Masked birth dates fall within this many days from this day.
@@ -109,7 +109,7 @@ def list_attributes(bodies: DataFrame) -> DataFrame:
     """One row per record and attribute, which shows at a glance what masking replaced and what it kept."""
     attributes = as_object(F.try_variant_get(parse_variant(F.col("body")), "$.attributes", "variant"))
     is_masked = F.col("attribute").isin(*NUMBER_ATTRIBUTES, *UUID_ATTRIBUTES)
-    text = F.col("value").try_cast("string")
+    text = json_text(F.col("value"))
     return bodies.select("record_id", F.explode(attributes).alias("attribute", "value")).select(
         "record_id",
         "attribute",
@@ -119,6 +119,7 @@ def list_attributes(bodies: DataFrame) -> DataFrame:
     )
 
 
+@stage_scope()
 def mask_clients(
     spark: SparkSession,
     data_dir: str,
@@ -132,7 +133,7 @@ def mask_clients(
     records = read_table(spark, data_dir, "core_records")
     mapping = build_id_mapping(records, secret, digits)
     masked = mask_identities(records, mapping, read_name_pool(spark, data_dir, name_file), secret).drop("kind")
-    return replace_table(masked, output_dir, "masked_clients") if output_dir else masked
+    return replace_table(masked, output_folder(spark, output_dir), "masked_clients")
 
 
 def mask_client_attributes(

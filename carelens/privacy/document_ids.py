@@ -3,7 +3,17 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.json import bind, json_text, json_type, key_count, parse_variant, replace_paths
+from carelens.functions.json import (
+    BEYOND_LIMITS,
+    bind,
+    json_text,
+    json_type,
+    key_count,
+    parse_variant,
+    replace_paths,
+    to_text,
+    unparsed_reason,
+)
 from carelens.operators.rows import spread, with_column_once
 from carelens.sources.sinks import replace_tables
 from carelens.sources.storage import materialize, output_folder
@@ -19,19 +29,23 @@ def _hashed_if_text(value: Column) -> Column:
 def hash_ids(doc_store: DataFrame) -> DataFrame:
     """Each `doc` with its `_id` hashed and its `_rev` reset, where it has them, and what it then holds.
 
-    A document that is no JSON object passes unchanged, and has null for `top_level_keys`.
+    A document that is no JSON object passes unchanged, with the `reason`. One beyond the parser's limits is withheld,
+    since other programs could read its original id.
     """
     edits = {("_id",): _hashed_if_text, ("_rev",): F.lit(FIRST_REVISION)}
     edited = F.col("edited")
     rows = with_column_once(
         doc_store, "edited", bind(parse_variant(F.col("doc")), lambda value: replace_paths(value, edits))
     )
-    return with_column_once(rows, "top_level_keys", key_count(edited)).select(
+    rows = with_column_once(rows, "top_level_keys", key_count(edited))
+    reason = F.col("reason")
+    return rows.withColumn("reason", F.when(F.isnull("top_level_keys"), unparsed_reason(F.col("doc")))).select(
         "doc_id",
         json_text(edited, "$._id").alias("hashed_id"),
         json_text(edited, "$._rev").alias("revision"),
         "top_level_keys",
-        F.when(F.col("top_level_keys").isNotNull(), F.to_json(edited)).otherwise(F.col("doc")).alias("doc"),
+        "reason",
+        F.when(reason.isNull(), to_text(edited)).when(reason != BEYOND_LIMITS, F.col("doc")).alias("doc"),
     )
 
 
@@ -44,7 +58,7 @@ def hash_document_ids(spark: SparkSession, data_dir: str, output_dir: str | None
     hashed = materialize(hash_ids(spread(read_table(spark, data_dir, "doc_store"), "doc_id")))
     tables = {
         "hashed_documents": hashed.select("hashed_id", "doc"),
-        "unhashed_documents": hashed.where(F.col("top_level_keys").isNull()).select("doc_id"),
+        "unhashed_documents": hashed.select("doc_id", "reason").dropna(),
     }
     replace_tables(tables, output_folder(spark, output_dir))
-    return hashed.drop("doc")
+    return hashed.drop("doc", "reason")

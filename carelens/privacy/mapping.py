@@ -2,6 +2,7 @@
 
 import hmac
 import math
+from contextlib import nullcontext
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from carelens.functions.keyed import KeyedRandom
 from carelens.operators.numbering import number_rows
 from carelens.privacy.secret import resolve_secret
 from carelens.sources.sinks import replace_table
+from carelens.sources.storage import stage_scope
 from carelens.sources.tables import read_table
 
 REGISTER_NUMBER_DIGITS = 8
@@ -72,6 +74,8 @@ def client_id_mapping(
 
     The mapping undoes the masking. It is stored only if `output_dir` is given, which should be a folder of its own.
     """
-    mapping = build_id_mapping(read_table(spark, data_dir, "core_records"), resolve_secret(secret, output_dir), digits)
-    mapping = mapping.dropna(subset=["original_id"]).drop("entity")
-    return replace_table(mapping, output_dir, "client_id_mapping") if output_dir else mapping
+    secret = resolve_secret(secret, output_dir)
+    with stage_scope() if output_dir else nullcontext():
+        mapping = build_id_mapping(read_table(spark, data_dir, "core_records"), secret, digits)
+        mapping = mapping.dropna(subset=["original_id"]).drop("entity")
+        return replace_table(mapping, output_dir, "client_id_mapping") if output_dir else mapping

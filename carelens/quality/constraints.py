@@ -7,6 +7,7 @@ from carelens.clinical.people import register_ids
 from carelens.documents.parsing import CARE_KINDS, read_documents
 from carelens.documents.views import forms, has_repeated_field, repeated_fields
 from carelens.functions.dates import wall_time
+from carelens.functions.json import BEYOND_LIMITS, MALFORMED
 from carelens.operators.checks import repeated_keys
 from carelens.operators.rows import union_all
 from carelens.sources.sinks import replace_table
@@ -19,12 +20,13 @@ def find_violations(documents: DataFrame, persons: DataFrame, stock_moves: DataF
     lacks_date = F.col("kind").isin(*CARE_KINDS) & wall_time("event_date").isNull()
     lacks_gender = (F.col("type") == "Client") & F.col("zeir_id").isNotNull() & F.col("gender").isNull()
     tests = {
-        "malformed_document": F.col("is_malformed"),
+        "malformed_document": F.col("unparsed") == MALFORMED,
+        "document_beyond_parser_limits": F.col("unparsed") == BEYOND_LIMITS,
         "missing_event_date": lacks_date,
         "missing_gender": lacks_gender,
     }
     broken_rules = F.array_compact(F.array(*[F.when(is_broken, rule) for rule, is_broken in tests.items()]))
-    # The few offending documents are set aside, so that the store is parsed once for all four of their rules.
+    # The few offending documents are set aside, so that the store is parsed once for all of their rules.
     offenders = materialize(
         documents.withColumn("broken_rules", broken_rules).where((F.size("broken_rules") > 0) | has_repeated_field())
     )

@@ -1,54 +1,121 @@
 """A census of the JSON paths in the document store, to catch schema drift and fields that masking misses."""
 
 import json
-from collections import Counter, defaultdict
+import sys
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators.rows import spread
+from carelens.functions.json import (
+    BEYOND_LIMITS,
+    as_array,
+    as_object,
+    bind,
+    json_text,
+    json_type,
+    parse_variant,
+    unparsed_reason,
+)
+from carelens.operators.rows import spread, with_column_once
+from carelens.sources.storage import materialize
 from carelens.sources.tables import read_table
 
+# How many levels the plan spells out. Forms and clients have four.
+PLANNED_LEVELS = 6
+
 _KEYS = ["doc_type", "path", "json_type"]
 _COUNTS = ["occurrences", "documents"]
-_JSON_TYPES = {
-    dict: "object",
-    list: "array",
-    str: "string",
-    int: "number",
-    float: "number",
-    bool: "boolean",
-    type(None): "null",
-}
+_ROWS_PER_BATCH = 1000
 
 
 def profile_paths(doc_store: DataFrame) -> DataFrame:
     """Per document type, path and JSON type, the number of values and of documents that have one.
 
-    No built-in function walks JSON to an unknown depth, so Python does. Each Arrow batch leaves its task already
-    counted, as a few hundred rows. The helpers are local so that executors need not have this package installed.
+    Documents are walked in the JVM and counted before the shuffle. An expression cannot recurse, so the rare ones that
+    are deeper than `PLANNED_LEVELS` are set aside whole and walked in Python, to any depth.
     """
+    root, doc = F.col("root"), F.col("doc")
+    parsed = with_column_once(doc_store.select("doc").dropna(), "root", parse_variant(doc))
+    values = F.when(as_object(root).isNotNull(), F.sort_array(_values_below(root, F.lit(""), PLANNED_LEVELS)))
+    walked = with_column_once(parsed, "values", values)
+    is_too_deep = F.when(root.isNull(), unparsed_reason(doc) == BEYOND_LIMITS).otherwise(
+        F.exists("values", lambda value: value.isNull())
+    )
+    walked = with_column_once(walked, "deep_doc", F.when(is_too_deep, doc))
+
+    def with_novelty(value: Column, place: Column) -> Column:
+        return value.withField("is_first", ~value.eqNullSafe(F.get("values", place - 1)))
+
+    counted = materialize(
+        with_column_once(walked, "doc_type", F.coalesce(json_text(root, "$.type"), F.lit("")))
+        .select(
+            "doc_type", "deep_doc", F.inline_outer(F.when(F.isnull("deep_doc"), F.transform("values", with_novelty)))
+        )
+        .groupBy("deep_doc", "doc_type", F.substr("path", F.lit(2)).alias("path"), "json_type")
+        .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("documents"))
+    )
+    shallow = counted.where(F.col("path").isNotNull()).drop("deep_doc")
+    deep = counted.where(F.col("deep_doc").isNotNull()).select("deep_doc", "occurrences")
+    if deep.isEmpty():
+        return shallow
+    both = shallow.union(_walk_to_any_depth(deep, shallow))
+    return both.groupBy(*_KEYS).agg(*[F.sum(count).alias(count) for count in _COUNTS])
+
+
+def _values_below(container: Column, path: Column, levels: int) -> Column:
+    """`(path, json_type)` of all values in a container, each path after a dot, and a null where it goes too deep."""
+
+    def child(step: Column, value: Column) -> Column:
+        return F.struct(F.concat(path, step).alias("path"), value.alias("value"))
+
+    def with_descendants(node: Column) -> Column:
+        def described(kind: Column) -> Column:
+            itself = F.array(F.struct(node["path"].alias("path"), kind.alias("json_type")))
+            below = _values_below(node["value"], node["path"], levels - 1) if levels > 1 else F.array(F.lit(None))
+            return F.when(kind.isin("object", "array"), F.concat(itself, below)).otherwise(itself)
+
+        return bind(json_type(node["value"]), described)
+
+    children = F.coalesce(
+        F.transform(
+            F.map_entries(as_object(container)), lambda entry: child(F.concat(F.lit("."), entry["key"]), entry["value"])
+        ),
+        F.transform(as_array(container), lambda element: child(F.lit("[]"), element)),
+    )
+    return F.flatten(F.transform(children, with_descendants))
+
+
+def _walk_to_any_depth(deep: DataFrame, like: DataFrame) -> DataFrame:
+    """The counts of `(text, copies)` rows. The helpers are local so that executors need not have this package."""
+
+    class Number(str):
+        """A number as it was written."""
+
+    json_types = {dict: "object", list: "array", str: "string", Number: "number", bool: "boolean", type(None): "null"}
 
     def refuse(constant: str):
         raise ValueError(f"{constant} is not JSON")
 
-    def objects_in(batch: pa.RecordBatch) -> Iterator[dict]:
-        decode = json.JSONDecoder(parse_constant=refuse).decode
-        for text in batch.column(0).to_pylist():
-            try:
-                document = decode(text)
-            except (ValueError, RecursionError):
-                continue
-            if isinstance(document, dict):
-                yield document
-
-    def typed_paths(document: dict) -> list[tuple[str, str]]:
-        found, pending = [], list(document.items())
+    def decode(text: str) -> object:
+        # Unlike the compiled scanner, the one in Python nests on the heap.
+        decoder = json.JSONDecoder(parse_int=Number, parse_float=Number, parse_constant=refuse)
+        decoder.scan_once, limit = json.scanner.py_make_scanner(decoder), sys.getrecursionlimit()
+        sys.setrecursionlimit(limit + 2 * (text.count("[") + text.count("{")))
+        try:
+            return decoder.decode(text)
+        except ValueError:
+            return None
+        finally:
+            sys.setrecursionlimit(limit)
+
+    def count_values(document: dict) -> Counter:
+        found, pending = Counter(), list(document.items())
         while pending:
             path, value = pending.pop()
-            found.append((path, _JSON_TYPES[type(value)]))
+            found[path, json_types[type(value)]] += 1
             if isinstance(value, dict):
                 pending += [(f"{path}.{key}", child) for key, child in value.items()]
             elif isinstance(value, list):
@@ -61,23 +128,17 @@ def profile_paths(doc_store: DataFrame) -> DataFrame:
         return "" if value is None else text.encode(errors="replace").decode()
 
     def count_paths(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            occurrences, documents = defaultdict(Counter), defaultdict(Counter)
-            for document in objects_in(batch):
-                doc_type, paths = as_text(document.get("type")), typed_paths(document)
-                occurrences[doc_type].update(paths)
-                documents[doc_type].update(set(paths))
-            rows = [
-                (doc_type, as_text(path), json_type, count, documents[doc_type][path, json_type])
-                for doc_type, counts in occurrences.items()
-                for (path, json_type), count in counts.items()
-            ]
-            if rows:
-                yield pa.record_batch([list(column) for column in zip(*rows)], names=_KEYS + _COUNTS)
-
-    schema = ", ".join([f"{key} string" for key in _KEYS] + [f"{count} bigint" for count in _COUNTS])
-    counted = doc_store.select("doc").dropna().mapInArrow(count_paths, schema)
-    return counted.groupBy(*_KEYS).agg(*[F.sum(count).alias(count) for count in _COUNTS])
+        for text, copies in (row for batch in batches for row in zip(*batch.to_pydict().values())):
+            if isinstance(document := decode(text), dict):
+                doc_type, counts = as_text(document.get("type")), list(count_values(document).items())
+                for start in range(0, len(counts), _ROWS_PER_BATCH):
+                    rows = [
+                        (doc_type, as_text(path), kind, count * copies, copies)
+                        for (path, kind), count in counts[start : start + _ROWS_PER_BATCH]
+                    ]
+                    yield pa.record_batch([list(column) for column in zip(*rows)], names=_KEYS + _COUNTS)
+
+    return deep.mapInArrow(count_paths, like.schema)
 
 
 def document_path_profile(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ import pytest
 from carelens.documents.uploads import ingest_upload_batches, merge_uploads, open_envelopes, upsert_uploaded_documents
 from carelens.documents.views import refresh_document_views
 from carelens.reports import births, stock, visits
-from carelens.sources.sinks import read_export, read_latest_version
+from carelens.sources.sinks import read_export
 from carelens.sources.tables import read_table
 from tests.support import at, client, document, form, location, records, rows, write_tables
 
@@ -155,7 +155,7 @@ def test_a_refresh_replaces_the_views_and_lists_what_needs_attention(spark, regi
     assert len(counts) == 14
     filled = {name: count for name, count in counts.items() if count}
     assert filled == {"event": 1, "aefi_event": 1, "aefi_event_obs": 4}
-    assert rows(spark.read.parquet(f"{tmp_path}/malformed_documents")) == [("none",)]
+    assert rows(spark.read.parquet(f"{tmp_path}/malformed_documents")) == [("none", "malformed")]
     assert rows(spark.read.parquet(f"{tmp_path}/repeated_fields")) == [("aefi", "a1", "Reaction", 2)]
 
 
@@ -195,7 +195,15 @@ def test_a_merge_keeps_unknown_fields_and_merging_again_changes_nothing(spark, t
     assert outcomes == [("a", "updated"), ("b", "kept"), ("c", "inserted")]
     assert rows(spark.read.parquet(f"{tmp_path}/documents_without_id"), "item_index") == [(3,)]
 
-    merged = read_latest_version(spark, tmp_path, "doc_store").select("doc_id", "doc")
+    merged = read_table(spark, tmp_path, "doc_store")
     assert json.loads(records(merged.where("doc_id = 'a'"))[0]["doc"]) == newer
     again = merge_uploads(merged, open_envelopes(read_table(spark, data_dir, "inbox")))
     assert rows(again, "doc_id", "doc", "outcome") == [(*row, "kept") for row in rows(merged)]
+
+
+def test_two_nights_of_uploads_accumulate(spark, tmp_path):
+    for night in ("first", "second"):
+        inbox = [{"message_id": 1, "channel": "sync", "body": json.dumps({"events": [{"id": night}]})}]
+        data_dir = write_tables(tmp_path / night, doc_store=[document("old")], inbox=inbox)
+        merged = upsert_uploaded_documents(spark, data_dir, tmp_path / "out")
+    assert rows(merged, "doc_id", "outcome") == [("first", "kept"), ("old", "kept"), ("second", "inserted")]

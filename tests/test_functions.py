@@ -9,13 +9,14 @@ from hypothesis import settings as hypothesis_settings
 from pyspark.sql import functions as F
 
 from carelens.functions import dates, doses, lists, text
-from carelens.functions.json import json_type, parse_leniently, parse_variant, quote_first_number, rewrite_json
+from carelens.functions.json import json_type, parse_leniently, parse_variant, rewrite_json
 from carelens.functions.keyed import KeyedRandom
 from carelens.schedule import DOSES, DOSES_BY_VISIT
 from tests.support import UUID_4, at, evaluate, settings
 
 # Broken on purpose, and made up for these tests.
 MALFORMED = [None, "", " ", '{"a":1', '{"a":1,}', '{"a":1},', '{"a":1}}', '{"a":1} x', "{'a':1}", '{"a":NaN}', "{},{}"]
+MALFORMED += ['{"a":1}],"x":[1', '1],"value":[{"a":1}', '{"a":01.5}', '{1.5:2}', '{"a":1.}', '{"a":"\t"}']
 
 
 def check(spark, expression, cases: dict, data_type: str = "string"):
@@ -130,12 +131,6 @@ def test_a_misshapen_field_spoils_nothing_else(spark):
     assert found.asDict(True) == {"items": [None, {"v": None}, {"v": ["true", "12"]}], "after": "kept"}
 
 
-def test_numbers_are_quoted_only_under_the_key(spark):
-    inside_text = json.dumps({"note": '"values":[1.50]'})
-    cases = {'{"values": [7.50, 1.0]}': '{"values": ["7.50", 1.0]}', '{"values":[01.5]}': '{"values":[01.5]}'}
-    check(spark, quote_first_number(F.col("x"), "values"), cases | {inside_text: inside_text})
-
-
 def test_json_types(spark):
     cases = {"{}": "object", '[{"a":1}]': "array", '"1"': "string", "1": "number", "1.5": "number", "1e40": "number"}
     check(spark, json_type(parse_variant(F.col("x"))), cases | {"true": "boolean", "null": "null"})
