@@ -28,9 +28,12 @@ def usable_movements(stock_moves: DataFrame) -> DataFrame:
     """The movements that have an account, a quantity and a time, cut down to the columns that tell them apart."""
     is_complete = F.col("providerid").isNotNull() & F.col("value").isNotNull() & F.col("date_created").isNotNull()
     return stock_moves.where(is_complete & F.col("vaccine_type_id").isin(*STOCK_TYPE_NAMES)).select(
-        F.lower(
-            "providerid"
-        ).alias("provider"), "vaccine_type_id", "transaction_type", "to_from", "value", "date_created"
+        F.lower("providerid").alias("provider"),
+        "vaccine_type_id",
+        "transaction_type",
+        "to_from",
+        "value",
+        "date_created",
     )
 
 

@@ -1,6 +1,8 @@
 """Live lists that gain and lose rows: children who are not growing, and events that never became encounters."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from functools import partial
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.clinical.weights import plausible_weights
@@ -13,6 +15,9 @@ from carelens.sources.storage import materialize, output_folder
 from carelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 from carelens.streaming.tables import KeyedTable
 
+# Enough to number every day that a timestamp can lie on.
+_DAY_BITS = 28
+
 
 def weight_alert_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     schema = "person_id bigint, weighed_on date, weight double, previous_on date, previous_weight double"
@@ -21,52 +26,39 @@ def weight_alert_table(spark: SparkSession, output_dir: str) -> KeyedTable:
 
 def unpushed_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     schema = "event_id string, uuid string, event_type string, stored_at timestamp_ntz"
-    return KeyedTable(spark, f"{output_dir}/unpushed_events", ["event_id"], schema)
-
-
-def _last_two_days(weighings: DataFrame) -> DataFrame:
-    """Per person, the list of their latest weighing and the one of the weighing day before, which may be null."""
-    days = weighings.groupBy("person_id", "day").agg(F.max(F.struct("day", "obs_id", "weight")).alias("weighing"))
-    history = Window.partitionBy("person_id").orderBy("day")
-    return (
-        days.withColumn("recent", F.array("weighing", F.lag("weighing").over(history)))
-        .withColumn("is_latest", F.lead("day").over(history).isNull())
-        .where("is_latest")
-        .select("person_id", "recent")
-    )
+    return KeyedTable(spark, f"{output_dir}/unpushed_events", ["event_id"], schema, lookup=["uuid"])
+
+
+def _last_two_days(weights: DataFrame) -> DataFrame:
+    """Per person, the `latest` weighing and the `previous` day's, from an aggregate of fixed size.
+
+    An earlier day's number has a 0 in the highest bit in which it differs from the latest day's. So it is enough to
+    keep, for each bit, the latest weighing among the days that have a 0 there.
+    """
+    day = F.to_date("obs_datetime")
+    weighing = F.struct(day.alias("day"), "obs_id", "weight")
+    day_number = F.unix_date(day) + (1 << _DAY_BITS - 1)
+    by_bit = [F.max(F.when(F.bit_get(day_number, F.lit(bit)) == 0, weighing)) for bit in range(_DAY_BITS)]
+    kept = weights.groupBy("person_id").agg(F.max(weighing).alias("latest"), F.array(*by_bit).alias("others"))
+    earlier = F.filter("others", lambda other: other["day"] < F.col("latest.day"))
+    return kept.select("person_id", "latest", F.array_max(earlier).alias("previous"))
 
 
 def stream_weight_alerts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a live list of the children whose latest weighing shows no gain.
-
-    A child's last two weighing days are all the state there is: an older day can never matter again, whatever
-    arrives later.
-    """
+    """Keep a live list of the children whose latest weighing shows no gain."""
     output_dir = output_folder(spark, output_dir)
-    state_schema = "person_id bigint, recent array<struct<day: date, obs_id: bigint, weight: double>>"
-    state = KeyedTable(spark, f"{output_dir}/recent_weighings", ["person_id"], state_schema)
     alerts = weight_alert_table(spark, output_dir)
-    latest, previous = F.col("recent")[0], F.col("recent")[1]
-
-    def apply_batch(weighings: DataFrame, batch_id: int) -> None:
-        known = state.read(before=batch_id, matching=weighings).select("person_id", F.inline(F.array_compact("recent")))
-        changed = materialize(_last_two_days(known.unionByName(weighings)))
-        state.upsert(changed, batch_id)
-        compared = changed.select(
-            "person_id",
-            latest["day"].alias("weighed_on"),
-            latest["weight"].alias("weight"),
-            previous["day"].alias("previous_on"),
-            previous["weight"].alias("previous_weight"),
-        )
-        is_fine = F.col("previous_weight").isNull() | (F.col("weight") > F.col("previous_weight"))
-        alerts.upsert(compared, batch_id, remove=is_fine)
-
-    weights = plausible_weights(stream_table(spark, data_dir, "obs", pace))
-    weighings = weights.select("person_id", F.to_date("obs_datetime").alias("day"), "obs_id", "weight")
-    run_stream(weighings, apply_batch, output_dir, pace)
+    compared = _last_two_days(plausible_weights(stream_table(spark, data_dir, "obs", pace))).select(
+        "person_id",
+        F.col("latest.day").alias("weighed_on"),
+        "latest.weight",
+        F.col("previous.day").alias("previous_on"),
+        F.col("previous.weight").alias("previous_weight"),
+    )
+    is_fine = F.col("previous_weight").isNull() | (F.col("weight") > F.col("previous_weight"))
+    run_stream(compared, partial(alerts.upsert, remove=is_fine), output_dir, pace)
     return alerts.read()
 
 
@@ -106,9 +98,9 @@ def stream_unpushed_events(
         receipts.accumulate(
             received, batch_id, first_received=F.min("first_received"), last_received=F.max("last_received")
         )
-        listed = skew_join(unpushed.read(before=batch_id), received.select("uuid").distinct(), "uuid", "left_semi")
+        listed = unpushed.read(before=batch_id, matching=received)
         new_events = rows.where(F.col("event_id").isNotNull())
-        open_events = union_all([new_events, listed.withColumn("is_listed", F.lit(True))])
+        open_events = materialize(union_all([new_events, listed.withColumn("is_listed", F.lit(True))]))
         pushed = _pushed_in_time(open_events, receipts, batch_id)
         checked = mark_matches(open_events, pushed, ["event_id"], "is_pushed")
         unpushed.upsert(checked.where(F.col("is_listed") | ~F.col("is_pushed")), batch_id, remove=F.col("is_pushed"))

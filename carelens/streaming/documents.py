@@ -8,7 +8,7 @@ from carelens.documents.uploads import UPLOAD_CHANNEL, document_versions, open_e
 from carelens.documents.views import answer_rows, clients
 from carelens.functions.dates import wall_date
 from carelens.operators.rows import latest_per_key
-from carelens.sources.storage import materialize, output_folder
+from carelens.sources.storage import output_folder
 from carelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 from carelens.streaming.tables import KeyedTable
 
@@ -24,7 +24,7 @@ def answer_table(spark: SparkSession, output_dir: str) -> KeyedTable:
         event_id string, standing struct<version: bigint, was_stored: boolean, arrival: {_ARRIVAL}>,
         kind string, base_entity_id string, answers array<struct<field: string, value: string>>
     """
-    return KeyedTable(spark, f"{output_dir}/form_answers", ["event_id"], schema)
+    return KeyedTable(spark, f"{output_dir}/form_answers", ["event_id"], schema, order=["standing"])
 
 
 def client_table(spark: SparkSession, output_dir: str) -> KeyedTable:
@@ -52,7 +52,8 @@ def _answer_entries(documents: DataFrame, arrival: Column) -> DataFrame:
 def apply_uploads(documents: DataFrame, inbox: DataFrame, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Store the documents' answers once, apply a stream of uploads to them, and return one row per current answer.
 
-    The version of a document with the highest standing wins, so the order of arrival does not matter.
+    The version of a document with the highest standing wins, so the order of arrival does not matter, and a batch
+    need not look at what is stored.
     """
     table = answer_table(documents.sparkSession, output_dir)
     table.seed(_answer_entries(documents, F.lit(None).cast(_ARRIVAL)))
@@ -60,10 +61,7 @@ def apply_uploads(documents: DataFrame, inbox: DataFrame, output_dir: str, pace:
     def apply_batch(messages: DataFrame, batch_id: int) -> None:
         versions = document_versions(open_envelopes(upload_messages(messages)))
         entries = _answer_entries(parse_documents(versions, keep=["doc_id", "arrival"]), F.col("arrival"))
-        uploaded = materialize(latest_per_key(entries, ["event_id"], ["standing"]))
-        held = table.read(before=batch_id, matching=uploaded).select("event_id", F.col("standing").alias("held"))
-        is_better = F.col("held").isNull() | (F.col("standing") > F.col("held"))
-        table.upsert(uploaded.join(held, "event_id", "left").where(is_better), batch_id)
+        table.upsert(latest_per_key(entries, ["event_id"], ["standing"]), batch_id)
 
     run_stream(inbox.where(F.col("channel") == UPLOAD_CHANNEL), apply_batch, output_dir, pace)
     return answer_rows(table.read())

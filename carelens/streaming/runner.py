@@ -5,14 +5,21 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
+from carelens.session import require_settings
 from carelens.sources.schemas import SCHEMAS
-from carelens.sources.storage import exists, materialize, stage_scope
-from carelens.sources.tables import extract_path
+from carelens.sources.storage import materialize, session_settings, stage_scope
+from carelens.sources.tables import find_table
 
 BatchHandler = Callable[[DataFrame, int], None]
 
+# No record is ever too late, so streaming state grows with the register and has to live off the heap.
+_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
+_STATE_OFF_HEAP = {
+    _PROVIDER: "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -27,27 +34,11 @@ CATCH_UP = Pace()
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
     """A table's rows as they arrive in new files."""
-    if not exists(spark, extract_path(data_dir, name)):
-        raise FileNotFoundError(extract_path(data_dir, name))
+    require_settings(spark)
     # As a pattern, the path may name a single file as well as a folder.
-    pattern = f"{data_dir}/{{{name}}}.parquet"
-    return spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch).parquet(pattern)
-
-
-def first_arrivals(stream: DataFrame) -> DataFrame:
-    """Each distinct row, in the batch in which it first arrives and never again, however late a copy comes.
-
-    `dropDuplicates` on a stream sends all copies of a row to one task. This is an aggregate, so copies are combined
-    before the shuffle; a row is new while the first and the last batch that held it are the same.
-    """
-    batch_time = F.col("_batch_time")
-    return (
-        stream.withColumn("_batch_time", F.current_timestamp())
-        .groupBy(*stream.columns)
-        .agg((F.min(batch_time) == F.max(batch_time)).alias("_is_new"))
-        .where("_is_new")
-        .drop("_is_new")
-    )
+    folder, _, table = find_table(spark, data_dir, name).rpartition("/")
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
+    return reader.parquet(f"{folder}/{{{table}}}")
 
 
 @stage_scope()
@@ -63,7 +54,10 @@ def run_stream(stream: DataFrame, handle_batch: BatchHandler, output_dir: str, p
     """
     trigger = {"processingTime": f"{pace.poll_seconds} seconds"} if pace.poll_seconds else {"availableNow": True}
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{output_dir}/_checkpoint")
-    query = writer.foreachBatch(partial(handle_stored, stream.sparkSession, handle_batch)).trigger(**trigger).start()
+    spark = stream.sparkSession
+    is_on_heap = spark.conf.get(_PROVIDER).endswith("HDFSBackedStateStoreProvider")
+    with session_settings(spark, _STATE_OFF_HEAP if is_on_heap else {}):
+        query = writer.foreachBatch(partial(handle_stored, spark, handle_batch)).trigger(**trigger).start()
     try:
         query.awaitTermination()
     finally:

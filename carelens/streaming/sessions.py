@@ -2,17 +2,20 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.functions.dates import time_literal
 from carelens.operators.joins import skew_join
-from carelens.sources.storage import output_folder
+from carelens.operators.rows import union_all
+from carelens.sources.storage import materialize, output_folder
 from carelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 from carelens.streaming.tables import KeyedTable
 
 MAX_GAP_MINUTES = 30
 
+_SLOT = ["provider_id", "slot"]
+
 
 def activity_table(spark: SparkSession, output_dir: str) -> KeyedTable:
     """What arrived per provider, patient and slot of time, where a slot is as long as the longest allowed pause."""
@@ -20,7 +23,20 @@ def activity_table(spark: SparkSession, output_dir: str) -> KeyedTable:
         provider_id bigint, slot bigint, patient_id bigint,
         first_arrival timestamp_ntz, last_arrival timestamp_ntz, encounters bigint, oldest_visit timestamp_ntz
     """
-    return KeyedTable(spark, f"{output_dir}/upload_activity", ["provider_id", "slot", "patient_id"], schema)
+    return KeyedTable(spark, f"{output_dir}/upload_activity", [*_SLOT, "patient_id"], schema, lookup=_SLOT)
+
+
+def session_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+    schema = """
+        provider_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, encounters bigint, patients bigint,
+        oldest_visit timestamp_ntz
+    """
+    keys = ["provider_id", "session_start"]
+    return KeyedTable(spark, f"{output_dir}/provider_sessions", keys, schema, lookup=["provider_id"])
+
+
+def _slot_of(time: str) -> Column:
+    return F.floor(F.timestamp_diff("MINUTE", time_literal(datetime.min), F.col(time)) / MAX_GAP_MINUTES)
 
 
 def sessions_of(activity: DataFrame) -> DataFrame:
@@ -51,15 +67,31 @@ def sessions_of(activity: DataFrame) -> DataFrame:
     )
 
 
+def _update_sessions(sessions: KeyedTable, activity: KeyedTable, touched: DataFrame, batch_id: int) -> None:
+    """Chain anew the `touched` slots and the stored sessions that lie in or next to one. No other can have changed."""
+
+    def slots(margin: int) -> Column:
+        return F.explode(F.sequence(_slot_of("session_start") - margin, _slot_of("session_end") + margin)).alias("slot")
+
+    stored = sessions.read(before=batch_id, matching=touched).select(*sessions.keys, "session_end")
+    affected = materialize(
+        stored.select("*", slots(margin=1)).join(touched, _SLOT, "left_semi").drop("slot").distinct()
+    )
+    needed = affected.select("provider_id", slots(margin=0)).union(touched)
+    chained = materialize(sessions_of(activity.read(before=batch_id + 1, matching=needed)))
+    absorbed = affected.join(chained, list(sessions.keys), "left_anti")
+    sessions.upsert(union_all([chained, absorbed]), batch_id, remove=F.col("encounters").isNull())
+
+
 def stream_provider_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Group each provider's arriving encounters into upload sessions.
+    """Keep a table of upload sessions current from each provider's arriving encounters.
 
     No session is ever closed for good, so a row that comes out of order still counts and can join two of them.
     """
     output_dir = output_folder(spark, output_dir)
-    activity = activity_table(spark, output_dir)
+    activity, sessions = activity_table(spark, output_dir), session_table(spark, output_dir)
 
     def add_batch(arrivals: DataFrame, batch_id: int) -> None:
         activity.accumulate(
@@ -70,14 +102,14 @@ def stream_provider_sessions(
             encounters=F.sum("encounters"),
             oldest_visit=F.min("oldest_visit"),
         )
+        _update_sessions(sessions, activity, arrivals.select(*_SLOT).distinct(), batch_id)
 
-    minute = F.timestamp_diff("MINUTE", time_literal(datetime.min), F.col("date_created"))
     arrivals = (
         stream_table(spark, data_dir, "encounters", pace)
         .where(F.col("provider_id").isNotNull())
         .select(
             "provider_id",
-            F.floor(minute / MAX_GAP_MINUTES).alias("slot"),
+            _slot_of("date_created").alias("slot"),
             "patient_id",
             F.col("date_created").alias("first_arrival"),
             F.col("date_created").alias("last_arrival"),
@@ -86,4 +118,4 @@ def stream_provider_sessions(
         )
     )
     run_stream(arrivals, add_batch, output_dir, pace)
-    return sessions_of(activity.read())
+    return sessions.read()

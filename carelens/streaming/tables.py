@@ -10,66 +10,103 @@ from pyspark.sql.types import StructType
 from carelens.operators.rows import latest_per_key, no_rows
 from carelens.sources.storage import folder_values, is_complete, marked_writer
 
-_BEFORE_FIRST_BATCH = -1
+_SEED = -1
+_BUCKETS = 1 << 16
+# Beyond this many buckets a lookup would touch most pages of a file anyway.
+_MAX_BUCKETS_TO_SEEK = 128
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A snapshot of the table, and a folder of changed rows for each batch since.
+    """One folder of changed rows per batch. Of a key's rows the one that is greatest in `order` counts.
 
-    A batch writes only what it changed, under its own id, so that writing it again after a failure does no harm.
-    Every `snapshot_every` batches the changes are folded into a new snapshot. Folders older than the last two
-    snapshots are never read again, and an operator may delete them.
+    A batch writes under its own id, so writing it again after a failure does no harm. Every `fold_every`-th folder also
+    takes in those since the last such one, and so on for the powers of that number. A row is thus rewritten a
+    logarithmic number of times, and a reader opens as many folders. An operator may delete the folders taken in.
+
+    Rows lie sorted by a hash of their `lookup` columns, by default the keys, so a small batch reads only a few pages.
     """
 
     spark: SparkSession
     path: str
     keys: Sequence[str]
     schema: str
-    snapshot_every: int = 20
+    lookup: Sequence[str] = ()
+    order: Sequence[str] = ("_batch",)
+    fold_every: int = 16
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now or were `before` a batch: all, or those with the key of a `matching` row."""
-        snapshot_ids = self._batches("snapshot", before)[-1:]
-        change_ids = self._batches("changes", before, after=max(snapshot_ids, default=_BEFORE_FIRST_BATCH))
-        snapshot = self._load("snapshot", snapshot_ids, self.schema)
-        changes = self._load("changes", change_ids, f"{self.schema}, _batch bigint, _removed boolean")
+        """The rows as they are now or were `before` a batch: all, or those that `matching` rows look up."""
+        rows = self._load(self._covering(before, since=_SEED))
         if matching is not None:
-            wanted = matching.select(*self.keys).distinct()
-            snapshot, changes = (rows.join(wanted, list(self.keys), "left_semi") for rows in (snapshot, changes))
-        if len(change_ids) > 1:
-            changes = latest_per_key(changes, self.keys, ["_batch"])
-        untouched = snapshot.join(changes, list(self.keys), "left_anti")
-        return changes.where("NOT _removed").select(snapshot.columns).unionByName(untouched)
+            wanted = matching.select(*self._typed(self.lookup or self.keys)).distinct()
+            buckets = wanted.select(self._bucket()).distinct().take(_MAX_BUCKETS_TO_SEEK + 1)
+            if len(buckets) <= _MAX_BUCKETS_TO_SEEK:
+                rows = rows.where(_is_any_bucket([bucket for (bucket,) in buckets]))
+            rows = rows.join(wanted, wanted.columns, "left_semi")
+        current = latest_per_key(rows, self.keys, self.order).where("NOT _removed")
+        return current.select(*StructType.fromDDL(self.schema).names)
 
     def seed(self, rows: DataFrame) -> None:
-        """Give the table its first contents, unless it has them."""
-        if not self._batches("snapshot"):
-            self._write(rows, "snapshot", _BEFORE_FIRST_BATCH)
+        """Give the table its first contents, unless it has them. They are never rewritten."""
+        if not is_complete(self.spark, self._folder(_SEED)):
+            self.upsert(rows, _SEED)
 
     def upsert(self, rows: DataFrame, batch_id: int, remove: Column | None = None) -> None:
         """Insert or replace rows, one per key; a row that meets `remove` deletes its key instead."""
         removed = F.lit(False) if remove is None else remove
-        batch = F.lit(batch_id).cast("bigint")
-        self._write(rows, "changes", batch_id, batch.alias("_batch"), removed.alias("_removed"))
-        if (batch_id + 1) % self.snapshot_every == 0 and not self._batches("snapshot", after=batch_id - 1):
-            self._write(self.read(before=batch_id + 1), "snapshot", batch_id)
+        changes = rows.select(*self._typed(), F.lit(batch_id).cast("bigint").alias("_batch"), removed.alias("_removed"))
+        changes = changes.withColumn("_bucket", self._bucket())
+        if taken_in := self._covering(batch_id, since=batch_id + 1 - self._span(batch_id)):
+            changes = latest_per_key(changes.unionByName(self._load(taken_in)), self.keys, self.order)
+        laid_out = changes.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
+        marked_writer(laid_out).mode("overwrite").parquet(self._folder(batch_id))
 
     def accumulate(self, rows: DataFrame, batch_id: int, **totals: Column) -> None:
         """Combine rows with the stored ones of the same key, by an aggregate for each other column."""
-        both = self.read(before=batch_id, matching=rows).unionByName(rows)
-        self.upsert(both.groupBy(*self.keys).agg(*[total.alias(name) for name, total in totals.items()]), batch_id)
+        stored = self.read(before=batch_id, matching=rows).withColumn("_is_new", F.lit(False))
+        both = stored.unionByName(rows.withColumn("_is_new", F.lit(True))).groupBy(*self.keys)
+        combined = both.agg(
+            F.bool_or("_is_new").alias("_is_new"), *[total.alias(name) for name, total in totals.items()]
+        )
+        self.upsert(combined.where("_is_new"), batch_id)
+
+    def _span(self, batch_id: int) -> int:
+        """How many batches a batch's folder holds."""
+        span = 1
+        while batch_id != _SEED and (batch_id + 1) % (span * self.fold_every) == 0:
+            span *= self.fold_every
+        return span
+
+    def _covering(self, before: int | None, since: int) -> list[int]:
+        """The fewest complete folders that hold all batches of a range."""
+        chosen = []
+        for batch_id in sorted(map(int, folder_values(self.spark, self.path, "batch")), reverse=True):
+            is_wanted = since <= batch_id and (before is None or batch_id < before)
+            if is_wanted and is_complete(self.spark, self._folder(batch_id)):
+                chosen.append(batch_id)
+                before = batch_id + 1 - self._span(batch_id)
+        return chosen
 
-    def _batches(self, name: str, before: int | None = None, after: int | None = None) -> list[int]:
-        batch_ids = sorted(map(int, folder_values(self.spark, self.path, name)))
-        wanted = [each for each in batch_ids if (after is None or each > after) and (before is None or each < before)]
-        return [each for each in wanted if is_complete(self.spark, f"{self.path}/{name}={each}")]
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.path}/batch={batch_id}"
 
-    def _load(self, name: str, batch_ids: Sequence[int], schema: str) -> DataFrame:
+    def _load(self, batch_ids: Sequence[int]) -> DataFrame:
+        schema = StructType.fromDDL(f"{self.schema}, _batch bigint, _removed boolean, _bucket int")
         if not batch_ids:
-            return no_rows(self.spark, StructType.fromDDL(schema))
-        return self.spark.read.schema(schema).parquet(*[f"{self.path}/{name}={batch_id}" for batch_id in batch_ids])
+            return no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).parquet(*map(self._folder, batch_ids))
+
+    def _typed(self, names: Sequence[str] = ()) -> list[Column]:
+        declared = StructType.fromDDL(self.schema)
+        return [F.col(name).cast(declared[name].dataType) for name in names or declared.names]
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*(self.lookup or self.keys)), _BUCKETS)
+
 
-    def _write(self, rows: DataFrame, name: str, batch_id: int, *extra: Column) -> None:
-        typed = [F.col(field.name).cast(field.dataType) for field in StructType.fromDDL(self.schema)]
-        marked_writer(rows.select(*typed, *extra)).mode("overwrite").parquet(f"{self.path}/{name}={batch_id}")
+def _is_any_bucket(buckets: Sequence[int]) -> str:
+    """Spelt with OR, since Parquet skips pages for each such term but for a long IN list only by its range."""
+    if len(buckets) <= 1:
+        return f"_bucket = {buckets[0]}" if buckets else "false"
+    return f"({_is_any_bucket(buckets[::2])} OR {_is_any_bucket(buckets[1::2])})"

@@ -1,7 +1,7 @@
 """Running totals that count every record once, however late or often it arrives.
 
-There is no watermark, because tablets that were offline for months still count. The state therefore keeps one
-small entry per distinct record.
+There is no watermark, because tablets that were offline for months still count. Spark's state store therefore keeps
+the totals and one small entry for each thing that could come again. A batch never reads the stored tables.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +13,9 @@ from carelens.documents.answers import vaccination_forms
 from carelens.documents.parsing import parse_documents
 from carelens.functions.dates import local_time
 from carelens.functions.doses import dose_names
+from carelens.operators.rows import union_all
 from carelens.sources.storage import output_folder
-from carelens.streaming.runner import CATCH_UP, Pace, first_arrivals, run_stream, stream_table
+from carelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
 from carelens.streaming.tables import KeyedTable
 
 
@@ -34,25 +35,15 @@ def stream_daily_doses(
     """Keep the daily counts of each dose current as vaccination forms arrive."""
     output_dir = output_folder(spark, output_dir)
     documents = parse_documents(stream_table(spark, data_dir, "doc_store", pace), ["vaccination"])
-    counted = (
-        vaccination_forms(documents.where(~F.lower("provider_id").eqNullSafe(DEMO_USERNAME)))
-        .select(
-            F.col("day").alias("event_date"),
-            F.explode(dose_names(F.col("doses"))).alias("dose"),
-            F.col("base_entity_id").alias("children"),
-            F.col("doc_id").alias("submissions"),
-        )
-        .unpivot(["event_date", "dose"], ["children", "submissions"], "total", "member")
+    given = vaccination_forms(documents.where(~F.lower("provider_id").eqNullSafe(DEMO_USERNAME))).select(
+        F.col("day").alias("event_date"), F.explode(dose_names(F.col("doses"))).alias("dose"), "base_entity_id"
     )
     table = daily_dose_table(spark, output_dir)
-
-    def add_batch(new: DataFrame, batch_id: int) -> None:
-        counts = new.groupBy(*table.keys).agg(
-            *[F.count_if(F.col("total") == total).alias(total) for total in ("children", "submissions")]
-        )
-        table.accumulate(counts, batch_id, children=F.sum("children"), submissions=F.sum("submissions"))
-
-    run_stream(first_arrivals(counted), add_batch, output_dir, pace)
+    # No document comes twice, so only the children need to be remembered.
+    first_of_child = given.dropDuplicates().withColumn("is_first", F.lit(True))
+    counts = union_all([first_of_child, given]).groupBy(*table.keys)
+    counts = counts.agg(F.count("is_first").alias("children"), F.count_if(F.isnull("is_first")).alias("submissions"))
+    run_stream(counts, table.upsert, output_dir, pace)
     return table.read()
 
 
@@ -62,19 +53,11 @@ def stream_stock_balances(
     """Keep every provider's balance of each vaccine current from the stream of stock movements."""
     output_dir = output_folder(spark, output_dir)
     table = balance_table(spark, output_dir)
-
-    def add_batch(new: DataFrame, batch_id: int) -> None:
-        changes = new.groupBy(*ACCOUNT).agg(
-            F.sum("value").alias("balance"),
-            F.count("*").alias("movements"),
-            local_time(F.max("date_created")).alias("last_moved_at"),
-        )
-        table.accumulate(
-            changes, batch_id, balance=F.sum("balance"), movements=F.sum("movements"), last_moved_at=F.max(
-                "last_moved_at"
-            )
-        )
-
-    movements = usable_movements(stream_table(spark, data_dir, "stock_moves", pace))
-    run_stream(first_arrivals(movements), add_batch, output_dir, pace)
+    movements = usable_movements(stream_table(spark, data_dir, "stock_moves", pace)).dropDuplicates()
+    balances = movements.groupBy(*ACCOUNT).agg(
+        F.sum("value").alias("balance"),
+        F.count("*").alias("movements"),
+        local_time(F.max("date_created")).alias("last_moved_at"),
+    )
+    run_stream(balances, table.upsert, output_dir, pace)
     return table.read().withColumn("out_of_stock", F.col("balance") <= 0)

@@ -9,12 +9,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from carelens.jobs import JOBS
 from carelens.sources.schemas import SCHEMAS
-from carelens.streaming import alerts, messages, runner, sessions
+from carelens.streaming import alerts, messages, runner, sessions, totals
 from carelens.streaming.tables import KeyedTable
-from tests.support import arrow_table, assert_matches_sql, at, encounter, frame, observation, read_rows, rows
+from tests.support import (
+    arrow_table,
+    assert_matches_sql,
+    at,
+    encounter,
+    form,
+    frame,
+    observation,
+    read_rows,
+    rows,
+    settings,
+)
 
 STREAMED_TABLES = {
     "stream_contact_status": ["inbox"],
@@ -95,14 +107,15 @@ def test_a_late_row_exactly_one_gap_from_both_joins_two_sessions(spark, tmp_path
     def after(*minutes: int) -> list[tuple]:
         arrivals = [at("2018-03-01 08:10") + timedelta(minutes=minute) for minute in minutes]
         deliver(tmp_path, "encounters", [encounter(1, 2, provider_id=5, date_created=time) for time in arrivals])
-        return rows(sessions.stream_provider_sessions(spark, tmp_path, tmp_path / "out"), "encounters", "patients")
+        sessions.stream_provider_sessions(spark, tmp_path, tmp_path / "out")
+        return rows(sessions.session_table(spark, tmp_path / "out").read(), "encounters", "patients")
 
-    assert after(0, 60) == [(1, 1), (1, 1)]
-    assert after(30) == [(3, 1)]
+    assert after(0, 60, 85, 110, 141) == [(1, 1), (1, 1), (3, 1)]
+    assert after(30) == [(1, 1), (5, 1)]
 
 
-def test_a_keyed_table_equals_a_dictionary_across_snapshots_and_repeated_batches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["k"], "k int, v int", snapshot_every=2)
+def test_a_keyed_table_equals_a_dictionary_across_folds_and_repeated_batches(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["k"], "k int, v int", fold_every=2)
     assert rows(table.read()) == []
     table.seed(frame(spark, [(1, 1), (9, 9)], table.schema))
     table.seed(frame(spark, [(8, 8)], table.schema))
@@ -117,6 +130,33 @@ def test_a_keyed_table_equals_a_dictionary_across_snapshots_and_repeated_batches
         assert rows(table.read(before=batch_id)) == earlier
 
 
+def test_a_small_batch_neither_scans_nor_rewrites_a_large_table(spark, tmp_path):
+    def bytes_read() -> int:
+        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
+
+    def bytes_stored() -> int:
+        return sum(path.stat().st_size for path in tmp_path.rglob("part-*"))
+
+    table = KeyedTable(spark, str(tmp_path), ["k"], "k bigint, v bigint", fold_every=2)
+    table.seed(spark.range(4_000_000).select(F.col("id").alias("k"), F.hash("id").alias("v")))
+    stored, read = bytes_stored(), bytes_read()
+    batch = frame(spark, [(key, 1) for key in range(10)], table.schema)
+    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        for batch_id in range(2):
+            table.accumulate(batch, batch_id, v=F.sum("v"))
+    assert 0 < (bytes_read() - read) / 2 < stored / 5 and bytes_stored() - stored < stored / 1000
+    assert rows(table.read(matching=batch).select(F.col("v") - F.hash("k"))) == [(2,)] * 10
+
+
+def test_state_is_off_the_heap_and_has_no_entry_per_document(spark, tmp_path, monkeypatch):
+    progress, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: (progress.append(query.lastProgress), stop(query)))
+    deliver(tmp_path, "doc_store", [form(f"f{number}", "c", "Vaccination", {"bcg": "x"}) for number in range(50)])
+    assert rows(totals.stream_daily_doses(spark, tmp_path, tmp_path / "out"), "children", "submissions") == [(1, 50)]
+    states = progress[0].stateOperators
+    assert [state.numRowsTotal for state in states] == [1, 1] and "rocksdbPutCount" in states[0].customMetrics
+
+
 def test_a_mistyped_input_folder_is_an_error_and_not_a_quiet_stream(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         runner.stream_table(spark, tmp_path / "nowhere", "obs")
