@@ -1,6 +1,6 @@
 """Picking named answers out of forms."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -35,23 +35,26 @@ def last_answer(field: str) -> Column:
     return last_entry("answers", lambda answer: answer["field"] == field)
 
 
-def newest_answers(form_rows: DataFrame, fields: Mapping[str, str]) -> DataFrame:
+def newest_answers(form_rows: DataFrame, fields: Mapping[str, str], carried: Sequence[str] = ()) -> DataFrame:
     """One row per person with their number of `forms`, and a text column for each `{column: field}`.
 
-    Each value comes from the newest form that answers the field, even if that answer is null.
+    Each value comes from the newest form that answers the field, even if that answer is null. Each `carried`
+    column comes from the newest form in which it is not null.
     """
     picked = form_rows.where(F.col("base_entity_id").isNotNull()).select(
         "base_entity_id",
+        *carried,
         recency("event_id").alias("recency"),
         *[last_answer(field).alias(name) for name, field in fields.items()],
     )
     return picked.groupBy("base_entity_id").agg(
         F.count("*").alias("forms"),
         *[latest_where(F.col(name).isNotNull(), f"{name}.value", "recency").alias(name) for name in fields],
+        *[latest_where(F.col(name).isNotNull(), name, "recency").alias(name) for name in carried],
     )
 
 
-def birth_answers(form_rows: DataFrame) -> DataFrame:
+def birth_answers(form_rows: DataFrame, carried: Sequence[str] = ()) -> DataFrame:
     """One typed row per child from all of their birth forms; each field comes from the newest form that has it."""
     fields = {
         "first_contact": Field.FIRST_CONTACT,
@@ -69,7 +72,7 @@ def birth_answers(form_rows: DataFrame) -> DataFrame:
         "place_concept": concept_of_code(F.col("place_concept")),
         "hiv_exposed": F.when(is_exposed, "YES").when(~is_exposed, "NO"),
     }
-    texts = newest_answers(form_rows.where(F.col("kind") == "birth"), fields)
+    texts = newest_answers(form_rows.where(F.col("kind") == "birth"), fields, carried)
     return texts.withColumns(typed).withColumnRenamed("forms", "birth_events")
 
 

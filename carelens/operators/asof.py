@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from carelens.operators.joins import skew_join
 from carelens.operators.rows import union_all
+from carelens.sources.storage import materialize
 
 
 def greatest_before(probes: DataFrame, history: DataFrame, key: str, time: str, value: str) -> DataFrame:
@@ -16,7 +17,7 @@ def greatest_before(probes: DataFrame, history: DataFrame, key: str, time: str,
     Probes are never paired with history, and no task holds a key's whole history: one window looks back within
     a day, and another carries one row per day across days.
     """
-    moments = (
+    moments = materialize(
         union_all([history.select(key, time, value), probes.select(key, time)])
         .dropna(subset=[key, time])
         .groupBy(key, time)

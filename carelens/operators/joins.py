@@ -1,6 +1,6 @@
 """Joins against lookup tables, small or large."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,22 +34,32 @@ def skew_join(
     first condition, and a following aggregate by that key the second. Joining on an expression that merely
     equals the key keeps the join's shuffles its own, at the price of moving the reduced lookup once more.
     """
-    keys = {key: f"_other_{key}" for key in ([on] if isinstance(on, str) else on)}
-
-    def matches(left: str, right: str) -> Column:
-        left_key, right_key = F.greatest(left, left), F.greatest(right, right)
-        return left_key.eqNullSafe(right_key) if null_safe else left_key == right_key
-
-    if not null_safe:
-        # The inner side of an outer join is never split, so its null keys must not pile up in one task.
-        other = other.where(" AND ".join(f"`{key}` IS NOT NULL" for key in keys))
-    conditions = [matches(left, right) for left, right in keys.items()]
-    return facts.join(other.withColumnsRenamed(keys), conditions, how).drop(*keys.values())
+    return _join(facts, other, on, how, null_safe, lambda key: F.greatest(key, key))
 
 
 def join_dimension(facts: DataFrame, dimension: DataFrame, on: str | Sequence[str], how: str = "left") -> DataFrame:
     """Join a lookup that is expected to be small: broadcast if it is, shuffled with hot keys split if not."""
-    return skew_join(facts, broadcast_if_small(dimension), on, how)
+    lookup = broadcast_if_small(dimension)
+    return skew_join(facts, dimension, on, how) if lookup is dimension else _join(facts, lookup, on, how, False, F.col)
+
+
+def _join(
+    facts: DataFrame,
+    other: DataFrame,
+    on: str | Sequence[str],
+    how: str,
+    null_safe: bool,
+    key_of: Callable[[str], Column],
+) -> DataFrame:
+    keys = {key: f"_other_{key}" for key in ([on] if isinstance(on, str) else on)}
+    if not null_safe:
+        # Spark cannot infer this through an expression, and null keys on a side that is not split would pile up.
+        has_keys = " AND ".join(f"`{key}` IS NOT NULL" for key in keys)
+        other = other.where(has_keys)
+        facts = facts.where(has_keys) if how in ("inner", "left_semi") else facts
+    pairs = [(key_of(left), key_of(right)) for left, right in keys.items()]
+    conditions = [left.eqNullSafe(right) if null_safe else left == right for left, right in pairs]
+    return facts.join(other.withColumnsRenamed(keys), conditions, how).drop(*keys.values())
 
 
 def mark_matches(

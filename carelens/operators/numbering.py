@@ -1,13 +1,17 @@
 """Consecutive numbers over a whole table, without sorting it in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelens.operators.rows import shuffle_partitions
 from carelens.sources.storage import materialize
 
+# `monotonically_increasing_id` counts a partition's rows in this many low bits, and has its number above them.
+_ROW_BITS = 33
+
 
 def number_rows(
     df: DataFrame,
@@ -15,44 +19,53 @@ def number_rows(
     row_number: str,
     dense_rank: str | None = None,
     tie_break: Sequence[str] = (),
+    distinct: bool = False,
 ) -> DataFrame:
     """Number the rows from 1 by `order` and then `tie_break`, and optionally rank them densely by `order` alone.
 
-    Columns ascend with nulls last. The table is cut into ranges of about equal size, each range is numbered by
-    itself, and the totals of the earlier ranges are added. A cut may fall inside a run of equal `order` values,
-    so one value can hold any share of the rows as long as `tie_break` tells them apart.
+    Columns ascend with nulls last. One shuffle cuts the table into ranges of about equal size. Each range drops its
+    repeated rows if `distinct`, and is numbered by itself; then the totals of the earlier ranges are added. A cut may
+    fall inside a run of equal `order` values, so one value can hold any share of rows that `tie_break` tells apart.
     """
-    ranges = shuffle_partitions(df)
-    ranking = [F.asc_nulls_last(column) for column in order]
-    sorting = ranking + [F.asc_nulls_last(column) for column in tie_break]
-    within_range = Window.partitionBy("_range").orderBy(*sorting)
-    key = F.struct(*order)
-    opens_rank = ~key.eqNullSafe(F.lag(key).over(within_range))
+    sorting = [F.asc_nulls_last(column) for column in (*order, *tie_break)]
+    ranged = df.repartitionByRange(*sorting)
+    placed = (ranged.distinct() if distinct else ranged).sortWithinPartitions(*sorting)
+    rank = _ranks_so_far(F.to_json(F.struct(*[F.col(c).cast("string") for c in order]))) if dense_rank else F.lit(0)
+    placed = placed.withColumn("_place", F.monotonically_increasing_id()).withColumn("_rank", rank)
 
     # Range bounds come from a sample, so the totals and the rows must be read from the same computation.
-    ranged = materialize(
-        df.repartitionByRange(*sorting)
-        .withColumn("_range", F.spark_partition_id())
-        # Left to itself the window would hash the ranges, and give some tasks several and others none.
-        .repartitionById(ranges, "_range")
-        .withColumns({"_row": F.row_number().over(within_range), "_opens": opens_rank})
-        .withColumn("_rank", F.count_if("_opens").over(within_range.rowsBetween(Window.unboundedPreceding, 0)))
+    placed = materialize(placed).withColumns(
+        {"_range": F.shiftright("_place", _ROW_BITS).cast("int"), "_row": F.col("_place") % (1 << _ROW_BITS) + 1}
     )
-    rows_before, ranks_before = _range_offsets(ranged, order, ranges)
+    rows_before, ranks_before = _range_offsets(placed, order)
     numbers = {row_number: F.col("_row") + _per_range(rows_before)}
     if dense_rank:
         numbers[dense_rank] = F.col("_rank") + _per_range(ranks_before)
-    return ranged.select(*df.columns, *[number.alias(name) for name, number in numbers.items()])
+    return placed.select(*df.columns, *[number.alias(name) for name, number in numbers.items()])
+
+
+def _ranks_so_far(key: Column) -> Column:
+    """How many different keys a sorted partition has shown up to each row. A window would shuffle the rows again."""
 
+    @F.arrow_udf("bigint")
+    def count_changes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        last_key, last_rank = None, 0
+        for keys in filter(len, batches):
+            ranks = keys.dictionary_encode().indices.to_numpy().astype(np.int64) + last_rank + (keys[0] != last_key)
+            last_key, last_rank = keys[-1], ranks[-1]
+            yield pa.array(ranks)
 
-def _range_offsets(ranged: DataFrame, order: Sequence[str], ranges: int) -> tuple[list[int], list[int]]:
+    return count_changes.asNondeterministic()(key)
+
+
+def _range_offsets(placed: DataFrame, order: Sequence[str]) -> tuple[list[int], list[int]]:
     """The rows and the ranks before each range. One summary row per range is collected, whatever the table's size."""
-    totals = ranged.groupBy("_range").agg(
-        F.max("_row"), F.max("_rank"), F.min_by(F.struct(*order), "_row"), F.max_by(F.struct(*order), "_row")
-    )
-    rows_before, ranks_before = [0] * ranges, [0] * ranges
+    key = F.struct(*order)
+    summary = placed.groupBy("_range").agg(F.max("_row"), F.max("_rank"), F.min_by(key, "_row"), F.max_by(key, "_row"))
+    totals = {index: rest for index, *rest in summary.collect()}
+    rows_before, ranks_before = ([0] * (max(totals, default=0) + 1) for _ in range(2))
     rows_so_far, ranks_so_far, previous_key = 0, 0, None
-    for index, rows, ranks, first_key, last_key in sorted(totals.collect(), key=lambda total: total[0]):
+    for index, (rows, ranks, first_key, last_key) in sorted(totals.items()):
         continues_rank = first_key == previous_key
         rows_before[index], ranks_before[index] = rows_so_far, ranks_so_far - continues_rank
         rows_so_far, ranks_so_far, previous_key = rows_so_far + rows, ranks_before[index] + ranks, last_key

@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelens.operators.joins import skew_join
-from carelens.operators.rows import shuffle_partitions
+from carelens.operators.joins import join_dimension, skew_join
+from carelens.operators.rows import shuffle_partitions, union_all
 from carelens.sources.storage import materialize
 
 # Up to this length a text is indexed by its deletion variants, whose number grows with length to the power of edits.
@@ -28,48 +28,83 @@ def deletion_variants(text: Column, edits: int) -> Column:
     return variants
 
 
-def _pieces(text: Column, length: Column, edits: int, slack: int) -> Column:
-    """Hashes of the `edits + 1` pieces into which a text of `length` is cut, read up to `slack` places off.
+def _pieces(text: Column, length: Column, edits: int, slack: Column) -> Column:
+    """The `edits + 1` pieces into which a text of `length` is cut, read up to `slack` places off, each with the rest.
 
-    The edits can spoil all pieces but one, and move that one by at most their number.
+    The edits can spoil all pieces but one, and move that one by at most their number. They then all lie in the rest.
     """
 
     def piece(number: Column, shift: Column) -> Column:
         start, end = (F.floor(length * cut / (edits + 1)).cast("int") for cut in (number, number + 1))
-        return F.xxhash64(length, number, text.substr(F.greatest(start + shift, F.lit(0)) + 1, end - start))
+        first = F.greatest(start + shift, F.lit(0)) + 1
+        signature = F.xxhash64("_signature", length, number, text.substr(first, end - start))
+        return F.struct(signature.alias("_signature"), F.overlay(text, F.lit(""), first, end - start).alias("_rest"))
 
-    shifts = F.sequence(F.lit(-slack), F.lit(slack))
+    shifts = F.sequence(-slack, slack)
     numbers = F.sequence(F.lit(0), F.lit(edits))
     return F.flatten(F.transform(numbers, lambda number: F.transform(shifts, lambda shift: piece(number, shift))))
 
 
-def _signatures(text: Column, edits: int, slack: int) -> Column:
-    """Hashes that stand for a text: with no slack to index it, with a slack of `edits` to search for its partners."""
+def _finer_signatures(edits: int) -> Column:
+    """Hashes that stand for a row's `_rest` under its `_signature`: to index it, or as a probe to find partners."""
+    text, slack = F.col("_rest"), F.col("_is_probe").cast("int") * edits
     length = F.length(text)
-    variants = F.transform(deletion_variants(text, edits), lambda variant: F.xxhash64(variant))
+
+    def final(variant: Column) -> Column:
+        return F.struct(
+            F.xxhash64("_signature", variant).alias("_signature"), F.lit(None).cast("string").alias("_rest")
+        )
+
+    variants = F.when(length - slack <= SHORT_TEXT, F.transform(deletion_variants(text, edits), final))
     long_lengths = F.filter(F.sequence(length - slack, length + slack), lambda other: other > SHORT_TEXT)
     pieces = F.flatten(F.transform(long_lengths, lambda other: _pieces(text, other, edits, slack)))
-    return F.array_union(F.when(length - slack <= SHORT_TEXT, variants).otherwise(F.array()), pieces)
+    return F.concat(variants.otherwise(F.array()), F.array_distinct(pieces))
 
 
-def similar_texts(texts: DataFrame, block: Sequence[str], text: str, max_edits: int) -> DataFrame:
+def candidate_pairs(
+    texts: DataFrame, block: Sequence[str], text: str, max_edits: int, tile_rows: int = TILE_ROWS
+) -> DataFrame:
+    """`(*block, text_a, text_b)`, the lesser text first, once for each signature that two texts of a block share.
+
+    Close texts always share one. Where more than `tile_rows` long texts have the same piece, such as a common start,
+    they are signed again on the rest. A crowd that remains consists of texts that really are a few edits apart, and is
+    joined in tiles.
+    """
+    keys, settled = [*block, "_signature"], []
+    is_probe = F.explode(F.lit([False, True])).alias("_is_probe")
+    pending = texts.select(*block, text, is_probe, F.lit(0).alias("_signature"), F.col(text).alias("_rest"))
+    while True:
+        signed = pending.select(*block, text, "_is_probe", F.inline(_finer_signatures(max_edits)))
+        sizes = signed.where("NOT _is_probe").groupBy(*keys)
+        sizes = sizes.agg(F.ceil(F.count("*") / tile_rows).alias("_tiles"), F.count("_rest").alias("_rests"))
+        crowds = materialize(sizes.where(F.col("_tiles") > 1))
+        marked = join_dimension(signed, crowds, keys).fillna({"_tiles": 1, "_rests": 0})
+        settled.append(marked.where(F.col("_rests") == 0))
+        if crowds.where(F.col("_rests") > 0).isEmpty():
+            break
+        pending = materialize(marked.where(F.col("_rests") > 0))
+
+    signed = union_all(settled)
+    indexed = signed.where("NOT _is_probe").withColumn("_tile", F.pmod(F.xxhash64(text), "_tiles"))
+    probes = signed.where("_is_probe").withColumn("_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
+    sides = [
+        side.select(*keys, "_tile", F.col(text).alias(name)) for side, name in ((indexed, "text_a"), (probes, "text_b"))
+    ]
+    return sides[0].join(sides[1], [*keys, "_tile"]).where("text_a < text_b").select(*block, "text_a", "text_b")
+
+
+def similar_texts(
+    texts: DataFrame, block: Sequence[str], text: str, max_edits: int, tile_rows: int = TILE_ROWS
+) -> DataFrame:
     """`(*block, text_a, text_b, distance)` for the different texts of a block that are at most `max_edits` apart.
 
-    `texts` has one row per block and text; `text_a` is the lesser of a pair. Only texts that share a signature
-    are compared, and no close pair is missed, so a crowded block is spread over the cluster by signature and
-    costs about as much as its result.
+    `texts` has one row per block and text. Only its `candidate_pairs` are compared.
     """
     shared_blocks = texts.groupBy(*block).count().where(F.col("count") > 1).drop("count")
     texts = skew_join(texts.select(*block, text), shared_blocks, block, "left_semi")
-
-    def signed(name: str, slack: int) -> DataFrame:
-        signature = F.explode(_signatures(F.col(text), max_edits, slack))
-        return texts.select(*block, F.col(text).alias(name), signature.alias("_signature"))
-
     return (
-        skew_join(signed("text_a", 0), signed("text_b", max_edits), [*block, "_signature"], "inner")
-        .where(F.col("text_a") < F.col("text_b"))
-        .select(*block, "text_a", "text_b", F.levenshtein("text_a", "text_b", max_edits).alias("distance"))
+        candidate_pairs(texts, block, text, max_edits, tile_rows)
+        .withColumn("distance", F.levenshtein("text_a", "text_b", max_edits))
         .where(F.col("distance") >= 0)
         .distinct()
     )
@@ -90,7 +125,7 @@ def similar_pairs(
     same = spellings.select(
         *block, F.col(text).alias("text_a"), F.col(text).alias("text_b"), F.lit(0).alias("distance")
     )
-    matches = same.unionByName(similar_texts(spellings, block, text, max_edits))
+    matches = same.unionByName(similar_texts(spellings, block, text, max_edits, tile_rows))
 
     partners = spellings.withColumnRenamed(text, "text_b")
     tiled_matches = skew_join(matches, partners, [*block, "text_b"], "inner").select(

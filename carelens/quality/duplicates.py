@@ -3,7 +3,7 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.codes import DEFAULT_RUN_TIME, SYSTEM_USER_ID, EncounterType
@@ -12,7 +12,7 @@ from carelens.functions.dates import time_literal
 from carelens.operators.joins import mark_matches, skew_join
 from carelens.operators.rows import update_where
 from carelens.sources.sinks import replace_table
-from carelens.sources.storage import output_folder
+from carelens.sources.storage import materialize, output_folder, stage_scope
 from carelens.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -24,6 +24,8 @@ _GROUP = [*_VISIT, "concept_id"]
 
 # Ids that agree in all but this many low bits are sorted and joined together, as one stretch of a list.
 _STRETCH_BITS = 16
+# A group is joined in up to this many parts.
+_SALTS = 1024
 
 
 def group_members(encounters: DataFrame, obs: DataFrame, min_group_size: int = 2) -> DataFrame:
@@ -33,21 +35,40 @@ def group_members(encounters: DataFrame, obs: DataFrame, min_group_size: int = 2
     """
 
     def in_large_groups(rows: DataFrame, keys: list[str]) -> DataFrame:
-        large = rows.groupBy(*keys).count().where(F.col("count") >= min_group_size).drop("count")
-        return skew_join(rows, large, keys, "left_semi", null_safe=True)
+        parts = rows.groupBy(*keys, "salt").count().withColumn("count", F.sum("count").over(Window.partitionBy(*keys)))
+        return _rows_in(rows, parts.where(F.col("count") >= min_group_size), keys)
 
     growth = encounters.where(F.col("encounter_type") == EncounterType.GROWTH).select("encounter_id", "uuid", *_VISIT)
     # Few encounters share a visit at all, so the encounters alone rule out nearly every obs.
-    suspects = in_large_groups(growth, _VISIT)
+    suspects = in_large_groups(growth.withColumn("salt", F.pmod(F.hash("encounter_id"), _SALTS)), _VISIT)
     recorded = skew_join(obs.select("encounter_id", "concept_id"), suspects, "encounter_id", "inner")
-    return in_large_groups(recorded.distinct(), _GROUP)
+    return in_large_groups(materialize(recorded.distinct()), _GROUP)
+
+
+def _rows_in(rows: DataFrame, parts: DataFrame, keys: list[str]) -> DataFrame:
+    """The rows of some groups. These are given part by part, so that the join spreads even the largest."""
+    return skew_join(rows, parts.select(*keys, "salt"), [*keys, "salt"], "left_semi", null_safe=True)
+
+
+def _distinct_groups(members: DataFrame) -> DataFrame:
+    """Of the concepts that list the same encounters, keep one. Lists are compared by length and a 128-bit digest."""
+    digests = {f"digest_{seed}": F.xxhash64(F.lit(seed), "encounter_id") for seed in range(2)}
+    parts = members.groupBy(*_GROUP, "salt").agg(
+        F.count("*").alias("size"), *[F.bit_xor(digest).alias(name) for name, digest in digests.items()]
+    )
+    whole = Window.partitionBy(*_GROUP)
+    parts = parts.withColumns(
+        {"size": F.sum("size").over(whole), **{name: F.bit_xor(name).over(whole) for name in digests}}
+    )
+    place = F.dense_rank().over(Window.partitionBy(*_VISIT, "size", *digests).orderBy("concept_id"))
+    return _rows_in(members, parts.withColumn("place", place).where(F.col("place") == 1), _GROUP)
 
 
 def list_groups(encounters: DataFrame, obs: DataFrame) -> DataFrame:
     """Each distinct list of encounters that record the same concept for one child, place and time."""
     ids = F.array_sort(F.collect_list("encounter_id")).cast("array<string>")
     stretches = (
-        group_members(encounters, obs)
+        _distinct_groups(group_members(encounters, obs))
         .groupBy(*_GROUP, F.shiftright("encounter_id", _STRETCH_BITS).alias("stretch"))
         .agg(F.array_join(ids, ",").alias("ids"), F.count("*").alias("size"))
     )
@@ -55,7 +76,7 @@ def list_groups(encounters: DataFrame, obs: DataFrame) -> DataFrame:
         F.array_join(F.array_sort(F.collect_list(F.struct("stretch", "ids")))["ids"], ",").alias("encounter_ids"),
         F.sum("size").alias("encounter_count"),
     )
-    return groups.select("encounter_ids", *_VISIT, "encounter_count").distinct()
+    return groups.select("encounter_ids", *_VISIT, "encounter_count")
 
 
 def void_duplicates(
@@ -83,6 +104,7 @@ def duplicate_encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return list_groups(*read_tables(spark, data_dir, "encounters", "obs"))
 
 
+@stage_scope()
 def void_duplicate_encounters(
     spark: SparkSession,
     data_dir: str,

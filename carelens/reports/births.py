@@ -50,9 +50,11 @@ def build_birth_register(
 
     Registrations by the demo account are left out, and so are those by unknown usernames unless `keep_unknown`.
     """
-    registrations = _newest_registrations(register.forms, locations, staff, keep_unknown).join(
-        birth_answers(register.forms).drop("birth_events", "birth_weight", "home_facility", "hiv_exposed"),
-        "base_entity_id",
+    answers = birth_answers(
+        _with_registration(register.forms, locations, staff, keep_unknown), carried=["registration"]
+    )
+    registrations = answers.where(F.col("registration").isNotNull()).select(
+        "base_entity_id", "registration.*", "first_contact", "place_concept", "birth_facility", "other_birth_facility"
     )
     clients = register.clients.select(
         "base_entity_id",
@@ -82,19 +84,18 @@ def build_birth_register(
     )
 
 
-def _newest_registrations(
-    form_rows: DataFrame, locations: DataFrame, staff: DataFrame, keep_unknown: bool
-) -> DataFrame:
+def _with_registration(form_rows: DataFrame, locations: DataFrame, staff: DataFrame, keep_unknown: bool) -> DataFrame:
+    """The birth forms. Those that can stand for the `registration` have its place, provider and recency there."""
     births = attribute_events(form_rows.where(F.col("kind") == "birth"), staff, locations)
     is_known = F.col("worker_id").isNotNull()
-    eligible = births.where(~F.col("login").eqNullSafe(DEMO_USERNAME) & (is_known | F.lit(keep_unknown))).select(
-        "base_entity_id",
+    registration = F.struct(
         "facility_id",
         "provider_id",
         F.coalesce("worker_name", F.when(is_known, BLANK_NAME), "provider_id").alias("provider_name"),
         recency("event_id").alias("form_recency"),
     )
-    return latest_per_key(eligible, ["base_entity_id"], ["form_recency"])
+    is_eligible = ~F.col("login").eqNullSafe(DEMO_USERNAME) & (is_known | F.lit(keep_unknown))
+    return births.withColumn("registration", F.when(is_eligible, registration))
 
 
 def publish_birth_register(report: DataFrame, output_dir: str, run_date: date) -> DataFrame:

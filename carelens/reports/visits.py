@@ -24,6 +24,7 @@ from carelens.sources.tables import read_tables
 TABLE = "facility_encounters"
 INCOMPLETE_TABLE = "facility_encounters_incomplete"
 EXPORT = "facility_encounter_report"
+DOCUMENTS = ("Client", "birth", *CARE_KINDS)
 
 # The report's columns and the headers under which the export shows them.
 HEADERS = {
@@ -101,11 +102,12 @@ def build_visit_report(register: Register, locations: DataFrame, staff: DataFram
     places = areas(locations, FACILITY_FIRST).withColumnRenamed("location_id", "facility_id")
     rows = join_dimension(skew_join(care, _children(register), "base_entity_id", "inner"), places, "facility_id")
     numbered = number_rows(
-        rows.select(*_VISIT, *_DETAILS).distinct(),
+        rows.select(*_VISIT, *_DETAILS),
         order=_VISIT,
         tie_break=_DETAILS,
         row_number="encounter_id",
         dense_rank="visit_id",
+        distinct=True,
     )
     flags = {column: flag(F.col("care") == name) for name, column in _FLAG_COLUMNS.items()}
     return numbered.withColumns(flags).select(*HEADERS)
@@ -147,8 +149,9 @@ def _care_of(kind: Column, field: Column, value: Column) -> Column:
 
 def _children(register: Register) -> DataFrame:
     """One row per person with a register id: their newest details, their mother's id and their HIV exposure."""
-    children = current_clients(register.clients, "zeir_id", "gender", "birth_date", "mother").dropna(subset=["zeir_id"])
-    mothers = current_clients(register.clients, "m_zeir_id").toDF("mother", "mother_id")
+    people = current_clients(register.clients, "zeir_id", "m_zeir_id", "gender", "birth_date", "mother")
+    children = people.dropna(subset=["zeir_id"])
+    mothers = people.select("base_entity_id", "m_zeir_id").dropna().toDF("mother", "mother_id")
     exposure = birth_answers(register.forms).select("base_entity_id", F.col("hiv_exposed").alias("child_hiv_expo"))
     return skew_join(children.join(exposure, "base_entity_id", "left"), mothers, "mother").select(
         "base_entity_id",
@@ -193,12 +196,12 @@ def visit_report(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
     """Publish every weighing, dose and service in the document store, with child, place, provider and visit."""
-    register = Register.from_documents(read_documents(spark, data_dir))
+    register = Register.from_documents(read_documents(spark, data_dir, *DOCUMENTS))
     report = build_visit_report(register, *read_tables(spark, data_dir, "locations", "staff"))
     return publish_visit_report(report, output_folder(spark, output_dir), run_date)
 
 
 def visit_report_exclusions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the vaccination, growth and service forms that the visit report leaves out, and say why."""
-    register = Register.from_documents(read_documents(spark, data_dir))
+    register = Register.from_documents(read_documents(spark, data_dir, *DOCUMENTS))
     return find_excluded_forms(register, *read_tables(spark, data_dir, "locations", "staff"))

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from carelens.clinical.weights import previous_weight
 from carelens.dimensions.places import ZONE_FIRST, areas
 from carelens.documents.views import event_obs_views
+from carelens.jobs import JOBS
 from carelens.operators import joins
 from carelens.operators.rows import spread
+from carelens.operators.similarity import candidate_pairs
 from carelens.sources.tables import read_table
 from tests.support import plan_of, settings
 
@@ -51,9 +53,10 @@ def test_filters_on_parsed_fields_do_not_parse_again(spark, sample_dir):
     assert plan_of(event_obs_views(spark, sample_dir).where("kind = 'growth'")).count("from_json") == 1
 
 
-def test_concept_filters_and_columns_reach_the_scan(spark, sample_dir):
+def test_concept_filters_and_columns_reach_the_scan(spark, sample_dir, written_plans):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
-        scans = [line for line in plan_of(previous_weight(spark, sample_dir)).splitlines() if "obs.parquet" in line]
+        plans = [plan_of(previous_weight(spark, sample_dir)), *written_plans]
+    scans = [line for plan in plans for line in plan.splitlines() if "obs.parquet" in line]
     assert scans and all("EqualTo(concept_id,5089)" in scan and "value_text" not in scan for scan in scans)
 
 
@@ -61,3 +64,42 @@ def test_an_input_of_many_files_is_not_shuffled_before_parsing(spark, tmp_path):
     files = spark.sparkContext.defaultParallelism
     spark.range(files, numPartitions=files).write.parquet(f"{tmp_path}/many")
     assert "Exchange" not in plan_of(spread(spark.read.parquet(f"{tmp_path}/many"), "id"))
+
+
+def test_an_inner_join_keeps_null_keys_out_of_the_fact_scan(spark, sample_dir):
+    encounters, locations = (read_table(spark, sample_dir, name) for name in ("encounters", "locations"))
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(joins.skew_join(encounters, locations, "location_id", "inner"))
+    assert re.search(r"encounters.parquet.*PushedFilters: .IsNotNull.location_id", plan)
+
+
+def test_visit_rows_are_shuffled_once_after_their_joins(spark, sample_dir, written_plans):
+    JOBS["visit_report"](spark, sample_dir)
+    _, numbering, *published = written_plans
+    assert re.findall(r"Exchange (\w+)", numbering[: numbering.index("Join")]) == ["rangepartitioning"]
+    assert not any("Exchange" in plan for plan in published)
+
+
+@pytest.mark.parametrize(("job", "writes", "obs_scans"), [("activity_report", 3, 4), ("encounter_report", 1, 4)])
+def test_keyed_reports_are_written_once_from_few_scans(spark, sample_dir, written_plans, job, writes, obs_scans):
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        JOBS[job](spark, sample_dir)
+    assert (len(written_plans), "".join(written_plans).count("obs.parquet")) == (writes, obs_scans)
+
+
+def test_long_names_with_a_common_start_are_not_all_paired(spark):
+    ending = F.substring(F.md5(F.expr("id div 2").cast("string")), 1, 12)
+    name = F.concat(F.lit("a common start of 26 chars"), ending, (F.col("id") % 2).cast("string"))
+    pairs = candidate_pairs(spark.range(2000).select(name.alias("name")), [], "name", max_edits=2).collect()
+    assert len(set(pairs)) == 1000 and len(pairs) < 100 * 1000
+
+
+def test_ordinary_documents_are_profiled_without_python(spark, sample_dir, written_plans):
+    plans = [plan_of(JOBS["document_path_profile"](spark, sample_dir)), *written_plans]
+    assert not re.search("Arrow|Python", "".join(plans))
+
+
+def test_a_hot_group_of_duplicates_is_joined_in_parts(spark, sample_dir, written_plans):
+    plans = [plan_of(JOBS["duplicate_encounter_groups"](spark, sample_dir)), *written_plans]
+    semi_joins = [line for plan in plans for line in plan.splitlines() if "LeftSemi" in line]
+    assert semi_joins and all("salt" in line for line in semi_joins)
