@@ -36,7 +36,7 @@ _PRIOR_PRECISION = 10.0
 _HASH_BUCKETS = 1 << 12
 
 
-def describe_starters(obs: DataFrame, encounters: DataFrame, persons: DataFrame) -> DataFrame:
+def describe_starters(obs: DataFrame, encounters: DataFrame, persons: DataFrame, max_days_late: int) -> DataFrame:
     """One row per child who began the series: `start_date`, `dropped_out`, and what was known on the start date."""
     first_day = F.min(F.when(has_dose(F.col("doses"), "penta_1"), F.col("day")))
     days = (
@@ -71,7 +71,7 @@ def describe_starters(obs: DataFrame, encounters: DataFrame, persons: DataFrame)
             F.col("person_id").alias("patient_id"),
             "start_date",
             "dropped_out",
-            F.sqrt(F.least(F.greatest(days_late, F.lit(0)), F.lit(COMPLETION_DAYS))).alias("lateness"),
+            F.sqrt(F.least(F.greatest(days_late, F.lit(0)), F.lit(max_days_late))).alias("lateness"),
             *[F.coalesce(F.col(name).cast("string"), F.lit("unknown")).alias(name) for name in CATEGORICAL_FEATURES],
         )
     )
@@ -107,9 +107,14 @@ def dropout_risk_model(
     run_date: date = DEFAULT_RUN_DATE,
     train_before: date = DEFAULT_TRAIN_BEFORE,
     score_from: date = DEFAULT_SCORE_FROM,
+    max_days_late: int = COMPLETION_DAYS,
 ) -> DataFrame:
-    """Learn from earlier children who will not finish the pentavalent series, and score the recent ones for tracing."""
-    starters = materialize(describe_starters(*read_tables(spark, data_dir, "obs", "encounters", "persons")))
+    """Learn from earlier children who will not finish the pentavalent series, and score the recent ones for tracing.
+
+    A first dose that came later than `max_days_late` counts as that late, which keeps mistyped birth years in bounds.
+    """
+    tables = read_tables(spark, data_dir, "obs", "encounters", "persons")
+    starters = materialize(describe_starters(*tables, max_days_late))
     model_path = f"{output_folder(spark, output_dir)}/dropout_model"
     fit_dropout_model(starters.where(F.col("start_date") < train_before)).write().overwrite().save(model_path)
     return score_dropout(PipelineModel.load(model_path), starters.where(F.col("start_date") >= score_from), run_date)

@@ -20,8 +20,8 @@ from carelens.sources.tables import read_tables
 
 DEFAULT_TRAIN_BEFORE = date(2018, 7, 1)
 
-# The growth standard ends at five years; the curve is held level beyond instead of being extrapolated.
-_MAX_AGE_DAYS = 1856
+# The age at which the growth standard ends.
+LAST_STANDARD_AGE_DAYS = 1856
 # Counted as one more example, this keeps the fit defined for a register that has no scores yet.
 _AVERAGE_NEWBORN = {"weight": 3.3, "age_days": 0, "recorded_z": 0.0}
 
@@ -52,15 +52,15 @@ def _with_features(weighings: DataFrame) -> DataFrame:
     An unknown sex lies halfway between the two curves.
     """
     size = F.log("weight")
-    age = F.log1p(F.least(F.greatest("age_days", F.lit(0)), F.lit(_MAX_AGE_DAYS)) / 30)
+    age = F.log1p(F.greatest("age_days", F.lit(0)) / 30)
     sex = recode(F.col("sex"), {"male": 1.0, "female": -1.0}, default=0.0)
     terms = [size, size**2, size * age, age, age**2, age**3, age**4, sex, sex * age]
     return weighings.withColumn("features", array_to_vector(F.array(*terms)))
 
 
-def fit_z_score_model(weighings: DataFrame) -> LinearRegressionModel:
-    """Least squares on the weighings with a credible recorded score, solved in one pass."""
-    scored = weighings.where(F.col("recorded_z").between(*CREDIBLE_Z_SCORES))
+def fit_z_score_model(weighings: DataFrame, lowest_score: float, highest_score: float) -> LinearRegressionModel:
+    """Least squares on the weighings whose recorded score lies within the bounds, solved in one pass."""
+    scored = weighings.where(F.col("recorded_z").between(lowest_score, highest_score))
     examples = union_all([scored, literal_rows(weighings.sparkSession, [_AVERAGE_NEWBORN])])
     regression = LinearRegression(labelCol="recorded_z", predictionCol="predicted_z", solver="normal", regParam=1e-6)
     return regression.fit(_with_features(examples))
@@ -72,15 +72,24 @@ def predict_z_scores(model: LinearRegressionModel, weighings: DataFrame) -> Data
 
 @stage_scope()
 def z_score_imputation(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, train_before: date = DEFAULT_TRAIN_BEFORE
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    train_before: date = DEFAULT_TRAIN_BEFORE,
+    max_age_days: int = LAST_STANDARD_AGE_DAYS,
+    lowest_score: float = CREDIBLE_Z_SCORES[0],
+    highest_score: float = CREDIBLE_Z_SCORES[1],
 ) -> DataFrame:
     """Learn the weight-for-age score from earlier weighings, and predict it for all others.
 
-    Predictions are stored in a table and column of their own, and never written into the observations.
+    Predictions are stored in a table and column of their own, and never written into the observations. A child
+    older than `max_age_days` is scored as if that old, so that the curve is not extrapolated. Recorded scores outside
+    `lowest_score` to `highest_score` are taken for typing errors and teach nothing.
     """
     output_dir = output_folder(spark, output_dir)
-    weighings = materialize(describe_weighings(*read_tables(spark, data_dir, "obs", "encounters", "persons")))
+    weighings = describe_weighings(*read_tables(spark, data_dir, "obs", "encounters", "persons"))
+    weighings = materialize(weighings.withColumn("age_days", F.least("age_days", F.lit(max_age_days))))
     is_example = (F.col("day") < train_before) & F.col("recorded_z").isNotNull()
-    model = fit_z_score_model(weighings.where(is_example))
+    model = fit_z_score_model(weighings.where(is_example), lowest_score, highest_score)
     model.write().overwrite().save(f"{output_dir}/z_score_model")
     return replace_table(predict_z_scores(model, weighings.where(~is_example)), output_dir, "imputed_z_scores")

@@ -2,6 +2,7 @@
 
 import json
 import math
+import random
 from collections import defaultdict
 from datetime import date, datetime
 from itertools import combinations
@@ -137,6 +138,35 @@ def test_linkage_by_keys_equals_scoring_every_pair_and_keeps_twins_apart(spark):
     assert dict(rows(linked, "record", "child_id")) == {name: "a1" if name[0] == "a" else name for name in people}
 
 
+def test_a_fitted_linkage_makes_few_false_links_among_planted_twins_and_namesakes(spark):
+    # The families are made up. A record's name ends with that of the true child.
+    chance = random.Random(5)
+    names = ["".join(chance.choices("abcdefghiklmnoprstuvwz", k=7)) for _ in range(600)]
+
+    def stranger() -> tuple:
+        given, family, mother = chance.sample(names, 3)
+        born = str(date.fromordinal(735_000 + chance.randrange(1800)))
+        home = (f"plot {chance.randrange(500)}", f"area {chance.randrange(60)}")
+        return given, chance.choice(["male", "female"]), born, family, *home, f"{mother} {family}"
+
+    people = [(linkage.PERSONS, str(number), stranger()) for number in range(1500)]
+    for number, (_, child, first) in enumerate(people[:900]):
+        if number < 700:
+            with_gaps = (first[0], *[None if chance.random() < 0.05 else value for value in first[1:]])
+            people.append((linkage.DOCUMENTS, child, with_gaps))
+        elif number < 800:
+            people.append((linkage.PERSONS, f"twin of {child}", (names[names.index(first[0]) - 1], *first[1:])))
+        else:
+            other = stranger()
+            people.append((linkage.PERSONS, f"namesake of {child}", (*first[:2], other[2], first[3], *other[4:])))
+
+    schema = ", ".join(f"{name} string" for name in ("record", "uuid", *linkage.FIELDS))
+    known = frame(spark, [(f"{store}:{child}", child, *values) for store, child, values in people], schema)
+    linked = rows(linkage.link_records(known.drop("uuid"), linkage.fit_linkage_model(known)), "record", "child_id")
+    links = [record.split(":")[-1] == child_id.split(":")[-1] for record, child_id in linked if record != child_id]
+    assert links.count(True) > 0.97 * 700 and links.count(False) <= 2
+
+
 def test_segments_recover_planted_groups_and_name_their_problem(spark):
     planted = {
         "dropout_rate": (80, 50, 100),
