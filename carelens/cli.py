@@ -10,6 +10,7 @@ from zoneinfo import ZoneInfo
 
 from carelens.codes import LOCAL_ZONE
 from carelens.jobs import JOBS
+from carelens.privacy.policy import read_policy
 from carelens.session import build_session
 from carelens.sources.sinks import replace_table
 from carelens.streaming.runner import CATCH_UP, Pace
@@ -22,6 +23,7 @@ _PARSERS = {
     float: float,
     date: date.fromisoformat,
     datetime: datetime.fromisoformat,
+    datetime | None: datetime.fromisoformat,
 }
 
 
@@ -29,15 +31,30 @@ def _read_secret(path: str) -> str:
     return Path(path).read_text(encoding="utf-8").strip()
 
 
+def _read_properties(path: str) -> dict[str, str]:
+    lines = (line.partition("=") for line in Path(path).read_text(encoding="utf-8").splitlines())
+    return {name.strip(): value.strip() for name, equals, value in lines if equals and not name.startswith("#")}
+
+
 def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     now = datetime.now(ZoneInfo(LOCAL_ZONE)).replace(tzinfo=None, microsecond=0)
     clock = {"run_date": now.date(), "run_time": now}
-    parser.add_argument("data_dir", help="the folder of input tables")
-    parser.add_argument("--output-dir", help="where to store the results; without it they are only shown")
-    for name, parameter in list(inspect.signature(job).parameters.items())[2:]:
+    parser.add_argument("data_dir", help="the folder of input tables, or several with commas between, newest first")
+    parameters = dict(list(inspect.signature(job).parameters.items())[2:])
+    output = parameters.pop("output_dir", None)
+    is_required = output is not None and output.default is output.empty
+    parser.add_argument("--output-dir", required=is_required, help="where to store the results")
+    for name, parameter in parameters.items():
         option = "--" + name.replace("_", "-")
         if name == "secret":
             parser.add_argument("--secret-file", dest=name, type=_read_secret, help="a file that holds the secret")
+        elif name == "policy":
+            about = "a JSON list of rules, each with kind, path, action and perhaps fields"
+            parser.add_argument("--policy-file", dest=name, type=read_policy, default=parameter.default, help=about)
+        elif name == "jdbc_options":
+            about = "a file of name=value lines, such as user, password and numPartitions"
+            parser.add_argument("--jdbc-options-file", dest=name, type=_read_properties, default={}, help=about)
+            parser.add_argument("--jdbc-option", action="append", default=[], metavar="NAME=VALUE")
         elif name == "pace":
             parser.add_argument("--files-per-batch", type=int, default=CATCH_UP.files_per_batch)
             parser.add_argument("--poll-seconds", type=int, help="keep running, and look for new files this often")
@@ -45,7 +62,7 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
             parser.add_argument(option, action="store_true")
         elif parameter.default is parameter.empty:
             parser.add_argument(option, type=_PARSERS[parameter.annotation], required=True)
-        elif name != "output_dir" and parameter.annotation in _PARSERS:
+        elif parameter.annotation in _PARSERS:
             default = clock.get(name, parameter.default)
             parse = _PARSERS[parameter.annotation]
             parser.add_argument(option, type=parse, default=default, help=f"default: {default}")
@@ -68,6 +85,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     parameters = inspect.signature(job).parameters
     if "pace" in parameters:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("poll_seconds"))
+    if "jdbc_options" in parameters:
+        arguments["jdbc_options"] |= dict(option.split("=", 1) for option in arguments.pop("jdbc_option"))
     # A job that stores nothing by itself has its result stored under its own name.
     result_dir = None if "output_dir" in parameters else arguments.pop("output_dir")
 

@@ -8,11 +8,14 @@ class EncounterType:
     GROWTH = 2
     VACCINATION = 4
     SERVICE = 5
+    DEATH = 6
+    ADVERSE_EVENT = 7
     UPDATE = 8
 
 
 class Concept:
     WEIGHT = 5089
+    BIRTH_WEIGHT = 5916
     Z_SCORE = 162584
     DATE_GIVEN = 1410
     DOSE_NUMBER = 1418

@@ -1,6 +1,6 @@
 """Health workers: by login for the tablets' records, and by provider id for the record system's."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.lists import entries, is_active, last_entry
@@ -13,13 +13,17 @@ from carelens.sources.tables import read_tables
 BLANK_NAME = " "
 
 
+def worker_name() -> Column:
+    """The provider name, else the latest personal name, else null."""
+    name = last_entry("names")
+    return F.coalesce("provider_name", F.when(name.isNotNull(), full_name(name["given_name"], name["family_name"])))
+
+
 def workers_by_login(staff: DataFrame) -> DataFrame:
     """One worker per lower-cased username, the highest `person_id` winning.
 
-    `worker_name` is the provider name, else the latest personal name, else null. `team_location_ids` lists the
-    locations of the active memberships, with a null for each membership that has none.
+    `team_location_ids` lists the locations of the active memberships, with a null for each membership that has none.
     """
-    name = last_entry("names")
     locations_per_team = F.transform(
         entries("memberships", is_active),
         lambda team: F.when(F.size(entries(team["location_ids"])) > 0, entries(team["location_ids"])).otherwise(
@@ -29,9 +33,7 @@ def workers_by_login(staff: DataFrame) -> DataFrame:
     workers = staff.dropna(subset=["username"]).select(
         F.lower("username").alias("login"),
         F.col("person_id").alias("worker_id"),
-        F.coalesce("provider_name", F.when(name.isNotNull(), full_name(name["given_name"], name["family_name"]))).alias(
-            "worker_name"
-        ),
+        worker_name().alias("worker_name"),
         F.flatten(locations_per_team).alias("team_location_ids"),
     )
     return latest_per_key(workers, ["login"], ["worker_id"])

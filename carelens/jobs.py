@@ -14,12 +14,14 @@ from carelens.analytics.sketches import approx_children_reached, approx_frequent
 from carelens.analytics.stock import stock_monthly_ledger, stockout_periods, vaccine_wastage
 from carelens.clinical.doses import vaccine_doses
 from carelens.clinical.weights import previous_weight
+from carelens.dimensions.importing import import_flat_source_tables
 from carelens.dimensions.loading import load_dimension_tables
 from carelens.dimensions.places import admin_areas, location_ancestors, location_export
 from carelens.dimensions.staff import worker_roster
 from carelens.documents.answers import birth_form_answers
 from carelens.documents.attribution import event_facility_provider
 from carelens.documents.uploads import ingest_upload_batches, upsert_uploaded_documents
+from carelens.documents.validation import validate_synced_ids
 from carelens.documents.views import (
     client_view,
     event_header_views,
@@ -29,29 +31,33 @@ from carelens.documents.views import (
 )
 from carelens.identity.duplicates import duplicate_child_candidates, duplicate_child_clusters, shared_register_ids
 from carelens.identity.families import family_groups, maternal_lineage
+from carelens.identity.merging import merge_duplicate_children
 from carelens.models.demand import vaccine_demand_forecast
 from carelens.models.dropout import dropout_risk_model
 from carelens.models.linkage import record_linkage_model
 from carelens.models.segments import facility_segments
 from carelens.models.z_scores import z_score_imputation
-from carelens.plans.archive import archive_reports
+from carelens.plans.archive import archive_reports, restore_archived_reports
 from carelens.plans.drills import archive_drill, restart_drill
 from carelens.plans.nightly import nightly_run
+from carelens.plans.repairs import repair_and_report_run
 from carelens.privacy.audit import masking_leak_audit
 from carelens.privacy.clients import mask_client_attributes, mask_clients
 from carelens.privacy.database import pseudonymise_database
 from carelens.privacy.document_ids import hash_document_ids
 from carelens.privacy.mapping import client_id_mapping
+from carelens.privacy.policy import mask_by_policy
 from carelens.privacy.remapping import remap_client_references
 from carelens.quality.backfill import backfill_encounter_locations
 from carelens.quality.constraints import constraint_violations
 from carelens.quality.duplicates import duplicate_encounter_groups, void_duplicate_encounters
 from carelens.quality.links import dangling_references
-from carelens.quality.migration import migrate_concept_names
+from carelens.quality.migration import load_concept_names, migrate_concept_names
 from carelens.quality.org_units import count_invalid_org_units, repair_org_unit_ids
 from carelens.quality.photos import upsert_photo_attributes
 from carelens.quality.profile import document_path_profile
 from carelens.quality.reconciliation import store_reconciliation
+from carelens.quality.replay import replay_missing_events
 from carelens.quality.timelines import dose_date_mismatches, dose_schedule_errors, services_after_death
 from carelens.quality.unreadable import unreadable_values
 from carelens.reports.activity import activity_report, monthly_activity_summary
@@ -70,6 +76,8 @@ JOBS_BY_AREA = {
     "plans": (
         nightly_run,
         archive_reports,
+        restore_archived_reports,
+        repair_and_report_run,
         restart_drill,
         archive_drill,
     ),
@@ -96,8 +104,10 @@ JOBS_BY_AREA = {
         birth_form_answers,
         event_facility_provider,
         upsert_uploaded_documents,
+        validate_synced_ids,
     ),
     "dimensions": (
+        import_flat_source_tables,
         load_dimension_tables,
         worker_roster,
         location_export,
@@ -113,6 +123,7 @@ JOBS_BY_AREA = {
         client_id_mapping,
         mask_clients,
         mask_client_attributes,
+        mask_by_policy,
         remap_client_references,
         hash_document_ids,
         masking_leak_audit,
@@ -125,6 +136,8 @@ JOBS_BY_AREA = {
         count_invalid_org_units,
         repair_org_unit_ids,
         migrate_concept_names,
+        load_concept_names,
+        replay_missing_events,
         constraint_violations,
         unreadable_values,
         dangling_references,
@@ -160,6 +173,7 @@ JOBS_BY_AREA = {
         maternal_lineage,
         family_groups,
         duplicate_child_clusters,
+        merge_duplicate_children,
         shared_register_ids,
     ),
     "streaming": (

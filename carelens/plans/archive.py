@@ -11,20 +11,27 @@ from carelens.documents.parsing import read_documents
 from carelens.documents.views import Register
 from carelens.operators.rows import literal_rows, union_all
 from carelens.reports import births, visits
-from carelens.sources.storage import folder_values, is_complete, marked_writer, output_folder, stage_scope
+from carelens.sources.sinks import replace_tables
+from carelens.sources.storage import folder_values, is_complete, output_folder, stage_scope
 from carelens.sources.tables import read_tables
 
-ARCHIVED_TABLES = (visits.TABLE, births.TABLE)
+# The archived tables, and the column that dates the rows of each.
+ARCHIVED_TABLES = {visits.TABLE: "encounter_date", births.TABLE: "date_of_birth"}
+
+
+def _copy_name(table: str, run_date: date) -> str:
+    return f"{table}/run_date={run_date.isoformat()}"
 
 
 def _copy_path(archive_dir: str, table: str, run_date: date) -> str:
-    return f"{archive_dir}/{table}/run_date={run_date.isoformat()}"
+    return f"{archive_dir}/{_copy_name(table, run_date)}"
 
 
 def archive_tables(tables: Mapping[str, DataFrame], archive_dir: str, run_date: date) -> None:
     """Store each table under the run date, replacing that date's copy and no other, even with an empty one."""
-    for name, table in tables.items():
-        marked_writer(table).mode("overwrite").parquet(_copy_path(archive_dir, name, run_date), compression="gzip")
+    replace_tables(
+        {_copy_name(name, run_date): table for name, table in tables.items()}, archive_dir, compression="gzip"
+    )
 
 
 def archived_dates(spark: SparkSession, archive_dir: str, table: str) -> list[date]:
@@ -59,7 +66,7 @@ def archive_inventory(spark: SparkSession, archive_dir: str) -> DataFrame:
 
 
 def build_archived_reports(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    register = Register.from_documents(read_documents(spark, data_dir))
+    register = Register.from_documents(read_documents(spark, data_dir, *visits.DOCUMENTS))
     locations, staff, concept_names = read_tables(spark, data_dir, "locations", "staff", "concept_names")
     return {
         visits.TABLE: visits.build_visit_report(register, locations, staff),
@@ -75,3 +82,32 @@ def archive_reports(
     archive_dir = output_folder(spark, output_dir)
     archive_tables(build_archived_reports(spark, data_dir), archive_dir, run_date)
     return archive_inventory(spark, archive_dir)
+
+
+def published_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The rows, children and latest date that each facility has in the two published tables."""
+    return union_all(
+        spark.read.parquet(f"{output_dir}/{table}")
+        .groupBy(F.lit(table).alias("table_name"), F.coalesce("facility_name", F.lit("")).alias("facility_name"))
+        .agg(
+            F.count("*").alias("row_count"),
+            F.count_distinct("zeir_id").alias("children"),
+            F.max(day).alias("last_date"),
+        )
+        for table, day in ARCHIVED_TABLES.items()
+    )
+
+
+def restore_archived_reports(
+    spark: SparkSession, data_dir: str, run_date: date, output_dir: str | None = None
+) -> DataFrame:
+    """Publish the visit report and the birth register again as they were archived, and show what each facility has.
+
+    `data_dir` is the archive. Both tables are replaced or neither, and a run date that lacks either copy is refused.
+    """
+    for table in ARCHIVED_TABLES:
+        if run_date not in archived_dates(spark, data_dir, table):
+            raise FileNotFoundError(f"{data_dir} has no copy of {table} for {run_date}")
+    output_dir = output_folder(spark, output_dir)
+    replace_tables({table: restore_table(spark, data_dir, table, run_date) for table in ARCHIVED_TABLES}, output_dir)
+    return published_inventory(spark, output_dir)

@@ -5,15 +5,9 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from carelens.codes import DEFAULT_RUN_DATE
-from carelens.plans.archive import (
-    ARCHIVED_TABLES,
-    archive_inventory,
-    archive_tables,
-    archived_dates,
-    build_archived_reports,
-)
+from carelens.plans.archive import ARCHIVED_TABLES, archive_reports, archived_dates
 from carelens.plans.nightly import nightly_run, run_steps
-from carelens.sources.storage import materialize, output_folder, stage_scope
+from carelens.sources.storage import output_folder
 
 
 def restart_drill(
@@ -29,7 +23,6 @@ def restart_drill(
     return nightly_run(spark, data_dir, output_dir, run_date)
 
 
-@stage_scope()
 def archive_drill(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, run_date: date = DEFAULT_RUN_DATE
 ) -> DataFrame:
@@ -40,7 +33,6 @@ def archive_drill(
     archive_dir = output_folder(spark, output_dir)
     if any(archived_dates(spark, archive_dir, table) for table in ARCHIVED_TABLES):
         raise FileExistsError(f"{archive_dir} already holds an archive")
-    reports = {name: materialize(report) for name, report in build_archived_reports(spark, data_dir).items()}
-    for night in (run_date - timedelta(days=1), run_date, run_date):
-        archive_tables(reports, archive_dir, night)
-    return archive_inventory(spark, archive_dir)
+    for night in (run_date - timedelta(days=1), run_date):
+        archive_reports(spark, data_dir, archive_dir, night)
+    return archive_reports(spark, data_dir, archive_dir, run_date)

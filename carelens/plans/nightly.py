@@ -1,7 +1,5 @@
 """The nightly run: refresh the views, publish the three document-side reports, and archive them."""
 
-import hashlib
-import logging
 from collections.abc import Callable
 from datetime import date
 
@@ -13,13 +11,12 @@ from carelens.documents.parsing import read_documents
 from carelens.documents.views import Register, store_views
 from carelens.operators.rows import union_all
 from carelens.plans.archive import ARCHIVED_TABLES, archive_tables
+from carelens.plans.progress import run_resumably
 from carelens.reports import births, stock, visits
 from carelens.sources.sinks import dated_name, read_export
-from carelens.sources.storage import exists, folder_values, output_folder, stage_scope, touch
+from carelens.sources.storage import output_folder
 from carelens.sources.tables import read_checked
 
-log = logging.getLogger(__name__)
-
 INPUTS = ("doc_store", "stock_moves", "locations", "staff", "concept_names")
 STEPS = ("views", "visit_report", "birth_register", "stock_report", "archive")
 
@@ -32,21 +29,8 @@ def run_steps(
     Every step replaces its outputs and then leaves a marker, so a run that dies anywhere can simply be started
     again. Inputs are checked first, so a bad extract leaves last night's reports in place.
     """
-    if stop_after not in (None, *STEPS):
-        raise ValueError(f"stop_after must be one of {STEPS}, not {stop_after!r}")
     actions = _actions(spark, data_dir, output_dir, run_date)
-    progress = _progress_folder(spark, data_dir, output_dir, run_date)
-    done = []
-    for step in STEPS:
-        if not exists(spark, f"{progress}/{step}"):
-            log.info("Nightly run for %s: %s", run_date, step)
-            with stage_scope():
-                actions[step]()
-            touch(spark, f"{progress}/{step}")
-            done.append(step)
-        if step == stop_after:
-            break
-    return done
+    return run_resumably(spark, actions, f"{output_dir}/_runs", [data_dir, run_date], stop_after)
 
 
 def _actions(spark: SparkSession, data_dir: str, output_dir: str, run_date: date) -> dict[str, Callable[[], object]]:
@@ -71,23 +55,7 @@ def _actions(spark: SparkSession, data_dir: str, output_dir: str, run_date: date
         tables = {name: spark.read.parquet(f"{output_dir}/{name}") for name in ARCHIVED_TABLES}
         archive_tables(tables, f"{output_dir}/archive", run_date)
 
-    return {action.__name__: action for action in (views, visit_report, birth_register, stock_report, archive)}
-
-
-def _progress_folder(spark: SparkSession, data_dir: str, output_dir: str, run_date: date) -> str:
-    """Where this run keeps its markers.
-
-    Only the latest run is ever resumed, and only if it had the same arguments and did not finish. Any other
-    run's views may have been replaced since, or be older than the input.
-    """
-    runs = f"{output_dir}/_runs"
-    label = f"{run_date.isoformat()}-{hashlib.sha256(str(data_dir).encode()).hexdigest()[:12]}"
-    latest = max(map(int, folder_values(spark, runs, "run")), default=0)
-    folder = f"{runs}/run={latest}/{label}"
-    if not exists(spark, folder) or exists(spark, f"{folder}/{STEPS[-1]}"):
-        folder = f"{runs}/run={latest + 1}/{label}"
-        touch(spark, f"{folder}/started")
-    return folder
+    return dict(zip(STEPS, (views, visit_report, birth_register, stock_report, archive)))
 
 
 def export_inventory(spark: SparkSession, output_dir: str, run_date: date) -> DataFrame:

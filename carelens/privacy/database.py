@@ -1,22 +1,23 @@
 """A pseudonymised copy of the whole server database.
 
-The copy is not anonymous: addresses and form answers stay as they are. `carelens.privacy.audit` finds the names
-and register numbers in them.
+The copy is not anonymous: addresses and form answers stay as they are, unless a policy lists them.
+`carelens.privacy.audit` finds the names and register numbers in them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.json import parse_variant
 from carelens.privacy.clients import mask_identities, read_name_pool
 from carelens.privacy.mapping import REGISTER_NUMBER_DIGITS, build_id_mapping
-from carelens.privacy.remapping import DEPENDENT_KINDS, remap_records
+from carelens.privacy.policy import KNOWN_KINDS, Rule, apply_policy, require_disjoint, unparsed_bodies
+from carelens.privacy.remapping import remap_records
 from carelens.privacy.secret import resolve_secret
 from carelens.sources.sinks import replace_tables
 from carelens.sources.storage import materialize, output_folder, stage_scope
 from carelens.sources.tables import read_table
 
-KNOWN_KINDS = ("client", *DEPENDENT_KINDS)
 OTHER_TABLE = "other"
 
 
@@ -71,21 +72,25 @@ def pseudonymise_database(
     secret: str | None = None,
     name_file: str | None = None,
     digits: int = REGISTER_NUMBER_DIGITS,
+    policy: Sequence[Rule] = (),
 ) -> DataFrame:
     """Write a pseudonymised copy of the server database in which all links between records still hold.
 
     The copy has one table per kind of record, and `malformed_bodies` lists the records whose JSON could not be
     read. It is published only after its links were checked, and holds neither the secret nor the id mapping.
+    A `policy` masks further paths, as in `mask_by_policy`.
     """
+    require_disjoint(policy)
     secret = resolve_secret(secret, output_dir)
     records = read_table(spark, data_dir, "core_records")
     table = F.when(F.col("kind").isin(*KNOWN_KINDS), F.col("kind")).otherwise(OTHER_TABLE)
     masked = pseudonymise(records, read_name_pool(spark, data_dir, name_file), secret, digits)
+    if policy:
+        masked = apply_policy(masked, policy, secret).select(records.columns)
     copy = materialize(masked.withColumn("table", table), partition_by=["table"])
     require_same_links(records, copy)
 
     tables = {name: copy.where(F.col("table") == name).drop("table") for name in (*KNOWN_KINDS, OTHER_TABLE)}
-    malformed = records.where(F.col("body").isNotNull() & parse_variant(F.col("body")).isNull()).select("record_id")
     output_dir = output_folder(spark, output_dir)
-    replace_tables(tables | {"malformed_bodies": malformed}, output_dir)
+    replace_tables(tables | {"malformed_bodies": unparsed_bodies(records)}, output_dir)
     return spark.read.schema(records.schema).parquet(*[f"{output_dir}/{name}" for name in tables])

@@ -1,17 +1,27 @@
-"""Bringing an imported concept dictionary up to the newer schema, which has audit columns."""
+"""Bringing an imported concept dictionary up to the newer schema, which has audit columns, and adding to it."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from carelens.codes import DEFAULT_RUN_TIME, SYSTEM_USER_ID
 from carelens.functions.dates import time_literal
-from carelens.sources.sinks import replace_table
+from carelens.operators.checks import require_key
+from carelens.operators.joins import mark_matches
+from carelens.sources.sinks import replace_table, replace_tables
 from carelens.sources.storage import output_folder
-from carelens.sources.tables import extract_path
+from carelens.sources.tables import SchemaMismatch, find_table
+
+TABLE = "concept_names"
+REQUIRED_COLUMNS = ("concept_name_id", "name", "locale")
+
+# The entry of a column's metadata, which Parquet files keep, that holds its default.
+_DEFAULT = "carelens.default"
 
 
 @dataclass(frozen=True)
@@ -43,19 +53,47 @@ DICTIONARY_COLUMNS = {
 
 
 def migrate(table: DataFrame, migration_time: datetime, columns: Sequence[NewColumn] = AUDIT_COLUMNS) -> DataFrame:
-    """Add and fill the columns that the table lacks. Existing values stay, so migrating twice changes nothing."""
-    return table.withColumns({new.name: new.value(migration_time) for new in columns if new.name not in table.columns})
+    """Add and fill the columns that the table lacks, and note the defaults for later rows in its schema.
 
+    Existing values and defaults stay, so migrating twice changes nothing.
+    """
+    table = table.withColumns({new.name: new.value(migration_time) for new in columns if new.name not in table.columns})
+    for new in (DATE_CREATED, *columns):
+        if new.name in table.columns and _DEFAULT not in table.schema[new.name].metadata:
+            default = {"value": migration_time.isoformat() if new.stamped else new.default, "stamped": new.stamped}
+            table = table.withMetadata(new.name, {_DEFAULT: json.dumps(default)})
+    return table
 
-def append_rows(
-    migrated: DataFrame, rows: DataFrame, migration_time: datetime, columns: Sequence[NewColumn] = AUDIT_COLUMNS
-) -> DataFrame:
-    """A migrated table with later rows, in which a missing `date_created` or new column takes its default."""
-    defaulted = (DATE_CREATED, *columns)
-    filled = migrate(rows, migration_time, defaulted).withColumns(
-        {new.name: F.coalesce(new.name, new.value(migration_time)) for new in defaulted}
-    )
-    return migrated.unionByName(filled, allowMissingColumns=True)
+
+def with_defaults(delivery: DataFrame, schema: StructType, load_time: datetime | None = None) -> DataFrame:
+    """Rows under a migrated table's schema. A column that they lack takes its default; delivered nulls stay.
+
+    A date's default is the `load_time`, or without one the time of the migration.
+    """
+
+    def filled(field: StructField) -> Column:
+        default = json.loads(field.metadata.get(_DEFAULT, "{}"))
+        value = time_literal(load_time) if load_time and default.get("stamped") else F.lit(default.get("value"))
+        return value.cast(field.dataType)
+
+    lacking = {field.name: filled(field) for field in schema if field.name not in delivery.columns}
+    return delivery.withColumns(lacking).to(schema)
+
+
+def load_delivery(delivery: DataFrame, dictionary_dir: str, load_time: datetime | None = None) -> DataFrame:
+    """Add a delivery to the migrated `concept_names` in a folder, and return the table as it then is.
+
+    Rows whose id is stored already go to `concept_names_set_aside`. A load that fails or is refused changes nothing.
+    """
+    if lacking := [column for column in REQUIRED_COLUMNS if column not in delivery.columns]:
+        raise SchemaMismatch(f"The delivery lacks {', '.join(lacking)}")
+    stored, key = delivery.sparkSession.read.parquet(f"{dictionary_dir}/{TABLE}"), REQUIRED_COLUMNS[0]
+    rows = mark_matches(with_defaults(delivery, stored.schema, load_time), stored, [key], "is_stored")
+    tables = {
+        TABLE: stored.unionByName(rows.where("NOT is_stored").drop("is_stored")),
+        f"{TABLE}_set_aside": rows.where("is_stored").drop("is_stored"),
+    }
+    return replace_tables(tables, dictionary_dir, lambda written: require_key(written[TABLE], key))[TABLE]
 
 
 def migrate_concept_names(
@@ -63,11 +101,18 @@ def migrate_concept_names(
     data_dir: str,
     output_dir: str | None = None,
     run_time: datetime = DEFAULT_RUN_TIME,
-    table: str = "concept_names",
+    table: str = TABLE,
     columns: Sequence[NewColumn] | None = None,
 ) -> DataFrame:
     """Write the concept names, or another table of the dictionary, with audit columns added and filled."""
     # The extract is read under its own schema, because it may already have some of the new columns.
-    extract = spark.read.parquet(extract_path(data_dir, table))
+    extract = spark.read.parquet(find_table(spark, data_dir, table))
     migrated = migrate(extract, run_time, DICTIONARY_COLUMNS[table] if columns is None else columns)
     return replace_table(migrated, output_folder(spark, output_dir), table)
+
+
+def load_concept_names(
+    spark: SparkSession, data_dir: str, output_dir: str, load_time: datetime | None = None
+) -> DataFrame:
+    """Add the input folder's concept names to the migrated ones in the output folder, with that table's defaults."""
+    return load_delivery(spark.read.parquet(find_table(spark, data_dir, TABLE)), output_dir, load_time)

@@ -7,8 +7,8 @@ from carelens.codes import SYSTEM_USER_ID, AttributeType
 from carelens.functions.lists import entries
 from carelens.operators.joins import skew_join
 from carelens.sources.files import list_photo_folder
-from carelens.sources.sinks import replace_table
-from carelens.sources.storage import output_folder
+from carelens.sources.sinks import replace_tables
+from carelens.sources.storage import materialize, output_folder, stage_scope
 from carelens.sources.tables import read_table
 
 # A photo lies directly in the folder and is named after one of the patient's identifiers.
@@ -57,17 +57,19 @@ def upsert_photos(persons: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+@stage_scope()
 def upsert_photo_attributes(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, photo_dir: str | None = None
 ) -> DataFrame:
-    """Match photo files to patients by identifier, and store all attributes with the photos updated or inserted.
+    """Match photo files to patients by identifier, and store the persons with their photos updated or inserted.
 
     The files are those of the `photo_files` listing, or those in `photo_dir` if that is given.
     """
     files = list_photo_folder(spark, photo_dir) if photo_dir else read_table(spark, data_dir, "photo_files")
-    attributes = (
-        upsert_photos(read_table(spark, data_dir, "persons"), files)
-        .select("person_id", F.posexplode("attributes").alias("position", "attribute"))
-        .select("person_id", (F.col("position") + 1).alias("attribute_no"), "attribute.*")
+    persons = read_table(spark, data_dir, "persons")
+    updated = materialize(upsert_photos(persons, files))
+    attributes = updated.select("person_id", F.posexplode("attributes").alias("position", "attribute")).select(
+        "person_id", (F.col("position") + 1).alias("attribute_no"), "attribute.*"
     )
-    return replace_table(attributes, output_folder(spark, output_dir), "person_attributes")
+    tables = {"persons": updated.to(persons.schema), "person_attributes": attributes}
+    return replace_tables(tables, output_folder(spark, output_dir))["person_attributes"]

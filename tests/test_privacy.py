@@ -147,7 +147,7 @@ def test_the_output_lists_malformed_bodies_and_holds_no_mapping(spark, copy):
     tables = {"client", "event", "action", "alert", "media", "other", "malformed_bodies"}
     assert {path.name for path in Path(output_dir).iterdir()} == tables
     malformed = [(old["record_id"],) for old, _ in pairs if old["body"] is not None and parse(old["body"]) is MALFORMED]
-    assert rows(spark.read.parquet(f"{output_dir}/malformed_bodies")) == malformed
+    assert rows(spark.read.parquet(f"{output_dir}/malformed_bodies"), "record_id") == malformed
 
 
 def test_masking_depends_on_the_secret_but_not_on_row_order_or_the_form_of_the_pool(spark, odd_dir, tmp_path):
@@ -237,7 +237,7 @@ def test_hashing_ids_keeps_all_other_json(spark, odd_dir, tmp_path):
     expected = sorted(comparable(row["doc"], rewrite=True) for row in source)
     assert sorted(comparable(row["doc"]) for row in records(stored)) == expected
     unhashed = sorted((row["doc_id"],) for row in source if not isinstance(parse(row["doc"]), dict))
-    assert rows(spark.read.parquet(f"{tmp_path}/unhashed_documents")) == unhashed
+    assert rows(spark.read.parquet(f"{tmp_path}/unhashed_documents"), "doc_id") == unhashed
 
 
 def test_the_audit_finds_the_same_leaks_under_an_id_that_very_many_clients_share(spark, tmp_path):

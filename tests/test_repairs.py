@@ -4,10 +4,11 @@ from datetime import datetime
 
 import pytest
 
+from carelens.operators.checks import KeyViolation
 from carelens.quality import duplicates, migration, photos
 from carelens.quality.backfill import backfill_encounter_locations
 from carelens.quality.org_units import repair_ids
-from carelens.sources.tables import read_table
+from carelens.sources.tables import SchemaMismatch, read_table
 from tests.support import bag, child, document, encounter, frame, observation, records, rows, write_tables
 
 RUN_TIME = datetime(2020, 2, 3, 4, 5)
@@ -78,12 +79,28 @@ def test_repairing_ids_twice_equals_repairing_once(spark, odd_dir):
     assert rows(repair_ids(once)) == rows(once)
 
 
-def test_a_second_migration_changes_nothing_and_later_rows_get_defaults(spark):
-    later = datetime(2021, 1, 1)
-    migrated = migration.migrate(frame(spark, [(1, None)], "id int, date_created timestamp_ntz"), RUN_TIME)
-    assert rows(migration.migrate(migrated, later)) == [(1, None, 1, RUN_TIME)]
-    grown = migration.append_rows(migrated, frame(spark, [(2, None), (3, 9)], "id int, changed_by int"), later)
-    assert rows(grown) == [(1, None, 1, RUN_TIME), (2, later, 1, later), (3, later, 9, later)]
+def test_later_rows_take_the_defaults_that_the_first_migration_stored(spark, tmp_path):
+    later, schema = datetime(2021, 1, 1), "concept_name_id bigint, name string, locale string"
+    data_dir = write_tables(tmp_path / "in", concept_names=[{"concept_name_id": 1, "name": "a", "locale": "en"}])
+    migration.migrate_concept_names(spark, data_dir, tmp_path, RUN_TIME)
+    migration.migrate_concept_names(spark, tmp_path, tmp_path, later)
+
+    migration.load_delivery(
+        frame(spark, [(1, "again", "fr", 9), (3, "c", "sw", None)], f"{schema}, changed_by int"), tmp_path, later
+    )
+    assert rows(spark.read.parquet(f"{tmp_path}/concept_names_set_aside"), "name") == [("again",)]
+    with pytest.raises(SchemaMismatch, match="locale"):
+        migration.load_delivery(frame(spark, [(4, "d")], "concept_name_id bigint, name string"), tmp_path)
+    with pytest.raises(KeyViolation):
+        migration.load_delivery(frame(spark, [(4, "d", "en")] * 2, schema), tmp_path)
+
+    frame(spark, [(2, "b", "fr")], schema).write.parquet(f"{tmp_path}/delivery/concept_names.parquet")
+    grown = migration.load_concept_names(spark, tmp_path / "delivery", tmp_path)
+    assert rows(grown, "name", "date_created", "changed_by", "date_changed") == [
+        ("a", None, 1, RUN_TIME),
+        ("b", RUN_TIME, 1, RUN_TIME),
+        ("c", later, None, later),
+    ]
 
 
 def test_concept_sources_also_gain_an_empty_unique_id(spark, tmp_path):

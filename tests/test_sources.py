@@ -13,9 +13,10 @@ from pyspark.sql.types import ArrayType
 
 from carelens.dimensions.loading import load_dimension_tables
 from carelens.operators.checks import KeyViolation
+from carelens.plans import archive
 from carelens.sources import sinks, storage
 from carelens.sources.files import list_photo_folder, read_envelope_files, read_name_file
-from carelens.sources.tables import SchemaMismatch, read_checked, read_table
+from carelens.sources.tables import SchemaMismatch, layered, read_checked, read_table
 from tests.support import assert_matches_sql, at, frame, rows, settings, write_tables
 
 AWKWARD_TEXTS = [None, "", " padded ", 'a, "b"', "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", "#hash", "é"]
@@ -42,21 +43,39 @@ def test_a_broken_key_leaves_the_earlier_table(spark, tmp_path):
     assert rows(spark.read.parquet(f"{tmp_path}/t")) == [(1,)]
 
 
-def test_a_failed_version_leaves_the_earlier_one_readable(spark, tmp_path):
-    sinks.publish_version(spark.range(1), tmp_path, "t")
-    with pytest.raises(Exception, match="lost the disk"):
-        sinks.publish_version(
-            spark.range(1).select(F.raise_error("lost the disk").cast("int").alias("id")), tmp_path, "t"
-        )
-    assert sinks.read_latest_version(spark, tmp_path, "t").count() == 1
-    sinks.publish_version(spark.range(3), tmp_path, "t")
-    assert sinks.read_latest_version(spark, tmp_path, "t").count() == 3
+def test_a_failing_rerun_leaves_the_earlier_tables_export_and_archive_copy(spark, tmp_path):
+    night, failing = date(2019, 6, 30), spark.range(1).select(F.raise_error("lost the disk").cast("bigint").alias("id"))
+    publishers = [
+        lambda df: sinks.replace_tables({"a": spark.range(1 if df is not failing else 5), "b": df}, tmp_path),
+        lambda df: sinks.export_csv(df, tmp_path, "export"),
+        lambda df: archive.archive_tables({"t": df}, tmp_path, night),
+    ]
+    for publish in publishers:
+        publish(spark.range(1))
+        with pytest.raises(Exception, match="lost the disk"):
+            publish(failing)
+    stored = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("a", "b")]
+    stored += [sinks.read_export(spark, tmp_path, "export"), archive.restore_table(spark, tmp_path, "t", night)]
+    assert [table.count() for table in stored] == [1] * 4
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "b", "export", "t"]
 
 
-def test_versions_are_found_on_a_cluster_without_success_markers(spark, tmp_path):
+def test_a_table_can_be_replaced_from_itself_and_the_earlier_one_is_kept(spark, tmp_path):
+    first = sinks.replace_table(spark.range(2), tmp_path, "t")
+    assert sinks.replace_table(first.union(first), tmp_path, "t").count() == 4
+    assert spark.read.parquet(str(*tmp_path.glob("_replaced/*/t"))).count() == 2
+
+
+def test_copies_are_found_on_a_cluster_without_success_markers(spark, tmp_path):
     with settings(spark, {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}):
-        sinks.publish_version(spark.range(2), tmp_path, "t")
-    assert sinks.read_latest_version(spark, tmp_path, "t").count() == 2
+        archive.archive_tables({"t": spark.range(2)}, tmp_path, date(2019, 6, 30))
+    assert archive.archived_dates(spark, tmp_path, "t") == [date(2019, 6, 30)]
+
+
+def test_each_table_comes_from_the_first_layer_that_has_it(spark, odd_dir, tmp_path):
+    sinks.replace_table(frame(spark, [(1, "Ada")], "name_id bigint, name string"), tmp_path, "name_pool")
+    assert rows(read_table(spark, layered(tmp_path, odd_dir), "name_pool")) == [(1, "Ada")]
+    assert read_table(spark, layered(tmp_path, odd_dir), "obs").count() == read_table(spark, odd_dir, "obs").count()
 
 
 def test_intermediate_results_lie_in_the_shared_folder(spark):
@@ -122,6 +141,18 @@ def test_dimensions_load_from_a_database_as_from_extracts(spark, odd_dir, tmp_pa
     assert rows(spark.read.parquet(f"{tmp_path}/concept_name")) == rows(read_table(spark, odd_dir, "concept_names"))
 
 
+def test_a_table_with_a_text_key_comes_evenly_over_several_connections(spark, tmp_path):
+    spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
+    url = "jdbc:derby:memory:documents;create=true"
+    ids = F.when(F.col("id") > 0, F.concat(F.lit("doc-"), F.md5(F.col("id").cast("string"))))
+    documents = spark.range(2000, numPartitions=1).select(ids.alias("doc_id"), F.lit("{}").alias("doc"))
+    documents.write.option("createTableColumnTypes", "doc_id VARCHAR(40)").jdbc(url, "doc_store", mode="overwrite")
+
+    read = read_checked(spark, url, "doc_store", {"numPartitions": "4"})
+    sizes = [size for (size,) in rows(read.groupBy(F.spark_partition_id()).count(), "count")]
+    assert rows(read) == rows(documents) and len(sizes) == 4 and max(sizes) < 550
+
+
 def test_photo_listing_has_empty_files_and_plain_names_but_no_subfolders(spark, tmp_path):
     (tmp_path / "old").mkdir()
     for name, size in {"Z1.jpg": 3, "Z 2+é%41.PNG": 1, "empty.jpg": 0, "old/Z3.jpg": 1}.items():
