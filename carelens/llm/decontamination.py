@@ -114,7 +114,9 @@ def _seeded(templates: DataFrame, width: int) -> DataFrame:
     symbols = [F.get("template", F.col("position") + step) for step in range(width)]
     fixed_words = reduce(add, [(~_is_slot(symbol)).cast("int") for symbol in symbols])
     by_words = F.xxhash64(F.slice("words", F.col("position") + 1, width))
-    return positions.withColumn("seed", F.when(fixed_words >= math.ceil(width / 3), F.xxhash64(*symbols)).otherwise(by_words))
+    return positions.withColumn(
+        "seed", F.when(fixed_words >= math.ceil(width / 3), F.xxhash64(*symbols)).otherwise(by_words)
+    )
 
 
 def _window(column: str, width: Column | int) -> Column:
@@ -127,7 +129,9 @@ def _item_windows(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame,
     items = _with_words(items).withColumn("item_tokens", F.size("words"))
     items = items.where(F.col("item_tokens") >= matching.min_item_tokens)
     templates = items.withColumn("template", F.explode(F.array_distinct(F.array(_template(True), _template(False)))))
-    templates = materialize(templates.drop("tokens").withColumn("width", F.least("item_tokens", F.lit(matching.window))))
+    templates = materialize(
+        templates.drop("tokens").withColumn("width", F.least("item_tokens", F.lit(matching.window)))
+    )
 
     seed_width = templates.agg(F.min("width")).first()[0] or matching.window
     windows = _seeded(templates, seed_width).where(F.col("position") + F.col("width") <= F.col("item_tokens"))

@@ -46,7 +46,9 @@ def extract_main_text(
     empty HTML gives empty text, and broken markup is repaired. Every row gives one row, also with a null or repeated
     id; other columns are dropped. An empty table gives an empty result.
     """
-    pages = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_or_empty("html").alias("html"))
+    pages = pages.select(
+        F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_or_empty("html").alias("html")
+    )
     host = text_or_empty(host_of("url")).alias("host")
     needed = F.ceil(F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes))
     large_hosts = materialize(pages.groupBy(host).agg(needed.alias("cohorts")).where(F.col("cohorts") > 1))
@@ -113,7 +115,9 @@ class Page:
     def content(self, first: int = 0, stop: int | None = None) -> list[Block]:
         """The blocks of a range that lie in nothing declared as furniture. A header may only lend its headline."""
         blocks = self.blocks[first:stop]
-        return [block for block in blocks if not block.box.is_furniture and (block.is_headline or not block.box.is_header)]
+        return [
+            block for block in blocks if not block.box.is_furniture and (block.is_headline or not block.box.is_header)
+        ]
 
     def _bind(self, element: list, term: Term, box: Box | None, is_headline: bool) -> None:
         _, role, children = element

@@ -137,7 +137,7 @@ class _StreamBuilder:
 
 def token_stream(html: str) -> list:
     """The page as one element. Texts have their character references decoded and their white space collapsed."""
-    builder, parts = _StreamBuilder(), _MARKUP.split(html.removeprefix("﻿"))
+    builder, parts = _StreamBuilder(), _MARKUP.split(html.removeprefix("\ufeff"))
     builder.text(parts[0])
     for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
         if is_end:

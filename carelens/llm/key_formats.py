@@ -87,7 +87,7 @@ def _der_key_kind(data: bytes) -> str | None:
 
 
 def _is_openssh_key(data: bytes) -> bool:
-    """Cipher, key derivation and its options, a count of one, and the public and private parts, each with its length."""
+    """Cipher, key derivation and options, a count of one, then the public and private parts, each with its length."""
     if not data.startswith(_OPENSSH_MAGIC):
         return False
 

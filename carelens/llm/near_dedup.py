@@ -99,7 +99,9 @@ def _shared_classes(texts: DataFrame, similarity: Similarity, sharding: Sharding
     labelled = materialize(connected_components(copies, links, "original").drop("original"))
     late_links = _link_across_blocks(stars, labelled, sketches, similarity)
     if late_links is not None:
-        labelled = materialize(connected_components(labelled.withColumnRenamed("component", "part"), late_links, "part"))
+        labelled = materialize(
+            connected_components(labelled.withColumnRenamed("component", "part"), late_links, "part")
+        )
 
     rank = F.struct(F.isnull("doc_id"), "doc_id", "row_key")
     classes = labelled.groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("class_size"))
@@ -126,7 +128,9 @@ def _sketch(vectors: Vectors, similarity: Similarity) -> pa.RecordBatch:
             "size": np.diff(offsets),
             "shingles": binary_array(vectors.shingles, offsets * vectors.shingles.itemsize),
             "weights": binary_array(vectors.weights, offsets * vectors.weights.itemsize),
-            "bands": pa.ListArray.from_arrays(np.arange(len(keys) + 1, dtype=np.int32) * similarity.bands, keys.ravel()),
+            "bands": pa.ListArray.from_arrays(
+                np.arange(len(keys) + 1, dtype=np.int32) * similarity.bands, keys.ravel()
+            ),
         }
     )
 

@@ -68,7 +68,9 @@ class Channel:
     def receive(self, packets: DataFrame, reduce: Callable[[np.ndarray], pa.RecordBatch], schema: str) -> DataFrame:
         """Apply `reduce` to all the records of each shard, which come in no particular order."""
         for stride in self._strides()[1:]:
-            packets = self._per_shard(packets, lambda records, stride=stride: self._deal(records, stride), PACKET_SCHEMA)
+            packets = self._per_shard(
+                packets, lambda records, stride=stride: self._deal(records, stride), PACKET_SCHEMA
+            )
         return self._per_shard(packets, reduce, schema)
 
     def _strides(self) -> list[int]:

@@ -15,9 +15,13 @@ from carelens.llm.substring_dedup import remove_repeated_words
 from carelens.llm.suffix_dedup import remove_repeated_bytes
 
 
+def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show for every document which benchmark items it holds, as they are or with other numbers, names and units."""
-    docs = read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")
+    docs = _texts(spark, data_dir)
     return flag_contamination(docs, read_corpus_table(spark, data_dir, "benchmark")).drop("text")
 
 
@@ -31,7 +35,7 @@ def language_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeated_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each document loses when 50-byte strings that an earlier document has are cut out."""
-    return remove_repeated_bytes(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return remove_repeated_bytes(_texts(spark, data_dir)).select(
         "doc_id",
         F.octet_length(text_or_empty()).cast("bigint").alias("n_bytes"),
         span_bytes(F.col("removed_spans")).alias("n_removed"),
@@ -50,7 +54,7 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
         spaces = F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" ")))
         return F.when(F.col(words) == "", 0).otherwise(spaces + 1).cast("bigint")
 
-    cut = remove_repeated_words(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text"))
+    cut = remove_repeated_words(_texts(spark, data_dir))
     spaced = cut.select(
         "doc_id", single_spaced(text_or_empty()).alias("words"), single_spaced(F.col("kept_text")).alias("kept")
     )
@@ -79,7 +83,7 @@ def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kind(*kinds: str) -> Column:
         return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
 
-    return find_secrets(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+    return find_secrets(_texts(spark, data_dir)).select(
         "doc_id",
         *[F.size(of_kind(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS],
         F.sha2(listed(of_kind(*PATTERN_KINDS)), 256).alias("base_sha256"),
@@ -96,4 +100,4 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the smallest id among its exact and near copies."""
-    return classify_near_duplicates(read_corpus_table(spark, data_dir, "documents").select("doc_id", "text")).drop("text")
+    return classify_near_duplicates(_texts(spark, data_dir)).drop("text")

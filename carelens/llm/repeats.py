@@ -96,14 +96,18 @@ def shared_regions(
 
     A region is a row of `row_key`, `doc_id`, `offset` and binary `text`. Names that collide only make regions larger.
     """
-    channel = Channel(ANCHOR, lambda anchors: route_unless_settled(anchors, anchors["name"]), expected_anchors, sharding)
+    channel = Channel(
+        ANCHOR, lambda anchors: route_unless_settled(anchors, anchors["name"]), expected_anchors, sharding
+    )
     packets = send_records(in_fixed_order(texts, "row_key"), read_anchors, _mark_shared, channel)
     reach = materialize(marked_spans(packets, channel, _shared))
     size = reach.agg(F.sum(span_bytes(F.col("spans")))).first()[0] or 0
 
     reached = in_fixed_order(texts.join(reach, "row_key"), "row_key")
     regions = F.transform(
-        "spans", lambda span: F.struct(span["start"].alias("offset"), _between(span["start"], span["end"]).alias("text"))
+        "spans", lambda span: F.struct(
+            span["start"].alias("offset"), _between(span["start"], span["end"]).alias("text")
+        )
     )
     return with_column_once(reached, "data", _as_bytes("text")).select("row_key", "doc_id", F.inline(regions)), size
 

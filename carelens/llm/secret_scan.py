@@ -29,14 +29,18 @@ _ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]++)-----((?:[^-]++|-(?!----))*+)--
 _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]++)\.([\w-]*+)\.([\w-]++)", re.ASCII)
 _ENCODED_LINE = r"[A-Za-z0-9+/_-]{32,}"
 _ENCODED = re.compile(rf"{_ENCODED_LINE}+=?=?")
-_WRAPPED = re.compile(rf"({_ENCODED_LINE}+(?:{_LINE_BREAK}{_ENCODED_LINE}+)*+=?=?)({_LINE_BREAK}[A-Za-z0-9+/_-]++=?=?)?")
+_WRAPPED = re.compile(
+    rf"({_ENCODED_LINE}+(?:{_LINE_BREAK}{_ENCODED_LINE}+)*+=?=?)({_LINE_BREAK}[A-Za-z0-9+/_-]++=?=?)?"
+)
 _MAX_ENCODINGS = 3
 
 # Every finding contains one of these, and one linear scan for them clears most documents.
 _ANY_SIGN = "|".join([_ASSIGNMENT, _ACCESS_KEY, _ENCODED_LINE, "-----BEGIN "])
 
 _SPANS_TYPE = "array<struct<kind:string,start:int,end:int,confirmed:boolean>>"
-_ARROW_TYPE = pa.list_(pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "confirmed": pa.bool_()}))
+_ARROW_TYPE = pa.list_(
+    pa.struct({"kind": pa.string(), "start": pa.int32(), "end": pa.int32(), "confirmed": pa.bool_()})
+)
 
 
 class Secret(NamedTuple):
@@ -122,7 +126,9 @@ def _candidates(text: str, encodings: int) -> Iterator[tuple[str | None, int, in
 def _armoured_kind(label: str, body: str) -> str | None:
     lines = re.split(_LINE_BREAK, body)
     is_checksum = re.compile(r"=[^=]{4}\s*").fullmatch
-    data = decode_base64("".join(part for line in lines if ":" not in line and not is_checksum(line) for part in line.split()))
+    data = decode_base64(
+        "".join(part for line in lines if ":" not in line and not is_checksum(line) for part in line.split())
+    )
     if not data:
         return None
     if label.endswith("PRIVATE KEY") and any(line.startswith("DEK-Info:") for line in lines):
@@ -140,5 +146,5 @@ def _encoded_kind(encoded: str, encodings: int) -> str | None:
     if encodings == 1 or not data.isascii():
         return None
     inner = data.decode()
-    holds_secret = any(secret.kind != "hex" for secret in _by_pattern(inner)) or any(_by_structure(inner, encodings - 1))
-    return "encoded_secret" if holds_secret else None
+    is_credential = any(secret.kind != "hex" for secret in _by_pattern(inner))
+    return "encoded_secret" if is_credential or any(_by_structure(inner, encodings - 1)) else None

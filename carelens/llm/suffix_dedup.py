@@ -152,7 +152,9 @@ class PrefixFreeParser:
             if len(crowded):
                 is_crowded = crowded.take(np.searchsorted(crowded, routes), mode="clip") == routes
                 parse, routes = self._string_by_string(data, parse, routes, is_crowded)
-            records = make_records(self.occurrence, len(routes), route=routes >> 32, **self._places(regions, offsets, parse))
+            records = make_records(
+                self.occurrence, len(routes), route=routes >> 32, **self._places(regions, offsets, parse)
+            )
             records["start"] += regions["offset"].to_numpy()[parse.rows]
             nearest, furthest = parse.nearest.astype(np.int16)[:, None], parse.furthest.astype(np.int16)[:, None]
             is_owned = (columns >= -furthest) & (columns < self.depth - nearest)

@@ -53,9 +53,18 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
     usable = parsed.where((F.size("labels") > 0) & F.col("action").isin(*ACTIONS) & F.col("valid_from").isNotNull())
     changes = usable.withColumns(
-        {"pattern": _pattern(F.col("labels"), F.col("segments")), "labels": F.size("labels"), "segments": F.size("segments")}
+        {
+            "pattern": _pattern(F.col("labels"), F.col("segments")),
+            "labels": F.size("labels"),
+            "segments": F.size("segments"),
+        }
     )
-    precedence = [F.array_position(F.lit(list(ACTIONS)), F.col("action")), F.isnull("expires_at"), "expires_at", "category"]
+    precedence = [
+        F.array_position(F.lit(list(ACTIONS)), F.col("action")),
+        F.isnull("expires_at"),
+        "expires_at",
+        "category",
+    ]
     changes = latest_per_key(changes, ["pattern", "valid_from"], precedence)
 
     superseded_at = F.lead("valid_from").over(Window.partitionBy("pattern").orderBy("valid_from"))
@@ -76,7 +85,9 @@ def judge_captures(captures: DataFrame, entries: DataFrame, periods: int = 16) -
     fetched_at = F.col("fetched_at").cast("timestamp").alias("fetched_at")
     verdicts = _verdicts(captures.select("url", fetched_at).dropna().distinct(), entries, periods)
     judged = skew_join(captures.select("url", fetched_at, whole_row()), verdicts, ["url", "fetched_at"])
-    return unpack_row(judged, is_blocked=F.col("action").eqNullSafe("block"), **{name: F.col(name) for name in _VERDICT})
+    return unpack_row(
+        judged, is_blocked=F.col("action").eqNullSafe("block"), **{name: F.col(name) for name in _VERDICT}
+    )
 
 
 @staged
@@ -103,4 +114,6 @@ def _verdicts(captures: DataFrame, entries: DataFrame, periods: int) -> DataFram
     has_ended = F.coalesce(F.col("fetched_at") >= F.col("valid_to"), F.lit(False))
     met = join_dimension(lookups, materialize(by_period), ["pattern", "period"], "inner")
     in_force = met.where((F.col("fetched_at") >= F.col("valid_from")) & ~has_ended)
-    return latest_per_key(in_force, ["url", "fetched_at"], ["labels", "segments"]).select("url", "fetched_at", *_VERDICT)
+    return latest_per_key(
+        in_force, ["url", "fetched_at"], ["labels", "segments"]
+    ).select("url", "fetched_at", *_VERDICT)

@@ -41,7 +41,9 @@ SHARED_TEXT = prose(1, 80)
 
 # `source` names each case. The further columns bear names that operators use themselves. The password is made up.
 _CLASHING = ["row", "row_key", "count", "spans", "result", "words", "term", "partition", "score", "a.b c"]
-ODD_SCHEMA = f"{DOCUMENTS}, lang string, source string, n_chars bigint, " + ", ".join(f"`{name}` string" for name in _CLASHING)
+ODD_SCHEMA = f"{DOCUMENTS}, lang string, source string, n_chars bigint, " + ", ".join(
+    f"`{name}` string" for name in _CLASHING
+)
 ODD_ROWS = [
     (*row, None, *_CLASHING)
     for row in [

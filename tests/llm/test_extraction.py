@@ -24,7 +24,8 @@ LAYOUTS = {
         <div class="text">{first}<span class="sponsored">{advert}</span>{rest}</div></div>
         <div class="sidebar"><p>{teaser}</div><div class="comment-list">{comments}</div></div></form>""",
     "nameless": """<div class="k1">{menu}</div><div class="q"><p>{notice}</p></div><div class="zz"><h1>{title}</h1>
-        {first}<p>Read us every day.</p>{rest}<ul>{menu}</ul></div><div class="w">{comments}</div><div>{teaser}</div>""",
+        {first}<p>Read us every day.</p>{rest}<ul>{menu}</ul></div>
+        <div class="w">{comments}</div><div>{teaser}</div>""",
     "tabular": """<table><tr><td>{menu}<td><h1>{title}</h1>{first}{rest}<td>{teaser}<tr><td>{notice}</table>""",
     "sections": """<div>{menu}</div><div class="x"><h1>{title}</h1><section>{first}</section><section>{rest}</section>
         </div><div>{teaser}</div>""",
@@ -33,7 +34,9 @@ LAYOUTS = {
 
 def page(layout: str, seed: int) -> tuple[str, str]:
     """A page and its article. Now and then the article is far shorter than the comments."""
-    title, *paragraphs = (prose(100 * seed + part, 5 if seed % 4 == 1 or not part else 60) for part in range(3 + seed % 3))
+    title, *paragraphs = (
+        prose(100 * seed + part, 5 if seed % 4 == 1 or not part else 60) for part in range(3 + seed % 3)
+    )
     body = LAYOUTS[layout].format(
         menu="".join(f'<li><a href="/{n}">{prose(seed + n, 2)}</a>' for n in range(3 + seed % 2)),
         title=title,

@@ -39,8 +39,12 @@ def test_likeness_ignores_noise_and_falls_with_edits(spark, lexicon):
     texts = [TEXTS[0], noisy, *edited, TEXTS[1], "unknown", "unheard", "", None]
     prints = by_id(add_fingerprints(numbered(spark, texts), lexicon), "fingerprint")
 
-    pairs = [(number, prints[a], prints[b]) for number, (a, b) in enumerate([(0, 1), (0, 2), (0, 3), (0, 4), (5, 6), (7, 8)])]
-    compared = frame(spark, pairs, "doc_id int, a array<bigint>, b array<bigint>").withColumn("near", likeness("a", "b"))
+    pairs = [
+        (number, prints[a], prints[b]) for number, (a, b) in enumerate([(0, 1), (0, 2), (0, 3), (0, 4), (5, 6), (7, 8)])
+    ]
+    compared = frame(
+        spark, pairs, "doc_id int, a array<bigint>, b array<bigint>"
+    ).withColumn("near", likeness("a", "b"))
     same, light, heavy, other, without_terms, empty = by_id(compared, "near")
     assert 1 == same > light > heavy > other and other < 0.1
     assert (without_terms, empty) == (0, 1)

@@ -40,7 +40,12 @@ def test_folding_treats_each_text_by_itself():
 def model(spark) -> language.LanguageModel:
     """Learnt from a hundred times more of one language than of the other."""
     labelled = [(prose(seed, 100, SYLLABLES["north"]), "north") for seed in range(100)]
-    labelled += [(prose(0, 100, SYLLABLES["south"]), "south"), ("unlabelled", None), (None, "silent"), ("1 2", "digits")]
+    labelled += [
+        (prose(0, 100, SYLLABLES["south"]), "south"),
+        ("unlabelled", None),
+        (None, "silent"),
+        ("1 2", "digits"),
+    ]
     return language.fit_languages(frame(spark, labelled, "text string, lang string"))
 
 

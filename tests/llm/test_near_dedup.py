@@ -17,13 +17,17 @@ from tests.support import frame, read_rows, rows
 
 def classes_by_brute_force(texts: list[str | None]) -> list[int]:
     words = [re.findall(r"[^\W_]+", (text or "").lower()) for text in texts]
-    counts = [Counter(tuple(each[start : start + 5]) for start in range(max(len(each) - 4, bool(each)))) for each in words]
+    counts = [
+        Counter(tuple(each[start : start + 5]) for start in range(max(len(each) - 4, bool(each)))) for each in words
+    ]
     frequencies = Counter(shingle for each in counts for shingle in each)
     idf = {shingle: math.sqrt(1 + math.log((1 + len(texts)) / (1 + df))) for shingle, df in frequencies.items()}
     vectors = [{shingle: count * idf[shingle] for shingle, count in each.items()} for each in counts]
     totals, classes = [sum(vector.values()) for vector in vectors], list(range(len(texts)))
     for a, b in combinations(range(len(texts)), 2):
-        overlap = sum(min(vectors[a][shingle], vectors[b][shingle]) for shingle in vectors[a].keys() & vectors[b].keys())
+        overlap = sum(
+            min(vectors[a][shingle], vectors[b][shingle]) for shingle in vectors[a].keys() & vectors[b].keys()
+        )
         if (texts[a] or "") == (texts[b] or "") or overlap and overlap >= 0.8 * (totals[a] + totals[b] - overlap):
             low, high = sorted([classes[a], classes[b]])
             classes = [low if each == high else each for each in classes]
@@ -38,7 +42,18 @@ def crowded_corpus() -> list[str | None]:
         for _ in range(chance.randint(0, 4)):
             words[chance.randrange(len(words))] = f"edit{seed}"
         family.append(words)
-    others = [None, "", "?!", "...", "Two words", "two, WORDS!", "two words more", "la " * 100, "la " * 110, "la " * 300]
+    others = [
+        None,
+        "",
+        "?!",
+        "...",
+        "Two words",
+        "two, WORDS!",
+        "two words more",
+        "la " * 100,
+        "la " * 110,
+        "la " * 300,
+    ]
     texts = [*map(" ".join, family), *others, *(prose(seed, 40) for seed in range(1, 20))]
     chance.shuffle(texts)
     return texts

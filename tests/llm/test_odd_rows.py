@@ -3,7 +3,6 @@
 from collections import Counter
 
 import pytest
-from pyspark.sql import DataFrameWriter
 
 from carelens.llm.decontamination import flag_contamination
 from carelens.llm.fingerprints import add_fingerprints, build_lexicon
@@ -24,7 +23,11 @@ def contamination(docs):
 # Each operator, one of its columns, and for which of the odd rows that column is true or not empty.
 OPERATORS = {
     "decontamination": (contamination, "contaminated", {"first", "repeated", "no id"}),
-    "fingerprints": (lambda docs: add_fingerprints(docs, build_lexicon(docs)), "fingerprint", {row[3] for row in ODD_ROWS}),
+    "fingerprints": (
+        lambda docs: add_fingerprints(docs, build_lexicon(docs)),
+        "fingerprint",
+        {row[3] for row in ODD_ROWS},
+    ),
     "language": (
         lambda docs: identify_language(docs, fit_languages(docs)),
         "score",
@@ -39,10 +42,9 @@ BUILT_IN_ONLY = ("decontamination", "fingerprints")
 
 
 @pytest.mark.parametrize("name", OPERATORS)
-def test_odd_rows_pass_through_with_their_defined_results(spark, monkeypatch, name):
+def test_odd_rows_pass_through_with_their_defined_results(spark, written_plans, name):
     operator, column, expected = OPERATORS[name]
-    docs, plans, write = frame(spark, ODD_ROWS, ODD_SCHEMA), [], DataFrameWriter.parquet
-    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: (plans.append(plan_of(writer._df)), write(writer, path)))
+    docs = frame(spark, ODD_ROWS, ODD_SCHEMA)
     result = operator(docs)
     found = records(result)
 
@@ -53,7 +55,9 @@ def test_odd_rows_pass_through_with_their_defined_results(spark, monkeypatch, na
     assert len(set(result.columns)) == len(result.columns)
     assert {row["source"] for row in found if row[column]} == expected
     if name in BUILT_IN_ONLY:
-        assert not any(word in plan for plan in [*plans, plan_of(result)] for word in ("Python", "InArrow", "Pandas"))
+        assert not any(
+            word in plan for plan in [*written_plans, plan_of(result)] for word in ("Python", "InArrow", "Pandas")
+        )
 
 
 @pytest.mark.parametrize("name", OPERATORS)

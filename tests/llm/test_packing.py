@@ -15,7 +15,7 @@ from carelens.llm.tokens import WordwiseTokenizer, read_tokenizer, splits_at_wor
 from tests.llm.support import numbered, prose
 from tests.support import plan_of, read_rows, records
 
-FRAGMENTS = [*" \n\t\r.,'\x1c\x85\xa0 ", "  ", "a", "The", "é", "ß", "'s", "12", "漢", "😀", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t\r.,'\x1c\x85\xa0\u2003", *"aéßàíж×漢😀", "  ", "The", "'s", "12", "<|endoftext|>"]
 
 
 @pytest.fixture(scope="module")

@@ -14,7 +14,9 @@ LEAKED = prose(50, 30)
 def write_corpus(folder, documents: list[tuple]) -> str:
     names = arrow_table([], ODD_SCHEMA).column_names
     pq.write_table(arrow_table([dict(zip(names, row)) for row in documents], ODD_SCHEMA), folder / "documents.parquet")
-    pq.write_table(arrow_table([{"item_id": 0, "text": LEAKED}], "item_id bigint, text string"), folder / "benchmark.parquet")
+    pq.write_table(
+        arrow_table([{"item_id": 0, "text": LEAKED}], "item_id bigint, text string"), folder / "benchmark.parquet"
+    )
     return str(folder)
 
 

@@ -84,7 +84,9 @@ def test_dictionary_and_parse_combine_into_the_order_of_all_suffixes():
     texts = [b"".join(chance.choices([b"abcabc", b"abd", b"\0", b"\xff\xfe"], k=150)) for _ in range(6)]
     occurrences, seen = occurrences_in(texts, parser), []
     for back, order, differs in corpus_order(occurrences["spelling"], parser):
-        places = [(int(each["doc_id"]), int(each["start"] + each["spelling"][-1] - back)) for each in occurrences[order]]
+        places = [
+            (int(each["doc_id"]), int(each["start"] + each["spelling"][-1] - back)) for each in occurrences[order]
+        ]
         suffixes = [texts[row][start : start + parser.depth] for row, start in places]
         assert suffixes == sorted(suffixes)
         assert differs.tolist() == [this != before for this, before in zip(suffixes, [None, *suffixes])]

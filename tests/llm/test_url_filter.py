@@ -15,7 +15,9 @@ def day(number: int | None) -> datetime | None:
 
 
 def listing(spark, entries: list[tuple]):
-    return frame(spark, [(pattern, action, "c", day(start), day(end)) for pattern, action, start, end in entries], ENTRIES)
+    return frame(
+        spark, [(pattern, action, "c", day(start), day(end)) for pattern, action, start, end in entries], ENTRIES
+    )
 
 
 def test_entries_hold_until_they_expire_or_are_superseded(spark):
@@ -73,7 +75,9 @@ def test_every_capture_is_judged_as_a_replay_of_the_list_would(spark):
         ]
         return max(in_force)[2] if in_force else None
 
-    expected = {(f"http://{host}{path}/p", day(now)): replay(host, path, now) for host, path in places for now in range(-2, 72)}
+    expected = {
+        (f"http://{host}{path}/p", day(now)): replay(host, path, now) for host, path in places for now in range(-2, 72)
+    }
     dated = listing(spark, [("".join(place), *rest) for place, *rest in entries])
     found = records(judge_captures(frame(spark, list(expected), CAPTURES), dated, periods=5))
     assert {(row["url"], row["fetched_at"]): row["action"] for row in found} == expected
