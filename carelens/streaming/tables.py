@@ -14,6 +14,7 @@ _SEED = -1
 _BUCKETS = 1 << 16
 # Beyond this many buckets a lookup would touch most pages of a file anyway.
 _MAX_BUCKETS_TO_SEEK = 128
+_SMALL_PAGES = {"parquet.page.row.count.limit": "4096"}
 
 
 @dataclass(frozen=True)
@@ -59,8 +60,8 @@ class KeyedTable:
         changes = changes.withColumn("_bucket", self._bucket())
         if taken_in := self._covering(batch_id, since=batch_id + 1 - self._span(batch_id)):
             changes = latest_per_key(changes.unionByName(self._load(taken_in)), self.keys, self.order)
-        laid_out = changes.hint("rebalance", "_bucket").sortWithinPartitions("_bucket")
-        marked_writer(laid_out).mode("overwrite").parquet(self._folder(batch_id))
+        laid_out = changes.repartitionByRange("_bucket").sortWithinPartitions("_bucket")
+        marked_writer(laid_out).options(**_SMALL_PAGES).mode("overwrite").parquet(self._folder(batch_id))
 
     def accumulate(self, rows: DataFrame, batch_id: int, **totals: Column) -> None:
         """Combine rows with the stored ones of the same key, by an aggregate for each other column."""

@@ -144,13 +144,17 @@ def test_dimensions_load_from_a_database_as_from_extracts(spark, odd_dir, tmp_pa
 def test_a_table_with_a_text_key_comes_evenly_over_several_connections(spark, tmp_path):
     spark._jvm.System.setProperty("derby.stream.error.file", str(tmp_path / "derby.log"))
     url = "jdbc:derby:memory:documents;create=true"
-    ids = F.when(F.col("id") > 0, F.concat(F.lit("doc-"), F.md5(F.col("id").cast("string"))))
+    ids = F.concat(F.lit("doc-"), F.md5(F.col("id").cast("string")))
     documents = spark.range(2000, numPartitions=1).select(ids.alias("doc_id"), F.lit("{}").alias("doc"))
     documents.write.option("createTableColumnTypes", "doc_id VARCHAR(40)").jdbc(url, "doc_store", mode="overwrite")
+    connection = spark._jvm.java.sql.DriverManager.getConnection(url)
+    connection.createStatement().executeUpdate('ALTER TABLE doc_store ALTER COLUMN "doc_id" NULL')
+    connection.createStatement().executeUpdate("INSERT INTO doc_store VALUES (NULL, 'no key')")
+    connection.close()
 
     read = read_checked(spark, url, "doc_store", {"numPartitions": "4"})
     sizes = [size for (size,) in rows(read.groupBy(F.spark_partition_id()).count(), "count")]
-    assert rows(read) == rows(documents) and len(sizes) == 4 and max(sizes) < 550
+    assert rows(read) == [(None, "no key"), *rows(documents)] and len(sizes) == 4 and max(sizes) < 550
 
 
 def test_photo_listing_has_empty_files_and_plain_names_but_no_subfolders(spark, tmp_path):

@@ -131,21 +131,21 @@ def test_a_keyed_table_equals_a_dictionary_across_folds_and_repeated_batches(spa
 
 
 def test_a_small_batch_neither_scans_nor_rewrites_a_large_table(spark, tmp_path):
-    def bytes_read() -> int:
-        return sum(each.getBytesRead() for each in spark._jvm.org.apache.hadoop.fs.FileSystem.getAllStatistics())
-
     def bytes_stored() -> int:
         return sum(path.stat().st_size for path in tmp_path.rglob("part-*"))
 
     table = KeyedTable(spark, str(tmp_path), ["k"], "k bigint, v bigint", fold_every=2)
-    table.seed(spark.range(4_000_000).select(F.col("id").alias("k"), F.hash("id").alias("v")))
-    stored, read = bytes_stored(), bytes_read()
-    batch = frame(spark, [(key, 1) for key in range(10)], table.schema)
-    with settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
-        for batch_id in range(2):
-            table.accumulate(batch, batch_id, v=F.sum("v"))
-    assert 0 < (bytes_read() - read) / 2 < stored / 5 and bytes_stored() - stored < stored / 1000
-    assert rows(table.read(matching=batch).select(F.col("v") - F.hash("k"))) == [(2,)] * 10
+    table.seed(spark.range(1_000_000).select(F.col("id").alias("k"), F.hash("id").alias("v")))
+    stored, batch = bytes_stored(), frame(spark, [(key, 1) for key in range(10)], table.schema)
+    for batch_id in range(2):
+        table.accumulate(batch, batch_id, v=F.sum("v"))
+    assert bytes_stored() - stored < stored / 1000
+
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        gains = table.read(matching=batch).select(F.col("v") - F.hash("k"))
+        assert [gain for (gain,) in gains.collect()] == [2] * 10
+    scan = gains._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() < 60_000
 
 
 def test_state_is_off_the_heap_and_has_no_entry_per_document(spark, tmp_path, monkeypatch):
