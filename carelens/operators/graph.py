@@ -3,9 +3,10 @@
 Every pass is written to the shared folder, so a lost executor costs part of one pass and plans do not grow.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import count
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -74,17 +75,20 @@ def edges_by_shared_key(keyed: DataFrame, node: str, keys: Sequence[str]) -> Dat
     return skew_join(keyed, hubs, keys, "inner").select(F.col(node).alias("a"), "b")
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, node: str) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame, node: str, task_edges: int = 0) -> DataFrame:
     """Add a `component` column that is equal for nodes joined by any chain of `(a, b)` edges.
 
     The label is an arbitrary member of the component. This is randomised contraction (Bögeholz, Brand and
     Todor, 2020): each node merges into the neighbour with the lowest hash, which shrinks the graph by a constant
-    factor per pass whatever its shape, and finished components drop out.
+    factor per pass whatever its shape, and finished components drop out. Once no more than `task_edges` edges are
+    left, a single task joins them, which saves the many small last passes.
     """
     merges = []
     edges = materialize(_simple_edges(edges))
     for step in count():
-        if edges.isEmpty():
+        remaining = edges.count()
+        if remaining <= task_edges:
+            merges += [_roots_in_one_task(edges)] if remaining else []
             break
         merge = _lowest_neighbours(edges, seed=step)
         merges.append(merge)
@@ -116,6 +120,26 @@ def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     return ends.groupBy("merged").agg(F.min(F.struct("hash", "into"))["into"].alias("into"))
 
 
+def _roots_in_one_task(edges: DataFrame) -> DataFrame:
+    """`(merged, into)` by union-find. The function is local so that executors need not have this package."""
+
+    def unite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parents = {}
+
+        def root_of(node: object) -> object:
+            while (parent := parents.setdefault(node, node)) != node:
+                parents[node] = node = parents[parent]
+            return node
+
+        for batch in batches:
+            for a, b in zip(*batch.to_pydict().values()):
+                parents[root_of(b)] = root_of(a)
+        columns = [list(parents), [root_of(node) for node in parents]]
+        yield pa.record_batch([pa.array(column, batch["a"].type) for column in columns], names=["merged", "into"])
+
+    return materialize(edges.coalesce(1).mapInArrow(unite, edges.toDF("merged", "into").schema))
+
+
 def _follow(df: DataFrame, column: str, merge: DataFrame) -> DataFrame:
     """Replace the nodes in a column by what they merged into."""
     renames = merge.select(F.col("merged").alias(column), F.col("into").alias("_into"))

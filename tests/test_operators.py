@@ -90,7 +90,8 @@ def test_chain_roots(spark, parents):
     assert rows(roots) == [expected(node) for node in sorted(parents)]
 
 
-def test_connected_components_of_a_long_chain_a_star_and_a_random_graph(spark):
+@pytest.mark.parametrize("task_edges", [0, 100])
+def test_connected_components_of_a_long_chain_a_star_and_a_random_graph(spark, task_edges):
     randrange = random.Random(3).randrange
     edges = [(node, node + 1) for node in range(150)] + [(200, leaf) for leaf in range(200, 300)]
     edges += [(randrange(300, 500), randrange(300, 500)) for _ in range(110)]
@@ -99,7 +100,7 @@ def test_connected_components_of_a_long_chain_a_star_and_a_random_graph(spark):
         joined = groups[a] | groups[b]
         groups |= dict.fromkeys(joined, joined)
 
-    labelled = graph.connected_components(spark.range(500), frame(spark, edges, "a bigint, b bigint"), "id")
+    labelled = graph.connected_components(spark.range(500), frame(spark, edges, "a bigint, b bigint"), "id", task_edges)
     found = defaultdict(list)
     for node, component in rows(labelled):
         found[component].append(node)
