@@ -38,7 +38,8 @@ class Subsets:
 
 
 def _terms() -> Column:
-    return F.array_distinct(F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TERM), 0))
+    words = F.regexp_extract_all(F.lower(text_or_empty()), F.lit(_TERM), 0)
+    return F.array_distinct(F.transform(words, lambda word: F.xxhash64(word)))
 
 
 def build_lexicon(
@@ -50,24 +51,32 @@ def build_lexicon(
     up to `max_broadcast_terms` is marked for broadcast; a larger one is joined through a shuffle.
     """
     size = docs.count()
-    words = spread(docs.select("text"), "text").select(F.explode(_terms()).alias("word"))
-    frequencies = words.groupBy(F.xxhash64("word").alias("term")).count()
+    terms = with_column_once(spread(docs.select("text"), "text"), "terms", _terms())
+    frequencies = terms.select(F.explode("terms").alias("term")).groupBy("term").count()
     idf = F.try_divide(F.ln(size / F.col("count")), F.lit(math.log(max(size, 1))))
     lexicon = materialize(frequencies.where(idf.between(min_idf, max_idf)).select("term"))
     return F.broadcast(lexicon) if lexicon.count() <= max_broadcast_terms else lexicon
 
 
-def fingerprints_by(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame, subsets: Subsets = Subsets()) -> DataFrame:
-    """The unique `keys` and the `fingerprint` of each `text`. Texts partitioned by one of the keys are not shuffled.
+def fingerprints_by(
+    texts: DataFrame, keys: Sequence[str], lexicon: DataFrame, subsets: Subsets = Subsets()
+) -> DataFrame:
+    """Replace `text` by `fingerprint` in rows with unique `keys`. Rows partitioned by one of those are not shuffled.
 
     A fingerprint is the main hash followed by one for each subset, which is null if the text has no term in it.
     """
-    hashed = with_column_once(texts.select(*keys, "text"), "text_hash", F.xxhash64(text_or_empty()))
-    words = hashed.select(*keys, "text_hash", F.posexplode_outer(_terms()).alias("place", "word"))
-    marked = skew_join(words.withColumn("term", F.xxhash64("word")), lexicon.withColumn("kept", F.col("term")), "term")
-    # Each text's first word stays, so that a text without lexicon terms still has a row.
-    needed = marked.where(F.col("kept").isNotNull() | (F.coalesce("place", F.lit(0)) == 0))
-    lists = needed.groupBy(*keys, "text_hash").agg(F.sort_array(F.collect_list("kept")).alias("terms"))
+    carried = [name for name in texts.columns if name not in (*keys, "text")]
+    rest = F.struct(*carried, F.xxhash64(text_or_empty()).alias("text_hash"))
+    prepared = texts.select(*keys, F.inline(F.array(F.struct(rest.alias("rest"), _terms().alias("terms")))))
+    terms = prepared.select(*keys, "rest", F.posexplode_outer("terms").alias("place", "term"))
+    # The row of each text's first term carries the rest, and stays even if the lexicon lacks that term.
+    terms = terms.select(*keys, "term", F.when(F.zeroifnull("place") == 0, F.col("rest")).alias("rest"))
+    marked = skew_join(terms, lexicon.withColumn("kept", F.col("term")), "term")
+    lists = (
+        marked.where(F.col("kept").isNotNull() | F.col("rest").isNotNull())
+        .groupBy(*keys)
+        .agg(F.sort_array(F.collect_list("kept")).alias("terms"), F.first("rest", ignorenulls=True).alias("rest"))
+    )
 
     def halved(terms: str, bit: int) -> Column:
         return F.filter(terms, lambda term: term.bitwiseAND(1 << bit) == 0)
@@ -77,9 +86,9 @@ def fingerprints_by(texts: DataFrame, keys: Sequence[str], lexicon: DataFrame, s
         halves = {f"terms_{bit}": halved(terms, bit) for bit, terms in enumerate(larger, len(names))}
         lists, names, larger = lists.withColumns(halves), [*names, *halves], list(halves)
 
-    main = F.when(F.size("terms") >= subsets.min_terms, F.xxhash64("terms")).otherwise(F.col("text_hash"))
+    main = F.when(F.size("terms") >= subsets.min_terms, F.xxhash64("terms")).otherwise(F.col("rest.text_hash"))
     others = [F.when(F.size(name) > 0, F.xxhash64(name)) for name in names]
-    return lists.select(*keys, F.array(main, *others).alias("fingerprint"))
+    return lists.select(*keys, *[f"rest.{name}" for name in carried], F.array(main, *others).alias("fingerprint"))
 
 
 def add_fingerprints(docs: DataFrame, lexicon: DataFrame, subsets: Subsets = Subsets()) -> DataFrame:
