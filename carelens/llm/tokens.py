@@ -6,6 +6,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from carelens.llm.arrays import binary_array, expand_ranges, flat_bytes, offsets_of
@@ -15,6 +16,11 @@ DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 _MAX_REMEMBERED_BYTES = 12 << 20
 _SEGMENTS_AT_ONCE = 8192
 
+# A word of Latin or Cyrillic letters, which the byte-level pattern never splits.
+_PLAIN_WORD = "^ ?[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁ]+$"
+# A byte-level vocabulary spells the bytes that have no glyph with the characters from U+0100 on.
+_STAND_INS = {byte: 256 + place for place, byte in enumerate([*range(33), *range(127, 161), 173])}
+
 
 def read_tokenizer(path: str | None = None) -> str:
     """The definition in a `tokenizers` file, by default the byte-level BPE in the folder that TOKENIZER_DIR names."""
@@ -86,10 +92,20 @@ class WordwiseTokenizer:
         """Tokenize the segments that follow the known ones."""
         lengths, ids = [], []
         for start in range(len(self._segments), len(segments), _SEGMENTS_AT_ONCE):
-            new = segments[start : start + _SEGMENTS_AT_ONCE].cast(pa.string()).to_pylist()
-            for encoding in self._tokenizer.encode_batch_fast(new, add_special_tokens=False):
-                lengths.append(len(encoding))
-                ids += encoding.ids
+            for each in self._tokenize(segments[start : start + _SEGMENTS_AT_ONCE]):
+                lengths.append(len(each))
+                ids += each
         self._segments = segments
         self._lengths = np.concatenate([self._lengths, np.array(lengths, np.int32)])
         self._ids = np.concatenate([self._ids, np.array(ids, "<u4")])
+
+    def _tokenize(self, segments: pa.Array) -> list[list[int]]:
+        """Plain words go straight to the model, at a third of the cost of the tokenizer's whole pipeline."""
+        are_plain = pc.match_substring_regex(segments.cast(pa.string()), _PLAIN_WORD).to_numpy(zero_copy_only=False)
+        merge, encode = self._tokenizer.model.tokenize, self._tokenizer.encode
+        return [
+            [token.id for token in merge(segment.decode("latin-1").translate(_STAND_INS))]
+            if is_plain
+            else encode(segment.decode(), add_special_tokens=False).ids
+            for segment, is_plain in zip(segments.to_numpy(zero_copy_only=False), (are_plain & self._by_words).tolist())
+        ]
