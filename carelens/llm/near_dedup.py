@@ -36,7 +36,8 @@ class Similarity:
     """When two documents are near duplicates, and how they are looked for.
 
     With 24 bands of 5 samples, a pair at 0.8 shares no band once in 14,000 times, and one at 0.9 once in two billion.
-    A task compares about `block_documents` documents or `block_shingles` shingles, whichever is less.
+    A task compares about `block_documents` documents or `block_shingles` shingles, whichever is less, and joins
+    at most `task_links` links into classes.
     """
 
     threshold: float = 0.8
@@ -45,6 +46,7 @@ class Similarity:
     band_samples: int = 5
     block_documents: int = 512
     block_shingles: int = 1 << 20
+    task_links: int = 500_000
 
     @property
     def overlap_share(self) -> float:
@@ -96,12 +98,11 @@ def _shared_classes(texts: DataFrame, similarity: Similarity, sharding: Sharding
 
     members = stars.withColumns({"component": F.col("row_key"), "is_probe": F.lit(True), "is_target": F.lit(True)})
     links = _link_tiles(members, sketches, ["hub", "block"], similarity)
-    labelled = materialize(connected_components(copies, links, "original").drop("original"))
+    labelled = materialize(connected_components(copies, links, "original", similarity.task_links).drop("original"))
     late_links = _link_across_blocks(stars, labelled, sketches, similarity)
     if late_links is not None:
-        labelled = materialize(
-            connected_components(labelled.withColumnRenamed("component", "part"), late_links, "part")
-        )
+        parts = labelled.withColumnRenamed("component", "part")
+        labelled = materialize(connected_components(parts, late_links, "part", similarity.task_links))
 
     rank = F.struct(F.isnull("doc_id"), "doc_id", "row_key")
     classes = labelled.groupBy("component").agg(F.min(rank).alias("first"), F.count("*").alias("class_size"))

@@ -61,7 +61,7 @@ def crowded_corpus() -> list[str | None]:
 
 @pytest.mark.parametrize(
     ("similarity", "sharding"),
-    [(Similarity(), Sharding()), (Similarity(block_documents=12), TINY_SHARDS)],
+    [(Similarity(), Sharding()), (Similarity(block_documents=12, task_links=10), TINY_SHARDS)],
     ids=["whole", "cut"],
 )
 def test_a_crowd_of_near_copies_is_classified_as_by_brute_force(spark, similarity, sharding):
