@@ -56,6 +56,13 @@ def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTE
     for batch in batches:
         for rows in row_slices(batch["text"], max_bytes):
             yield batch[rows]
+        release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its task, and would hold the sum of all their peaks."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
 
 
 def offsets_of(lengths: np.ndarray) -> np.ndarray:

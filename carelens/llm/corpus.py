@@ -15,6 +15,8 @@ from carelens.operators.rows import spread
 from carelens.sources.storage import materialize
 from carelens.sources.tables import extract_path
 
+_ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(extract_path(data_dir, name))
@@ -85,6 +87,13 @@ class KeyedDocuments:
         return skew_join(self.rows, results, "row_key")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Unless the session says otherwise, pass texts to Python 8 MB at a time. Both sides hold several such batches."""
+    if spark.conf.get(_ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(_ARROW_BATCH_SETTING, "8000000b")
+
+
 def in_fixed_order(df: DataFrame, *keys: str) -> DataFrame:
     """Sort each partition, so that a task which is run again after a loss forms the same batches as before."""
+    prefer_small_batches(df.sparkSession)
     return spread(df, keys[0]).sortWithinPartitions(*keys)

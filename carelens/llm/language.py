@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.llm.arrays import expand_ranges, flat_bytes, row_slices
-from carelens.llm.corpus import unpack_row, whole_row, with_fields
+from carelens.llm.corpus import prefer_small_batches, unpack_row, whole_row, with_fields
 from carelens.llm.words import fold
 from carelens.operators.rows import spread, with_column_once
 
@@ -175,6 +175,7 @@ def _equal_shares(texts: list[bytes], budget: int) -> bytes:
 
 
 def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
+    prefer_small_batches(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast({lang: tuple(parts) for lang, parts in model.automata.items()})
 
     @F.arrow_udf(_VERDICT)

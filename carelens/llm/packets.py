@@ -13,7 +13,7 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from carelens.llm.arrays import runs
+from carelens.llm.arrays import release_memory, runs
 
 PACKET_SCHEMA = "shard bigint, columns array<binary>"
 _ARROW_SCHEMA = pa.schema({"shard": pa.int64(), "columns": pa.list_(pa.binary())})
@@ -97,7 +97,9 @@ class Channel:
         dtype = self.dtype
 
         def open_and_reduce(shard: pa.Table) -> pa.Table:
-            return pa.Table.from_batches([reduce(_open_packets(shard, dtype))])
+            result = pa.Table.from_batches([reduce(_open_packets(shard, dtype))])
+            release_memory()
+            return result
 
         return packets.groupBy("shard").applyInArrow(open_and_reduce, schema)
 

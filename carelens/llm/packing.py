@@ -19,7 +19,7 @@ from carelens.llm.tokens import WordwiseTokenizer, read_tokenizer, splits_at_wor
 
 ID_BYTES = 4
 
-_BYTES_AT_ONCE = 4 << 20
+_BYTES_AT_ONCE = 2 << 20
 _SEQUENCES_PER_PARTITION = 1 << 36
 _NUMBERS = ("doc_id", "doc_tokens", "start", "length", "sequence_id", "offset")
 _PIECE_SCHEMA = ", ".join([*(f"{name} bigint" for name in _NUMBERS), "ids binary"])

@@ -11,10 +11,10 @@ from typing import NamedTuple
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.llm.corpus import unpack_row, whole_row
+from carelens.llm.corpus import prefer_small_batches, unpack_row, whole_row
 from carelens.llm.key_formats import decode_base64, is_signed_token, private_key_kind
 
 PATTERN_KINDS = ("assign", "access", "hex")
@@ -58,12 +58,12 @@ def find_secrets(docs: DataFrame) -> DataFrame:
     They are ordered by start, then by kind as in `PATTERN_KINDS`, with confirmed ones last, and may overlap. Null and
     empty texts have none. Ids play no part, repeated rows stay repeated, and an empty table gives an empty result.
     """
-    return unpack_row(docs.select(whole_row()), secrets=_secrets_of(F.col("row.text")))
+    return unpack_row(docs.select(whole_row()), secrets=_secrets_of(docs.sparkSession, F.col("row.text")))
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", confirmed_only: bool = False) -> DataFrame:
     """Replace each stretch of `text` that `find_secrets` reports by one `mask`. All rows stay; null text stays null."""
-    secrets = _secrets_of(F.col("row.text"))
+    secrets = _secrets_of(docs.sparkSession, F.col("row.text"))
     if confirmed_only:
         secrets = F.filter(secrets, lambda secret: secret["confirmed"])
 
@@ -80,7 +80,9 @@ def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", confirmed_only: bool
     return unpack_row(docs.select(whole_row()).select(F.col("row").withField("text", redacted).alias("row")))
 
 
-def _secrets_of(text: Column) -> Column:
+def _secrets_of(spark: SparkSession, text: Column) -> Column:
+    prefer_small_batches(spark)
+
     @F.arrow_udf(_SPANS_TYPE)
     def scan_for_secrets(texts: pa.Array) -> pa.Array:
         found = [[]] * len(texts)

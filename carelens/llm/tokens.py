@@ -13,7 +13,7 @@ from carelens.llm.arrays import binary_array, expand_ranges, flat_bytes, offsets
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
-_MAX_REMEMBERED_BYTES = 12 << 20
+_MAX_REMEMBERED_BYTES = 6 << 20
 _SEGMENTS_AT_ONCE = 8192
 
 # A word of Latin or Cyrillic letters, which the byte-level pattern never splits.
