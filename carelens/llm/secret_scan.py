@@ -62,22 +62,40 @@ def find_secrets(docs: DataFrame) -> DataFrame:
 
 
 def redact_secrets(docs: DataFrame, mask: str = "[SECRET]", confirmed_only: bool = False) -> DataFrame:
-    """Replace each stretch of `text` that `find_secrets` reports by one `mask`. All rows stay; null text stays null."""
-    secrets = _secrets_of(docs.sparkSession, F.col("row.text"))
-    if confirmed_only:
-        secrets = F.filter(secrets, lambda secret: secret["confirmed"])
+    """Replace each stretch of `text` that `find_secrets` reports by one `mask`, in time linear in the text.
 
-    def advance(state: Column, secret: Column) -> Column:
-        written, at = state["written"], state["at"]
-        masked = F.concat(written, F.substring("row.text", at + 1, secret["start"] - at), F.lit(mask))
-        written = F.when(secret["start"] >= at, masked).otherwise(written)
-        return F.struct(written.alias("written"), F.greatest(at, secret["end"]).alias("at"))
+    All rows and their other columns stay, null and empty texts unchanged. An empty table gives an empty result.
+    """
+    prefer_small_batches(docs.sparkSession)
+
+    # Clean texts come back as null, so that only the few changed ones cross from Python again.
+    @F.arrow_udf("string")
+    def masked_texts(texts: pa.Array) -> pa.Array:
+        masked = [None] * len(texts)
+        for row, text in _suspects(texts):
+            if secrets := [secret for secret in scan(text) if secret.confirmed or not confirmed_only]:
+                masked[row] = mask.join(_between(text, secrets))
+        return pa.array(masked, pa.string())
+
+    text = F.col("row.text").cast("string")
+    redacted = F.col("row").withField("text", F.coalesce(masked_texts(text), text))
+    return unpack_row(docs.select(whole_row()).select(redacted.alias("row")))
+
+
+def _between(text: str, secrets: list[Secret]) -> Iterator[str]:
+    """The parts of a text around its secrets, of which overlapping ones count as one."""
+    reached = 0
+    for secret in secrets:
+        if secret.start >= reached:
+            yield text[reached : secret.start]
+        reached = max(reached, secret.end)
+    yield text[reached:]
 
-    def finish(state: Column) -> Column:
-        return F.concat(state["written"], F.substr("row.text", state["at"] + 1))
 
-    redacted = F.aggregate(secrets, F.struct(F.lit("").alias("written"), F.lit(0).alias("at")), advance, finish)
-    return unpack_row(docs.select(whole_row()).select(F.col("row").withField("text", redacted).alias("row")))
+def _suspects(texts: pa.Array) -> Iterator[tuple[int, str]]:
+    """The rows that show any sign of a secret, with their texts."""
+    for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_SIGN)).to_pylist():
+        yield row, texts[row].as_py()
 
 
 def _secrets_of(spark: SparkSession, text: Column) -> Column:
@@ -86,8 +104,8 @@ def _secrets_of(spark: SparkSession, text: Column) -> Column:
     @F.arrow_udf(_SPANS_TYPE)
     def scan_for_secrets(texts: pa.Array) -> pa.Array:
         found = [[]] * len(texts)
-        for row in pc.indices_nonzero(pc.match_substring_regex(texts, _ANY_SIGN)).to_pylist():
-            found[row] = scan(texts[row].as_py())
+        for row, suspect in _suspects(texts):
+            found[row] = scan(suspect)
         return pa.array(found, _ARROW_TYPE)
 
     return scan_for_secrets(text.cast("string"))
