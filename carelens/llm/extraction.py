@@ -1,16 +1,18 @@
 """Extracting the article from web pages through the wrapper that their host's pages have in common.
 
-Pages are tokenised where they are read, and only the compressed tokens are shuffled to *cohorts*: a host's pages, or a
-bounded share of them. Every page of a cohort is aligned into its wrapper. The wrapper then tells which texts are
-constants of the template, which slots hold links, and which element holds the most prose on the average page. That
-finds the article also on a page where it is shorter than what surrounds it.
+Pages are reduced to *outlines*, in which a hash and a length stand for each text. These are aligned in *cohorts*: a
+host's pages of one layout, or a bounded share of them. A term of a wrapper is named by its path, so what the cohorts
+count is summed over the whole host. The sums tell which texts are constants of the template, which slots hold links,
+and which element holds the most prose on the average page. That finds the article also on a page where it is shorter
+than what surrounds it.
 """
 
 import marshal
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import groupby
+from hashlib import blake2b
+from itertools import compress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -18,21 +20,28 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from carelens.llm.arrays import row_slices
-from carelens.llm.corpus import in_fixed_order, text_or_empty
+from carelens.llm.corpus import prefer_small_batches, text_or_empty
 from carelens.llm.html_tokens import ARTICLE, FURNITURE, HEADER, HEADLINE, MAIN, PARAGRAPH, TEXT, token_stream
 from carelens.llm.url_filter import host_of
 from carelens.llm.wrappers import Term
-from carelens.operators.joins import join_dimension
-from carelens.sources.storage import materialize
+from carelens.operators.joins import join_dimension, skew_join
+from carelens.operators.rows import spread
+from carelens.sources.storage import materialize, staged
 
 # A text is a constant if this share of the pages that fill its slot have it there.
 _CONSTANT_SHARE = 0.9
 # How much more an element's prose counts if the page declares it as content or it follows the headline.
 _DECLARED_WEIGHT = 5
 
-_TOKENISED = "page_id bigint, url string, copies int, tokens binary"
-_ARROW_TOKENISED = pa.struct({"page_id": pa.int64(), "url": pa.string(), "copies": pa.int32(), "tokens": pa.binary()})
+# What is counted: pages with a text in a slot, pages with the slot, its linked less its other characters, an element's
+# characters of prose, and pages on which the element has content.
+_VALUE, _FILLED, _LINK_EXCESS, _PROSE, _HOLDERS = range(5)
+_ANY_TEXT = 0
+
+_COUNT_KEY = ["measure", "term", "text"]
+_COUNTS = "cohort bigint, measure bigint, term bigint, text bigint, amount bigint"
+_OUTLINED = "struct<layout:bigint,content:bigint,outline:binary>"
+_ARROW_OUTLINED = pa.struct({"layout": pa.int64(), "content": pa.int64(), "outline": pa.binary()})
 
 
 def extract_main_text(
@@ -41,40 +50,136 @@ def extract_main_text(
     """From `page_id`, `url` and `html` to `page_id`, `url` and the article as `text`, one block to a line.
 
     Text within the article is dropped as part of the template only if `min_constant_pages` different pages show it, so
-    copies of one page prove nothing. A host with more than `cohort_pages` pages or `cohort_bytes` of HTML is split.
-    A host's only page is judged by its own structure, and pages without a host are aligned with each other. Null or
-    empty HTML gives empty text, and broken markup is repaired. Every row gives one row, also with a null or repeated
-    id; other columns are dropped. An empty table gives an empty result.
+    copies of one page prove nothing. A task aligns about `cohort_pages` pages or `cohort_bytes` of HTML at a time, but
+    every page is judged by the counts of its whole host. A host's only page is judged by its own structure, and pages
+    without a host count as one host. Null or empty HTML gives empty text, and broken markup is repaired. Every row
+    gives one row, also with a null or repeated id; other columns are dropped. An empty table gives an empty result.
     """
     pages = pages.select(
         F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_or_empty("html").alias("html")
     )
-    host = text_or_empty(host_of("url")).alias("host")
-    needed = F.ceil(F.greatest(F.count("*") / cohort_pages, F.sum(F.octet_length("html")) / cohort_bytes))
-    large_hosts = materialize(pages.groupBy(host).agg(needed.alias("cohorts")).where(F.col("cohorts") > 1))
-
-    def extract(cohort: pa.Table) -> pa.Table:
-        cohort, decompress = cohort.sort_by("tokens"), zstandard.ZstdDecompressor().decompress
-        streams = [marshal.loads(decompress(tokens)) for tokens in cohort["tokens"].to_pylist()]
-        texts = pa.array(Site(streams).articles(min_constant_pages), pa.string())
-        return cohort.select(["page_id", "url", "copies"]).append_column("text", texts)
-
-    tokenised = in_fixed_order(pages, "page_id", "url", "html").mapInArrow(_tokenise, _TOKENISED).select("*", host)
-    cohort = F.pmod(F.xxhash64("page_id", "url", "tokens"), F.coalesce("cohorts", F.lit(1)))
-    cohorts = join_dimension(tokenised, large_hosts, "host").withColumn("cohort", cohort).groupBy("host", "cohort")
-    articles = cohorts.applyInArrow(extract, "page_id bigint, url string, copies int, text string")
-    return articles.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
-
-
-def _tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Repeated rows are neighbours here, and go on as one row with their number."""
-    compress = zstandard.ZstdCompressor(level=3).compress
-    for batch in (batch[rows] for batch in batches for rows in row_slices(batch["html"])):
-        rows = [
-            (page_id, url, len(list(copies)), compress(marshal.dumps(token_stream(html), 2)))
-            for (page_id, url, html), copies in groupby(zip(*batch.to_pydict().values()))
-        ]
-        yield pa.RecordBatch.from_struct_array(pa.array(rows, _ARROW_TOKENISED))
+    prefer_small_batches(pages.sparkSession)
+    pages = spread(pages, "page_id").withColumn("host", text_or_empty(host_of("url")))
+    pages = pages.withColumn("page_key", F.unhex(F.sha2(F.concat_ws("/", "host", "html"), 256)))
+
+    @F.arrow_udf("binary")
+    def packed_texts(markup: pa.Array) -> pa.Array:
+        pack = zstandard.ZstdCompressor(level=3).compress
+        texts = (list(_texts_of(token_stream(html.as_py()))) for html in markup)
+        return pa.array([pack(marshal.dumps(each, 2)) for each in texts], pa.binary())
+
+    @F.arrow_udf("string")
+    def article(packed: pa.Array, places: pa.Array) -> pa.Array:
+        unpack = zstandard.ZstdDecompressor().decompress
+        texts = (marshal.loads(unpack(each.as_py())) for each in packed)
+        return pa.array(list(map(_lines, texts, places.to_pylist())), pa.string())
+
+    # Tokenising again spares a stored copy of all texts.
+    texts = pages.select("page_id", "url", "page_key", packed_texts("html").alias("texts"))
+    chosen = _article_places(pages, min_constant_pages, cohort_pages, cohort_bytes)
+    return skew_join(texts, chosen, "page_key").select("page_id", "url", article("texts", "places").alias("text"))
+
+
+@staged
+def _article_places(pages: DataFrame, min_constant_pages: int, cohort_pages: int, cohort_bytes: int) -> DataFrame:
+    """For each `page_key`, the `places` of the article's texts among all of the page."""
+
+    def count_slots(members: pa.Table) -> pa.Table:
+        return _count_table(members, Cohort.of(members).slot_counts())
+
+    def count_prose(members: pa.Table, totals: pa.Table) -> pa.Table:
+        return _count_table(members, Cohort.of(members, totals).prose_counts())
+
+    def choose(members: pa.Table, totals: pa.Table) -> pa.Table:
+        places = pa.array(Cohort.of(members, totals).article_places(min_constant_pages), pa.list_(pa.int32()))
+        return members.select(["page_key"]).sort_by("page_key").append_column("places", places)
+
+    cohorts = _cohorts(pages, cohort_pages, cohort_bytes).groupBy("cohort")
+    slots = _host_totals(cohorts.applyInArrow(count_slots, _COUNTS), min_constant_pages)
+    prose = cohorts.cogroup(slots.groupBy("cohort")).applyInArrow(count_prose, _COUNTS)
+    totals = slots.unionByName(_host_totals(prose, min_constant_pages))
+    return cohorts.cogroup(totals.groupBy("cohort")).applyInArrow(choose, "page_key binary, places array<int>")
+
+
+@staged
+def _cohorts(pages: DataFrame, cohort_pages: int, cohort_bytes: int) -> DataFrame:
+    """The `outline` and `cohort` of each `page_key`. Of a host's pages with the same content, one `is_counted`."""
+
+    @F.arrow_udf(_OUTLINED)
+    def outlined(markup: pa.Array) -> pa.Array:
+        pack, rows = zstandard.ZstdCompressor(level=3).compress, []
+        for html in markup:
+            outline = _outline(token_stream(html.as_py()), _digest)
+            content = [block.text for block in Page(outline, Term("page")).content()]
+            rows.append((_digest(str(_layout(outline))), _digest(str(content)), pack(marshal.dumps(outline, 2))))
+        return pa.array(rows, _ARROW_OUTLINED)
+
+    pages = pages.select("host", "page_key", F.octet_length("html").alias("bytes"), outlined("html").alias("page"))
+    pages = materialize(pages.select("host", "page_key", "bytes", "page.*").dropDuplicates(["page_key"]))
+    needed = F.ceil(F.greatest(F.count("*") / cohort_pages, F.sum("bytes") / cohort_bytes))
+    large = materialize(pages.groupBy("host", "layout").agg(needed.alias("cohorts")).where(F.col("cohorts") > 1))
+    firsts = pages.groupBy("host", "content").agg(F.min("page_key").alias("first"))
+    share = F.pmod(F.xxhash64("page_key"), F.coalesce("cohorts", F.lit(1)))
+    return skew_join(join_dimension(pages, large, ["host", "layout"]), firsts, ["host", "content"]).select(
+        F.xxhash64("host", "layout", share).alias("cohort"),
+        "host",
+        "page_key",
+        "outline",
+        (F.col("page_key") == F.col("first")).alias("is_counted"),
+    )
+
+
+@staged
+def _host_totals(counts: DataFrame, min_constant_pages: int) -> DataFrame:
+    """Each cohort's counts with the amounts of its whole host, but for texts too rare there to be constants."""
+    counts = materialize(counts)
+    totals = counts.groupBy(*_COUNT_KEY).agg(F.sum("amount").alias("amount"))
+    totals = totals.where((F.col("measure") != _VALUE) | (F.col("amount") >= min(2, min_constant_pages)))
+    return join_dimension(counts.drop("amount"), materialize(totals), _COUNT_KEY, "inner")
+
+
+def _count_table(members: pa.Table, counts: Counter) -> pa.Table:
+    keys = {name: [key[place] for key in counts] for place, name in enumerate(_COUNT_KEY)}
+    columns = {"cohort": [members["cohort"][0].as_py()] * len(counts), **keys, "amount": list(counts.values())}
+    return pa.table({name: pa.array(values, pa.int64()) for name, values in columns.items()})
+
+
+def _digest(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
+
+
+def _outline(node: list, identify: Callable[[str], int | str]) -> list:
+    """A token stream with each text as `[TEXT, identity, linked characters, all characters]`."""
+    if node[0] == TEXT:
+        return [TEXT, identify(node[1]), node[2], len(node[1])]
+    return [node[0], node[1], [_outline(child, identify) for child in node[2]]]
+
+
+def _layout(element: list) -> list[str]:
+    """The kinds of box down to where a page first divides. Furniture and paragraphs come and go within a layout."""
+    boxes = [child for child in element[2] if child[0] != TEXT and child[1] not in (PARAGRAPH, HEADLINE, FURNITURE)]
+    return sorted({box[0] for box in boxes}) + (_layout(boxes[0]) if len(boxes) == 1 else [])
+
+
+def _texts_of(element: list) -> Iterator[str]:
+    for child in element[2]:
+        if child[0] == TEXT:
+            yield child[1]
+        else:
+            yield from _texts_of(child)
+
+
+def _lines(texts: list[str], places: list[int]) -> str:
+    return "\n".join(texts[place] for place in places)
+
+
+def _named_terms(term: Term, name: int) -> Iterator[tuple[Term, int]]:
+    """A term and all below it, each named by its parent, its symbol and its rank among siblings with that symbol."""
+    yield term, name
+    ranks = Counter()
+    for child in term.terms:
+        ranks[child.symbol] += 1
+        yield from _named_terms(child, _digest(f"{name} {child.symbol} {ranks[child.symbol]}"))
 
 
 @dataclass(eq=False)
@@ -93,8 +198,10 @@ class Box:
 
 class Block(NamedTuple):
     slot: Term
-    text: str
+    text: int | str
     linked: int
+    length: int
+    place: int
     box: Box
     is_headline: bool
 
@@ -102,10 +209,10 @@ class Block(NamedTuple):
 class Page:
     """A page's texts and elements, each with the term of the wrapper that matches it."""
 
-    def __init__(self, stream: list, wrapper: Term) -> None:
+    def __init__(self, outline: list, wrapper: Term) -> None:
         self.blocks: list[Block] = []
         self.boxes: list[Box] = []
-        self._bind(stream, wrapper, None, False)
+        self._bind(outline, wrapper, None, False)
         for box in self.boxes[1:]:
             is_mislabelled = box.role in (FURNITURE, HEADER) and self._holds_the_page(box)
             box.is_furniture = box.parent.is_furniture or box.role == FURNITURE and not is_mislabelled
@@ -127,7 +234,7 @@ class Page:
             self.boxes.append(box)
         for child, child_term in zip(children, term.align(children)):
             if child[0] == TEXT:
-                self.blocks.append(Block(child_term, child[1], child[2], box, is_headline))
+                self.blocks.append(Block(child_term, *child[1:], len(self.blocks), box, is_headline))
             else:
                 self._bind(child, child_term, box, is_headline)
         box.stop = len(self.blocks)
@@ -138,48 +245,70 @@ class Page:
         if not any(block.is_headline for block in inside):
             return False
         outside = self.blocks[: box.first] + self.blocks[box.stop :]
-        has_most = sum(len(block.text) - block.linked for block in inside) > sum(len(block.text) for block in outside)
+        has_most = sum(block.length - block.linked for block in inside) > sum(block.length for block in outside)
         return has_most and not any(block.is_headline for block in outside)
 
 
-class Site:
-    """The wrapper of some pages of one host, and what they fill its slots with."""
+class Cohort:
+    """The wrapper of some pages of one host. They are judged by `totals`: the counts of all the host's cohorts."""
 
-    def __init__(self, streams: list[list]) -> None:
+    def __init__(self, outlines: list[list], host: str = "") -> None:
         self.wrapper = Term("page")
-        self.pages = [Page(stream, self.wrapper) for stream in streams]
-        different = {tuple(block.text for block in page.content()): page for page in self.pages}.values()
-
-        self._pages_with, self._link_excess = Counter(), Counter()
-        for page in different:
-            self._pages_with.update({block.slot for block in page.blocks})
-            for slot, text, linked in {block[:3] for block in page.blocks}:
-                slot.values[text] += 1
-                self._link_excess[slot] += 2 * linked - len(text)
-
-        self._prose, self._holders = Counter(), Counter()
-        for page in different:
+        self.pages = [Page(outline, self.wrapper) for outline in outlines]
+        self.counted = self.pages
+        self.totals = Counter()
+        self._names = dict(_named_terms(self.wrapper, _digest(host)))
+
+    @staticmethod
+    def of(members: pa.Table, totals: pa.Table | None = None) -> "Cohort":
+        """Pages are aligned in the order of their keys, so the same members always give the same wrapper."""
+        members, unpack = members.sort_by("page_key"), zstandard.ZstdDecompressor().decompress
+        outlines = [marshal.loads(unpack(outline)) for outline in members["outline"].to_pylist()]
+        cohort = Cohort(outlines, members["host"][0].as_py())
+        cohort.counted = list(compress(cohort.pages, members["is_counted"].to_pylist()))
+        if totals:
+            keys = zip(*totals.select(_COUNT_KEY).to_pydict().values())
+            cohort.totals.update(dict(zip(keys, totals["amount"].to_pylist())))
+        return cohort
+
+    def slot_counts(self) -> Counter:
+        counts = Counter()
+        for page in self.counted:
+            counts.update({(_FILLED, self._names[block.slot], _ANY_TEXT) for block in page.blocks})
+            for slot, text, linked, length in {block[:4] for block in page.blocks}:
+                counts[_VALUE, self._names[slot], text] += 1
+                counts[_LINK_EXCESS, self._names[slot], _ANY_TEXT] += 2 * linked - length
+        return counts
+
+    def prose_counts(self) -> Counter:
+        """Constants are no prose, so `totals` must hold the slot counts by now."""
+        counts = Counter()
+        for page in self.counted:
             for box, prose in self._prose_by_box(page).items():
-                self._prose[box.term] += prose
-                self._holders[box.term] += 1
+                counts[_PROSE, self._names[box.term], _ANY_TEXT] += prose
+                counts[_HOLDERS, self._names[box.term], _ANY_TEXT] += 1
+        return counts
 
-    def articles(self, min_constant_pages: int) -> list[str]:
+    def article_places(self, min_constant_pages: int) -> list[list[int]]:
         def belongs(block: Block) -> bool:
-            is_link = self._link_excess[block.slot] > 0 and 2 * block.linked > len(block.text)
+            is_link = 2 * block.linked > block.length and self._total(_LINK_EXCESS, block.slot) > 0
             return (block.is_headline or not is_link) and not self._is_constant(block, min_constant_pages)
 
         extracts = (page.content(*self._article_range(page)) for page in self.pages)
-        return ["\n".join(block.text for block in blocks if belongs(block)) for blocks in extracts]
+        return [[block.place for block in blocks if belongs(block)] for blocks in extracts]
+
+    def _total(self, measure: int, term: Term, text: int | str = _ANY_TEXT) -> int:
+        return self.totals.get((measure, self._names[term], text), 0)
 
     def _is_constant(self, block: Block, min_pages: int) -> bool:
-        pages = block.slot.values[block.text]
-        return pages >= min_pages and pages >= _CONSTANT_SHARE * self._pages_with[block.slot]
+        pages = self._total(_VALUE, block.slot, block.text)
+        return pages >= min_pages and pages >= _CONSTANT_SHARE * self._total(_FILLED, block.slot)
 
     def _prose_by_box(self, page: Page) -> Counter:
         """The characters in each element's own paragraphs that are neither links nor the same on all pages."""
         prose = Counter()
         for block in page.content():
-            prose[block.box] += 0 if self._is_constant(block, min_pages=2) else len(block.text) - block.linked
+            prose[block.box] += 0 if self._is_constant(block, min_pages=2) else block.length - block.linked
         return prose
 
     def _article_range(self, page: Page) -> tuple[int, int]:
@@ -192,7 +321,7 @@ class Site:
 
         def promise(box: Box) -> float:
             weight = _DECLARED_WEIGHT ** (bool(box.declared) + (box in after_headline))
-            return weight * (1 + self._prose[box.term]) / max(1, self._holders[box.term])
+            return weight * (1 + self._total(_PROSE, box.term)) / max(1, self._total(_HOLDERS, box.term))
 
         body = max(dict.fromkeys(block.box for block in page.content()), key=promise, default=None)
         if body is None:
@@ -205,3 +334,20 @@ class Site:
 
     def _is_site_name(self, headline: Block) -> bool:
         return headline.box.is_header and not headline.box.declared or self._is_constant(headline, min_pages=2)
+
+
+class Site(Cohort):
+    """All pages of a host as one cohort, for token streams that are at hand in one process."""
+
+    def __init__(self, streams: list[list]) -> None:
+        super().__init__([_outline(stream, str) for stream in streams])
+        self.counted = list({tuple(block.text for block in page.content()): page for page in self.pages}.values())
+        for page in self.counted:
+            for slot, text in {block[:2] for block in page.blocks}:
+                slot.values[text] += 1
+        self.totals.update(self.slot_counts())
+        self.totals.update(self.prose_counts())
+
+    def articles(self, min_constant_pages: int) -> list[str]:
+        texts = ([block.text for block in page.blocks] for page in self.pages)
+        return list(map(_lines, texts, self.article_places(min_constant_pages)))

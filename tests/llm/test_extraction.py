@@ -101,6 +101,17 @@ def test_a_split_host_copies_and_odd_rows_all_get_their_articles(spark):
     assert by_id(extract_main_text(pages, cohort_pages=40), "text", key="page_id") == [text for *_, text in cases]
 
 
+@pytest.mark.parametrize("cohort_pages", [1, 16])
+def test_a_page_is_judged_by_its_whole_host_however_that_is_split(spark, cohort_pages):
+    mixed = [*(page("semantic", seed) for seed in range(300)), *(page("nameless", seed) for seed in range(12))]
+    markup, article = page("semantic", 2)
+    copies = [(f"{markup}<footer>visitor {number}</footer>", article) for number in range(12)]
+    cases = [("//mixed.example", *case) for case in mixed] + [("//copies.example", *case) for case in copies]
+    pages = frame(spark, [(number, url, markup) for number, (url, markup, _) in enumerate(cases)], PAGES)
+    found = by_id(extract_main_text(pages, cohort_pages=cohort_pages), "text", key="page_id")
+    assert found == [text for *_, text in cases]
+
+
 def test_repeated_rows_stay_and_an_empty_table_is_empty(spark):
     pages = [(None, "u", "<p>a", "x", 1), (1, "u", "<p>b", "x", 1), (1, "u", "<p>b", "y", 2), (1, "u", "<p>c", None, 3)]
     pages = frame(spark, pages, f"{PAGES}, text string, copies int").coalesce(1)
