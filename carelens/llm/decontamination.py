@@ -1,14 +1,14 @@
 """Finding benchmark items in documents, also when their numbers, names and units were changed.
 
 Both sides are reduced to templates, in which such words are typed *slots*, and windows of the templates are joined by
-hash. A changed item fills its slots consistently: wherever the item repeats a value the document does too, and the
-other way round. Text that merely has the same wording does not. Everything here is a built-in Spark function.
+hash. Wherever one meets an item, the document is compared with the whole item. A changed item fills its slots
+consistently: wherever the item repeats a value the document does too, and the other way round. Text that merely has the
+same wording does not. Everything here is a built-in Spark function.
 """
 
-import math
 from dataclasses import dataclass
 from functools import reduce
-from operator import add
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,8 +45,10 @@ _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+"
 class Matching:
     """A document holds an item if windows of `window` tokens cover `min_tokens` of it, or all of a shorter one.
 
-    Items under `min_item_tokens` cannot be told from everyday phrases and match nothing. Up to `max_broadcast_seeds`
-    window hashes of the benchmark are broadcast to thin out the documents' windows; beyond that, all are shuffled.
+    Items under `min_item_tokens` cannot be told from everyday phrases and match nothing. Nor can a passage with fewer
+    fixed words in all than a third of a window, such as a row of numbers, so it counts only where it is unchanged. Up
+    to `max_broadcast_seeds` window hashes of the benchmark are broadcast to thin out the documents' windows; beyond
+    that, all are shuffled.
     """
 
     window: int = 8
@@ -104,61 +106,83 @@ def _is_slot(symbol: Column) -> Column:
     return symbol.isin(NUMBER, NAME, UNIT)
 
 
-def _seeded(templates: DataFrame, width: int) -> DataFrame:
-    """One row per `position`, with the hash of the `width` symbols from there as `seed`.
+def _with_template(texts: DataFrame) -> DataFrame:
+    return with_column_once(_with_words(texts), "template", _template(with_names=True))
 
-    A stretch that is nearly all slots says too little, so it is hashed by its words and matches only those.
-    """
+
+def _with_positions(templates: DataFrame, width: Column | int) -> DataFrame:
+    """One row per `position` at which a window starts."""
     last = F.size("template") - width
-    positions = templates.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
-    symbols = [F.get("template", F.col("position") + step) for step in range(width)]
-    fixed_words = reduce(add, [(~_is_slot(symbol)).cast("int") for symbol in symbols])
-    by_words = F.xxhash64(F.slice("words", F.col("position") + 1, width))
-    return positions.withColumn(
-        "seed", F.when(fixed_words >= math.ceil(width / 3), F.xxhash64(*symbols)).otherwise(by_words)
-    )
+    return templates.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
 
 
-def _window(column: str, width: Column | int) -> Column:
-    return F.slice(column, F.col("position") + 1, width)
+def _seed(width: int) -> Column:
+    """The hash of the `width` symbols from `position`.
 
+    A window of nothing but slots is hashed by its words. A changed one is reached from its passage's fixed words.
+    """
+    symbols = [F.get("template", F.col("position") + step) for step in range(width)]
+    by_words = F.xxhash64(F.slice("words", F.col("position") + 1, width))
+    return F.when(reduce(and_, map(_is_slot, symbols)), by_words).otherwise(F.xxhash64(*symbols))
 
-def _item_windows(benchmark: DataFrame, matching: Matching) -> tuple[DataFrame, int]:
-    """The benchmark's windows, with and without name slots, and the width of the shortest, which seeds them all."""
+
+def _item_templates(benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """The benchmark's templates, with and without name slots, each with the `width` of its windows."""
     items = benchmark.select("item_id", F.xxhash64("text").alias("item_key"), "text").distinct()
     items = _with_words(items).withColumn("item_tokens", F.size("words"))
     items = items.where(F.col("item_tokens") >= matching.min_item_tokens)
     templates = items.withColumn("template", F.explode(F.array_distinct(F.array(_template(True), _template(False)))))
-    templates = materialize(
-        templates.drop("tokens").withColumn("width", F.least("item_tokens", F.lit(matching.window)))
-    )
+    return materialize(templates.drop("tokens").withColumn("width", F.least("item_tokens", F.lit(matching.window))))
 
-    seed_width = templates.agg(F.min("width")).first()[0] or matching.window
-    windows = _seeded(templates, seed_width).where(F.col("position") + F.col("width") <= F.col("item_tokens"))
-    windows = windows.select(
-        "seed",
-        "item_id",
-        "item_key",
-        "item_tokens",
-        F.col("position").alias("item_position"),
-        _window("template", F.col("width")).alias("item_template"),
-        _window("words", F.col("width")).alias("item_words"),
+
+def _hits(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
+    """Per document, the items that it shares a window with, each with the `offset` at which it would begin there."""
+    widths = sorted(items.agg(F.collect_set("width")).first()[0]) or [matching.window]
+    own_seed = F.coalesce(*[F.when(F.col("width") == width, _seed(width)) for width in widths])
+    seeds = materialize(
+        _with_positions(items, F.col("width"))
+        .select(own_seed.alias("seed"), "item_key", "item_tokens", F.col("position").alias("item_position"))
+        .distinct()
+    )
+    windows = _with_positions(_with_template(texts), widths[0])
+    windows = windows.select("row_key", "position", F.explode(F.array(*map(_seed, widths))).alias("seed"))
+    if seeds.count() <= matching.max_broadcast_seeds:
+        windows = skew_join(windows, F.broadcast(seeds.select("seed")), "seed", "left_semi")
+    hit = F.struct("item_key", "item_tokens", (F.col("position") - F.col("item_position")).alias("offset"))
+    joined = skew_join(windows, seeds, "seed", "inner")
+    return materialize(joined.groupBy("row_key").agg(F.collect_set(hit).alias("hits")))
+
+
+def _passages(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
+    """For each hit, the whole item beside the document's `template` and `words` at the same places."""
+    texts, items = spread(texts, "row_key"), _item_templates(benchmark, matching)
+    suspects = _with_template(skew_join(texts, _hits(texts, items, matching), "row_key", "inner"))
+    overhang = F.greatest(-F.col("offset"), F.lit(0))
+
+    def beside_item(column: str) -> Column:
+        within = F.slice(column, F.col("offset") + overhang + 1, F.col("item_tokens") - overhang)
+        return F.concat(F.array_repeat(F.lit(None), overhang), within).alias(column)
+
+    passages = suspects.select("row_key", "template", "words", F.inline("hits"))
+    passages = passages.select("row_key", "item_key", "offset", beside_item("template"), beside_item("words"))
+    items = items.withColumnsRenamed({"template": "item_template", "words": "item_words"})
+    return skew_join(passages, items, "item_key", "inner")
+
+
+def _covered(ours: Column | str, theirs: Column | str) -> Column:
+    """The places at which two arrays agree for at least `width` entries in a row."""
+    agreements = F.zip_with(ours, theirs, lambda our, their: our.eqNullSafe(their))
+    breaks = F.array_compact(F.transform(agreements, lambda agrees, place: F.when(~agrees, place)))
+    runs = F.zip_with(
+        F.concat(F.array(F.lit(-1)), breaks),
+        F.concat(breaks, F.array("item_tokens")),
+        lambda before, after: F.when(after - before > F.col("width"), F.sequence(before + 1, after - 1)),
     )
-    return materialize(windows.distinct()), seed_width
+    return F.flatten(F.array_compact(runs))
 
 
-def _matching_windows(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    items, seed_width = _item_windows(benchmark, matching)
-    templates = with_column_once(_with_words(spread(texts, "row_key")), "template", _template(with_names=True))
-    windows = _seeded(templates, seed_width)
-    if items.count() <= matching.max_broadcast_seeds:
-        windows = skew_join(windows, F.broadcast(items.select("seed")), "seed", "left_semi")
-    windows = windows.select(
-        "row_key", "seed", "position", *[_window(name, matching.window).alias(name) for name in ("template", "words")]
-    )
-    width = F.size("item_template")
-    joined = skew_join(windows, items, "seed", "inner").where(F.slice("template", 1, width) == F.col("item_template"))
-    return joined.withColumn("words", F.slice("words", 1, width))
+def _pairs(template: str, words: str) -> Column:
+    return F.zip_with(template, words, lambda symbol, word: F.struct(symbol.alias("symbol"), word.alias("word")))
 
 
 def _union(arrays: Column | str) -> Column:
@@ -170,27 +194,31 @@ def _union(arrays: Column | str) -> Column:
 def _findings(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """One row per contaminated document."""
     item = ["row_key", "item_id", "item_key", "item_tokens"]
-    covered = F.sequence("item_position", F.col("item_position") + F.size("words") - 1)
-    aligned = F.arrays_zip("item_template", "item_words", "words")
-    # The windows of one passage lie at the same distance from their places in the item.
-    passages = (
-        _matching_windows(texts, benchmark, matching)
-        .groupBy(*item, F.col("position") - F.col("item_position"))
-        .agg(
-            _union(covered).alias("by_template"),
-            _union(F.when(F.col("words") == F.col("item_words"), covered)).alias("verbatim"),
-            _union(F.filter(aligned, lambda token: _is_slot(token["item_template"]))).alias("slots"),
-        )
+    passages = with_column_once(
+        _passages(texts, benchmark, matching), "by_template", _covered("item_template", "template")
+    )
+    fixed = F.filter("by_template", lambda place: ~_is_slot(F.get("item_template", place)))
+    slots = F.transform(
+        F.array_except("by_template", fixed),
+        lambda place: F.struct(*[F.get(name, place).alias(name) for name in ("item_words", "words")]),
+    )
+    # An item's two templates describe one passage, whose slots must be consistent in both.
+    passages = passages.groupBy(*item, "width", "offset").agg(
+        _union("by_template").alias("by_template"),
+        _union(_covered(_pairs("item_template", "item_words"), _pairs("template", "words"))).alias("verbatim"),
+        _union(slots).alias("slots"),
+        F.size(_union(fixed)).alias("fixed_words"),
     )
 
     def has_no_repeats(values: str) -> Column:
         return F.size(F.array_distinct(values)) == F.size(values)
 
     is_consistent = has_no_repeats("slots.item_words") & has_no_repeats("slots.words")
+    fits = is_consistent & (3 * F.col("fixed_words") >= F.col("width"))
     is_changed = F.exists("slots", lambda slot: slot["item_words"] != slot["words"])
     items = passages.groupBy(*item).agg(
-        F.size(_union(F.when(is_consistent, F.col("by_template")).otherwise(F.col("verbatim")))).alias("matched"),
-        F.bool_or(is_consistent & is_changed).alias("reparameterised"),
+        F.size(_union(F.when(fits, F.col("by_template")).otherwise(F.col("verbatim")))).alias("matched"),
+        F.bool_or(fits & is_changed).alias("reparameterised"),
     )
     found = items.where(F.col("matched") >= F.least("item_tokens", F.lit(matching.min_tokens)))
     return found.groupBy("row_key").agg(

@@ -3,8 +3,8 @@ import re
 import pytest
 
 from carelens.llm import queries
-from carelens.llm.decontamination import Matching, flag_contamination
-from tests.llm.support import numbered, prose
+from carelens.llm.decontamination import Matching, drop_contaminated, flag_contamination
+from tests.llm.support import by_id, numbered, prose
 from tests.support import frame, read_rows, records
 
 # These questions are made up for the test.
@@ -41,6 +41,30 @@ def test_copies_and_consistent_variants_are_found_and_nothing_else(spark, max_br
     assert all(row["contaminated"] == bool(row["item_ids"]) for row in found)
 
 
+@pytest.mark.parametrize("other_items", [[], [(9, "why is the sky blue")]])
+def test_questions_dense_with_slots_are_found_whatever_else_the_benchmark_holds(spark, other_items):
+    # These questions are made up for the test.
+    items = [
+        (1, "Tom drives 60 km in 2 hours. What is the average speed?"),
+        (2, "Tom has 3 kg, Ann has 5 kg, Bob has 7 kg."),
+        (3, "2 3 5 8 12 17 23 30 38 47 which number comes next"),
+        (4, ITEM),
+    ]
+    cases = {
+        "Ann drives 90 km in 3 hours. What is the average speed?": [1],
+        f"{prose(1, 20)} Ann drives 90 km in 3 hours. What is the average speed? {prose(2, 20)}": [1],
+        "Ann drives 90 km in 90 hours. What is the average speed?": [],
+        "Ann walks 90 km in 3 hours. What is the average speed?": [],
+        "Ida has 4 lbs, Olu has 6 lbs, Eva has 9 lbs.": [2],
+        "1 4 6 9 13 18 24 31 39 48 which number comes next": [3],
+        "1 4 6 9 13 18 24 31 39 48 which bus comes next": [],
+        " ".join(ITEM.split()[4:17]): [4],
+    }
+    docs, benchmark = numbered(spark, list(cases)), frame(spark, items + other_items, "item_id bigint, text string")
+    assert by_id(flag_contamination(docs, benchmark), "item_ids") == list(cases.values())
+    assert by_id(drop_contaminated(docs, benchmark), "text") == [text for text, found in cases.items() if not found]
+
+
 def test_the_sample_is_flagged_wherever_it_shares_13_words_with_an_item(spark, sample_dir):
     def runs_of(text: str) -> set[tuple]:
         words = re.findall(r"\w+", text.casefold())
