@@ -5,6 +5,7 @@ looks encoded is decoded, and is reported only if it parses: as a private key, a
 a secret in turn. Random identifiers, images, certificates and the key-shaped placeholders of manuals do not.
 """
 
+import math
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -27,11 +28,16 @@ _HEX = r"[0-9a-f]{32,}"
 _LINE_BREAK = r"(?:\r?\n|(?:\\r)?\\n)[ \t]*+"
 _ARMOURED = re.compile(r"-----BEGIN ([A-Z0-9 ]++)-----((?:[^-]++|-(?!----))*+)-----END \1-----")
 _TOKEN = re.compile(r"(?<![\w-])(e[wy][\w-]++)\.([\w-]*+)\.([\w-]++)", re.ASCII)
-_ENCODED_LINE = r"[A-Za-z0-9+/_-]{32,}"
+# The shortest secret, `token=` and its value, takes 19 characters of base64.
+_MIN_ENCODED = math.ceil((len("token=") + _MIN_ASSIGNED) * 4 / 3)
+_ENCODED_LINE = rf"[A-Za-z0-9+/_-]{{{_MIN_ENCODED},}}"
+_LONG_LINE = r"[A-Za-z0-9+/_-]{32,}"
 _ENCODED = re.compile(rf"{_ENCODED_LINE}+=?=?")
-_WRAPPED = re.compile(
-    rf"({_ENCODED_LINE}+(?:{_LINE_BREAK}{_ENCODED_LINE}+)*+=?=?)({_LINE_BREAK}[A-Za-z0-9+/_-]++=?=?)?"
-)
+# Long lines are also tried alone, since a shorter one next to them may be an ordinary word.
+_WRAPPED = [
+    re.compile(rf"({line}+(?:{_LINE_BREAK}{line}+)*+=?=?)({_LINE_BREAK}[A-Za-z0-9+/_-]++=?=?)?")
+    for line in (_ENCODED_LINE, _LONG_LINE)
+]
 _MAX_ENCODINGS = 3
 
 # Every finding contains one of these, and one linear scan for them clears most documents.
@@ -138,7 +144,8 @@ def _candidates(text: str, encodings: int) -> Iterator[tuple[str | None, int, in
         yield "signed_token" if is_signed_token(*match.groups()) else None, *match.span()
     # A short last line may belong to wrapped data or be the next word, and long lines may be separate values.
     spans = {match.span() for match in _ENCODED.finditer(text)}
-    spans.update(span for match in _WRAPPED.finditer(text) for span in (match.span(), match.span(1)))
+    for wrapped in _WRAPPED:
+        spans.update(span for match in wrapped.finditer(text) for span in (match.span(), match.span(1)))
     for start, end in spans:
         yield _encoded_kind(re.sub(_LINE_BREAK, "", text[start:end]), encodings), start, end
 
