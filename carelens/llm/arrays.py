@@ -40,17 +40,30 @@ def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(offsets) - 1, buffers)
 
 
-def row_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
-    """Runs of rows that hold at most `max_bytes` of text, or a single longer text."""
-    ends = np.cumsum(pc.binary_length(texts).fill_null(0).to_numpy(), dtype=np.int64)
+def bounded_slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
+    """Runs of rows whose sizes add up to at most `limit`, or a single larger row."""
+    ends = np.cumsum(sizes, dtype=np.int64)
     first = 0
     while first < len(ends):
         before = ends[first - 1] if first else 0
-        stop = max(first + 1, int(np.searchsorted(ends, before + max_bytes, "right")))
+        stop = max(first + 1, int(np.searchsorted(ends, before + limit, "right")))
         yield slice(first, stop)
         first = stop
 
 
+def row_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
+    """Runs of rows that hold at most `max_bytes` of text, or a single longer text."""
+    return bounded_slices(pc.binary_length(texts).fill_null(0).to_numpy(), max_bytes)
+
+
+def keyed_runs(batches: Iterable[pa.RecordBatch], *keys: str) -> Iterator[tuple[tuple, pa.RecordBatch]]:
+    """Batches cut wherever some columns without nulls change, each part with its values of them."""
+    for batch in batches:
+        columns = [batch[key].to_numpy(zero_copy_only=False) for key in keys]
+        for start, length in zip(*runs(*columns)):
+            yield tuple(column[start] for column in columns), batch.slice(start, length)
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], max_bytes: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
     """Batches cut by `row_slices` of their `text` column."""
     for batch in batches:
