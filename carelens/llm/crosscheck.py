@@ -1,4 +1,4 @@
-"""Plain DuckDB statements of what two of the queries return, for checking them on a small corpus."""
+"""Plain DuckDB statements of what some of the queries return, for checking them on a small corpus."""
 
 REPEATED_BYTES_SQL = """
 WITH texts AS (
@@ -43,3 +43,28 @@ SELECT doc_id, count(word) AS n_words, count(*) FILTER (is_removed) AS n_removed
 FROM texts LEFT JOIN covered USING (doc_id)
 GROUP BY doc_id
 """
+
+_TERMS = r"""regexp_extract_all(
+    translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+    '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+)"""
+
+BENCHMARK_MATCHES_SQL = f"""
+WITH uses AS (
+    SELECT doc_id, term, count(*) AS tf FROM (SELECT doc_id, unnest({_TERMS}) AS term FROM documents) GROUP BY ALL
+), counted AS (
+    SELECT *, count(*) OVER (PARTITION BY term) AS df, sum(tf) OVER (PARTITION BY doc_id) AS n,
+           (SELECT count(DISTINCT doc_id) FROM uses) AS docs, (SELECT sum(tf) FROM uses) AS total
+    FROM uses
+), gains AS (
+    SELECT doc_id, term, floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+           * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * n * docs) // total))) AS gain
+    FROM counted
+), scores AS (
+    SELECT item_id, doc_id, sum(gain)::BIGINT AS score
+    FROM (SELECT item_id, unnest(list_distinct({_TERMS})) AS term FROM benchmark) JOIN gains USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, (row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id))::INT AS rank, doc_id, score
+FROM scores WHERE score > 0 QUALIFY rank <= 10
+"""

@@ -10,6 +10,7 @@ from carelens.llm.language import fit_languages, identify_language
 from carelens.llm.near_dedup import classify_near_duplicates
 from carelens.llm.packing import pack_documents
 from carelens.llm.repeats import span_bytes
+from carelens.llm.search import rank_documents
 from carelens.llm.secret_scan import PATTERN_KINDS, find_secrets
 from carelens.llm.substring_dedup import remove_repeated_words
 from carelens.llm.suffix_dedup import remove_repeated_bytes
@@ -101,3 +102,8 @@ def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give every document the smallest id among its exact and near copies."""
     return classify_near_duplicates(_texts(spark, data_dir)).drop("text")
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank all documents for each benchmark item, and show its ten best."""
+    return rank_documents(_texts(spark, data_dir), read_corpus_table(spark, data_dir, "benchmark"))

@@ -28,9 +28,10 @@ def by_id(df: DataFrame, column: str, key: str = "doc_id") -> list:
     return [row[column] for row in sorted(records(df.select(key, column)), key=lambda row: row[key])]
 
 
-def assert_equals_corpus_sql(df: DataFrame, data_dir: str, table: str, sql: str) -> None:
+def assert_equals_corpus_sql(df: DataFrame, data_dir: str, tables: str, sql: str) -> None:
     with duckdb.connect() as connection:
-        connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
+        for table in tables.split():
+            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{data_dir}/{table}.parquet')")
         expected = pa.table(connection.sql(sql))
     found = df.toArrow()
     assert list(zip(found.schema.names, found.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
