@@ -69,7 +69,7 @@ def open_envelopes(messages: DataFrame) -> DataFrame:
 
     def arrays_of(element_type: str) -> Column:
         fields = ", ".join(f"{name}: array<{element_type}>" for name in _ARRAYS)
-        return parse_exactly(body, f"struct<{fields}>", mark_numbers=True)
+        return parse_exactly(body, f"struct<{fields}>")
 
     def item(kind: str, index: Column, doc: Column) -> Column:
         return F.struct(F.lit(kind).alias("kind"), index.alias("item_index"), doc.alias("doc"))

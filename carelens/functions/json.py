@@ -12,7 +12,17 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, IntegralType, StructField, StructType, VariantType
+from pyspark.sql.types import (
+    ArrayType,
+    BooleanType,
+    DataType,
+    IntegralType,
+    MapType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from carelens.session import require_settings
 
@@ -21,8 +31,14 @@ MAX_DEPTH = 999
 MAX_KEY_LENGTH = 50_000
 MALFORMED, BEYOND_LIMITS = "malformed", "beyond_parser_limits"
 
-# Drawn anew in every process and never stored, so that no input can contain it.
-_MARK = secrets.token_hex(12)
+
+def new_mark() -> str:
+    """A prefix that tells numbers from strings. It is drawn after the input exists, so no input contains it."""
+    return secrets.token_hex(12)
+
+
+# This one is never stored. Variants that are stored take a mark of their own with them.
+_MARK = new_mark()
 
 _STRING = r'"(?:[^"\\]++|\\.)*+"'
 _NUMBER = r"-?+(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][-+]?+\d++)?+"
@@ -54,55 +70,60 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 
-def _quote_numbers(text: Column, prefix: str) -> Column:
-    """Turn the numbers that Spark would respell into strings. A quick test spares most texts the careful pass."""
+def _may_have_respelt_number(text: Column) -> Column:
+    """A quick test that spares most texts the careful pass."""
+    return text.rlike(rf"[:,\[]\s*+(?=[-\d]){_RESPELT_NUMBER}") | ~text.startswith("{")
+
+
+def _mark_numbers(text: Column, mark: str, is_needed: Column | None = None) -> Column:
+    """Turn the numbers that Spark would respell into marked strings."""
     up_to_number = rf'\G((?:[^"\d-]++|{_STRING}|{_PLAIN_INTEGER})*+)'
-    quoted = F.regexp_replace(text, up_to_number + _RESPELT_NUMBER, f'$1"{prefix}$2"')
-    may_have_any = text.rlike(rf"[:,\[]\s*+(?=[-\d]){_RESPELT_NUMBER}") | ~text.startswith("{")
-    return F.when(may_have_any, quoted).otherwise(text)
+    marked = F.regexp_replace(text, up_to_number + _RESPELT_NUMBER, f'$1"{mark}$2"')
+    return F.when(_may_have_respelt_number(text) if is_needed is None else is_needed, marked).otherwise(text)
 
 
-def restore_numbers(text: Column) -> Column:
+def restore_numbers(text: Column, mark: str = _MARK) -> Column:
     """Give back their own spelling to the marked numbers in a text or a piece of JSON."""
-    return F.regexp_replace(text, f'"{_MARK}([^"]*+)"|{_MARK}', "$1")
+    return F.regexp_replace(text, f'"{mark}([^"]*+)"|{mark}', "$1")
 
 
-def _variant(text: Column, number_prefix: str) -> Column:
+def _variant(marked: Column) -> Column:
     def unseal(sealed: Column) -> Column:
         is_single = F.try_variant_get(sealed, "$[1]", "string") == _MARK
         return F.when(is_single, F.try_variant_get(sealed, "$[0]", "variant"))
 
     require_settings(SparkSession.active())
-    return bind(
-        F.try_parse_json(F.concat(F.lit("["), _quote_numbers(text, number_prefix), F.lit(f',"{_MARK}"]'))), unseal
-    )
+    return bind(F.try_parse_json(F.concat(F.lit("["), marked, F.lit(f',"{_MARK}"]'))), unseal)
 
 
-def parse_variant(text: Column) -> Column:
+def parse_variant(text: Column, mark: str = _MARK) -> Column:
     """Strict JSON of any shape as a variant; null if the text is not.
 
     Some numbers are marked strings in it, so read it with `json_text` and `json_type`, and write it with `to_text`.
     """
-    return _variant(text, _MARK)
-
+    return _variant(_mark_numbers(text, mark))
 
-def parse_exactly(text: Column, schema: str, mark_numbers: bool = False) -> Column:
-    """A strict JSON object as a struct; null if the text is none or any declared field has another shape.
-
-    A field that is read as a piece of JSON needs `mark_numbers`, and `restore_numbers` afterwards.
-    """
 
+def _struct(marked: Column, schema: str) -> Column:
     def unseal(sealed: Column) -> Column:
         is_single = sealed["value"]["_seal"][0].eqNullSafe(_MARK) & sealed["value"]["_seal"][2].eqNullSafe(_MARK)
         fits = sealed["misfit"].isNull() & (F.size(sealed["value"]) == 3)
         return F.when(fits, F.when(is_single, sealed["value"][1].dropFields("_seal")))
 
     seal = f'{{"_seal":"{_MARK}"}}'
-    sealed = F.concat(F.lit(f'{{"value":[{seal},'), _quote_numbers(text, _MARK * mark_numbers), F.lit(f",{seal}]}}"))
+    sealed = F.concat(F.lit(f'{{"value":[{seal},'), marked, F.lit(f",{seal}]}}"))
     element = schema.replace("struct<", "struct<_seal: string, ", 1)
     return bind(F.from_json(sealed, f"value array<{element}>, misfit string", _STRICT), unseal)
 
 
+def parse_exactly(text: Column, schema: str) -> Column:
+    """A strict JSON object as a struct; null if the text is none or any declared field has another shape.
+
+    A field that is read as text needs `restore_numbers` afterwards.
+    """
+    return _struct(_mark_numbers(text, _MARK), schema)
+
+
 def parse_leniently(text: Column, schema: str) -> Column:
     """Strict JSON under a schema, where a field of the wrong shape is null and its neighbours survive.
 
@@ -110,8 +131,26 @@ def parse_leniently(text: Column, schema: str) -> Column:
     way through a variant only if they do not fit the schema.
     """
     declared = DataType.fromDDL(schema)
-    by_variant = _typed_strictly(_variant(text, "").try_cast(_untyped(declared)), declared)
-    return F.coalesce(parse_exactly(text, schema), by_variant) if isinstance(declared, StructType) else by_variant
+
+    def parse(has_marks: Column) -> Column:
+        marked = _mark_numbers(text, _MARK, has_marks)
+        parsed = _typed_strictly(_variant(marked).try_cast(_untyped(declared)), declared)
+        if isinstance(declared, StructType):
+            parsed = F.coalesce(_struct(marked, schema), parsed)
+        return bind(parsed, lambda value: F.when(has_marks, _with_numbers_restored(value, declared)).otherwise(value))
+
+    return bind(_may_have_respelt_number(text), parse)
+
+
+def _with_numbers_restored(value: Column, declared: DataType) -> Column:
+    if isinstance(declared, StructType):
+        fields = [_with_numbers_restored(value[field.name], field.dataType).alias(field.name) for field in declared]
+        return F.when(value.isNotNull(), F.struct(*fields))
+    if isinstance(declared, ArrayType):
+        return F.transform(value, lambda element: _with_numbers_restored(element, declared.elementType))
+    if isinstance(declared, MapType):
+        return F.transform_values(value, lambda _, entry: _with_numbers_restored(entry, declared.valueType))
+    return restore_numbers(value) if isinstance(declared, StringType) else value
 
 
 def _untyped(declared: DataType) -> DataType:
@@ -162,9 +201,9 @@ def as_array(value: Column) -> Column:
     return value.try_cast("array<variant>")
 
 
-def json_text(value: Column, path: Column | str = "$") -> Column:
+def json_text(value: Column, path: Column | str = "$", mark: str = _MARK) -> Column:
     """The text at a path such as `$.a[0].b`; null if a step is absent, JSON null or of the wrong shape."""
-    return restore_numbers(F.try_variant_get(value, path, "string"))
+    return restore_numbers(F.try_variant_get(value, path, "string"), mark)
 
 
 def to_text(value: Column) -> Column:
@@ -172,12 +211,12 @@ def to_text(value: Column) -> Column:
     return restore_numbers(F.to_json(value))
 
 
-def json_type(value: Column) -> Column:
+def json_type(value: Column, mark: str = _MARK) -> Column:
     """What a variant is: object, array, string, boolean, number or the word null."""
     sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
     return bind(
         F.lower(F.coalesce(sql_type, F.lit("void"))),
-        lambda name: F.when((name == "string") & value.try_cast("string").startswith(_MARK), "number")
+        lambda name: F.when((name == "string") & value.try_cast("string").startswith(mark), "number")
         .when(name.isin("object", "array", "string", "boolean"), name)
         .when(name == "void", "null")
         .otherwise("number"),
