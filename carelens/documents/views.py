@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from carelens.documents.parsing import FORM_KINDS, read_documents, recency
 from carelens.operators.checks import repeated_keys
 from carelens.operators.rows import latest_per_key, union_all
+from carelens.sources.catalog import published_tables
 from carelens.sources.sinks import replace_tables
 from carelens.sources.storage import materialize, output_folder, stage_scope
 
@@ -61,8 +62,8 @@ class Register:
     @classmethod
     def from_views(cls, spark: SparkSession, views_dir: str) -> "Register":
         """Read what `store_views` left in a folder."""
-        headers = [f"{views_dir}/{kind.view}" for kind in FORM_KINDS.values()]
-        return cls(spark.read.parquet(f"{views_dir}/client"), spark.read.parquet(*headers))
+        views = published_tables(spark, views_dir)
+        return cls(views["client"].read(), union_all(views[kind.view].read() for kind in FORM_KINDS.values()))
 
 
 def events(documents: DataFrame) -> DataFrame:
@@ -114,6 +115,14 @@ def repeated_fields(form_rows: DataFrame) -> DataFrame:
     return repeated_keys(answers, ["kind", "event_id", "form_submission_field"])
 
 
+def all_views(documents: DataFrame) -> dict[str, DataFrame]:
+    views = {"event": events(documents), "client": clients(documents)}
+    for name, kind in FORM_KINDS.items():
+        views[kind.view] = forms(documents, name)
+        views[f"{kind.view}_obs"] = answer_rows(views[kind.view])
+    return views
+
+
 @stage_scope()
 def store_views(documents: DataFrame, views_dir: str) -> dict[str, DataFrame]:
     """Replace the fourteen views in a folder and return them as stored.
@@ -121,10 +130,7 @@ def store_views(documents: DataFrame, views_dir: str) -> dict[str, DataFrame]:
     Two lists for follow-up are stored beside them: `malformed_documents` and `repeated_fields`.
     """
     parsed = materialize(documents, partition_by=["kind"])
-    views = {"event": events(parsed), "client": clients(parsed)}
-    for name, kind in FORM_KINDS.items():
-        views[kind.view] = forms(parsed, name)
-        views[f"{kind.view}_obs"] = answer_rows(views[kind.view])
+    views = all_views(parsed)
     findings = {
         "malformed_documents": parsed.select("doc_id", F.col("unparsed").alias("reason")).dropna(),
         "repeated_fields": repeated_fields(forms(parsed)),

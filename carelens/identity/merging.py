@@ -1,6 +1,7 @@
 """Moving the records of a child who was registered several times onto one person."""
 
 from collections.abc import Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -8,8 +9,10 @@ from pyspark.sql import functions as F
 from carelens.clinical.people import relative_ids
 from carelens.functions.lists import entries, is_active
 from carelens.identity.duplicates import cluster_registrations
+from carelens.operators.checks import RowCounter
 from carelens.operators.joins import join_dimension
 from carelens.operators.rows import union_all
+from carelens.sources.catalog import StoredTable
 from carelens.sources.sinks import replace_tables
 from carelens.sources.storage import materialize, output_folder, stage_scope
 from carelens.sources.tables import read_table
@@ -67,10 +70,15 @@ def merge_persons(persons: DataFrame, merges: DataFrame) -> DataFrame:
     return persons.join(edits, "person_id", "left").withColumns(changes).select(persons.columns)
 
 
-def _require_sound(source: Mapping[str, DataFrame], merged: Mapping[str, DataFrame]) -> None:
-    for name, table in source.items():
-        if table.count() != merged[name].count():
+def _require_sound(
+    source: Mapping[str, DataFrame], read: Mapping[str, RowCounter], written: Mapping[str, StoredTable]
+) -> None:
+    """Both row counts come from the writes. Rows that a repeated task read count twice, so a mismatch is recounted."""
+    for name, counter in read.items():
+        row_count = written[name].latest.row_count
+        if row_count != counter.row_count and row_count != source[name].count():
             raise UnsoundMerge(f"Merging changed the number of rows in {name}")
+    merged = {name: table.read() for name, table in written.items()}
     references = [
         merged["encounters"].select(F.col("patient_id").alias("person_id")),
         merged["obs"].select("person_id"),
@@ -89,13 +97,14 @@ def merge_duplicate_children(spark: SparkSession, data_dir: str, output_dir: str
     source = {name: read_table(spark, data_dir, name) for name in ("persons", "encounters", "obs")}
     spare = cluster_registrations(source["persons"]).where(F.col("person_id") != F.col("master_id"))
     merges = materialize(spare.select("person_id", F.col("master_id").alias("merged_into")))
+    read = {name: RowCounter(table) for name, table in source.items()}
     tables = {
-        "persons": merge_persons(source["persons"], merges),
-        "encounters": redirect(source["encounters"], "patient_id", merges),
-        "obs": redirect(source["obs"], "person_id", merges),
+        "persons": merge_persons(read["persons"].rows, merges),
+        "encounters": redirect(read["encounters"].rows, "patient_id", merges),
+        "obs": redirect(read["obs"].rows, "person_id", merges),
         LOG_TABLE: merges,
     }
-    stored = replace_tables(tables, output_folder(spark, output_dir), lambda drafts: _require_sound(source, drafts))
+    stored = replace_tables(tables, output_folder(spark, output_dir), partial(_require_sound, source, read))
 
     encounters = stored["encounters"].groupBy("patient_id").count().toDF("person_id", "encounters")
     obs = stored["obs"].groupBy("person_id").count().toDF("person_id", "obs")

@@ -1,8 +1,8 @@
 """Unique and not-null rules, which files cannot enforce by themselves."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 
@@ -10,6 +10,31 @@ class KeyViolation(ValueError):
     """A table's key is null or repeated."""
 
 
+class RowCounter:
+    """Counts rows, and those that break each rule, while `rows` is being written. That takes no job of its own.
+
+    A rule is the condition on which a row breaks it. Asking for a count waits until the write has ended.
+    """
+
+    def __init__(self, rows: DataFrame, rules: Mapping[str, Column] | None = None) -> None:
+        self._observation, self._rules = Observation(), rules or {}
+        counts = [F.count_if(is_broken).alias(f"rule:{name}") for name, is_broken in self._rules.items()]
+        self.rows = rows.observe(self._observation, F.count("*").alias("rows"), *counts)
+
+    @property
+    def row_count(self) -> int:
+        return self._observation.get["rows"]
+
+    @property
+    def broken_rules(self) -> dict[str, int]:
+        return {name: self._observation.get[f"rule:{name}"] for name in self._rules}
+
+
+def not_null(*columns: str) -> dict[str, Column]:
+    """A rule `<column>_not_null` for each column."""
+    return {f"{column}_not_null": F.col(column).isNull() for column in columns}
+
+
 def repeated_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The keys that several rows share, with their `row_count`. Keys that hold a null never collide."""
     counts = df.dropna(subset=list(keys)).groupBy(*keys).agg(F.count("*").alias("row_count"))

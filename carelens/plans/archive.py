@@ -5,14 +5,17 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from carelens.codes import DEFAULT_RUN_DATE
 from carelens.documents.parsing import read_documents
 from carelens.documents.views import Register
 from carelens.operators.rows import literal_rows, union_all
 from carelens.reports import births, visits
+from carelens.sources.catalog import published_tables, read_published
+from carelens.sources.publishing import committed_releases, published_folders
 from carelens.sources.sinks import replace_tables
-from carelens.sources.storage import folder_values, is_complete, output_folder, stage_scope
+from carelens.sources.storage import folder_values, output_folder, read_parquet, stage_scope
 from carelens.sources.tables import read_tables
 
 # The archived tables, and the column that dates the rows of each.
@@ -23,10 +26,6 @@ def _copy_name(table: str, run_date: date) -> str:
     return f"{table}/run_date={run_date.isoformat()}"
 
 
-def _copy_path(archive_dir: str, table: str, run_date: date) -> str:
-    return f"{archive_dir}/{_copy_name(table, run_date)}"
-
-
 def archive_tables(tables: Mapping[str, DataFrame], archive_dir: str, run_date: date) -> None:
     """Store each table under the run date, replacing that date's copy and no other, even with an empty one."""
     replace_tables(
@@ -34,28 +33,32 @@ def archive_tables(tables: Mapping[str, DataFrame], archive_dir: str, run_date:
     )
 
 
+def _copy_folders(spark: SparkSession, archive_dir: str, table: str) -> dict[date, str]:
+    dates = map(date.fromisoformat, folder_values(spark, f"{archive_dir}/{table}", "run_date"))
+    releases = committed_releases(spark, archive_dir)
+    written = {day: published_folders(spark, archive_dir, _copy_name(table, day), releases) for day in dates}
+    return {day: folders[-1] for day, folders in written.items() if folders}
+
+
 def archived_dates(spark: SparkSession, archive_dir: str, table: str) -> list[date]:
     """The run dates for which the archive has a complete copy of a table."""
-    dates = map(date.fromisoformat, folder_values(spark, f"{archive_dir}/{table}", "run_date"))
-    return [run_date for run_date in dates if is_complete(spark, _copy_path(archive_dir, table, run_date))]
+    return list(_copy_folders(spark, archive_dir, table))
 
 
 def restore_table(spark: SparkSession, archive_dir: str, table: str, run_date: date) -> DataFrame:
     """A table as it was archived on a run date."""
-    return spark.read.parquet(_copy_path(archive_dir, table, run_date))
+    return read_published(spark, archive_dir, _copy_name(table, run_date))
 
 
 def archive_inventory(spark: SparkSession, archive_dir: str) -> DataFrame:
     """The rows and distinct children in every archived copy, empty copies included."""
-    copies = [
-        {"table_name": table, "run_date": run_date}
-        for table in ARCHIVED_TABLES
-        for run_date in archived_dates(spark, archive_dir, table)
-    ]
+    folders = {table: _copy_folders(spark, archive_dir, table) for table in ARCHIVED_TABLES}
+    copies = [{"table_name": table, "run_date": run_date} for table in folders for run_date in folders[table]]
+    run_date = F.regexp_extract("_metadata.file_path", r".*/run_date=([^/]+)/", 1).cast("date")
     rows = [
-        spark.read.schema("zeir_id string, run_date date")
-        .parquet(f"{archive_dir}/{table}")
-        .withColumns({"table_name": F.lit(table), "is_row": F.lit(True)})
+        read_parquet(spark, *folders[table].values(), schema=StructType.fromDDL("zeir_id string")).withColumns(
+            {"table_name": F.lit(table), "run_date": run_date, "is_row": F.lit(True)}
+        )
         for table in ARCHIVED_TABLES
     ]
     return (
@@ -86,8 +89,10 @@ def archive_reports(
 
 def published_inventory(spark: SparkSession, output_dir: str) -> DataFrame:
     """The rows, children and latest date that each facility has in the two published tables."""
+    published = published_tables(spark, output_dir)
     return union_all(
-        spark.read.parquet(f"{output_dir}/{table}")
+        published[table]
+        .read()
         .groupBy(F.lit(table).alias("table_name"), F.coalesce("facility_name", F.lit("")).alias("facility_name"))
         .agg(
             F.count("*").alias("row_count"),

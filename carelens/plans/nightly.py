@@ -13,6 +13,7 @@ from carelens.operators.rows import union_all
 from carelens.plans.archive import ARCHIVED_TABLES, archive_tables
 from carelens.plans.progress import run_resumably
 from carelens.reports import births, stock, visits
+from carelens.sources.catalog import read_published
 from carelens.sources.sinks import dated_name, read_export
 from carelens.sources.storage import output_folder
 from carelens.sources.tables import read_checked
@@ -52,7 +53,7 @@ def _actions(spark: SparkSession, data_dir: str, output_dir: str, run_date: date
         stock.publish_stock_report(stock.build_stock_report(stock_moves, staff, locations), output_dir)
 
     def archive():
-        tables = {name: spark.read.parquet(f"{output_dir}/{name}") for name in ARCHIVED_TABLES}
+        tables = {name: read_published(spark, output_dir, name) for name in ARCHIVED_TABLES}
         archive_tables(tables, f"{output_dir}/archive", run_date)
 
     return dict(zip(STEPS, (views, visit_report, birth_register, stock_report, archive)))

@@ -14,6 +14,7 @@ from carelens.quality.backfill import backfill_encounter_locations
 from carelens.quality.duplicates import void_duplicate_encounters
 from carelens.quality.photos import upsert_photo_attributes
 from carelens.reports import activity, encounters, registrations
+from carelens.sources.catalog import read_published
 from carelens.sources.sinks import replace_table
 from carelens.sources.storage import output_folder, stage_scope
 from carelens.sources.tables import layered, read_tables
@@ -68,7 +69,7 @@ def repair_and_report_run(
         return read_tables(spark, data_dir, *inputs)
 
     def changes(report: str, before: DataFrame, table: str, facility: str) -> DataFrame:
-        compared = compare_by_facility(before, spark.read.parquet(f"{work_dir}/{table}"), facility)
+        compared = compare_by_facility(before, read_published(spark, work_dir, table), facility)
         return compared.select(F.lit(report).alias("report"), "*")
 
     visits = activity.build_activity_report(*given(activity.INPUTS), run_date)

@@ -9,13 +9,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.operators.rows import union_all
 from carelens.privacy.clients import mask_identities, read_name_pool
 from carelens.privacy.mapping import REGISTER_NUMBER_DIGITS, build_id_mapping
-from carelens.privacy.policy import KNOWN_KINDS, Rule, apply_policy, require_disjoint, unparsed_bodies
+from carelens.privacy.policy import KNOWN_KINDS, Rule, apply_policy, claim_folder, require_disjoint, unparsed_bodies
 from carelens.privacy.remapping import remap_records
 from carelens.privacy.secret import resolve_secret
 from carelens.sources.sinks import replace_tables
-from carelens.sources.storage import materialize, output_folder, stage_scope
+from carelens.sources.storage import materialize, stage_scope
 from carelens.sources.tables import read_table
 
 OTHER_TABLE = "other"
@@ -78,11 +79,13 @@ def pseudonymise_database(
 
     The copy has one table per kind of record, and `malformed_bodies` lists the records whose JSON could not be
     read. It is published only after its links were checked, and holds neither the secret nor the id mapping.
-    A `policy` masks further paths, as in `mask_by_policy`.
+    A `policy` masks further paths, as in `mask_by_policy`. The output folder must be new, or one that this job has
+    filled under the same policy.
     """
     require_disjoint(policy)
     secret = resolve_secret(secret, output_dir)
     records = read_table(spark, data_dir, "core_records")
+    output_dir = claim_folder(spark, output_dir, "pseudonymise_database", policy)
     table = F.when(F.col("kind").isin(*KNOWN_KINDS), F.col("kind")).otherwise(OTHER_TABLE)
     masked = pseudonymise(records, read_name_pool(spark, data_dir, name_file), secret, digits)
     if policy:
@@ -91,6 +94,5 @@ def pseudonymise_database(
     require_same_links(records, copy)
 
     tables = {name: copy.where(F.col("table") == name).drop("table") for name in (*KNOWN_KINDS, OTHER_TABLE)}
-    output_dir = output_folder(spark, output_dir)
-    replace_tables(tables | {"malformed_bodies": unparsed_bodies(records)}, output_dir)
-    return spark.read.schema(records.schema).parquet(*[f"{output_dir}/{name}" for name in tables])
+    stored = replace_tables(tables | {"malformed_bodies": unparsed_bodies(records)}, output_dir)
+    return union_all(stored[name] for name in tables).select(records.columns)

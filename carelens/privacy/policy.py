@@ -1,5 +1,6 @@
 """Masking whichever JSON paths a deployment lists, such as addresses and free-text answers."""
 
+import hashlib
 import json
 import re
 from collections import defaultdict
@@ -29,7 +30,7 @@ from carelens.operators.rows import spread, with_column_once
 from carelens.privacy.remapping import DEPENDENT_KINDS
 from carelens.privacy.secret import resolve_secret
 from carelens.sources.sinks import replace_tables
-from carelens.sources.storage import output_folder
+from carelens.sources.storage import children, output_folder, touch
 from carelens.sources.tables import read_table
 
 KNOWN_KINDS = ("client", *DEPENDENT_KINDS)
@@ -142,6 +143,20 @@ def unparsed_bodies(records: DataFrame) -> DataFrame:
     return unparsed.select("record_id", unparsed_reason(body).alias("reason"))
 
 
+def claim_folder(spark: SparkSession, output_dir: str | None, job: str, policy: Sequence[Rule]) -> str:
+    """An output folder that holds nothing but what this job makes under this policy.
+
+    Such a folder gets handed on whole, and earlier releases stay in it. So a stricter policy needs a folder of its own.
+    """
+    output_dir = output_folder(spark, output_dir)
+    rules = sorted((rule.kind, rule.path, rule.action, sorted(rule.fields)) for rule in policy)
+    mark = f"_masked-{hashlib.sha256(repr((job, rules)).encode()).hexdigest()[:16]}"
+    if (present := children(spark, output_dir)) and mark not in present:
+        raise FileExistsError(f"{output_dir} may hold less masked data. Write this copy to a new folder.")
+    touch(spark, f"{output_dir}/{mark}")
+    return output_dir
+
+
 def mask_by_policy(
     spark: SparkSession,
     data_dir: str,
@@ -149,9 +164,12 @@ def mask_by_policy(
     secret: str | None = None,
     policy: Sequence[Rule] = DEFAULT_POLICY,
 ) -> DataFrame:
-    """Store the server's records with the listed JSON paths redacted or tokenised, and count the changes in each."""
+    """Store the server's records with the listed JSON paths redacted or tokenised, and count the changes in each.
+
+    The output folder must be new, or one that this job has filled under the same policy.
+    """
     records = spread(read_table(spark, data_dir, "core_records"), "record_id")
     masked = apply_policy(records, policy, resolve_secret(secret, output_dir))
     tables = {"core_records": masked, "malformed_bodies": unparsed_bodies(records)}
-    stored = replace_tables(tables, output_folder(spark, output_dir))["core_records"]
+    stored = replace_tables(tables, claim_folder(spark, output_dir, "mask_by_policy", policy))["core_records"]
     return stored.select("record_id", "kind", *COUNTED_AS.values(), "body")

@@ -1,5 +1,7 @@
 """Carrying new client ids over to the records that belong to the clients."""
 
+import posixpath
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,7 @@ from carelens.operators.joins import skew_join
 from carelens.operators.rows import update_where, with_column_once
 from carelens.sources.sinks import replace_table
 from carelens.sources.storage import output_folder
-from carelens.sources.tables import read_table
+from carelens.sources.tables import read_as_stored, read_table
 
 DEPENDENT_KINDS = ("event", "action", "alert", "media")
 
@@ -60,4 +62,5 @@ def remap_client_references(
 ) -> DataFrame:
     """Apply a stored id mapping to events, actions, alerts and media, in their columns and their JSON alike."""
     records = read_table(spark, data_dir, "core_records")
-    return publish_remapped(records, spark.read.parquet(str(mapping_table)), output_folder(spark, output_dir))
+    folder, name = posixpath.split(str(mapping_table).rstrip("/"))
+    return publish_remapped(records, read_as_stored(spark, folder or ".", name), output_folder(spark, output_dir))

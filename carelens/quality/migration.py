@@ -15,7 +15,7 @@ from carelens.operators.checks import require_key
 from carelens.operators.joins import mark_matches
 from carelens.sources.sinks import replace_table, replace_tables
 from carelens.sources.storage import output_folder
-from carelens.sources.tables import SchemaMismatch, find_table
+from carelens.sources.tables import SchemaMismatch, read_as_stored
 
 TABLE = "concept_names"
 REQUIRED_COLUMNS = ("concept_name_id", "name", "locale")
@@ -87,13 +87,13 @@ def load_delivery(delivery: DataFrame, dictionary_dir: str, load_time: datetime
     """
     if lacking := [column for column in REQUIRED_COLUMNS if column not in delivery.columns]:
         raise SchemaMismatch(f"The delivery lacks {', '.join(lacking)}")
-    stored, key = delivery.sparkSession.read.parquet(f"{dictionary_dir}/{TABLE}"), REQUIRED_COLUMNS[0]
+    stored, key = read_as_stored(delivery.sparkSession, dictionary_dir, TABLE), REQUIRED_COLUMNS[0]
     rows = mark_matches(with_defaults(delivery, stored.schema, load_time), stored, [key], "is_stored")
     tables = {
         TABLE: stored.unionByName(rows.where("NOT is_stored").drop("is_stored")),
         f"{TABLE}_set_aside": rows.where("is_stored").drop("is_stored"),
     }
-    return replace_tables(tables, dictionary_dir, lambda written: require_key(written[TABLE], key))[TABLE]
+    return replace_tables(tables, dictionary_dir, lambda written: require_key(written[TABLE].read(), key))[TABLE]
 
 
 def migrate_concept_names(
@@ -106,7 +106,7 @@ def migrate_concept_names(
 ) -> DataFrame:
     """Write the concept names, or another table of the dictionary, with audit columns added and filled."""
     # The extract is read under its own schema, because it may already have some of the new columns.
-    extract = spark.read.parquet(find_table(spark, data_dir, table))
+    extract = read_as_stored(spark, data_dir, table)
     migrated = migrate(extract, run_time, DICTIONARY_COLUMNS[table] if columns is None else columns)
     return replace_table(migrated, output_folder(spark, output_dir), table)
 
@@ -115,4 +115,4 @@ def load_concept_names(
     spark: SparkSession, data_dir: str, output_dir: str, load_time: datetime | None = None
 ) -> DataFrame:
     """Add the input folder's concept names to the migrated ones in the output folder, with that table's defaults."""
-    return load_delivery(spark.read.parquet(find_table(spark, data_dir, TABLE)), output_dir, load_time)
+    return load_delivery(read_as_stored(spark, data_dir, TABLE), output_dir, load_time)

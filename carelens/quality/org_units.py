@@ -1,11 +1,14 @@
 """Organisation unit ids, by which the national reporting system knows a location."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators.checks import repeated_keys
 from carelens.operators.joins import mark_matches
-from carelens.sources.sinks import replace_table
+from carelens.sources.catalog import StoredTable
+from carelens.sources.sinks import Table, replace_tables
 from carelens.sources.storage import output_folder
 from carelens.sources.tables import read_table
 
@@ -34,9 +37,13 @@ def count_invalid_org_units(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_org_unit_ids(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write a copy of the locations with valid organisation unit ids, and show the ids that now collide."""
     locations = read_table(spark, data_dir, "locations")
-    stored = replace_table(repair_ids(locations), output_folder(spark, output_dir), "locations")
-    if not stored.where(_is_invalid()).isEmpty():
-        raise RuntimeError(f"Some repaired ids still contain {INVALID_CHARACTER!r}.")
+    repaired = Table(repair_ids(locations), rules={"valid_org_unit": _is_invalid()})
+
+    def require_valid(written: Mapping[str, StoredTable]) -> None:
+        if written["locations"].latest.broken_rules["valid_org_unit"]:
+            raise RuntimeError(f"Some repaired ids still contain {INVALID_CHARACTER!r}.")
+
+    stored = replace_tables({"locations": repaired}, output_folder(spark, output_dir), require_valid)["locations"]
 
     before = locations.select("location_id", F.col("org_unit_uid").alias("old_uid"))
     after = stored.select("location_id", F.col("org_unit_uid").alias("new_uid"))

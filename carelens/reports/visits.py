@@ -14,10 +14,11 @@ from carelens.documents.views import Register, current_clients
 from carelens.functions.dates import wall_date
 from carelens.functions.doses import dose_of_field
 from carelens.functions.text import flag, to_number
+from carelens.operators.checks import not_null
 from carelens.operators.joins import join_dimension, mark_matches, skew_join
 from carelens.operators.numbering import number_rows
 from carelens.schedule import DOSES_BY_VISIT
-from carelens.sources.sinks import dated_name, export_csv, relabel, replace_table
+from carelens.sources.sinks import Table, dated_name, export_csv, relabel, replace_table
 from carelens.sources.storage import output_folder, stage_scope
 from carelens.sources.tables import read_tables
 
@@ -25,6 +26,7 @@ TABLE = "facility_encounters"
 INCOMPLETE_TABLE = "facility_encounters_incomplete"
 EXPORT = "facility_encounter_report"
 DOCUMENTS = ("Client", "birth", *CARE_KINDS)
+REQUIRED_COLUMNS = ("encounter_date", "zeir_id", "gender", "visit_id")
 
 # The report's columns and the headers under which the export shows them.
 HEADERS = {
@@ -181,12 +183,15 @@ def find_excluded_forms(register: Register, locations: DataFrame, staff: DataFra
     )
 
 
+def is_incomplete() -> Column:
+    return F.col("encounter_date").isNull() | F.col("gender").isNull()
+
+
 def publish_visit_report(report: DataFrame, output_dir: str, run_date: date) -> DataFrame:
     """Replace the table and the day's export. Rows without a date or gender stay, and are listed for correction."""
-    stored = replace_table(report, output_dir, TABLE)
+    stored = replace_table(Table(report, rules=not_null(*REQUIRED_COLUMNS)), output_dir, TABLE)
     export_csv(relabel(stored, HEADERS), output_dir, dated_name(EXPORT, run_date))
-    is_incomplete = F.col("encounter_date").isNull() | F.col("gender").isNull()
-    incomplete = stored.where(is_incomplete).select("encounter_id", "zeir_id", "encounter_date", "gender")
+    incomplete = stored.where(is_incomplete()).select("encounter_id", "zeir_id", "encounter_date", "gender")
     replace_table(incomplete, output_dir, INCOMPLETE_TABLE)
     return stored
 

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.functions.dates import local_time
+from carelens.sources.storage import literal_pattern
 
 _FILES_PER_BATCH = 10_000
 
@@ -17,7 +18,7 @@ _FILES_PER_BATCH = 10_000
 def read_envelope_files(spark: SparkSession, folder: str) -> DataFrame:
     """`(message_id, file_path, body)` with one envelope per file. The id is a hash of the file's name."""
     name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    files = spark.read.text(str(folder), wholetext=True)
+    files = spark.read.text(literal_pattern(folder), wholetext=True)
     return files.select(F.xxhash64(name).alias("message_id"), name.alias("file_path"), F.col("value").alias("body"))
 
 
@@ -50,4 +51,4 @@ def list_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_name_file(spark: SparkSession, path: str) -> DataFrame:
     """The `name` column of a one-column CSV file with a header."""
-    return spark.read.csv(str(path), schema="name string", header=True, escape='"')
+    return spark.read.csv(literal_pattern(path), schema="name string", header=True, escape='"')

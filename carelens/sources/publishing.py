@@ -1,49 +1,65 @@
-"""Replacing published folders so that a failure leaves the earlier ones readable.
+"""Changing any number of published tables and exports in one step.
 
-New contents are written under `_incoming` beside their folder, and renamed into place only when all of them are
-complete. What they replace moves to `_replaced`, where it stays until its owner removes it. Readers skip both, as they
-skip every name that begins with an underscore. On an object store a rename copies, so there the switch takes a while.
+A *release* writes each of them into a new folder `<root>/<name>/<release>`, and then creates the empty file
+`<root>/_releases/<release>`. Readers ignore a folder until that file is there. Creating it is a single operation on any
+file system or object store, so a job that is killed at any moment leaves all the old contents or all the new. Nothing
+published is moved or removed, and a reader that has begun on the old contents can finish.
 """
 
+import re
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import ExitStack, contextmanager
-from datetime import UTC, datetime
+from collections.abc import Collection
 
 from pyspark.sql import SparkSession
 
-from carelens.sources.storage import exists, locate
-
-
-@contextmanager
-def publishing(spark: SparkSession, root: str) -> Iterator[Callable[[str], str]]:
-    """Yields a function that tells where to write the new contents of the folder `root/name`.
-
-    All named folders are replaced when the block ends, or none if it raises.
-    """
-    run = f"{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-    incoming, names = f"{root}/_incoming-{run}", []
-
-    def draft(name: str) -> str:
-        names.append(name)
-        return f"{incoming}/{name}"
-
-    file_system, own_folder = locate(spark, incoming)
-    try:
-        yield draft
-        with ExitStack() as undo:
-            for name in names:
-                if exists(spark, f"{root}/{name}"):
-                    _move(spark, f"{root}/{name}", f"{root}/_replaced/{run}/{name}", undo)
-                _move(spark, f"{incoming}/{name}", f"{root}/{name}", undo)
-            undo.pop_all()
-    finally:
-        file_system.delete(own_folder, True)
-
-
-def _move(spark: SparkSession, source: str, target: str, undo: ExitStack) -> None:
-    (file_system, old), (_, new) = locate(spark, source), locate(spark, target)
-    file_system.mkdirs(new.getParent())
-    if not file_system.rename(old, new):
-        raise OSError(f"Could not rename {source} to {target}")
-    undo.callback(file_system.rename, new, old)
+from carelens.sources.storage import children, locate, touch
+
+_RELEASE = re.compile(r"\d{10}-[0-9a-f]{12}")
+
+
+def is_release(name: str) -> bool:
+    return bool(_RELEASE.fullmatch(name))
+
+
+def committed_releases(spark: SparkSession, root: str) -> set[str]:
+    """The releases that count. Their names sort from old to new."""
+    return set(filter(is_release, children(spark, f"{root}/_releases")))
+
+
+def published_folders(spark: SparkSession, root: str, name: str, releases: Collection[str] | None = None) -> list[str]:
+    """The folders that committed releases have written under a name, from old to new."""
+    releases = committed_releases(spark, root) if releases is None else releases
+    return [f"{root}/{name}/{child}" for child in children(spark, f"{root}/{name}") if child in releases]
+
+
+class Release:
+    """New contents for some names in a folder. As a context, it is committed at the end, or discarded on an error."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        latest = max(committed_releases(spark, root), default="0").partition("-")[0]
+        self.spark, self._root, self._drafts = spark, root, []
+        self._name = f"{int(latest) + 1:010}-{uuid.uuid4().hex[:12]}"
+
+    def draft(self, name: str) -> str:
+        """Where to write the new contents for a name."""
+        folder = f"{self._root}/{name}/{self._name}"
+        self._drafts.append(folder)
+        return folder
+
+    def commit(self) -> None:
+        touch(self.spark, f"{self._root}/_releases/{self._name}")
+
+    def discard(self) -> None:
+        """Remove the folders that this release has made."""
+        for folder in self._drafts:
+            file_system, path = locate(self.spark, folder)
+            file_system.delete(path, True)
+
+    def __enter__(self) -> "Release":
+        return self
+
+    def __exit__(self, failure: type[BaseException] | None, *_: object) -> None:
+        if failure:
+            self.discard()
+        else:
+            self.commit()

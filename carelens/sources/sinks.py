@@ -1,18 +1,23 @@
 """Stored tables and CSV exports. Each is a folder that the executors write in parallel."""
 
+import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, field
 from datetime import date
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators.checks import require_key
-from carelens.sources.publishing import publishing
-from carelens.sources.storage import marked_writer
+from carelens.operators.checks import KeyViolation, RowCounter, not_null, require_key
+from carelens.operators.rows import shuffle_partitions
+from carelens.sources.catalog import Layout, StoredTable, Version, working_schema
+from carelens.sources.publishing import Release, published_folders
+from carelens.sources.storage import literal_pattern, qualified, reads_at_most
 
 _CONCURRENT_WRITES = 8
+_FEW_BUCKETS, _BUCKET_BYTES = 8, 128 * 1024 * 1024
 
 # RFC 4180: quotes are doubled and spaces are data. Null is an empty field and empty text is "".
 _CSV_FORMAT = {
@@ -24,44 +29,86 @@ _CSV_FORMAT = {
 }
 
 
+@dataclass(frozen=True)
+class Table:
+    """Rows to store in some layout, in place of a table's earlier rows or, if it `adds`, beside them.
+
+    Each of the `rules` is a condition on which a row breaks it. Such rows are counted, and stored like the others.
+    """
+
+    rows: DataFrame
+    layout: Layout = Layout()
+    rules: Mapping[str, Column] = field(default_factory=dict)
+    adds: bool = False
+
+
+def buckets_for(source: DataFrame) -> int:
+    """A few buckets for a small source, and otherwise as many as the session shuffles into."""
+    return _FEW_BUCKETS if reads_at_most(source, _FEW_BUCKETS * _BUCKET_BYTES, 1024) else shuffle_partitions(source)
+
+
+def _write_version(table: Table, folder: str, options: Mapping[str, str]) -> Version:
+    rows, spark, key, buckets = table.rows, table.rows.sparkSession, table.layout.bucket_key, table.layout.buckets
+    if key:
+        # A task writes a file for every bucket that it has rows of. So a bucket goes to one task, unless it is hot.
+        rows = rows.withColumn("_bucket", F.pmod(F.hash(key), buckets)).hint("rebalance", "_bucket").drop("_bucket")
+    counter = RowCounter(rows, table.rules)
+    writer = counter.rows.write.options(**options)
+    if key:
+        # Only the catalog writes buckets. The table is external, so its files stay when its name goes.
+        name = f"{working_schema(spark)}.writing_{uuid.uuid4().hex}"
+        writer.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=qualified(spark, folder))
+        spark.sql(f"DROP TABLE {name}")
+    else:
+        writer.parquet(folder, partitionBy=table.layout.part_key)
+    version = Version(folder, table.rows.schema, table.layout, table.adds, counter.row_count, counter.broken_rules)
+    version.save(spark)
+    return version
+
+
+def write_tables(release: Release, tables: Mapping[str, DataFrame | Table], **options: str) -> dict[str, StoredTable]:
+    """Write tables into a release, each once and several at a time, so that small ones leave no cluster idle."""
+
+    def write(name: str, table: DataFrame | Table) -> Version:
+        return _write_version(table if isinstance(table, Table) else Table(table), release.draft(name), options)
+
+    with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
+        writes = [pool.submit(inheritable_thread_target(release.spark)(write), *each) for each in tables.items()]
+    return {name: StoredTable(release.spark, (each.result(),)) for name, each in zip(tables, writes)}
+
+
 def replace_tables(
-    tables: Mapping[str, DataFrame],
+    tables: Mapping[str, DataFrame | Table],
     output_dir: str,
-    check: Callable[[dict[str, DataFrame]], None] | None = None,
+    check: Callable[[dict[str, StoredTable]], None] | None = None,
     **options: str,
 ) -> dict[str, DataFrame]:
-    """Store DataFrames as the whole contents of typed tables, and return the tables as stored.
+    """Publish typed tables in one release, and return the rows as stored.
 
-    Each is written once, and several at a time, so that small ones do not leave the cluster idle. They replace the
-    earlier tables together, unless a write fails or `check` raises on what was written.
+    Nothing changes if a write fails, if `check` raises on what was written, or if the job is killed before the end.
     """
-    spark = next(iter(tables.values())).sparkSession
-
-    def read(paths: Mapping[str, str]) -> dict[str, DataFrame]:
-        return {name: spark.read.schema(tables[name].schema).parquet(path) for name, path in paths.items()}
-
-    def write(name: str, path: str) -> None:
-        marked_writer(tables[name]).options(**options).parquet(path)
-
-    with publishing(spark, output_dir) as draft:
-        drafts = {name: draft(name) for name in tables}
-        with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
-            writes = [pool.submit(inheritable_thread_target(spark)(write), *each) for each in drafts.items()]
-        for each in writes:
-            each.result()
+    first = next(iter(tables.values()))
+    with Release((first.rows if isinstance(first, Table) else first).sparkSession, output_dir) as release:
+        written = write_tables(release, tables, **options)
         if check:
-            check(read(drafts))
-    return read({name: f"{output_dir}/{name}" for name in tables})
+            check(written)
+    return {name: table.read() for name, table in written.items()}
 
 
-def replace_table(df: DataFrame, output_dir: str, name: str) -> DataFrame:
+def replace_table(table: DataFrame | Table, output_dir: str, name: str) -> DataFrame:
     """`replace_tables` for one table."""
-    return replace_tables({name: df}, output_dir)[name]
+    return replace_tables({name: table}, output_dir)[name]
 
 
 def replace_keyed_table(df: DataFrame, output_dir: str, name: str, key: str) -> DataFrame:
     """`replace_table`, unless the key is null or repeated somewhere: then the earlier contents stay."""
-    return replace_tables({name: df}, output_dir, lambda written: require_key(written[name], key))[name]
+
+    def check(written: Mapping[str, StoredTable]) -> None:
+        if nulls := sum(written[name].latest.broken_rules.values()):
+            raise KeyViolation(f"{key} must never be null, but is in {nulls} rows")
+        require_key(written[name].read(), key)
+
+    return replace_tables({name: Table(df, rules=not_null(key))}, output_dir, check)[name]
 
 
 def dated_name(name: str, run_date: date) -> str:
@@ -75,13 +122,20 @@ def relabel(df: DataFrame, headers: Mapping[str, str]) -> DataFrame:
 
 def export_csv(df: DataFrame, output_dir: str, name: str) -> None:
     """Replace a CSV export. Every part file has the header; the parts of a sorted table are in name order."""
-    with publishing(df.sparkSession, output_dir) as draft:
-        df.write.options(**_CSV_FORMAT).csv(draft(name))
+    with Release(df.sparkSession, output_dir) as release:
+        df.write.options(**_CSV_FORMAT).csv(release.draft(name))
+
+
+def export_folder(spark: SparkSession, output_dir: str, name: str) -> str:
+    """The folder that holds the files of an export as it is now."""
+    if folders := published_folders(spark, output_dir, name):
+        return folders[-1]
+    raise FileNotFoundError(f"No export {name} was published in {output_dir}")
 
 
 def read_export(spark: SparkSession, output_dir: str, name: str) -> DataFrame:
     """An export as text columns, with null and empty text kept apart."""
     # Spark reads "" as null unless null is given a spelling that no field has.
     return spark.read.options(**_CSV_FORMAT, multiLine=True, lineSep="\n", nullValue="\uffff").csv(
-        f"{output_dir}/{name}"
+        literal_pattern(export_folder(spark, output_dir, name))
     )

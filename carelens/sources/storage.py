@@ -4,11 +4,12 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql.types import StructType
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 _SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -42,13 +43,50 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
-def folder_values(spark: SparkSession, folder: str, name: str) -> list[str]:
-    """The values of a folder's subfolders called `name=value`."""
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, which must not exist yet."""
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.create(hadoop_path, False)) as stream:
+        stream.write(text.encode())
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    file_system, hadoop_path = locate(spark, path)
+    with closing(file_system.open(hadoop_path)) as stream:
+        return bytes(stream.readAllBytes()).decode()
+
+
+def children(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, which need not exist."""
     file_system, hadoop_path = locate(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    children = (status.getPath().getName() for status in file_system.listStatus(hadoop_path))
-    return sorted(child.removeprefix(f"{name}=") for child in children if child.startswith(f"{name}="))
+    statuses = file_system.listStatus(hadoop_path)
+    return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
+
+
+def folder_values(spark: SparkSession, folder: str, name: str) -> list[str]:
+    """The values of a folder's subfolders called `name=value`."""
+    return [child.removeprefix(f"{name}=") for child in children(spark, folder) if child.startswith(f"{name}=")]
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system. Spark's catalog would take a relative one to lie in the warehouse."""
+    file_system, hadoop_path = locate(spark, path)
+    return file_system.makeQualified(hadoop_path).toString()
+
+
+def literal_pattern(path: str) -> str:
+    """Spark's readers take a path as a pattern. This is the pattern that matches just the path."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", str(path))
+
+
+def read_parquet(spark: SparkSession, *paths: str, schema: StructType | None = None) -> DataFrame:
+    """Files or folders of any name. With a schema, exactly its columns, whichever the folders are divided by."""
+    if schema is None:
+        return spark.read.parquet(*map(literal_pattern, paths))
+    rows = spark.read.schema(schema).parquet(*map(literal_pattern, paths))
+    return rows if rows.columns == schema.names else rows.to(schema.toNullable())
 
 
 def reads_at_most(df: DataFrame, max_bytes: int, max_files: int) -> bool:
@@ -115,7 +153,7 @@ def materialize(df: DataFrame, partition_by: Sequence[str] = (), reader: SparkSe
         df.write.partitionBy(*partition_by).parquet(folder)
     if not scope:
         file_system.deleteOnExit(hadoop_path)
-    return spark.read.schema(df.schema).parquet(folder)
+    return spark.read.schema(df.schema).parquet(literal_pattern(folder))
 
 
 @contextmanager

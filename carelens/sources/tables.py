@@ -1,20 +1,21 @@
 """Reading the input tables from Parquet or a database, under their declared schemas.
 
-A source is a folder or a `jdbc:` address. Several can be layered with commas between them, an address last: each table
-then comes from the first that has it. So a job can read what another has repaired, and the rest from the original.
+A source is a folder or a `jdbc:` address. Where a job takes one it also takes a list of them, an address last: each
+table then comes from the first that has it. So a job can read what another has repaired, and the rest as given.
 """
 
-import re
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 
 from carelens.session import require_settings
+from carelens.sources.catalog import StoredTable, find_published
 from carelens.sources.database import open_table, read_in_parallel
+from carelens.sources.publishing import is_release
 from carelens.sources.schemas import FLAT_SCHEMAS, SCHEMAS
-from carelens.sources.storage import exists
+from carelens.sources.storage import children, exists, read_parquet
 
 # Databases often hold a 0 or 1 flag as a boolean.
 _INTEGER_WIDTHS = ("boolean", "tinyint", "smallint", "int", "bigint")
@@ -29,31 +30,45 @@ def extract_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def layered(*sources: str) -> str:
-    return ",".join(map(str, sources))
+def layered(*sources: str | Sequence[str]) -> list[str]:
+    """Sources and lists of them as one list."""
+    return [str(layer) for each in sources for layer in (each if isinstance(each, list | tuple) else [each])]
 
 
-def _is_database(source: str) -> bool:
-    return source.startswith("jdbc:")
+def _is_database(source: StoredTable | str) -> bool:
+    return isinstance(source, str) and source.startswith("jdbc:")
 
 
-def find_table(spark: SparkSession, data_dir: str, name: str) -> str:
-    """The path or address of a table. Within one folder, a table that a job has published goes before an extract."""
-    for source in re.findall(r"jdbc:.*|[^,]+", str(data_dir)):
+def find_table(spark: SparkSession, data_dir: str | Sequence[str], name: str) -> StoredTable | str:
+    """A published table, or else the path or address of one. Within a folder, they count in that order."""
+    for source in layered(data_dir):
         if _is_database(source):
             return source
-        for path in (f"{source}/{name}", extract_path(source, name)):
-            if exists(spark, path):
-                return path
+        if entries := children(spark, f"{source}/{name}"):
+            if published := find_published(spark, source, name):
+                return published
+            if not all(map(is_release, entries)):
+                return f"{source}/{name}"
+        if exists(spark, extract_path(source, name)):
+            return extract_path(source, name)
     raise FileNotFoundError(f"{data_dir} has no table {name}")
 
 
+def _read_files(spark: SparkSession, source: StoredTable | str, schema: StructType | None = None) -> DataFrame:
+    return source.read(schema) if isinstance(source, StoredTable) else read_parquet(spark, source, schema=schema)
+
+
+def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Any table of a folder, with the columns that it has."""
+    return _read_files(spark, find_table(spark, data_dir, name))
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     require_settings(spark)
     source = find_table(spark, data_dir, name)
     if _is_database(source):
         return read_checked(spark, source, name)
-    return spark.read.schema(SCHEMAS[name]).parquet(source)
+    return _read_files(spark, source, StructType.fromDDL(SCHEMAS[name]))
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -79,7 +94,7 @@ def read_checked(
         _require_columns(name, decoded(open_table(spark, source, name, jdbc_options or {})).schema, declared)
         table = decoded(read_in_parallel(spark, source, name, declared[0].name, jdbc_options or {}))
     else:
-        table = spark.read.parquet(source)
+        table = _read_files(spark, source)
         _require_columns(name, table.schema, declared)
     flat = {f.name: F.col(f.name).cast(f.dataType) for f in declared if not isinstance(f.dataType, ArrayType)}
     return table.withColumns(flat).to(declared)

@@ -1,8 +1,9 @@
 """Builders for small registers, and comparisons. Every person, id and document built with them is made up."""
 
 import json
+import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -17,6 +18,7 @@ from pyspark.sql.types import StructType
 from carelens.crosscheck import expected_sql
 from carelens.sources.schemas import SCHEMAS
 
+NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 UUID_4 = r"[0-9a-f]{8}-[0-9a-f]{4}-4[0-9a-f]{3}-[89ab][0-9a-f]{3}-[0-9a-f]{12}"
 
 
@@ -91,6 +93,23 @@ def plan_of(df: DataFrame) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def jobs_run_by(spark: SparkSession, action: Callable[[], object]) -> int:
+    group = uuid.uuid4().hex
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    spark._jsc.sc().listenerBus().waitUntilEmpty()
+    return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+
+def files_under(folder: str | Path) -> dict[str, tuple[int, bytes]]:
+    """When each file was written and what it holds, by its path within the folder. Checksum files are left out."""
+    files = [path for path in Path(folder).rglob("*") if path.is_file() and path.suffix != ".crc"]
+    return {str(path.relative_to(folder)): (path.stat().st_mtime_ns, path.read_bytes()) for path in files}
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     earlier = {name: spark.conf.get(name, None) for name in values}

@@ -2,6 +2,7 @@ from datetime import date
 
 from carelens.cli import build_parser, main
 from carelens.jobs import JOBS
+from carelens.sources.catalog import read_published
 from tests.support import assert_matches_sql, rows
 
 
@@ -19,7 +20,7 @@ def test_options_are_typed_and_the_run_date_is_today_unless_given():
 
 def test_a_job_without_outputs_of_its_own_has_its_result_stored(spark, odd_dir, tmp_path):
     main(["location_export", odd_dir, "--output-dir", str(tmp_path), "--leaf-tag", "2"])
-    assert_matches_sql(spark.read.parquet(f"{tmp_path}/location_export"), odd_dir, "location_export")
+    assert_matches_sql(read_published(spark, tmp_path, "location_export"), odd_dir, "location_export")
 
 
 def test_the_secret_comes_from_a_file(spark, odd_dir, tmp_path):
@@ -27,4 +28,4 @@ def test_the_secret_comes_from_a_file(spark, odd_dir, tmp_path):
     (tmp_path / "secret").write_text("made-up\n")
     main(["client_id_mapping", odd_dir, "--output-dir", str(tmp_path), "--secret-file", str(tmp_path / "secret")])
     expected = JOBS["client_id_mapping"](spark, odd_dir, secret="made-up")
-    assert rows(spark.read.parquet(f"{tmp_path}/client_id_mapping")) == rows(expected)
+    assert rows(read_published(spark, tmp_path, "client_id_mapping")) == rows(expected)

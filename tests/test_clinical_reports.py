@@ -6,6 +6,7 @@ import pytest
 
 from carelens.clinical.weights import previous_weight
 from carelens.reports import activity, encounters, registrations
+from carelens.sources.catalog import read_published
 from carelens.sources.sinks import read_export
 from tests.support import child, encounter, location, observation, rows, vaccination, write_tables
 
@@ -119,7 +120,7 @@ def test_the_encounter_report_drops_empty_rows_and_merges_repeats_column_by_colu
     merged = encounters.unique_encounter_report(spark, data_dir, tmp_path)
 
     columns = ["encounter_id", "fac_id", "fac_name", "district_name", "provider_id"]
-    unmerged = spark.read.parquet(f"{tmp_path}/facility_encounter_report")
+    unmerged = read_published(spark, tmp_path, "facility_encounter_report")
     assert rows(unmerged, *columns) == [(1, 10, "Hill", "District", 5), (2, 11, "Untagged", None, None)]
     assert rows(merged, *columns) == [(2, 11, "Untagged", "District", 5)]
     assert rows(encounters.merge_repeats(merged)) == rows(merged)

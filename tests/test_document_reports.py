@@ -8,6 +8,7 @@ import pytest
 from carelens.documents.uploads import ingest_upload_batches, merge_uploads, open_envelopes, upsert_uploaded_documents
 from carelens.documents.views import refresh_document_views
 from carelens.reports import births, stock, visits
+from carelens.sources.catalog import read_published
 from carelens.sources.sinks import read_export
 from carelens.sources.tables import read_table
 from tests.support import at, client, document, form, location, records, rows, write_tables
@@ -75,7 +76,7 @@ def visit_output(spark, register, tmp_path_factory):
 
 @pytest.fixture(scope="module")
 def report(spark, visit_output):
-    return spark.read.parquet(f"{visit_output}/facility_encounters")
+    return read_published(spark, visit_output, "facility_encounters")
 
 
 def test_each_dose_is_a_row_of_the_same_visit_and_resent_forms_collapse(report):
@@ -115,7 +116,7 @@ def test_a_rerun_replaces_the_export_and_incomplete_rows_are_listed(spark, visit
     export = read_export(spark, visit_output, "facility_encounter_report_30_06_2019")
     assert export.columns == list(visits.HEADERS.values())
     assert rows(export, "Gender", "Date of Birth") == [(None, None)] + [("F", None)] * 3
-    assert rows(spark.read.parquet(f"{visit_output}/facility_encounters_incomplete")) == [(4, "Z2", None, None)]
+    assert rows(read_published(spark, visit_output, "facility_encounters_incomplete")) == [(4, "Z2", None, None)]
 
 
 def test_the_birth_register_takes_each_answer_from_the_newest_form_that_has_it(spark, register):
@@ -127,7 +128,7 @@ def test_the_birth_register_takes_each_answer_from_the_newest_form_that_has_it(s
 
 def test_the_birth_export_is_undated_first_then_newest_and_can_keep_unknown_providers(spark, register, tmp_path):
     births.birth_register(spark, register, tmp_path, date(2019, 6, 30), keep_unknown=True)
-    parts = sorted((tmp_path / "facility_registration_report_30_06_2019").glob("*.csv"))
+    parts = sorted((tmp_path / "facility_registration_report_30_06_2019").glob("*/*.csv"))
     ids = [line.split(",")[0] for part in parts for line in part.read_text().splitlines()[1:]]
     assert ids == ["Z2", "Z1", "old id"]
 
@@ -155,8 +156,8 @@ def test_a_refresh_replaces_the_views_and_lists_what_needs_attention(spark, regi
     assert len(counts) == 14
     filled = {name: count for name, count in counts.items() if count}
     assert filled == {"event": 1, "aefi_event": 1, "aefi_event_obs": 4}
-    assert rows(spark.read.parquet(f"{tmp_path}/malformed_documents")) == [("none", "malformed")]
-    assert rows(spark.read.parquet(f"{tmp_path}/repeated_fields")) == [("aefi", "a1", "Reaction", 2)]
+    assert rows(read_published(spark, tmp_path, "malformed_documents")) == [("none", "malformed")]
+    assert rows(read_published(spark, tmp_path, "repeated_fields")) == [("aefi", "a1", "Reaction", 2)]
 
 
 def test_envelope_files_become_typed_tables_and_bad_ones_are_set_aside(spark, tmp_path):
@@ -174,9 +175,9 @@ def test_envelope_files_become_typed_tables_and_bad_ones_are_set_aside(spark, tm
     for _ in range(2):
         ingest_upload_batches(spark, "unused", tmp_path, envelope_dir=tmp_path / "in")
 
-    assert rows(spark.read.parquet(f"{tmp_path}/uploaded_events"), "doc_id", "obs.values") == [("e", [["3"]])]
-    assert rows(spark.read.parquet(f"{tmp_path}/uploaded_stocks"), "value") == [(-5,)]
-    assert rows(spark.read.parquet(f"{tmp_path}/rejected_envelopes"), "file_path", "reason", "body") == [
+    assert rows(read_published(spark, tmp_path, "uploaded_events"), "doc_id", "obs.values") == [("e", [["3"]])]
+    assert rows(read_published(spark, tmp_path, "uploaded_stocks"), "value") == [(-5,)]
+    assert rows(read_published(spark, tmp_path, "rejected_envelopes"), "file_path", "reason", "body") == [
         ("comma.json", "not a JSON object", envelopes["comma.json"]),
         ("ids.json", "clients, events and stocks must be arrays of objects", envelopes["ids.json"]),
         ("other.json", "no clients, events or stocks", envelopes["other.json"]),
@@ -193,7 +194,7 @@ def test_a_merge_keeps_unknown_fields_and_merging_again_changes_nothing(spark, t
     )
     outcomes = rows(upsert_uploaded_documents(spark, data_dir, tmp_path), "doc_id", "outcome")
     assert outcomes == [("a", "updated"), ("b", "kept"), ("c", "inserted")]
-    assert rows(spark.read.parquet(f"{tmp_path}/documents_without_id"), "item_index") == [(3,)]
+    assert rows(read_published(spark, tmp_path, "documents_without_id"), "item_index") == [(3,)]
 
     merged = read_table(spark, tmp_path, "doc_store")
     assert json.loads(records(merged.where("doc_id = 'a'"))[0]["doc"]) == newer

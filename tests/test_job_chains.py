@@ -13,6 +13,7 @@ from carelens.identity.merging import merge_duplicate_children
 from carelens.plans import archive, repairs
 from carelens.quality.replay import replay_missing_events
 from carelens.reports.visits import visit_report
+from carelens.sources.catalog import read_published
 from carelens.sources.schemas import FLAT_SCHEMAS
 from carelens.sources.tables import SchemaMismatch, layered, read_table
 from tests.support import (
@@ -198,7 +199,7 @@ def test_replayed_forms_become_grouped_obs_and_are_not_replayed_twice(spark, tmp
     ]
     service_obs = read_table(spark, repaired, "obs").where("encounter_id = 9")
     assert rows(service_obs, "obs_id", "concept_id", "obs_group_id") == [(15, 1418, 16), (16, 161534, None)]
-    assert rows(spark.read.parquet(f"{tmp_path}/out/unreplayed_events"), "uuid", "reason") == [
+    assert rows(read_published(spark, tmp_path / "out", "unreplayed_events"), "uuid", "reason") == [
         ("stranger", "no_patient"),
         ("undated", "no_date"),
     ]
@@ -225,4 +226,4 @@ def test_tablets_are_told_which_ids_to_send_again(spark, tmp_path):
         (0, "event", "s", 1, "f", False),
         (1, "client", "e", 2, "new", False),
     ]
-    assert rows(spark.read.parquet(f"{tmp_path}/sync_replies")) == [(0, ["", "s"], ["lost"]), (1, [], [])]
+    assert rows(read_published(spark, tmp_path, "sync_replies")) == [(0, ["", "s"], ["lost"]), (1, [], [])]

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from carelens.functions.json import MAX_DEPTH, parse_leniently, parse_variant, rewrite_json, unparsed_reason
 from carelens.jobs import JOBS
+from carelens.sources.catalog import read_published
 from tests.support import evaluate, rows, write_tables
 
 NUMBERS = ["12345678.0", "3.20", "1500242400000.0", "0.0005", "-0", "1e400", "1234567890.123456789012", "9" * 5000]
@@ -50,6 +51,14 @@ def test_damaged_texts_are_judged_and_rewritten_as_by_a_strict_parser(spark, cha
             assert ("number", fields["a"]) == expected["a"], text
 
 
+@pytest.mark.parametrize("neighbour", ["[]", '"of the wrong shape"'])
+def test_a_container_read_as_text_keeps_its_numbers_as_numbers(spark, neighbour):
+    values = ['{"kg":3.20}', "[1.5,2]", '["1.5",{"a":[-0,1e2]}]', "3.20"]
+    texts = [f'{{"v":[{value}],"m":{{"k":{value}}},"n":{neighbour}}}' for value in values]
+    parsed = parse_leniently(F.col("x"), "struct<v: array<string>, m: map<string, string>, n: array<string>>")
+    assert evaluate(spark, F.array(parsed["v"][0], parsed["m"]["k"]), texts) == [[value] * 2 for value in values]
+
+
 def test_the_limits_of_the_parser_have_a_reason_of_their_own(spark):
     texts = [nested(MAX_DEPTH), nested(MAX_DEPTH + 1), f'{{"{"k" * 60_000}": 1}}', "[" * 2000, f'"{nested(2000)}" x']
     reason = F.when(parse_variant(F.col("x")).isNull(), unparsed_reason(F.col("x")))
@@ -112,18 +121,18 @@ def test_uploaded_documents_keep_their_numbers(spark, data_dir, tmp_path):
     refreshed = rows(JOBS["incremental_view_refresh"](spark, data_dir), "event_id", "answer_index", "value")
     assert refreshed == [(doc_id, n, number) for doc_id in ("sent", "stored") for n, number in enumerate(NUMBERS)]
     JOBS["upsert_uploaded_documents"](spark, data_dir, tmp_path)
-    stored = dict(rows(spark.read.parquet(f"{tmp_path}/doc_store"), "doc_id", "doc"))
+    stored = dict(rows(read_published(spark, tmp_path, "doc_store"), "doc_id", "doc"))
     assert stored["sent"] == stored["stored"].replace("stored", "sent") and "forged" not in stored
 
 
 def test_hashing_rewrites_repeated_keys_and_withholds_what_it_cannot_read(spark, data_dir, tmp_path):
     found = JOBS["hash_document_ids"](spark, data_dir, tmp_path)
     assert rows(found.where("doc_id = 'repeated'")) == [("repeated", hashlib.md5(b"y").hexdigest(), "1-version", 3)]
-    assert rows(spark.read.parquet(f"{tmp_path}/unhashed_documents")) == [
+    assert rows(read_published(spark, tmp_path, "unhashed_documents")) == [
         ("deep", "beyond_parser_limits"),
         ("tail", "malformed"),
     ]
-    written = "".join(doc or "" for (doc,) in rows(spark.read.parquet(f"{tmp_path}/hashed_documents"), "doc"))
+    written = "".join(doc or "" for (doc,) in rows(read_published(spark, tmp_path, "hashed_documents"), "doc"))
     assert all(f'"ZEIR_ID":{number}}}' in written for number in NUMBERS)
     assert "Deep" not in written and '],"x":[1' in written
 

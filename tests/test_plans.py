@@ -8,6 +8,7 @@ import pytest
 
 from carelens.plans import archive, drills, nightly
 from carelens.reports import births
+from carelens.sources.catalog import read_published
 from carelens.sources.tables import SchemaMismatch
 from tests.support import assert_matches_sql, frame, rows, write_tables
 
@@ -24,7 +25,7 @@ def test_a_run_that_dies_within_a_step_resumes_there_and_loses_nothing(spark, od
     assert nightly.run_steps(spark, odd_dir, tmp_path, NIGHT) == ["birth_register", "stock_report", "archive"]
 
     for table, report in {"facility_encounters": "visit_report", "birth_registration": "birth_register"}.items():
-        assert_matches_sql(spark.read.parquet(f"{tmp_path}/{table}"), odd_dir, report)
+        assert_matches_sql(read_published(spark, tmp_path, table), odd_dir, report)
         assert_matches_sql(archive.restore_table(spark, f"{tmp_path}/archive", table, NIGHT), odd_dir, report)
 
 

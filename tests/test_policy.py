@@ -9,6 +9,7 @@ from carelens.cli import main
 from carelens.privacy.audit import find_leaks, masking_leak_audit
 from carelens.privacy.database import pseudonymise_database
 from carelens.privacy.policy import DEFAULT_POLICY, Rule, mask_by_policy
+from carelens.sources.catalog import read_published
 from tests.support import UUID_4, rows, write_tables
 
 ADDRESSES = [{"addressFields": {"a": "Mirabel's house", "b": None, "c": [1]}}, {"addressFields": ["odd"]}, None]
@@ -52,7 +53,7 @@ def test_listed_values_are_masked_and_the_audit_then_finds_nothing(spark, data_d
     assert alert["providerId"] == event["providerId"] != action["providerId"]
     assert '"n":1.50' in masked[2][4] and (unset, broken, media) == ({"providerId": None}, None, None)
 
-    assert rows(spark.read.parquet(f"{tmp_path}/malformed_bodies")) == [(5, "malformed")]
+    assert rows(read_published(spark, tmp_path, "malformed_bodies")) == [(5, "malformed")]
     assert rows(masking_leak_audit(spark, data_dir), "field") == [("Notes",), ("a",)]
     assert rows(masking_leak_audit(spark, tmp_path)) == []
     assert rows(mask_by_policy(spark, data_dir, secret="another"))[3] != masked[3]
@@ -71,11 +72,20 @@ def test_a_policy_comes_from_a_file_and_its_rules_may_share_an_answer(spark, dat
     (tmp_path / "policy").write_text(json.dumps(rules))
     (tmp_path / "secret").write_text("made-up")
     files = [f"--{name}-file={tmp_path / name}" for name in ("policy", "secret")]
-    main(["mask_by_policy", data_dir, f"--output-dir={tmp_path}", *files])
-    ((body,),) = rows(spark.read.parquet(f"{tmp_path}/core_records").where("redacted = 4"), "body")
+    main(["mask_by_policy", data_dir, f"--output-dir={tmp_path}/out", *files])
+    ((body,),) = rows(read_published(spark, tmp_path / "out", "core_records").where("redacted = 4"), "body")
     assert json.loads(body)["obs"][1] == {"formSubmissionField": "***", "values": ["***"]}
 
 
+@pytest.mark.parametrize("job", [mask_by_policy, pseudonymise_database])
+def test_a_stricter_copy_is_never_put_beside_a_less_masked_one(spark, data_dir, tmp_path, job):
+    lax = rows(job(spark, data_dir, tmp_path, "made-up", policy=DEFAULT_POLICY[1:]))
+    assert rows(job(spark, data_dir, tmp_path, "made-up", policy=DEFAULT_POLICY[:0:-1])) == lax
+    for folder in (tmp_path, data_dir):
+        with pytest.raises(FileExistsError):
+            job(spark, data_dir, folder, "made-up", policy=DEFAULT_POLICY)
+
+
 @pytest.mark.parametrize(
     "rules",
     [

@@ -4,7 +4,6 @@ import json
 import re
 from datetime import datetime, timedelta
 from hashlib import md5
-from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -15,8 +14,9 @@ from carelens.privacy.clients import mask_client_attributes, mask_clients
 from carelens.privacy.document_ids import hash_document_ids
 from carelens.privacy.mapping import client_id_mapping
 from carelens.privacy.remapping import remap_client_references
+from carelens.sources.catalog import read_published
 from carelens.sources.tables import read_table
-from tests.support import UUID_4, assert_matches_sql, frame, read_rows, records, rows, write_tables
+from tests.support import UUID_4, assert_matches_sql, files_under, frame, read_rows, records, rows, write_tables
 
 SECRET = "made-up-secret"
 MALFORMED = object()
@@ -145,9 +145,9 @@ def test_other_bodies_only_follow_their_client(copy):
 def test_the_output_lists_malformed_bodies_and_holds_no_mapping(spark, copy):
     _, output_dir, pairs = copy
     tables = {"client", "event", "action", "alert", "media", "other", "malformed_bodies"}
-    assert {path.name for path in Path(output_dir).iterdir()} == tables
+    assert {name.split("/")[0] for name, (_, data) in files_under(output_dir).items() if data} == tables
     malformed = [(old["record_id"],) for old, _ in pairs if old["body"] is not None and parse(old["body"]) is MALFORMED]
-    assert rows(spark.read.parquet(f"{output_dir}/malformed_bodies"), "record_id") == malformed
+    assert rows(read_published(spark, output_dir, "malformed_bodies"), "record_id") == malformed
 
 
 def test_masking_depends_on_the_secret_but_not_on_row_order_or_the_form_of_the_pool(spark, odd_dir, tmp_path):
@@ -232,12 +232,12 @@ def test_hashing_ids_keeps_all_other_json(spark, odd_dir, tmp_path):
         return canonical(document | {"_rev": "1-version"} if rewrite and "_rev" in document else document)
 
     hash_document_ids(spark, odd_dir, tmp_path)
-    source, stored = read_rows(odd_dir, "doc_store"), spark.read.parquet(f"{tmp_path}/hashed_documents")
+    source, stored = read_rows(odd_dir, "doc_store"), read_published(spark, tmp_path, "hashed_documents")
     assert "doc_id" not in stored.columns
     expected = sorted(comparable(row["doc"], rewrite=True) for row in source)
     assert sorted(comparable(row["doc"]) for row in records(stored)) == expected
     unhashed = sorted((row["doc_id"],) for row in source if not isinstance(parse(row["doc"]), dict))
-    assert rows(spark.read.parquet(f"{tmp_path}/unhashed_documents"), "doc_id") == unhashed
+    assert rows(read_published(spark, tmp_path, "unhashed_documents"), "doc_id") == unhashed
 
 
 def test_the_audit_finds_the_same_leaks_under_an_id_that_very_many_clients_share(spark, tmp_path):

@@ -8,6 +8,7 @@ from carelens.operators.checks import KeyViolation
 from carelens.quality import duplicates, migration, photos
 from carelens.quality.backfill import backfill_encounter_locations
 from carelens.quality.org_units import repair_ids
+from carelens.sources.catalog import read_published
 from carelens.sources.tables import SchemaMismatch, read_table
 from tests.support import bag, child, document, encounter, frame, observation, records, rows, write_tables
 
@@ -26,7 +27,7 @@ def weighings_dir(spark, tmp_path_factory) -> str:
 def test_voiding_spares_single_and_documented_encounters_and_can_be_repeated(spark, weighings_dir, tmp_path):
     voided = duplicates.void_duplicate_encounters(spark, weighings_dir, tmp_path, RUN_TIME)
     assert rows(voided.where("voided = 1"), "encounter_id", "date_voided") == [(2, RUN_TIME), (3, RUN_TIME)]
-    assert rows(spark.read.parquet(f"{tmp_path}/void_summary")) == [(4, 2)]
+    assert rows(read_published(spark, tmp_path, "void_summary")) == [(4, 2)]
 
     known = frame(spark, [("encounter-1",), (None,)], "uuid string")
     again = duplicates.void_duplicates(voided, read_table(spark, weighings_dir, "obs"), known, RUN_TIME)
@@ -70,7 +71,7 @@ def test_a_second_photo_run_inserts_and_changes_nothing(spark, odd_dir):
 
 def test_backfilling_changes_no_other_column(spark, odd_dir, tmp_path):
     backfill_encounter_locations(spark, odd_dir, tmp_path)
-    stored = spark.read.parquet(f"{tmp_path}/encounters").drop("location_id", "filled_from")
+    stored = read_published(spark, tmp_path, "encounters").drop("location_id", "filled_from")
     assert bag(records(stored)) == bag(records(read_table(spark, odd_dir, "encounters").drop("location_id")))
 
 
@@ -88,7 +89,7 @@ def test_later_rows_take_the_defaults_that_the_first_migration_stored(spark, tmp
     migration.load_delivery(
         frame(spark, [(1, "again", "fr", 9), (3, "c", "sw", None)], f"{schema}, changed_by int"), tmp_path, later
     )
-    assert rows(spark.read.parquet(f"{tmp_path}/concept_names_set_aside"), "name") == [("again",)]
+    assert rows(read_published(spark, tmp_path, "concept_names_set_aside"), "name") == [("again",)]
     with pytest.raises(SchemaMismatch, match="locale"):
         migration.load_delivery(frame(spark, [(4, "d")], "concept_name_id bigint, name string"), tmp_path)
     with pytest.raises(KeyViolation):

@@ -15,6 +15,7 @@ from carelens.dimensions.loading import load_dimension_tables
 from carelens.operators.checks import KeyViolation
 from carelens.plans import archive
 from carelens.sources import sinks, storage
+from carelens.sources.catalog import read_published
 from carelens.sources.files import list_photo_folder, read_envelope_files, read_name_file
 from carelens.sources.tables import SchemaMismatch, layered, read_checked, read_table
 from tests.support import assert_matches_sql, at, frame, rows, settings, write_tables
@@ -27,7 +28,7 @@ def test_csv_export_keeps_awkward_text_and_tells_null_from_empty(spark, tmp_path
     sinks.export_csv(frame(spark, values, "n int, text string").select("text", "n").coalesce(1), tmp_path, "out")
 
     assert rows(sinks.read_export(spark, tmp_path, "out"), "n", "text") == [(str(n), text) for n, text in values]
-    (part,) = (tmp_path / "out").glob("*.csv")
+    (part,) = Path(sinks.export_folder(spark, tmp_path, "out")).glob("*.csv")
     with part.open(newline="", encoding="utf-8") as lines:
         assert list(csv.reader(lines)) == [["text", "n"]] + [[text or "", str(n)] for n, text in values]
 
@@ -40,7 +41,7 @@ def test_a_broken_key_leaves_the_earlier_table(spark, tmp_path):
     sinks.replace_keyed_table(frame(spark, [(1,)], "k int"), tmp_path, "t", "k")
     with pytest.raises(KeyViolation):
         sinks.replace_keyed_table(frame(spark, [(2,), (2,)], "k int"), tmp_path, "t", "k")
-    assert rows(spark.read.parquet(f"{tmp_path}/t")) == [(1,)]
+    assert rows(read_published(spark, tmp_path, "t")) == [(1,)]
 
 
 def test_a_failing_rerun_leaves_the_earlier_tables_export_and_archive_copy(spark, tmp_path):
@@ -54,16 +55,17 @@ def test_a_failing_rerun_leaves_the_earlier_tables_export_and_archive_copy(spark
         publish(spark.range(1))
         with pytest.raises(Exception, match="lost the disk"):
             publish(failing)
-    stored = [spark.read.parquet(f"{tmp_path}/{name}") for name in ("a", "b")]
+    stored = [read_published(spark, tmp_path, name) for name in ("a", "b")]
     stored += [sinks.read_export(spark, tmp_path, "export"), archive.restore_table(spark, tmp_path, "t", night)]
     assert [table.count() for table in stored] == [1] * 4
-    assert sorted(path.name for path in tmp_path.iterdir()) == ["a", "b", "export", "t"]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["_releases", "a", "b", "export", "t"]
+    assert len(list(tmp_path.rglob("_SUCCESS"))) == 4
 
 
 def test_a_table_can_be_replaced_from_itself_and_the_earlier_one_is_kept(spark, tmp_path):
     first = sinks.replace_table(spark.range(2), tmp_path, "t")
     assert sinks.replace_table(first.union(first), tmp_path, "t").count() == 4
-    assert spark.read.parquet(str(*tmp_path.glob("_replaced/*/t"))).count() == 2
+    assert (first.count(), read_published(spark, tmp_path, "t").count()) == (2, 4)
 
 
 def test_copies_are_found_on_a_cluster_without_success_markers(spark, tmp_path):
@@ -138,7 +140,7 @@ def test_dimensions_load_from_a_database_as_from_extracts(spark, odd_dir, tmp_pa
     staff = read_checked(spark, url, "staff", {"numPartitions": "3"})
     assert staff.select(F.spark_partition_id()).distinct().count() == 3
     assert_matches_sql(load_dimension_tables(spark, url, tmp_path), odd_dir, "load_dimension_tables")
-    assert rows(spark.read.parquet(f"{tmp_path}/concept_name")) == rows(read_table(spark, odd_dir, "concept_names"))
+    assert rows(read_published(spark, tmp_path, "concept_name")) == rows(read_table(spark, odd_dir, "concept_names"))
 
 
 def test_a_table_with_a_text_key_comes_evenly_over_several_connections(spark, tmp_path):
