@@ -43,6 +43,16 @@ def local_time(epoch_millis: Column, zone: str = LOCAL_ZONE) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc)
 
 
+def clock_micros(moment: Column | str) -> Column:
+    """A clock time as microseconds since 1970 on the same clock, which no time zone can shift."""
+    return F.timestamp_diff("MICROSECOND", time_literal(datetime(1970, 1, 1)), moment)
+
+
+def clock_time(micros: Column | str) -> Column:
+    """The reverse of `clock_micros`."""
+    return F.timestamp_add("MICROSECOND", micros, time_literal(datetime(1970, 1, 1)))
+
+
 def month_of(moment: Column | str) -> Column:
     """The first day of the month."""
     return F.trunc(F.to_date(moment), "month")

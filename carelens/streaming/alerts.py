@@ -1,32 +1,32 @@
 """Live lists that gain and lose rows: children who are not growing, and events that never became encounters."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.clinical.weights import plausible_weights
 from carelens.documents.parsing import parse_documents, version_number
 from carelens.documents.views import events
-from carelens.functions.dates import local_time
-from carelens.operators.joins import mark_matches, skew_join
+from carelens.functions.dates import clock_micros, clock_time, local_time
 from carelens.operators.rows import union_all
-from carelens.sources.storage import materialize, output_folder
-from carelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
-from carelens.streaming.tables import KeyedTable
+from carelens.sources.storage import output_folder
+from carelens.streaming.changes import WITHDRAWN, ChangeLog
+from carelens.streaming.processors import DAY, ReceiptMatcher
+from carelens.streaming.runner import CATCH_UP, Pace, read_map_state, run_stream, stream_table
 
 # Enough to number every day that a timestamp can lie on.
 _DAY_BITS = 28
+# A uuid that very many records share is kept under a key of its own for each stretch of time this long.
+_STRETCH = 16 * DAY
 
 
-def weight_alert_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def weight_alert_log(spark: SparkSession, output_dir: str) -> ChangeLog:
     schema = "person_id bigint, weighed_on date, weight double, previous_on date, previous_weight double"
-    return KeyedTable(spark, f"{output_dir}/weight_alerts", ["person_id"], schema)
+    return ChangeLog(spark, f"{output_dir}/weight_alerts", ["person_id"], schema)
 
 
-def unpushed_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def unpushed_log(spark: SparkSession, output_dir: str) -> ChangeLog:
     schema = "event_id string, uuid string, event_type string, stored_at timestamp_ntz"
-    return KeyedTable(spark, f"{output_dir}/unpushed_events", ["event_id"], schema, lookup=["uuid"])
+    return ChangeLog(spark, f"{output_dir}/unpushed_events", ["event_id"], schema)
 
 
 def _last_two_days(weights: DataFrame) -> DataFrame:
@@ -49,7 +49,7 @@ def stream_weight_alerts(
 ) -> DataFrame:
     """Keep a live list of the children whose latest weighing shows no gain."""
     output_dir = output_folder(spark, output_dir)
-    alerts = weight_alert_table(spark, output_dir)
+    alerts = weight_alert_log(spark, output_dir)
     compared = _last_two_days(plausible_weights(stream_table(spark, data_dir, "obs", pace))).select(
         "person_id",
         F.col("latest.day").alias("weighed_on"),
@@ -58,22 +58,21 @@ def stream_weight_alerts(
         F.col("previous.weight").alias("previous_weight"),
     )
     is_fine = F.col("previous_weight").isNull() | (F.col("weight") > F.col("previous_weight"))
-    run_stream(compared, partial(alerts.upsert, remove=is_fine), output_dir, pace)
+    run_stream(compared.withColumn(WITHDRAWN, is_fine), alerts.write, output_dir, pace)
     return alerts.read()
 
 
-def _pushed_in_time(event_rows: DataFrame, receipts: KeyedTable, batch_id: int) -> DataFrame:
-    """The ids of the events whose uuid was received within 24 hours of `stored_at`.
+def unpushed_changes(documents: DataFrame, encounters: DataFrame) -> DataFrame:
+    """From the two streams, the events that each batch lists as unanswered or withdraws as answered."""
+    stored = events(documents).withColumn("time", clock_micros(local_time(version_number())))
+    stored = stored.selectExpr("uuid", f"time div {_STRETCH} AS stretch", "event_id", "event_type", "time")
+    within_reach = F.expr(f"sequence((time - {DAY}) div {_STRETCH}, (time + {DAY}) div {_STRETCH})")
+    received = encounters.select("uuid", clock_micros("date_created").alias("time"))
+    both = union_all([stored, received.withColumn("stretch", F.explode(within_reach))]).dropna(subset=["uuid", "time"])
 
-    That span covers the event's own day and reaches into the two next to it, so the first and last receipt of each
-    of three days decide it, however many encounters share the uuid.
-    """
-    stored_at, a_day = F.col("stored_at"), F.expr("INTERVAL 24 HOURS")
-    days = F.sequence(F.to_date(stored_at - a_day), F.to_date(stored_at + a_day))
-    probes = event_rows.select("event_id", "uuid", "stored_at", F.explode(days).alias("day"))
-    is_near = (F.col("last_received") >= stored_at - a_day) & (F.col("first_received") <= stored_at + a_day)
-    nearby = receipts.read(before=batch_id + 1, matching=probes)
-    return skew_join(probes, nearby, receipts.keys, "inner").where(is_near).select("event_id")
+    schema = f"event_id string, uuid string, event_type string, time bigint, {WITHDRAWN} boolean"
+    changes = both.groupBy("uuid", "stretch").transformWithState(ReceiptMatcher(), schema, "update", "none")
+    return changes.withColumn("stored_at", clock_time("time"))
 
 
 def stream_unpushed_events(
@@ -81,36 +80,14 @@ def stream_unpushed_events(
 ) -> DataFrame:
     """Watch both stores, and keep a list of the events that did not reach the record system within a day.
 
-    An event is listed until an encounter answers it. An outer join of the two streams would need watermarks, and
-    would then lose rows whenever one store runs ahead of the other.
+    An event stays open in Spark's state until an encounter answers it. An outer join of the two streams would need
+    watermarks, and would then lose rows whenever one store runs ahead of the other.
     """
     output_dir = output_folder(spark, output_dir)
-    receipt_schema = "uuid string, day date, first_received timestamp_ntz, last_received timestamp_ntz"
-    receipts = KeyedTable(spark, f"{output_dir}/receipts", ["uuid", "day"], receipt_schema)
-    unpushed = unpushed_table(spark, output_dir)
-
-    def apply_batch(rows: DataFrame, batch_id: int) -> None:
-        received = (
-            rows.where(F.col("event_id").isNull())
-            .groupBy("uuid", F.to_date("received_at").alias("day"))
-            .agg(F.min("received_at").alias("first_received"), F.max("received_at").alias("last_received"))
-        )
-        receipts.accumulate(
-            received, batch_id, first_received=F.min("first_received"), last_received=F.max("last_received")
-        )
-        listed = unpushed.read(before=batch_id, matching=received)
-        new_events = rows.where(F.col("event_id").isNotNull())
-        open_events = materialize(union_all([new_events, listed.withColumn("is_listed", F.lit(True))]))
-        pushed = _pushed_in_time(open_events, receipts, batch_id)
-        checked = mark_matches(open_events, pushed, ["event_id"], "is_pushed")
-        unpushed.upsert(checked.where(F.col("is_listed") | ~F.col("is_pushed")), batch_id, remove=F.col("is_pushed"))
-
-    stored = (
-        events(parse_documents(stream_table(spark, data_dir, "doc_store", pace), ["Event"], with_answers=False))
-        .where(F.col("uuid").isNotNull() & version_number().isNotNull())
-        .select("event_id", "uuid", "event_type", local_time(version_number()).alias("stored_at"))
-    )
-    encounters = stream_table(spark, data_dir, "encounters", pace)
-    entered = encounters.select("uuid", F.col("date_created").alias("received_at"))
-    run_stream(union_all([stored, entered]), apply_batch, output_dir, pace)
-    return unpushed.read()
+    documents = parse_documents(stream_table(spark, data_dir, "doc_store", pace), ["Event"], with_answers=False)
+    changes = unpushed_changes(documents, stream_table(spark, data_dir, "encounters", pace))
+    run_stream(changes, unpushed_log(spark, output_dir).write, output_dir, pace)
+
+    schema = "uuid string, stretch bigint, event_id string, event_type string, time bigint"
+    open_events = read_map_state(spark, output_dir, ReceiptMatcher.STATE, schema)
+    return open_events.select("event_id", "uuid", "event_type", clock_time("time").alias("stored_at"))

@@ -4,39 +4,43 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.documents.parsing import parse_documents, read_documents, recency, version_number
-from carelens.documents.uploads import UPLOAD_CHANNEL, document_versions, open_envelopes, upload_messages
+from carelens.documents.uploads import document_versions, open_envelopes, upload_messages
 from carelens.documents.views import answer_rows, clients
 from carelens.functions.dates import wall_date
 from carelens.operators.rows import latest_per_key
+from carelens.sources.catalog import find_published, read_published
+from carelens.sources.sinks import replace_table
 from carelens.sources.storage import output_folder
+from carelens.streaming.changes import ChangeLog
 from carelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
-from carelens.streaming.tables import KeyedTable
+
+INITIAL_ANSWERS = "initial_answers"
 
 _ARRIVAL = "struct<message_id: bigint, is_event: boolean, item_index: int>"
 
 
-def answer_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """The answers of all six kinds of form, nested under their document so that a new version replaces them all.
+def answer_log(spark: SparkSession, output_dir: str) -> ChangeLog:
+    """The answers of uploaded forms, nested under their document so that a new version replaces them all.
 
-    Documents without answers have a row too, since their `standing` must keep stale uploads out.
+    Documents without answers have a row too, since their `standing` must keep stale versions out.
     """
     schema = f"""
         event_id string, standing struct<version: bigint, was_stored: boolean, arrival: {_ARRIVAL}>,
         kind string, base_entity_id string, answers array<struct<field: string, value: string>>
     """
-    return KeyedTable(spark, f"{output_dir}/form_answers", ["event_id"], schema, order=["standing"])
+    return ChangeLog(spark, f"{output_dir}/uploaded_answers", ["event_id"], schema)
 
 
-def client_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def client_log(spark: SparkSession, output_dir: str) -> ChangeLog:
     schema = """
         base_entity_id string, client_id string, server_version bigint, zeir_id string, first_name string,
         last_name string, gender string, birth_date date, mother string, versions bigint
     """
-    return KeyedTable(spark, f"{output_dir}/current_clients", ["base_entity_id"], schema)
+    return ChangeLog(spark, f"{output_dir}/current_clients", ["base_entity_id"], schema)
 
 
 def _answer_entries(documents: DataFrame, arrival: Column) -> DataFrame:
-    """Rows for `answer_table`. Among equal versions a stored document stands highest, and then the latest upload."""
+    """Rows for `answer_log`. Among equal versions a stored document stands highest, and then the latest upload."""
     standing = F.struct(
         version_number().alias("version"), arrival.isNull().alias("was_stored"), arrival.alias("arrival")
     )
@@ -53,18 +57,21 @@ def apply_uploads(documents: DataFrame, inbox: DataFrame, output_dir: str, pace:
     """Store the documents' answers once, apply a stream of uploads to them, and return one row per current answer.
 
     The version of a document with the highest standing wins, so the order of arrival does not matter, and a batch
-    need not look at what is stored.
+    need not look at what is stored. Spark's state keeps the ids of the messages, so that each is opened once.
     """
-    table = answer_table(documents.sparkSession, output_dir)
-    table.seed(_answer_entries(documents, F.lit(None).cast(_ARRIVAL)))
+    spark = documents.sparkSession
+    if not find_published(spark, output_dir, INITIAL_ANSWERS):
+        replace_table(_answer_entries(documents, F.lit(None).cast(_ARRIVAL)), output_dir, INITIAL_ANSWERS)
+    initial, uploaded = read_published(spark, output_dir, INITIAL_ANSWERS), answer_log(spark, output_dir)
 
     def apply_batch(messages: DataFrame, batch_id: int) -> None:
-        versions = document_versions(open_envelopes(upload_messages(messages)))
+        versions = document_versions(open_envelopes(messages))
         entries = _answer_entries(parse_documents(versions, keep=["doc_id", "arrival"]), F.col("arrival"))
-        table.upsert(latest_per_key(entries, ["event_id"], ["standing"]), batch_id)
+        uploaded.write(latest_per_key(entries, ["event_id"], ["standing"]), batch_id)
 
-    run_stream(inbox.where(F.col("channel") == UPLOAD_CHANNEL), apply_batch, output_dir, pace)
-    return answer_rows(table.read())
+    run_stream(upload_messages(inbox), apply_batch, output_dir, pace)
+    versions = initial.unionByName(uploaded.changes().select(initial.columns))
+    return answer_rows(latest_per_key(versions, ["event_id"], ["standing"]))
 
 
 def incremental_view_refresh(
@@ -97,6 +104,6 @@ def stream_current_clients(
         .agg(F.max_by(record, recency("client_id")).alias("newest"), F.count("*").alias("versions"))
         .select("base_entity_id", "newest.*", "versions")
     )
-    table = client_table(spark, output_dir)
-    run_stream(changed, table.upsert, output_dir, pace)
+    table = client_log(spark, output_dir)
+    run_stream(changed, table.write, output_dir, pace)
     return table.read()

@@ -7,9 +7,8 @@ from pyspark.sql.types import StructType
 from carelens.functions.json import bind, parse_leniently
 from carelens.functions.text import full_name
 from carelens.operators.rows import no_rows, union_all
-from carelens.sources.storage import exists, output_folder
+from carelens.sources.storage import exists, literal_pattern, output_folder
 from carelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
-from carelens.streaming.tables import KeyedTable
 
 _CONTACTS_SCHEMA = "struct<results: array<struct<uuid: string, blocked: boolean, stopped: boolean>>>"
 _CHILDREN_SCHEMA = "array<struct<child: struct<firstName: string, lastName: string, fullName: string>>>"
@@ -41,20 +40,17 @@ def route_messages(messages: DataFrame, payload: Column, key: str, output_dir: s
     """Write each message of a stream once, and return `(message_id, route, payload)` for all written so far.
 
     A message whose `payload` is not null goes to `success` as a line of JSON with the payload under `key`. Any other
-    goes to `failure` with its original body.
+    goes to `failure` with its original body. Spark's state keeps the ids, so no redelivery comes too late.
     """
     spark = messages.sparkSession
-    routed = KeyedTable(spark, f"{output_dir}/routed", ["message_id"], "message_id bigint")
     failed_body = F.when(F.col("payload").isNull(), F.col("body"))
     reshaped = messages.withColumn("payload", payload).select("message_id", "payload", failed_body.alias("body"))
 
     def route_batch(rows: DataFrame, batch_id: int) -> None:
-        new = _first_deliveries(rows, routed.read(before=batch_id))
-        for route, lines in _by_route(new, key).items():
+        for route, lines in _by_route(rows, key).items():
             lines.write.mode("overwrite").json(f"{output_dir}/{route}/batch={batch_id}", ignoreNullFields=False)
-        routed.upsert(new, batch_id)
 
-    run_stream(reshaped, route_batch, output_dir, pace)
+    run_stream(reshaped.dropDuplicates(["message_id"]), route_batch, output_dir, pace)
     written = [
         _read_lines(spark, f"{output_dir}/{route}", lines.schema).withColumn("route", F.lit(route))
         for route, lines in _by_route(reshaped, key).items()
@@ -62,13 +58,6 @@ def route_messages(messages: DataFrame, payload: Column, key: str, output_dir: s
     return union_all(written).select("message_id", "route", F.col(f"`{key}`").alias("payload"))
 
 
-def _first_deliveries(rows: DataFrame, earlier: DataFrame) -> DataFrame:
-    """Each message once, unless its id came earlier. The range of ids lets Parquet statistics skip old batches."""
-    lowest, highest = rows.agg(F.min("message_id"), F.max("message_id")).first()
-    in_range = earlier.where(F.col("message_id").between(lowest, highest))
-    return rows.dropDuplicates(["message_id"]).join(in_range, "message_id", "left_anti")
-
-
 def _by_route(rows: DataFrame, key: str) -> dict[str, DataFrame]:
     has_failed = F.col("payload").isNull()
     return {
@@ -80,7 +69,7 @@ def _by_route(rows: DataFrame, key: str) -> dict[str, DataFrame]:
 def _read_lines(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     if not exists(spark, folder):
         return no_rows(spark, schema)
-    return spark.read.schema(schema).json(folder, recursiveFileLookup=True)
+    return spark.read.schema(schema).json(literal_pattern(folder), recursiveFileLookup=True)
 
 
 def _channel(spark: SparkSession, data_dir: str, channel: str, pace: Pace) -> DataFrame:

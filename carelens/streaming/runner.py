@@ -1,14 +1,17 @@
-"""Reading a table as a stream, and running a job over its micro-batches."""
+"""Reading a table as a stream, running a job over its micro-batches, and reading the state that it has kept."""
 
 from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from carelens.operators.rows import no_rows
 from carelens.session import require_settings
 from carelens.sources.schemas import SCHEMAS
-from carelens.sources.storage import materialize, session_settings, stage_scope
+from carelens.sources.storage import children, literal_pattern, materialize, session_settings, stage_scope
 from carelens.sources.tables import find_table
 
 BatchHandler = Callable[[DataFrame, int], None]
@@ -35,10 +38,11 @@ CATCH_UP = Pace()
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = CATCH_UP) -> DataFrame:
     """A table's rows as they arrive in new files."""
     require_settings(spark)
-    # As a pattern, the path may name a single file as well as a folder.
-    folder, _, table = find_table(spark, data_dir, name).rpartition("/")
+    table = find_table(spark, data_dir, name)
+    paths = [literal_pattern(path).rpartition("/") for path in ([table] if isinstance(table, str) else table.folders)]
     reader = spark.readStream.schema(SCHEMAS[name]).option("maxFilesPerTrigger", pace.files_per_batch)
-    return reader.parquet(f"{folder}/{{{table}}}")
+    # As a pattern, the path may name a single file as well as folders.
+    return reader.parquet(f"{paths[0][0]}/{{{','.join(path[2] for path in paths)}}}")
 
 
 @stage_scope()
@@ -62,3 +66,18 @@ def run_stream(stream: DataFrame, handle_batch: BatchHandler, output_dir: str, p
         query.awaitTermination()
     finally:
         query.stop()
+
+
+def read_map_state(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
+    """The entries of a stateful processor's map after the stream's last batch, read in parallel from its checkpoint.
+
+    `schema` lists the columns of the grouping key, of the map's key and of its value. The stream may be running.
+    """
+    checkpoint = f"{output_dir}/_checkpoint"
+    batch_ids = [int(child) for child in children(spark, f"{checkpoint}/commits") if child.isdigit()]
+    if not batch_ids:
+        return no_rows(spark, StructType.fromDDL(schema))
+    operators = spark.read.load(checkpoint, "state-metadata", batchId=max(batch_ids))
+    processor = operators.where(F.col("operatorName").startswith("transformWithState")).first().operatorId
+    entries = spark.read.load(checkpoint, "statestore", batchId=max(batch_ids), operatorId=processor, stateVarName=name)
+    return entries.select("key.*", "user_map_key.*", "user_map_value.*")

@@ -1,121 +1,91 @@
-"""Upload sessions: runs of a provider's encounters that arrived with no long pause between them."""
+"""Upload sessions: runs of a provider's encounters that arrived with no long pause between them.
 
-from datetime import datetime
+Spark's `session_window` closes a session at a watermark, but here a row may be months late and still join two of them.
+So the sessions are kept by a stateful processor. Who was seen in them is kept apart, keyed by patient too, so that no
+set of patients has to fit into one entry of state, however busy a provider is.
+"""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.functions.dates import time_literal
+from carelens.functions.dates import clock_micros, clock_time
 from carelens.operators.joins import skew_join
 from carelens.operators.rows import union_all
-from carelens.sources.storage import materialize, output_folder
-from carelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
-from carelens.streaming.tables import KeyedTable
+from carelens.sources.storage import output_folder
+from carelens.streaming.changes import WITHDRAWN, ChangeLog
+from carelens.streaming.processors import SESSION_SCHEMA, SessionChainer, combine_slots
+from carelens.streaming.runner import CATCH_UP, Pace, read_map_state, run_stream, stream_table
 
 MAX_GAP_MINUTES = 30
 
-_SLOT = ["provider_id", "slot"]
+_GAP = MAX_GAP_MINUTES * 60_000_000
 
 
-def activity_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    """What arrived per provider, patient and slot of time, where a slot is as long as the longest allowed pause."""
+def session_log(spark: SparkSession, output_dir: str) -> ChangeLog:
     schema = """
-        provider_id bigint, slot bigint, patient_id bigint,
-        first_arrival timestamp_ntz, last_arrival timestamp_ntz, encounters bigint, oldest_visit timestamp_ntz
+        provider_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, encounters bigint,
+        oldest_visit timestamp_ntz
     """
-    return KeyedTable(spark, f"{output_dir}/upload_activity", [*_SLOT, "patient_id"], schema, lookup=_SLOT)
+    return ChangeLog(spark, f"{output_dir}/provider_sessions", ["provider_id", "session_start"], schema)
 
 
-def session_table(spark: SparkSession, output_dir: str) -> KeyedTable:
-    schema = """
-        provider_id bigint, session_start timestamp_ntz, session_end timestamp_ntz, encounters bigint, patients bigint,
-        oldest_visit timestamp_ntz
-    """
-    keys = ["provider_id", "session_start"]
-    return KeyedTable(spark, f"{output_dir}/provider_sessions", keys, schema, lookup=["provider_id"])
+def sighting_log(spark: SparkSession, output_dir: str) -> ChangeLog:
+    """Each patient once per provider and slot of time, where a slot is as long as the longest allowed pause."""
+    keys = ["provider_id", "slot", "patient_id"]
+    return ChangeLog(spark, f"{output_dir}/session_patients", keys, ", ".join(f"{key} bigint" for key in keys))
 
 
 def _slot_of(time: str) -> Column:
-    return F.floor(F.timestamp_diff("MINUTE", time_literal(datetime.min), F.col(time)) / MAX_GAP_MINUTES)
+    return F.call_function("div", clock_micros(time) - F.pmod(clock_micros(time), _GAP), F.lit(_GAP))
 
 
-def sessions_of(activity: DataFrame) -> DataFrame:
-    """Chain the slots of `activity_table` into sessions.
+def _as_sessions(rows: DataFrame) -> DataFrame:
+    times = {"session_start": "first", "session_end": "last", "oldest_visit": "oldest_visit"}
+    return rows.withColumns({name: clock_time(micros) for name, micros in times.items()}).drop("first", "last")
 
-    No pause within a slot can end a session, so only a provider's slots are put in order, not their encounters. The
-    calendar bounds those, however busy the provider is.
-    """
-    in_order = Window.partitionBy("provider_id").orderBy("slot")
-    deadline = F.lag("last_arrival").over(in_order) + F.expr(f"INTERVAL {MAX_GAP_MINUTES} MINUTES")
-    slots = (
-        activity.groupBy("provider_id", "slot")
-        .agg(F.min("first_arrival").alias("first_arrival"), F.max("last_arrival").alias("last_arrival"))
-        .withColumn("follows_pause", F.col("first_arrival") > deadline)
-        .select("provider_id", "slot", F.count_if("follows_pause").over(in_order).alias("session"))
-    )
-    return (
-        skew_join(activity, slots, ["provider_id", "slot"], "inner")
-        .groupBy("provider_id", "session")
-        .agg(
-            F.min("first_arrival").alias("session_start"),
-            F.max("last_arrival").alias("session_end"),
-            F.sum("encounters").alias("encounters"),
-            F.count_distinct("patient_id").alias("patients"),
-            F.min("oldest_visit").alias("oldest_visit"),
-        )
-        .drop("session")
+
+def session_changes(encounters: DataFrame) -> DataFrame:
+    """From a stream of encounters that have a provider, the sessions that each batch has changed or withdrawn."""
+    arrivals = encounters.select(
+        "provider_id",
+        _slot_of("date_created").alias("slot"),
+        clock_micros("date_created").alias("first"),
+        clock_micros("date_created").alias("last"),
+        F.lit(1).cast("bigint").alias("encounters"),
+        clock_micros("encounter_datetime").alias("oldest_visit"),
     )
+    providers = arrivals.mapInArrow(combine_slots, arrivals.schema.toNullable()).groupBy("provider_id")
+    schema = f"provider_id bigint, {SESSION_SCHEMA}, {WITHDRAWN} boolean"
+    return _as_sessions(providers.transformWithState(SessionChainer(_GAP), schema, "update", "none"))
 
 
-def _update_sessions(sessions: KeyedTable, activity: KeyedTable, touched: DataFrame, batch_id: int) -> None:
-    """Chain anew the `touched` slots and the stored sessions that lie in or next to one. No other can have changed."""
+def current_sessions(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The sessions in the stream's state, without going through the history of their changes."""
+    value = f"sessions array<struct<{SESSION_SCHEMA}>>"
+    pages = read_map_state(spark, output_dir, SessionChainer.STATE, f"provider_id bigint, page bigint, {value}")
+    return _as_sessions(pages.select("provider_id", F.inline("sessions")).distinct())
 
-    def slots(margin: int) -> Column:
-        return F.explode(F.sequence(_slot_of("session_start") - margin, _slot_of("session_end") + margin)).alias("slot")
 
-    stored = sessions.read(before=batch_id, matching=touched).select(*sessions.keys, "session_end")
-    affected = materialize(
-        stored.select("*", slots(margin=1)).join(touched, _SLOT, "left_semi").drop("slot").distinct()
-    )
-    needed = affected.select("provider_id", slots(margin=0)).union(touched)
-    chained = materialize(sessions_of(activity.read(before=batch_id + 1, matching=needed)))
-    absorbed = affected.join(chained, list(sessions.keys), "left_anti")
-    sessions.upsert(union_all([chained, absorbed]), batch_id, remove=F.col("encounters").isNull())
+def with_patients(sessions: DataFrame, sightings: DataFrame) -> DataFrame:
+    """Count the distinct patients of each session. No two sessions of a provider share a slot."""
+    slots = sessions.withColumn("slot", F.explode(F.sequence(_slot_of("session_start"), _slot_of("session_end"))))
+    seen = skew_join(sightings.select("provider_id", "slot", "patient_id"), slots, ["provider_id", "slot"], "inner")
+    counted = seen.groupBy(*sessions.columns).agg(F.count_distinct("patient_id").alias("patients"))
+    return counted.select("provider_id", "session_start", "session_end", "encounters", "patients", "oldest_visit")
 
 
 def stream_provider_sessions(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep a table of upload sessions current from each provider's arriving encounters.
-
-    No session is ever closed for good, so a row that comes out of order still counts and can join two of them.
-    """
+    """Keep each provider's upload sessions current as encounters arrive, in whatever order."""
     output_dir = output_folder(spark, output_dir)
-    activity, sessions = activity_table(spark, output_dir), session_table(spark, output_dir)
-
-    def add_batch(arrivals: DataFrame, batch_id: int) -> None:
-        activity.accumulate(
-            arrivals,
-            batch_id,
-            first_arrival=F.min("first_arrival"),
-            last_arrival=F.max("last_arrival"),
-            encounters=F.sum("encounters"),
-            oldest_visit=F.min("oldest_visit"),
-        )
-        _update_sessions(sessions, activity, arrivals.select(*_SLOT).distinct(), batch_id)
-
-    arrivals = (
-        stream_table(spark, data_dir, "encounters", pace)
-        .where(F.col("provider_id").isNotNull())
-        .select(
-            "provider_id",
-            _slot_of("date_created").alias("slot"),
-            "patient_id",
-            F.col("date_created").alias("first_arrival"),
-            F.col("date_created").alias("last_arrival"),
-            F.lit(1).alias("encounters"),
-            F.col("encounter_datetime").alias("oldest_visit"),
-        )
-    )
-    run_stream(arrivals, add_batch, output_dir, pace)
-    return sessions.read()
+    sessions, sightings = session_log(spark, output_dir), sighting_log(spark, output_dir)
+
+    def write_batch(rows: DataFrame, batch_id: int) -> None:
+        sightings.write(rows.where(F.col("slot").isNotNull()).select(*sightings.keys), batch_id)
+        sessions.write(rows.where(F.col("slot").isNull()), batch_id)
+
+    encounters = stream_table(spark, data_dir, "encounters", pace).where(F.col("provider_id").isNotNull())
+    seen = encounters.withColumn("slot", _slot_of("date_created")).select(*sightings.keys).dropDuplicates()
+    run_stream(union_all([session_changes(encounters), seen]), write_batch, output_dir, pace)
+    return with_patients(current_sessions(spark, output_dir), sightings.changes())

@@ -15,18 +15,18 @@ from carelens.functions.dates import local_time
 from carelens.functions.doses import dose_names
 from carelens.operators.rows import union_all
 from carelens.sources.storage import output_folder
+from carelens.streaming.changes import ChangeLog
 from carelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
-from carelens.streaming.tables import KeyedTable
 
 
-def daily_dose_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def daily_dose_log(spark: SparkSession, output_dir: str) -> ChangeLog:
     schema = "event_date date, dose string, children bigint, submissions bigint"
-    return KeyedTable(spark, f"{output_dir}/daily_doses", ["event_date", "dose"], schema)
+    return ChangeLog(spark, f"{output_dir}/daily_doses", ["event_date", "dose"], schema)
 
 
-def balance_table(spark: SparkSession, output_dir: str) -> KeyedTable:
+def balance_log(spark: SparkSession, output_dir: str) -> ChangeLog:
     schema = "provider string, vaccine_type_id string, balance bigint, movements bigint, last_moved_at timestamp_ntz"
-    return KeyedTable(spark, f"{output_dir}/stock_balances", ACCOUNT, schema)
+    return ChangeLog(spark, f"{output_dir}/stock_balances", ACCOUNT, schema)
 
 
 def stream_daily_doses(
@@ -38,12 +38,12 @@ def stream_daily_doses(
     given = vaccination_forms(documents.where(~F.lower("provider_id").eqNullSafe(DEMO_USERNAME))).select(
         F.col("day").alias("event_date"), F.explode(dose_names(F.col("doses"))).alias("dose"), "base_entity_id"
     )
-    table = daily_dose_table(spark, output_dir)
+    table = daily_dose_log(spark, output_dir)
     # No document comes twice, so only the children need to be remembered.
     first_of_child = given.dropDuplicates().withColumn("is_first", F.lit(True))
     counts = union_all([first_of_child, given]).groupBy(*table.keys)
     counts = counts.agg(F.count("is_first").alias("children"), F.count_if(F.isnull("is_first")).alias("submissions"))
-    run_stream(counts, table.upsert, output_dir, pace)
+    run_stream(counts, table.write, output_dir, pace)
     return table.read()
 
 
@@ -52,12 +52,12 @@ def stream_stock_balances(
 ) -> DataFrame:
     """Keep every provider's balance of each vaccine current from the stream of stock movements."""
     output_dir = output_folder(spark, output_dir)
-    table = balance_table(spark, output_dir)
+    table = balance_log(spark, output_dir)
     movements = usable_movements(stream_table(spark, data_dir, "stock_moves", pace)).dropDuplicates()
     balances = movements.groupBy(*ACCOUNT).agg(
         F.sum("value").alias("balance"),
         F.count("*").alias("movements"),
         local_time(F.max("date_created")).alias("last_moved_at"),
     )
-    run_stream(balances, table.upsert, output_dir, pace)
+    run_stream(balances, table.write, output_dir, pace)
     return table.read().withColumn("out_of_stock", F.col("balance") <= 0)

@@ -8,13 +8,12 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from carelens.jobs import JOBS
 from carelens.sources.schemas import SCHEMAS
 from carelens.streaming import alerts, messages, runner, sessions, totals
-from carelens.streaming.tables import KeyedTable
+from carelens.streaming.changes import ChangeLog
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -107,45 +106,68 @@ def test_a_late_row_exactly_one_gap_from_both_joins_two_sessions(spark, tmp_path
     def after(*minutes: int) -> list[tuple]:
         arrivals = [at("2018-03-01 08:10") + timedelta(minutes=minute) for minute in minutes]
         deliver(tmp_path, "encounters", [encounter(1, 2, provider_id=5, date_created=time) for time in arrivals])
-        sessions.stream_provider_sessions(spark, tmp_path, tmp_path / "out")
-        return rows(sessions.session_table(spark, tmp_path / "out").read(), "encounters", "patients")
+        in_state = sessions.stream_provider_sessions(spark, tmp_path, tmp_path / "out")
+        assert rows(in_state.drop("patients")) == rows(sessions.session_log(spark, tmp_path / "out").read())
+        return rows(in_state, "encounters", "patients")
 
     assert after(0, 60, 85, 110, 141) == [(1, 1), (1, 1), (3, 1)]
     assert after(30) == [(1, 1), (5, 1)]
 
 
-def test_a_keyed_table_equals_a_dictionary_across_folds_and_repeated_batches(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), ["k"], "k int, v int", fold_every=2)
-    assert rows(table.read()) == []
-    table.seed(frame(spark, [(1, 1), (9, 9)], table.schema))
-    table.seed(frame(spark, [(8, 8)], table.schema))
+def test_a_session_that_lasts_for_months_can_grow_at_both_ends(spark, tmp_path):
+    def after(steps) -> list[tuple]:
+        times = {step: at("1969-11-20") + timedelta(minutes=30 * step) for step in steps}
+        arrivals = [encounter(1, 2, step % 7, provider_id=5, date_created=time) for step, time in times.items()]
+        deliver(tmp_path, "encounters", arrivals)
+        return rows(sessions.stream_provider_sessions(spark, tmp_path, tmp_path / "out"), "encounters", "patients")
 
-    expected = {1: 1, 9: 9}
-    for batch_id, changes in enumerate([{1: None, 2: 2}, {2: 20, 3: 3}, {1: 10, 3: None}, {}, {2: None}]):
+    assert after([*range(5000), 5002]) == [(1, 1), (5000, 7)]
+    assert after([-1]) == [(1, 1), (5001, 7)]
+    assert after([5000, 5001]) == [(5004, 7)]
+    assert rows(sessions.session_log(spark, tmp_path / "out").read(), "encounters") == [(5004,)]
+
+
+def test_an_event_is_open_until_a_receipt_within_a_day_either_side(spark, tmp_path):
+    def after(documents: list[dict], *seconds: int) -> list[str]:
+        receipts = [at("1970-01-17") + timedelta(seconds=second) for second in seconds]
+        deliver(tmp_path, "encounters", [encounter(1, 2, uuid="u", date_created=time) for time in receipts])
+        deliver(tmp_path, "doc_store", documents)
+        in_state = rows(alerts.stream_unpushed_events(spark, tmp_path, tmp_path / "out"))
+        assert in_state == rows(alerts.unpushed_log(spark, tmp_path / "out").read())
+        return [event_id for event_id, *_ in in_state]
+
+    def event(name: str, second: int) -> dict:
+        version = 1000 * (16 * 86_400 - 7200 + second)
+        return form(name, "c", "Death", serverVersion=version, identifiers={"MRS_UUID": "u"})
+
+    assert after([event("early", -1), event("late", 1)], -86_402, 86_402) == ["early", "late"]
+    assert after([], 86_401) == ["early"]
+    assert after([event("answered at once", 2), event("between", 0)], -86_401) == ["between"]
+
+
+def test_a_change_log_equals_a_dictionary_across_repeated_and_unfinished_batches(spark, tmp_path):
+    log, expected = ChangeLog(spark, str(tmp_path), ["k"], "k int, v int"), {}
+    assert rows(log.read()) == []
+    for batch_id, changes in enumerate([{1: 1, 9: 9}, {1: None, 2: 2}, {2: 20, 3: 3}, {1: 10, 3: None}, {}, {2: None}]):
         earlier = sorted(expected.items())
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         for _ in range(2):
-            table.upsert(frame(spark, list(changes.items()), table.schema), batch_id, remove=F.col("v").isNull())
-        assert rows(table.read()) == sorted(expected.items())
-        assert rows(table.read(before=batch_id)) == earlier
-
-
-def test_a_small_batch_neither_scans_nor_rewrites_a_large_table(spark, tmp_path):
-    def bytes_stored() -> int:
-        return sum(path.stat().st_size for path in tmp_path.rglob("part-*"))
-
-    table = KeyedTable(spark, str(tmp_path), ["k"], "k bigint, v bigint", fold_every=2)
-    table.seed(spark.range(1_000_000).select(F.col("id").alias("k"), F.hash("id").alias("v")))
-    stored, batch = bytes_stored(), frame(spark, [(key, 1) for key in range(10)], table.schema)
-    for batch_id in range(2):
-        table.accumulate(batch, batch_id, v=F.sum("v"))
-    assert bytes_stored() - stored < stored / 1000
-
-    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        gains = table.read(matching=batch).select(F.col("v") - F.hash("k"))
-        assert [gain for (gain,) in gains.collect()] == [2] * 10
-    scan = gains._jdf.queryExecution().executedPlan().collectLeaves().head()
-    assert "parquet" in scan.nodeName() and scan.metrics().apply("numOutputRows").value() < 60_000
+            log.write(frame(spark, list(changes.items()), log.schema).selectExpr("*", "v IS NULL withdrawn"), batch_id)
+        assert rows(log.read()) == sorted(expected.items())
+    (tmp_path / "batch=5" / "_SUCCESS").unlink()
+    assert rows(log.read()) == earlier
+
+
+@pytest.mark.parametrize("name", ["stream_unpushed_events", "stream_provider_sessions", "stream_contact_status"])
+def test_a_batch_of_many_keys_reads_nothing_that_earlier_ones_wrote(spark, tmp_path, written_plans, name):
+    deliver(tmp_path, "doc_store", [form("f", "c", "Death", serverVersion=1, identifiers={"MRS_UUID": "u"})])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        for keys in (range(200), range(10_000)):
+            deliver(tmp_path, "encounters", [encounter(key, 2, provider_id=key) for key in keys])
+            deliver(tmp_path, "inbox", [{"message_id": key, "channel": "contacts", "body": "{}"} for key in keys])
+            result = JOBS[name](spark, tmp_path, tmp_path / "history")
+    assert result.count() == (1 if name == "stream_unpushed_events" else 10_000)
+    assert written_plans and "/history" not in "".join(written_plans)
 
 
 def test_state_is_off_the_heap_and_has_no_entry_per_document(spark, tmp_path, monkeypatch):
