@@ -5,11 +5,15 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from carelens.sources.storage import reads_at_most
+from carelens.sources.storage import materialize, reads_at_most, session_settings
 
 BROADCAST_MAX_BYTES = 8 * 1024 * 1024
 BROADCAST_MAX_FILES = 64
 
+# A Bloom filter has a byte for each key and goes to every task, so it is built for no more keys than this.
+BLOOM_MAX_KEYS = 32_000_000
+_BLOOM = "spark.sql.optimizer.runtime.bloomFilter"
+
 
 def broadcast_if_small(lookup: DataFrame) -> DataFrame:
     """Ask for a broadcast if the files behind a lookup are small; otherwise leave the choice to Spark.
@@ -43,6 +47,26 @@ def join_dimension(facts: DataFrame, dimension: DataFrame, on: str | Sequence[st
     return skew_join(facts, dimension, on, how) if lookup is dimension else _join(facts, lookup, on, how, False, F.col)
 
 
+def sparse_join(facts: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """An inner join that most facts will fail, computed so that those are dropped as they are read, not shuffled.
+
+    `wanted` must be a stored table. If it is too large to broadcast, Spark builds a Bloom filter of its keys and tests
+    the facts at their scan. It does so only for a side with a filter of its own, which is here the range of the keys.
+    That range reaches the facts too, and lets Parquet skip the files outside it.
+    """
+    count, lowest, highest = wanted.agg(F.count(key), F.min(key), F.max(key)).first()
+    keys = min(max(count, 1024), BLOOM_MAX_KEYS)
+    bloom = {
+        "enabled": str(count <= BLOOM_MAX_KEYS),
+        "creationSideThreshold": "1pb",
+        "applicationSideScanSizeThreshold": "0",
+        **dict.fromkeys(("expectedNumItems", "maxNumItems"), str(keys)),
+        **dict.fromkeys(("numBits", "maxNumBits"), str(8 * keys)),
+    }
+    with session_settings(facts.sparkSession, {f"{_BLOOM}.{name}": value for name, value in bloom.items()}):
+        return materialize(facts.join(wanted.where(F.col(key).between(lowest, highest)), key))
+
+
 def _join(
     facts: DataFrame,
     other: DataFrame,

@@ -3,13 +3,13 @@
 import logging
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from carelens.codes import DEFAULT_RUN_TIME, SYSTEM_USER_ID, EncounterType
 from carelens.documents.views import event_view
 from carelens.functions.dates import time_literal
-from carelens.operators.joins import mark_matches, skew_join
+from carelens.operators.joins import mark_matches, skew_join, sparse_join
 from carelens.operators.rows import update_where
 from carelens.sources.sinks import replace_table
 from carelens.sources.storage import materialize, output_folder, stage_scope
@@ -41,7 +41,7 @@ def group_members(encounters: DataFrame, obs: DataFrame, min_group_size: int = 2
     growth = encounters.where(F.col("encounter_type") == EncounterType.GROWTH).select("encounter_id", "uuid", *_VISIT)
     # Few encounters share a visit at all, so the encounters alone rule out nearly every obs.
     suspects = in_large_groups(growth.withColumn("salt", F.pmod(F.hash("encounter_id"), _SALTS)), _VISIT)
-    recorded = skew_join(obs.select("encounter_id", "concept_id"), suspects, "encounter_id", "inner")
+    recorded = sparse_join(obs.select("encounter_id", "concept_id"), materialize(suspects), "encounter_id")
     return in_large_groups(materialize(recorded.distinct()), _GROUP)
 
 
@@ -79,24 +79,36 @@ def list_groups(encounters: DataFrame, obs: DataFrame) -> DataFrame:
     return groups.select("encounter_ids", *_VISIT, "encounter_count")
 
 
-def void_duplicates(
-    encounters: DataFrame, obs: DataFrame, known_uuids: DataFrame, run_time: datetime, min_group_size: int = 2
+def unaccounted_duplicates(
+    encounters: DataFrame, obs: DataFrame, known_uuids: DataFrame, min_group_size: int = 2
 ) -> DataFrame:
-    """All encounters, with those duplicates voided whose `uuid` is not among the known ones.
-
-    A duplicate is voided even if that leaves its group without an active encounter: only the source events can
-    vouch for one.
-    """
+    """The `encounter_id`, perhaps repeated, of each duplicate whose `uuid` is not among the known ones."""
     members = group_members(encounters, obs, min_group_size)
-    unaccounted = skew_join(members, known_uuids.select("uuid").dropna().distinct(), "uuid", "left_anti")
-    voiding = {
+    known = known_uuids.select("uuid").dropna().distinct()
+    return skew_join(members, known, "uuid", "left_anti").select("encounter_id")
+
+
+def voiding(run_time: datetime) -> dict[str, Column]:
+    """The values that a duplicate takes."""
+    return {
         "voided": F.lit(1),
         "voided_by": F.lit(SYSTEM_USER_ID),
         "date_voided": time_literal(run_time),
         "void_reason": F.lit(VOID_REASON),
     }
+
+
+def void_duplicates(
+    encounters: DataFrame, obs: DataFrame, known_uuids: DataFrame, run_time: datetime, min_group_size: int = 2
+) -> DataFrame:
+    """All encounters, with the `unaccounted_duplicates` voided.
+
+    A duplicate is voided even if that leaves its group without an active encounter: only the source events can
+    vouch for one.
+    """
+    unaccounted = unaccounted_duplicates(encounters, obs, known_uuids, min_group_size)
     marked = mark_matches(encounters, unaccounted, ["encounter_id"], "is_duplicate")
-    return update_where(marked, F.col("is_duplicate"), voiding).drop("is_duplicate")
+    return update_where(marked, F.col("is_duplicate"), voiding(run_time)).drop("is_duplicate")
 
 
 def duplicate_encounter_groups(spark: SparkSession, data_dir: str) -> DataFrame:

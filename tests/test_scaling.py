@@ -13,7 +13,7 @@ from carelens.operators import joins
 from carelens.operators.rows import spread
 from carelens.operators.similarity import candidate_pairs
 from carelens.sources.tables import read_table
-from tests.support import plan_of, settings
+from tests.support import NO_BROADCAST, assert_matches_sql, plan_of, settings
 
 # Thresholds scaled down so that a few megabytes behave as terabytes would.
 SMALL_THRESHOLDS = {
@@ -103,3 +103,20 @@ def test_a_hot_group_of_duplicates_is_joined_in_parts(spark, sample_dir, written
     plans = [plan_of(JOBS["duplicate_encounter_groups"](spark, sample_dir)), *written_plans]
     semi_joins = [line for plan in plans for line in plan.splitlines() if "LeftSemi" in line]
     assert semi_joins and all("salt" in line for line in semi_joins)
+
+
+def test_obs_are_thinned_by_a_bloom_filter_before_they_are_shuffled(spark, sample_dir, written_plans):
+    with settings(spark, NO_BROADCAST | {"spark.sql.maxMetadataStringLength": "2000"}):
+        groups = JOBS["duplicate_encounter_groups"](spark, sample_dir)
+    assert_matches_sql(groups, sample_dir, "duplicate_encounter_groups")
+    (plan,) = [plan for plan in written_plans if "obs.parquet" in plan]
+    assert re.search(r"Exchange hashpartitioning\(encounter_id.*\n.*Filter .*might_contain", plan)
+    assert re.search(r"obs.parquet.*PushedFilters: .*GreaterThanOrEqual\(encounter_id", plan)
+
+
+def test_no_bloom_filter_is_built_for_too_many_keys(spark, sample_dir, written_plans, monkeypatch):
+    monkeypatch.setattr(joins, "BLOOM_MAX_KEYS", 100)
+    obs, encounters = (read_table(spark, sample_dir, name).select("encounter_id") for name in ("obs", "encounters"))
+    with settings(spark, NO_BROADCAST):
+        joined = joins.sparse_join(obs, encounters, "encounter_id")
+    assert joined.count() == obs.join(encounters, "encounter_id").count() and "might_contain" not in written_plans[0]
