@@ -59,7 +59,7 @@ def vaccinations(obs: DataFrame, encounters: DataFrame) -> DataFrame:
         )
     )
     visits = active_encounters(encounters, EncounterType.VACCINATION).select("encounter_id", "encounter_datetime")
-    return skew_join(vaccine_obs(obs), visits, "encounter_id", "inner").join(members, ["obs_id", "person_id"], "left")
+    return vaccine_obs(obs).join(visits, "encounter_id").join(members, ["obs_id", "person_id"], "left")
 
 
 def vaccine_doses(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,7 +13,6 @@ from carelens.dimensions.staff import provider_names
 from carelens.functions.doses import dose_set, has_dose
 from carelens.functions.text import flag, recode
 from carelens.operators.joins import join_dimension, mark_matches, skew_join
-from carelens.operators.rows import union_all
 from carelens.schedule import DOSES_BY_VISIT
 from carelens.sources.sinks import replace_keyed_table, replace_table
 from carelens.sources.storage import output_folder
@@ -50,7 +49,7 @@ def build_encounter_report(
     services = without_demo(active_encounters(encounters)).where(
         ~F.col("encounter_type").isin(EncounterType.BIRTH, EncounterType.UPDATE)
     )
-    rows = services.withColumnRenamed("patient_id", "person_id").join(_care_by_encounter(obs), "encounter_id")
+    rows = with_care(services.withColumnRenamed("patient_id", "person_id"), obs)
     rows = skew_join(rows, _people(persons, obs, concept_names), "person_id", "inner")
     rows = skew_join(rows, last_locations(encounters, "provider_id", "provider_location"), "provider_id")
     rows = rows.withColumn("fac_id", F.coalesce("location_id", "provider_location"))
@@ -70,21 +69,25 @@ def build_encounter_report(
     )
 
 
-def _care_by_encounter(obs: DataFrame) -> DataFrame:
-    """Weight, z-score, doses and services of each encounter that has any, from one aggregate."""
-    values = obs.where(is_concept(Concept.WEIGHT, Concept.Z_SCORE, *SERVICE_CONCEPTS.values()))
-    doses = recorded_doses(obs).select("encounter_id", dose_set(F.col("dose")).alias("doses"))
+def with_care(encounters: DataFrame, obs: DataFrame) -> DataFrame:
+    """The encounters that have any weight, z-score, dose or service, with those.
+
+    If both tables are bucketed by encounter, only the doses are shuffled: a dose number may be filed under another
+    encounter than its vaccine.
+    """
     measures = {
         "child_weight": latest_obs(Concept.WEIGHT, "value_numeric"),
         "z_score": latest_obs(Concept.Z_SCORE, "value_numeric"),
-        "doses": F.bit_or("doses"),
         **{
             service: F.max(flag(is_concept(concept_id) & (F.col("value_coded") == Concept.YES)))
             for service, concept_id in SERVICE_CONCEPTS.items()
         },
     }
-    care = union_all([values, doses]).groupBy("encounter_id").agg(*[v.alias(name) for name, v in measures.items()])
-    return care.dropna(how="all", subset=list(measures))
+    values = obs.where(is_concept(Concept.WEIGHT, Concept.Z_SCORE, *SERVICE_CONCEPTS.values())).groupBy("encounter_id")
+    values = values.agg(*[value.alias(name) for name, value in measures.items()])
+    doses = recorded_doses(obs).groupBy("encounter_id").agg(F.bit_or(dose_set(F.col("dose"))).alias("doses"))
+    care = encounters.join(values, "encounter_id", "left").join(doses, "encounter_id", "left")
+    return care.dropna(how="all", subset=[*measures, "doses"])
 
 
 def _people(persons: DataFrame, obs: DataFrame, concept_names: DataFrame) -> DataFrame:
