@@ -15,17 +15,20 @@ from carelens.functions.dates import time_literal
 _MILLIS_PER_DAY = 86_400_000
 
 
+def purpose_key(secret: str, purpose: str) -> str:
+    return hmac.new(secret.encode(), purpose.encode(), "sha256").hexdigest()
+
+
 class KeyedRandom:
     """The values that belong to one key column under one secret. Values of different purposes are independent."""
 
     def __init__(self, secret: str, key: Column):
-        self._secret = secret.encode()
+        self._secret = secret
         self._key = key.cast("string")
 
     def digest(self, purpose: str) -> Column:
         """64 hex digits. The plan holds a key derived for the purpose, never the secret itself."""
-        purpose_key = hmac.new(self._secret, purpose.encode(), "sha256").hexdigest()
-        return F.sha2(F.concat(F.lit(purpose_key), self._key), 256)
+        return F.sha2(F.concat(F.lit(purpose_key(self._secret, purpose)), self._key), 256)
 
     def between(self, purpose: str, low: Column | int, high: Column | int) -> Column:
         """A uniform integer, both bounds included; null if a bound is null."""
