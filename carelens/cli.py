@@ -9,6 +9,7 @@ from pathlib import Path
 from zoneinfo import ZoneInfo
 
 from carelens.codes import LOCAL_ZONE
+from carelens.documents.search import read_searches
 from carelens.jobs import JOBS
 from carelens.privacy.policy import read_policy
 from carelens.session import build_session
@@ -39,7 +40,7 @@ def _read_properties(path: str) -> dict[str, str]:
 def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
     now = datetime.now(ZoneInfo(LOCAL_ZONE)).replace(tzinfo=None, microsecond=0)
     clock = {"run_date": now.date(), "run_time": now}
-    parser.add_argument("data_dir", help="the folder of input tables, or several with commas between, newest first")
+    parser.add_argument("data_dir", nargs="+", help="the folder of input tables, or several, newest first")
     parameters = dict(list(inspect.signature(job).parameters.items())[2:])
     output = parameters.pop("output_dir", None)
     is_required = output is not None and output.default is output.empty
@@ -51,6 +52,11 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         elif name == "policy":
             about = "a JSON list of rules, each with kind, path, action and perhaps fields"
             parser.add_argument("--policy-file", dest=name, type=read_policy, default=parameter.default, help=about)
+        elif name == "searches":
+            about = "a JSON list of searches, each with name, patterns and show"
+            parser.add_argument("--search-file", dest=name, type=read_searches, default=parameter.default, help=about)
+        elif parameter.annotation == Sequence[str]:
+            parser.add_argument(option, nargs="+", default=parameter.default, help=f"default: {parameter.default}")
         elif name == "jdbc_options":
             about = "a file of name=value lines, such as user, password and numPartitions"
             parser.add_argument("--jdbc-options-file", dest=name, type=_read_properties, default={}, help=about)
@@ -83,6 +89,8 @@ def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job = JOBS[arguments.pop("job")]
     parameters = inspect.signature(job).parameters
+    if len(arguments["data_dir"]) == 1:
+        (arguments["data_dir"],) = arguments["data_dir"]
     if "pace" in parameters:
         arguments["pace"] = Pace(arguments.pop("files_per_batch"), arguments.pop("poll_seconds"))
     if "jdbc_options" in parameters:

@@ -13,6 +13,7 @@ from carelens.analytics.growth import approx_weight_percentiles, growth_falterin
 from carelens.analytics.sketches import approx_children_reached, approx_frequent_answers
 from carelens.analytics.stock import stock_monthly_ledger, stockout_periods, vaccine_wastage
 from carelens.clinical.doses import vaccine_doses
+from carelens.clinical.store import load_encounter_store
 from carelens.clinical.weights import previous_weight
 from carelens.dimensions.importing import import_flat_source_tables
 from carelens.dimensions.loading import load_dimension_tables
@@ -20,6 +21,8 @@ from carelens.dimensions.places import admin_areas, location_ancestors, location
 from carelens.dimensions.staff import worker_roster
 from carelens.documents.answers import birth_form_answers
 from carelens.documents.attribution import event_facility_provider
+from carelens.documents.downloads import build_sync_downloads
+from carelens.documents.search import search_documents, store_searchable_documents
 from carelens.documents.uploads import ingest_upload_batches, upsert_uploaded_documents
 from carelens.documents.validation import validate_synced_ids
 from carelens.documents.views import (
@@ -41,6 +44,7 @@ from carelens.plans.archive import archive_reports, restore_archived_reports
 from carelens.plans.drills import archive_drill, restart_drill
 from carelens.plans.nightly import nightly_run
 from carelens.plans.repairs import repair_and_report_run
+from carelens.plans.reporting_schema import publish_reporting_schema
 from carelens.privacy.audit import masking_leak_audit
 from carelens.privacy.clients import mask_client_attributes, mask_clients
 from carelens.privacy.database import pseudonymise_database
@@ -48,9 +52,11 @@ from carelens.privacy.document_ids import hash_document_ids
 from carelens.privacy.mapping import client_id_mapping
 from carelens.privacy.policy import mask_by_policy
 from carelens.privacy.remapping import remap_client_references
+from carelens.privacy.substitutes import draw_substitute_numbers
 from carelens.quality.backfill import backfill_encounter_locations
 from carelens.quality.constraints import constraint_violations
 from carelens.quality.duplicates import duplicate_encounter_groups, void_duplicate_encounters
+from carelens.quality.in_place import repair_tables_in_place
 from carelens.quality.links import dangling_references
 from carelens.quality.migration import load_concept_names, migrate_concept_names
 from carelens.quality.org_units import count_invalid_org_units, repair_org_unit_ids
@@ -66,6 +72,7 @@ from carelens.reports.encounters import encounter_report, unique_encounter_repor
 from carelens.reports.registrations import civil_register, registration_report
 from carelens.reports.stock import stock_activity_report, stock_report
 from carelens.reports.visits import visit_report, visit_report_exclusions
+from carelens.sources.catalog import list_releases, query_published
 from carelens.streaming.alerts import stream_unpushed_events, stream_weight_alerts
 from carelens.streaming.documents import incremental_view_refresh, stream_current_clients
 from carelens.streaming.messages import stream_child_names, stream_contact_status
@@ -78,9 +85,14 @@ JOBS_BY_AREA = {
         archive_reports,
         restore_archived_reports,
         repair_and_report_run,
+        publish_reporting_schema,
         restart_drill,
         archive_drill,
     ),
+    "sources": (
+        query_published,
+        list_releases,
+    ),
     "reports": (
         visit_report,
         birth_register,
@@ -105,6 +117,9 @@ JOBS_BY_AREA = {
         event_facility_provider,
         upsert_uploaded_documents,
         validate_synced_ids,
+        build_sync_downloads,
+        store_searchable_documents,
+        search_documents,
     ),
     "dimensions": (
         import_flat_source_tables,
@@ -117,6 +132,7 @@ JOBS_BY_AREA = {
     "clinical": (
         previous_weight,
         vaccine_doses,
+        load_encounter_store,
     ),
     "privacy": (
         pseudonymise_database,
@@ -127,6 +143,7 @@ JOBS_BY_AREA = {
         remap_client_references,
         hash_document_ids,
         masking_leak_audit,
+        draw_substitute_numbers,
     ),
     "quality": (
         backfill_encounter_locations,
@@ -138,6 +155,7 @@ JOBS_BY_AREA = {
         migrate_concept_names,
         load_concept_names,
         replay_missing_events,
+        repair_tables_in_place,
         constraint_violations,
         unreadable_values,
         dangling_references,
