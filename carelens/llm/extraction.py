@@ -3,8 +3,8 @@
 Pages are reduced to *outlines*, in which a hash and a length stand for each text. These are aligned in *cohorts*: a
 host's pages of one layout, or a bounded share of them. A term of a wrapper is named by its path, so what the cohorts
 count is summed over the whole host. The sums tell which texts are constants of the template, which slots hold links,
-and which element holds the most prose on the average page. That finds the article also on a page where it is shorter
-than what surrounds it.
+whether an element with a suspect name holds prose after all, and which element holds the most prose on the average
+page. That finds the article also on a page where it is shorter than what surrounds it.
 """
 
 import marshal
@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from hashlib import blake2b
-from itertools import compress
+from itertools import accumulate, compress
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -21,7 +21,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.corpus import prefer_small_batches, text_or_empty
-from carelens.llm.html_tokens import ARTICLE, FURNITURE, HEADER, HEADLINE, MAIN, PARAGRAPH, TEXT, token_stream
+from carelens.llm.html_tokens import (
+    ARTICLE,
+    FURNITURE,
+    HEADER,
+    HEADLINE,
+    MAIN,
+    PARAGRAPH,
+    PLAIN,
+    SUBHEADING,
+    SUSPECT,
+    TEXT,
+    TEXT_ROLES,
+    token_stream,
+)
 from carelens.llm.url_filter import host_of
 from carelens.llm.wrappers import Term
 from carelens.operators.joins import join_dimension, skew_join
@@ -34,8 +47,9 @@ _CONSTANT_SHARE = 0.9
 _DECLARED_WEIGHT = 5
 
 # What is counted: pages with a text in a slot, pages with the slot, its linked less its other characters, an element's
-# characters of prose, and pages on which the element has content.
-_VALUE, _FILLED, _LINK_EXCESS, _PROSE, _HOLDERS = range(5)
+# characters of varying and of constant prose, pages on which the element has content, and for a suspect element the
+# characters in its own paragraphs less its others.
+_VALUE, _FILLED, _LINK_EXCESS, _PROSE, _CONSTANT_PROSE, _HOLDERS, _PARAGRAPH_EXCESS = range(7)
 _ANY_TEXT = 0
 
 _COUNT_KEY = ["measure", "term", "text"]
@@ -49,11 +63,13 @@ def extract_main_text(
 ) -> DataFrame:
     """From `page_id`, `url` and `html` to `page_id`, `url` and the article as `text`, one block to a line.
 
-    Text within the article is dropped as part of the template only if `min_constant_pages` different pages show it, so
-    copies of one page prove nothing. A task aligns about `cohort_pages` pages or `cohort_bytes` of HTML at a time, but
-    every page is judged by the counts of its whole host. A host's only page is judged by its own structure, and pages
-    without a host count as one host. Null or empty HTML gives empty text, and broken markup is repaired. Every row
-    gives one row, also with a null or repeated id; other columns are dropped. An empty table gives an empty result.
+    Text within the article is dropped as part of the template only if `min_constant_pages` different pages show it, and
+    only if such text is the lesser part of the host's articles. So copies and revisions of one article prove nothing.
+    A subheading shares the fate of its section. A task aligns about `cohort_pages` pages or `cohort_bytes` of HTML
+    at a time, but every page is judged by the counts of its whole host. A host's only page is judged by its own
+    structure, and pages without a host count as one host. Null or empty HTML gives empty text, broken markup is
+    repaired, and a page may be of any length and depth. Every row gives one row, also with a null or repeated id; other
+    columns are dropped. An empty table gives an empty result.
     """
     pages = pages.select(
         F.col("page_id").cast("bigint"), F.col("url").cast("string"), text_or_empty("html").alias("html")
@@ -65,7 +81,7 @@ def extract_main_text(
     @F.arrow_udf("binary")
     def packed_texts(markup: pa.Array) -> pa.Array:
         pack = zstandard.ZstdCompressor(level=3).compress
-        texts = (list(_texts_of(token_stream(html.as_py()))) for html in markup)
+        texts = ([node[2] for node in token_stream(html.as_py()) if node[0] == TEXT] for html in markup)
         return pa.array([pack(marshal.dumps(each, 2)) for each in texts], pa.binary())
 
     @F.arrow_udf("string")
@@ -148,25 +164,25 @@ def _digest(text: str) -> int:
     return int.from_bytes(blake2b(text.encode(), digest_size=8).digest(), signed=True)
 
 
-def _outline(node: list, identify: Callable[[str], int | str]) -> list:
-    """A token stream with each text as `[TEXT, identity, linked characters, all characters]`."""
-    if node[0] == TEXT:
-        return [TEXT, identify(node[1]), node[2], len(node[1])]
-    return [node[0], node[1], [_outline(child, identify) for child in node[2]]]
+def _outline(stream: list[list], identify: Callable[[str], int | str]) -> list[list]:
+    """A token stream with each text as `[TEXT, parent, identity, linked characters, all characters]`."""
+    return [[*node[:2], identify(node[2]), node[3], len(node[2])] if node[0] == TEXT else node for node in stream]
 
 
-def _layout(element: list) -> list[str]:
-    """The kinds of box down to where a page first divides. Furniture and paragraphs come and go within a layout."""
-    boxes = [child for child in element[2] if child[0] != TEXT and child[1] not in (PARAGRAPH, HEADLINE, FURNITURE)]
-    return sorted({box[0] for box in boxes}) + (_layout(boxes[0]) if len(boxes) == 1 else [])
+def _children_of(outline: list[list]) -> list[list[int]]:
+    children = [[] for _ in outline]
+    for index in range(1, len(outline)):
+        children[outline[index][1]].append(index)
+    return children
 
 
-def _texts_of(element: list) -> Iterator[str]:
-    for child in element[2]:
-        if child[0] == TEXT:
-            yield child[1]
-        else:
-            yield from _texts_of(child)
+def _layout(outline: list[list]) -> list[str]:
+    """The kinds of box down to where a page first divides. Furniture and paragraphs come and go within a layout."""
+    children, boxes, kinds, passing = _children_of(outline), [0], [], (*TEXT_ROLES, FURNITURE)
+    while len(boxes) == 1:
+        boxes = [at for at in children[boxes[0]] if outline[at][0] != TEXT and outline[at][2] not in passing]
+        kinds += sorted({outline[at][0] for at in boxes})
+    return kinds
 
 
 def _lines(texts: list[str], places: list[int]) -> str:
@@ -175,11 +191,13 @@ def _lines(texts: list[str], places: list[int]) -> str:
 
 def _named_terms(term: Term, name: int) -> Iterator[tuple[Term, int]]:
     """A term and all below it, each named by its parent, its symbol and its rank among siblings with that symbol."""
-    yield term, name
-    ranks = Counter()
-    for child in term.terms:
-        ranks[child.symbol] += 1
-        yield from _named_terms(child, _digest(f"{name} {child.symbol} {ranks[child.symbol]}"))
+    waiting = [(term, name)]
+    while waiting:
+        (term, name), ranks = waiting.pop(), Counter()
+        yield term, name
+        for child in term.terms:
+            ranks[child.symbol] += 1
+            waiting.append((child, _digest(f"{name} {child.symbol} {ranks[child.symbol]}")))
 
 
 @dataclass(eq=False)
@@ -203,50 +221,85 @@ class Block(NamedTuple):
     length: int
     place: int
     box: Box
-    is_headline: bool
+    role: int
+
+    @property
+    def is_headline(self) -> bool:
+        return self.role == HEADLINE
 
 
 class Page:
     """A page's texts and elements, each with the term of the wrapper that matches it."""
 
-    def __init__(self, outline: list, wrapper: Term) -> None:
+    def __init__(self, outline: list[list], wrapper: Term) -> None:
         self.blocks: list[Block] = []
         self.boxes: list[Box] = []
-        self._bind(outline, wrapper, None, False)
+        terms, surroundings = {0: wrapper}, {-1: (None, PLAIN)}
+        for index, ((symbol, parent, *details), children) in enumerate(zip(outline, _children_of(outline))):
+            box, text_role = surroundings[parent]
+            if symbol == TEXT:
+                self.blocks.append(Block(terms[index], *details, len(self.blocks), box, text_role))
+                box.stop = len(self.blocks)
+                continue
+            if details[0] in TEXT_ROLES:
+                text_role = max(text_role, details[0])
+            else:
+                box = Box(terms[index], details[0], box, len(self.blocks), len(self.blocks))
+                self.boxes.append(box)
+            surroundings[index] = box, text_role
+            terms.update(zip(children, terms[index].align([outline[child] for child in children])))
+        for box in reversed(self.boxes[1:]):
+            box.parent.stop = max(box.parent.stop, box.stop)
+        self.mark_furniture(lambda _: False)
+
+    def mark_furniture(self, is_confirmed: Callable[[Box], bool]) -> None:
+        """Mark the elements that are declared as furniture, and the suspect ones that `is_confirmed`, with their parts.
+
+        An element that has the page's every headline is the article's, if it is an article element, is only suspect, or
+        has most of the text too, like a form around everything. A header's headline may be the site's name.
+        """
         for box in self.boxes[1:]:
-            is_mislabelled = box.role in (FURNITURE, HEADER) and self._holds_the_page(box)
-            box.is_furniture = box.parent.is_furniture or box.role == FURNITURE and not is_mislabelled
-            box.is_header = box.parent.is_header or box.role == HEADER and not is_mislabelled
             box.declared = box if box.role in (ARTICLE, MAIN) else box.parent.declared
+        titles = [0, *accumulate(block.is_headline for block in self.blocks)]
+        own_titles = [0, *accumulate(block.is_headline and block.box.role != HEADER for block in self.blocks)]
+        lengths = [0, *accumulate(block.length for block in self.blocks)]
+        linked = [0, *accumulate(block.linked for block in self.blocks)]
+
+        def is_mislabelled(box: Box) -> bool:
+            def inside(totals: list[int]) -> int:
+                return totals[box.stop] - totals[box.first]
+
+            has_most = 2 * inside(lengths) - inside(linked) > lengths[-1]
+            may_be_article = has_most or box.role == SUSPECT or box.term.symbol.startswith("article")
+            return may_be_article and inside(titles) > 0 and inside(own_titles) == own_titles[-1]
+
+        for box in self.boxes[1:]:
+            is_named = box.role == FURNITURE or box.role == SUSPECT and is_confirmed(box)
+            box.is_furniture = box.parent.is_furniture or is_named and not is_mislabelled(box)
+            box.is_header = box.parent.is_header or box.role == HEADER and not is_mislabelled(box)
 
     def content(self, first: int = 0, stop: int | None = None) -> list[Block]:
-        """The blocks of a range that lie in nothing declared as furniture. A header may only lend its headline."""
+        """The blocks of a range that lie in no furniture. A header may only lend its headline."""
         blocks = self.blocks[first:stop]
         return [
             block for block in blocks if not block.box.is_furniture and (block.is_headline or not block.box.is_header)
         ]
 
-    def _bind(self, element: list, term: Term, box: Box | None, is_headline: bool) -> None:
-        _, role, children = element
-        is_headline = is_headline or role == HEADLINE
-        if role not in (PARAGRAPH, HEADLINE):
-            box = Box(term, role, box, len(self.blocks))
-            self.boxes.append(box)
-        for child, child_term in zip(children, term.align(children)):
-            if child[0] == TEXT:
-                self.blocks.append(Block(child_term, *child[1:], len(self.blocks), box, is_headline))
-            else:
-                self._bind(child, child_term, box, is_headline)
-        box.stop = len(self.blocks)
+    def paragraph_excess(self) -> Counter:
+        """For each suspect element, the unlinked characters in paragraphs of its fullest part, less all its others.
 
-    def _holds_the_page(self, box: Box) -> bool:
-        """Whether an element has the page's every headline and most of its text, like a form around everything."""
-        inside = self.blocks[box.first : box.stop]
-        if not any(block.is_headline for block in inside):
-            return False
-        outside = self.blocks[: box.first] + self.blocks[box.stop :]
-        has_most = sum(block.length - block.linked for block in inside) > sum(block.length for block in outside)
-        return has_most and not any(block.is_headline for block in outside)
+        That is positive for a section of an article or a frame around one, but not for links, bare lines, or a list of
+        readers' comments that each have a box.
+        """
+        suspects, prose = [box for box in self.boxes if box.role == SUSPECT], Counter()
+        if not suspects:
+            return prose
+        lengths = [0, *accumulate(block.length for block in self.blocks)]
+        for block in self.blocks:
+            prose[block.box] += (block.length - block.linked) * (block.role in (PARAGRAPH, SUBHEADING))
+        for box in reversed(self.boxes[1:]):
+            prose[box.parent] = max(prose[box.parent], prose[box] * (box.role != FURNITURE))
+        return Counter({box: 2 * prose[box] - lengths[box.stop] + lengths[box.first] for box in suspects})
 
 
 class Cohort:
@@ -268,9 +321,21 @@ class Cohort:
         cohort.counted = list(compress(cohort.pages, members["is_counted"].to_pylist()))
         if totals:
             keys = zip(*totals.select(_COUNT_KEY).to_pydict().values())
-            cohort.totals.update(dict(zip(keys, totals["amount"].to_pylist())))
+            cohort.add_totals(dict(zip(keys, totals["amount"].to_pylist())))
         return cohort
 
+    def add_totals(self, totals: dict[tuple, int]) -> None:
+        self.totals.update(totals)
+        for page in self.pages:
+            if any(box.role == SUSPECT for box in page.boxes):
+                self._judge_suspects(page)
+
+    def _judge_suspects(self, page: Page) -> None:
+        """A suspect element that holds no prose on the host's pages is furniture, unless no paragraph would remain."""
+        page.mark_furniture(lambda box: self._total(_PARAGRAPH_EXCESS, box.term) < 0)
+        if not any(block.role == PARAGRAPH and not block.linked for block in page.content()):
+            page.mark_furniture(lambda _: False)
+
     def slot_counts(self) -> Counter:
         counts = Counter()
         for page in self.counted:
@@ -278,24 +343,38 @@ class Cohort:
             for slot, text, linked, length in {block[:4] for block in page.blocks}:
                 counts[_VALUE, self._names[slot], text] += 1
                 counts[_LINK_EXCESS, self._names[slot], _ANY_TEXT] += 2 * linked - length
+            for box, excess in page.paragraph_excess().items():
+                counts[_PARAGRAPH_EXCESS, self._names[box.term], _ANY_TEXT] += excess
         return counts
 
     def prose_counts(self) -> Counter:
-        """Constants are no prose, so `totals` must hold the slot counts by now."""
+        """Each element's own characters that are no links. Telling the constants needs the slot counts in `totals`."""
         counts = Counter()
         for page in self.counted:
-            for box, prose in self._prose_by_box(page).items():
-                counts[_PROSE, self._names[box.term], _ANY_TEXT] += prose
-                counts[_HOLDERS, self._names[box.term], _ANY_TEXT] += 1
+            content = page.content()
+            counts.update((_HOLDERS, self._names[box.term], _ANY_TEXT) for box in {block.box for block in content})
+            for block in content:
+                measure = _CONSTANT_PROSE if self._is_constant(block, min_pages=2) else _PROSE
+                counts[measure, self._names[block.box.term], _ANY_TEXT] += block.length - block.linked
         return counts
 
     def article_places(self, min_constant_pages: int) -> list[list[int]]:
-        def belongs(block: Block) -> bool:
-            is_link = 2 * block.linked > block.length and self._total(_LINK_EXCESS, block.slot) > 0
-            return (block.is_headline or not is_link) and not self._is_constant(block, min_constant_pages)
+        return [self._kept(page.content(*self._article_range(page)), min_constant_pages) for page in self.pages]
 
-        extracts = (page.content(*self._article_range(page)) for page in self.pages)
-        return [[block.place for block in blocks if belongs(block)] for blocks in extracts]
+    def _kept(self, blocks: list[Block], min_constant_pages: int) -> list[int]:
+        terms = {block.box.term for block in blocks}
+        varies = sum(self._total(_PROSE, term) - self._total(_CONSTANT_PROSE, term) for term in terms) > 0
+        places, section = [], set()
+        for block in reversed(blocks):
+            is_link = 2 * block.linked > block.length and self._total(_LINK_EXCESS, block.slot) > 0
+            is_template = varies and self._is_constant(block, min_constant_pages)
+            sort = "template" if is_template else "link" if is_link and not block.is_headline else "prose"
+            if block.role == SUBHEADING and section:
+                sort = "prose" if "prose" in section else "template"
+            if sort == "prose":
+                places.append(block.place)
+            section = set() if block.role == SUBHEADING else section | {sort}
+        return places[::-1]
 
     def _total(self, measure: int, term: Term, text: int | str = _ANY_TEXT) -> int:
         return self.totals.get((measure, self._names[term], text), 0)
@@ -304,13 +383,6 @@ class Cohort:
         pages = self._total(_VALUE, block.slot, block.text)
         return pages >= min_pages and pages >= _CONSTANT_SHARE * self._total(_FILLED, block.slot)
 
-    def _prose_by_box(self, page: Page) -> Counter:
-        """The characters in each element's own paragraphs that are neither links nor the same on all pages."""
-        prose = Counter()
-        for block in page.content():
-            prose[block.box] += 0 if self._is_constant(block, min_pages=2) else block.length - block.linked
-        return prose
-
     def _article_range(self, page: Page) -> tuple[int, int]:
         headlines = [
             place
@@ -321,7 +393,9 @@ class Cohort:
 
         def promise(box: Box) -> float:
             weight = _DECLARED_WEIGHT ** (bool(box.declared) + (box in after_headline))
-            return weight * (1 + self._total(_PROSE, box.term)) / max(1, self._total(_HOLDERS, box.term))
+            in_article = bool(box.declared) and box.declared.role == ARTICLE
+            prose = self._total(_PROSE, box.term) + in_article * self._total(_CONSTANT_PROSE, box.term)
+            return weight * (1 + prose) / max(1, self._total(_HOLDERS, box.term))
 
         body = max(dict.fromkeys(block.box for block in page.content()), key=promise, default=None)
         if body is None:
@@ -334,20 +408,3 @@ class Cohort:
 
     def _is_site_name(self, headline: Block) -> bool:
         return headline.box.is_header and not headline.box.declared or self._is_constant(headline, min_pages=2)
-
-
-class Site(Cohort):
-    """All pages of a host as one cohort, for token streams that are at hand in one process."""
-
-    def __init__(self, streams: list[list]) -> None:
-        super().__init__([_outline(stream, str) for stream in streams])
-        self.counted = list({tuple(block.text for block in page.content()): page for page in self.pages}.values())
-        for page in self.counted:
-            for slot, text in {block[:2] for block in page.blocks}:
-                slot.values[text] += 1
-        self.totals.update(self.slot_counts())
-        self.totals.update(self.prose_counts())
-
-    def articles(self, min_constant_pages: int) -> list[str]:
-        texts = ([block.text for block in page.blocks] for page in self.pages)
-        return list(map(_lines, texts, self.article_places(min_constant_pages)))

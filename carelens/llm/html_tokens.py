@@ -1,18 +1,24 @@
 """Raw HTML as a well-nested stream of block tags and texts, which is what wrappers are inferred from.
 
-An element is `[symbol, role, children]` and a text is `[TEXT, text, linked characters]`: plain lists, since they are
-serialised for a shuffle. Inline markup leaves only its text, and scripts, styles and comments leave nothing.
+A stream is a flat list in page order, so that no depth of nesting needs recursion. An element is
+`[symbol, index of its parent, role]`, the first being the page itself, and a text is
+`[TEXT, index of its parent, text, linked characters]`: plain lists, since they are serialised for a shuffle. Inline
+markup leaves only its text, and scripts, styles and comments leave nothing.
 """
 
 import re
+from collections import Counter
 from html import unescape
 
 TEXT = "#text"
-PLAIN, PARAGRAPH, HEADLINE, ARTICLE, MAIN, HEADER, FURNITURE = range(7)
+# An element is suspect if its name hints at furniture without saying so. What it holds across its host then decides.
+PLAIN, PARAGRAPH, SUBHEADING, HEADLINE, ARTICLE, MAIN, HEADER, SUSPECT, FURNITURE = range(9)
+TEXT_ROLES = (PARAGRAPH, SUBHEADING, HEADLINE)
 
 _ROLE_OF_TAG = {
     **dict.fromkeys("div section center details hgroup table thead tbody tfoot tr td th".split(), PLAIN),
-    **dict.fromkeys("p h2 h3 h4 h5 h6 pre blockquote ul ol li dl dt dd".split(), PARAGRAPH),
+    **dict.fromkeys("h2 h3 h4 h5 h6".split(), SUBHEADING),
+    **dict.fromkeys("p pre blockquote ul ol li dl dt dd".split(), PARAGRAPH),
     **dict.fromkeys("figure figcaption caption summary address".split(), PARAGRAPH),
     **dict.fromkeys("nav menu aside footer form fieldset dialog".split(), FURNITURE),
     "h1": HEADLINE,
@@ -30,13 +36,28 @@ _CLOSES["tr"] = {"td", "th", "tr"}
 # Words in a class, id or ARIA role that name a part of the page other than the article.
 FURNITURE_WORDS = frozenset(
     """
-    nav navbar navigation menu menubar breadcrumb breadcrumbs pagination pager toolbar topbar search
-    footer contentinfo copyright sidebar aside complementary widget related recommended trending tags
-    notice alert dialog modal popup cookie cookies consent gdpr newsletter subscribe signup login share sharing social
-    ad ads advert adverts advertisement advertising banner promo sponsor sponsored
-    comment comments reply replies discussion
+    nav navbar menubar breadcrumb breadcrumbs pager topbar footer contentinfo sidebar aside complementary
+    gdpr signup ad ads advert adverts advertisement promo sponsored comment comments replies
     """.split()
 )
+# Words that often do, but may as well be the subject of an article's section.
+AMBIGUOUS_WORDS = frozenset(
+    """
+    navigation menu pagination toolbar search copyright widget related recommended trending tags
+    notice alert dialog modal popup cookie cookies consent newsletter subscribe login share sharing social
+    advertising banner sponsor reply discussion
+    """.split()
+)
+# Words that only say where such a part stands or what shape it has.
+LAYOUT_WORDS = frozenset(
+    """
+    top bottom left right side main primary secondary inline site page post posts article articles reader user
+    area bar block body box buttons container content form item links list section slot text unit wrap wrapper
+    """.split()
+)
+_HEADER_WORDS = frozenset(["header", "masthead"])
+_LISTED = FURNITURE_WORDS | AMBIGUOUS_WORDS
+_HINTS = _LISTED | _HEADER_WORDS
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -46,26 +67,35 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-# As in browsers, deeper elements are flattened into their ancestor. Their text stays.
-_MAX_DEPTH = 200
+
+
+def _words_of(name: str) -> set[str]:
+    return {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", name)} - LAYOUT_WORDS
 
 
 def describe_tag(tag: str, attribute_text: str) -> tuple[str, int]:
-    """The symbol under which an element is aligned, and the role that its tag and attributes declare."""
+    """The symbol under which an element is aligned, and the role that its tag and attributes declare.
+
+    A name declares furniture only if it says nothing else: `comment-list` does, and `has-comments` does not. The id of
+    a heading or section is usually made from its title.
+    """
     role = FURNITURE if tag in _CONTROLS else _ROLE_OF_TAG.get(tag, PLAIN)
     if not attribute_text:
         return tag, role
     attributes = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attribute_text)}
-    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-    words = {word.lower() for word in re.findall(r"[A-Z]?[a-z]+|[A-Z]+", names)}
+    title = attributes.pop("id", "") if tag == "section" or role in (SUBHEADING, HEADLINE) else ""
+    names = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+    named, titled = list(map(_words_of, names)), _words_of(title)
     is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
-    if is_hidden or words & FURNITURE_WORDS and role != MAIN:
-        role = FURNITURE
-    elif role == PLAIN and words & {"header", "masthead"}:
-        role = HEADER
+    if is_hidden or any(words and words <= _LISTED for words in named) or titled and titled <= FURNITURE_WORDS:
+        role = role if role == MAIN and not is_hidden else FURNITURE
     elif attributes.get("role") == "main":
         role = MAIN
-    first_name = re.sub(r"[^A-Za-z_-]", "", "".join(names.split()[:1]))
+    elif role == PLAIN and any(words and words <= _HEADER_WORDS for words in named):
+        role = HEADER
+    elif role == PLAIN and titled.union(*named) & _HINTS:
+        role = SUSPECT
+    first_name = re.sub(r"[^A-Za-z_-]", "", "".join(names[:1]))
     return f"{tag}.{first_name}" if first_name else tag, role
 
 
@@ -73,9 +103,9 @@ class _StreamBuilder:
     """Repairs missing end tags while it nests the tokens."""
 
     def __init__(self) -> None:
-        self.root = ["page", PLAIN, []]
-        self._tags, self._open = [""], [self.root]
-        self._pieces, self._linked, self._in_link = [], 0, False
+        self.nodes = [["page", -1, PLAIN]]
+        self._tags, self._open, self._open_counts = [""], [0], Counter()
+        self._pieces, self._linked, self._in_link, self._in_code = [], 0, False, False
         self._muted_tag, self._muted_count, self._muted_depth = "", 0, 0
 
     def text(self, text: str) -> None:
@@ -90,53 +120,62 @@ class _StreamBuilder:
             self.end_block()
             while self._tags[-1] == "p" or self._tags[-1] in _CLOSES.get(tag, ()):
                 self._close()
-            if len(self._open) < _MAX_DEPTH:
-                element = [*describe_tag(tag, attributes), []]
-                self._append(element)
-                self._tags.append(tag)
-                self._open.append(element)
+            self._append(*describe_tag(tag, attributes))
+            self._tags.append(tag)
+            self._open.append(len(self.nodes) - 1)
+            self._open_counts[tag] += 1
         elif tag in _BREAKS:
             self.end_block()
         elif self._muted_count:
             self._muted_count += tag == self._muted_tag
-        elif tag not in _WITHOUT_CONTENT and describe_tag(tag, attributes)[1] == FURNITURE:
+        elif self._is_inline_furniture(tag, attributes):
             self._muted_tag, self._muted_count, self._muted_depth = tag, not attributes.endswith("/"), len(self._open)
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
+        elif tag == "code":
+            self._in_code = True
 
     def end(self, tag: str) -> None:
         if tag in _ROLE_OF_TAG:
             self.end_block()
-            self._in_link = False
-            while tag in self._tags and self._close() != tag:
+            self._in_link = self._in_code = False
+            while self._open_counts[tag] and self._close() != tag:
                 pass
         elif self._muted_count and tag == self._muted_tag:
             self._muted_count -= 1
         elif tag == "a":
             self._in_link = False
+        elif tag == "code":
+            self._in_code = False
 
     def end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                self._append([TEXT, text, min(self._linked, len(text))])
+                self._append(TEXT, text, min(self._linked, len(text)))
             self._pieces, self._linked = [], 0
 
-    def _append(self, node: list) -> None:
-        parent = self._open[-1]
+    def _is_inline_furniture(self, tag: str, attributes: str) -> bool:
+        """Within program text, names such as `comment` are those of a highlighter."""
+        is_code = self._in_code or self._open_counts["pre"]
+        return tag not in _WITHOUT_CONTENT and describe_tag(tag, "" if is_code else attributes)[1] == FURNITURE
+
+    def _append(self, symbol: str, *details: object) -> None:
+        parent = self.nodes[self._open[-1]]
         # Nameless boxes are told apart by what they begin with.
-        if not parent[2] and parent[0] in ("div", "section", "td"):
-            parent[0] += f"/{node[0]}"
-        parent[2].append(node)
+        if parent is self.nodes[-1] and parent[0] in ("div", "section", "td"):
+            parent[0] += f"/{symbol}"
+        self.nodes.append([symbol, self._open[-1], *details])
 
     def _close(self) -> str:
         self._open.pop()
         if len(self._open) < self._muted_depth:
             self._muted_count = 0
+        self._open_counts[self._tags[-1]] -= 1
         return self._tags.pop()
 
 
-def token_stream(html: str) -> list:
-    """The page as one element. Texts have their character references decoded and their white space collapsed."""
+def token_stream(html: str) -> list[list]:
+    """The page's elements and texts, with character references decoded and white space collapsed."""
     builder, parts = _StreamBuilder(), _MARKUP.split(html.removeprefix("\ufeff"))
     builder.text(parts[0])
     for is_end, tag, attributes, text in zip(parts[2::5], parts[3::5], parts[4::5], parts[5::5]):
@@ -147,4 +186,4 @@ def token_stream(html: str) -> list:
         if text:
             builder.text(text)
     builder.end_block()
-    return builder.root
+    return builder.nodes

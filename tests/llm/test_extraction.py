@@ -1,13 +1,14 @@
 """The sites and their pages are made up for the tests."""
 
 import html
+import random
 import re
 
 import pytest
 from hypothesis import given, settings, strategies
 
 from carelens.llm import queries
-from carelens.llm.extraction import Site, extract_main_text
+from carelens.llm.extraction import Cohort, _outline, extract_main_text
 from carelens.llm.html_tokens import token_stream
 from carelens.llm.wrappers import Term
 from tests.llm.support import by_id, prose
@@ -32,6 +33,23 @@ LAYOUTS = {
 }
 
 
+class Site(Cohort):
+    """All pages of a host as one cohort, without Spark."""
+
+    def __init__(self, streams: list[list]) -> None:
+        super().__init__([_outline(stream, str) for stream in streams])
+        self.counted = list({tuple(block.text for block in each.content()): each for each in self.pages}.values())
+        for each in self.counted:
+            for slot, text in {block[:2] for block in each.blocks}:
+                slot.values[text] += 1
+        self.add_totals(self.slot_counts())
+        self.add_totals(self.prose_counts())
+
+    def articles(self, min_constant_pages: int) -> list[str]:
+        chosen = zip(self.pages, self.article_places(min_constant_pages))
+        return ["\n".join(each.blocks[place].text for place in places) for each, places in chosen]
+
+
 def page(layout: str, seed: int) -> tuple[str, str]:
     """A page and its article. Now and then the article is far shorter than the comments."""
     title, *paragraphs = (
@@ -112,6 +130,63 @@ def test_a_page_is_judged_by_its_whole_host_however_that_is_split(spark, cohort_
     assert found == [text for *_, text in cases]
 
 
+# Frames around an article, parts of one with the lines that they add to it, and furniture that may stand within it.
+FRAMES = [
+    '<article class="post has-comments">{}</article>',
+    '<article class="post tag-social category-advertising">{}</article>',
+    '<article class="post social">{}</article>',
+    '<div class="entry with-comments">{}</div>',
+    '<div class="content has-sidebar"><main>{}</main></div>',
+]
+PARTS = [
+    ('<section id="discussion"><h2>Discussion</h2><p>{0}</p></section>', "Discussion\n{0}"),
+    ('<h2 id="related-work">{1}</h2><p>{0}</p>', "{1}\n{0}"),
+    ('<h2><a href="#here">{1}</a></h2><p>{0}</p>', "{1}\n{0}"),
+    ("<h2>Ingredients</h2><ul><li>{1}<li>{0}</ul>", "Ingredients\n{1}\n{0}"),
+    ('<p>{0} <span class="hljs-comment">{1}</span></p>', "{0} {1}"),
+    ('<pre>{0} <span class="token comment">{1}</span></pre>', "{0} {1}"),
+]
+INTRUDERS = [
+    '<div class="vendor-ad-box">{0}</div>',
+    '<h3>Share this</h3><ul><li><a href="/a">{0}</a></ul>',
+    '<div id="acme-comments">' + "<div><b>reader</b><p>{0}</p></div>" * 3 + "</div>",
+]
+
+
+def generated_site(seed: int, pages: int, depth: int = 0) -> list[tuple[str, str, str]]:
+    """The URL, markup and article of each page of a site with a template of its own."""
+    chance = random.Random(seed)
+    outer, parts, intruder = FRAMES[seed % len(FRAMES)], chance.sample(PARTS, 3), chance.choice(INTRUDERS)
+    site = []
+    for number in range(pages):
+        title, lead, *texts = (prose(chance.randrange(10**9), words) for words in (5, 90, 9, *[30, 3] * 3))
+        filled = [[form.format(*texts[2 * n + 1 : 2 * n + 3]) for form in part] for n, part in enumerate(parts)]
+        body = f"<h1>{title}</h1><p>{lead}</p>{''.join(markup for markup, _ in filled)}{intruder.format(texts[0])}"
+        top = '<header><h1>Site</h1></header><nav><a href="/">Home</a></nav>'
+        markup = f"{'<div>' * depth}{top}{outer.format(body)}<footer>{texts[0]}</footer>"
+        site.append((f"//site{seed}.example/{number}", markup, "\n".join([title, lead, *(text for _, text in filled)])))
+    return site
+
+
+def assert_extracted(spark, cases: list[tuple[str, str, str]]) -> None:
+    pages = frame(spark, [(number, url, markup) for number, (url, markup, _) in enumerate(cases)], PAGES)
+    assert by_id(extract_main_text(pages), "text", key="page_id") == [text for *_, text in cases]
+
+
+def test_generated_sites_of_any_size_and_depth_give_their_known_articles(spark):
+    shapes = [(pages, depth) for pages in (1, 4, 5, 8) for depth in (0, 0, 1, 150, 250, 3000)] * 3
+    assert_extracted(spark, [case for seed, shape in enumerate(shapes) for case in generated_site(seed, *shape)])
+
+
+def test_revisions_of_one_article_keep_its_text_however_many_there_are(spark):
+    def revision(revisions: int, number: int) -> tuple[str, str, str]:
+        lines = ["One title", prose(1, 80), prose(2, 80), f"Revision {number}"]
+        body = "<h1>{}</h1><p>{}</p><p>{}</p><p>{}</p>".format(*lines)
+        return f"//r{revisions}.example", f"<article>{body}</article><div>{prose(number, 60)}</div>", "\n".join(lines)
+
+    assert_extracted(spark, [revision(revisions, number) for revisions in (4, 5, 40) for number in range(revisions)])
+
+
 def test_repeated_rows_stay_and_an_empty_table_is_empty(spark):
     pages = [(None, "u", "<p>a", "x", 1), (1, "u", "<p>b", "x", 1), (1, "u", "<p>b", "y", 2), (1, "u", "<p>c", None, 3)]
     pages = frame(spark, pages, f"{PAGES}, text string, copies int").coalesce(1)
