@@ -6,15 +6,16 @@ consistently: wherever the item repeats a value the document does too, and the o
 same wording does not. Everything here is a built-in Spark function.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.llm.corpus import KeyedDocuments, text_or_empty, unpack_row
-from carelens.operators.joins import skew_join
+from carelens.operators.joins import join_dimension, skew_join
 from carelens.operators.rows import spread, with_column_once
 from carelens.sources.storage import materialize, staged
 
@@ -38,22 +39,33 @@ UNIT_WORDS = [
 # Template symbols. Any other word is its own 64-bit hash.
 NUMBER, NAME, UNIT = 1, 2, 3
 
+# Scripts without spaces between their words are read one character at a time: Thai, Lao, Burmese, Khmer, kana and Han.
+# The first range only spares other letters the test against them all.
+_UNSPACED = (
+    r"[\u0E00-\x{323AF}&&"
+    r"[\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\uF900-\uFAFF\x{20000}-\x{323AF}]]"
+)
 _TOKEN = r"[\p{L}\p{M}]+|[0-9]+(?:[.,][0-9]+)*+"
+_HITS_AT_ONCE = 1 << 16
+_STOCK_PHRASE_USES = 16
 
 
 @dataclass(frozen=True)
 class Matching:
     """A document holds an item if windows of `window` tokens cover `min_tokens` of it, or all of a shorter one.
 
-    Items under `min_item_tokens` cannot be told from everyday phrases and match nothing. Nor can a passage with fewer
-    fixed words in all than a third of a window, such as a row of numbers, so it counts only where it is unchanged. Up
-    to `max_broadcast_seeds` window hashes of the benchmark are broadcast to thin out the documents' windows; beyond
+    Some passages say too little to be known by their template, and count only where their words are unchanged: items
+    under `min_template_tokens`, and those with fewer fixed words than a third of a window, such as a row of numbers. An
+    item under `min_phrase_tokens` is an everyday phrase, and counts only where it is the whole document.
+
+    Up to `max_broadcast_seeds` window hashes of the benchmark are broadcast to thin out the documents' windows; beyond
     that, all are shuffled.
     """
 
     window: int = 8
     min_tokens: int = 13
-    min_item_tokens: int = 5
+    min_template_tokens: int = 5
+    min_phrase_tokens: int = 3
     max_broadcast_seeds: int = 8_000_000
 
 
@@ -63,7 +75,7 @@ def flag_contamination(docs: DataFrame, benchmark: DataFrame, matching: Matching
     The last tells that some item was found with other slot values. Letter case and punctuation do not matter. The
     benchmark has `item_id` and `text`; an item with a null id contaminates but is not listed. Null and empty texts
     match nothing, on either side. Null and repeated ids and repeated rows are judged by their own text. An empty
-    benchmark flags nothing, and an empty table gives an empty result.
+    benchmark flags nothing, and an empty table gives an empty result. Very long texts and items are compared whole.
     """
     keyed = KeyedDocuments.of(docs)
     return unpack_row(
@@ -82,81 +94,111 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, matching: Matching
     return unpack_row(skew_join(keyed.rows, found, "row_key", "left_anti"))
 
 
-def _with_words(texts: DataFrame) -> DataFrame:
-    """Replace `text` by its `tokens`, and those in lower case as `words`."""
-    sharp_s_spelt_out = F.replace(text_or_empty(), F.lit("ß"), F.lit("ss"))
-    tokens = with_column_once(texts, "tokens", F.regexp_extract_all(sharp_s_spelt_out, F.lit(_TOKEN), 0)).drop("text")
-    return with_column_once(tokens, "words", F.transform("tokens", lambda token: F.lower(token)))
+def _with_templates(texts: DataFrame) -> DataFrame:
+    """Replace `text` by its `words` in lower case and by two templates, with one symbol for each word.
 
+    In `template` any capitalised word is a name. In `caseless` none is, so letter case cannot change it.
+    """
+    text = F.replace(text_or_empty(), F.lit("ß"), F.lit("ss"))
+    may_be_unspaced = F.octet_length("text") > F.length("text")
+    text = F.when(may_be_unspaced, F.regexp_replace(text, _UNSPACED, " $0 ")).otherwise(text)
 
-def _template(with_names: bool) -> Column:
-    """One symbol per token. A name is any capitalised word, so text in a single case has none."""
+    def typed(word: Column) -> Column:
+        is_number = (F.ascii(word) <= ord("9")) | word.isin(NUMBER_WORDS)
+        return F.when(is_number, NUMBER).when(word.isin(UNIT_WORDS), UNIT).otherwise(F.xxhash64(word))
 
-    def symbol(token: Column, word: Column) -> Column:
-        starts_with_digit = F.ascii(word) <= ord("9")
-        typed = F.when(starts_with_digit | word.isin(NUMBER_WORDS), NUMBER).when(word.isin(UNIT_WORDS), UNIT)
-        if with_names:
-            typed = typed.when((token != word) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}"), NAME)
-        return typed.otherwise(F.xxhash64(word))
+    def named(symbol: Column, place: Column) -> Column:
+        token = F.get("tokens", place)
+        is_name = (token != F.get("words", place)) & ~_is_slot(symbol) & token.rlike(r"^\p{Lu}\p{M}*\p{Ll}")
+        return F.when(is_name, NAME).otherwise(symbol)
 
-    return F.zip_with("tokens", "words", symbol)
+    rows = with_column_once(texts, "tokens", F.regexp_extract_all(text, F.lit(_TOKEN), 0)).drop("text")
+    rows = with_column_once(rows, "words", F.transform("tokens", lambda token: F.lower(token)))
+    rows = with_column_once(rows, "caseless", F.transform("words", typed))
+    return with_column_once(rows, "template", F.transform("caseless", named)).drop("tokens")
 
 
 def _is_slot(symbol: Column) -> Column:
     return symbol.isin(NUMBER, NAME, UNIT)
 
 
-def _with_template(texts: DataFrame) -> DataFrame:
-    return with_column_once(_with_words(texts), "template", _template(with_names=True))
-
-
 def _with_positions(templates: DataFrame, width: Column | int) -> DataFrame:
     """One row per `position` at which a window starts."""
     last = F.size("template") - width
     return templates.withColumn("position", F.explode(F.when(last >= 0, F.sequence(F.lit(0), last))))
 
 
-def _seed(width: int) -> Column:
-    """The hash of the `width` symbols from `position`.
+def _seeds(width: int, matching: Matching) -> list[Column]:
+    """The hashes of the `width` symbols from `position`, in each template.
 
     A window of nothing but slots is hashed by its words. A changed one is reached from its passage's fixed words.
     """
-    symbols = [F.get("template", F.col("position") + step) for step in range(width)]
-    by_words = F.xxhash64(F.slice("words", F.col("position") + 1, width))
-    return F.when(reduce(and_, map(_is_slot, symbols)), by_words).otherwise(F.xxhash64(*symbols))
+    by_words = F.xxhash64(*[F.get("words", F.col("position") + step) for step in range(width)])
+    if width < matching.min_phrase_tokens:
+        return [F.when(F.size("words") == width, by_words)]
+    if width < matching.min_template_tokens:
+        return [by_words]
+    windows = [[F.get(name, F.col("position") + step) for step in range(width)] for name in ("template", "caseless")]
+    return [F.when(reduce(and_, map(_is_slot, each)), by_words).otherwise(F.xxhash64(*each)) for each in windows]
+
+
+def _needed_tokens(matching: Matching) -> Column:
+    return F.least("item_tokens", F.lit(matching.min_tokens))
 
 
 def _item_templates(benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """The benchmark's templates, with and without name slots, each with the `width` of its windows."""
-    items = benchmark.select("item_id", F.xxhash64("text").alias("item_key"), "text").distinct()
-    items = _with_words(items).withColumn("item_tokens", F.size("words"))
-    items = items.where(F.col("item_tokens") >= matching.min_item_tokens)
-    templates = items.withColumn("template", F.explode(F.array_distinct(F.array(_template(True), _template(False)))))
-    return materialize(templates.drop("tokens").withColumn("width", F.least("item_tokens", F.lit(matching.window))))
+    """The benchmark's templates, each item with the `width` of its windows."""
+    items = _with_templates(benchmark.select("item_id", F.xxhash64("text").alias("item_key"), "text").distinct())
+    items = items.withColumn("item_tokens", F.size("words")).where(F.col("item_tokens") > 0)
+    return materialize(items.withColumn("width", F.least("item_tokens", F.lit(matching.window))))
+
+
+def _item_seeds(items: DataFrame, widths: list[int], matching: Matching) -> DataFrame:
+    """Each `seed` of each item, with its `item_position` and whether it `leads` to the item.
+
+    A stock phrase, which many items share, points to none of them. So its seeds do not lead to an item, within the one
+    stretch of the item that is most shared. That stretch is too short to make a match by itself.
+    """
+    own_seeds = F.coalesce(*[F.when(F.col("width") == width, F.array(*_seeds(width, matching))) for width in widths])
+    reach = (_needed_tokens(matching) - F.col("width")).alias("reach")
+    seeds = _with_positions(items, F.col("width")).withColumn("seed", F.explode(own_seeds))
+    seeds = materialize(seeds.select("seed", "item_key", "item_tokens", "position", reach).distinct())
+
+    stretch = Window.partitionBy("item_key").orderBy("position")
+    stretch = stretch.rangeBetween(0, max(matching.min_tokens - matching.window - 1, 0))
+    seeds = skew_join(seeds, seeds.groupBy("seed").count(), "seed").withColumn("sharers", F.sum("count").over(stretch))
+    start = F.max_by("position", F.struct("sharers", -F.col("position"))).over(Window.partitionBy("item_key"))
+    leads = (F.col("count") < _STOCK_PHRASE_USES) | ~(F.col("position") - start).between(0, F.col("reach") - 1)
+    position = F.col("position").alias("item_position")
+    return materialize(seeds.select("seed", "item_key", "item_tokens", position, leads.alias("leads")))
 
 
 def _hits(texts: DataFrame, items: DataFrame, matching: Matching) -> DataFrame:
-    """Per document, the items that it shares a window with, each with the `offset` at which it would begin there."""
+    """The documents and items that may match, with each `offset` at which a shared window would have the item begin."""
     widths = sorted(items.agg(F.collect_set("width")).first()[0]) or [matching.window]
-    own_seed = F.coalesce(*[F.when(F.col("width") == width, _seed(width)) for width in widths])
-    seeds = materialize(
-        _with_positions(items, F.col("width"))
-        .select(own_seed.alias("seed"), "item_key", "item_tokens", F.col("position").alias("item_position"))
-        .distinct()
-    )
-    windows = _with_positions(_with_template(texts), widths[0])
-    windows = windows.select("row_key", "position", F.explode(F.array(*map(_seed, widths))).alias("seed"))
-    if seeds.count() <= matching.max_broadcast_seeds:
-        windows = skew_join(windows, F.broadcast(seeds.select("seed")), "seed", "left_semi")
-    hit = F.struct("item_key", "item_tokens", (F.col("position") - F.col("item_position")).alias("offset"))
-    joined = skew_join(windows, seeds, "seed", "inner")
-    return materialize(joined.groupBy("row_key").agg(F.collect_set(hit).alias("hits")))
+    seeds = _item_seeds(items, widths, matching)
+    known = seeds.select("seed").distinct()
+    known = F.broadcast(known) if seeds.count() <= matching.max_broadcast_seeds else known
+    own_seeds = F.explode(F.array(*[seed for width in widths for seed in _seeds(width, matching)]))
+    windows = _with_positions(_with_templates(texts), widths[0]).select("row_key", "position", own_seeds.alias("seed"))
+    windows = materialize(skew_join(windows, known, "seed", "left_semi"))
+
+    led = skew_join(windows, seeds.where("leads"), "seed", "inner")
+    further = skew_join(led.select("row_key", "item_key").distinct(), seeds.where("NOT leads"), "item_key", "inner")
+    hits = led.unionByName(skew_join(further, windows, ["row_key", "seed"], "inner"))
+    offset = (F.col("position") - F.col("item_position")).alias("offset")
+    return materialize(hits.select("row_key", "item_key", "item_tokens", offset).distinct())
 
 
 def _passages(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
     """For each hit, the whole item beside the document's `template` and `words` at the same places."""
     texts, items = spread(texts, "row_key"), _item_templates(benchmark, matching)
-    suspects = _with_template(skew_join(texts, _hits(texts, items, matching), "row_key", "inner"))
+    hits, hit = _hits(texts, items, matching), F.struct("item_key", "item_tokens", "offset")
+    # A document is read again once for each bounded share of its hits.
+    shares = hits.groupBy("row_key").agg(F.ceil(F.count("*") / _HITS_AT_ONCE).alias("shares"))
+    hits = skew_join(hits, shares, "row_key", "inner").groupBy("row_key", F.pmod(F.hash(hit), "shares"))
+    hits = materialize(hits.agg(F.collect_list(hit).alias("hits")).select("row_key", "hits"))
+    suspects = _with_templates(join_dimension(texts, hits, "row_key", "inner"))
     overhang = F.greatest(-F.col("offset"), F.lit(0))
 
     def beside_item(column: str) -> Column:
@@ -169,10 +211,9 @@ def _passages(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> Dat
     return skew_join(passages, items, "item_key", "inner")
 
 
-def _covered(ours: Column | str, theirs: Column | str) -> Column:
-    """The places at which two arrays agree for at least `width` entries in a row."""
-    agreements = F.zip_with(ours, theirs, lambda our, their: our.eqNullSafe(their))
-    breaks = F.array_compact(F.transform(agreements, lambda agrees, place: F.when(~agrees, place)))
+def _covered(agrees: Callable[[Column], Column]) -> Column:
+    """The places of an item that lie in a row of at least `width` at which it agrees with the passage."""
+    breaks = F.filter(F.sequence(F.lit(0), F.col("item_tokens") - 1), lambda place: ~agrees(place))
     runs = F.zip_with(
         F.concat(F.array(F.lit(-1)), breaks),
         F.concat(breaks, F.array("item_tokens")),
@@ -181,47 +222,37 @@ def _covered(ours: Column | str, theirs: Column | str) -> Column:
     return F.flatten(F.array_compact(runs))
 
 
-def _pairs(template: str, words: str) -> Column:
-    return F.zip_with(template, words, lambda symbol, word: F.struct(symbol.alias("symbol"), word.alias("word")))
+def _same_word(place: Column) -> Column:
+    return F.get("item_words", place).eqNullSafe(F.get("words", place))
 
 
-def _union(arrays: Column | str) -> Column:
-    """Aggregate: the distinct entries of all arrays. Here they describe one item, whose length bounds them."""
-    return F.array_distinct(F.flatten(F.collect_set(arrays)))
+def _same_word_or_slot(place: Column) -> Column:
+    return _same_word(place) | F.get("item_template", place).eqNullSafe(F.get("template", place))
 
 
 @staged
 def _findings(texts: DataFrame, benchmark: DataFrame, matching: Matching) -> DataFrame:
-    """One row per contaminated document."""
-    item = ["row_key", "item_id", "item_key", "item_tokens"]
-    passages = with_column_once(
-        _passages(texts, benchmark, matching), "by_template", _covered("item_template", "template")
-    )
-    fixed = F.filter("by_template", lambda place: ~_is_slot(F.get("item_template", place)))
+    """One row per contaminated document. A word that is a name on one side only is a fixed word in another case."""
+    passages = with_column_once(_passages(texts, benchmark, matching), "by_template", _covered(_same_word_or_slot))
     slots = F.transform(
-        F.array_except("by_template", fixed),
+        F.filter("by_template", lambda at: _is_slot(F.get("item_template", at)) & _is_slot(F.get("template", at))),
         lambda place: F.struct(*[F.get(name, place).alias(name) for name in ("item_words", "words")]),
     )
-    # An item's two templates describe one passage, whose slots must be consistent in both.
-    passages = passages.groupBy(*item, "width", "offset").agg(
-        _union("by_template").alias("by_template"),
-        _union(_covered(_pairs("item_template", "item_words"), _pairs("template", "words"))).alias("verbatim"),
-        _union(slots).alias("slots"),
-        F.size(_union(fixed)).alias("fixed_words"),
-    )
+    passages = with_column_once(passages, "slots", slots)
 
-    def has_no_repeats(values: str) -> Column:
-        return F.size(F.array_distinct(values)) == F.size(values)
+    def has_no_repeats(side: str) -> Column:
+        return F.size(F.array_distinct(f"slots.{side}")) == F.size(F.array_distinct("slots"))
 
-    is_consistent = has_no_repeats("slots.item_words") & has_no_repeats("slots.words")
-    fits = is_consistent & (3 * F.col("fixed_words") >= F.col("width"))
+    fixed_words = F.size("by_template") - F.size("slots")
+    fits = has_no_repeats("item_words") & has_no_repeats("words") & (3 * fixed_words >= F.col("width"))
     is_changed = F.exists("slots", lambda slot: slot["item_words"] != slot["words"])
-    items = passages.groupBy(*item).agg(
-        F.size(_union(F.when(fits, F.col("by_template")).otherwise(F.col("verbatim")))).alias("matched"),
+    # These are runs of places within one item, whose length bounds them.
+    covered = F.collect_set(F.when(fits, F.col("by_template")).otherwise(_covered(_same_word)))
+    items = passages.groupBy("row_key", "item_id", "item_key", "item_tokens").agg(
+        F.size(F.array_distinct(F.flatten(covered))).alias("matched"),
         F.bool_or(fits & is_changed).alias("reparameterised"),
     )
-    found = items.where(F.col("matched") >= F.least("item_tokens", F.lit(matching.min_tokens)))
-    return found.groupBy("row_key").agg(
+    return items.where(F.col("matched") >= _needed_tokens(matching)).groupBy("row_key").agg(
         F.sort_array(F.collect_set("item_id")).alias("item_ids"),
         F.max("matched").alias("matched_tokens"),
         F.bool_or("reparameterised").alias("reparameterised"),

@@ -1,8 +1,9 @@
+import random
 import re
 
 import pytest
 
-from carelens.llm import queries
+from carelens.llm import decontamination, queries
 from carelens.llm.decontamination import Matching, drop_contaminated, flag_contamination
 from tests.llm.support import by_id, numbered, prose
 from tests.support import frame, read_rows, records
@@ -65,6 +66,88 @@ def test_questions_dense_with_slots_are_found_whatever_else_the_benchmark_holds(
     assert by_id(drop_contaminated(docs, benchmark), "text") == [text for text, found in cases.items() if not found]
 
 
+def test_case_length_and_script_hide_no_copy(spark):
+    # These questions are made up for the test.
+    long = "a farmer plants rows of beans and asks how long they will take to grow"
+    chinese = "小明有{}个苹果，他给了小红{}个，请问小明还剩下多少个苹果？"
+    items = ["why does the moon look larger near the horizon", long, "name the largest ocean"]
+    items += [chinese.format(5, 2), "yes"]
+    cases = {
+        "Why does the moon look larger near the horizon?": [0],
+        f"{prose(1, 9)} {long.title()}": [1],
+        f"{prose(2, 9)} Name the largest ocean. {prose(3, 9)}": [2],
+        "name the largest river": [],
+        f"题目如下{chinese.format(5, 2)}答案": [3],
+        chinese.format(9, 4): [3],
+        "Yes.": [4],
+        "yes it does": [],
+    }
+    benchmark = frame(spark, list(enumerate(items)), "item_id bigint, text string")
+    assert by_id(flag_contamination(numbered(spark, list(cases)), benchmark), "item_ids") == list(cases.values())
+
+
+def matched_by_brute_force(text: str, item: str) -> int:
+    """Lay the item beside the text at every offset, and count the tokens that any of those cover."""
+
+    def tokens(of: str) -> list[tuple[str, str, str]]:
+        slots = dict.fromkeys(decontamination.UNIT_WORDS, "#unit") | dict.fromkeys(decontamination.NUMBER_WORDS, "#n")
+        typed = [(token, "#n" if token.isdigit() else slots.get(token.lower())) for token in re.findall(r"\w+", of)]
+        return [(t.lower(), slot or t.lower(), slot or ("#name" if t.istitle() else t.lower())) for t, slot in typed]
+
+    ours, theirs, covered = tokens(item), tokens(text), set()
+    width = min(8, len(ours))
+    for offset in range(-len(ours), len(theirs)):
+        pairs = {at: (our, theirs[at + offset]) for at, our in enumerate(ours) if 0 <= at + offset < len(theirs)}
+
+        def in_windows(*forms: int) -> set[int]:
+            agreeing = {at for at, (our, their) in pairs.items() if any(our[form] == their[form] for form in forms)}
+            windows = [set(range(at, at + width)) for at in agreeing]
+            return set().union(*[window for window in windows if window <= agreeing])
+
+        by_template = in_windows(0, 2) if in_windows(1) or in_windows(2) else set()
+        slots = [(our[0], their[0]) for our, their in map(pairs.get, by_template) if our[2][0] == their[2][0] == "#"]
+        is_consistent = len(set(slots)) == len(dict(slots)) == len({their for _, their in slots})
+        covered |= by_template if is_consistent and 3 * (len(by_template) - len(slots)) >= width else in_windows(0)
+    return len(covered) * (len(covered) >= min(13, len(ours)))
+
+
+def test_changed_case_numbers_names_and_units_are_judged_as_by_brute_force(spark):
+    chance = random.Random(5)
+    fillers = [["3", "12", "40", "seven"], ["Ana", "Olu", "Ben", "Ida"], ["kg", "ml", "hours"]]
+    fixed = [f"word{a}{b}" for a in "abcd" for b in "efgh"]
+
+    def new_item() -> list[str]:
+        length = chance.randint(6, 24)
+        return [chance.choice(chance.choice(fillers) if n % 3 == 0 else fixed) for n in range(length)]
+
+    def changed(words: list[str]) -> str:
+        swaps = {old: new for each in fillers for old, new in zip(each, chance.sample(each, len(each)))}
+        words = [swaps.get(word, word) for word in words] if chance.random() < 0.7 else list(words)
+        for _ in range(chance.randrange(3)):
+            place = chance.randrange(len(words))
+            word = words[place]
+            words[place] = chance.choice([swaps.get(word, "other"), word.title(), f"{word} more"])
+        return chance.choice([str, str, str.lower, str.upper, str.title])(" ".join(words))
+
+    items = [new_item() for _ in range(8)]
+    texts = [f"before {changed(chance.choice(items))} after" for _ in range(300)]
+    expected = [max(matched_by_brute_force(text, " ".join(item)) for item in items) for text in texts]
+    benchmark = frame(spark, list(enumerate(map(" ".join, items))), "item_id bigint, text string")
+    assert by_id(flag_contamination(numbered(spark, texts), benchmark), "matched_tokens") == expected
+    assert 60 < sum(map(bool, expected)) < 240
+
+
+def test_items_that_share_an_opening_are_not_paired_with_every_text_that_has_it(spark):
+    opening = "which of the following statements is true about the"
+    items = [f"{opening} {prose(seed, 12)}" for seed in range(100)]
+    texts = [f"{opening} other {prose(seed, 12)}" for seed in range(100, 200)]
+    texts.append(f"{opening} other {' '.join(items[7].split()[-8:])}")
+    docs, benchmark = numbered(spark, texts), frame(spark, list(enumerate(items)), "item_id bigint, text string")
+    templates = decontamination._item_templates(benchmark, Matching())
+    assert decontamination._hits(docs.toDF("row_key", "text"), templates, Matching()).count() == 2
+    assert by_id(flag_contamination(docs, benchmark), "item_ids") == [[]] * 100 + [[7]]
+
+
 def test_the_sample_is_flagged_wherever_it_shares_13_words_with_an_item(spark, sample_dir):
     def runs_of(text: str) -> set[tuple]:
         words = re.findall(r"\w+", text.casefold())
