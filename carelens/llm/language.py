@@ -21,9 +21,10 @@ from carelens.llm.words import fold
 from carelens.operators.rows import spread, with_column_once
 
 UNDETERMINED = "und"
-# A text is parsed in stretches of this many bytes, all of them side by side. Each stretch opens a new phrase.
-STRETCH_BYTES = 512
 
+_STRETCH_BYTES, _RUN_UP_BYTES = 512, 96
+# The lowest hashes are first taken within this many shares of a language, so that no task ranks all its texts.
+_SAMPLE_SHARES = 64
 _LETTERS_AND_MARKS = "LM"
 _BYTES_AT_ONCE = 4 << 20
 _VERDICT = "lang_pred string, score double, bits_per_byte double"
@@ -79,28 +80,58 @@ class SuffixAutomaton(NamedTuple):
 
 
 def count_phrases(texts: pa.Array, automata: list[SuffixAutomaton]) -> np.ndarray:
-    """For each text and automaton, the number of longest matches that the text is cut into."""
+    """For each text and automaton, the number of longest matches that the whole text is cut into.
+
+    Stretches of all texts are parsed side by side. Parses that begin at different places soon fall into step, so the
+    state in which a stretch begins is guessed from a run-up. Wherever the stretch before it ends in another state, it
+    is parsed again from that one.
+    """
     data, offsets = flat_bytes(texts)
-    stretches = -(-np.diff(offsets) // STRETCH_BYTES)
+    stretches = -(-np.diff(offsets) // _STRETCH_BYTES)
     rows = np.repeat(np.arange(len(texts)), stretches)
-    starts = offsets[rows] + STRETCH_BYTES * expand_ranges(np.zeros_like(stretches), stretches)
-    lengths = np.minimum(offsets[rows + 1] - starts, STRETCH_BYTES)
-
-    longest_first = np.argsort(-lengths, kind="stable")
-    still_running = np.searchsorted(-lengths[longest_first], -np.arange(lengths.max(initial=0))).tolist()
-    by_step = sliding_window_view(np.pad(data, (0, STRETCH_BYTES)), STRETCH_BYTES)[starts[longest_first]].T.copy()
+    starts = offsets[rows] + _STRETCH_BYTES * expand_ranges(np.zeros_like(stretches), stretches)
+    lengths, follows = np.minimum(offsets[rows + 1] - starts, _STRETCH_BYTES), np.append(starts > offsets[rows], False)
+    followers = np.flatnonzero(follows)
+    whole = _Stretches(data, starts, lengths)
+    run_ups = _Stretches(data, starts[followers] - _RUN_UP_BYTES, np.full(len(followers), _RUN_UP_BYTES))
 
     counts = np.zeros((len(texts), len(automata)))
     for index, automaton in enumerate(automata):
-        columns, table, mark = automaton.steps()
-        states, phrases = np.full(len(starts), mark, np.int32), np.zeros(len(starts), np.int16)
-        for symbols, running in zip(by_step, still_running):
-            states = table.take(states[:running] + columns.take(symbols[:running]))
-            phrases[:running] += states >= mark
-        counts[:, index] = np.bincount(rows[longest_first], phrases, len(texts))
+        steps = columns, table, mark = automaton.steps()
+        entries, next_state = np.full(len(starts), mark, np.int32), memoryview(table)
+        entries[followers], _ = run_ups.parse(steps, entries[followers])
+        exits, phrases = whole.parse(steps, entries)
+        for at in followers[entries[followers] != exits[followers - 1]].tolist():
+            while follows[at] and entries[at] != exits[at - 1]:
+                entries[at] = state = int(exits[at - 1])
+                opened = 0
+                for column in columns[data[starts[at] : starts[at] + lengths[at]]].tobytes():
+                    state = next_state[state + column]
+                    opened += state >= mark
+                exits[at], phrases[at], at = state, opened, at + 1
+        counts[:, index] = np.bincount(rows, phrases, len(texts))
     return counts
 
 
+class _Stretches:
+    """Ranges of bytes, laid out so that one step of an automaton can be taken in all of them at once."""
+
+    def __init__(self, data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> None:
+        longest, self._order = int(lengths.max(initial=1)), np.argsort(-lengths, kind="stable")
+        self._still_running = np.searchsorted(-lengths[self._order], -np.arange(longest)).tolist()
+        self._by_step = sliding_window_view(np.pad(data, (0, longest)), longest)[starts[self._order]].T.copy()
+
+    def parse(self, steps: tuple[np.ndarray, np.ndarray, int], entries: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The state in which each stretch ends, and the number of phrases that begin in it."""
+        columns, table, mark = steps
+        states, phrases = entries[self._order], np.zeros(len(entries), np.int16)
+        for symbols, running in zip(self._by_step, self._still_running):
+            states[:running] = table.take(states[:running] + columns.take(symbols[:running]))
+            phrases[:running] += states[:running] >= mark
+        in_place = np.argsort(self._order)
+        return states[in_place], phrases[in_place]
+
+
 @dataclass(frozen=True)
 class LanguageModel:
     """An automaton for each language, in the order of their names."""
@@ -138,8 +169,10 @@ def fit_languages(
     """
     usable = labelled.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     drawn = usable.select(F.col("lang").cast("string"), F.xxhash64("text").alias("draw"), "text")
-    place = F.row_number().over(Window.partitionBy("lang").orderBy("draw"))
-    lowest = drawn.select("lang", "draw").distinct().withColumn("place", place).where(F.col("place") <= sample_texts)
+    lowest = drawn.select("lang", "draw", F.pmod("draw", _SAMPLE_SHARES).alias("share")).distinct()
+    for group in (["lang", "share"], ["lang"]):
+        place = F.row_number().over(Window.partitionBy(*group).orderBy("draw"))
+        lowest = lowest.withColumn("place", place).where(F.col("place") <= sample_texts)
     last_draws = lowest.groupBy("lang").agg(F.max("draw")).orderBy("lang").limit(max_languages + 1).collect()
     if len(last_draws) > max_languages:
         raise ValueError(f"The labels name more than {max_languages} languages.")

@@ -15,11 +15,9 @@ SYLLABLES = {"north": "sk tr ö ng vik hal", "south": "la mi po que ra ñe"}
 
 def phrases_by_brute_force(text: bytes, reference: bytes) -> int:
     phrases = 0
-    for offset in range(0, len(text), language.STRETCH_BYTES):
-        rest = text[offset : offset + language.STRETCH_BYTES]
-        while rest:
-            longest = next((size for size in range(1, len(rest)) if rest[: size + 1] not in reference), len(rest))
-            rest, phrases = rest[longest:], phrases + 1
+    while text:
+        longest = next((size for size in range(1, len(text)) if text[: size + 1] not in reference), len(text))
+        text, phrases = text[longest:], phrases + 1
     return phrases
 
 
@@ -31,6 +29,13 @@ def test_the_automaton_cuts_a_text_into_its_longest_matches(reference, texts):
     assert counts[:, 0].tolist() == [phrases_by_brute_force(text.encode(), reference.encode()) for text in texts]
 
 
+def test_matches_run_on_for_thousands_of_bytes():
+    reference = prose(1, 1000) + "ab" * 50 + "a"
+    texts = [reference, reference[700:] + prose(2, 500) + reference, "", "ab" * 3000, prose(3, 2000)]
+    counts = language.count_phrases(pa.array(texts), [language.SuffixAutomaton.of(reference.encode())])[:, 0].tolist()
+    assert counts == [phrases_by_brute_force(text.encode(), reference.encode()) for text in texts] and counts[0] == 1
+
+
 def test_folding_treats_each_text_by_itself():
     texts = pa.array(["  Éa,, B4 ", None, "", "!x", "y", "?!"])
     assert fold(texts, "L").to_pylist() == ["éa b ", "", "", "x", "y", ""]
