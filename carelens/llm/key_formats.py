@@ -13,10 +13,15 @@ _DER_SHAPES = {
     "ec_private_key": "0204(a0)?(a1)?",
     "pkcs8_private_key": "023004(a0)?(a1|81)?",
 }
-_SEQUENCE, _CONSTRUCTED, _MAX_NESTING = 0x30, 0x20, 16
+_SEQUENCE, _CONSTRUCTED = 0x30, 0x20
 # The arcs of the password-based ciphers, PKCS #5 (1.2.840.113549.1.5) and PKCS #12 (1.2.840.113549.1.12).
 _PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c"))
 
+# The block sizes, in bytes, of the ciphers that an armoured key's header can name.
+_CIPHER_BLOCKS = {"AES": 16, "ARIA": 16, "CAMELLIA": 16, "SEED": 16, "BF": 8, "DES": 8, "IDEA": 8, "RC2": 8}
+# A bare 256-bit elliptic-curve key, padded.
+_SHORTEST_KEY_BYTES = 40
+
 _OPENSSH_MAGIC = b"openssh-key-v1\0"
 _PGP_SECRET_KEY_TAG, _PGP_VERSIONS = 5, range(3, 7)
 
@@ -59,27 +64,43 @@ def is_signed_token(header: str, payload: str, signature: str) -> bool:
     return decode_base64(payload) is not None and len(decode_base64(signature) or b"") in lengths
 
 
-def _der_fields(data: bytes, depth: int = 0) -> list[tuple[int, bytes]] | None:
-    """The tags and contents that fill the bytes exactly, provided that every nested length fits as well."""
+def is_encrypted_key(cipher: str, initial_vector: str, data: bytes) -> bool:
+    """Whether the cipher is known, its hexadecimal vector is one block, and the data are enough whole blocks."""
+    block = _CIPHER_BLOCKS.get(cipher.partition("-")[0])
+    return len(initial_vector) / 2 == block and len(data) >= _SHORTEST_KEY_BYTES and len(data) % block == 0
+
+
+def _der_fields(data: memoryview) -> list[tuple[int, memoryview]] | None:
+    """The tags and contents that fill the bytes exactly."""
     fields, at = [], 0
-    while at + 2 <= len(data) and depth < _MAX_NESTING:
+    while at + 2 <= len(data):
         tag, length, at = data[at], data[at + 1], at + 2
         if length >= 0x80:
             digits = length - 0x80
             length, at = int.from_bytes(data[at : at + digits]), at + digits
-        content, at = data[at : at + length], at + length
-        if tag & _CONSTRUCTED and _der_fields(content, depth + 1) is None:
-            return None
-        fields.append((tag, content))
+        fields.append((tag, data[at : at + length]))
+        at += length
     return fields if at == len(data) else None
 
 
+def _lengths_fit(data: memoryview) -> bool:
+    """Whether the nested lengths add up at every depth."""
+    waiting = [data]
+    while waiting:
+        fields = _der_fields(waiting.pop())
+        if fields is None:
+            return False
+        waiting += [content for tag, content in fields if tag & _CONSTRUCTED]
+    return True
+
+
 def _der_key_kind(data: bytes) -> str | None:
-    outer = _der_fields(data) if data[:1] == bytes([_SEQUENCE]) else None
+    whole = memoryview(data)
+    outer = _der_fields(whole) if data[:1] == bytes([_SEQUENCE]) and _lengths_fit(whole) else None
     fields = _der_fields(outer[0][1]) if outer and len(outer) == 1 else None
     if not fields:
         return None
-    shape, first = bytes(tag for tag, _ in fields).hex(), fields[0][1]
+    shape, first = bytes(tag for tag, _ in fields).hex(), bytes(fields[0][1])
     if shape == "3004":
         return "encrypted_private_key" if first[2:].startswith(_PASSWORD_CIPHERS) else None
     has_version = first in (b"\0", b"\1")

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.llm.corpus import prefer_small_batches, unpack_row, whole_row
-from carelens.llm.key_formats import decode_base64, is_signed_token, private_key_kind
+from carelens.llm.key_formats import decode_base64, is_encrypted_key, is_signed_token, private_key_kind
 
 PATTERN_KINDS = ("assign", "access", "hex")
 
@@ -38,7 +38,7 @@ _WRAPPED = [
     re.compile(rf"({line}+(?:{_LINE_BREAK}{line}+)*+=?=?)({_LINE_BREAK}[A-Za-z0-9+/_-]++=?=?)?")
     for line in (_ENCODED_LINE, _LONG_LINE)
 ]
-_MAX_ENCODINGS = 3
+_CIPHER_HEADER = re.compile(r"DEK-Info:\s*+([A-Z0-9-]++),([0-9A-Fa-f]++)")
 
 # Every finding contains one of these, and one linear scan for them clears most documents.
 _ANY_SIGN = "|".join([_ASSIGNMENT, _ACCESS_KEY, _ENCODED_LINE, "-----BEGIN "])
@@ -118,7 +118,7 @@ def _secrets_of(spark: SparkSession, text: Column) -> Column:
 
 
 def scan(text: str) -> list[Secret]:
-    return sorted([*_by_pattern(text), *_by_structure(text, _MAX_ENCODINGS)], key=lambda secret: secret.start)
+    return sorted([*_by_pattern(text), *_by_structure(text)], key=lambda secret: secret.start)
 
 
 def _by_pattern(text: str) -> Iterator[Secret]:
@@ -128,26 +128,38 @@ def _by_pattern(text: str) -> Iterator[Secret]:
                 yield Secret(kind, *match.span(), confirmed=False)
 
 
-def _by_structure(text: str, encodings: int) -> Iterator[Secret]:
+def _by_structure(text: str) -> Iterator[Secret]:
     """Confirmed candidates, leaving out those that lie within another."""
+    encoded = [(_encoded_kind(data), *span) for data, span in _decoded_runs(text)]
     reached = 0
-    for kind, start, end in sorted(_candidates(text, encodings), key=lambda found: (found[1], -found[2])):
+    for kind, start, end in sorted([*_framed(text), *encoded], key=lambda found: (found[1], -found[2])):
         if kind and end > reached:
             reached = end
             yield Secret(kind, start, end, confirmed=True)
 
 
-def _candidates(text: str, encodings: int) -> Iterator[tuple[str | None, int, int]]:
+def _framed(text: str) -> Iterator[tuple[str, int, int]]:
+    """The armoured keys and signed tokens that parse."""
     for match in _ARMOURED.finditer(text):
-        yield _armoured_kind(*match.groups()), *match.span()
+        if kind := _armoured_kind(*match.groups()):
+            yield kind, *match.span()
     for match in _TOKEN.finditer(text):
-        yield "signed_token" if is_signed_token(*match.groups()) else None, *match.span()
-    # A short last line may belong to wrapped data or be the next word, and long lines may be separate values.
-    spans = {match.span() for match in _ENCODED.finditer(text)}
-    for wrapped in _WRAPPED:
-        spans.update(span for match in wrapped.finditer(text) for span in (match.span(), match.span(1)))
-    for start, end in spans:
-        yield _encoded_kind(re.sub(_LINE_BREAK, "", text[start:end]), encodings), start, end
+        if is_signed_token(*match.groups()):
+            yield "signed_token", *match.span()
+
+
+def _decoded_runs(text: str) -> Iterator[tuple[bytes, tuple[int, int]]]:
+    """Long lines may be separate values. A short one after them is the next word, unless it ends a key or a text."""
+    last_lines = {match.span(): "" for match in _ENCODED.finditer(text)}
+    for match in (match for wrapped in _WRAPPED for match in wrapped.finditer(text)):
+        last_lines[match.span(1)] = ""
+        last_lines.setdefault(match.span(), match[2])
+    for (start, end), last_line in last_lines.items():
+        run = re.sub(_LINE_BREAK, "", text[start:end])
+        if data := bytes.fromhex(run) if re.fullmatch(r"(?:[0-9a-fA-F]{2})++", run) else decode_base64(run):
+            ending = data.decode(errors="replace")[-len(last_line) * 3 // 4 :] if last_line else ""
+            if "\ufffd" not in ending or private_key_kind(data):
+                yield data, (start, end)
 
 
 def _armoured_kind(label: str, body: str) -> str | None:
@@ -158,20 +170,22 @@ def _armoured_kind(label: str, body: str) -> str | None:
     )
     if not data:
         return None
-    if label.endswith("PRIVATE KEY") and any(line.startswith("DEK-Info:") for line in lines):
-        has_whole_cipher_blocks = len(data) % 8 == 0
-        return "encrypted_private_key" if has_whole_cipher_blocks else None
+    if label.endswith("PRIVATE KEY") and (header := _CIPHER_HEADER.search(body)):
+        return "encrypted_private_key" if is_encrypted_key(*header.groups(), data) else None
     return private_key_kind(data)
 
 
-def _encoded_kind(encoded: str, encodings: int) -> str | None:
-    data = bytes.fromhex(encoded) if re.fullmatch(r"(?:[0-9a-fA-F]{2})++", encoded) else decode_base64(encoded)
-    if not data:
-        return None
+def _encoded_kind(data: bytes) -> str | None:
+    """What decoded bytes are, or hold under any number of further encodings. Each layer is shorter than the last."""
     if kind := private_key_kind(data):
         return kind
-    if encodings == 1 or not data.isascii():
-        return None
-    inner = data.decode()
-    is_credential = any(secret.kind != "hex" for secret in _by_pattern(inner))
-    return "encoded_secret" if is_credential or any(_by_structure(inner, encodings - 1)) else None
+    waiting, seen = [data], {data}
+    while waiting:
+        inner = waiting.pop().decode(errors="replace")
+        deeper = {data for data, _ in _decoded_runs(inner)} - seen
+        is_credential = any(secret.kind != "hex" for secret in _by_pattern(inner))
+        if is_credential or any(_framed(inner)) or any(map(private_key_kind, deeper)):
+            return "encoded_secret"
+        seen |= deeper
+        waiting += deeper
+    return None
