@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.llm.corpus import unpack_row, whole_row
+from carelens.operators.asof import greatest_before
 from carelens.operators.joins import join_dimension, skew_join
 from carelens.operators.rows import latest_per_key
 from carelens.sources.storage import materialize, staged
@@ -73,47 +74,49 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     return intervals.where(lasts & (F.col("action") != "remove")).select(*_VERDICT, "labels", "segments")
 
 
-def judge_captures(captures: DataFrame, entries: DataFrame, periods: int = 16) -> DataFrame:
+def judge_captures(captures: DataFrame, entries: DataFrame) -> DataFrame:
     """Add `is_blocked` and the deciding entry's `pattern`, `action`, `category`, `valid_from` and `valid_to`.
 
     A capture has a `url` and `fetched_at`. A pattern covers its subdomains and the paths below it. Of the entries in
     force, the one with the longest domain decides, and then the one with the longest path. A capture that none covers,
     or whose URL or time is null, is not blocked. Repeated rows stay repeated, and empty tables block nothing.
 
-    The list's history is cut into `periods` that join as keys, so a capture meets only the intervals of its own period.
+    URLs and patterns may be of any length. A URL is looked up only at the depths that the list has for its domain.
     """
     fetched_at = F.col("fetched_at").cast("timestamp").alias("fetched_at")
-    verdicts = _verdicts(captures.select("url", fetched_at).dropna().distinct(), entries, periods)
+    verdicts = _verdicts(captures.select("url", fetched_at).dropna().distinct(), entries)
     judged = skew_join(captures.select("url", fetched_at, whole_row()), verdicts, ["url", "fetched_at"])
     return unpack_row(
         judged, is_blocked=F.col("action").eqNullSafe("block"), **{name: F.col(name) for name in _VERDICT}
     )
 
 
+def _listed_patterns(captures: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Each capture with every pattern that covers it and was ever listed."""
+    label_counts = F.lit(sorted(intervals.agg(F.collect_set("labels")).first()[0]) or [1])
+    depths = intervals.groupBy(F.substring_index("pattern", "/", 1).alias("domain"))
+    depths = materialize(depths.agg(F.collect_set("segments").alias("depths")))
+
+    def up_to(counts: Column | str, parts: str) -> Column:
+        return F.explode(F.filter(counts, lambda count: count <= F.size(parts)))
+
+    lookups = captures.select("*", *_parts("url")).withColumn("count", up_to(label_counts, "labels"))
+    lookups = lookups.withColumn("domain", F.array_join(F.slice("labels", -F.col("count"), "count"), "."))
+    lookups = join_dimension(lookups, depths, "domain", "inner").withColumn("depth", up_to("depths", "segments"))
+    pattern = _pattern(F.array("domain"), F.slice("segments", 1, "depth")).alias("pattern")
+    listed = intervals.select("pattern").distinct()
+    return materialize(join_dimension(lookups.select(*captures.columns, pattern), listed, "pattern", "left_semi"))
+
+
 @staged
-def _verdicts(captures: DataFrame, entries: DataFrame, periods: int) -> DataFrame:
+def _verdicts(captures: DataFrame, entries: DataFrame) -> DataFrame:
+    """A pattern's intervals do not overlap, so only the last to begin by the time of a fetch can hold it."""
     intervals = materialize(validity_intervals(entries))
-    listing_times = F.percentile_approx(F.unix_seconds("valid_from"), [step / periods for step in range(periods)])
-    most_labels, most_segments, cuts = intervals.agg(F.max("labels"), F.max("segments"), listing_times).first()
-    cuts = sorted(set(cuts or [0]))
-
-    def period_of(time: str) -> Column:
-        return F.size(F.filter(F.lit(cuts), lambda cut: F.coalesce(cut <= F.unix_seconds(time), F.lit(True))))
-
-    def patterns_under(label_count: Column) -> Column:
-        domain = F.slice("labels", -label_count, label_count)
-        segment_counts = F.sequence(F.lit(0), F.least(F.size("segments"), F.lit(most_segments or 0)))
-        return F.transform(segment_counts, lambda count: _pattern(domain, F.slice("segments", 1, count)))
-
-    label_counts = F.sequence(F.lit(1), F.least(F.size("labels"), F.lit(most_labels or 1)))
-    covering = F.when(F.size("labels") > 0, F.flatten(F.transform(label_counts, patterns_under)))
-    lookups = captures.select("url", "fetched_at", period_of("fetched_at").alias("period"), *_parts("url"))
-    lookups = lookups.select("url", "fetched_at", "period", F.explode(covering).alias("pattern"))
-    by_period = intervals.withColumn("period", F.explode(F.sequence(period_of("valid_from"), period_of("valid_to"))))
-
-    has_ended = F.coalesce(F.col("fetched_at") >= F.col("valid_to"), F.lit(False))
-    met = join_dimension(lookups, materialize(by_period), ["pattern", "period"], "inner")
-    in_force = met.where((F.col("fetched_at") >= F.col("valid_from")) & ~has_ended)
-    return latest_per_key(
-        in_force, ["url", "fetched_at"], ["labels", "segments"]
-    ).select("url", "fetched_at", *_VERDICT)
+    interval = F.struct("valid_from", "valid_to", "action", "category", "labels", "segments").alias("interval")
+    just_before = (F.col("valid_from") - F.expr("INTERVAL 1 MICROSECOND")).alias("fetched_at")
+    history = intervals.select("pattern", just_before, interval)
+    met = greatest_before(_listed_patterns(captures, intervals), history, "pattern", "fetched_at", "interval")
+
+    has_ended = F.coalesce(F.col("fetched_at") >= F.col("interval.valid_to"), F.lit(False))
+    in_force = met.where(F.col("interval").isNotNull() & ~has_ended).select(*captures.columns, "pattern", "interval.*")
+    return latest_per_key(in_force, captures.columns, ["labels", "segments"]).select(*captures.columns, *_VERDICT)

@@ -79,7 +79,7 @@ def test_every_capture_is_judged_as_a_replay_of_the_list_would(spark):
         (f"http://{host}{path}/p", day(now)): replay(host, path, now) for host, path in places for now in range(-2, 72)
     }
     dated = listing(spark, [("".join(place), *rest) for place, *rest in entries])
-    found = records(judge_captures(frame(spark, list(expected), CAPTURES), dated, periods=5))
+    found = records(judge_captures(frame(spark, list(expected), CAPTURES), dated))
     assert {(row["url"], row["fetched_at"]): row["action"] for row in found} == expected
     assert len(found) == len(expected) and all(row["is_blocked"] == (row["action"] == "block") for row in found)
 
@@ -91,3 +91,11 @@ def test_odd_captures_and_empty_tables(spark):
     assert rows(found, "period", "pattern", "is_blocked") == [("p", None, False), *[("q", "a.example", True)] * 2]
     assert rows(judge_captures(frame(spark, captures, schema), listing(spark, [])), "is_blocked") == [(False,)] * 3
     assert rows(judge_captures(frame(spark, [], schema), entries)) == []
+
+
+def test_a_very_long_listed_url_is_looked_up_at_its_own_depth_only(spark):
+    deep, wide = "a.example" + "/x" * 200_000, "w." * 100_000 + "example"
+    entries = listing(spark, [(deep, "block", 0, None), (wide, "block", 0, None), ("a.example/x", "allow", 0, None)])
+    cases = {f"{deep}/below": "block", f"{deep[:-1]}y": "allow", f"m.{wide}/x": "block", wide[2:]: None}
+    found = judge_captures(frame(spark, [(url, day(0)) for url in cases], CAPTURES), entries)
+    assert dict(rows(found, "url", "action")) == cases
