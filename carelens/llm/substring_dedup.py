@@ -1,13 +1,14 @@
 """Removing repeated runs of words by recompression (Jeż, 2015).
 
 Each round first gives every run of one symbol a new name. It then splits the symbols into left and right ones, and
-gives every left-right pair a new name. Names and sides are hashes of what is named, so all tasks agree on them without
-sharing a dictionary, and all rounds run in one pass over the corpus.
-
-What surrounds a window of words can change only how its two ends are grouped. Its interior gets the same symbols
-wherever it occurs. The *core* of a window is its interior after the last round that leaves a good part of it.
-Neighbouring windows often have the same core, and windows whose core no other document has cannot be repeats. Where
-cores are shared, the whole windows are named and compared.
+gives every left-right pair a new name. What surrounds a window of words can change only how its two ends are grouped,
+so its interior gets the same symbols wherever it occurs.
+
+The corpus is recompressed twice. A rough pass takes hashes for names, so that all its rounds fit into one scan. The
+*core* of a window is its interior after the last round that leaves a good part of it, and text whose cores no other
+document has cannot repeat. What remains is recompressed in Spark rounds, each of which gathers the words, runs or pairs
+of all tasks and names them through one dictionary. A window's *signature* is the highest of these symbols that spell it
+whatever surrounds it. Two windows are equal exactly if their signatures are.
 """
 
 from collections.abc import Iterator
@@ -18,10 +19,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from carelens.llm.arrays import GOLDEN, flat_bytes, make_records, mix, runs
+from carelens.llm.arrays import GOLDEN, binary_array, expand_ranges, flat_bytes, make_records, mix, offsets_of, runs
 from carelens.llm.corpus import KeyedDocuments, total_bytes, unpack_row
-from carelens.llm.packets import Channel, Sharding
+from carelens.llm.packets import PACKET_SCHEMA, Channel, Sharding
 from carelens.llm.repeats import (
     ANCHOR,
     PLACE,
@@ -29,14 +31,18 @@ from carelens.llm.repeats import (
     is_later,
     marked_spans,
     route_unless_settled,
-    send_records,
     shared_regions,
 )
-from carelens.llm.words import Words, split_words, window_names
-from carelens.sources.storage import staged
+from carelens.llm.words import Words, split_words
+from carelens.operators.joins import skew_join
+from carelens.operators.rows import no_rows
+from carelens.sources.storage import materialize, staged
 
 _WINDOW = np.dtype([("name", "u8", 2), *PLACE])
 _WINDOWS_AT_ONCE = 1 << 16
+# The words, and then three rounds of runs and pairs. Any number gives the same result.
+_NAMING_STEPS = 7
+_RENAMED = "block bigint, renamed array<struct<proposed: bigint, name: bigint>>"
 # These two only size the shards.
 _BYTES_PER_WORD = 6
 _WORDS_PER_CORE = 2
@@ -45,10 +51,11 @@ _WORDS_PER_CORE = 2
 def remove_repeated_words(docs: DataFrame, min_words: int = 13, sharding: Sharding = Sharding()) -> DataFrame:
     """Cut out every word covered by a run of `min_words` that also occurs in a document with a smaller `doc_id`.
 
-    Words are separated by ASCII white space and compared unchanged, on the input, through 128-bit names of the runs.
-    Adds `removed_spans`, as ranges of UTF-8 bytes (end exclusive), and `kept_text`, in which the white space around
-    a cut stays. Null text is empty. Rows with equal ids take nothing from each other, repeated rows get the same
-    result, and a row with a null id neither loses text nor causes a loss. An empty table gives an empty result.
+    Words are separated by ASCII white space and compared unchanged, on the input, through 128-bit digests of the runs'
+    signatures. Adds `removed_spans`, as ranges of UTF-8 bytes (end exclusive), and `kept_text`, in which the white
+    space around a cut stays. Null text is empty, and a very long one is read whole. Rows with equal ids take nothing
+    from each other, repeated rows get the same result, and a row with a null id neither loses text nor causes a loss.
+    An empty table gives an empty result.
     """
     if min_words < 1:
         raise ValueError("A repeat has at least one word.")
@@ -73,6 +80,16 @@ class Merges(NamedTuple):
     may_join_previous: np.ndarray
     may_join_next: np.ndarray
 
+    def surviving_bounds(self) -> np.ndarray:
+        return np.concatenate([[True], ~self.joins_next, [True]])
+
+    def interiors(self, first: np.ndarray, stop: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The next level's symbols within some ranges. One at the edge that might merge outwards is left out."""
+        survives = self.surviving_bounds()
+        survivors_so_far = np.cumsum(survives)
+        first, stop = first + self.may_join_previous[first], stop - self.may_join_next[stop - 1]
+        return survivors_so_far[first] - survives[first], survivors_so_far[stop] - 1
+
 
 def find_runs(level: Level) -> Merges:
     """Equal neighbours. Older symbols have been through this step, so only new ones can have any."""
@@ -85,8 +102,12 @@ def find_pairs(level: Level, step: int) -> Merges:
     return Merges(is_left[:-1] & ~is_left[1:], ~is_left, is_left)
 
 
+def find_merges(level: Level, step: int) -> Merges:
+    return find_pairs(level, step) if step % 2 else find_runs(level)
+
+
 def rename(level: Level, survives: np.ndarray, step: int) -> Level:
-    """The next level, with one symbol between each two bounds that survive."""
+    """The next level, with one symbol between each two bounds that survive. A new one is named by a hash."""
     kept = np.flatnonzero(survives)
     sizes = np.diff(kept)
     names, is_new = level.names[kept[:-1]], sizes > 1
@@ -105,15 +126,9 @@ def core_names(word_names: np.ndarray, window_starts: np.ndarray, width: int) ->
     for step in count():
         if not len(windows):
             return cores
-        merges = find_pairs(level, step) if step % 2 else find_runs(level)
-        survives = np.concatenate([[True], ~merges.joins_next, [True]])
-        survivors_so_far = np.cumsum(survives)
-
-        # A symbol at the edge that might merge with something outside leaves the interior.
-        inner_first = first + merges.may_join_previous[first]
-        inner_stop = stop - merges.may_join_next[stop - 1]
-        next_first, next_stop = survivors_so_far[inner_first] - survives[inner_first], survivors_so_far[inner_stop] - 1
-        next_level = rename(level, survives, step)
+        merges = find_merges(level, step)
+        next_first, next_stop = merges.interiors(first, stop)
+        next_level = rename(level, merges.surviving_bounds(), step)
 
         goes_on = next_level.bounds[next_stop] - next_level.bounds[next_first] >= core_words
         done = np.flatnonzero(~goes_on)
@@ -159,14 +174,90 @@ def _cores(texts: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
         yield make_records(ANCHOR, len(firsts), name=cores[firsts], **places)
 
 
-def _whole_windows(regions: pa.RecordBatch, width: int) -> Iterator[np.ndarray]:
-    words = split_words(regions["text"])
-    for starts, rows, names in _window_parts(words, width):
-        windows = make_records(_WINDOW, len(starts), **_places(regions, words, rows, starts, starts + width - 1))
-        windows["start"] += regions["offset"].to_numpy()[rows]
-        for half in range(2):
-            windows["name"][:, half] = window_names(names, width, seed=half)[starts - starts[0]]
-        yield windows
+def signatures(levels: list[Level], window_starts: np.ndarray, width: int) -> np.ndarray:
+    """A digest of each window's signature: the symbols, with their places, that each level leaves at its two ends."""
+    digests = np.zeros((2, len(window_starts)), np.uint64)
+    windows, first, stop = np.arange(len(window_starts)), window_starts, window_starts + width
+    for step, level in enumerate(levels):
+        merges = find_merges(level, step)
+        (next_first, next_stop), kept = merges.interiors(first, stop), np.flatnonzero(merges.surviving_bounds())
+        goes_on = (next_first < next_stop) & (step + 1 < len(levels))
+        inner_first, inner_stop = (np.where(goes_on, kept[edge], stop) for edge in (next_first, next_stop))
+        scrambled = [mix(level.names), mix(~level.names)]
+        for places, ends in ((first, inner_first), (inner_stop, stop)):
+            owners = windows
+            while len(left := np.flatnonzero(places < ends)):
+                owners, places, ends = owners[left], places[left], ends[left]
+                offsets = (level.bounds[places] - window_starts[owners]).astype(np.uint64)
+                for half, names in zip(digests, scrambled):
+                    half[owners] += mix(names[places] + offsets)
+                places = places + 1
+        windows, first, stop = windows[goes_on], next_first[goes_on], next_stop[goes_on]
+    return digests.T
+
+
+class Block:
+    """Some regions as `levels` of symbols, as far as Spark has named them, and what the next level needs named.
+
+    A block proposes a number of its own for each distinct word, run or pair. The lowest proposal becomes the name, so
+    a block only has to be told which of its proposals were `renamed`.
+    """
+
+    def __init__(self, regions: pa.Table, renamed: pa.Table, steps: int) -> None:
+        self.regions = pa.concat_batches(regions.sort_by("offset").sort_by("row_key").to_batches())
+        self.words, self.levels = split_words(self.regions["text"]), []
+        self._next_proposal = regions["block"][0].as_py() << 32
+        proposed, agreed = (field.to_numpy() for field in renamed["renamed"].combine_chunks().flatten().flatten())
+
+        lengths = self.words.ends - self.words.starts
+        letters = flat_bytes(self.regions["text"])[0][expand_ranges(self.words.starts, lengths)]
+        self._spellings = binary_array(letters, offsets_of(lengths)).dictionary_encode()
+        level = Level(np.zeros(len(lengths), np.uint64), np.arange(len(lengths) + 1), np.ones(len(lengths), bool))
+        for step in range(steps):
+            names = self._proposals()
+            is_here = (proposed >= self._next_proposal) & (proposed < self._next_proposal + len(names))
+            names[proposed[is_here] - self._next_proposal] = agreed[is_here]
+            level.names[level.is_new] = names[self._spellings.indices.to_numpy()]
+            self.levels.append(level)
+            self._next_proposal += len(names)
+            level = self._merge(level, step)
+
+    def requests(self) -> pa.Table:
+        return pa.table({"spelling": self._spellings.dictionary, "proposed": self._proposals()})
+
+    def windows(self, width: int) -> np.ndarray:
+        starts, rows = self.words.windows(width)
+        places = _places(self.regions, self.words, rows, starts, starts + width - 1)
+        places["start"] += self.regions["offset"].to_numpy()[rows]
+        return make_records(_WINDOW, len(starts), name=signatures(self.levels, starts, width), **places)
+
+    def _proposals(self) -> np.ndarray:
+        return self._next_proposal + np.arange(len(self._spellings.dictionary))
+
+    def _merge(self, level: Level, step: int) -> Level:
+        """The next level, yet to be named. A pair is spelt by its symbols, and a run by its symbol and its length."""
+        kept = np.flatnonzero(find_merges(level, step).surviving_bounds())
+        sizes = np.diff(kept)
+        firsts, is_new = kept[:-1], sizes > 1
+        seconds = level.names[firsts[is_new] + 1] if step % 2 else sizes[is_new].astype(np.uint64)
+        spelt = np.column_stack([level.names[firsts[is_new]], seconds]).ravel().view(np.uint8)
+        self._spellings = binary_array(spelt, np.arange(0, len(spelt) + 1, 16)).dictionary_encode()
+        return Level(level.names[firsts], level.bounds[kept], is_new)
+
+
+@staged
+def _name_globally(regions: DataFrame, renamed: DataFrame, step: int) -> DataFrame:
+    """One Spark round: for each block, its proposals of this step that a lower one has beaten."""
+
+    def requests(members: pa.Table, earlier: pa.Table) -> pa.Table:
+        return Block(members, earlier, step).requests()
+
+    blocks = regions.groupBy("block").cogroup(renamed.groupBy("block"))
+    asked = materialize(blocks.applyInArrow(requests, "spelling binary, proposed bigint"))
+    names = asked.groupBy("spelling").agg(F.min("proposed").alias("name"), F.max("proposed").alias("highest"))
+    beaten = skew_join(asked, names.where("name < highest"), "spelling", "inner").where("name < proposed")
+    by_block = beaten.groupBy(F.shiftright("proposed", 32).alias("block"))
+    return by_block.agg(F.collect_list(F.struct("proposed", "name")).alias("renamed"))
 
 
 def _settle_later_windows(windows: np.ndarray) -> None:
@@ -186,5 +277,16 @@ def _repeated_spans(texts: DataFrame, width: int, sharding: Sharding) -> DataFra
     expected_cores = total_bytes(texts) // (_BYTES_PER_WORD * _WORDS_PER_CORE)
     regions, region_bytes = shared_regions(texts, lambda batch: _cores(batch, width), expected_cores, sharding)
     channel = Channel(_WINDOW, route, region_bytes // _BYTES_PER_WORD, sharding)
-    packets = send_records(regions, lambda batch: _whole_windows(batch, width), _settle_later_windows, channel)
+    block_count = max(sharding.min_shards, channel.expected_records // channel.shard_records)
+    regions = materialize(regions.withColumn("block", F.pmod(F.xxhash64("row_key", "offset"), block_count)))
+    renamed = no_rows(texts.sparkSession, StructType.fromDDL(_RENAMED))
+    for step in range(_NAMING_STEPS):
+        renamed = renamed.union(_name_globally(regions, renamed, step))
+
+    def send_signatures(members: pa.Table, names: pa.Table) -> pa.Table:
+        windows = Block(members, names, _NAMING_STEPS).windows(width)
+        _settle_later_windows(windows)
+        return pa.table(channel.send(windows))
+
+    packets = regions.groupBy("block").cogroup(renamed.groupBy("block")).applyInArrow(send_signatures, PACKET_SCHEMA)
     return marked_spans(packets, channel, _repeats_in_shard)

@@ -10,8 +10,9 @@ import pytest
 from carelens.llm import queries
 from carelens.llm.arrays import mix
 from carelens.llm.crosscheck import REPEATED_BYTES_SQL, REPEATED_WORDS_SQL
-from carelens.llm.substring_dedup import core_names, remove_repeated_words
+from carelens.llm.substring_dedup import Block, core_names, remove_repeated_words
 from carelens.llm.suffix_dedup import PrefixFreeParser, corpus_order, remove_repeated_bytes
+from carelens.llm.words import split_words
 from tests.llm.support import DOCUMENTS, TINY_SHARDS, assert_equals_corpus_sql, by_id, numbered, prose
 from tests.support import frame, records
 
@@ -118,6 +119,26 @@ def test_a_window_has_one_core_whatever_surrounds_it(vocabulary):
     assert all(each == cores[0] for each in cores)
 
 
+def test_words_whose_hashes_collide_are_told_apart_by_the_dictionary(spark):
+    twins = ["aaaaaaaabbbbbbbb", "qlkcdcxnWWd9Sr4^"]
+    assert len(set(split_words(pa.array(twins)).names)) == 1
+    texts = [f"{prose(1, 6)} {word} {prose(2, 6)}" for word in (*twins, twins[0])]
+    assert by_id(remove_repeated_words(numbered(spark, texts)), "kept_text") == [*texts[:2], ""]
+
+
+@pytest.mark.parametrize("vocabulary", ["a", "ab", "abc"])
+@pytest.mark.parametrize("steps", [1, 4, 7, 20])
+def test_signatures_are_equal_exactly_for_equal_windows(vocabulary, steps):
+    words = random.Random(steps).choices(vocabulary, k=6000)
+    regions = pa.table(as_batch([" ".join(words).encode()])).append_column("block", [[0]])
+    renamed = pa.table({"renamed": pa.array([], pa.list_(pa.struct({"proposed": pa.int64(), "name": pa.int64()})))})
+    block = Block(regions, renamed, steps)
+    digests, texts = map(bytes, block.windows(13)["name"]), ["".join(words[at : at + 13]) for at in range(5988)]
+    pairs = set(zip(digests, texts, strict=True))
+    assert len(pairs) == len(dict(pairs)) == len(set(texts))
+    assert steps == 1 or len(block.levels[-1].names) < len(words) * 0.7
+
+
 def test_neighbouring_windows_share_their_cores():
     assert len(set(core_names(mix(np.arange(10_012)), np.arange(10_000), 13).tolist())) < 6_500
 
