@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences.
 
 Every stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the folder of the input tables. All but the last return the
-columns that they were given, extra ones included. An empty table passes through every stage as an empty table.
+columns that they were given, extra ones included. An empty table passes through every stage as an empty table, and
+a very long text is judged, masked and packed whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 
 from carelens.llm.corpus import read_corpus_table
 from carelens.llm.decontamination import drop_contaminated
-from carelens.llm.language import fit_languages, keep_identified
+from carelens.llm.language import LanguageModel, fit_languages, keep_identified
 from carelens.llm.near_dedup import drop_near_duplicates
 from carelens.llm.packing import pack_documents
 from carelens.llm.secret_scan import redact_secrets
@@ -17,13 +18,16 @@ from carelens.sources.sinks import replace_table
 from carelens.sources.storage import output_folder, stage_scope
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Learn the languages that the rows are labelled with, and keep the texts that are clearly in one of them.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, model: LanguageModel | None = None
+) -> DataFrame:
+    """Keep the texts that are clearly in a language of the `model`, which by default is learnt from the rows' labels.
 
-    A row's own label plays no part in its fate. Null, empty and letterless texts go, as does everything if no row has a
-    label. Repeated rows share their fate.
+    A row's own label plays no part in its fate. Null, empty and letterless texts go. If no row has a label, there is
+    nothing to judge the others by, and they all stay. Repeated rows share their fate.
     """
-    return keep_identified(docs, fit_languages(docs))
+    model = model or fit_languages(docs)
+    return keep_identified(docs, model) if model.automata else docs.where(F.col("text").rlike(r"\p{L}"))
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -5,8 +5,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from carelens.llm.tokens import read_tokenizer
+from carelens.sources.catalog import read_published
 from tests.llm.support import ODD_ROWS, ODD_SCHEMA, prose
-from tests.support import arrow_table, records, rows
+from tests.support import arrow_table, frame, records, rows
 
 LEAKED = prose(50, 30)
 
@@ -32,7 +33,7 @@ def stages(spark, tmp_path_factory) -> dict[str, list[dict]]:
     ]
     folder = tmp_path_factory.mktemp("corpus")
     corpus_pipeline.run(spark, write_corpus(folder, [*ODD_ROWS, *planted]), folder / "out")
-    return {name: records(spark.read.parquet(f"{folder}/out/{name}")) for name, _ in corpus_pipeline.STAGES}
+    return {name: records(read_published(spark, folder / "out", name)) for name, _ in corpus_pipeline.STAGES}
 
 
 def test_each_stage_drops_its_own_cases_and_keeps_the_columns(stages):
@@ -58,3 +59,33 @@ def test_the_masked_text_is_what_gets_packed(stages):
 
 def test_an_empty_corpus_gives_no_sequences(spark, tmp_path):
     assert rows(corpus_pipeline.run(spark, write_corpus(tmp_path, []))) == []
+
+
+ALL_ODD_ROWS = [row[3] or "" for row in ODD_ROWS]
+WITH_LETTERS = ["first", "repeated", "repeated", "same id", "no id", "long"]
+
+
+@pytest.mark.parametrize(
+    ("name", "kept"),
+    [
+        ("language_id", WITH_LETTERS),
+        ("near_dedup", ["first", "same id", "no text", "long"]),
+        ("decontamination", ALL_ODD_ROWS),
+        ("secret_scan", ALL_ODD_ROWS),
+    ],
+)
+def test_each_stage_alone_takes_the_odd_rows(spark, tmp_path, name, kept):
+    docs = frame(spark, ODD_ROWS, ODD_SCHEMA)
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, write_corpus(tmp_path, []))
+    assert result.columns == docs.columns and sorted(row["source"] or "" for row in records(result)) == sorted(kept)
+
+
+def test_the_packing_stage_alone_takes_the_odd_rows(spark, tmp_path):
+    pieces = corpus_pipeline.pack_sequences(spark, frame(spark, ODD_ROWS, ODD_SCHEMA), str(tmp_path))
+    assert pieces.where("start = 0").count() == len(ODD_ROWS)
+
+
+def test_an_unlabelled_corpus_is_not_dropped(spark, tmp_path):
+    docs = frame(spark, [(*row[:2], None, *row[3:]) for row in ODD_ROWS], ODD_SCHEMA)
+    kept = corpus_pipeline.keep_known_languages(spark, docs, str(tmp_path))
+    assert sorted(row["source"] for row in records(kept)) == sorted(WITH_LETTERS)
