@@ -36,8 +36,8 @@ from carelens.operators.numbering import number_rows
 from carelens.operators.rows import with_column_once
 from carelens.sources.storage import materialize
 
-# What a turn or a part is taken to weigh besides its texts.
-_OVERHEAD_BYTES = 64
+# What a step of a turn is taken to weigh besides its texts.
+_OVERHEAD_BYTES = 32
 _ROWS_AT_ONCE = 256
 _PIECE = ["conv_id", "piece", "pieces"]
 _DIGESTS = """
@@ -75,10 +75,11 @@ def format_chats(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> DataFrame
     whole. Other columns are ignored, and an empty table gives an empty result.
     """
     piece = Window.partitionBy(*_PIECE)
-    placed = _in_pieces(_typed_turns(turns, chat), chat.piece_bytes)
-    placed = placed.withColumn("place", F.row_number().over(piece.orderBy(F.asc_nulls_last("turn"), "role", "parts")))
-    flat = _fragments(placed, chat)
-    flat = flat.withColumns({"chars": F.length("text").cast("bigint"), "tokens": _token_count(flat, chat)})
+    placed = _with_token_counts(_in_pieces(_flatten(_typed_turns(turns, chat), chat), chat.piece_bytes), chat)
+    placed = placed.withColumn("place", F.row_number().over(piece.orderBy(F.asc_nulls_last("turn"), "role", "steps")))
+    is_trained = F.col("role").isin(*chat.trained_roles).alias("is_trained")
+    flat = placed.select(*_PIECE, "place", is_trained, F.posexplode("steps").alias("step", "fragment"))
+    flat = flat.select("*", "fragment.*", F.length("fragment.text").cast("bigint").alias("chars")).drop("fragment")
 
     so_far = piece.orderBy("place", "step").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     before = {size: F.sum(size).over(so_far) - F.col(size) for size in ("chars", "tokens")}
@@ -115,23 +116,23 @@ def _typed_turns(turns: DataFrame, chat: ChatFormat) -> DataFrame:
 def _in_pieces(turns: DataFrame, piece_bytes: int) -> DataFrame:
     """Add `piece` and `pieces`. The turns of long conversations are numbered by ranges, so none is one task's work."""
 
-    def add_part(total: Column, each: Column) -> Column:
+    def add_step(total: Column, each: Column) -> Column:
         return total + _OVERHEAD_BYTES + sum(F.octet_length(text_or_empty(each[name])) for name in ("text", "uri"))
 
-    size = F.aggregate("parts", (F.octet_length("role") + _OVERHEAD_BYTES).cast("bigint"), add_part)
+    size = F.aggregate("steps", F.lit(0).cast("bigint"), add_step)
     sizes = turns.select("conv_id", size.alias("size")).groupBy("conv_id")
     sizes = sizes.agg(F.sum("size").alias("size"), F.max("size").alias("largest"))
     long = materialize(sizes.where(F.col("size") > piece_bytes).drop("size"))
     whole = {"piece": F.lit(0).cast("bigint"), "pieces": F.lit(1).cast("bigint")}
     if long.isEmpty():
-        return turns.repartition("conv_id").withColumns(whole)
+        return turns.withColumns(whole)
 
     def joined(rows: DataFrame, conversations: DataFrame, how: str) -> DataFrame:
         return skew_join(rows, broadcast_if_small(conversations), "conv_id", how, null_safe=True)
 
     # The copy number only lets a range end among identical rows. It is stored, so that a repeated task sees the same.
     cut = materialize(joined(turns, long, "inner").withColumn("copy", F.monotonically_increasing_id()))
-    cut = number_rows(cut, ["conv_id"], "number", tie_break=["turn", "role", "parts", "copy"])
+    cut = number_rows(cut, ["conv_id"], "number", tie_break=["turn", "role", "steps", "copy"])
     ends = cut.groupBy("conv_id").agg(F.min("number").alias("first"), F.max("number").alias("last"))
     per_piece = f"greatest({piece_bytes} div largest, 1)"
     cut = joined(cut, materialize(ends), "inner").selectExpr(
@@ -140,8 +141,8 @@ def _in_pieces(turns: DataFrame, piece_bytes: int) -> DataFrame:
     return joined(turns, long, "left_anti").withColumns(whole).unionByName(cut)
 
 
-def _fragments(turns: DataFrame, chat: ChatFormat) -> DataFrame:
-    """One row per `step` of each turn: its marks, its role, and what the visitor makes of each part."""
+def _flatten(turns: DataFrame, chat: ChatFormat) -> DataFrame:
+    """Replace each turn's `parts` by its `steps`: its marks, its role, and what the visitor makes of each part."""
     template, flattener = chat.template, Flattener(chat.template, chat.expansion)
 
     def set_apart(each: Column, index: Column) -> Column:
@@ -155,23 +156,27 @@ def _fragments(turns: DataFrame, chat: ChatFormat) -> DataFrame:
     )
     steps = F.concat(header, F.transform("content", set_apart), F.array(fragment("turn_end", template.turn_end, 1)))
     visited = with_column_once(turns, "content", F.transform("parts", lambda each: flattener.visit(each)))
-    visited = visited.withColumn("is_trained", F.col("role").isin(*chat.trained_roles))
-    flat = visited.select(*_PIECE, "place", "is_trained", F.posexplode(steps).alias("step", "fragment"))
-    return flat.select("*", "fragment.*").drop("fragment")
+    return visited.select("conv_id", "turn", "role", steps.alias("steps"))
 
 
-def _token_count(fragments: DataFrame, chat: ChatFormat) -> Column:
-    prefer_small_batches(fragments.sparkSession)
+def _with_token_counts(turns: DataFrame, chat: ChatFormat) -> DataFrame:
+    """Fill in the `tokens` of the steps that are text. This precedes the shuffle, whose order Python would lose."""
+    prefer_small_batches(turns.sparkSession)
     definition = read_tokenizer(chat.tokenizer_path)
-    shared, by_words = fragments.sparkSession.sparkContext.broadcast(definition), splits_at_words(definition)
+    shared, by_words = turns.sparkSession.sparkContext.broadcast(definition), splits_at_words(definition)
 
-    @F.arrow_udf("bigint")
+    @F.arrow_udf("array<bigint>")
     def count_tokens(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         tokenizer = WordwiseTokenizer(shared.value, by_words)
-        for texts in filter(len, batches):
-            yield pa.array(np.concatenate([np.diff(tokenizer.encode(texts[rows])[1]) for rows in row_slices(texts)]))
-
-    return F.coalesce("tokens", count_tokens(F.when(F.col("tokens").isNull(), F.col("text"))))
+        for lists in filter(len, batches):
+            texts, offsets = lists.flatten(), lists.offsets.to_numpy()
+            counts = [np.diff(tokenizer.encode(texts[rows])[1]) for rows in row_slices(texts)]
+            yield pa.ListArray.from_arrays(offsets - offsets[0], np.concatenate(counts))
+
+    texts = F.transform("steps", lambda step: F.when(step["tokens"].isNull(), step["text"]))
+    counted = with_column_once(turns, "steps", F.col("steps")).withColumn("counts", count_tokens(texts))
+    steps = F.zip_with("steps", "counts", lambda step, n: step.withField("tokens", F.coalesce(step["tokens"], n)))
+    return counted.withColumn("steps", steps).drop("counts")
 
 
 class ChatReader:
