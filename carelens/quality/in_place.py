@@ -19,7 +19,7 @@ from carelens.functions.lists import entries, last_entry
 from carelens.operators.rows import literal_rows, no_rows
 from carelens.quality.duplicates import unaccounted_duplicates, voiding
 from carelens.quality.photos import upsert_photos
-from carelens.quality.replay import prepare_replay
+from carelens.quality.replay import SET_ASIDE_TABLE, prepare_replay
 from carelens.sources.catalog import find_published, read_published
 from carelens.sources.parts import (
     IN_PARTS,
@@ -62,11 +62,15 @@ def _entries(rows: DataFrame, key: str, action: Column, person: str, old: Column
     return entry.toDF("row_key", "action", "person_id", "old_value", "new_value")
 
 
+def _are_equal(first: DataFrame, second: DataFrame) -> bool:
+    return first.exceptAll(second).union(second.exceptAll(first)).isEmpty()
+
+
 def _replay(spark: SparkSession, store_dir: str, data_dir: str, run_time: datetime) -> Changes:
     replay = prepare_replay(spark, layered(store_dir, data_dir), run_time)
-    added = replay.encounters
-    if not added.isEmpty() or not find_published(spark, store_dir, "unreplayed_events"):
-        replace_table(replay.set_aside, store_dir, "unreplayed_events")
+    added, listed = replay.encounters, find_published(spark, store_dir, SET_ASIDE_TABLE)
+    if not listed or not _are_equal(listed.read(), replay.set_aside):
+        replace_table(replay.set_aside, store_dir, SET_ASIDE_TABLE)
     logged = _entries(added, "uuid", F.lit("inserted"), "patient_id", F.lit(None), F.col("encounter_type"))
     return Changes(logged, {"encounters": added, "obs": materialize(replay.obs)}, {})
 
@@ -138,7 +142,7 @@ def apply_repairs(
     """Apply repairs in turn to the tables of `store_in_parts`, and return what they have added to the change log.
 
     Documents, photos, staff and locations come from `data_dir`. A change that a stopped job left half in place is
-    finished first, and counts as this run's. A repair that finds nothing to change writes nothing.
+    finished first. A repair that finds nothing to change writes nothing.
     """
     if unknown := [job for job in repairs if job not in REPAIRS]:
         raise ValueError(f"The repairs are {list(REPAIRS)}, not {unknown}.")

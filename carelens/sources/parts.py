@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.operators.joins import broadcast_if_small
-from carelens.sources.catalog import Layout, published_table, published_tables
+from carelens.sources.catalog import Layout, StoredTable, published_table, published_tables
 from carelens.sources.publishing import Release
 from carelens.sources.sinks import write_tables
 from carelens.sources.storage import exists, folder_values, touch
@@ -21,6 +21,10 @@ PART = "part"
 IN_PARTS = Layout(part_key=PART)
 
 
+class UnfinishedChange(RuntimeError):
+    """Some parts of a folder's tables may be old, new or missing just now."""
+
+
 def divide(rows: DataFrame, key: str, rows_per_part: int, min_parts: int = 1, first_part: int = 0) -> DataFrame:
     """Give rows a `part` by ranges of their key. The parts are about equally large, however the keys are spread."""
     parts = max(math.ceil(rows.count() / rows_per_part), min_parts)
@@ -64,12 +68,22 @@ def replace_parts(spark: SparkSession, root: str, parts: Mapping[str, DataFrame]
     pending.discard()
 
 
-def finish_change(spark: SparkSession, root: str) -> None:
-    """Put the parts of the latest change into place, unless they are. A change that was never published has none."""
+def _pending_change(spark: SparkSession, root: str) -> tuple[str, dict[str, StoredTable]]:
+    """The latest change's folder, and its parts unless it was applied. A change that was never published has none."""
     change = f"{root}/_changes/change={_latest_change(spark, root)}"
-    if not exists(spark, change) or exists(spark, f"{change}/_applied"):
-        return
-    for name, parts in published_tables(spark, change).items():
+    return change, {} if exists(spark, f"{change}/_applied") else published_tables(spark, change)
+
+
+def finish_change(spark: SparkSession, root: str) -> None:
+    """Put the parts of the latest change into place, unless they are."""
+    change, pending = _pending_change(spark, root)
+    for name, parts in pending.items():
         writer = parts.read().hint("rebalance", PART).write.option("partitionOverwriteMode", "dynamic")
         writer.parquet(_parts_folder(spark, root, name), "overwrite", partitionBy=PART)
-    touch(spark, f"{change}/_applied")
+    if pending:
+        touch(spark, f"{change}/_applied")
+
+
+def require_finished(spark: SparkSession, root: str) -> None:
+    if _pending_change(spark, root)[1]:
+        raise UnfinishedChange(f"The tables in {root} are being changed. If that job was stopped, run it again.")

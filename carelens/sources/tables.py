@@ -13,6 +13,7 @@ from pyspark.sql.types import ArrayType, DataType, StringType, StructType
 from carelens.session import require_settings
 from carelens.sources.catalog import StoredTable, find_published
 from carelens.sources.database import open_table, read_in_parallel
+from carelens.sources.parts import require_finished
 from carelens.sources.publishing import is_release
 from carelens.sources.schemas import FLAT_SCHEMAS, SCHEMAS
 from carelens.sources.storage import children, exists, read_parquet
@@ -46,6 +47,8 @@ def find_table(spark: SparkSession, data_dir: str | Sequence[str], name: str) ->
             return source
         if entries := children(spark, f"{source}/{name}"):
             if published := find_published(spark, source, name):
+                if published.latest.layout.part_key:
+                    require_finished(spark, source)
                 return published
             if not all(map(is_release, entries)):
                 return f"{source}/{name}"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrameWriter
 from carelens.jobs import JOBS
 from carelens.quality.in_place import CHANGE_LOG, KEYS, PART_REPORT, apply_repairs, repair_tables_in_place
 from carelens.sources.catalog import query_published, read_published
+from carelens.sources.parts import UnfinishedChange
 from carelens.sources.tables import read_table
 from tests.support import at, child, client, encounter, files_under, form, observation, rows, write_tables
 
@@ -113,6 +114,8 @@ def test_a_job_killed_while_it_swaps_parts_loses_and_doubles_nothing(
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
         patch.setattr(DataFrameWriter, "parquet", write_or_die)
         apply_repairs(spark, store, data_dir)
+    with pytest.raises(UnfinishedChange):
+        read_table(spark, store, "encounters")
     apply_repairs(spark, store, data_dir)
     for name in (*KEYS, CHANGE_LOG, PART_REPORT):
         assert rows(read_published(spark, store, name)) == rows(read_published(spark, repaired, name))
