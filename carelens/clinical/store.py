@@ -10,11 +10,12 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from carelens.operators.rows import latest_per_key, literal_rows
+from carelens.operators.joins import sparse_join
+from carelens.operators.rows import literal_rows
 from carelens.sources.catalog import Layout, published_tables
 from carelens.sources.publishing import Release
 from carelens.sources.sinks import Table, buckets_for, write_tables
-from carelens.sources.storage import output_folder
+from carelens.sources.storage import materialize, output_folder, stage_scope
 from carelens.sources.tables import read_tables
 
 log = logging.getLogger(__name__)
@@ -24,12 +25,13 @@ OWN_IDS = {"encounters": "encounter_id", "obs": "obs_id"}
 DELIVERY_TABLE = "deliveries"
 
 
+@stage_scope()
 def add_delivery(store_dir: str, encounters: DataFrame, obs: DataFrame, buckets: int = 0) -> DataFrame:
     """Store the delivered rows whose own id is new, and return how many of each table were stored and skipped.
 
-    Stored rows gain the number of their `delivery`. An obs may come before or after its encounter, or have none. Of
-    rows that repeat an id within a delivery, one is stored. The first delivery fixes the number of `buckets`, by
-    default from its size. A job that is stopped has stored all of a delivery or nothing, so it can simply be repeated.
+    A delivery has each id once. Stored rows gain the number of their `delivery`. An obs may come before or after its
+    encounter, or have none. The first delivery fixes the number of `buckets`, by default from its size. A job that is
+    stopped has stored all of a delivery or nothing, so it can simply be repeated. Only one may load a store at a time.
     """
     spark = encounters.sparkSession
     stored, delivered = published_tables(spark, store_dir), {"encounters": encounters, "obs": obs}
@@ -39,11 +41,12 @@ def add_delivery(store_dir: str, encounters: DataFrame, obs: DataFrame, buckets:
     layout = stored["obs"].latest.layout if number > 1 else Layout("encounter_id", buckets or buckets_for(obs))
 
     def new_rows(name: str) -> DataFrame:
-        rows, own_id = delivered[name], OWN_IDS[name]
-        if number > 1:
-            rows = rows.join(stored[name].read().select(own_id), own_id, "left_anti")
-        rows = latest_per_key(rows, [own_id], [F.xxhash64(*rows.columns)]).withColumn("delivery", F.lit(number))
-        return rows.to(stored[name].latest.schema.toNullable()) if number > 1 else rows
+        rows, own_id = delivered[name].withColumn("delivery", F.lit(number)), OWN_IDS[name]
+        if number == 1:
+            return rows
+        # A later extract mostly repeats stored rows, so only its ids are shuffled to find the others.
+        new_ids = materialize(rows.select(own_id).join(stored[name].read(), own_id, "left_anti"))
+        return sparse_join(rows, new_ids, own_id).to(stored[name].latest.schema.toNullable())
 
     with Release(spark, store_dir) as release:
         written = write_tables(release, {name: Table(new_rows(name), layout, adds=True) for name in delivered})

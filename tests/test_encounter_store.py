@@ -68,7 +68,7 @@ def test_deliveries_only_add_files_and_a_stopped_one_adds_nothing(spark, tmp_pat
         tables = read_tables(spark, write_tables(tmp_path / name, encounters=encounters, obs=obs), *OWN_IDS)
         return rows(add_delivery(tmp_path / "store", *tables))
 
-    assert deliver("first", [early, early], [observation(10, late, 9)]) == [(1, "encounters", 1, 1), (1, "obs", 1, 0)]
+    assert deliver("first", [early], [observation(10, late, 9)]) == [(1, "encounters", 1, 0), (1, "obs", 1, 0)]
     assert rows(summarise_store(spark, tmp_path / "store")) == [(1, 2, 1, 0, 1, 0, []), (2, *[None] * 4, 1, [9])]
     stored = files_under(tmp_path / "store")
 
