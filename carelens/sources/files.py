@@ -1,11 +1,13 @@
 """Inputs that come as loose files: upload envelopes, patient photos and the list of substitute names."""
 
 import os
+import zlib
 from collections.abc import Iterator
 from itertools import islice
+from urllib.parse import urlsplit
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileSystem, LocalFileSystem
+from pyarrow.fs import FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,6 +15,7 @@ from carelens.functions.dates import local_time
 from carelens.sources.storage import literal_pattern
 
 _FILES_PER_BATCH = 10_000
+_MAX_LISTERS = 64
 
 
 def read_envelope_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,27 +28,33 @@ def read_envelope_files(spark: SparkSession, folder: str) -> DataFrame:
 def list_photo_folder(spark: SparkSession, folder: str) -> DataFrame:
     """The files directly in a folder, shaped like the `photo_files` table. Their contents are not read.
 
-    Spark's file sources leave out empty files, so an executor goes through the folder and hands the entries on, a page
-    at a time, to be shared out. A mounted folder is never held whole. Arrow lists an `hdfs`, `s3` or `gs` address in
-    one go; for a very large one, give the job the storage's own inventory as the `photo_files` table instead.
+    Spark's file sources leave out empty files, so executors go through the folder. Names come cheaply from a mounted
+    one, but every size and time is a request. So each task asks only for the files whose names hash to it. Arrow lists
+    an `hdfs`, `s3` or `gs` address in one go, and so in one task; for a very large one, give the job the storage's own
+    inventory as the `photo_files` table instead.
     """
-
-    def entries() -> Iterator[tuple[str, int, int]]:
-        file_system, path = FileSystem.from_uri(str(folder))
-        if not isinstance(file_system, LocalFileSystem):
-            listing = file_system.get_file_info(FileSelector(path))
+    address = urlsplit(str(folder))
+    is_mounted = address.scheme in ("", "file")
+    path = address.path if address.scheme == "file" else str(folder)
+    shares = min(spark.sparkContext.defaultParallelism, _MAX_LISTERS) if is_mounted else 1
+
+    def entries(share: int) -> Iterator[tuple[str, int, int]]:
+        if is_mounted:
+            with os.scandir(path) as listing:
+                own = (file for file in listing if zlib.crc32(os.fsencode(file.name)) % shares == share)
+                yield from ((file.name, file.stat().st_size, file.stat().st_mtime_ns) for file in own if file.is_file())
+        else:
+            file_system, remote_path = FileSystem.from_uri(path)
+            listing = file_system.get_file_info(FileSelector(remote_path))
             yield from ((file.base_name, file.size, file.mtime_ns) for file in listing if file.is_file)
-            return
-        with os.scandir(path) as listing:
-            yield from ((file.name, file.stat().st_size, file.stat().st_mtime_ns) for file in listing if file.is_file())
 
-    def list_files(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        remaining = entries()
+    def list_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        remaining = (entry for batch in batches for share in batch["id"].to_pylist() for entry in entries(share))
         while page := list(islice(remaining, _FILES_PER_BATCH)):
             yield pa.record_batch(list(map(list, zip(*page))), names=["file_path", "size_bytes", "modified_at"])
 
     schema = "file_path string, size_bytes bigint, modified_at bigint"
-    listing = spark.range(1, numPartitions=1).mapInArrow(list_files, schema).repartition("file_path")
+    listing = spark.range(shares, numPartitions=shares).mapInArrow(list_files, schema)
     return listing.withColumn("modified_at", local_time(F.expr("modified_at div 1000000")))
 
 

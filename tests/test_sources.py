@@ -169,6 +169,14 @@ def test_photo_listing_has_empty_files_and_plain_names_but_no_subfolders(spark,
     assert rows(list_photo_folder(spark, tmp_path)) == expected
 
 
+def test_a_mounted_photo_folder_is_shared_out_among_tasks(spark, tmp_path):
+    for number in range(400):
+        (tmp_path / f"{number}.jpg").touch()
+    listed = rows(list_photo_folder(spark, tmp_path.as_uri()).select("file_path", F.spark_partition_id()))
+    assert [name for name, _ in listed] == sorted(path.name for path in tmp_path.iterdir())
+    assert len({task for _, task in listed}) == min(spark.sparkContext.defaultParallelism, 64)
+
+
 def test_envelope_files_are_read_whole(spark, tmp_path):
     body = json.dumps({"clients": [{"id": "a"}]}, indent=2)
     (tmp_path / "one + two.json").write_text(body)
