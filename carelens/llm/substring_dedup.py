@@ -17,11 +17,13 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from carelens.llm.arrays import GOLDEN, binary_array, expand_ranges, flat_bytes, make_records, mix, offsets_of, runs
+from carelens.llm.arrays import GOLDEN, binary_array, flat_bytes, make_records, mix, offsets_of, runs
 from carelens.llm.corpus import KeyedDocuments, total_bytes, unpack_row
 from carelens.llm.packets import PACKET_SCHEMA, Channel, Sharding
 from carelens.llm.repeats import (
@@ -33,9 +35,9 @@ from carelens.llm.repeats import (
     route_unless_settled,
     shared_regions,
 )
-from carelens.llm.words import Words, split_words
+from carelens.llm.words import Words, is_in_word, split_words
 from carelens.operators.joins import skew_join
-from carelens.operators.rows import no_rows
+from carelens.operators.rows import no_rows, shuffle_partitions
 from carelens.sources.storage import materialize, staged
 
 _WINDOW = np.dtype([("name", "u8", 2), *PLACE])
@@ -205,14 +207,13 @@ class Block:
 
     def __init__(self, regions: pa.Table, renamed: pa.Table, steps: int) -> None:
         self.regions = pa.concat_batches(regions.sort_by("offset").sort_by("row_key").to_batches())
-        self.words, self.levels = split_words(self.regions["text"]), []
+        self.words, self.levels = split_words(self.regions["text"], hashed=False), []
         self._next_proposal = regions["block"][0].as_py() << 32
         proposed, agreed = (field.to_numpy() for field in renamed["renamed"].combine_chunks().flatten().flatten())
 
-        lengths = self.words.ends - self.words.starts
-        letters = flat_bytes(self.regions["text"])[0][expand_ranges(self.words.starts, lengths)]
-        self._spellings = binary_array(letters, offsets_of(lengths)).dictionary_encode()
-        level = Level(np.zeros(len(lengths), np.uint64), np.arange(len(lengths) + 1), np.ones(len(lengths), bool))
+        (data, _), lengths = flat_bytes(self.regions["text"]), self.words.ends - self.words.starts
+        self._spellings = binary_array(data[is_in_word(data)], offsets_of(lengths)).dictionary_encode()
+        level = Level(self.words.names, np.arange(len(lengths) + 1), np.ones(len(lengths), bool))
         for step in range(steps):
             names = self._proposals()
             is_here = (proposed >= self._next_proposal) & (proposed < self._next_proposal + len(names))
@@ -245,6 +246,22 @@ class Block:
         return Level(level.names[firsts], level.bounds[kept], is_new)
 
 
+@staged
+def _in_blocks(regions: DataFrame, block_bytes: int) -> DataFrame:
+    """Add a `block` of bounded size. Regions that begin alike lie together, so that copies ask for their names once."""
+    ranges, order = shuffle_partitions(regions), [F.xxhash64(F.substring("text", 1, 32)), "row_key"]
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            starts = before + offsets_of(pc.binary_length(batch["text"]).to_numpy())
+            blocks, before = starts[:-1] // block_bytes * ranges + TaskContext.get().partitionId(), starts[-1]
+            yield batch.append_column("block", pa.array(blocks))
+
+    ordered = materialize(regions).repartitionByRange(ranges, *order).sortWithinPartitions(*order)
+    return ordered.mapInArrow(cut, f"{ordered.schema.toDDL()}, block bigint")
+
+
 @staged
 def _name_globally(regions: DataFrame, renamed: DataFrame, step: int) -> DataFrame:
     """One Spark round: for each block, its proposals of this step that a lower one has beaten."""
@@ -277,8 +294,7 @@ def _repeated_spans(texts: DataFrame, width: int, sharding: Sharding) -> DataFra
     expected_cores = total_bytes(texts) // (_BYTES_PER_WORD * _WORDS_PER_CORE)
     regions, region_bytes = shared_regions(texts, lambda batch: _cores(batch, width), expected_cores, sharding)
     channel = Channel(_WINDOW, route, region_bytes // _BYTES_PER_WORD, sharding)
-    block_count = max(sharding.min_shards, channel.expected_records // channel.shard_records)
-    regions = materialize(regions.withColumn("block", F.pmod(F.xxhash64("row_key", "offset"), block_count)))
+    regions = _in_blocks(regions, channel.shard_records * _BYTES_PER_WORD)
     renamed = no_rows(texts.sparkSession, StructType.fromDDL(_RENAMED))
     for step in range(_NAMING_STEPS):
         renamed = renamed.union(_name_globally(regions, renamed, step))

@@ -25,15 +25,20 @@ class Words(NamedTuple):
         return expand_ranges(self.firsts[:-1], counts), np.repeat(np.arange(len(counts)), counts)
 
 
-def split_words(texts: pa.Array) -> Words:
-    """Split at ASCII white space, leaving the words as they are."""
+def is_in_word(data: np.ndarray) -> np.ndarray:
+    return (data != SPACE) & ((data < ord("\t")) | (data > ord("\r")))
+
+
+def split_words(texts: pa.Array, hashed: bool = True) -> Words:
+    """Split at ASCII white space, leaving the words as they are. Unless `hashed`, their names are left at zero."""
     data, offsets = flat_bytes(texts)
-    in_word = (data != SPACE) & ((data < ord("\t")) | (data > ord("\r")))
+    in_word = is_in_word(data)
     before, after = np.concatenate([[False], in_word]), np.concatenate([in_word, [False]])
     continues = before & after
     continues[offsets] = False
     starts, ends = np.flatnonzero(after & ~continues), np.flatnonzero(before & ~continues)
-    return Words(starts, ends, name_ranges(data, starts, ends - starts), np.searchsorted(starts, offsets))
+    names = name_ranges(data, starts, ends - starts) if hashed else np.zeros(len(starts), np.uint64)
+    return Words(starts, ends, names, np.searchsorted(starts, offsets))
 
 
 def window_names(names: np.ndarray, width: int, seed: int = 0) -> np.ndarray:
