@@ -4,6 +4,7 @@ A table of documents has an integer `doc_id` and a `text`. Either may be null an
 through an operator untouched, unless it returns a column of the same name, which then replaces them.
 """
 
+import string
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -45,6 +46,15 @@ def text_or_empty(column: Column | str = "text") -> Column:
     return F.coalesce(column, F.lit(""))
 
 
+def ascii_lower(text: Column) -> Column:
+    """Lower-case A to Z and nothing else. Translating is slow, so it is kept for the texts that need it."""
+    return (
+        F.when(F.octet_length(text) == F.length(text), F.lower(text))
+        .when(text.rlike("[A-Z]"), F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
+        .otherwise(text)
+    )
+
+
 def total_bytes(df: DataFrame, column: str = "text") -> int:
     return df.agg(F.sum(F.octet_length(column))).first()[0] or 0
 

@@ -61,7 +61,8 @@ def classify_near_duplicates(
 
     `class_id` is the smallest `doc_id` in the class, and all other members are duplicates. Null ids rank last, and
     equal ids by a hash of their text. Repeated rows count as one member and get the same result. Equal texts are always
-    one class, null being empty; texts without a word match nothing else. An empty table gives an empty result.
+    one class, null being empty; texts without a word match nothing else. A very long text is shingled whole. An empty
+    table gives an empty result.
     """
     keyed = KeyedDocuments.of(docs)
     return unpack_row(

@@ -17,9 +17,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from carelens.llm.arrays import binary_array, bounded_slices, flat_bytes, offsets_of, release_memory, runs
-from carelens.llm.corpus import prefer_small_batches
+from carelens.llm.corpus import ascii_lower, prefer_small_batches
 from carelens.llm.interval_search import PLACE_BITS, PostingLists, best_places
-from carelens.llm.spelling import ascii_lower
 from carelens.operators.joins import broadcast_if_small, skew_join
 from carelens.operators.rows import shuffle_partitions, spread, union_all
 from carelens.sources.storage import materialize, staged

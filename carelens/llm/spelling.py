@@ -5,7 +5,6 @@ to the ranges that its search can enter, and a task searches one range at a time
 """
 
 import math
-import string
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import groupby
@@ -14,10 +13,11 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from carelens.llm.arrays import keyed_runs
+from carelens.llm.corpus import ascii_lower
 from carelens.llm.frequency_trie import FrequencyTrie, Spellings, balanced_groups, ranges_between, reachable_ranges
 from carelens.operators.joins import skew_join
 from carelens.operators.rows import shuffle_partitions, spread
@@ -48,15 +48,6 @@ class Grouping:
             raise ValueError("min_ratio must exceed 1, or two words could be each other's form.")
 
 
-def ascii_lower(text: Column) -> Column:
-    """Lower-case A to Z and nothing else. Translating is slow, so it is kept for the texts that need it."""
-    return (
-        F.when(F.octet_length(text) == F.length(text), F.lower(text))
-        .when(text.rlike("[A-Z]"), F.translate(text, string.ascii_uppercase, string.ascii_lowercase))
-        .otherwise(text)
-    )
-
-
 def word_occurrences(docs: DataFrame, letters: str = LATIN_1_LETTERS, min_length: int = 1) -> DataFrame:
     """`doc_id` and `word` for every maximal run of at least `min_length` letters, with A to Z in lower case.
 

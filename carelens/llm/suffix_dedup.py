@@ -60,8 +60,9 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 50, sharding: Shardi
 
     Adds `removed_spans`, the maximal removed ranges of UTF-8 bytes (end exclusive), and `kept_bytes`, which is binary
     because a cut may fall inside a character. Strings are compared byte by byte, on the input, and never cross
-    documents. Null text is empty. Rows with equal ids take nothing from each other, repeated rows get the same result,
-    and a row with a null id neither loses text nor causes a loss. An empty table gives an empty result.
+    documents. Null text is empty, and a very long one is read whole. Rows with equal ids take nothing from each other,
+    repeated rows get the same result, and a row with a null id neither loses text nor causes a loss. An empty table
+    gives an empty result.
     """
     keyed = KeyedDocuments.of(docs)
     spans = _repeated_spans(keyed.texts.where(F.col("doc_id").isNotNull()), PrefixFreeParser(min_bytes), sharding)
