@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from carelens.operators.rows import literal_rows
-from carelens.sources.publishing import committed_releases, is_release, published_folders
+from carelens.sources.publishing import RELEASE_PATTERN, committed_releases, published_folders
 from carelens.sources.storage import children, exists, qualified, read_parquet, read_text, shared_root, write_text
 
 _DESCRIPTION = "_table.json"
@@ -216,7 +216,7 @@ def list_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     releases, listed = committed_releases(spark, data_dir), []
     for name, table in published_tables(spark, data_dir).items():
-        for release in filter(is_release, children(spark, f"{data_dir}/{name}")):
+        for release in children(spark, f"{data_dir}/{name}", RELEASE_PATTERN):
             folder, status, counts = f"{data_dir}/{name}/{release}", "unfinished", {}
             if release in releases:
                 version, status = Version.load(spark, folder), "current" if folder in table.folders else "superseded"

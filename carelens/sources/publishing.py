@@ -6,7 +6,6 @@ file system or object store, so a job that is killed at any moment leaves all th
 published is moved or removed, and a reader that has begun on the old contents can finish.
 """
 
-import re
 import uuid
 from collections.abc import Collection
 
@@ -14,22 +13,20 @@ from pyspark.sql import SparkSession
 
 from carelens.sources.storage import children, locate, touch
 
-_RELEASE = re.compile(r"\d{10}-[0-9a-f]{12}")
-
-
-def is_release(name: str) -> bool:
-    return bool(_RELEASE.fullmatch(name))
+# A release is named by its number and a random part.
+RELEASE_PATTERN = "[0-9]" * 10 + "-" + "[0-9a-f]" * 12
 
 
 def committed_releases(spark: SparkSession, root: str) -> set[str]:
     """The releases that count. Their names sort from old to new."""
-    return set(filter(is_release, children(spark, f"{root}/_releases")))
+    return set(children(spark, f"{root}/_releases", RELEASE_PATTERN))
 
 
 def published_folders(spark: SparkSession, root: str, name: str, releases: Collection[str] | None = None) -> list[str]:
     """The folders that committed releases have written under a name, from old to new."""
     releases = committed_releases(spark, root) if releases is None else releases
-    return [f"{root}/{name}/{child}" for child in children(spark, f"{root}/{name}") if child in releases]
+    written = children(spark, f"{root}/{name}", RELEASE_PATTERN) if releases else []
+    return [f"{root}/{name}/{release}" for release in written if release in releases]
 
 
 class Release:

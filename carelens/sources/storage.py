@@ -18,7 +18,7 @@ _current_scope: ContextVar[ExitStack | None] = ContextVar("stage_scope", default
 
 
 def locate(spark: SparkSession, path: str):
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path(str(path))
+    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(str(path))
     return hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration()), hadoop_path
 
 
@@ -56,18 +56,27 @@ def read_text(spark: SparkSession, path: str) -> str:
         return bytes(stream.readAllBytes()).decode()
 
 
-def children(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder, which need not exist."""
+def _listing(spark: SparkSession, folder: str, pattern: str) -> Sequence:
+    """The list stays in the JVM, since a large table's folder has a million entries."""
     file_system, hadoop_path = locate(spark, folder)
     if not file_system.exists(hadoop_path):
         return []
-    statuses = file_system.listStatus(hadoop_path)
+    return file_system.listStatus(hadoop_path, getattr(spark._jvm, "org.apache.hadoop.fs.GlobFilter")(pattern))
+
+
+def children(spark: SparkSession, folder: str, pattern: str = "*") -> list[str]:
+    """The sorted names in a folder that match a pattern. The folder need not exist."""
+    statuses = _listing(spark, folder, pattern)
     return sorted(statuses[index].getPath().getName() for index in range(len(statuses)))
 
 
+def count_children(spark: SparkSession, folder: str, pattern: str = "*") -> int:
+    return len(_listing(spark, folder, pattern))
+
+
 def folder_values(spark: SparkSession, folder: str, name: str) -> list[str]:
     """The values of a folder's subfolders called `name=value`."""
-    return [child.removeprefix(f"{name}=") for child in children(spark, folder) if child.startswith(f"{name}=")]
+    return [child.removeprefix(f"{name}=") for child in children(spark, folder, f"{name}=*")]
 
 
 def qualified(spark: SparkSession, path: str) -> str:

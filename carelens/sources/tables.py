@@ -14,9 +14,9 @@ from carelens.session import require_settings
 from carelens.sources.catalog import StoredTable, find_published
 from carelens.sources.database import open_table, read_in_parallel
 from carelens.sources.parts import require_finished
-from carelens.sources.publishing import is_release
+from carelens.sources.publishing import RELEASE_PATTERN
 from carelens.sources.schemas import FLAT_SCHEMAS, SCHEMAS
-from carelens.sources.storage import children, exists, read_parquet
+from carelens.sources.storage import count_children, exists, read_parquet
 
 # Databases often hold a 0 or 1 flag as a boolean.
 _INTEGER_WIDTHS = ("boolean", "tinyint", "smallint", "int", "bigint")
@@ -45,12 +45,12 @@ def find_table(spark: SparkSession, data_dir: str | Sequence[str], name: str) ->
     for source in layered(data_dir):
         if _is_database(source):
             return source
-        if entries := children(spark, f"{source}/{name}"):
+        if entries := count_children(spark, f"{source}/{name}"):
             if published := find_published(spark, source, name):
                 if published.latest.layout.part_key:
                     require_finished(spark, source)
                 return published
-            if not all(map(is_release, entries)):
+            if entries > count_children(spark, f"{source}/{name}", RELEASE_PATTERN):
                 return f"{source}/{name}"
         if exists(spark, extract_path(source, name)):
             return extract_path(source, name)
