@@ -8,9 +8,9 @@ from carelens.documents.parsing import parse_documents, version_number
 from carelens.documents.views import events
 from carelens.functions.dates import clock_micros, clock_time, local_time
 from carelens.operators.rows import union_all
-from carelens.sources.storage import output_folder
+from carelens.sources.storage import folder_values, output_folder, touch
 from carelens.streaming.changes import WITHDRAWN, ChangeLog
-from carelens.streaming.processors import DAY, ReceiptMatcher
+from carelens.streaming.processors import DAY, RECEIPT_ENDS, ReceiptMatcher, combine_receipts
 from carelens.streaming.runner import CATCH_UP, Pace, read_map_state, run_stream, stream_table
 
 # Enough to number every day that a timestamp can lie on.
@@ -62,32 +62,46 @@ def stream_weight_alerts(
     return alerts.read()
 
 
-def unpushed_changes(documents: DataFrame, encounters: DataFrame) -> DataFrame:
+def unpushed_changes(documents: DataFrame, encounters: DataFrame, shares: int = 1) -> DataFrame:
     """From the two streams, the events that each batch lists as unanswered or withdraws as answered."""
-    stored = events(documents).withColumn("time", clock_micros(local_time(version_number())))
-    stored = stored.selectExpr("uuid", f"time div {_STRETCH} AS stretch", "event_id", "event_type", "time")
+    stored = events(documents).select("uuid", "event_id", "event_type", clock_micros(local_time(version_number())))
+    stored = stored.toDF("uuid", "event_id", "event_type", "time").withColumns(
+        {"stretch": F.expr(f"time div {_STRETCH}"), "share": F.pmod(F.hash("event_id"), shares)}
+    )
+    received = encounters.select("uuid", F.to_date("date_created"), clock_micros("date_created"))
+    ends = received.toDF("uuid", "day", "time").mapInArrow(combine_receipts, RECEIPT_ENDS)
     within_reach = F.expr(f"sequence((time - {DAY}) div {_STRETCH}, (time + {DAY}) div {_STRETCH})")
-    received = encounters.select("uuid", clock_micros("date_created").alias("time"))
-    both = union_all([stored, received.withColumn("stretch", F.explode(within_reach))]).dropna(subset=["uuid", "time"])
+    received = (
+        ends.select("uuid", F.explode(F.array_distinct(F.array("time_min", "time_max"))).alias("time"))
+        .withColumn("stretch", F.explode(within_reach))
+        .withColumn("share", F.explode(F.lit(list(range(shares)))))
+    )
+    both = union_all([stored, received]).dropna(subset=["uuid", "time"]).groupBy("uuid", "stretch", "share")
 
     schema = f"event_id string, uuid string, event_type string, time bigint, {WITHDRAWN} boolean"
-    changes = both.groupBy("uuid", "stretch").transformWithState(ReceiptMatcher(), schema, "update", "none")
+    changes = both.transformWithState(ReceiptMatcher(), schema, "update", "none")
     return changes.withColumn("stored_at", clock_time("time"))
 
 
 def stream_unpushed_events(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP, shares: int = 1
 ) -> DataFrame:
     """Watch both stores, and keep a list of the events that did not reach the record system within a day.
 
     An event stays open in Spark's state until an encounter answers it. An outer join of the two streams would need
     watermarks, and would then lose rows whenever one store runs ahead of the other.
+
+    If very many events have the same uuid at the same time, more `shares` spread them over as many tasks, at the price
+    of sending every receipt to each. That number is part of the state, and cannot change when the stream resumes.
     """
     output_dir = output_folder(spark, output_dir)
+    if shares < 1 or set(folder_values(spark, output_dir, "_shares")) - {str(shares)}:
+        raise ValueError(f"The stream in {output_dir} cannot go on with {shares} shares.")
+    touch(spark, f"{output_dir}/_shares={shares}")
     documents = parse_documents(stream_table(spark, data_dir, "doc_store", pace), ["Event"], with_answers=False)
-    changes = unpushed_changes(documents, stream_table(spark, data_dir, "encounters", pace))
+    changes = unpushed_changes(documents, stream_table(spark, data_dir, "encounters", pace), shares)
     run_stream(changes, unpushed_log(spark, output_dir).write, output_dir, pace)
 
-    schema = "uuid string, stretch bigint, event_id string, event_type string, time bigint"
+    schema = "uuid string, stretch bigint, share int, event_id string, event_type string, time bigint"
     open_events = read_map_state(spark, output_dir, ReceiptMatcher.STATE, schema)
     return open_events.select("event_id", "uuid", "event_type", clock_time("time").alias("stored_at"))

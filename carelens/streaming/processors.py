@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DAY = 86_400_000_000
+RECEIPT_ENDS = "uuid string, time_min bigint, time_max bigint"
 
 _PAGE = 32 * DAY
 _ROWS_AT_ONCE = 10_000
@@ -101,6 +102,13 @@ class SessionChainer(StatefulProcessor):
         return {Session(*session) for session in stored[0]} if stored else set()
 
 
+def combine_receipts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keep the first and last receipt of each uuid and day before the shuffle, since no other decides anything."""
+    for batch in batches:
+        ends = pa.table(batch).group_by(["uuid", "day"]).aggregate([("time", "min"), ("time", "max")])
+        yield from ends.drop_columns("day").to_batches()
+
+
 class ReceiptMatcher(StatefulProcessor):
     """Keeps the events of one uuid that no encounter was received for within a day, and gives out what changes.
 

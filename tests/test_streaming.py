@@ -145,6 +145,23 @@ def test_an_event_is_open_until_a_receipt_within_a_day_either_side(spark, tmp_pa
     assert after([event("answered at once", 2), event("between", 0)], -86_401) == ["between"]
 
 
+def test_a_uuid_that_everything_shares_is_split_and_still_judged_exactly(spark, tmp_path):
+    noon, shared = 1000 * (1000 * 86_400 + 10 * 3600), {"MRS_UUID": "u"}
+    forms = [form(f"{n}", "c", "Death", serverVersion=noon + 1000 * n, identifiers=shared) for n in range(900)]
+    deliver(tmp_path, "doc_store", forms)
+    deliver(tmp_path, "encounters", [])
+    assert alerts.stream_unpushed_events(spark, tmp_path, tmp_path / "out", shares=4).count() == 900
+
+    times = [at("1970-01-01 12:00") + timedelta(days=999, seconds=599 - n) for n in range(5000)]
+    deliver(tmp_path, "encounters", [encounter(1, 2, uuid="u", date_created=time) for time in times])
+    still_open = alerts.stream_unpushed_events(spark, tmp_path, tmp_path / "out", shares=4)
+    assert rows(still_open, "event_id") == [(str(n),) for n in range(600, 900)]
+    kept = runner.read_map_state(spark, tmp_path / "out", "open_events", "share int").groupBy("share").count()
+    assert max(rows(kept, "count")) < (110,)
+    with pytest.raises(ValueError):
+        alerts.stream_unpushed_events(spark, tmp_path, tmp_path / "out")
+
+
 def test_a_change_log_equals_a_dictionary_across_repeated_and_unfinished_batches(spark, tmp_path):
     log, expected = ChangeLog(spark, str(tmp_path), ["k"], "k int, v int"), {}
     assert rows(log.read()) == []
