@@ -1,8 +1,11 @@
 """The operators applied to the whole corpus tables of a folder, with digests in place of bulky outputs."""
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from carelens.functions.json import bind
 from carelens.llm.corpus import read_corpus_table, text_or_empty
 from carelens.llm.decontamination import flag_contamination
 from carelens.llm.extraction import extract_main_text
@@ -14,6 +17,7 @@ from carelens.llm.search import rank_documents
 from carelens.llm.secret_scan import PATTERN_KINDS, find_secrets
 from carelens.llm.substring_dedup import remove_repeated_words
 from carelens.llm.suffix_dedup import remove_repeated_bytes
+from carelens.operators.rows import with_column_once
 
 
 def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,20 +53,21 @@ def repeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show what each document loses when runs of 13 words that an earlier document has are cut out."""
 
     def single_spaced(text: Column) -> Column:
-        return F.trim(F.regexp_replace(text, r"[\x09-\x0D]\s*| \s+", " "))
+        spaced = reduce(lambda done, blank: F.replace(done, F.lit(blank), F.lit(" ")), "\t\n\v\f\r", text)
+        single = bind(spaced, lambda it: F.when(it.contains("  "), F.regexp_replace(it, "  +", " ")).otherwise(it))
+        return F.trim(single)
 
     def word_count(words: str) -> Column:
         spaces = F.octet_length(words) - F.octet_length(F.replace(words, F.lit(" ")))
         return F.when(F.col(words) == "", 0).otherwise(spaces + 1).cast("bigint")
 
-    cut = remove_repeated_words(_texts(spark, data_dir))
-    spaced = cut.select(
-        "doc_id", single_spaced(text_or_empty()).alias("words"), single_spaced(F.col("kept_text")).alias("kept")
-    )
-    return spaced.select(
+    is_cut = F.size("removed_spans") > 0
+    cut = with_column_once(remove_repeated_words(_texts(spark, data_dir)), "words", single_spaced(text_or_empty()))
+    cut = with_column_once(cut, "kept", F.when(is_cut, single_spaced(F.col("kept_text"))).otherwise(F.col("words")))
+    return cut.select(
         "doc_id",
         word_count("words").alias("n_words"),
-        (word_count("words") - word_count("kept")).alias("n_removed"),
+        F.when(is_cut, word_count("words") - word_count("kept")).otherwise(0).alias("n_removed"),
         F.sha2("kept", 256).alias("kept_sha256"),
     )
 
