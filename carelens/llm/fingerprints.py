@@ -25,7 +25,8 @@ class Subsets:
     """The lexicon is halved at random `halvings` times in a row, and that is done `draws` times independently.
 
     Large subsets confirm close copies, and small ones still agree after heavy edits. A text with fewer than `min_terms`
-    lexicon terms would be mistaken for many others, so its main hash is that of the text itself.
+    lexicon terms would be mistaken for many others, so its main hash also takes in the secondary lexicon: all terms
+    outside the band. Only a text without any term is hashed as it stands.
     """
 
     draws: int = 6
@@ -66,8 +67,9 @@ def fingerprints_by(
     A fingerprint is the main hash followed by one for each subset, which is null if the text has no term in it.
     """
     carried = [name for name in texts.columns if name not in (*keys, "text")]
-    rest = F.struct(*carried, F.xxhash64(text_or_empty()).alias("text_hash"))
-    prepared = texts.select(*keys, F.inline(F.array(F.struct(rest.alias("rest"), _terms().alias("terms")))))
+    widened = F.when(F.size("_terms") > 0, F.xxhash64(F.sort_array("_terms"))).otherwise(F.xxhash64(text_or_empty()))
+    whole = F.struct(F.struct(*carried, widened.alias("widened")).alias("rest"), F.col("_terms").alias("terms"))
+    prepared = with_column_once(texts, "_terms", _terms()).select(*keys, F.inline(F.array(whole)))
     terms = prepared.select(*keys, "rest", F.posexplode_outer("terms").alias("place", "term"))
     # The row of each text's first term carries the rest, and stays even if the lexicon lacks that term.
     terms = terms.select(*keys, "term", F.when(F.zeroifnull("place") == 0, F.col("rest")).alias("rest"))
@@ -86,7 +88,7 @@ def fingerprints_by(
         halves = {f"terms_{bit}": halved(terms, bit) for bit, terms in enumerate(larger, len(names))}
         lists, names, larger = lists.withColumns(halves), [*names, *halves], list(halves)
 
-    main = F.when(F.size("terms") >= subsets.min_terms, F.xxhash64("terms")).otherwise(F.col("rest.text_hash"))
+    main = F.when(F.size("terms") >= subsets.min_terms, F.xxhash64("terms")).otherwise(F.col("rest.widened"))
     others = [F.when(F.size(name) > 0, F.xxhash64(name)) for name in names]
     return lists.select(*keys, *[f"rest.{name}" for name in carried], F.array(main, *others).alias("fingerprint"))
 
@@ -95,7 +97,7 @@ def add_fingerprints(docs: DataFrame, lexicon: DataFrame, subsets: Subsets = Sub
     """Add the `fingerprint` of each row's whole `text`, as `fingerprints_by` describes it.
 
     Equal texts have equal fingerprints, and null is empty. Null and repeated ids and repeated rows are fingerprinted by
-    their own text, and an empty table gives an empty result.
+    their own text, a very long one is read whole, and an empty table gives an empty result.
     """
     keyed = KeyedDocuments.of(docs)
     fingerprints = materialize(fingerprints_by(spread(keyed.texts, "row_key"), ["row_key"], lexicon, subsets))

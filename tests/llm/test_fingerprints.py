@@ -54,3 +54,13 @@ def test_a_lexicon_too_large_to_broadcast_gives_the_same_fingerprints(spark, lex
     docs = numbered(spark, TEXTS)
     shuffled = add_fingerprints(docs, build_lexicon(docs, max_broadcast_terms=0))
     assert by_id(shuffled, "fingerprint") == by_id(add_fingerprints(docs, lexicon), "fingerprint")
+
+
+def test_a_text_with_few_lexicon_terms_is_known_by_all_its_sorted_terms(spark, lexicon):
+    texts = ["the unknown, unheard", "Unheard THE unknown unknown", "the unknown unseen", "?!", "!?"]
+    first, reordered, other, marks, other_marks = (
+        hashes[0] for hashes in by_id(add_fingerprints(numbered(spark, texts), lexicon), "fingerprint")
+    )
+    terms = sorted(evaluate(spark, F.xxhash64("x"), ["the", "unknown", "unheard"]))
+    assert [first] == [reordered] == evaluate(spark, F.xxhash64("x"), [terms], "array<bigint>")
+    assert len({first, other, marks, other_marks}) == 4
