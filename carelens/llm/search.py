@@ -66,6 +66,16 @@ def build_index(docs: DataFrame, segment_bytes: int = 16 << 20) -> DataFrame:
     return spread(texts, "doc_id").mapInArrow(index, INDEX_SCHEMA)
 
 
+def index_additions(index: DataFrame, docs: DataFrame, segment_bytes: int = 16 << 20) -> DataFrame:
+    """Further segments for `docs`, to be stored beside those of an `index`, which stay as they are.
+
+    Weights and mean lengths are worked out by each search, so the two together rank as an index of all documents would.
+    Odd rows are treated as by `build_index`, and either table may be empty.
+    """
+    first_segment = index.agg(F.max("segment") + 1).first()[0] or 0
+    return build_index(docs, segment_bytes).withColumn("segment", F.col("segment") + first_segment)
+
+
 def _segments(batches: Iterator[pa.RecordBatch], segment_bytes: int) -> Iterator[pa.RecordBatch]:
     """Consecutive rows up to a size. Each weighs at least so much that a segment cannot run out of places."""
     held, size, least = [], 0, math.ceil(segment_bytes / (1 << PLACE_BITS))

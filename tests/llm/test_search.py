@@ -11,7 +11,7 @@ import pytest
 from carelens.llm.crosscheck import BENCHMARK_MATCHES_SQL
 from carelens.llm.interval_search import PLACE_BITS, PostingLists, best_places
 from carelens.llm.queries import benchmark_matches
-from carelens.llm.search import TERM, Ranking, build_index, rank_documents, search_index
+from carelens.llm.search import TERM, Ranking, build_index, index_additions, rank_documents, search_index
 from carelens.sources.storage import materialize
 from tests.llm.support import DOCUMENTS, ODD_ROWS, ODD_SCHEMA, SHARED_TEXT, assert_equals_corpus_sql, prose
 from tests.support import frame, plan_of, rows
@@ -99,6 +99,17 @@ def test_a_stored_index_in_many_segments_serves_several_searches(spark):
         assert Counter(rows(found)) == scoring_everything(docs, items, top)
 
 
+def test_an_index_that_is_topped_up_ranks_like_one_built_at_once(spark, tmp_path):
+    docs, folder = [(doc_id * 37 % 90, prose(doc_id % 50, 20)) for doc_id in range(90)], str(tmp_path / "index")
+    build_index(frame(spark, [], DOCUMENTS)).write.parquet(folder)
+    for delivery in (docs[:30], [], docs[30:]):
+        added = index_additions(spark.read.parquet(folder), frame(spark, delivery, DOCUMENTS), segment_bytes=1500)
+        added.write.parquet(folder, "append")
+    items = [(item_id, prose(item_id, 6)) for item_id in range(10)]
+    found = search_index(spark.read.parquet(folder), frame(spark, items, ITEMS))
+    assert Counter(rows(found)) == scoring_everything(docs, items)
+
+
 def test_a_segment_never_runs_out_of_places(spark):
     docs = spark.range(70_000, numPartitions=1).selectExpr("id AS doc_id", "string(if(id = 69999, 7, id % 2)) AS text")
     found = rank_documents(docs, frame(spark, [(0, "0 7")], ITEMS), Ranking(top=3))
