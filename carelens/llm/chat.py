@@ -1,6 +1,6 @@
 """Formatting conversations for training, and reading the result back.
 
-A table of turns has `conv_id`, `turn`, `role`, and either `parts`, a list of typed content parts, or plain `text`.
+A table of turns has `conv_id`, `turn`, `role`, and `parts`, a list of typed content parts, or plain `text`, or both.
 """
 
 import hashlib
@@ -68,7 +68,7 @@ def format_chats(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> DataFrame
     Each has its `n_turns`, the `formatted` text, its `loss_spans` in code points, its `n_tokens` once the placeholders
     are expanded, and its `attachments` in order: `type`, `uri`, the placeholder's `start`, and the `token_start` and
     `tokens` that it expands to. Text parts that follow each other are joined by a line break. In plain `text`, links to
-    files become attachments, except in the turns that are trained on.
+    files become attachments, except in the turns that are trained on. A turn's `text` counts if it has no part.
 
     Turns go by `turn`, nulls last, and among equals by role and content. Repeated rows stay. A null role, text or list
     is empty, a null part is none, and the rows without a `conv_id` are one conversation. Texts of any length stay
@@ -103,14 +103,16 @@ def format_chats(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> DataFrame
 def _typed_turns(turns: DataFrame, chat: ChatFormat) -> DataFrame:
     """`conv_id`, `turn`, `role` and `parts` with all the fields of a part, whichever of them the input has."""
     given = getattr(turns.schema["parts"].dataType, "elementType", None) if "parts" in turns.columns else None
-    if isinstance(given, StructType):
-        names = [name for name in given.names if name in PART_FIELDS]
-        parts = F.transform(F.array_compact("parts"), lambda each: part(**{name: each[name] for name in names}))
-    else:
+    names, forms = [name for name in given.names if name in PART_FIELDS] if isinstance(given, StructType) else [], []
+    if names:
+        typed = F.transform(F.array_compact("parts"), lambda each: part(**{name: each[name] for name in names}))
+        forms.append(F.when(F.exists("parts", lambda each: each.isNotNull()), typed))
+    if "text" in turns.columns or not names:
         own_words = F.array(part(type=F.lit("text"), text=text_or_empty()))
-        parts = F.when(F.col("role").isin(*chat.trained_roles), own_words).otherwise(parts_of_text(text_or_empty()))
+        is_trained = F.col("role").isin(*chat.trained_roles)
+        forms.append(F.when(is_trained, own_words).otherwise(parts_of_text(text_or_empty())))
     role = text_or_empty("role").alias("role")
-    return turns.select("conv_id", "turn", role, F.coalesce(parts, F.array()).alias("parts"))
+    return turns.select("conv_id", "turn", role, F.coalesce(*forms, F.array()).alias("parts"))
 
 
 def _in_pieces(turns: DataFrame, piece_bytes: int) -> DataFrame:

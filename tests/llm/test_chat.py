@@ -84,6 +84,19 @@ def test_typed_parts_become_ordered_placeholders_with_references_and_token_count
     assert ([each["token_start"] for each in row["attachments"]], row["n_tokens"]) == (starts, expanded)
 
 
+def test_a_turn_without_parts_keeps_its_plain_text(spark):
+    shown = [{"type": "image", "uri": "cat.png"}]
+    turns = [(1, 0, "user", shown, "a preview"), (1, 1, "assistant", None, "A cat."), (1, 2, "user", [None], "Ta")]
+    (row,) = records(format_chats(frame(spark, [*turns, (1, 3, "assistant", [], None)], f"{WITH_PARTS}, text string")))
+    assert [text for _, text in ChatReader().turns(row)] == ["cat.png", "A cat.", "Ta", ""]
+    assert ChatReader().loss_text(row) == "A cat."
+
+
+def test_a_parts_column_that_holds_something_else_is_ignored(spark):
+    turns = frame(spark, [(1, 0, "user", "Order these", [{"sku": 7}])], f"{TURNS}, parts array<struct<sku: int>>")
+    assert rows(format_chats(turns), "formatted") == [("<|turn|>user<|content|>Order these</s>",)]
+
+
 def test_links_that_a_user_shares_are_attachments_but_those_that_the_assistant_writes_are_text(spark):
     said = "See https://example.org/a.JPG, http://example.org/b.pdf and https://example.org/c.png.html."
     turns = [(1, 0, "user", said), (1, 1, "assistant", said)]
