@@ -11,10 +11,11 @@ from carelens.operators.rows import union_all
 from carelens.sources.storage import folder_values, output_folder, touch
 from carelens.streaming.changes import WITHDRAWN, ChangeLog
 from carelens.streaming.processors import DAY, RECEIPT_ENDS, ReceiptMatcher, combine_receipts
-from carelens.streaming.runner import CATCH_UP, Pace, read_map_state, run_stream, stream_table
+from carelens.streaming.runner import CATCH_UP, Pace, read_aggregate_state, read_map_state, run_stream, stream_table
 
 # Enough to number every day that a timestamp can lie on.
 _DAY_BITS = 28
+_BY_BIT = [f"without_bit_{bit}" for bit in range(_DAY_BITS)]
 # A uuid that very many records share is kept under a key of its own for each stretch of time this long.
 _STRETCH = 16 * DAY
 
@@ -29,8 +30,8 @@ def unpushed_log(spark: SparkSession, output_dir: str) -> ChangeLog:
     return ChangeLog(spark, f"{output_dir}/unpushed_events", ["event_id"], schema)
 
 
-def _last_two_days(weights: DataFrame) -> DataFrame:
-    """Per person, the `latest` weighing and the `previous` day's, from an aggregate of fixed size.
+def _candidate_weighings(weights: DataFrame) -> DataFrame:
+    """Per person, the `latest` weighing and a fixed number of others, among which is that of the previous day.
 
     An earlier day's number has a 0 in the highest bit in which it differs from the latest day's. So it is enough to
     keep, for each bit, the latest weighing among the days that have a 0 there.
@@ -39,18 +40,13 @@ def _last_two_days(weights: DataFrame) -> DataFrame:
     weighing = F.struct(day.alias("day"), "obs_id", "weight")
     day_number = F.unix_date(day) + (1 << _DAY_BITS - 1)
     by_bit = [F.max(F.when(F.bit_get(day_number, F.lit(bit)) == 0, weighing)) for bit in range(_DAY_BITS)]
-    kept = weights.groupBy("person_id").agg(F.max(weighing).alias("latest"), F.array(*by_bit).alias("others"))
-    earlier = F.filter("others", lambda other: other["day"] < F.col("latest.day"))
-    return kept.select("person_id", "latest", F.array_max(earlier).alias("previous"))
+    return weights.groupBy("person_id").agg(F.max(weighing), *by_bit).toDF("person_id", "latest", *_BY_BIT)
 
 
-def stream_weight_alerts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
-) -> DataFrame:
-    """Keep a live list of the children whose latest weighing shows no gain."""
-    output_dir = output_folder(spark, output_dir)
-    alerts = weight_alert_log(spark, output_dir)
-    compared = _last_two_days(plausible_weights(stream_table(spark, data_dir, "obs", pace))).select(
+def _as_alerts(candidates: DataFrame) -> DataFrame:
+    """Each person's last two days of weighing, withdrawn if there is only one or the weight has gone up."""
+    earlier = F.filter(F.array(*_BY_BIT), lambda other: other["day"] < F.col("latest.day"))
+    compared = candidates.withColumn("previous", F.array_max(earlier)).select(
         "person_id",
         F.col("latest.day").alias("weighed_on"),
         "latest.weight",
@@ -58,8 +54,24 @@ def stream_weight_alerts(
         F.col("previous.weight").alias("previous_weight"),
     )
     is_fine = F.col("previous_weight").isNull() | (F.col("weight") > F.col("previous_weight"))
-    run_stream(compared.withColumn(WITHDRAWN, is_fine), alerts.write, output_dir, pace)
-    return alerts.read()
+    return compared.withColumn(WITHDRAWN, is_fine)
+
+
+def current_weight_alerts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The alerts that follow from the stream's state, without going through the history of their changes."""
+    weighings = ", ".join(f"{name} struct<day: date, obs_id: bigint, weight: double>" for name in ("latest", *_BY_BIT))
+    candidates = read_aggregate_state(spark, output_dir, f"person_id bigint, {weighings}")
+    return _as_alerts(candidates).where(~F.col(WITHDRAWN)).drop(WITHDRAWN)
+
+
+def stream_weight_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
+) -> DataFrame:
+    """Keep a live list of the children whose latest weighing shows no gain."""
+    output_dir = output_folder(spark, output_dir)
+    candidates = _candidate_weighings(plausible_weights(stream_table(spark, data_dir, "obs", pace)))
+    run_stream(_as_alerts(candidates), weight_alert_log(spark, output_dir).write, output_dir, pace)
+    return current_weight_alerts(spark, output_dir)
 
 
 def unpushed_changes(documents: DataFrame, encounters: DataFrame, shares: int = 1) -> DataFrame:

@@ -12,11 +12,15 @@ from carelens.sources.catalog import find_published, read_published
 from carelens.sources.sinks import replace_table
 from carelens.sources.storage import output_folder
 from carelens.streaming.changes import ChangeLog
-from carelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
+from carelens.streaming.runner import CATCH_UP, Pace, read_aggregate_state, run_stream, stream_table
 
 INITIAL_ANSWERS = "initial_answers"
 
 _ARRIVAL = "struct<message_id: bigint, is_event: boolean, item_index: int>"
+_CLIENT_RECORD = """
+    client_id string, server_version bigint, zeir_id string, first_name string, last_name string, gender string,
+    birth_date date, mother string
+"""
 
 
 def answer_log(spark: SparkSession, output_dir: str) -> ChangeLog:
@@ -32,10 +36,7 @@ def answer_log(spark: SparkSession, output_dir: str) -> ChangeLog:
 
 
 def client_log(spark: SparkSession, output_dir: str) -> ChangeLog:
-    schema = """
-        base_entity_id string, client_id string, server_version bigint, zeir_id string, first_name string,
-        last_name string, gender string, birth_date date, mother string, versions bigint
-    """
+    schema = f"base_entity_id string, {_CLIENT_RECORD}, versions bigint"
     return ChangeLog(spark, f"{output_dir}/current_clients", ["base_entity_id"], schema)
 
 
@@ -82,6 +83,13 @@ def incremental_view_refresh(
     return apply_uploads(read_documents(spark, data_dir), inbox, output_folder(spark, output_dir), pace)
 
 
+def current_clients(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The records in the stream's state, without going through the history of their changes."""
+    newest = f"newest struct<{_CLIENT_RECORD}>, recency struct<version: bigint, client_id: string>"
+    kept = read_aggregate_state(spark, output_dir, f"base_entity_id string, {newest}, versions bigint")
+    return kept.select("base_entity_id", "newest.*", "versions")
+
+
 def stream_current_clients(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -104,6 +112,5 @@ def stream_current_clients(
         .agg(F.max_by(record, recency("client_id")).alias("newest"), F.count("*").alias("versions"))
         .select("base_entity_id", "newest.*", "versions")
     )
-    table = client_log(spark, output_dir)
-    run_stream(changed, table.write, output_dir, pace)
-    return table.read()
+    run_stream(changed, client_log(spark, output_dir).write, output_dir, pace)
+    return current_clients(spark, output_dir)

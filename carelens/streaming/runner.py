@@ -6,7 +6,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
 from carelens.operators.rows import no_rows
 from carelens.session import require_settings
@@ -68,16 +68,38 @@ def run_stream(stream: DataFrame, handle_batch: BatchHandler, output_dir: str, p
         query.stop()
 
 
+def _last_state(spark: SparkSession, output_dir: str, operator: str, **options: str) -> DataFrame | None:
+    """The state that a stream's one operator of some kind had after the last batch, if there was a batch."""
+    checkpoint = f"{output_dir}/_checkpoint"
+    batch_ids = [int(child) for child in children(spark, f"{checkpoint}/commits") if child.isdigit()]
+    if not batch_ids:
+        return None
+    operators = spark.read.load(checkpoint, "state-metadata", batchId=max(batch_ids))
+    operator_id = operators.where(F.col("operatorName").startswith(operator)).first().operatorId
+    return spark.read.load(checkpoint, "statestore", batchId=max(batch_ids), operatorId=operator_id, **options)
+
+
+def read_aggregate_state(spark: SparkSession, output_dir: str, schema: str) -> DataFrame:
+    """One row per group of a stream's aggregate, read in parallel from its checkpoint without a shuffle.
+
+    `schema` names the grouping columns, and then what Spark keeps for each function in turn: its value so far, and for
+    `max_by` also what that was ordered by. The cost does not grow with the number of batches, and the stream may run.
+    """
+    declared, state = StructType.fromDDL(schema), _last_state(spark, output_dir, "stateStoreSave")
+    if state is None:
+        return no_rows(spark, declared)
+    # Spark names an entry after its function, so two counts can be told apart only by their position.
+    kept = zip(declared.names[len(state.schema["key"].dataType) :], state.schema["value"].dataType, strict=True)
+    named = StructType([StructField(name, field.dataType) for name, field in kept])
+    return state.withColumn("value", F.col("value").cast(named)).select("key.*", "value.*")
+
+
 def read_map_state(spark: SparkSession, output_dir: str, name: str, schema: str) -> DataFrame:
     """The entries of a stateful processor's map after the stream's last batch, read in parallel from its checkpoint.
 
     `schema` lists the columns of the grouping key, of the map's key and of its value. The stream may be running.
     """
-    checkpoint = f"{output_dir}/_checkpoint"
-    batch_ids = [int(child) for child in children(spark, f"{checkpoint}/commits") if child.isdigit()]
-    if not batch_ids:
+    entries = _last_state(spark, output_dir, "transformWithState", stateVarName=name)
+    if entries is None:
         return no_rows(spark, StructType.fromDDL(schema))
-    operators = spark.read.load(checkpoint, "state-metadata", batchId=max(batch_ids))
-    processor = operators.where(F.col("operatorName").startswith("transformWithState")).first().operatorId
-    entries = spark.read.load(checkpoint, "statestore", batchId=max(batch_ids), operatorId=processor, stateVarName=name)
     return entries.select("key.*", "user_map_key.*", "user_map_value.*")

@@ -1,7 +1,8 @@
 """Running totals that count every record once, however late or often it arrives.
 
 There is no watermark, because tablets that were offline for months still count. Spark's state store therefore keeps
-the totals and one small entry for each thing that could come again. A batch never reads the stored tables.
+the totals and one small entry for each thing that could come again. A batch never reads the stored tables, and the
+current totals are read from that state, not from the history of their changes.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +17,7 @@ from carelens.functions.doses import dose_names
 from carelens.operators.rows import union_all
 from carelens.sources.storage import output_folder
 from carelens.streaming.changes import ChangeLog
-from carelens.streaming.runner import CATCH_UP, Pace, run_stream, stream_table
+from carelens.streaming.runner import CATCH_UP, Pace, read_aggregate_state, run_stream, stream_table
 
 
 def daily_dose_log(spark: SparkSession, output_dir: str) -> ChangeLog:
@@ -29,6 +30,17 @@ def balance_log(spark: SparkSession, output_dir: str) -> ChangeLog:
     return ChangeLog(spark, f"{output_dir}/stock_balances", ACCOUNT, schema)
 
 
+def current_daily_doses(spark: SparkSession, output_dir: str) -> DataFrame:
+    return read_aggregate_state(spark, output_dir, daily_dose_log(spark, output_dir).schema)
+
+
+def current_balances(spark: SparkSession, output_dir: str) -> DataFrame:
+    schema = "provider string, vaccine_type_id string, balance bigint, movements bigint, last_moved_at bigint"
+    return read_aggregate_state(spark, output_dir, schema).withColumns(
+        {"last_moved_at": local_time(F.col("last_moved_at")), "out_of_stock": F.col("balance") <= 0}
+    )
+
+
 def stream_daily_doses(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -44,7 +56,7 @@ def stream_daily_doses(
     counts = union_all([first_of_child, given]).groupBy(*table.keys)
     counts = counts.agg(F.count("is_first").alias("children"), F.count_if(F.isnull("is_first")).alias("submissions"))
     run_stream(counts, table.write, output_dir, pace)
-    return table.read()
+    return current_daily_doses(spark, output_dir)
 
 
 def stream_stock_balances(
@@ -60,4 +72,4 @@ def stream_stock_balances(
         local_time(F.max("date_created")).alias("last_moved_at"),
     )
     run_stream(balances, table.write, output_dir, pace)
-    return table.read().withColumn("out_of_stock", F.col("balance") <= 0)
+    return current_balances(spark, output_dir)

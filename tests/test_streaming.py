@@ -14,6 +14,7 @@ from carelens.jobs import JOBS
 from carelens.sources.schemas import SCHEMAS
 from carelens.streaming import alerts, messages, runner, sessions, totals
 from carelens.streaming.changes import ChangeLog
+from carelens.streaming.documents import client_log, current_clients
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -22,6 +23,7 @@ from tests.support import (
     form,
     frame,
     observation,
+    plan_of,
     read_rows,
     rows,
     settings,
@@ -39,6 +41,14 @@ STREAMED_TABLES = {
     "stream_unpushed_events": ["doc_store", "encounters"],
 }
 
+# The streams that aggregate, each with the reader of its state and its change log.
+AGGREGATES = {
+    "stream_current_clients": (current_clients, client_log),
+    "stream_daily_doses": (totals.current_daily_doses, totals.daily_dose_log),
+    "stream_stock_balances": (totals.current_balances, totals.balance_log),
+    "stream_weight_alerts": (alerts.current_weight_alerts, alerts.weight_alert_log),
+}
+
 
 def deliver(landing: Path, name: str, new_rows: list[dict]) -> None:
     folder = landing / f"{name}.parquet"
@@ -75,6 +85,16 @@ def test_shuffled_batches_with_a_crash_give_the_batch_result(spark, odd_dir, tmp
     assert_matches_sql(JOBS[name](spark, landing, output_dir, pace=pace), odd_dir, name)
 
 
+@pytest.mark.parametrize("name", AGGREGATES)
+def test_an_aggregate_is_read_from_its_state_and_equals_its_change_log(spark, odd_dir, tmp_path, name):
+    read_state, change_log = AGGREGATES[name]
+    before_any_batch = read_state(spark, tmp_path)
+    result, logged = JOBS[name](spark, odd_dir, tmp_path), change_log(spark, tmp_path).read()
+    assert rows(before_any_batch) == [] and before_any_batch.dtypes == result.dtypes
+    assert rows(result, *logged.columns) == rows(logged) != []
+    assert "Exchange" not in plan_of(result) and "FileScan" not in plan_of(result)
+
+
 def test_messages_are_written_as_json_under_their_key_and_failures_keep_their_body(spark, tmp_path):
     bodies = {1: '{"results": [{"uuid": "u", "blocked": true, "name": "dropped"}]}', 2: "Bad\ngateway"}
     deliver(
