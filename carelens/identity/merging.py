@@ -28,6 +28,12 @@ def _usable_identifiers() -> Column:
     return entries("identifiers", lambda entry: is_active(entry) & entry["identifier"].isNotNull())
 
 
+def spare_registrations(persons: DataFrame) -> DataFrame:
+    """`person_id` and `merged_into` for each registration of a child but the first."""
+    spare = cluster_registrations(persons).where(F.col("person_id") != F.col("master_id"))
+    return spare.select("person_id", F.col("master_id").alias("merged_into"))
+
+
 def redirect(rows: DataFrame, column: str, merges: DataFrame) -> DataFrame:
     """Replace the person ids in a column by those that `(person_id, merged_into)` merges them into."""
     joined = join_dimension(rows, merges.withColumnRenamed("person_id", column), column)
@@ -95,8 +101,7 @@ def merge_duplicate_children(spark: SparkSession, data_dir: str, output_dir: str
     The merged `persons`, `encounters` and `obs` and the log `merged_persons` are published together, once checked.
     """
     source = {name: read_table(spark, data_dir, name) for name in ("persons", "encounters", "obs")}
-    spare = cluster_registrations(source["persons"]).where(F.col("person_id") != F.col("master_id"))
-    merges = materialize(spare.select("person_id", F.col("master_id").alias("merged_into")))
+    merges = materialize(spare_registrations(source["persons"]))
     read = {name: RowCounter(table) for name, table in source.items()}
     tables = {
         "persons": merge_persons(read["persons"].rows, merges),

@@ -56,7 +56,7 @@ from carelens.privacy.substitutes import draw_substitute_numbers
 from carelens.quality.backfill import backfill_encounter_locations
 from carelens.quality.constraints import constraint_violations
 from carelens.quality.duplicates import duplicate_encounter_groups, void_duplicate_encounters
-from carelens.quality.in_place import repair_tables_in_place
+from carelens.quality.in_place import consolidate_records_in_place, repair_tables_in_place
 from carelens.quality.links import dangling_references
 from carelens.quality.migration import load_concept_names, migrate_concept_names
 from carelens.quality.org_units import count_invalid_org_units, repair_org_unit_ids
@@ -156,6 +156,7 @@ JOBS_BY_AREA = {
         load_concept_names,
         replay_missing_events,
         repair_tables_in_place,
+        consolidate_records_in_place,
         constraint_violations,
         unreadable_values,
         dangling_references,

@@ -16,7 +16,10 @@ from pyspark.sql.types import StructType
 from carelens.codes import DEFAULT_RUN_TIME, AttributeType
 from carelens.documents.views import event_view
 from carelens.functions.lists import entries, last_entry
-from carelens.operators.rows import literal_rows, no_rows
+from carelens.identity.merging import merge_persons, spare_registrations
+from carelens.operators.joins import broadcast_if_small, join_dimension
+from carelens.operators.rows import literal_rows, no_rows, union_all
+from carelens.quality.backfill import FALLBACKS, backfill_locations
 from carelens.quality.duplicates import unaccounted_duplicates, voiding
 from carelens.quality.photos import upsert_photos
 from carelens.quality.replay import SET_ASIDE_TABLE, prepare_replay
@@ -95,7 +98,43 @@ def _photo(spark: SparkSession, store_dir: str, data_dir: str, run_time: datetim
     return Changes(logged, {}, {"persons": changed.to(persons.schema)})
 
 
-REPAIRS = {"replay": _replay, "void": _void, "photo": _photo}
+def _backfill(spark: SparkSession, store_dir: str, data_dir: str, run_time: datetime) -> Changes:
+    """The change log tells which locations were filled before, so that a guess never becomes the source of another."""
+    earlier = read_published(spark, store_dir, CHANGE_LOG).where(F.col("job") == "backfill")
+    guessed = materialize(earlier.select(F.col("row_key").cast("bigint").alias("encounter_id")))
+    encounters = read_published(spark, store_dir, "encounters")
+    originals = encounters.join(broadcast_if_small(guessed), "encounter_id", "left_anti")
+    persons, locations = read_table(spark, store_dir, "persons"), read_table(spark, data_dir, "locations")
+    filled = backfill_locations(originals, persons, locations).where(F.col("filled_from").isin(*FALLBACKS))
+    changed = materialize(filled.select(encounters.columns))
+    logged = _entries(changed, "encounter_id", F.lit("updated"), "patient_id", F.lit(None), F.col("location_id"))
+    return Changes(logged, {}, {"encounters": changed})
+
+
+def _merge(spark: SparkSession, store_dir: str, data_dir: str, run_time: datetime) -> Changes:
+    """A row is logged as `<table>/<key>`: a record with the person it names, a person with what can change, as JSON."""
+    persons = read_published(spark, store_dir, "persons")
+    merges, details = materialize(spare_registrations(persons)), F.struct("voided", "identifiers", "relatives")
+    merged = merge_persons(persons.withColumn("old", details), merges)
+    changed = {"persons": materialize(merged.where(~details.eqNullSafe(F.col("old"))))}
+
+    def logged(name: str, person: str, old: Column, new: Column) -> DataFrame:
+        keyed = changed[name].withColumn("row_key", F.concat_ws("/", F.lit(name), KEYS[name]))
+        return _entries(keyed, "row_key", F.lit("updated"), person, old, new)
+
+    as_json = [F.to_json(side, {"ignoreNullFields": "false"}) for side in (F.col("old"), details)]
+    logs = [logged("persons", "person_id", *as_json)]
+    for name, person in (("encounters", "patient_id"), ("obs", "person_id")):
+        rows = read_published(spark, store_dir, name)
+        moved = join_dimension(rows, merges.withColumnRenamed("person_id", person), person, "inner")
+        changed[name] = materialize(moved.withColumns({"old": F.col(person), person: F.col("merged_into")}))
+        logs.append(logged(name, person, F.col("old"), F.col(person)))
+    return Changes(union_all(logs), {}, changed)
+
+
+REPAIRS = {"replay": _replay, "void": _void, "photo": _photo, "backfill": _backfill, "merge": _merge}
+# The other repairs infer a place or an identity, so they run only when asked for.
+ROUTINE_REPAIRS = ("replay", "void", "photo")
 
 
 def store_in_parts(spark: SparkSession, data_dir: str, store_dir: str, rows_per_part: int, min_parts: int) -> None:
@@ -135,7 +174,7 @@ def apply_repairs(
     spark: SparkSession,
     store_dir: str,
     data_dir: str,
-    repairs: Sequence[str] = tuple(REPAIRS),
+    repairs: Sequence[str] = ROUTINE_REPAIRS,
     run_time: datetime = DEFAULT_RUN_TIME,
     rows_per_part: int = 20_000_000,
 ) -> DataFrame:
@@ -162,7 +201,7 @@ def repair_tables_in_place(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
-    repairs: Sequence[str] = tuple(REPAIRS),
+    repairs: Sequence[str] = ROUTINE_REPAIRS,
     run_time: datetime = DEFAULT_RUN_TIME,
     rows_per_part: int = 20_000_000,
     min_parts: int = 8,
@@ -175,3 +214,18 @@ def repair_tables_in_place(
     if not find_published(spark, store_dir, CHANGE_LOG):
         store_in_parts(spark, data_dir, store_dir, rows_per_part, min_parts)
     return apply_repairs(spark, store_dir, data_dir, repairs, run_time, rows_per_part)
+
+
+def consolidate_records_in_place(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    rows_per_part: int = 20_000_000,
+    min_parts: int = 8,
+) -> DataFrame:
+    """Fill missing locations and merge repeated registrations where the tables lie, and list the rows that changed.
+
+    It works on the same stored copy, and adds to the same change log, as `repair_tables_in_place`.
+    """
+    layout = {"rows_per_part": rows_per_part, "min_parts": min_parts}
+    return repair_tables_in_place(spark, data_dir, output_dir, ["backfill", "merge"], **layout)
