@@ -6,9 +6,9 @@ so its interior gets the same symbols wherever it occurs.
 
 The corpus is recompressed twice. A rough pass takes hashes for names, so that all its rounds fit into one scan. The
 *core* of a window is its interior after the last round that leaves a good part of it, and text whose cores no other
-document has cannot repeat. What remains is recompressed in Spark rounds, each of which gathers the words, runs or pairs
-of all tasks and names them through one dictionary. A window's *signature* is the highest of these symbols that spell it
-whatever surrounds it. Two windows are equal exactly if their signatures are.
+document has cannot repeat. What remains is recompressed in Spark rounds, each of which gathers the words or pairs of
+all tasks, with their runs, and names them through one dictionary. A window's *signature* is the highest of these
+symbols that spell it whatever surrounds it. Two windows are equal exactly if their signatures are.
 """
 
 from collections.abc import Iterator
@@ -213,18 +213,26 @@ class Block:
 
         (data, _), lengths = flat_bytes(self.regions["text"]), self.words.ends - self.words.starts
         self._spellings = binary_array(data[is_in_word(data)], offsets_of(lengths)).dictionary_encode()
-        level = Level(self.words.names, np.arange(len(lengths) + 1), np.ones(len(lengths), bool))
-        for step in range(steps):
+        self._unnamed = Level(self.words.names, np.arange(len(lengths) + 1), np.ones(len(lengths), bool))
+        for _ in range(steps):
             names = self._proposals()
             is_here = (proposed >= self._next_proposal) & (proposed < self._next_proposal + len(names))
             names[proposed[is_here] - self._next_proposal] = agreed[is_here]
-            level.names[level.is_new] = names[self._spellings.indices.to_numpy()]
-            self.levels.append(level)
-            self._next_proposal += len(names)
-            level = self._merge(level, step)
+            self._name_level(names)
 
     def requests(self) -> pa.Table:
-        return pa.table({"spelling": self._spellings.dictionary, "proposed": self._proposals()})
+        """The next level's new words or pairs, and the runs that these will form. The block is of no use afterwards.
+
+        Its own proposals already show which neighbours are equal. So a run need not wait for its symbol's name, and is
+        asked for by that symbol's spelling, a space and its length, which is the spelling of no word or pair.
+        """
+        spellings, proposals, first = self._spellings.dictionary, self._proposals(), self._next_proposal
+        self._name_level(proposals)
+        symbols, lengths = flat_bytes(self._spellings.dictionary)[0].view(np.int64).reshape(-1, 2).T
+        digits, space = pa.array(lengths).cast(pa.string()).cast(spellings.type), pa.scalar(b" ", spellings.type)
+        of_runs = pc.binary_join_element_wise(spellings.take(symbols - first), digits, space)
+        proposals = np.concatenate([proposals, self._proposals()])
+        return pa.table({"spelling": pa.concat_arrays([spellings, of_runs]), "proposed": proposals})
 
     def windows(self, width: int) -> np.ndarray:
         starts, rows = self.words.windows(width)
@@ -235,6 +243,13 @@ class Block:
     def _proposals(self) -> np.ndarray:
         return self._next_proposal + np.arange(len(self._spellings.dictionary))
 
+    def _name_level(self, names: np.ndarray) -> None:
+        level = self._unnamed
+        level.names[level.is_new] = names[self._spellings.indices.to_numpy()]
+        self._next_proposal += len(names)
+        self._unnamed = self._merge(level, len(self.levels))
+        self.levels.append(level)
+
     def _merge(self, level: Level, step: int) -> Level:
         """The next level, yet to be named. A pair is spelt by its symbols, and a run by its symbol and its length."""
         kept = np.flatnonzero(find_merges(level, step).surviving_bounds())
@@ -264,7 +279,7 @@ def _in_blocks(regions: DataFrame, block_bytes: int) -> DataFrame:
 
 @staged
 def _name_globally(regions: DataFrame, renamed: DataFrame, step: int) -> DataFrame:
-    """One Spark round: for each block, its proposals of this step that a lower one has beaten."""
+    """One Spark round: for each block, its proposals of this step and the next that a lower one has beaten."""
 
     def requests(members: pa.Table, earlier: pa.Table) -> pa.Table:
         return Block(members, earlier, step).requests()
@@ -296,7 +311,7 @@ def _repeated_spans(texts: DataFrame, width: int, sharding: Sharding) -> DataFra
     channel = Channel(_WINDOW, route, region_bytes // _BYTES_PER_WORD, sharding)
     regions = _in_blocks(regions, channel.shard_records * _BYTES_PER_WORD)
     renamed = no_rows(texts.sparkSession, StructType.fromDDL(_RENAMED))
-    for step in range(_NAMING_STEPS):
+    for step in range(0, _NAMING_STEPS, 2):
         renamed = renamed.union(_name_globally(regions, renamed, step))
 
     def send_signatures(members: pa.Table, names: pa.Table) -> pa.Table:

@@ -139,6 +139,25 @@ def test_signatures_are_equal_exactly_for_equal_windows(vocabulary, steps):
     assert steps == 1 or len(block.levels[-1].names) < len(words) * 0.7
 
 
+@pytest.mark.parametrize("vocabulary", [["a"], ["a", "2"], ["a", "b", "a2"]])
+def test_blocks_agree_on_runs_that_they_ask_for_together_with_their_symbols(vocabulary):
+    texts = [random.Random(seed).choices(vocabulary, k=1500 + seed) for seed in range(3)]
+    entry, renamed = pa.struct({"proposed": pa.int64(), "name": pa.int64()}), []
+
+    def blocks(steps: int) -> list[Block]:
+        told = pa.table({"renamed": pa.array([renamed], pa.list_(entry))})
+        regions = [pa.table(as_batch([" ".join(words).encode()])) for words in texts]
+        return [Block(each.append_column("block", [[number]]), told, steps) for number, each in enumerate(regions)]
+
+    for step in range(0, 7, 2):
+        names = {}
+        for asked in pa.concat_tables(block.requests() for block in blocks(step)).to_pylist():
+            renamed.append((asked["proposed"], names.setdefault(asked["spelling"], asked["proposed"])))
+    digests = [bytes(name) for block in blocks(7) for name in block.windows(13)["name"]]
+    windows = [tuple(words[at : at + 13]) for words in texts for at in range(len(words) - 12)]
+    assert len(set(zip(digests, windows, strict=True))) == len(set(digests)) == len(set(windows))
+
+
 def test_neighbouring_windows_share_their_cores():
     assert len(set(core_names(mix(np.arange(10_012)), np.arange(10_000), 13).tolist())) < 6_500
 
