@@ -7,16 +7,19 @@ from carelens.documents.parsing import parse_documents, read_documents, recency,
 from carelens.documents.uploads import document_versions, open_envelopes, upload_messages
 from carelens.documents.views import answer_rows, clients
 from carelens.functions.dates import wall_date
+from carelens.operators.joins import broadcast_if_small
 from carelens.operators.rows import latest_per_key
 from carelens.sources.catalog import find_published, read_published
 from carelens.sources.sinks import replace_table
-from carelens.sources.storage import output_folder
+from carelens.sources.storage import materialize, output_folder
 from carelens.streaming.changes import ChangeLog
 from carelens.streaming.runner import CATCH_UP, Pace, read_aggregate_state, run_stream, stream_table
 
 INITIAL_ANSWERS = "initial_answers"
 
 _ARRIVAL = "struct<message_id: bigint, is_event: boolean, item_index: int>"
+_STANDING = f"standing struct<version: bigint, was_stored: boolean, arrival: {_ARRIVAL}>"
+_ENTRY = f"{_STANDING}, kind string, base_entity_id string, answers array<struct<field: string, value: string>>"
 _CLIENT_RECORD = """
     client_id string, server_version bigint, zeir_id string, first_name string, last_name string, gender string,
     birth_date date, mother string
@@ -28,11 +31,7 @@ def answer_log(spark: SparkSession, output_dir: str) -> ChangeLog:
 
     Documents without answers have a row too, since their `standing` must keep stale versions out.
     """
-    schema = f"""
-        event_id string, standing struct<version: bigint, was_stored: boolean, arrival: {_ARRIVAL}>,
-        kind string, base_entity_id string, answers array<struct<field: string, value: string>>
-    """
-    return ChangeLog(spark, f"{output_dir}/uploaded_answers", ["event_id"], schema)
+    return ChangeLog(spark, f"{output_dir}/uploaded_answers", ["event_id"], f"event_id string, {_ENTRY}")
 
 
 def client_log(spark: SparkSession, output_dir: str) -> ChangeLog:
@@ -54,25 +53,40 @@ def _answer_entries(documents: DataFrame, arrival: Column) -> DataFrame:
     )
 
 
+def best_uploads(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The best uploaded version of each document, from the stream's state and in the columns of `answer_log`."""
+    schema = f"event_id string, best struct<{_ENTRY}>, ordering struct<{_STANDING}>"
+    return read_aggregate_state(spark, output_dir, schema).select("event_id", "best.*")
+
+
+def current_answers(spark: SparkSession, output_dir: str) -> DataFrame:
+    """One row per answer as things stand now, without going through the history of the uploads.
+
+    Ids and standings alone decide which uploads count. While those are few, the stored answers are not shuffled.
+    """
+    initial = read_published(spark, output_dir, INITIAL_ANSWERS)
+    stored = initial.select("event_id", F.col("standing").alias("stored"))
+    compared = best_uploads(spark, output_dir).join(stored, "event_id", "left")
+    newer = materialize(compared.where("stored IS NULL OR standing > stored").drop("stored"))
+    kept = initial.join(broadcast_if_small(newer.select("event_id")), "event_id", "left_anti")
+    return answer_rows(kept.unionByName(newer))
+
+
 def apply_uploads(documents: DataFrame, inbox: DataFrame, output_dir: str, pace: Pace = CATCH_UP) -> DataFrame:
     """Store the documents' answers once, apply a stream of uploads to them, and return one row per current answer.
 
-    The version of a document with the highest standing wins, so the order of arrival does not matter, and a batch
-    need not look at what is stored. Spark's state keeps the ids of the messages, so that each is opened once.
+    The version of a document with the highest standing wins, so the order of arrival does not matter. Spark's state
+    keeps the ids of the messages, so that each is opened once, and each document's best upload, so that a late and
+    stale one never follows it in the change log.
     """
     spark = documents.sparkSession
     if not find_published(spark, output_dir, INITIAL_ANSWERS):
         replace_table(_answer_entries(documents, F.lit(None).cast(_ARRIVAL)), output_dir, INITIAL_ANSWERS)
-    initial, uploaded = read_published(spark, output_dir, INITIAL_ANSWERS), answer_log(spark, output_dir)
-
-    def apply_batch(messages: DataFrame, batch_id: int) -> None:
-        versions = document_versions(open_envelopes(messages))
-        entries = _answer_entries(parse_documents(versions, keep=["doc_id", "arrival"]), F.col("arrival"))
-        uploaded.write(latest_per_key(entries, ["event_id"], ["standing"]), batch_id)
-
-    run_stream(upload_messages(inbox), apply_batch, output_dir, pace)
-    versions = initial.unionByName(uploaded.changes().select(initial.columns))
-    return answer_rows(latest_per_key(versions, ["event_id"], ["standing"]))
+    versions = document_versions(open_envelopes(upload_messages(inbox)))
+    entries = _answer_entries(parse_documents(versions, keep=["doc_id", "arrival"]), F.col("arrival"))
+    changed = latest_per_key(entries, ["event_id"], ["standing"])
+    run_stream(changed, answer_log(spark, output_dir).write, output_dir, pace)
+    return current_answers(spark, output_dir)
 
 
 def incremental_view_refresh(

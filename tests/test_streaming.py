@@ -14,7 +14,7 @@ from carelens.jobs import JOBS
 from carelens.sources.schemas import SCHEMAS
 from carelens.streaming import alerts, messages, runner, sessions, totals
 from carelens.streaming.changes import ChangeLog
-from carelens.streaming.documents import client_log, current_clients
+from carelens.streaming.documents import answer_log, best_uploads, client_log, current_clients
 from tests.support import (
     arrow_table,
     assert_matches_sql,
@@ -112,6 +112,25 @@ def test_messages_are_written_as_json_under_their_key_and_failures_keep_their_bo
     assert written("failure") == [{"message_id": 2, "body": "Bad\ngateway"}]
 
 
+def test_a_stale_upload_neither_changes_the_answers_nor_follows_a_better_one_in_the_log(spark, tmp_path):
+    def weighing(doc_id: str, version: int, weight: str | None) -> dict:
+        return form(doc_id, "c", "Growth Monitoring", weight and {"Weight_Kgs": weight}, serverVersion=version)
+
+    def after(message_id: int, *versions: dict) -> list[tuple]:
+        body = json.dumps({"events": [json.loads(version["doc"]) for version in versions]})
+        deliver(tmp_path, "inbox", [{"message_id": message_id, "channel": "sync", "body": body}])
+        answers = JOBS["incremental_view_refresh"](spark, tmp_path, tmp_path / "out")
+        assert "Exchange hashpartitioning" not in plan_of(answers)
+        assert not any("uploaded_answers" in file for file in answers.inputFiles())
+        return rows(answers, "event_id", "value")
+
+    deliver(tmp_path, "doc_store", [weighing("a", 1, "4"), weighing("b", 5, "9")])
+    assert after(1, weighing("a", 3, "6"), weighing("b", 5, "0")) == [("a", "6"), ("b", "9")]
+    assert after(2, weighing("a", 2, "5"), weighing("b", 6, None), weighing("c", 1, "3")) == [("a", "6"), ("c", "3")]
+    for kept in (answer_log(spark, tmp_path / "out").read(), best_uploads(spark, tmp_path / "out")):
+        assert rows(kept, "event_id", "standing.version") == [("a", 3), ("b", 6), ("c", 1)]
+
+
 def test_alerts_come_and_go_with_later_and_back_dated_weighings(spark, tmp_path):
     def after(obs_id: int, day: str, weight: float) -> list[tuple]:
         deliver(tmp_path, "obs", [observation(obs_id, encounter(1, 2, time=day), 5089, value_numeric=weight)])
