@@ -9,8 +9,8 @@ from carelens.codes import LOCAL_ZONE
 
 _CLOCK = r"[T ]\d\d:\d\d:\d\d(?:\.\d{3})?"
 _OFFSET = r"(?:Z|[+-]\d\d:?\d\d)"
-_ISO = rf"^(?!0000)\d{{4}}-\d\d-\d\d(?:\z|{_CLOCK}(?={_OFFSET}?\z))"
-_DAY_FIRST = r"^(\d\d?)-(\d\d?)-(?!0000)(\d{4})\z"
+ISO_TEXT = rf"^(?!0000)\d{{4}}-\d\d-\d\d(?:\z|{_CLOCK}(?={_OFFSET}?\z))"
+DAY_FIRST_TEXT = r"^(\d\d?)-(\d\d?)-(?!0000)(\d{4})\z"
 
 # Epoch milliseconds of the years 2 to 9998; anything beyond is no time that a record can have.
 _EPOCH_MILLIS_RANGE = (-62_104_060_800_000, 253_370_764_800_000)
@@ -22,8 +22,8 @@ def wall_time(text: Column | str) -> Column:
     An offset is dropped, not applied: tablets write a visit as local midnight, which any conversion would move
     to another day.
     """
-    iso = F.when(F.regexp_like(text, F.lit(_DAY_FIRST)), F.regexp_replace(text, _DAY_FIRST, "$3-$2-$1"))
-    return iso.otherwise(F.regexp_extract(text, _ISO, 0)).try_cast("timestamp_ntz")
+    iso = F.when(F.regexp_like(text, F.lit(DAY_FIRST_TEXT)), F.regexp_replace(text, DAY_FIRST_TEXT, "$3-$2-$1"))
+    return iso.otherwise(F.regexp_extract(text, ISO_TEXT, 0)).try_cast("timestamp_ntz")
 
 
 def wall_date(text: Column | str) -> Column:

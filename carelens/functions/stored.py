@@ -4,14 +4,51 @@ They are written in SQL, so Spark folds them into the statement's plan, and no P
 """
 
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import SparkSession
 
+from carelens.functions.dates import DAY_FIRST_TEXT, ISO_TEXT
 from carelens.functions.keyed import purpose_key
+from carelens.functions.text import DECIMAL_TEXT
 
 RANDOM_BETWEEN = "random_between"
 
+# The SQL twins of the functions in `dates`, and of `text.to_number`, whose name Spark has taken.
+READERS = {
+    "wall_time": f"""(text STRING) RETURNS TIMESTAMP_NTZ RETURN try_cast(
+        if(text RLIKE r'{DAY_FIRST_TEXT}',
+           regexp_replace(text, r'{DAY_FIRST_TEXT}', '$3-$2-$1'),
+           regexp_extract(text, r'{ISO_TEXT}', 0))
+        AS TIMESTAMP_NTZ)""",
+    "wall_date": "(text STRING) RETURNS DATE RETURN date(wall_time(text))",
+    "read_number": f"""(text STRING) RETURNS DOUBLE
+        RETURN try_cast(if(text RLIKE r'{DECIMAL_TEXT}', text, NULL) AS DOUBLE)""",
+    "age_months": """(birth DATE, seen DATE) RETURNS INT
+        RETURN (year(seen) - year(birth)) * 12 + month(seen) - month(birth) - int(day(seen) < day(birth))""",
+}
+
+
+def define_readers(spark: SparkSession) -> list[str]:
+    """Let SQL read the views' text as the reports do, and return the names that were not defined yet.
+
+    `wall_time(text)`, `wall_date(text)` and `read_number(text)` are null for what is unreadable, where a cast would
+    fail or apply an offset. `age_months(birth, seen)` counts completed months.
+    """
+    missing = [name for name in READERS if not spark.catalog.functionExists(name)]
+    for name in missing:
+        spark.sql(f"CREATE TEMPORARY FUNCTION {name}{READERS[name]}")
+    return missing
+
+
+@contextmanager
+def readers_defined(spark: SparkSession) -> Iterator[None]:
+    """Have the readers for the length of a block. Those that the session had before stay."""
+    with ExitStack() as undo:
+        for name in define_readers(spark):
+            undo.callback(spark.sql, f"DROP TEMPORARY FUNCTION {name}")
+        yield
+
 
 def define_random_between(spark: SparkSession, secret: str) -> None:
     """Define, or define anew, `random_between(low, high [, key])`: a uniform integer with both bounds included.

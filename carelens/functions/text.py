@@ -11,12 +11,12 @@ from carelens.codes import FEMALE_SPELLINGS, MALE_SPELLINGS
 # The choice that means "see the free-text field".
 OTHER = "Other"
 
-_DECIMAL = r"^ *[+-]?(?:\d++\.?\d*|\.\d+) *\z"
+DECIMAL_TEXT = r"^ *[+-]?(?:\d++\.?\d*|\.\d+) *\z"
 
 
 def to_number(text: Column) -> Column:
     """A plain decimal as a double; null for anything else, such as `7,5`, `7kg` or `NaN`."""
-    return F.when(text.rlike(_DECIMAL), text).try_cast("double")
+    return F.when(text.rlike(DECIMAL_TEXT), text).try_cast("double")
 
 
 def flag(condition: Column) -> Column:
