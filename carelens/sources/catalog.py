@@ -10,10 +10,11 @@ import re
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from carelens.functions.stored import readers_defined
 from carelens.operators.rows import literal_rows
 from carelens.sources.publishing import RELEASE_PATTERN, committed_releases, published_folders
 from carelens.sources.storage import children, exists, qualified, read_parquet, read_text, shared_root, write_text
@@ -73,13 +74,20 @@ class StoredTable:
     def folders(self) -> list[str]:
         return [version.folder for version in self.versions]
 
+    @property
+    def row_count(self) -> int:
+        return sum(version.row_count for version in self.versions)
+
     def read(self, schema: StructType | None = None) -> DataFrame:
         """The rows. Spark knows of buckets only through its catalog, so a bucketed table is entered there."""
         schema = schema or self.latest.schema
         if not self.latest.layout.buckets:
             return read_parquet(self.spark, *self.folders, schema=schema)
-        is_current = F.col("_release").isin([version.release for version in self.versions])
-        return self.spark.table(self.enter(working_schema(self.spark))).where(is_current).select(schema.names)
+        return self.spark.table(self.enter(working_schema(self.spark))).where(self.holds_row()).select(schema.names)
+
+    def holds_row(self) -> Column:
+        """Whether a row of the table that `enter` names belongs to these versions."""
+        return F.col("_release").isin([version.release for version in self.versions])
 
     def enter(self, schema_name: str) -> str:
         """Make the versions partitions of an external table, which no rows of another folder or shape share."""
@@ -135,6 +143,12 @@ def published_table(spark: SparkSession, root: str, name: str) -> StoredTable:
     raise FileNotFoundError(f"No table {name} was published in {root}")
 
 
+def find_earlier(spark: SparkSession, root: str, name: str, back: int = 1) -> StoredTable | None:
+    """A table as it was before the last `back` releases that wrote it. None if it did not exist then."""
+    releases = [folder.rpartition("/")[2] for folder in published_folders(spark, root, name)]
+    return find_published(spark, root, name, releases[: max(len(releases) - back, 0)])
+
+
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
     return published_table(spark, root, name).read()
 
@@ -198,12 +212,16 @@ def _define_view(spark: SparkSession, name: str, query: str) -> None:
 
 
 def query_published(spark: SparkSession, data_dir: str, statement: str, schema: str = "reporting") -> DataFrame:
-    """Run SQL over the tables that jobs have published in a folder, by their plain names or under the schema's."""
+    """Run SQL over the tables that jobs have published in a folder, by their plain names or under the schema's.
+
+    The views hold text. `wall_time`, `wall_date`, `read_number` and `age_months` read it the way the reports do.
+    """
     attach_schema(spark, data_dir, schema)
     earlier = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(schema)
     try:
-        return spark.sql(statement)
+        with readers_defined(spark):
+            return spark.sql(statement)
     finally:
         spark.catalog.setCurrentDatabase(earlier)
 

@@ -1,13 +1,19 @@
-"""`random_between` in plain SQL. The secrets are made up."""
+"""`random_between` and the readers of text in plain SQL. The secrets are made up."""
 
 import re
 
 import numpy as np
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
-from carelens.functions.stored import define_random_between, random_between_defined
+from carelens.documents.views import event_obs_views, event_view
+from carelens.functions.dates import age_months, wall_date, wall_time
+from carelens.functions.stored import define_random_between, random_between_defined, readers_defined
+from carelens.functions.text import to_number
 from carelens.privacy.substitutes import draw_substitute_numbers, draw_substitutes
+from carelens.sources.catalog import query_published
+from carelens.sources.sinks import replace_table
 from tests.support import frame, plan_of, rows
 
 RECORDS = "record_id bigint, first_name string"
@@ -60,3 +66,24 @@ def test_the_draws_for_all_records_are_uniform_and_independent(spark, large_dir)
         assert counts / len(shares) == pytest.approx([1 / bins] * bins, abs=0.03)
     shares["next record"] = shares["national_id"].shift()
     assert np.abs(shares.corr().to_numpy() - np.eye(5)).max() < 0.06
+
+
+def test_the_readers_agree_with_the_reports_on_every_answer_and_date(spark, sample_dir):
+    odd = [None, "", " 7.5 ", "7,5", "1e3", "NaN", "30-2-2018", "0000-01-01", "28-2-2018", "2018-03-01T00:00:00+02:00"]
+    stored = event_obs_views(spark, sample_dir).select("value").union(event_view(spark, sample_dir)[["event_date"]])
+    texts, born = frame(spark, [(text,) for text in odd], "x string").union(stored).distinct(), "DATE '2018-01-31'"
+    with readers_defined(spark):
+        found = texts.selectExpr("x", "wall_time(x)", "read_number(x)", f"age_months({born}, wall_date(x))")
+    expected = texts.select("x", wall_time("x"), to_number(F.col("x")), age_months(F.expr(born), wall_date("x")))
+    assert rows(found) == rows(expected) and "Python" not in plan_of(found)
+
+
+def test_a_statement_over_published_tables_has_the_readers_and_leaves_the_session_as_it_was(spark, tmp_path):
+    weighings = [("1-3-2018", "4"), ("2018-03-01T00:00:00+02:00", " 6 "), ("2018-03-01", "7kg"), ("soon", "3")]
+    replace_table(frame(spark, weighings, "event_date string, value string"), tmp_path, "weighings")
+    statement = "SELECT string(wall_date(event_date)) AS day, avg(read_number(value)) AS kg FROM weighings GROUP BY 1"
+    assert rows(query_published(spark, tmp_path, statement, "readable")) == [(None, 3.0), ("2018-03-01", 5.0)]
+    assert not spark.catalog.functionExists("wall_date")
+    with readers_defined(spark):
+        query_published(spark, tmp_path, statement, "readable")
+        assert spark.catalog.functionExists("wall_date")
