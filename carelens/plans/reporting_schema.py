@@ -1,5 +1,7 @@
 """The fourteen views and the two document-side reports as one schema that SQL can query."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +12,7 @@ from carelens.operators.joins import skew_join
 from carelens.operators.rows import literal_rows, union_all
 from carelens.reports import births, visits
 from carelens.sources.catalog import Layout, attach_schema, find_published, require_schema_name
+from carelens.sources.gates import Gate
 from carelens.sources.publishing import Release
 from carelens.sources.sinks import Table, buckets_for, replace_tables, write_tables
 from carelens.sources.storage import materialize, output_folder, stage_scope
@@ -54,9 +57,15 @@ def build_tables(
 
 @stage_scope()
 def refresh_schema(
-    spark: SparkSession, data_dir: str, output_dir: str, schema: str, buckets: int = 0, stop_after: int | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str,
+    schema: str,
+    buckets: int = 0,
+    stop_after: int | None = None,
+    gate: Gate = Gate(),
 ) -> None:
-    """Rebuild every table of the schema, and switch them all to their new rows at once.
+    """Rebuild every table of the schema, and switch them all to their new rows at once if they pass the `gate`.
 
     The number of `buckets` is by default that of the last refresh. For a drill, `stop_after` gives up after so many
     tables and leaves everything as a killed job would.
@@ -68,7 +77,7 @@ def refresh_schema(
     lookups = read_tables(spark, data_dir, "locations", "staff", "concept_names")
     tables = build_tables(read_documents(spark, data_dir), *lookups, buckets)
     if stop_after is None:
-        replace_tables(tables, output_dir)
+        replace_tables(tables, output_dir, partial(gate.require_passing, output_dir))
         attach_schema(spark, output_dir, schema)
     else:
         write_tables(Release(spark, output_dir), dict(list(tables.items())[:stop_after]))
@@ -97,8 +106,19 @@ def schema_inventory(spark: SparkSession, schema: str) -> DataFrame:
 
 
 def publish_reporting_schema(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str = "reporting", buckets: int = 0
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schema: str = "reporting",
+    buckets: int = 0,
+    max_loss: float = 1.0,
+    max_broken: float = 1.0,
 ) -> DataFrame:
-    """Publish the fourteen views and both document-side reports under SQL names, as one change, and count them."""
-    refresh_schema(spark, data_dir, output_folder(spark, output_dir), schema, buckets)
+    """Publish the fourteen views and both document-side reports under SQL names, as one change, and count them.
+
+    Nothing is published if a table would lose more than the share `max_loss` of its rows, or if more than the share
+    `max_broken` of them lack some required value.
+    """
+    gate = Gate(max_loss, max_broken)
+    refresh_schema(spark, data_dir, output_folder(spark, output_dir), schema, buckets, gate=gate)
     return materialize(schema_inventory(spark, schema))

@@ -17,6 +17,10 @@ from carelens.sources.storage import children, locate, touch
 RELEASE_PATTERN = "[0-9]" * 10 + "-" + "[0-9a-f]" * 12
 
 
+class Overtaken(RuntimeError):
+    """Another job has published one of a release's names while that was being written."""
+
+
 def committed_releases(spark: SparkSession, root: str) -> set[str]:
     """The releases that count. Their names sort from old to new."""
     return set(children(spark, f"{root}/_releases", RELEASE_PATTERN))
@@ -30,25 +34,32 @@ def published_folders(spark: SparkSession, root: str, name: str, releases: Colle
 
 
 class Release:
-    """New contents for some names in a folder. As a context, it is committed at the end, or discarded on an error."""
+    """New contents for some names in a folder. As a context, it is committed at the end, or discarded on an error.
+
+    It is also discarded if another job has published one of those names meanwhile, since either would hide or double
+    the other's rows. That catches a slow run which the next one overtakes, but it is no lock: two that end in the same
+    instant both pass.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
-        latest = max(committed_releases(spark, root), default="0").partition("-")[0]
-        self.spark, self._root, self._drafts = spark, root, []
+        self.spark, self._root, self._drafts, self._earlier = spark, root, {}, committed_releases(spark, root)
+        latest = max(self._earlier, default="0").partition("-")[0]
         self._name = f"{int(latest) + 1:010}-{uuid.uuid4().hex[:12]}"
 
     def draft(self, name: str) -> str:
         """Where to write the new contents for a name."""
-        folder = f"{self._root}/{name}/{self._name}"
-        self._drafts.append(folder)
-        return folder
+        return self._drafts.setdefault(name, f"{self._root}/{name}/{self._name}")
 
     def commit(self) -> None:
+        others = committed_releases(self.spark, self._root) - self._earlier
+        if shared := [name for name in self._drafts if published_folders(self.spark, self._root, name, others)]:
+            self.discard()
+            raise Overtaken(f"Another job has published {sorted(shared)} in {self._root}. Run this one again.")
         touch(self.spark, f"{self._root}/_releases/{self._name}")
 
     def discard(self) -> None:
         """Remove the folders that this release has made."""
-        for folder in self._drafts:
+        for folder in self._drafts.values():
             file_system, path = locate(self.spark, folder)
             file_system.delete(path, True)
 
