@@ -17,7 +17,7 @@ from carelens.codes import DEFAULT_RUN_TIME, AttributeType
 from carelens.documents.views import event_view
 from carelens.functions.lists import entries, last_entry
 from carelens.identity.merging import merge_persons, spare_registrations
-from carelens.operators.joins import broadcast_if_small, join_dimension
+from carelens.operators.joins import broadcast_if_small, join_dimension, sparse_join
 from carelens.operators.rows import literal_rows, no_rows, union_all
 from carelens.quality.backfill import FALLBACKS, backfill_locations
 from carelens.quality.duplicates import unaccounted_duplicates, voiding
@@ -50,6 +50,12 @@ RECORD_SCHEMAS = {
     PART_REPORT: "job string, table_name string, parts_rewritten int, parts_added int, parts_kept int",
 }
 
+# The repairs that infer something, and the one that takes each back.
+UNDONE_BY = {"backfill": "unfill", "merge": "unmerge"}
+# What a merge can change: these columns of a person, and the one by which each other table names a person.
+_PERSON_DETAILS = ("voided", "identifiers", "relatives")
+_PERSON_COLUMNS = {"encounters": "patient_id", "obs": "person_id"}
+
 
 @dataclass(frozen=True)
 class Changes:
@@ -98,11 +104,22 @@ def _photo(spark: SparkSession, store_dir: str, data_dir: str, run_time: datetim
     return Changes(logged, {}, {"persons": changed.to(persons.schema)})
 
 
+def _in_force(spark: SparkSession, store_dir: str, job: str) -> DataFrame:
+    """The `row_key` and `original` value of each row that a repair has changed since it was last taken back."""
+    undoings = read_published(spark, store_dir, PART_REPORT).where(F.col("job") == UNDONE_BY[job])
+    first_part = undoings.agg(F.max(PART) + 1).first()[0] or 0
+    logged = read_published(spark, store_dir, CHANGE_LOG).where((F.col("job") == job) & (F.col(PART) >= first_part))
+    return logged.groupBy("row_key").agg(F.min_by("old_value", PART).alias("original"))
+
+
+def _filled_encounters(spark: SparkSession, store_dir: str) -> DataFrame:
+    filled = _in_force(spark, store_dir, "backfill")
+    return materialize(filled.select(F.col("row_key").cast("bigint").alias("encounter_id")))
+
+
 def _backfill(spark: SparkSession, store_dir: str, data_dir: str, run_time: datetime) -> Changes:
     """The change log tells which locations were filled before, so that a guess never becomes the source of another."""
-    earlier = read_published(spark, store_dir, CHANGE_LOG).where(F.col("job") == "backfill")
-    guessed = materialize(earlier.select(F.col("row_key").cast("bigint").alias("encounter_id")))
-    encounters = read_published(spark, store_dir, "encounters")
+    encounters, guessed = read_published(spark, store_dir, "encounters"), _filled_encounters(spark, store_dir)
     originals = encounters.join(broadcast_if_small(guessed), "encounter_id", "left_anti")
     persons, locations = read_table(spark, store_dir, "persons"), read_table(spark, data_dir, "locations")
     filled = backfill_locations(originals, persons, locations).where(F.col("filled_from").isin(*FALLBACKS))
@@ -111,29 +128,66 @@ def _backfill(spark: SparkSession, store_dir: str, data_dir: str, run_time: date
     return Changes(logged, {}, {"encounters": changed})
 
 
-def _merge(spark: SparkSession, store_dir: str, data_dir: str, run_time: datetime) -> Changes:
-    """A row is logged as `<table>/<key>`: a record with the person it names, a person with what can change, as JSON."""
-    persons = read_published(spark, store_dir, "persons")
-    merges, details = materialize(spare_registrations(persons)), F.struct("voided", "identifiers", "relatives")
-    merged = merge_persons(persons.withColumn("old", details), merges)
-    changed = {"persons": materialize(merged.where(~details.eqNullSafe(F.col("old"))))}
+def _unfill(spark: SparkSession, store_dir: str, data_dir: str, run_time: datetime) -> Changes:
+    encounters = read_published(spark, store_dir, "encounters")
+    filled = sparse_join(encounters, _filled_encounters(spark, store_dir), "encounter_id")
+    logged = _entries(filled, "encounter_id", F.lit("updated"), "patient_id", F.col("location_id"), F.lit(None))
+    return Changes(logged, {}, {"encounters": filled.withColumn("location_id", F.lit(None).cast("bigint"))})
+
+
+def _changed_identities(changed: Mapping[str, DataFrame]) -> Changes:
+    """A row is logged as `<table>/<key>`: a record with the person it names, a person with what can change, as JSON.
+
+    Each changed row holds what that was before in a further column, `old`.
+    """
 
     def logged(name: str, person: str, old: Column, new: Column) -> DataFrame:
         keyed = changed[name].withColumn("row_key", F.concat_ws("/", F.lit(name), KEYS[name]))
         return _entries(keyed, "row_key", F.lit("updated"), person, old, new)
 
-    as_json = [F.to_json(side, {"ignoreNullFields": "false"}) for side in (F.col("old"), details)]
-    logs = [logged("persons", "person_id", *as_json)]
-    for name, person in (("encounters", "patient_id"), ("obs", "person_id")):
+    as_json = [F.to_json(side, {"ignoreNullFields": "false"}) for side in (F.col("old"), F.struct(*_PERSON_DETAILS))]
+    moves = [logged(name, person, F.col("old"), F.col(person)) for name, person in _PERSON_COLUMNS.items()]
+    return Changes(union_all([logged("persons", "person_id", *as_json), *moves]), {}, changed)
+
+
+def _merge(spark: SparkSession, store_dir: str, data_dir: str, run_time: datetime) -> Changes:
+    persons = read_published(spark, store_dir, "persons")
+    merges, details = materialize(spare_registrations(persons)), F.struct(*_PERSON_DETAILS)
+    merged = merge_persons(persons.withColumn("old", details), merges)
+    changed = {"persons": materialize(merged.where(~details.eqNullSafe(F.col("old"))))}
+    for name, person in _PERSON_COLUMNS.items():
         rows = read_published(spark, store_dir, name)
         moved = join_dimension(rows, merges.withColumnRenamed("person_id", person), person, "inner")
         changed[name] = materialize(moved.withColumns({"old": F.col(person), person: F.col("merged_into")}))
-        logs.append(logged(name, person, F.col("old"), F.col(person)))
-    return Changes(union_all(logs), {}, changed)
+    return _changed_identities(changed)
+
+
+def _unmerge(spark: SparkSession, store_dir: str, data_dir: str, run_time: datetime) -> Changes:
+    merged, logged_key = materialize(_in_force(spark, store_dir, "merge")), F.split("row_key", "/")
 
+    def with_originals(name: str) -> DataFrame:
+        own = merged.where(logged_key[0] == name).select(logged_key[1].cast("bigint").alias(KEYS[name]), "original")
+        return sparse_join(read_published(spark, store_dir, name), materialize(own), KEYS[name])
 
-REPAIRS = {"replay": _replay, "void": _void, "photo": _photo, "backfill": _backfill, "merge": _merge}
-# The other repairs infer a place or an identity, so they run only when asked for.
+    persons = with_originals("persons").withColumn("old", F.struct(*_PERSON_DETAILS))
+    original = F.from_json("original", persons.schema["old"].dataType)
+    changed = {"persons": persons.withColumns({detail: original[detail] for detail in _PERSON_DETAILS})}
+    for name, person in _PERSON_COLUMNS.items():
+        restored = {"old": F.col(person), person: F.col("original").cast("bigint")}
+        changed[name] = with_originals(name).withColumns(restored)
+    return _changed_identities(changed)
+
+
+REPAIRS = {
+    "replay": _replay,
+    "void": _void,
+    "photo": _photo,
+    "backfill": _backfill,
+    "merge": _merge,
+    "unfill": _unfill,
+    "unmerge": _unmerge,
+}
+# The other repairs infer a place or an identity, or take that back, so they run only when asked for.
 ROUTINE_REPAIRS = ("replay", "void", "photo")
 
 
@@ -229,3 +283,12 @@ def consolidate_records_in_place(
     """
     layout = {"rows_per_part": rows_per_part, "min_parts": min_parts}
     return repair_tables_in_place(spark, data_dir, output_dir, ["backfill", "merge"], **layout)
+
+
+def undo_consolidation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take back the merges and filled locations of tables that were repaired in place, and list the rows that changed.
+
+    The folder is the output folder of those repairs. The old values come from its change log, to which this adds. All
+    other repairs stay, and a form that was replayed after a merge stays with the person that it was added to.
+    """
+    return apply_repairs(spark, data_dir, data_dir, ["unmerge", "unfill"])

@@ -15,10 +15,11 @@ from carelens.quality.in_place import (
     apply_repairs,
     consolidate_records_in_place,
     store_in_parts,
+    undo_consolidation,
 )
 from carelens.sources.catalog import read_published
 from carelens.sources.tables import read_table
-from tests.support import child, encounter, files_under, observation, rows, write_tables
+from tests.support import bag, child, encounter, files_under, observation, records, rows, write_tables
 
 BORN = date(2018, 1, 1)
 
@@ -89,3 +90,24 @@ def test_merging_a_registration_without_records_leaves_their_files_alone(spark,
     files = [files_under(store / name) for name in ("encounters", "obs")]
     assert rows(apply_repairs(spark, store, source, ["merge"]), "row_key") == [("persons/2",)]
     assert [files_under(store / name) for name in ("encounters", "obs")] == files
+
+
+def test_undoing_rewrites_the_same_few_parts_once_and_the_repairs_can_be_made_again(spark, data_dir, store, tmp_path):
+    copy = shutil.copytree(store, tmp_path / "store")
+    assert rows(undo_consolidation(spark, copy), "job", "row_key", "person_id", "old_value", "new_value")[:3] == [
+        ("unfill", "15", 16, "10", None),
+        ("unmerge", "encounters/2", 2, "1", "2"),
+        ("unmerge", "obs/2", 2, "1", "2"),
+    ]
+    assert rows(read_published(spark, copy, PART_REPORT), "parts_rewritten", "parts_kept") == [(1, 3)] * 8
+    files = files_under(copy)
+    assert rows(undo_consolidation(spark, copy)) == [] and files_under(copy) == files
+    first_time = rows(read_published(spark, store, CHANGE_LOG).drop("part"))
+    assert rows(consolidate_records_in_place(spark, data_dir, copy)) == first_time
+
+
+def test_undoing_gives_back_every_odd_row_exactly(spark, odd_dir, tmp_path):
+    done = rows(consolidate_records_in_place(spark, odd_dir, tmp_path, min_parts=2), "row_key")
+    assert rows(undo_consolidation(spark, tmp_path), "row_key") == done != []
+    for name in KEYS:
+        assert bag(records(read_table(spark, tmp_path, name))) == bag(records(read_table(spark, odd_dir, name)))
