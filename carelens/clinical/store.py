@@ -30,7 +30,7 @@ def add_delivery(store_dir: str, encounters: DataFrame, obs: DataFrame, buckets:
     """Store the delivered rows whose own id is new, and return how many of each table were stored and skipped.
 
     A delivery has each id once. Stored rows gain the number of their `delivery`. An obs may come before or after its
-    encounter, or have none. The first delivery fixes the number of `buckets`, by default from its size. A job that is
+    encounter, or have none. The first delivery sets the number of `buckets`, by default from its size. A job that is
     stopped has stored all of a delivery or nothing, so it can simply be repeated. Only one may load a store at a time.
     """
     spark = encounters.sparkSession
@@ -63,6 +63,26 @@ def add_delivery(store_dir: str, encounters: DataFrame, obs: DataFrame, buckets:
     return report.read()
 
 
+def rebucket_encounter_store(spark: SparkSession, data_dir: str, buckets: int = 0) -> DataFrame:
+    """Write all deliveries of an encounter store anew as one, in a given number of buckets or as many as before.
+
+    Every delivery adds files to every bucket, and a bucket is one task's work, so a growing store needs this now and
+    then. Both tables change together, their rows stay as they are, and later deliveries follow the new layout.
+    """
+    with Release(spark, data_dir) as release:
+        stored = published_tables(spark, data_dir)
+        if DELIVERY_TABLE not in stored:
+            raise FileNotFoundError(f"{data_dir} is not an encounter store.")
+        earlier = stored["obs"].latest.layout.buckets
+        layout = Layout("encounter_id", buckets or earlier)
+        written = write_tables(release, {name: Table(stored[name].read(), layout) for name in OWN_IDS})
+    report = [
+        {"table_name": name, "row_count": table.row_count, "folders_before": len(stored[name].folders)}
+        for name, table in written.items()
+    ]
+    return literal_rows(spark, [row | {"buckets_before": earlier, "buckets": layout.buckets} for row in report])
+
+
 def summarise_store(spark: SparkSession, store_dir: str) -> DataFrame:
     """Every encounter id of either table, with its encounter if that has arrived, and its obs and their concepts."""
     stored = published_tables(spark, store_dir)

@@ -2,13 +2,15 @@
 
 import re
 import shutil
+from pathlib import Path
 
 import pytest
 
 from carelens.clinical.doses import vaccinations
-from carelens.clinical.store import OWN_IDS, add_delivery, summarise_store
+from carelens.clinical.store import OWN_IDS, add_delivery, rebucket_encounter_store, summarise_store
 from carelens.jobs import JOBS
 from carelens.reports.encounters import with_care
+from carelens.sources.catalog import published_table
 from carelens.sources.publishing import Release
 from carelens.sources.sinks import replace_table
 from carelens.sources.tables import read_as_stored, read_table, read_tables
@@ -88,3 +90,22 @@ def test_a_folder_with_other_encounters_is_refused(spark, empty_dir, tmp_path):
     replace_table(encounters, tmp_path, "encounters")
     with pytest.raises(FileExistsError):
         add_delivery(tmp_path, encounters, obs)
+    with pytest.raises(FileNotFoundError):
+        rebucket_encounter_store(spark, tmp_path)
+
+
+def test_a_rebucketed_store_has_the_same_rows_in_one_file_a_bucket_and_takes_deliveries(spark, store, tmp_path):
+    copy, before = shutil.copytree(store, tmp_path / "store"), rows(summarise_store(spark, store))
+    report = rebucket_encounter_store(spark, copy, buckets=11)
+    assert rows(report.drop("row_count")) == [("encounters", 2, 8, 11), ("obs", 2, 8, 11)]
+    for name in OWN_IDS:
+        (folder,) = published_table(spark, copy, name).folders
+        assert len(list(Path(folder).glob("*.parquet"))) == 11
+        assert rows(read_as_stored(spark, copy, name)) == rows(read_as_stored(spark, store, name))
+
+    late = encounter(10**9, 2)
+    extract = write_tables(tmp_path / "late", encounters=[late], obs=[observation(10**9, late, 5089)])
+    add_delivery(copy, *read_tables(spark, extract, *OWN_IDS))
+    with settings(spark, NO_BROADCAST):
+        summary = summarise_store(spark, copy)
+        assert rows(summary) == [*before, (10**9, 2, 1, 0, 3, 1, [5089])] and "Exchange" not in plan_of(summary)
