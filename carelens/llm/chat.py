@@ -66,9 +66,10 @@ def format_chats(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> DataFrame
     """One row per conversation, or per `piece` of the `pieces` of a very long one, counted from 0.
 
     Each has its `n_turns`, the `formatted` text, its `loss_spans` in code points, its `n_tokens` once the placeholders
-    are expanded, and its `attachments` in order: `type`, `uri`, the placeholder's `start`, and the `token_start` and
-    `tokens` that it expands to. Text parts that follow each other are joined by a line break. In plain `text`, links to
-    files become attachments, except in the turns that are trained on. A turn's `text` counts if it has no part.
+    are expanded, the same spans among those as `loss_token_spans`, and its `attachments` in order: `type`, `uri`, the
+    placeholder's `start`, and the `token_start` and `tokens` that it expands to. Each part is tokenised by itself, and
+    text parts that follow each other are joined by a line break. In plain `text`, links to files become attachments,
+    except in the turns that are trained on. A turn's `text` counts if it has no part.
 
     Turns go by `turn`, nulls last, and among equals by role and content. Repeated rows stay. A null role, text or list
     is empty, a null part is none, and the rows without a `conv_id` are one conversation. Texts of any length stay
@@ -88,13 +89,17 @@ def format_chats(turns: DataFrame, chat: ChatFormat = ChatFormat()) -> DataFrame
     def in_order(is_wanted: Column, value: Column) -> Column:
         return F.sort_array(F.collect_list(F.when(is_wanted, F.struct("start", value.alias("value")))))["value"]
 
+    def span(start: str, size: str) -> Column:
+        return F.struct(F.col(start).alias("start"), (F.col(start) + F.col(size)).alias("end"))
+
     kind, is_written = F.col("kind"), F.col("chars") > 0
     is_masked = F.col("is_trained") & is_written & ((kind == "text") | ((kind == "turn_end") & chat.train_turn_end))
     attachment = F.struct(kind.alias("type"), "uri", "start", "token_start", "tokens")
     return flat.groupBy(*_PIECE).agg(
         F.max("place").cast("bigint").alias("n_turns"),
         F.array_join(in_order(is_written, F.col("text")), "").alias("formatted"),
-        in_order(is_masked, F.struct("start", (F.col("start") + F.col("chars")).alias("end"))).alias("loss_spans"),
+        in_order(is_masked, span("start", "chars")).alias("loss_spans"),
+        in_order(is_masked, span("token_start", "tokens")).alias("loss_token_spans"),
         in_order(kind.isin(*ATTACHMENT_TYPES), attachment).alias("attachments"),
         F.sum("tokens").alias("n_tokens"),
     )
@@ -231,5 +236,6 @@ def digest_chats(formatted: DataFrame, template: ChatTemplate = ChatTemplate())
             yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
     prefer_small_batches(formatted.sparkSession)
-    cut = formatted.where(F.col("pieces") > 1).repartition("conv_id").sortWithinPartitions("conv_id", "piece")
-    return formatted.where(F.col("pieces") == 1).mapInArrow(read_back, schema).union(cut.mapInArrow(read_back, schema))
+    needed = formatted.select(*_PIECE, "formatted", "loss_spans", "attachments", "n_tokens")
+    cut = needed.where(F.col("pieces") > 1).repartition("conv_id").sortWithinPartitions("conv_id", "piece")
+    return needed.where(F.col("pieces") == 1).mapInArrow(read_back, schema).union(cut.mapInArrow(read_back, schema))

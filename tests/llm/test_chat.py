@@ -84,6 +84,22 @@ def test_typed_parts_become_ordered_placeholders_with_references_and_token_count
     assert ([each["token_start"] for each in row["attachments"]], row["n_tokens"]) == (starts, expanded)
 
 
+def test_the_loss_mask_in_tokens_covers_the_answers_behind_expanded_attachments(spark):
+    said = ["Look: https://example.org/a.png", "A grey cat 😀", "https://example.org/b.wav", None, "Well?", "Purr </s>"]
+    turns = [(1, turn, ("user", "assistant")[turn % 2], text) for turn, text in enumerate(said)]
+    (row,) = records(format_chats(frame(spark, turns, TURNS)))
+
+    tokenizer, template, ids = Tokenizer.from_str(read_tokenizer()), ChatTemplate(), []
+    sizes = (each["tokens"] for each in row["attachments"])
+    for stretch in re.split(f"({'|'.join(map(re.escape, template.controls))})", row["formatted"]):
+        if stretch in template.controls:
+            ids += [None] * (next(sizes) if stretch in template.placeholders else 1)
+        else:
+            ids += tokenizer.encode(stretch).ids
+    masked = [tokenizer.decode(ids[span["start"] : span["end"]]) for span in row["loss_token_spans"]]
+    assert list(map(ChatReader().unescape, masked)) == [said[1], said[5]] and len(ids) == row["n_tokens"] > 256
+
+
 def test_a_turn_without_parts_keeps_its_plain_text(spark):
     shown = [{"type": "image", "uri": "cat.png"}]
     turns = [(1, 0, "user", shown, "a preview"), (1, 1, "assistant", None, "A cat."), (1, 2, "user", [None], "Ta")]
