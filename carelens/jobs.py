@@ -13,7 +13,7 @@ from carelens.analytics.growth import approx_weight_percentiles, growth_falterin
 from carelens.analytics.sketches import approx_children_reached, approx_frequent_answers
 from carelens.analytics.stock import stock_monthly_ledger, stockout_periods, vaccine_wastage
 from carelens.clinical.doses import vaccine_doses
-from carelens.clinical.store import load_encounter_store
+from carelens.clinical.store import load_encounter_store, rebucket_encounter_store
 from carelens.clinical.weights import previous_weight
 from carelens.dimensions.importing import import_flat_source_tables
 from carelens.dimensions.loading import load_dimension_tables
@@ -40,6 +40,7 @@ from carelens.models.dropout import dropout_risk_model
 from carelens.models.linkage import record_linkage_model
 from carelens.models.segments import facility_segments
 from carelens.models.z_scores import z_score_imputation
+from carelens.plans.amendments import birth_register_amendments, compare_releases
 from carelens.plans.archive import archive_reports, restore_archived_reports
 from carelens.plans.drills import archive_drill, restart_drill
 from carelens.plans.nightly import nightly_run
@@ -56,7 +57,7 @@ from carelens.privacy.substitutes import draw_substitute_numbers
 from carelens.quality.backfill import backfill_encounter_locations
 from carelens.quality.constraints import constraint_violations
 from carelens.quality.duplicates import duplicate_encounter_groups, void_duplicate_encounters
-from carelens.quality.in_place import consolidate_records_in_place, repair_tables_in_place
+from carelens.quality.in_place import consolidate_records_in_place, repair_tables_in_place, undo_consolidation
 from carelens.quality.links import dangling_references
 from carelens.quality.migration import load_concept_names, migrate_concept_names
 from carelens.quality.org_units import count_invalid_org_units, repair_org_unit_ids
@@ -86,6 +87,8 @@ JOBS_BY_AREA = {
         restore_archived_reports,
         repair_and_report_run,
         publish_reporting_schema,
+        birth_register_amendments,
+        compare_releases,
         restart_drill,
         archive_drill,
     ),
@@ -133,6 +136,7 @@ JOBS_BY_AREA = {
         previous_weight,
         vaccine_doses,
         load_encounter_store,
+        rebucket_encounter_store,
     ),
     "privacy": (
         pseudonymise_database,
@@ -157,6 +161,7 @@ JOBS_BY_AREA = {
         replay_missing_events,
         repair_tables_in_place,
         consolidate_records_in_place,
+        undo_consolidation,
         constraint_violations,
         unreadable_values,
         dangling_references,
