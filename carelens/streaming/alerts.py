@@ -16,7 +16,9 @@ from carelens.streaming.runner import CATCH_UP, Pace, read_aggregate_state, read
 # Enough to number every day that a timestamp can lie on.
 _DAY_BITS = 28
 _BY_BIT = [f"without_bit_{bit}" for bit in range(_DAY_BITS)]
-# A uuid that very many records share is kept under a key of its own for each stretch of time this long.
+# Events and receipts meet in so many groups of uuids for each stretch of time this long. A batch thus fetches only the
+# state of the stretches that it has records in, and a uuid that very many records share is split by time.
+_UUID_GROUPS = 256
 _STRETCH = 16 * DAY
 
 
@@ -88,10 +90,12 @@ def unpushed_changes(documents: DataFrame, encounters: DataFrame, shares: int =
         .withColumn("stretch", F.explode(within_reach))
         .withColumn("share", F.explode(F.lit(list(range(shares)))))
     )
-    both = union_all([stored, received]).dropna(subset=["uuid", "time"]).groupBy("uuid", "stretch", "share")
+    both = union_all([stored, received]).dropna(subset=["uuid", "time"])
+    keys = ["uuid_group", "stretch", "share"]
+    both = both.withColumn("uuid_group", F.pmod(F.hash("uuid"), _UUID_GROUPS)).select(*keys, *ReceiptMatcher.FIELDS)
 
     schema = f"event_id string, uuid string, event_type string, time bigint, {WITHDRAWN} boolean"
-    changes = both.transformWithState(ReceiptMatcher(), schema, "update", "none")
+    changes = both.groupBy(*keys).transformWithState(ReceiptMatcher(), schema, "update", "none")
     return changes.withColumn("stored_at", clock_time("time"))
 
 
@@ -114,6 +118,6 @@ def stream_unpushed_events(
     changes = unpushed_changes(documents, stream_table(spark, data_dir, "encounters", pace), shares)
     run_stream(changes, unpushed_log(spark, output_dir).write, output_dir, pace)
 
-    schema = "uuid string, stretch bigint, share int, event_id string, event_type string, time bigint"
+    schema = "uuid_group int, stretch bigint, share int, uuid string, event_id string, event_type string, time bigint"
     open_events = read_map_state(spark, output_dir, ReceiptMatcher.STATE, schema)
     return open_events.select("event_id", "uuid", "event_type", clock_time("time").alias("stored_at"))

@@ -22,7 +22,8 @@ DAY = 86_400_000_000
 RECEIPT_ENDS = "uuid string, time_min bigint, time_max bigint"
 
 _PAGE = 32 * DAY
-_ROWS_AT_ONCE = 10_000
+# An event whose receipt is among the same so many rows never enters the state.
+_ROWS_AT_ONCE = 200_000
 
 
 class Session(NamedTuple):
@@ -109,47 +110,71 @@ def combine_receipts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         yield from ends.drop_columns("day").to_batches()
 
 
+class Receipts:
+    """When encounters were received under each uuid.
+
+    A day before and after an event covers its own calendar day and reaches into the two next to it, so the first and
+    last receipt of each day decide every case.
+    """
+
+    def __init__(self, uuids: Iterable[str], times: Iterable[int]) -> None:
+        self._ends = {}
+        for uuid, time in zip(uuids, times):
+            self.add(uuid, time)
+
+    def add(self, uuid: str, time: int) -> bool:
+        """Take in a receipt, and tell whether it may answer an event that the others do not."""
+        day = uuid, time // DAY
+        ends = self._ends.get(day, ())
+        self._ends[day] = min([time, *ends]), max([time, *ends])
+        return self._ends[day] != ends
+
+    def answer(self, uuid: str, time: int) -> bool:
+        day = time // DAY
+        if (uuid, day) in self._ends:
+            return True
+        return any(abs(time - end) <= DAY for step in (-1, 1) for end in self._ends.get((uuid, day + step), ()))
+
+    def as_columns(self) -> tuple[list[str], list[int]]:
+        kept = [(uuid, end) for (uuid, _), ends in self._ends.items() for end in set(ends)]
+        return [uuid for uuid, _ in kept], [end for _, end in kept]
+
+
 class ReceiptMatcher(StatefulProcessor):
-    """Keeps the events of one uuid that no encounter was received for within a day, and gives out what changes.
+    """Keeps the events that no encounter was received for within a day, and gives out what changes.
 
-    A row with an `event_id` is an event, and any other a receipt. A day before and after an event covers its own
-    calendar day and reaches into the two next to it, so the first and last receipt of each day decide every case.
+    A row ends in `FIELDS`. One with an `event_id` is an event, and any other a receipt. Every key and every use of the
+    state is a round trip to the JVM, so a key holds many uuids, whose receipts are fetched and stored together. Only
+    an unanswered event has an entry of its own, and those are gone through only if one of their uuids is received.
     """
 
     STATE = "open_events"
+    FIELDS = ("uuid", "event_id", "event_type", "time")
 
     def init(self, handle: StatefulProcessorHandle) -> None:
-        self._known = handle.getValueState("receipts", "times array<bigint>, open_count bigint")
-        self._open = handle.getMapState(self.STATE, "event_id string", "event_type string, time bigint")
+        self._known = handle.getValueState("receipts", "uuids array<string>, times array<bigint>, open array<string>")
+        self._open = handle.getMapState(self.STATE, "uuid string, event_id string", "event_type string, time bigint")
 
     def handleInputRows(self, key: tuple, rows: Iterator[Row], timerValues: object) -> Iterator[Row]:
-        times, open_count = self._known.get() or ([], 0)
-        days, must_recheck = {}, False
-
-        def receive(time: int) -> bool:
-            ends = days.get(time // DAY, ())
-            days[time // DAY] = min([time, *ends]), max([time, *ends])
-            return days[time // DAY] != ends
-
-        def is_answered(time: int) -> bool:
-            return any(abs(time - end) <= DAY for step in (-1, 0, 1) for end in days.get(time // DAY + step, ()))
-
-        def change(event_id: str, event_type: str, time: int, withdrawn: bool) -> Row:
-            return Row(event_id=event_id, uuid=key[0], event_type=event_type, time=time, withdrawn=withdrawn)
-
-        for time in times:
-            receive(time)
-        while some := list(islice(rows, _ROWS_AT_ONCE)):
-            must_recheck |= any([receive(row.time) for row in some if row.event_id is None]) and open_count > 0
-            for event in some:
-                if event.event_id is not None and not is_answered(event.time):
-                    self._open.updateValue((event.event_id,), (event.event_type, event.time))
-                    open_count += 1
-                    yield change(event.event_id, event.event_type, event.time, withdrawn=False)
-
-        for (event_id,), (event_type, time) in self._open.iterator() if must_recheck else ():
-            if is_answered(time):
-                self._open.removeKey((event_id,))
-                open_count -= 1
-                yield change(event_id, event_type, time, withdrawn=True)
-        self._known.update((sorted({end for ends in days.values() for end in ends}), open_count))
+        uuids, times, open_uuids = self._known.get() or ([], [], [])
+        receipts, awaited, must_recheck = Receipts(uuids, times), set(open_uuids), False
+
+        while some := [row[-len(self.FIELDS) :] for row in islice(rows, _ROWS_AT_ONCE)]:
+            for uuid, event_id, _, time in some:
+                if event_id is None and receipts.add(uuid, time) and uuid in awaited:
+                    must_recheck = True
+            for uuid, event_id, event_type, time in some:
+                if event_id is not None and not receipts.answer(uuid, time):
+                    self._open.updateValue((uuid, event_id), (event_type, time))
+                    awaited.add(uuid)
+                    yield Row(event_id=event_id, uuid=uuid, event_type=event_type, time=time, withdrawn=False)
+
+        if must_recheck:
+            awaited.clear()
+            for (uuid, event_id), (event_type, time) in self._open.iterator():
+                if receipts.answer(uuid, time):
+                    self._open.removeKey((uuid, event_id))
+                    yield Row(event_id=event_id, uuid=uuid, event_type=event_type, time=time, withdrawn=True)
+                else:
+                    awaited.add(uuid)
+        self._known.update((*receipts.as_columns(), sorted(awaited)))

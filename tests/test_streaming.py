@@ -201,6 +201,25 @@ def test_a_uuid_that_everything_shares_is_split_and_still_judged_exactly(spark,
         alerts.stream_unpushed_events(spark, tmp_path, tmp_path / "out")
 
 
+def test_uuids_share_entries_of_state_but_never_answer_for_each_other(spark, tmp_path, monkeypatch):
+    progress, stop = [], StreamingQuery.stop
+    monkeypatch.setattr(StreamingQuery, "stop", lambda query: (progress.append(query.lastProgress), stop(query)))
+
+    def after(stored: range, received: range) -> list[int]:
+        forms = [form(f"{n}", "c", "Death", serverVersion=1, identifiers={"MRS_UUID": f"u{n}"}) for n in stored]
+        deliver(tmp_path, "doc_store", forms)
+        receipts = [encounter(n, 2, uuid=f"u{n}", date_created=at("1970-01-02 02:00")) for n in received]
+        deliver(tmp_path, "encounters", receipts)
+        in_state = rows(alerts.stream_unpushed_events(spark, tmp_path, tmp_path / "out"))
+        assert in_state == rows(alerts.unpushed_log(spark, tmp_path / "out").read())
+        return sorted(int(event_id) for event_id, *_ in in_state)
+
+    assert after(range(5000), range(300, 5100)) == list(range(300))
+    assert progress[0].stateOperators[0].numRowsTotal < 1000
+    assert after(range(5000, 5200), range(100)) == [*range(100, 300), *range(5100, 5200)]
+    assert after(range(0), range(100, 5199)) == [5199]
+
+
 def test_a_change_log_equals_a_dictionary_across_repeated_and_unfinished_batches(spark, tmp_path):
     log, expected = ChangeLog(spark, str(tmp_path), ["k"], "k int, v int"), {}
     assert rows(log.read()) == []
