@@ -14,7 +14,7 @@ from carelens.reports import births, visits
 from carelens.sources.catalog import Layout, attach_schema, find_published, require_schema_name
 from carelens.sources.gates import Gate
 from carelens.sources.publishing import Release
-from carelens.sources.sinks import Table, buckets_for, replace_tables, write_tables
+from carelens.sources.sinks import Table, Writable, buckets_for, replace_tables, write_tables
 from carelens.sources.storage import materialize, output_folder, stage_scope
 from carelens.sources.tables import read_table, read_tables
 
@@ -41,17 +41,20 @@ REQUIRED_COLUMNS = {
 
 def build_tables(
     documents: DataFrame, locations: DataFrame, staff: DataFrame, concept_names: DataFrame, buckets: int
-) -> dict[str, Table]:
-    """All sixteen tables, from one pass over the documents."""
+) -> dict[str, Writable]:
+    """All sixteen tables, from one pass over the documents.
+
+    Numbering the visits takes several Spark jobs in a row, so the reports are built while the views are being written.
+    """
+
+    def table(name: str, rows: DataFrame) -> Table:
+        return Table(rows, Layout(JOIN_KEYS[name], buckets), not_null(*REQUIRED_COLUMNS[name]))
+
     parsed = materialize(documents, partition_by=["kind"])
-    register = Register(clients(parsed), forms(parsed))
-    rows = all_views(parsed) | {
-        visits.TABLE: visits.build_visit_report(register, locations, staff),
-        births.TABLE: births.build_birth_register(register, locations, staff, concept_names),
-    }
-    return {
-        name: Table(rows[name], Layout(key, buckets), not_null(*REQUIRED_COLUMNS[name]))
-        for name, key in JOIN_KEYS.items()
+    sources = Register(clients(parsed), forms(parsed)), locations, staff
+    return {name: table(name, rows) for name, rows in all_views(parsed).items()} | {
+        births.TABLE: lambda: table(births.TABLE, births.build_birth_register(*sources, concept_names)),
+        visits.TABLE: lambda: table(visits.TABLE, visits.build_visit_report(*sources)),
     }
 
 

@@ -3,6 +3,7 @@
 import json
 import shutil
 from pathlib import Path
+from threading import Event
 
 import pytest
 from pyspark.sql import DataFrameWriter
@@ -146,6 +147,29 @@ def test_a_refresh_that_stops_or_fails_changes_no_table(spark, published, odd_di
     assert_matches_sql(schema_inventory(spark, "odd_reports"), odd_dir, "publish_reporting_schema")
 
 
+def test_a_refresh_builds_no_report_before_its_turn(spark, odd_dir, tmp_path, written_plans):
+    refresh_schema(spark, odd_dir, tmp_path, "stopped_reports", stop_after=1)
+    assert [path.parent.parent.name for path in tmp_path.rglob("_table.json")] == ["event"]
+    assert len(written_plans) == 1 and "Join" not in written_plans[0]
+
+
+def test_a_table_is_built_while_earlier_ones_are_written_and_can_still_fail_them_all(spark, tmp_path, monkeypatch):
+    has_begun, write = Event(), DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda *args, **named: (has_begun.set(), write(*args, **named)))
+
+    def build() -> Table:
+        assert has_begun.wait(60)
+        return Table(spark.range(2))
+
+    def fail() -> Table:
+        raise OSError("the storage went away")
+
+    replace_tables({"first": spark.range(1), "second": build}, tmp_path)
+    with pytest.raises(OSError):
+        replace_tables({"first": spark.range(5), "second": fail}, tmp_path)
+    assert rows(list_releases(spark, tmp_path), "table_name", "row_count") == [("first", 1), ("second", 2)]
+
+
 def test_each_table_records_its_rows_and_nulls(spark, published):
     for name, table in catalog.published_tables(spark, published).items():
         counts = [f"count_if({rule.removesuffix('_not_null')} IS NULL)" for rule in table.latest.broken_rules]
