@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from carelens.documents.parsing import FORM_KINDS, read_documents
@@ -89,22 +89,26 @@ def refresh_schema(
 def schema_inventory(spark: SparkSession, schema: str) -> DataFrame:
     """Query each table by its name for its rows, the children that they concern, and the incomplete visits."""
 
-    def marked(name: str) -> DataFrame:
-        child = "zeir_id" if name in ("client", *REPORTS) else "base_entity_id"
+    def named(name: str, *columns: Column | str) -> DataFrame:
+        return spark.table(f"{schema}.{name}").select(F.lit(name).alias("table_name"), *columns)
+
+    def with_own_ids(name: str) -> DataFrame:
         is_incomplete = visits.is_incomplete() if name == visits.TABLE else F.lit(False)
-        rows = spark.table(f"{schema}.{name}").withColumn("table_name", F.lit(name))
-        return rows.select("table_name", child, is_incomplete.alias("is_incomplete"))
+        return named(name, "zeir_id", F.lit(1).alias("rows"), is_incomplete.alias("is_incomplete"))
 
-    names = literal_rows(spark, [{"table_name": name} for name in JOIN_KEYS])
-    people = union_all([names, *map(marked, JOIN_KEYS)]).groupBy("table_name", "base_entity_id", "zeir_id")
-    counts = F.count("is_incomplete").alias("rows"), F.count_if("is_incomplete").alias("incomplete")
-    people = materialize(people.agg(*counts))
+    # The join repeats a person who has several register ids. So only a table's total, which joins nobody, has `rows`.
+    by_person = ["table_name", "base_entity_id"]
+    event_rows = union_all(named(name, "base_entity_id") for name in ("event", *FORM_VIEWS))
+    people = event_rows.groupingSets([by_person, ["table_name"]], *by_person).agg(
+        F.when(F.grouping("base_entity_id") == 1, F.count("*")).alias("rows")
+    )
     register_ids = spark.table(f"{schema}.client").select("base_entity_id", "zeir_id").distinct()
-    through_clients = skew_join(people.select("table_name", "base_entity_id"), register_ids, "base_entity_id", "inner")
-    return union_all([people, through_clients]).groupBy("table_name").agg(
+    through_clients = skew_join(people, register_ids, "base_entity_id")
+    names = literal_rows(spark, [{"table_name": name, "rows": 0} for name in JOIN_KEYS])
+    return union_all([names, through_clients, *map(with_own_ids, ("client", *REPORTS))]).groupBy("table_name").agg(
         F.sum("rows").alias("row_count"),
         F.count_distinct("zeir_id").alias("children"),
-        F.sum("incomplete").alias("incomplete_rows"),
+        F.count_if("is_incomplete").alias("incomplete_rows"),
     )
 
 

@@ -147,6 +147,37 @@ def test_a_refresh_that_stops_or_fails_changes_no_table(spark, published, odd_di
     assert_matches_sql(schema_inventory(spark, "odd_reports"), odd_dir, "publish_reporting_schema")
 
 
+def test_the_inventory_scans_the_tables_in_one_query_and_stores_no_copy(spark, published, written_plans):
+    plan = plan_of(schema_inventory(spark, "odd_reports"))
+    assert not written_plans
+    # The clients are counted, and also give the other tables their register ids.
+    assert plan.count("FileScan parquet") == len(JOIN_KEYS) + 1
+
+
+def test_the_inventory_counts_each_row_once_whatever_its_keys(spark):
+    # The people are made up: one with two register ids, two who share one, one without any, and a stranger.
+    clients = [("two", "Z1"), ("two", "Z1"), ("two", "Z2"), ("twin", "Z1"), ("none", None), (None, "Z3"), ("", "")]
+    events = ["two", "two", "twin", "none", "stranger", None, None]
+    visits = [("Z1", "2018-03-01", "Male"), ("Z1", None, "Male"), (None, "2018-03-01", None)]
+    tables = dict.fromkeys(JOIN_KEYS, frame(spark, [], "base_entity_id string, zeir_id string")) | {
+        "client": frame(spark, clients, "base_entity_id string, zeir_id string"),
+        "event": frame(spark, [(person,) for person in events], "base_entity_id string"),
+        "vaccination": frame(spark, [(None,)], "base_entity_id string"),
+        "death_event": frame(spark, [("",)], "base_entity_id string"),
+        "facility_encounters": frame(spark, visits, "zeir_id string, encounter_date string, gender string"),
+    }
+    for name, table in tables.items():
+        table.createOrReplaceGlobalTempView(name)
+    found = {name: counts for name, *counts in rows(schema_inventory(spark, "global_temp"))}
+    assert found == dict.fromkeys(JOIN_KEYS, [0, 0, 0]) | {
+        "client": [7, 4, 0],
+        "event": [7, 2, 0],
+        "vaccination": [1, 0, 0],
+        "death_event": [1, 1, 0],
+        "facility_encounters": [3, 1, 2],
+    }
+
+
 def test_a_refresh_builds_no_report_before_its_turn(spark, odd_dir, tmp_path, written_plans):
     refresh_schema(spark, odd_dir, tmp_path, "stopped_reports", stop_after=1)
     assert [path.parent.parent.name for path in tmp_path.rglob("_table.json")] == ["event"]
