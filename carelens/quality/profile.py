@@ -13,7 +13,6 @@ from carelens.functions.json import (
     BEYOND_LIMITS,
     as_array,
     as_object,
-    bind,
     json_text,
     json_type,
     parse_variant,
@@ -37,25 +36,24 @@ def profile_paths(doc_store: DataFrame) -> DataFrame:
     Documents are walked in the JVM and counted before the shuffle. An expression cannot recurse, so the rare ones that
     are deeper than `PLANNED_LEVELS` are set aside whole and walked in Python, to any depth.
     """
-    root, doc = F.col("root"), F.col("doc")
+    root, doc, label = F.col("root"), F.col("doc"), F.col("label")
     parsed = with_column_once(doc_store.select("doc").dropna(), "root", parse_variant(doc))
-    values = F.when(as_object(root).isNotNull(), F.sort_array(_values_below(root, F.lit(""), PLANNED_LEVELS)))
-    walked = with_column_once(parsed, "values", values)
-    is_too_deep = F.when(root.isNull(), unparsed_reason(doc) == BEYOND_LIMITS).otherwise(
-        F.exists("values", lambda value: value.isNull())
-    )
+    labels = F.sort_array(_labels_below(F.map_entries(as_object(root)), [], PLANNED_LEVELS))
+    walked = with_column_once(parsed, "labels", labels)
+    starts_with_null = (F.size("labels") > 0) & F.get("labels", 0).isNull()
+    is_too_deep = F.when(root.isNull(), unparsed_reason(doc) == BEYOND_LIMITS).otherwise(starts_with_null)
     walked = with_column_once(walked, "deep_doc", F.when(is_too_deep, doc))
 
-    def with_novelty(value: Column, place: Column) -> Column:
-        return value.withField("is_first", ~value.eqNullSafe(F.get("values", place - 1)))
-
+    # Equal labels of a document are neighbours, so the first of them differs from the one before it.
+    pairs = F.arrays_zip(F.col("labels").alias("label"), F.array_prepend("labels", F.lit(None)).alias("previous"))
+    kind = F.substring_index(label, ".", 1)
     counted = materialize(
         with_column_once(walked, "doc_type", F.coalesce(json_text(root, "$.type"), F.lit("")))
-        .select(
-            "doc_type", "deep_doc", F.inline_outer(F.when(F.isnull("deep_doc"), F.transform("values", with_novelty)))
-        )
-        .groupBy("deep_doc", "doc_type", F.substr("path", F.lit(2)).alias("path"), "json_type")
-        .agg(F.count("*").alias("occurrences"), F.count_if("is_first").alias("documents"))
+        .select("doc_type", "deep_doc", F.inline_outer(F.when(F.isnull("deep_doc"), pairs)))
+        .groupBy("deep_doc", "doc_type", label)
+        .agg(F.count("*").alias("occurrences"), F.count_if(~label.eqNullSafe(F.col("previous"))).alias("documents"))
+        .withColumns({"path": F.substr(label, F.length(kind) + 2), "json_type": kind})
+        .select("deep_doc", *_KEYS, *_COUNTS)
     )
     shallow = counted.where(F.col("path").isNotNull()).drop("deep_doc")
     deep = counted.where(F.col("deep_doc").isNotNull()).select("deep_doc", "occurrences")
@@ -65,27 +63,32 @@ def profile_paths(doc_store: DataFrame) -> DataFrame:
     return both.groupBy(*_KEYS).agg(*[F.sum(count).alias(count) for count in _COUNTS])
 
 
-def _values_below(container: Column, path: Column, levels: int) -> Column:
-    """`(path, json_type)` of all values in a container, each path after a dot, and a null where it goes too deep."""
+def _labels_below(entries: Column, steps: list[Column], levels: int) -> Column:
+    """A label such as `string.obs[].values[]` for each value in a container, and a null where it goes too deep.
 
-    def child(step: Column, value: Column) -> Column:
-        return F.struct(F.concat(path, step).alias("path"), value.alias("value"))
+    A label is the value's JSON type, a dot and its path. Only scalars are asked for their `json_type`, since for a
+    container Spark would work out the schema of everything in it.
+    """
 
-    def with_descendants(node: Column) -> Column:
-        def described(kind: Column) -> Column:
-            itself = F.array(F.struct(node["path"].alias("path"), kind.alias("json_type")))
-            below = _values_below(node["value"], node["path"], levels - 1) if levels > 1 else F.array(F.lit(None))
-            return F.when(kind.isin("object", "array"), F.concat(itself, below)).otherwise(itself)
+    def with_descendants(entry: Column) -> Column:
+        key, value = entry["key"], entry["value"]
+        path = [*steps, F.when(key.isNull(), "[]").otherwise("."), F.coalesce(key, F.lit(""))]
+        inside = _entries(value)
+        below = _labels_below(inside, path, levels - 1) if levels > 1 else F.when(inside.isNotNull(), F.array(F.lit(None)))
+        container_type = F.when(as_array(value).isNull(), "object").otherwise("array")
+        of_container = F.concat(below, F.array(F.concat(container_type, *path)))
+        return F.coalesce(of_container, F.array(F.concat(json_type(value), *path)))
 
-        return bind(json_type(node["value"]), described)
+    return F.flatten(F.transform(entries, with_descendants))
 
-    children = F.coalesce(
-        F.transform(
-            F.map_entries(as_object(container)), lambda entry: child(F.concat(F.lit("."), entry["key"]), entry["value"])
-        ),
-        F.transform(as_array(container), lambda element: child(F.lit("[]"), element)),
-    )
-    return F.flatten(F.transform(children, with_descendants))
+
+def _entries(value: Column) -> Column:
+    """The `(key, value)` pairs of an object, or those of an array, whose keys are null. Null for a scalar."""
+
+    def without_key(element: Column) -> Column:
+        return F.struct(F.lit(None).cast("string").alias("key"), element.alias("value"))
+
+    return F.coalesce(F.map_entries(as_object(value)), F.transform(as_array(value), without_key))
 
 
 def _walk_to_any_depth(deep: DataFrame, like: DataFrame) -> DataFrame:
