@@ -50,7 +50,9 @@ def build_tables(
     def table(name: str, rows: DataFrame) -> Table:
         return Table(rows, Layout(JOIN_KEYS[name], buckets), not_null(*REQUIRED_COLUMNS[name]))
 
-    parsed = materialize(documents, partition_by=["kind"])
+    # Each table scans only the folders of its own documents. A type can be any text, so only these two get a folder.
+    viewed_type = F.when(F.col("type").isin("Event", "Client"), F.col("type"))
+    parsed = materialize(documents.withColumn("type", viewed_type), partition_by=["type", "kind"])
     sources = Register(clients(parsed), forms(parsed)), locations, staff
     return {name: table(name, rows) for name, rows in all_views(parsed).items()} | {
         births.TABLE: lambda: table(births.TABLE, births.build_birth_register(*sources, concept_names)),

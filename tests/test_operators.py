@@ -34,6 +34,21 @@ def test_numbering_equals_a_global_sort_when_one_value_spans_several_ranges(spar
     assert set(rows(numbered)) == {(*value, number, ranks.index(value[:2]) + 1) for number, value in ordered}
 
 
+@pytest.mark.parametrize("batch_rows", ["1", "7", "10000"])
+def test_ranked_rows_are_not_scanned_again_for_their_totals(spark, monkeypatch, batch_rows):
+    pick = random.Random(2).choice
+    values = [(pick([1, 5, 5, 5, None]), pick(["a", "", None]), pick([None, *range(20)])) for _ in range(300)]
+    df = frame(spark, values, "day int, who string, serial int")
+    small_batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": batch_rows}
+    with settings(spark, MANY_RANGES | small_batches), monkeypatch.context() as patch:
+        patch.setattr(type(df), "collect", lambda _: pytest.fail("The totals took a query of their own."))
+        numbered = number_rows(df, ["day", "who"], "number", dense_rank="rank", tie_break=["serial"], distinct=True)
+    ranks = sorted({value[:2] for value in values}, key=nulls_last)
+    ordered = enumerate(sorted(set(values), key=nulls_last), start=1)
+    expected = [(number, ranks.index(value[:2]) + 1, *value) for number, value in ordered]
+    assert rows(numbered, "number", "rank", *df.columns) == expected
+
+
 def test_numbering_nothing(spark):
     assert rows(number_rows(frame(spark, [], "x int"), ["x"], "number", dense_rank="rank")) == []
 

@@ -10,18 +10,27 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from carelens.cli import main
+from carelens.documents.parsing import read_documents
 from carelens.jobs import JOBS
 from carelens.operators.checks import KeyViolation, not_null
-from carelens.plans.reporting_schema import JOIN_KEYS, publish_reporting_schema, refresh_schema, schema_inventory
+from carelens.plans.reporting_schema import (
+    JOIN_KEYS,
+    build_tables,
+    publish_reporting_schema,
+    refresh_schema,
+    schema_inventory,
+)
 from carelens.sources import catalog
 from carelens.sources.catalog import Layout, attach_schema, list_releases, query_published, read_published
 from carelens.sources.publishing import Release
 from carelens.sources.sinks import Table, replace_keyed_table, replace_table, replace_tables
+from carelens.sources.tables import read_tables
 from tests.support import (
     NO_BROADCAST,
     assert_matches_sql,
     client,
     files_under,
+    form,
     frame,
     jobs_run_by,
     plan_of,
@@ -178,6 +187,35 @@ def test_the_inventory_counts_each_row_once_whatever_its_keys(spark):
     }
 
 
+def test_a_view_scans_only_its_own_documents_whatever_the_types_of_the_others(spark, tmp_path):
+    # The documents are made up, the broken ones too.
+    odd_types = {"lower": "event", "empty": "", "none": None, "path": "a/b=c", "client": "Client"}
+    documents = [
+        *[client("twice", "child")] * 2,
+        client("nobody", None),
+        form("dose", "child", "Vaccination"),
+        form("other", None, "Home Visit"),
+        form("no_birth", "child", "Birth Registration", type="event"),
+        *[form(doc_id, "child", "Vaccination", type=odd) for doc_id, odd in odd_types.items()],
+        {"doc_id": "null", "doc": None},
+        {"doc_id": "broken", "doc": '{"type":"Event"'},
+    ]
+    data_dir = write_tables(tmp_path, doc_store=documents)
+    lookups = read_tables(spark, data_dir, "locations", "staff", "concept_names")
+    tables = build_tables(read_documents(spark, data_dir).coalesce(1), *lookups, buckets=2)
+    expected = {
+        "event": ["dose", "other"],
+        "client": ["client", "nobody", "twice", "twice"],
+        "vaccination": sorted(["dose", *odd_types]),
+        "birth_event": [],
+    }
+    for name, ids in expected.items():
+        view = tables[name].rows
+        assert sorted(row[0] for row in view.collect()) == ids
+        scan = view._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() == len(ids)
+
+
 def test_a_refresh_builds_no_report_before_its_turn(spark, odd_dir, tmp_path, written_plans):
     refresh_schema(spark, odd_dir, tmp_path, "stopped_reports", stop_after=1)
     assert [path.parent.parent.name for path in tmp_path.rglob("_table.json")] == ["event"]
