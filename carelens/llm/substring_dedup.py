substring_dedup: stop reshuffling blocks while naming symbols

Symptom: Removing repeated words shuffled 9.6 times its input: 4,875 MB written and read for 0.51 GB of documents.
Evidence: Of 903 MB on 0.10 GB, 226 MB were five passes reshuffling the same blocks and their names, and 137 MB were spellings shuffled for an aggregate and again for a join.
Fix: Blocks and names stay in like buckets, whose number grows with the text, and one window over the spellings picks each name; nothing is broadcast.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 1182 -> 1030 s, shuffle 6.57 -> 3.59 GB, spill 0.00 -> 0.00 GB, read 5.86 -> 4.91 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 170 -> 170 MB; at 6 GB of input CPU 9534 -> 9401 s, shuffle 100.96 -> 65.36 GB, spill 0.00 -> 0.00 GB, read 66.44 -> 55.05 GB, longest task 32 -> 25 s, peak JVM execution memory of a task 638 -> 302 MB; with hot keys, at 0.6 GB of input CPU 669 -> 630 s, shuffle 1.66 -> 0.97 GB, spill 0.00 -> 0.00 GB, read 1.53 -> 1.32 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 77 -> 68 MB.

@@ -19,9 +19,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from carelens.llm.arrays import GOLDEN, binary_array, flat_bytes, make_records, mix, offsets_of, runs
 from carelens.llm.corpus import KeyedDocuments, total_bytes, unpack_row
@@ -36,9 +35,9 @@ from carelens.llm.repeats import (
     shared_regions,
 )
 from carelens.llm.words import Words, is_in_word, split_words
-from carelens.operators.joins import skew_join
-from carelens.operators.rows import no_rows, shuffle_partitions
-from carelens.sources.storage import materialize, staged
+from carelens.operators.rows import shuffle_partitions
+from carelens.sources.buckets import BucketedCopy
+from carelens.sources.storage import materialize, stage_scope, staged
 
 _WINDOW = np.dtype([("name", "u8", 2), *PLACE])
 _WINDOWS_AT_ONCE = 1 << 16
@@ -261,7 +260,6 @@ class Block:
         return Level(level.names[firsts], level.bounds[kept], is_new)
 
 
-@staged
 def _in_blocks(regions: DataFrame, block_bytes: int) -> DataFrame:
     """Add a `block` of bounded size. Regions that begin alike lie together, so that copies ask for their names once."""
     ranges, order = shuffle_partitions(regions), [F.xxhash64(F.substring("text", 1, 32)), "row_key"]
@@ -277,7 +275,6 @@ def _in_blocks(regions: DataFrame, block_bytes: int) -> DataFrame:
     return ordered.mapInArrow(cut, f"{ordered.schema.toDDL()}, block bigint")
 
 
-@staged
 def _name_globally(regions: DataFrame, renamed: DataFrame, step: int) -> DataFrame:
     """One Spark round: for each block, its proposals of this step and the next that a lower one has beaten."""
 
@@ -285,9 +282,9 @@ def _name_globally(regions: DataFrame, renamed: DataFrame, step: int) -> DataFra
         return Block(members, earlier, step).requests()
 
     blocks = regions.groupBy("block").cogroup(renamed.groupBy("block"))
-    asked = materialize(blocks.applyInArrow(requests, "spelling binary, proposed bigint"))
-    names = asked.groupBy("spelling").agg(F.min("proposed").alias("name"), F.max("proposed").alias("highest"))
-    beaten = skew_join(asked, names.where("name < highest"), "spelling", "inner").where("name < proposed")
+    asked = blocks.applyInArrow(requests, "spelling binary, proposed bigint")
+    # A block asks for a spelling once, so even the commonest word has only one row for each block.
+    beaten = asked.withColumn("name", F.min("proposed").over(Window.partitionBy("spelling"))).where("name < proposed")
     by_block = beaten.groupBy(F.shiftright("proposed", 32).alias("block"))
     return by_block.agg(F.collect_list(F.struct("proposed", "name")).alias("renamed"))
 
@@ -309,15 +306,19 @@ def _repeated_spans(texts: DataFrame, width: int, sharding: Sharding) -> DataFra
     expected_cores = total_bytes(texts) // (_BYTES_PER_WORD * _WORDS_PER_CORE)
     regions, region_bytes = shared_regions(texts, lambda batch: _cores(batch, width), expected_cores, sharding)
     channel = Channel(_WINDOW, route, region_bytes // _BYTES_PER_WORD, sharding)
-    regions = _in_blocks(regions, channel.shard_records * _BYTES_PER_WORD)
-    renamed = no_rows(texts.sparkSession, StructType.fromDDL(_RENAMED))
+
+    # Every round brings each block together with its names so far. In like buckets, they meet without a shuffle.
+    in_blocks = BucketedCopy(texts.sparkSession, f"{regions.schema.toDDL()}, block bigint", "block", channel.shards)
+    renamed = BucketedCopy(texts.sparkSession, _RENAMED, "block", channel.shards)
+    with stage_scope():
+        in_blocks.append(_in_blocks(regions, channel.shard_records * _BYTES_PER_WORD))
     for step in range(0, _NAMING_STEPS, 2):
-        renamed = renamed.union(_name_globally(regions, renamed, step))
+        renamed.append(_name_globally(in_blocks.read(), renamed.read(), step))
 
     def send_signatures(members: pa.Table, names: pa.Table) -> pa.Table:
         windows = Block(members, names, _NAMING_STEPS).windows(width)
         _settle_later_windows(windows)
         return pa.table(channel.send(windows))
 
-    packets = regions.groupBy("block").cogroup(renamed.groupBy("block")).applyInArrow(send_signatures, PACKET_SCHEMA)
-    return marked_spans(packets, channel, _repeats_in_shard)
+    blocks = in_blocks.read().groupBy("block").cogroup(renamed.read().groupBy("block"))
+    return marked_spans(blocks.applyInArrow(send_signatures, PACKET_SCHEMA), channel, _repeats_in_shard)

@@ -4,7 +4,7 @@ import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
-from contextlib import ExitStack, closing, contextmanager
+from contextlib import AbstractContextManager, ExitStack, closing, contextmanager
 from contextvars import ContextVar
 from functools import wraps
 
@@ -145,6 +145,11 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
         yield
 
 
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
+    """Within this block, Spark releases the shuffle files behind a write as soon as that has ended."""
+    return session_settings(spark, {_SHUFFLE_CLEANUP_SETTING: "true"})
+
+
 def materialize(df: DataFrame, partition_by: Sequence[str] = (), reader: SparkSession | None = None) -> DataFrame:
     """Compute a DataFrame once, into a new shared folder, for several readers or to cut a growing lineage.
 
@@ -176,6 +181,14 @@ def stage_scope() -> Iterator[None]:
         yield
 
 
+def at_scope_end(clean_up: Callable[..., object], *args: object) -> None:
+    """Have a function called when the enclosing `stage_scope` ends."""
+    scope = _current_scope.get()
+    if scope is None:
+        raise RuntimeError("This needs an enclosing stage_scope.")
+    scope.callback(clean_up, *args)
+
+
 def staged(build: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
     """Decorator: materialize a function's result, and remove the copies that it made on the way there."""
 

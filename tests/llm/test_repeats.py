@@ -1,11 +1,13 @@
 """The two removers of repeated text, against brute force."""
 
 import random
+import re
 from collections import defaultdict
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from carelens.llm import queries
 from carelens.llm.arrays import mix
@@ -13,8 +15,10 @@ from carelens.llm.crosscheck import REPEATED_BYTES_SQL, REPEATED_WORDS_SQL
 from carelens.llm.substring_dedup import Block, core_names, remove_repeated_words
 from carelens.llm.suffix_dedup import PrefixFreeParser, corpus_order, remove_repeated_bytes
 from carelens.llm.words import split_words
+from carelens.sources.catalog import working_schema
+from carelens.sources.storage import children, shared_root, stage_scope
 from tests.llm.support import DOCUMENTS, TINY_SHARDS, assert_equals_corpus_sql, by_id, numbered, prose
-from tests.support import frame, records
+from tests.support import frame, plan_of, records
 
 
 def awkward_corpus() -> list[tuple[int | None, str | None]]:
@@ -71,6 +75,34 @@ def test_a_very_long_copy_is_removed_as_one_span(spark, remove):
     assert spans == [[], [{"start": 2, "end": 2 + len(text.encode())}]]
 
 
+def test_naming_shuffles_the_spellings_once_and_never_the_blocks(spark, written_plans, monkeypatch):
+    insert = DataFrameWriter.insertInto
+
+    def note_and_insert(writer, name):
+        written_plans.append(plan_of(writer._df))
+        insert(writer, name)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", note_and_insert)
+    text = prose(1, 40)
+    expected = [(1, text, text), (2, text, ""), (2, text, ""), (None, text, text), (3, None, ""), (4, "", "")]
+    cut = remove_repeated_words(frame(spark, [row[:2] for row in expected], DOCUMENTS))
+    assert sorted(map(tuple, cut.drop("removed_spans").collect()), key=repr) == sorted(expected, key=repr)
+
+    steps = [plan.split("FlatMapCoGroupsInArrow") for plan in written_plans if "FlatMapCoGroupsInArrow" in plan]
+    assert [below.count("Exchange") for _, below in steps] == [0] * 5
+    assert [len(re.findall("Exchange.*spelling", above)) for above, _ in steps] == [1, 1, 1, 1, 0]
+
+
+def test_naming_leaves_no_table_or_folder_behind_even_without_documents(spark):
+    def stored() -> tuple[list, list]:
+        return spark.sql(f"SHOW TABLES IN {working_schema(spark)}").collect(), children(spark, shared_root(spark))
+
+    before = stored()
+    with stage_scope():
+        assert remove_repeated_words(frame(spark, [], DOCUMENTS)).isEmpty()
+    assert stored() == before
+
+
 def as_batch(texts: list[bytes]) -> pa.RecordBatch:
     rows = list(range(len(texts)))
     return pa.record_batch({"row_key": rows, "doc_id": rows, "offset": [0] * len(texts), "text": texts})
