document_path_profile: find JSON types without rereading values

Symptom: Profiling 206,228 documents took 1,444 CPU seconds a GB, nearly all in the stage that walks them.
Evidence: That stage used 41 s of JVM CPU; to tell types apart, it searched every text for numbers to mark, cast every string to look for a mark, and copied every array twice.
Fix: Numbers are marked only in documents that need it, so other strings are known by their variant type, and containers are told apart without a copy.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 847 -> 238 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 71 -> 19 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 4163 -> 1175 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.69 -> 1.69 GB, longest task 158 -> 43 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 863 -> 457 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.28 -> 0.28 GB, longest task 78 -> 35 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -104,6 +104,11 @@ def parse_variant(text: Column, mark: str = _MARK) -> Column:
     return _variant(_mark_numbers(text, mark))
 
 
+def parse_unmarked(text: Column) -> Column:
+    """`parse_variant` without its search for numbers: they may be respelt, and a very long one gives null."""
+    return _variant(text)
+
+
 def _sealed_struct(text: Column, schema: str) -> Column:
     """A text parsed between two seals, and whether it `has_marks`."""
 
@@ -210,6 +215,11 @@ def as_object(value: Column) -> Column:
     return value.try_cast("map<string,variant>")
 
 
+def is_object(value: Column) -> Column:
+    """Whether a variant is an object. Unlike `as_object`, this copies none of its values."""
+    return value.try_cast(StructType()).isNotNull()
+
+
 def as_array(value: Column) -> Column:
     """A variant array as a list of variants; null for any other value."""
     return value.try_cast("array<variant>")

@@ -13,8 +13,10 @@ from carelens.functions.json import (
     BEYOND_LIMITS,
     as_array,
     as_object,
+    is_object,
     json_text,
     json_type,
+    parse_unmarked,
     parse_variant,
     unparsed_reason,
 )
@@ -37,7 +39,7 @@ def profile_paths(doc_store: DataFrame) -> DataFrame:
     are deeper than `PLANNED_LEVELS` are set aside whole and walked in Python, to any depth.
     """
     root, doc, label = F.col("root"), F.col("doc"), F.col("label")
-    parsed = with_column_once(doc_store.select("doc").dropna(), "root", parse_variant(doc))
+    parsed = _parse(doc_store.select("doc").dropna())
     labels = F.sort_array(_labels_below(F.map_entries(as_object(root)), [], PLANNED_LEVELS))
     walked = with_column_once(parsed, "labels", labels)
     starts_with_null = (F.size("labels") > 0) & F.get("labels", 0).isNull()
@@ -63,11 +65,24 @@ def profile_paths(doc_store: DataFrame) -> DataFrame:
     return both.groupBy(*_KEYS).agg(*[F.sum(count).alias(count) for count in _COUNTS])
 
 
+def _parse(texts: DataFrame) -> DataFrame:
+    """Add each `doc` as the variant `root`, and whether that `has_marks`.
+
+    Marks take a search of the text and then a look into every string. Only two kinds of document need them: those that
+    Spark cannot parse without, and those whose type may have a number in it, which is reported as written.
+    """
+    unmarked = F.col("unmarked")
+    of_type = F.coalesce(F.schema_of_variant(F.try_variant_get(unmarked, "$.type", "variant")), F.lit("VOID"))
+    tried = with_column_once(texts, "unmarked", parse_unmarked(F.col("doc")))
+    tried = tried.withColumn("has_marks", unmarked.isNull() | ~of_type.isin("STRING", "VOID"))
+    return with_column_once(tried, "root", F.when(F.col("has_marks"), parse_variant(F.col("doc"))).otherwise(unmarked))
+
+
 def _labels_below(entries: Column, steps: list[Column], levels: int) -> Column:
     """A label such as `string.obs[].values[]` for each value in a container, and a null where it goes too deep.
 
     A label is the value's JSON type, a dot and its path. Only scalars are asked for their `json_type`, since for a
-    container Spark would work out the schema of everything in it.
+    container Spark would work out the schema of everything in it. Strings are asked only if the document `has_marks`.
     """
 
     def with_descendants(entry: Column) -> Column:
@@ -75,9 +90,11 @@ def _labels_below(entries: Column, steps: list[Column], levels: int) -> Column:
         path = [*steps, F.when(key.isNull(), "[]").otherwise("."), F.coalesce(key, F.lit(""))]
         inside = _entries(value)
         below = _labels_below(inside, path, levels - 1) if levels > 1 else F.when(inside.isNotNull(), F.array(F.lit(None)))
-        container_type = F.when(as_array(value).isNull(), "object").otherwise("array")
-        of_container = F.concat(below, F.array(F.concat(container_type, *path)))
-        return F.coalesce(of_container, F.array(F.concat(json_type(value), *path)))
+        container_type = F.when(is_object(value), "object").otherwise("array")
+        is_string = ~F.col("has_marks") & (F.schema_of_variant(value) == "STRING")
+        scalar_type = F.when(is_string, "string").otherwise(json_type(value))
+        of_container = F.array_prepend(below, F.concat(container_type, *path))
+        return F.coalesce(of_container, F.array(F.concat(scalar_type, *path)))
 
     return F.flatten(F.transform(entries, with_descendants))
 

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from carelens.functions.json import MAX_DEPTH, parse_leniently, parse_variant, rewrite_json, unparsed_reason
 from carelens.jobs import JOBS
+from carelens.quality import profile
 from carelens.sources.catalog import read_published
-from tests.support import evaluate, rows, write_tables
+from tests.support import evaluate, frame, rows, write_tables
 
 NUMBERS = ["12345678.0", "3.20", "1500242400000.0", "0.0005", "-0", "1e400", "1234567890.123456789012", "9" * 5000]
 PIECES = [*'{}[],:" \\', '"a"', '"a":', '{"a":', "1.50", "-", "0", "e", "7", "null", '"1.0,"', '],"value":[', "'"]
@@ -151,6 +152,34 @@ def test_messages_invent_no_booleans_and_fail_on_a_tail(spark, data_dir):
     assert rows(JOBS["stream_child_names"](spark, data_dir)) == [(4, "failure", None)]
 
 
+def test_ordinary_documents_are_profiled_without_marking_numbers(spark, monkeypatch):
+    monkeypatch.setattr(profile, "parse_variant", lambda text: F.raise_error(text).cast("variant"))
+    texts = ['{"type":"Event","a":[3.20,"3.20",7,{}]}'] * 2 + ['{"type":null}', '{"":[true]}', "{}", "[1]", None]
+    assert rows(profile.profile_paths(frame(spark, [(text,) for text in texts], "doc string"))) == [
+        ("", "", "array", 1, 1),
+        ("", "[]", "boolean", 1, 1),
+        ("", "type", "null", 1, 1),
+        ("Event", "a", "array", 2, 2),
+        ("Event", "a[]", "number", 4, 2),
+        ("Event", "a[]", "object", 2, 2),
+        ("Event", "a[]", "string", 2, 2),
+        ("Event", "type", "string", 2, 2),
+    ]
+
+
+def test_the_profile_knows_every_number_and_keeps_the_spelling_of_a_type(spark):
+    numbers = [*NUMBERS, "100.0", "0.0", "-1E-400", "1e99999999999", "0." + "0" * 37 + "1", "1" + "0" * 37, "9" * 39]
+    texts = [f'{{"{key}":{number}}}' for number in numbers for key in ("n", "type")]
+    texts += ['{"type":[1.50]}', '{"type":true}', '{"n":01}', '{"n":1.}', '{"n":1} 2', ""]
+    assert set(rows(profile.profile_paths(frame(spark, [(text,) for text in texts], "doc string")))) == {
+        ("", "n", "number", len(numbers), len(numbers)),
+        *[(number, "type", "number", 1, 1) for number in numbers],
+        ("[1.50]", "type", "array", 1, 1),
+        ("[1.50]", "type[]", "number", 1, 1),
+        ("true", "type", "boolean", 1, 1),
+    }
+
+
 def test_paths_are_profiled_to_any_depth(spark, tmp_path):
     depths = {"six": 6, "seven": 7, "beyond": 1100}
     texts = [f'{{"type":"{name}","n":{"9" * 5000},"a":0,"a":{nested(depth)}}}' for name, depth in depths.items()] * 2
